@@ -1,0 +1,162 @@
+"""The conditions of search calls, as data.
+
+Nearly every kind of call comes down to one condition: a list of clauses, each a test on the tokens
+of one field, and the number of them that a document must meet. The functions here build that
+condition from the columns of a call, so one join can answer any mix of calls.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from siftwell.functions.patterns import just_above, wildcard_infix, wildcard_prefix, wildcard_regex
+from siftwell.functions.text import is_filled, is_plain, pieces, trimmed, words
+from siftwell.schema import KEYWORD_FIELDS, TEXT_FIELDS
+
+# A token meets a clause if it passes all of these tests that the clause sets.
+TOKEN_TESTS = ("equals", "prefix", "at_least", "below", "infix", "regex", "resembles")
+
+_FIELD_CLAUSE = r"\A([+-]?)([\p{L}.]+):([\p{L}\p{N}]+)(\*?)\z"
+
+
+def clause(field: Column, forbidden: Column | bool = False, **tests: Column) -> Column:
+    """A clause on one field. A document that meets a forbidden clause does not match."""
+    unset = F.lit(None).cast("string")
+    members = (tests.get(test, unset).alias(test) for test in TOKEN_TESTS)
+    return F.struct(field.alias("field"), F.lit(forbidden).alias("forbidden"), *members)
+
+
+def at_least(needed: Column, clauses: Column) -> Column:
+    """The condition that a document meets `needed` of the clauses, and in any case one."""
+    return F.struct(clauses.alias("clauses"), F.greatest(needed, F.lit(1)).cast("int").alias("needed"))
+
+
+def any_of(clauses: Column) -> Column:
+    return at_least(F.lit(1), clauses)
+
+
+def as_typed(field: Column, text: Column) -> Column:
+    """Text typed in a query, as it is compared: lower-cased for text fields only."""
+    return F.when(field.isin(*TEXT_FIELDS), F.lower(text)).otherwise(text)
+
+
+def every_object() -> Column:
+    """Met by every object, since each has an id."""
+    return any_of(F.array(clause(F.lit("id"), prefix=F.lit(""))))
+
+
+def _plain_clauses(text: Column) -> Column:
+    def in_text_fields(word: Column) -> Column:
+        return F.transform(F.lit(list(TEXT_FIELDS)), lambda field: clause(field, equals=word))
+
+    whole = F.array_join(pieces(text), " ")
+    in_keyword_fields = F.transform(F.lit(list(KEYWORD_FIELDS)), lambda field: clause(field, equals=whole))
+    return F.concat(F.flatten(F.transform(F.array_distinct(words(text)), in_text_fields)), in_keyword_fields)
+
+
+def plain_text(text: Column) -> Column:
+    """A text field holds any of the words, or a keyword field the whole text. Null unless it is plain."""
+    return F.when(is_plain(text), any_of(_plain_clauses(text)))
+
+
+def plain_text_or_star(text: Column) -> Column:
+    """`plain_text`, or every object for a lone star."""
+    return F.when(trimmed(text) == "*", every_object()).otherwise(plain_text(text))
+
+
+def is_field_clauses(text: Column) -> Column:
+    """Whether the text is nothing but clauses of the form that `field_clauses` reads."""
+    return F.forall(pieces(text), lambda piece: piece.rlike(_FIELD_CLAUSE))
+
+
+def field_clauses(text: Column) -> Column:
+    """Clauses such as `+type:post -tags:old name:An*`. Null if the text holds anything else.
+
+    All `+` clauses and no `-` clause must be met. Unsigned clauses only count when no `+` is given.
+    """
+
+    def read(piece: Column) -> Column:
+        sign, field, value, star = (F.regexp_extract(piece, _FIELD_CLAUSE, group) for group in range(1, 5))
+        token = as_typed(field, value)
+        return clause(field, sign == "-", equals=F.when(star == "", token), prefix=F.when(star == "*", token))
+
+    parts = pieces(text)
+    required = F.size(F.filter(parts, lambda piece: piece.startswith("+")))
+    deciding = F.filter(parts, lambda piece: (required == 0) | piece.rlike(r"\A[+-]"))
+    return F.when(is_field_clauses(text), at_least(required, F.transform(deciding, read)))
+
+
+def first_piece_in_field(field: Column, text: Column) -> Column:
+    """The query `field:text` for a plain text, in which the field binds only the first piece."""
+    parts = pieces(text)
+    bound = F.array(clause(field, equals=as_typed(field, parts[0])))
+    rest = F.array_join(F.slice(parts, 2, F.size(parts)), " ")
+    clauses = F.when(F.size(parts) > 1, F.concat(bound, _plain_clauses(rest))).otherwise(bound)
+    return F.when(is_filled(field) & is_plain(text), any_of(clauses))
+
+
+def meets_terms(terms: Column, match_all: Column) -> Column:
+    """All usable entries of a term list are met, or any of them if `match_all` is false.
+
+    A key ending in a comparison sign makes a range if its value is a number. Ranges compare the
+    decimal text of the number, so "9" is above "10".
+    """
+
+    def value(entry: Column) -> Column:
+        return F.coalesce(entry["number_value"].cast("string"), entry["text_value"])
+
+    def read(entry: Column) -> Column:
+        key, bound = entry["term_key"], value(entry)
+        sign = F.regexp_extract(trimmed(key), r"[<>]=?\z", 0)
+        in_range = clause(
+            F.regexp_replace(key, r"[<>=\s]+\z", ""),
+            at_least=F.when(sign == ">=", bound).when(sign == ">", just_above(bound)),
+            below=F.when(sign == "<", bound).when(sign == "<=", just_above(bound)),
+        )
+        return F.when(entry["number_value"].isNotNull() & (sign != ""), in_range).otherwise(clause(key, equals=bound))
+
+    usable = F.filter(terms, lambda entry: is_filled(entry["term_key"]) & value(entry).isNotNull())
+    needed = F.when(F.coalesce(match_all, F.lit(True)), F.array_size(usable))
+    return at_least(needed, F.transform(usable, read))
+
+
+def _equalities(field: Column, values: Column) -> Column:
+    return F.transform(F.array_distinct(F.array_compact(values)), lambda value: clause(field, equals=value))
+
+
+def any_value(field: Column, values: Column) -> Column:
+    """A token of the field equals one of the values."""
+    return any_of(_equalities(field, values))
+
+
+def all_tags(tags: Column) -> Column:
+    """The object carries every one of the tags."""
+    clauses = _equalities(F.lit("tags"), tags)
+    return at_least(F.array_size(clauses), clauses)
+
+
+def enough_terms(field: Column, terms: Column, needed: Column, excluded_id: Column) -> Column:
+    """The field holds `needed` of the terms, in a document that is not of the excluded object, if any."""
+    barred = F.array(*(clause(F.lit(name), True, equals=excluded_id) for name in ("id", "nstdparentid")))
+    wanted = _equalities(field, terms)
+    return at_least(needed, F.when(excluded_id.isNull(), wanted).otherwise(F.concat(wanted, barred)))
+
+
+def starts_with(field: Column, prefix: Column) -> Column:
+    """A token of the field starts with the prefix. Null for a blank prefix."""
+    return F.when(is_filled(prefix), any_of(F.array(clause(field, prefix=prefix))))
+
+
+def wildcard_clause(field: Column, pattern: Column) -> Column:
+    """The clause of a wildcard pattern. Its plain parts rule out most tokens before the regex runs."""
+    regex = F.when(~pattern.rlike(r"\A(?:[^*?\\]*|\*+[^*?\\]*)\*+\z"), wildcard_regex(pattern))
+    return clause(field, prefix=wildcard_prefix(pattern), infix=wildcard_infix(pattern), regex=regex)
+
+
+def fits_wildcard(field: Column, pattern: Column) -> Column:
+    """A whole token of the field fits the pattern. Null for a blank pattern."""
+    return F.when(is_filled(pattern), any_of(F.array(wildcard_clause(field, pattern))))
+
+
+def completes_tag(keyword: Column) -> Column:
+    """The field `tag` fits the keyword followed by a star. Null for a blank keyword."""
+    return F.when(is_filled(keyword), fits_wildcard(F.lit("tag"), F.concat(keyword, F.lit("*"))))

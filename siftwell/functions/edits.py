@@ -1,0 +1,50 @@
+"""Spelling distance. An edit inserts, deletes or replaces a character, or swaps two neighbours."""
+
+from itertools import combinations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_EDITS = 2
+_KEY_LENGTH = 3
+
+
+def _swaps(word: Column) -> Column:
+    """Every word that one swap of neighbours makes of the given one, and the word itself."""
+
+    def swapped(place: Column) -> Column:
+        return F.overlay(word, F.reverse(word.substr(place, F.lit(2))), place)
+
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1))), swapped)
+
+
+def may_be_close(left: Column, right: Column) -> Column:
+    """A cheap test that every pair within `MAX_EDITS` passes. A swap costs two plain edits."""
+    similar_length = F.abs(F.length(left) - F.length(right)) <= MAX_EDITS
+    return similar_length & (F.levenshtein(left, right, 2 * MAX_EDITS) >= 0)
+
+
+def edit_distance(left: Column, right: Column) -> Column:
+    """The fewest successive edits between two words, or null if it takes more than `MAX_EDITS`."""
+    plain = F.levenshtein(left, right)
+    left_swaps, right_swaps = _swaps(left), _swaps(right)
+    swap_then_edit = F.exists(left_swaps, lambda word: F.levenshtein(word, right) == 1)
+    edit_then_swap = F.exists(right_swaps, lambda word: F.levenshtein(left, word) == 1)
+    two_swaps = F.arrays_overlap(left_swaps, right_swaps)
+    return (
+        F.when(plain <= 1, plain)
+        .when(F.array_contains(left_swaps, right), 1)
+        .when((plain == 2) | swap_then_edit | edit_then_swap | two_swaps, 2)
+    )
+
+
+def edit_keys(word: Column) -> Column:
+    """At most ten join keys, of which any two words within `MAX_EDITS` share one.
+
+    Two such words become equal when up to two characters are deleted from each. The first three
+    characters of that common rest therefore stand, in order, among the first five of both.
+    """
+    span = _KEY_LENGTH + MAX_EDITS
+    padded = F.rpad(word, span, " ")
+    letters = [F.substring(padded, place + 1, 1) for place in range(span)]
+    return F.array_distinct(F.array(*(F.concat(*kept) for kept in combinations(letters, _KEY_LENGTH))))

@@ -1,0 +1,81 @@
+"""Reading one free-form JSON body.
+
+This runs in Python because Spark's own JSON functions need a fixed depth or, as variants, reorder
+keys, refuse repeated ones and accept trailing garbage.
+"""
+
+import json
+import re
+
+# Objects under these top-level keys are stored but not indexed.
+IGNORED_KEYS = ("settings", "datatypes", "deviceState", "deviceMetadata", "resourcePermissions", "validationConstraints")
+
+_FIELDS = "array<struct<field:string,kind:string,text_value:string,number_value:double,elements:array<string>>>"
+CONTENT_SCHEMA = f"fields {_FIELDS}, children array<struct<source:string,fields:{_FIELDS}>>"
+BODY_SCHEMA = f"flaw string, id string, type string, {CONTENT_SCHEMA}"
+
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _encodable(text: str) -> str:
+    """A JSON escape can spell half a surrogate pair, which UTF-8 cannot hold."""
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _read_integer(digits: str) -> int | float:
+    """Python refuses to read integers of several thousand digits."""
+    try:
+        return int(digits)
+    except ValueError:
+        return float(digits)
+
+
+def _as_text(value: object) -> str:
+    return _encodable(value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+
+
+def _typed(value: object) -> dict:
+    if isinstance(value, str):
+        return {"kind": "string", "text_value": _as_text(value)}
+    if isinstance(value, bool):
+        return {"kind": "boolean", "text_value": "true" if value else "false"}
+    if isinstance(value, list):
+        return {"kind": "array", "elements": [_as_text(element) for element in value if element is not None]}
+    if isinstance(value, int) and -(2**63) <= value < 2**63:
+        return {"kind": "long", "text_value": str(value), "number_value": float(value)}
+    return {"kind": "double", "number_value": float(str(value))}
+
+
+def _fields(content: dict) -> list[dict]:
+    """The scalars and arrays at any depth of objects, named by their keys joined with dots."""
+    found = []
+    waiting = [(k, v) for k, v in content.items() if k != "nstd" and not (k in IGNORED_KEYS and isinstance(v, dict))]
+    while waiting:
+        name, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting += [(f"{name}.{key}", inner) for key, inner in value.items()]
+        elif value is not None:
+            found.append({"field": _encodable(name), **_typed(value)})
+    return found[::-1]
+
+
+def read_body(body: str | None) -> dict:
+    """A row of `BODY_SCHEMA`. `flaw` is 'malformed', 'no_id' or 'bad_nested', or absent for a sound body."""
+    try:
+        content = json.loads(body or "", parse_constant=_refuse_constant, parse_int=_read_integer)
+        if not isinstance(content, dict):
+            return {"flaw": "malformed"}
+        named = {key: _as_text(content[key]) for key in ("id", "type") if isinstance(content.get(key), str)}
+        nested = content.get("nstd")
+        if "id" not in named:
+            return {"flaw": "no_id"}
+        if not (nested is None or isinstance(nested, list)):
+            return {"flaw": "bad_nested", **named}
+        children = [{"source": _as_text(c), "fields": _fields(c)} if isinstance(c, dict) else None for c in nested or []]
+        return {**named, "fields": _fields(content), "children": children}
+    except (ValueError, RecursionError):
+        return {"flaw": "malformed"}

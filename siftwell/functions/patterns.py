@@ -1,0 +1,38 @@
+"""Wildcard patterns: `*` is any run of characters, `?` one character, and a backslash escapes."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def wildcard_regex(pattern: Column) -> Column:
+    """A regular expression that matches the whole tokens which fit the pattern.
+
+    Each stretch between two stars becomes an atomic group that takes its earliest fit, so a pattern
+    with many stars cannot backtrack. Spark folds the expression to a constant for a literal pattern.
+    """
+    quoted = F.regexp_replace(pattern, r"(?s)\\(.)|([^*?])", r"\\Q$1$2\\E")
+    with_singles = F.regexp_replace(quoted, r"(?<!\\Q)\?", ".")
+    with_runs = F.regexp_replace(with_singles, r"(?<!\\Q)\*", ")(?>.*?")
+    return F.concat(F.lit(r"(?s)\A(?>"), with_runs, F.lit(r"\z)"))
+
+
+def wildcard_prefix(pattern: Column) -> Column:
+    """Text that every fitting token starts with, possibly empty."""
+    return F.regexp_extract(pattern, r"\A[^*?\\]*", 0)
+
+
+def wildcard_infix(pattern: Column) -> Column:
+    """The longest plain stretch of the pattern, which every fitting token contains."""
+    stretches = F.split(pattern, r"(?s)\\.?|[*?]")
+    by_length = F.transform(stretches, lambda text: F.struct(F.length(text).alias("length"), text.alias("text")))
+    return F.array_max(by_length)["text"]
+
+
+def whole_token(regex: Column) -> Column:
+    """A regular expression anchored so that it must match a token from end to end."""
+    return F.concat(F.lit(r"(?s)\A(?:"), regex, F.lit(r")\z"))
+
+
+def just_above(text: Column) -> Column:
+    """The lowest text above the given one, which turns `> x` into `>= y` and `<= x` into `< y`."""
+    return F.concat(text, F.lit("\0"))

@@ -1,0 +1,55 @@
+"""Phrases within the words of one text."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without Spark computing `value` anew inside every lambda that mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def phrase_starts(text_words: Column, phrase: Column) -> Column:
+    """The positions, from 0, at which the words of the phrase follow each other exactly."""
+
+    def starts(tokens: Column) -> Column:
+        def start(word: Column, place: Column) -> Column:
+            return F.when((word == F.get(phrase, 0)) & (F.slice(tokens, place + 1, F.size(phrase)) == phrase), place)
+
+        return F.array_compact(F.transform(tokens, start))
+
+    return _evaluated_once(text_words, starts)
+
+
+def phrase_slop(text_words: Column, phrase: Column, max_slop: Column) -> Column:
+    """The least slop with which the text holds the phrase, or null if that exceeds `max_slop`.
+
+    A word at position p that stands for word i of the phrase implies that the phrase starts at
+    p - i. The slop is the spread of these implied starts. For each possible lowest start, every
+    phrase word takes its earliest free occurrence, looking no further than the slop allows.
+    """
+    offsets = F.transform(phrase, lambda _, offset: offset)
+
+    def least_slop(tokens: Column) -> Column:
+        def implied_starts(word: Column, place: Column) -> Column:
+            return F.transform(F.filter(offsets, lambda i: F.get(phrase, i) == word), lambda i: place - i)
+
+        def slop_from(start: Column) -> Column:
+            def take_next(taken: Column, word: Column) -> Column:
+                past_repeats = F.array_max(F.filter(taken, lambda place: F.get(tokens, place) == word)) + 1
+                earliest = F.greatest(start + F.size(taken), past_repeats, F.lit(0))
+                reach = F.least(max_slop, F.size(tokens)) + 1
+                found = F.array_position(F.slice(tokens, earliest + 1, reach), word).cast("int")
+                return F.concat(taken, F.array(F.when(found > 0, earliest + found - 1)))
+
+            def spread(taken: Column) -> Column:
+                highest = F.array_max(F.transform(taken, lambda place, offset: place - offset))
+                return F.when(F.forall(taken, F.isnotnull) & (highest - start <= max_slop), highest - start)
+
+            return F.aggregate(phrase, F.array().cast("array<int>"), take_next, spread)
+
+        return F.array_min(F.transform(F.flatten(F.transform(tokens, implied_starts)), slop_from))
+
+    return _evaluated_once(text_words, least_slop)

@@ -1,0 +1,86 @@
+"""Tests on a row of `documents()`, for searches that are written in code.
+
+Every test is true or false, never null, so they combine freely with `&`, `|` and `~`. A document
+without the field fails the test. Values are compared as given: the words of text fields are lower-case.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close
+from siftwell.functions.fields import field_text, field_tokens
+from siftwell.functions.patterns import whole_token, wildcard_regex
+from siftwell.functions.phrases import phrase_slop
+from siftwell.functions.text import has_all_words, has_any_word, pieces, words
+from siftwell.schema import KEYWORD_FIELDS, TEXT_FIELDS
+
+TokenTest = Callable[[Column], Column]
+
+
+def between(low: str | None, high: str | None, include_low: bool = True, include_high: bool = True) -> TokenTest:
+    """A token lies in a range, in byte order. None leaves that end open."""
+
+    def test(token: Column) -> Column:
+        above = F.lit(True) if low is None else token >= low if include_low else token > low
+        below = F.lit(True) if high is None else token <= high if include_high else token < high
+        return above & below
+
+    return test
+
+
+def fits(pattern: str) -> TokenTest:
+    """A whole token fits a wildcard pattern."""
+    return lambda token: F.rlike(token, wildcard_regex(F.lit(pattern)))
+
+
+def matches(regex: str) -> TokenTest:
+    """A whole token matches a Java regular expression."""
+    return lambda token: F.rlike(token, whole_token(F.lit(regex)))
+
+
+def begins(prefix: str) -> TokenTest:
+    """A token starts with a prefix."""
+    return lambda token: token.startswith(prefix)
+
+
+def resembles(word: str, edits: int = MAX_EDITS) -> TokenTest:
+    """A token is at most `edits` edits away from a word."""
+    if not 0 <= edits <= MAX_EDITS:
+        raise ValueError(f"edits must lie between 0 and {MAX_EDITS}, not {edits}")
+    return lambda token: may_be_close(token, F.lit(word)) & (edit_distance(token, F.lit(word)) <= edits)
+
+
+def has_token(field: str, test: TokenTest) -> Column:
+    """Some token of the field passes a test, such as `between`, `fits`, `matches` or `resembles`."""
+    return F.coalesce(F.exists(field_tokens(field), test), F.lit(False))
+
+
+def has_any(field: str, *terms: str) -> Column:
+    """The field has at least one of the tokens."""
+    if field in TEXT_FIELDS:
+        return has_any_word(field_text(field), terms)
+    return has_token(field, lambda token: token.isin(list(terms)))
+
+
+def has_all(field: str, *terms: str) -> Column:
+    """The field has every one of the tokens."""
+    if field in TEXT_FIELDS:
+        return has_all_words(field_text(field), terms)
+    missing = F.array_except(F.lit(list(terms)), field_tokens(field))
+    return F.coalesce(F.array_size(missing) == 0, F.lit(False))
+
+
+def has_phrase(field: str, phrase: str, slop: int = 0) -> Column:
+    """A text field holds the words of the phrase in order, or at most `slop` places out of it."""
+    return phrase_slop(field_tokens(field), words(F.lit(phrase)), F.lit(slop)).isNotNull()
+
+
+def has_plain_text(text: Column) -> Column:
+    """A text field holds any word of a plain text, or a keyword field the whole of it."""
+    all_text = F.concat_ws(" ", *map(field_text, TEXT_FIELDS))
+    whole = F.array_join(pieces(text), " ")
+    in_keyword = whole.isin(*(field_text(field) for field in KEYWORD_FIELDS if field != "tags"))
+    found = in_keyword | F.array_contains(field_tokens("tags"), whole) | F.arrays_overlap(words(all_text), words(text))
+    return F.coalesce(found, F.lit(False))

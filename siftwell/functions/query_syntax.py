@@ -1,0 +1,142 @@
+"""Reading one query string into the two lists that `operators.query_strings` joins and evaluates.
+
+The syntax is the classic one of full-text engines: `word`, `field:word`, `"a phrase"~slop`, `wo?d*`,
+`word~edits`, `/regex/`, `[low TO high}`, parentheses, `+`, `-`, `AND`, `OR` and `NOT`. A boost such
+as `^2` is accepted and has no effect, because results are never ordered by relevance.
+"""
+
+import re
+from itertools import count
+
+# Leaves and groups are numbered nodes. A group follows its members, so the last is the whole query.
+QUERY_SCHEMA = (
+    "problem string, "
+    "leaves array<struct<node:int,field:string,kind:string,text:string,prefix:string,distance:int,"
+    "low:string,high:string,with_low:boolean,with_high:boolean>>, "
+    "groups array<struct<node:int,required:array<int>,optional:array<int>,forbidden:array<int>>>"
+)
+
+_LETTER = r"""(?:\\.|[^ \t\r\n\u3000+\-!():^\[\]"{}~/\\])"""
+_WORD_END = rf"(?!{_LETTER}|[+-])"
+_TERM = rf"(?!(?:AND|OR|NOT|&&|\|\|){_WORD_END}){_LETTER}(?:{_LETTER}|[+-])*+"
+_BOUND = r"""(?:"(?:\\.|[^"\\])*+"|[^\s\]}]++)"""
+_CLAUSE = re.compile(
+    rf"""\s*+ (?: (?P<close>\)) (?:\s*\^[0-9]+(?:\.[0-9]+)?)?
+      | (?:(?P<joiner>AND|OR|&&|\|\|){_WORD_END}\s*+)?  (?:(?P<sign>[+\-!]|NOT{_WORD_END})\s*+)?
+        (?:(?P<field>{_TERM})\s*:\s*+)?+
+        (?: (?P<open>\()
+          | (?: "(?P<phrase>(?:\\.|[^"\\])*+)"
+              | /(?P<regex>(?:\\.|[^/\\])*+)/
+              | (?P<left>[\[{{])\s*(?P<low>{_BOUND})\s+TO\s+(?P<high>{_BOUND})\s*(?P<right>[\]}}])
+              | (?P<term>{_TERM})
+            ) (?P<suffix>\s*\^[0-9]+(?:\.[0-9]+)? | \s*~(?P<distance>[0-9]+(?:\.[0-9]+)?|)){{0,2}}
+        ))""",
+    re.VERBOSE | re.DOTALL,
+)
+
+# What a query's regular expression may consist of. Python and the JVM read all of this alike.
+_REGEX_ATOM = r"(?:\\[^A-Za-z0-9]|\\[dDsSwW]|[^\\\[\]{}()|*+?^$]|\[\^?+(?:\\[^A-Za-z0-9]|[^\\\[\]&])++\]|\))"
+_REGEX = re.compile(rf"(?:[(|]|{_REGEX_ATOM}(?:[*+?]|\{{[0-9]{{1,4}}(?:,[0-9]{{0,4}})?\}})?)*+", re.DOTALL)
+
+_OCCURRENCE = {None: "optional", "+": "required", "-": "forbidden", "!": "forbidden", "NOT": "forbidden"}
+
+
+def _unescaped(text: str) -> str:
+    return re.sub(r"(?s)\\(.)", r"\1", text)
+
+
+def _bound(text: str) -> str | None:
+    return None if text == "*" else _unescaped(text[1:-1] if re.fullmatch(r'(?s)".*"', text) else text)
+
+
+def _edits(distance: str, word: str) -> int:
+    """`~` allows two edits, `~1` one, and `~0.8` as many as leave that share of the word."""
+    number = float(distance or 2)
+    if number >= 1 and not number.is_integer():
+        raise ValueError("an edit distance must be a whole number")
+    return min(int((1 - number) * len(word) if 0 < number < 1 else number), 2)
+
+
+def _regex_leaf(regex: str) -> dict:
+    if not _REGEX.fullmatch(regex):
+        raise ValueError(f"unsupported regular expression /{regex}/")
+    re.compile(regex)
+    return {"kind": "regex", "text": regex, "prefix": "" if "|" in regex else re.match(r"(?:\w(?![*?{]))*", regex)[0]}
+
+
+def _leaf(clause: re.Match) -> dict:
+    term, distance = clause["term"], clause["distance"]
+    if clause["phrase"] is not None:
+        return {"kind": "phrase", "text": _unescaped(clause["phrase"]), "distance": int(min(float(distance or 0), 2**30))}
+    if clause["regex"] is not None:
+        return _regex_leaf(clause["regex"])
+    if term is None:
+        bounds = {"low": _bound(clause["low"]), "high": _bound(clause["high"])}
+        return {"kind": "range", **bounds, "with_low": clause["left"] == "[", "with_high": clause["right"] == "]"}
+    if term == "*" == clause["field"]:
+        return {"kind": "all"}
+    if term[0] in "*?":
+        raise ValueError("a term must not start with a wildcard")
+    if re.search(r"[*?]", re.sub(r"(?s)\\.", "", term)):
+        return {"kind": "wildcard", "text": term}
+    text = _unescaped(term)
+    return {"kind": "words", "text": text} if distance is None else {"kind": "fuzzy", "text": text, "distance": _edits(distance, text)}
+
+
+def _clauses(query: str) -> list[re.Match]:
+    found, at, end = [], 0, len(query.rstrip())
+    while at < end:
+        clause = _CLAUSE.match(query, at)
+        if clause is None:
+            raise ValueError(f"broken syntax from character {at + 1}")
+        found.append(clause)
+        at = clause.end()
+    return found
+
+
+def _group(node: int, members: list[list]) -> dict:
+    if not members:
+        raise ValueError("there is nothing to search for")
+    return {"node": node, **{name: [n for occurs, n in members if occurs == name] for name in _OCCURRENCE.values()}}
+
+
+def _read(query: str) -> dict:
+    leaves, groups, numbers, enclosing = [], [], count(), []
+    members, group_field, after_bare_word = [], None, False
+    clauses = _clauses(query)
+    for clause, following in zip(clauses, [*clauses[1:], None]):
+        node, field = next(numbers), _unescaped(clause["field"]) if clause["field"] else group_field
+        leaf = None if clause["open"] or clause["close"] else _leaf(clause)
+        marked = any(clause.group("joiner", "sign", "field", "suffix")) or (following and following["joiner"])
+        is_bare_word = bool(leaf) and leaf["kind"] == "words" and not marked
+        if is_bare_word and after_bare_word:
+            # Bare words in a row are one text, which a keyword field must equal as a whole.
+            leaves[-1]["text"] += " " + leaf["text"]
+        elif clause["close"]:
+            if not enclosing:
+                raise ValueError("a parenthesis is closed but never opened")
+            inner, (members, group_field) = members, enclosing.pop()
+            groups.append(_group(members[-1][1], inner))
+        else:
+            if clause["joiner"] and not members:
+                raise ValueError(f"{clause['joiner']} has nothing before it")
+            members.append([_OCCURRENCE[clause["sign"]], node])
+            for member in members[-2:] if clause["joiner"] in ("AND", "&&") else []:
+                member[0] = "required" if member[0] == "optional" else member[0]
+            if leaf:
+                leaves.append({"node": node, "field": field, **leaf})
+            else:
+                enclosing.append((members, group_field))
+                members, group_field = [], field
+        after_bare_word = is_bare_word
+    if enclosing:
+        raise ValueError("a parenthesis is opened but never closed")
+    return {"leaves": leaves, "groups": [*groups, _group(next(numbers), members)]}
+
+
+def read_query(query: str | None) -> dict:
+    """A row of `QUERY_SCHEMA`. A text that cannot be read has a `problem`, and matches everything."""
+    try:
+        return _read("*:*" if query == "*" else query or "")
+    except (ValueError, re.error, RecursionError) as error:
+        return {"problem": str(error), **_read("*:*")}

@@ -1,0 +1,87 @@
+"""The feed of index and unindex calls. `seq` is their true order, whenever and however often they arrive."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from siftwell.functions.text import tenant_of
+from siftwell.operators.documents import postings
+from siftwell.operators.ranking import latest_rows, sorted_slices
+from siftwell.operators.scaling import broadcast_if_small, recent_history
+from siftwell.schema import DEFAULT_TENANT, KEY, OBJECT_COLUMNS, TEXT
+
+INDEX, UNINDEX = "index", "unindex"
+
+POSTING_KEY = [*KEY, "child_pos", "term"]
+
+
+def valid_changes(changes: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """The changes that have a tenant, an id and a known op, with `tenant` in place of `app`."""
+    with_tenant = changes.withColumn("tenant", tenant_of("app", default_tenant)).drop("app")
+    return with_tenant.where("tenant IS NOT NULL AND id IS NOT NULL").where(F.col("op").isin(INDEX, UNINDEX))
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The valid change with the highest seq of each object."""
+    return latest_rows(valid_changes(changes), KEY, "seq")
+
+
+def removed_keys(changes: DataFrame) -> DataFrame:
+    """Tenant and id of each object whose last change removes it."""
+    return last_changes(changes).where(F.col("op") == UNINDEX).select(KEY)
+
+
+def newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The changes whose object has no applied change of the same or a higher seq."""
+    recent = recent_history(applied, changes, "seq")
+    seen = recent.selectExpr("tenant AS seen_tenant", "id AS seen_id", "seq AS seen_seq")
+    return changes.join(seen, F.expr("tenant = seen_tenant AND id = seen_id AND seq <= seen_seq"), "left_anti")
+
+
+def signed_versions(objects: DataFrame, last: DataFrame) -> DataFrame:
+    """The versions that the last changes take out (`sign` -1) and put in (`sign` 1), with the change's `seq`.
+
+    Anything derived from the objects changes by what it derives from these, so unchanged objects
+    are scanned but neither shuffled nor split into words.
+    """
+    columns = ["tenant", *OBJECT_COLUMNS]
+    before = objects.select(columns).join(broadcast_if_small(last.select(*KEY, "seq")), KEY)
+    after = last.where(F.col("op") == INDEX).select(*columns, "seq")
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+
+
+def text_postings_by_key(objects: DataFrame, *keep: str) -> DataFrame:
+    """The postings of the main text, identified by object id, which unlike the docid survives an update."""
+    return postings(objects, [TEXT], keep=[*KEY, *keep]).select(*POSTING_KEY, "positions", *keep)
+
+
+def posting_differences(objects: DataFrame, last: DataFrame) -> DataFrame:
+    """The text postings that the last changes add, remove or change, with their positions afterwards."""
+    both = text_postings_by_key(signed_versions(objects, last), "sign")
+    paired = both.groupBy(POSTING_KEY).agg(
+        F.max(F.when(F.col("sign") < 0, F.col("positions"))).alias("before"),
+        F.max(F.when(F.col("sign") > 0, F.col("positions"))).alias("after"),
+    )
+    action = F.when(F.isnull("before"), "add").when(F.isnull("after"), "remove").otherwise("change")
+    differing = paired.where("before IS DISTINCT FROM after")
+    return differing.select(*POSTING_KEY, action.alias("action"), F.coalesce("after", F.array()).alias("positions"))
+
+
+def change_counts(changes: DataFrame) -> DataFrame:
+    """Per object, its number of `changes`, and how many were `overtaken`: a later call arrived earlier.
+
+    That takes the earliest arrival among all later calls. A busy object spans many slices, each of
+    which scans its own part and hears from the others only their earliest arrival.
+    """
+    calls = valid_changes(changes).select(*KEY, "seq", "arrived_at").distinct()
+    slices = sorted_slices(calls, [*KEY, F.desc("seq")])
+    by_slice = slices.groupBy(*KEY, "slice").agg(F.min("arrived_at").alias("earliest"))
+    later_slices = Window.partitionBy(KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_slice.withColumn("earliest", F.min("earliest").over(later_slices)).where("earliest IS NOT NULL")
+    later_calls = Window.partitionBy(*KEY, "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = F.least(F.min("arrived_at").over(later_calls), "earliest") < F.col("arrived_at")
+    return (
+        slices.join(carried, [*KEY, "slice"], "left")
+        .select(*KEY, overtaken.alias("overtaken"))
+        .groupBy(KEY)
+        .agg(F.count("*").alias("changes"), F.count_if("overtaken").alias("overtaken"))
+    )

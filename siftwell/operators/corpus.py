@@ -1,0 +1,51 @@
+"""What a search runs on: objects, and their tokens from written postings or from the objects."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import is_own_document
+from siftwell.functions.geo import position
+from siftwell.operators import documents, places
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Searchable objects.
+
+    Attributes:
+        objects: `docid`, `tenant` and the object columns.
+        postings: the written postings of these objects. Without them, texts are split while searching.
+        points: their written geo points. Without them, coordinates are read while searching.
+        carried: the columns of an object that accompany its `docid` through a search.
+        with_children: false to search only the objects' own documents.
+    """
+
+    objects: DataFrame
+    postings: DataFrame | None = None
+    points: DataFrame | None = None
+    carried: tuple[str, ...] = ("id", "timestamp")
+    with_children: bool = True
+
+    def tokens(self, fields: Sequence[str]) -> DataFrame:
+        """One row per document, field and distinct token."""
+        if self.postings is None:
+            found = documents.tokens(self.objects, fields, self.with_children)
+        else:
+            found = self.postings.where(F.col("field").isin(list(fields)))
+            found = found if self.with_children else found.where(is_own_document())
+        columns = ["tenant", "type", "docid", *self.carried, "child_pos", "field", "term", "leading"]
+        return found.select(*dict.fromkeys(columns))
+
+    def addresses(self) -> DataFrame:
+        """Key, `parentid` and `position` of each address that has a point."""
+        points = places.points(self.objects) if self.points is None else self.points
+        return points.where("type = 'address'").select("tenant", "id", "parentid", position("lat", "lng").alias("position"))
+
+    def of_tenant(self, tenant: str | None) -> "Corpus":
+        """The part of one tenant. On a written index only that tenant's folders are read."""
+        mine = F.col("tenant") == F.lit(tenant)
+        tables = {"objects": self.objects, "postings": self.postings, "points": self.points}
+        return replace(self, **{name: rows.where(mine) for name, rows in tables.items() if rows is not None})

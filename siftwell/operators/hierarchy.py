@@ -1,0 +1,50 @@
+"""Following `parentid` upward to any depth, in a number of passes that grows with its logarithm."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.text import null_if_blank
+from siftwell.operators.scaling import broadcast_if_small, materialize, measured_bytes
+
+_HOPS_PER_PASS = 3
+
+
+def _first_links(objects: DataFrame) -> DataFrame:
+    """Point every object at its parent. Where a walk ends, the object points at itself and is `done`."""
+    parents = objects.selectExpr("tenant", "id AS sought", "docid AS parent")
+    # An object without a parent looks for itself, since null keys would all go to one task.
+    sought = F.coalesce(null_if_blank("parentid"), "id")
+    walks_on = F.isnotnull(null_if_blank("parentid")) & ~F.col("stop")
+    linked = objects.select("tenant", "docid", sought.alias("sought"), walks_on.alias("walks_on"))
+    linked = linked.join(parents, ["tenant", "sought"], "left")
+    done = ~F.col("walks_on") | F.isnull("parent")
+    return linked.select(
+        "docid",
+        F.when(done, F.col("docid")).otherwise(F.col("parent")).alias("top"),
+        F.when(done, 0).otherwise(1).cast("bigint").alias("depth"),
+        done.alias("done"),
+    )
+
+
+def climb(objects: DataFrame) -> DataFrame:
+    """Walk from every object up to the first one that has no parent or whose column `stop` is true.
+
+    Returns `docid`, `top` (the docid where its walk ends) and `depth` (the steps taken). Objects
+    whose walk runs into a cycle are left out. Each pass follows the pointers of the pass before,
+    so the distance covered is multiplied by four. A pass that ends no walk proves that only cycles
+    remain. The pointers are plain stored tables, which lets adaptive execution split a hot parent.
+    """
+    links = materialize(_first_links(objects))
+    size, walking = links.agg(measured_bytes(links), F.count_if(~F.col("done"))).first()
+    finished, unfinished = links.where("done"), links.where("NOT done")
+    while walking:
+        onward = finished.union(unfinished).toDF("top", "next_top", "next_depth", "next_done")
+        onward = broadcast_if_small(onward, size)
+        for _ in range(_HOPS_PER_PASS):
+            hop = unfinished.join(onward, "top")
+            unfinished = hop.selectExpr("docid", "next_top AS top", "depth + next_depth AS depth", "next_done AS done")
+        links = materialize(unfinished)
+        finished, unfinished = finished.union(links.where("done")), links.where("NOT done")
+        still_walking = unfinished.count()
+        walking = still_walking if still_walking < walking else 0
+    return finished.selectExpr("docid", "top", "CAST(depth AS int) AS depth")

@@ -1,0 +1,127 @@
+"""Listing the objects of a tenant, or of one of its types, page by page."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import SORT_FIELDS, child_count, sort_text
+from siftwell.functions.text import null_if_blank, trimmed
+from siftwell.operators.matching import in_scope, routed
+from siftwell.operators.ranking import first_rows, rank_all
+from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize, measured_bytes
+
+
+def type_counts(objects: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Per tenant and type, null if blank: its `objects`, and its `documents`, which include children."""
+    sign = F.lit(1) if sign is None else sign
+    return objects.groupBy("tenant", null_if_blank("type").alias("type")).agg(
+        F.sum(sign).alias("objects"), F.sum(sign * (1 + child_count())).alias("documents")
+    )
+
+
+def scope_counts(objects: DataFrame) -> DataFrame:
+    """`type_counts` for each non-blank type, and under the type '' for each whole tenant."""
+    scopes = type_counts(objects).withColumn("type", F.explode(F.array("type", F.lit("")))).where("type IS NOT NULL")
+    return scopes.groupBy("tenant", "type").agg(F.sum("objects").alias("objects"), F.sum("documents").alias("documents"))
+
+
+def sort_keys(sortby: Column, descending: Column) -> Column:
+    """Read a sort order into a list of (field, descending), without unknown and repeated fields.
+
+    A single name, `timestamp` if blank, follows the `descending` argument. In a list with commas
+    each item descends unless it ends in ':asc'.
+    """
+
+    def key(field: Column, goes_down: Column) -> Column:
+        return F.struct(field.alias("field"), goes_down.alias("descending"))
+
+    def listed(item: Column) -> Column:
+        return key(trimmed(F.regexp_replace(item, r":(?:asc|desc)\z", "")), ~item.endswith(":asc"))
+
+    single = key(F.coalesce(null_if_blank(sortby), F.lit("timestamp")), F.coalesce(descending, F.lit(True)))
+    keys = F.when(sortby.contains(","), F.transform(F.split(sortby, ","), listed)).otherwise(F.array(single))
+    return F.filter(
+        keys, lambda k, place: k["field"].isin(*SORT_FIELDS) & (F.array_position(keys["field"], k["field"]) == place + 1)
+    )
+
+
+def _with_totals(requests: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add `scope_size` to routed requests, leaving out those whose scope is empty."""
+    sizes = scope_counts(objects).selectExpr("tenant", "type AS scope", "objects AS scope_size")
+    return requests.withColumn("scope", F.coalesce("scope_type", F.lit(""))).join(sizes, ["tenant", "scope"])
+
+
+def numbered_pages(objects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Serve the requests that page by number: `request_id`, `id`, `hit_rank` and `total`.
+
+    Requests for the same scope and order share one listing, which is ranked only as deep as they ask.
+    """
+    requests = routed(requests.where("last_key IS NULL OR page_no > 1"))
+    requests = requests.withColumn("keys", sort_keys(F.col("sortby"), F.col("descending")))
+    listing = F.unhex(F.md5(F.to_json(F.struct("tenant", "scope_type", "keys")))).alias("listing")
+    columns = ["request_id", "tenant", "scope_type", "keys", "skip", "depth", "scope_size"]
+    requests = materialize(_with_totals(requests, objects).where("skip < scope_size").select(*columns, listing))
+    size, key_count, fields = (
+        requests.withColumn("field", F.explode_outer("keys.field"))
+        .agg(measured_bytes(requests), F.max(F.size("keys")), F.collect_set("field"))
+        .first()
+    )
+
+    # Key number n is in the column `up_n` or `down_n`, by its direction. The other one stays null.
+    values, order = {}, []
+    for number in range(key_count or 0):
+        key = F.get("keys", number)
+        value = F.coalesce(*(F.when(key["field"] == field, F.col(f"sort_{n}")) for n, field in enumerate(fields)))
+        values |= {f"up_{number}": F.when(~key["descending"], value), f"down_{number}": F.when(key["descending"], value)}
+        order += [F.asc_nulls_first(f"up_{number}"), F.desc_nulls_last(f"down_{number}")]
+
+    listings = requests.groupBy("listing", "tenant", "scope_type", "keys").agg(F.max("depth").alias("depth"))
+    sortable = objects.select(
+        "tenant", "type", "id", "docid", *(sort_text(field).alias(f"sort_{n}") for n, field in enumerate(fields))
+    )
+    entries = sortable.join(broadcast_if_small(listings, size), "tenant").where(in_scope())
+    entries = entries.select("listing", "depth", "id", "docid", *(value.alias(name) for name, value in values.items()))
+    ranked = first_rows(entries, ["listing"], [*order, "docid"]).select("listing", "id", "hit_rank")
+    pages = ranked.join(broadcast_if_small(requests, size), "listing").where("hit_rank > skip AND hit_rank <= depth")
+    return pages.selectExpr("request_id", "id", "hit_rank", "scope_size AS total")
+
+
+def pages_after_key(objects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Serve the requests that page by docid: `request_id`, `id`, `docid`, `place`, `next_key` and `total`.
+
+    A key that is no docid of the request's tenant gives no page.
+    """
+    requests = routed(requests.where("last_key IS NOT NULL AND (page_no IS NULL OR page_no <= 1)"))
+    key = ["tenant", "last_key"]
+    known_keys = having_keys(objects.selectExpr("tenant", "docid AS last_key"), requests, key)
+    requests = _with_totals(requests.join(known_keys, key), objects).withColumn("descending", F.expr("descending IS NOT FALSE"))
+    requests = materialize(requests.select("request_id", *key, "scope_type", "descending", "depth", "scope_size"))
+    following = (
+        objects.select("tenant", "type", "id", "docid")
+        .join(broadcast_if_small(requests), "tenant")
+        .where(in_scope() & F.expr("IF(descending, docid < last_key, docid > last_key)"))
+        .selectExpr("request_id", "id", "docid", "depth", "scope_size", "IF(descending, ~docid, docid) AS distance")
+    )
+    next_key = F.max_by("docid", "hit_rank").over(Window.partitionBy("request_id"))
+    page = first_rows(following, ["request_id"], ["distance"]).withColumn("next_key", next_key)
+    return page.selectExpr("request_id", "id", "docid", "hit_rank AS place", "next_key", "scope_size AS total")
+
+
+def page_number(rank: Column, page_size: int) -> Column:
+    """The page, from 1, on which a rank falls."""
+    return F.call_function("div", rank + (page_size - 1), F.lit(page_size))
+
+
+def key_pages(objects: DataFrame, page_size: int) -> DataFrame:
+    """Cut each tenant's objects into pages by ascending docid, with the key before and after each page."""
+    ranked = rank_all(objects.select("tenant", "id", "docid"), ["tenant"], ["docid"])
+    # The last object of a full page also goes to the following page, as that page's last key.
+    ends_page = F.col("hit_rank") % page_size == 0
+    placed = ranked.withColumn("ahead", F.explode(F.sequence(F.lit(0), ends_page.cast("int"))))
+    member, page_no = F.col("ahead") == 0, page_number(F.col("hit_rank"), page_size) + F.col("ahead")
+    pages = placed.groupBy("tenant", page_no.alias("page_no")).agg(
+        F.count_if(member).cast("int").alias("objects"),
+        F.sort_array(F.collect_list(F.when(member, F.struct("docid", "id"))))["id"].alias("ids"),
+        F.max(F.when(~member, F.col("docid"))).alias("last_key"),
+        F.max("docid").alias("next_key"),
+    )
+    return pages.where("objects > 0")

@@ -1,0 +1,27 @@
+"""Fetching objects by id for a large batch of calls."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import newest_first
+from siftwell.functions.text import is_filled, tenant_of
+from siftwell.schema import KEY
+
+
+def sought_ids(lookups: DataFrame) -> DataFrame:
+    """One row per call that has a tenant and distinct non-blank id in its list."""
+    listed = lookups.select(
+        tenant_of("app").alias("tenant"), F.explode(F.array_distinct("ids")).alias("id"), "call_id", "called_at"
+    )
+    return listed.where(F.isnotnull("tenant") & is_filled("id"))
+
+
+def fetch_by_ids(objects: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each distinct call with the objects that it finds, ranked newest first in `hit_rank`.
+
+    Both sides grow, so this is a shuffle join, in which adaptive execution splits a much-asked id.
+    A call is ranked in one task, but has no more hits than its own row lists ids.
+    """
+    found = sought_ids(lookups.distinct()).join(objects.hint("merge"), KEY)
+    rank = F.row_number().over(Window.partitionBy("call_id").orderBy(*newest_first()))
+    return found.withColumn("hit_rank", rank.cast("bigint"))

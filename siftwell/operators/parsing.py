@@ -1,0 +1,28 @@
+"""Running a small Python reader over a text column, in Arrow batches."""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def with_parsed(rows: DataFrame, column: str, read: Callable[[str | None], dict], schema: str) -> DataFrame:
+    """Add the columns of `schema`, which `read` makes of each value of a column.
+
+    The reader's module travels with the task, so this package need not be installed on the
+    executors. That module may import only the standard library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[read.__module__])
+    added = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(added)
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = pa.RecordBatch.from_pylist([read(text) for text in batch[column].to_pylist()], arrow_schema)
+            yield pa.RecordBatch.from_arrays(batch.columns + parsed.columns, batch.schema.names + arrow_schema.names)
+
+    return rows.mapInArrow(extend, StructType([*rows.schema, *added]))

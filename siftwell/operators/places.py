@@ -1,0 +1,86 @@
+"""Geo points, and the grid join that finds the points within circles of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.geo import AXES, chord, chord_of, coordinate_halves, distance_of, on_earth, position
+from siftwell.operators.scaling import broadcast_if_small, measured_bytes
+
+# With cells of at least a kilometre, a cell's three coordinates fit into one number.
+SMALLEST_CELL_KM = 1.0
+_CELLS_PER_AXIS = 2**16
+
+# Widens boxes by a millimetre, so that rounding cannot lose a point on the edge of a circle.
+MARGIN_KM = 1e-6
+
+
+def with_coordinates(objects: DataFrame) -> DataFrame:
+    """The objects that have a `latlng`, adding `status`, `lat`, `lng` and `defaulted`.
+
+    A value without a comma is a 'keyword'. Otherwise an unreadable half counts as 0 (`defaulted`),
+    and the pair is a 'point' or 'out_of_range'. Only a point has `lat` and `lng`.
+    """
+    first, second = coordinate_halves("latlng")
+    read = objects.where("latlng IS NOT NULL").withColumns({"lat": first, "lng": second})
+    is_pair = F.col("latlng").contains(",")
+    lat, lng = F.coalesce("lat", F.lit(0.0)), F.coalesce("lng", F.lit(0.0))
+    is_point = is_pair & on_earth(lat, lng)
+    return read.withColumns(
+        {
+            "status": F.when(is_point, "point").when(is_pair, "out_of_range").otherwise("keyword"),
+            "lat": F.when(is_point, lat),
+            "lng": F.when(is_point, lng),
+            "defaulted": is_pair & (F.isnull("lat") | F.isnull("lng")),
+        }
+    )
+
+
+def points(objects: DataFrame) -> DataFrame:
+    """The objects whose `latlng` is a point, adding `lat` and `lng`."""
+    return with_coordinates(objects).where("status = 'point'").drop("status", "defaulted")
+
+
+def addresses(objects: DataFrame) -> DataFrame:
+    """The objects of type 'address' that have a point, adding `lat`, `lng` and `position`."""
+    return points(objects.where("type = 'address'")).withColumn("position", position("lat", "lng"))
+
+
+def _cell_number(x: Column, y: Column, z: Column) -> Column:
+    return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
+
+
+def cell_of(place: Column, cell_km: Column) -> Column:
+    """The number of the grid cell that holds a position."""
+    return _cell_number(*(F.floor(place[axis] / cell_km) for axis in AXES))
+
+
+def with_cells_in_reach(rows: DataFrame, low: Column, high: Column, reach: Column, cell_km: Column) -> DataFrame:
+    """Repeat each row for every grid `cell` that comes within `reach` of its box along all three axes."""
+    for axis in AXES:
+        first = F.floor((low[axis] - reach - MARGIN_KM) / cell_km)
+        last = F.floor((high[axis] + reach + MARGIN_KM) / cell_km)
+        rows = rows.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    steps = [f"cell_{axis}" for axis in AXES]
+    return rows.withColumn("cell", _cell_number(*map(F.col, steps))).drop(*steps)
+
+
+def in_circles(places: DataFrame, circles: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each circle (`centre`, `radius_km`) with the places (`position`) in it, adding `distance_km`.
+
+    A circle uses the finest grid whose cells are as wide as itself, so it touches about eight cells.
+    The widths are powers of two, and a place is looked up once in each of the few grids in use.
+    """
+    reach, centre, cell_km = chord_of(F.col("radius_km")), F.col("centre"), F.col("cell_km")
+    sized = circles.withColumn("cell_km", F.pow(2.0, F.ceil(F.log2(F.greatest(2 * reach, F.lit(SMALLEST_CELL_KM))))))
+    cells = with_cells_in_reach(sized, centre, centre, reach, cell_km)
+    size, widths = cells.agg(measured_bytes(cells), F.collect_set("cell_km")).first()
+    on_each_grid = places.withColumn("cell_km", F.explode(F.lit(widths).cast("array<double>")))
+    located = on_each_grid.withColumn("cell", cell_of(F.col("position"), cell_km))
+    return (
+        located.join(broadcast_if_small(cells, size), [*on, "cell_km", "cell"])
+        .withColumn("distance_km", distance_of(chord(F.col("position"), centre)))
+        .where("distance_km <= radius_km")
+        .drop("cell_km", "cell")
+    )

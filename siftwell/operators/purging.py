@@ -1,0 +1,47 @@
+"""Deciding which objects a purge rule, an erased user or a removed ancestor takes out of the index."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions import conditions
+from siftwell.functions.fields import child_count
+from siftwell.functions.text import tenant_of
+from siftwell.operators.calls import with_condition
+from siftwell.operators.corpus import Corpus
+from siftwell.operators.hierarchy import climb
+from siftwell.operators.matching import matching_documents
+from siftwell.operators.scaling import broadcast_if_small, materialize
+from siftwell.schema import KEY
+
+
+def purged_by_rules(objects: DataFrame, rules: DataFrame) -> DataFrame:
+    """The key of each object whose own document meets the terms of a rule, with the lowest such `rule_id`.
+
+    A rule without any terms takes its whole tenant. One with only unusable terms takes nothing.
+    """
+    calls = rules.withColumn("tenant", tenant_of("app")).selectExpr(
+        "*", "rule_id AS search_id", "CAST(NULL AS string) AS scope_type", "0L AS skip", "1L AS depth"
+    )
+    by_terms = conditions.meets_terms(F.col("terms"), F.col("match_all"))
+    condition = F.when(F.array_size("terms") > 0, by_terms).otherwise(conditions.every_object())
+    matches = matching_documents(Corpus(objects, carried=tuple(KEY), with_children=False), with_condition(calls, condition))
+    return matches.groupBy(*KEY, "docid").agg(F.min("search_id").alias("rule_id")).drop("docid")
+
+
+def erased_with_users(objects: DataFrame, removed: DataFrame) -> DataFrame:
+    """The users among the removed keys and all that they created: key, `type`, `user_id` and `children`."""
+    users = materialize(objects.where("type = 'user'").select(KEY).join(removed, KEY, "left_semi"))
+    claims = objects.select(
+        *KEY, "type", child_count().alias("children"), F.explode(F.array("id", "creatorid")).alias("user_id")
+    )
+    erased = claims.join(broadcast_if_small(users.withColumnRenamed("id", "user_id")), ["tenant", "user_id"])
+    cause = F.when(F.bool_or(F.col("user_id") == F.col("id")), F.col("id")).otherwise(F.min("user_id"))
+    return erased.groupBy(*KEY, "type", "children").agg(cause.alias("user_id")).select(*KEY, "type", "user_id", "children")
+
+
+def with_descendants(objects: DataFrame, removed: DataFrame) -> DataFrame:
+    """The objects with the removed keys and all below them: key, `type`, `depth` and the nearest `cause_id`."""
+    marked = objects.join(broadcast_if_small(materialize(removed.withColumn("stop", F.lit(True)))), KEY, "left")
+    marked = marked.select(*KEY, "docid", "type", "parentid", F.isnotnull("stop").alias("stop"))
+    causes = marked.where("stop").selectExpr("docid AS top", "id AS cause_id")
+    return climb(marked).join(causes, "top").join(objects, "docid").select(*KEY, "type", "depth", "cause_id")

@@ -1,0 +1,107 @@
+"""Answering a batch of searches written in the full query syntax.
+
+The leaves of all queries become clauses and are matched in one join. Each document that meets any
+leaf of a query is then tested against that query's groups.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.conditions import as_typed, clause, wildcard_clause
+from siftwell.functions.edits import edit_distance
+from siftwell.functions.patterns import just_above, whole_token
+from siftwell.functions.phrases import phrase_slop
+from siftwell.functions.query_syntax import QUERY_SCHEMA, read_query
+from siftwell.functions.text import is_filled, trimmed, words
+from siftwell.operators.corpus import Corpus
+from siftwell.operators.documents import field_values
+from siftwell.operators.matching import SEARCH_COLUMNS, clause_matches
+from siftwell.operators.parsing import with_parsed
+from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize
+from siftwell.schema import ALL_FIELDS, TEXT_FIELDS
+
+
+def with_validity(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add `valid`, whether the text is a query that can be read, and otherwise the `problem` with it."""
+    read = with_parsed(rows.withColumn("query", trimmed(text)), "query", read_query, QUERY_SCHEMA)
+    return read.select(*rows.columns, F.isnull("problem").alias("valid"), "problem")
+
+
+def _read_queries(calls: DataFrame) -> DataFrame:
+    """A search forgives one star at the very start of its text, and a blank text finds nothing."""
+    query = F.regexp_replace(trimmed("query_text"), r"(?s)\A\*(?=[^:])", "")
+    asked = calls.where(is_filled("query_text")).select(*SEARCH_COLUMNS, query.alias("query"))
+    return with_parsed(asked, "query", read_query, QUERY_SCHEMA)
+
+
+def _leaf_clauses(queries: DataFrame) -> DataFrame:
+    """One row per leaf, field that it searches and clause. A phrase has one for each of its words."""
+    kind, field, text = F.col("kind"), F.col("field"), F.col("text")
+    searched = (
+        F.when(kind == "all", F.lit(["id", "nstdparentid"])).when(field.isNull(), F.lit(list(ALL_FIELDS))).otherwise(F.array(field))
+    )
+    leaves = queries.select(*SEARCH_COLUMNS, F.inline("leaves")).withColumn("field", F.explode(searched))
+
+    terms = F.when(field.isin(*TEXT_FIELDS), words(text)).otherwise(F.array(text))
+    typed, low, high, prefix = (as_typed(field, F.col(name)) for name in ("text", "low", "high", "prefix"))
+    any_case = F.when(field.isin(*TEXT_FIELDS), "(?iu)").otherwise("")
+    in_range = clause(
+        field,
+        at_least=F.when(F.col("with_low"), low).otherwise(just_above(low)),
+        below=F.when(F.col("with_high"), just_above(high)).otherwise(high),
+    )
+    single = (
+        F.when(kind == "wildcard", wildcard_clause(field, typed))
+        .when(kind == "regex", clause(field, prefix=prefix, regex=whole_token(F.concat(any_case, text))))
+        .when(kind == "fuzzy", clause(field, resembles=typed))
+        .otherwise(in_range)
+    )
+    exact = F.transform(F.array_distinct(terms), lambda term: clause(field, equals=term))
+    clauses = F.when(kind.isin("words", "phrase"), exact).otherwise(F.array(single))
+    phrase = F.when((kind == "phrase") & (F.size(terms) > 1), terms)
+    return leaves.select(*SEARCH_COLUMNS, "node", "distance", phrase.alias("phrase"), F.inline(clauses))
+
+
+def _phrases_found(corpus: Corpus, word_matches: DataFrame, document: list[str]) -> DataFrame:
+    """Check the order of the words, reading only the texts that have all words of a phrase."""
+    counted = word_matches.groupBy(*document, "node", "field", "phrase", "distance").agg(F.count("*").alias("found"))
+    candidates = materialize(counted.where("found = size(array_distinct(phrase))"))
+    texts = field_values(having_keys(corpus.objects, candidates, ["docid"]), TEXT_FIELDS)
+    place = ["docid", "child_pos", "field"]
+    slop = phrase_slop(words("value"), F.col("phrase"), F.col("distance"))
+    return candidates.join(texts.select(*place, "value"), place).where(slop.isNotNull()).select(*document, "node")
+
+
+def _query_holds() -> Column:
+    """Whether the leaves that are `met` satisfy the last of the `groups`, inner groups first.
+
+    A group needs all its required members and no forbidden one. Without required members it needs
+    an optional one, so a group of forbidden members alone is never satisfied.
+    """
+
+    def add_if_satisfied(met: Column, group: Column) -> Column:
+        has_required = F.size(F.array_except(group["required"], met)) == 0
+        has_enough = (F.size(group["required"]) > 0) | F.arrays_overlap(group["optional"], met)
+        satisfied = has_required & has_enough & ~F.arrays_overlap(group["forbidden"], met)
+        return F.when(satisfied, F.array_append(met, group["node"])).otherwise(met)
+
+    nodes = F.aggregate("groups", F.col("met").cast("array<int>"), add_if_satisfied)
+    return F.array_contains(nodes, F.element_at("groups", -1)["node"])
+
+
+def query_documents(corpus: Corpus, calls: DataFrame) -> DataFrame:
+    """Like `matching_documents`, for routed calls whose `query_text` is a query string."""
+    queries = materialize(_read_queries(calls))
+    document = ["search_id", "docid", *corpus.carried, "child_pos"]
+    close_enough = F.isnull("resembles") | (edit_distance(F.col("term"), F.col("resembles")) <= F.col("distance"))
+    matches = clause_matches(corpus, _leaf_clauses(queries))
+    matches = materialize(matches.select(*document, "node", "field", "term", "resembles", "phrase", "distance"))
+    leaves_met = matches.where(F.isnull("phrase") & close_enough).select(*document, "node")
+    leaves_met = leaves_met.union(_phrases_found(corpus, matches.where("phrase IS NOT NULL"), document))
+    return (
+        leaves_met.groupBy(document)
+        .agg(F.collect_set("node").alias("met"))
+        .join(broadcast_if_small(queries.select("search_id", "skip", "depth", "groups")), "search_id")
+        .where(_query_holds())
+        .select("search_id", "skip", "depth", *document[1:])
+    )

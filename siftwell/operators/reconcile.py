@@ -1,0 +1,49 @@
+"""Comparing the index with the system of record, here called the store."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.operators.scaling import having_keys
+from siftwell.schema import KEY, OBJECT_TYPES
+
+NOT_INDEXED, NOT_STORED, STALE = "not_indexed", "not_stored", "stale"
+
+_COMPARED = sorted(set(OBJECT_TYPES) - set(KEY))
+
+
+def belongs_in_store() -> Column:
+    """Whether an indexed object says that its tenant stores it. If the store lacks it, it is an orphan."""
+    return F.coalesce((F.col("appid") == F.col("tenant")) & F.col("stored"), F.lit(False))
+
+
+def _comparable() -> Column:
+    """An object's values, with digests standing in for its lists and texts to keep them out of the shuffle."""
+    nested = {name for name, kind in OBJECT_TYPES.items() if kind.startswith(("array", "struct"))}
+    return F.struct(*(F.unhex(F.sha2(F.to_json(c), 256)).alias(c) if c in nested else c for c in _COMPARED))
+
+
+def drift(indexed: DataFrame, store: DataFrame) -> DataFrame:
+    """One row per object that differs: key, `status`, the `changed` columns and whether it is an `orphan`."""
+    in_index = indexed.select(*KEY, _comparable().alias("indexed"), belongs_in_store().alias("expected"))
+    paired = in_index.join(store.select(*KEY, _comparable().alias("recorded")), KEY, "full")
+    status = F.when(F.isnull("indexed"), NOT_INDEXED).when(F.isnull("recorded"), NOT_STORED).otherwise(STALE)
+    names = F.array(*(F.when(F.expr(f"indexed.`{c}` IS DISTINCT FROM recorded.`{c}`"), c) for c in _COMPARED))
+    return paired.where("indexed IS DISTINCT FROM recorded").select(
+        *KEY,
+        status.alias("status"),
+        F.when(status == STALE, F.array_compact(names)).otherwise(F.array()).alias("changed"),
+        ((status == NOT_STORED) & F.col("expected")).alias("orphan"),
+    )
+
+
+def hydrate(hits: DataFrame, store: DataFrame, columns: list[str]) -> DataFrame:
+    """Give the hits the store's current values of some columns, and say in `origin` where they are from.
+
+    A hit that the store lacks keeps its indexed values, as 'orphan' or 'index'. The hits need their
+    key, `appid` and `stored`, and are read more than once.
+    """
+    current = having_keys(store, hits, KEY).select(*KEY, F.struct(*columns).alias("current"))
+    found = F.isnotnull("current")
+    origin = F.when(found, "store").when(belongs_in_store(), "orphan").otherwise("index")
+    values = {name: F.when(found, F.col("current")[name]).otherwise(F.col(name)) for name in columns}
+    return hits.join(current, KEY, "left").withColumns({**values, "origin": origin}).drop("current")

@@ -1,0 +1,145 @@
+"""More-like-this for every object of a type at once, exactly and without comparing all pairs.
+
+Three things keep the join small. Objects that ask for the same words, or offer the same words, take
+part once, so a large group of copies is one row on each side. An object that may lack k of a query's
+words holds one of any k + 1, so only the k + 1 rarest are looked up. And a bit signature of the words
+rejects most candidates inside the join, before they reach a shuffle.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import age, is_own_document, newest_first
+from siftwell.operators.documents import tokens
+from siftwell.operators.ranking import top_rows
+from siftwell.operators.scaling import broadcast_if_small, materialize, shards_for, split_join, spread
+from siftwell.operators.term_weights import (
+    CHOSEN_TERMS,
+    comparable_score,
+    document_frequencies,
+    term_frequencies,
+    terms_needed,
+    with_weights,
+)
+from siftwell.schema import KEY, TEXT
+
+_SIGNATURE_LANES = 4
+_HOLDERS_PER_SHARD = 2000
+
+
+def _signature(terms: Column) -> Column:
+    """256 bits, of which each term sets one. A bit that another signature lacks is a term that it lacks."""
+
+    def lane(number: int) -> Column:
+        def set_bit(bits: Column, term: Column) -> Column:
+            code = F.hash(term)
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(code, 8))
+            return F.when(F.pmod(code, F.lit(_SIGNATURE_LANES)) == number, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate(terms, F.lit(0).cast("bigint"), set_bit)
+
+    return F.array(*map(lane, range(_SIGNATURE_LANES)))
+
+
+def _digest(*parts: Column | str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*parts))))
+
+
+def _profiles(objects: DataFrame, object_type: str) -> DataFrame:
+    """Per object, the words it `asks` for and those it `offers`, each list with a digest that names it.
+
+    Both lists hold (holders, term), rarest first, and leave out the words that no other object of
+    the type has. `chosen` still counts those, so they use up the misses that a query allows.
+    """
+    is_member = F.col("type") == object_type
+    holders = F.count_if(is_member & is_own_document()).alias("holders")
+    weights = with_weights(document_frequencies(tokens(objects, [TEXT]), ["tenant"], holders), ["tenant"])
+    weights = weights.where("holders > 0").select("tenant", "term", "holders", "weight")
+
+    member = [*KEY, "docid", "timestamp"]
+    frequencies = term_frequencies(spread(objects.where(is_member), "docid"), TEXT, member)
+    demerit = -comparable_score(F.col("frequency") * F.col("weight"))
+    scored = F.struct(demerit.alias("demerit"), "term", F.struct("holders", "term").alias("word"))
+    ranked = (
+        frequencies.join(broadcast_if_small(weights), ["tenant", "term"])
+        .groupBy(member)
+        .agg(F.sort_array(F.collect_list(scored))["word"].alias("words"))
+    )
+
+    def shareable(listed: Column) -> Column:
+        return F.sort_array(F.filter(listed, lambda word: word["holders"] > 1))
+
+    best = F.slice("words", 1, CHOSEN_TERMS)
+    lists = ranked.select(
+        *member, F.size(best).alias("chosen"), shareable(best).alias("asks"), shareable(F.col("words")).alias("offers")
+    )
+    return lists.withColumns({"query": _digest("tenant", "chosen", "asks.term"), "offer": _digest("tenant", "offers.term")})
+
+
+def _matches(profiles: DataFrame) -> DataFrame:
+    """Each distinct `query` with every distinct `offer` that holds enough of its words: `shared` of them."""
+    spark = profiles.sparkSession
+    misses = (F.size("asks") - terms_needed(F.col("chosen"))).alias("misses")
+    queries = profiles.select("query", "tenant", "asks", misses).where("misses >= 0").dropDuplicates(["query"])
+    offers = profiles.select("offer", "tenant", "offers").dropDuplicates(["offer"])
+    shards = shards_for(spark, F.col("holders"), _HOLDERS_PER_SHARD)
+
+    probes = queries.withColumn("asked_bits", _signature(F.col("asks.term")))
+    probes = probes.select("*", F.inline(F.slice("asks", 1, F.col("misses") + 1)))
+    held = offers.withColumn("offered_bits", _signature(F.col("offers.term"))).select("*", F.inline("offers"))
+    candidates = split_join(
+        probes.select("tenant", "term", shards.alias("shards"), "query", "misses", "asked_bits"),
+        held.select("tenant", "term", shards.alias("shards"), "offer", "offered_bits"),
+        ["tenant", "term"],
+        "offer",
+    )
+    lacking = reduce(add, (F.expr(f"bit_count(asked_bits[{i}] & ~offered_bits[{i}])") for i in range(_SIGNATURE_LANES)))
+    plausible = candidates.where(lacking <= F.col("misses")).select("query", "offer").distinct()
+
+    needed = (F.size("asks") - F.col("misses")).alias("needed")
+    wanted = plausible.join(queries, "query").select("query", "offer", needed, F.explode("asks.term").alias("term"))
+    found = wanted.join(offers.select("offer", F.explode("offers.term").alias("term")).hint("merge"), ["offer", "term"])
+    counted = found.groupBy("query", "offer", "needed").agg(F.count("*").cast("int").alias("shared"))
+    return counted.where("shared >= needed").drop("needed")
+
+
+@dataclass(frozen=True)
+class RelatedObjects:
+    """The more-like-this relation among the objects of one type, within each tenant, by their own text."""
+
+    profiles: DataFrame
+    matches: DataFrame
+
+    @classmethod
+    def among(cls, objects: DataFrame, object_type: str) -> "RelatedObjects":
+        """Word weights come from all documents of the tenant, whatever their type."""
+        profiles = materialize(_profiles(objects, object_type))
+        return cls(profiles, _matches(profiles))
+
+    def pairs(self) -> DataFrame:
+        """Every ordered pair: `tenant`, `id`, `related_id` and `shared`."""
+        answers = self.profiles.selectExpr("offer", "id AS related_id").join(self.matches, "offer")
+        paired = self.profiles.select(*KEY, "query").join(answers, "query")
+        return paired.where("id != related_id").select(*KEY, "related_id", "shared")
+
+    def newest(self, limit: int) -> DataFrame:
+        """Each object's newest related ones: key, `related_id`, `hit_rank`, `shared` and `chosen`.
+
+        A page is built once per distinct query, with one spare entry for the asking object itself.
+        """
+        offering = self.profiles.select("offer", "id", "docid", "timestamp")
+        newest_copies = top_rows(offering, ["offer"], newest_first(), limit + 1).drop("hit_rank")
+        answers = top_rows(self.matches.join(newest_copies, "offer"), ["query"], newest_first(), limit + 1)
+        entry = F.struct(age().alias("age"), "docid", F.col("id").alias("related_id"), "shared")
+        pages = materialize(answers.groupBy("query").agg(F.sort_array(F.collect_list(entry)).alias("page")))
+        others = F.slice(F.filter("page", lambda other: other["docid"] != F.col("docid")), 1, limit)
+        return (
+            self.profiles.select(*KEY, "docid", "chosen", "query")
+            .join(pages, "query")
+            .select(*KEY, "chosen", F.posexplode(others).alias("place", "other"))
+            .selectExpr(*KEY, "other.related_id", "place + 1L AS hit_rank", "other.shared", "chosen")
+        )

@@ -1,0 +1,31 @@
+"""Suggesting indexed words for words that a tenant's texts do not contain."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.edits import edit_distance, edit_keys, may_be_close
+from siftwell.operators.ranking import top_rows
+from siftwell.operators.scaling import broadcast_if_small, materialize
+
+
+def suggest_spellings(asked: DataFrame, vocabulary: DataFrame, limit: int) -> DataFrame:
+    """The best corrections for each (`tenant`, `word`) that the vocabulary (`tenant`, `term`, `doc_freq`) lacks.
+
+    Adds `suggestion`, `suggestion_rank`, `edits` and `doc_freq` to the asked rows. Fewer edits come
+    first, then more documents. Only words that share an edit key are compared.
+    """
+    word, term, unknown = F.col("word"), F.col("term"), ["tenant", "word"]
+    probes = materialize(asked.select(unknown).distinct().withColumn("edit_key", F.explode(edit_keys(word))))
+    candidates = (
+        vocabulary.withColumn("edit_key", F.explode(edit_keys(term)))
+        .join(broadcast_if_small(probes), ["tenant", "edit_key"])
+        .where(may_be_close(word, term))
+        .select(*unknown, "term", "doc_freq")
+        .distinct()
+        .withColumn("edits", F.explode(F.array(edit_distance(word, term))))
+        .where("edits IS NOT NULL")
+    )
+    best = top_rows(candidates, unknown, ["edits", F.desc("doc_freq"), "term"], limit, "suggestion_rank")
+    suggestion = F.struct(term.alias("suggestion"), "suggestion_rank", "edits", "doc_freq")
+    per_word = best.groupBy(unknown).agg(F.collect_list(suggestion).alias("best"), F.min("edits").alias("fewest"))
+    return asked.join(per_word.where("fewest > 0"), unknown).select(*asked.columns, F.inline("best"))

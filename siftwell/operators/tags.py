@@ -1,0 +1,96 @@
+"""Tags: counting them, completing them and suggesting them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import filled_tags
+from siftwell.functions.text import is_filled, words
+from siftwell.operators.ranking import latest_rows, top_lists, top_rows
+from siftwell.operators.scaling import broadcast_if_small, materialize, spread
+from siftwell.schema import KEY, TEXT, TITLE
+
+_TAG = ["tenant", "tag"]
+
+# A word speaks for a tag if it raises the tag's share of posts by this much, and by half of that share.
+_LEAST_GAIN = 0.05
+# A word is treated as if it had this many more posts without the tag, which keeps rare words modest.
+_DOUBT = 3
+
+
+def _distinct_tags() -> Column:
+    return F.array_distinct(filled_tags())
+
+
+def _tag_objects(objects: DataFrame) -> DataFrame:
+    return objects.where((F.col("type") == "tag") & is_filled("tag"))
+
+
+def tag_usage(objects: DataFrame) -> DataFrame:
+    """Per tenant and tag, the number of `objects` that carry it."""
+    return objects.select("tenant", F.explode(_distinct_tags()).alias("tag")).groupBy(_TAG).agg(F.count("*").alias("objects"))
+
+
+def check_tag_counters(objects: DataFrame) -> DataFrame:
+    """Each tag's true usage next to the counter of its newest tag object, and whether they agree."""
+    counters = latest_rows(_tag_objects(objects), _TAG, "docid").selectExpr(*_TAG, "id AS tag_id", "count AS stored_count")
+    paired = tag_usage(objects).join(counters, _TAG, "full").fillna({"objects": 0})
+    return paired.withColumn("in_sync", F.col("stored_count").eqNullSafe(F.col("objects")))
+
+
+def completions(objects: DataFrame, limit: int) -> DataFrame:
+    """For every `prefix` of a tag object's value, the `total` of tags that start so and the most used of them."""
+    tags = spread(_tag_objects(objects), "docid").withColumn("length", F.explode(F.sequence(F.lit(1), F.length("tag"))))
+    prefixes = tags.select("tenant", F.left("tag", "length").alias("prefix"), "tag", "count", "docid")
+    most_used = [F.coalesce("count", F.lit(0)).desc(), "docid"]
+    return top_lists(prefixes, ["tenant", "prefix"], most_used, limit, "tag").withColumnRenamed("first", "completions")
+
+
+def narrowing_tags(hits: DataFrame, objects: DataFrame, limit: int) -> DataFrame:
+    """For each search, the tags that most of its hits carry: `tag`, `tag_rank` and the number of `hits`."""
+    tagged = objects.select("docid", _distinct_tags().alias("tags")).where("size(tags) > 0")
+    carried = hits.select("search_id", "docid").join(tagged, "docid").select("search_id", F.explode("tags").alias("tag"))
+    counted = carried.groupBy("search_id", "tag").agg(F.count("*").alias("hits"))
+    return top_rows(counted, ["search_id"], [F.desc("hits"), "tag"], limit, "tag_rank").select("search_id", "tag", "tag_rank", "hits")
+
+
+def _title_and_text_words() -> Column:
+    return F.explode(F.array_distinct(words(F.concat_ws(" ", TITLE, TEXT)))).alias("term")
+
+
+def fit_tag_cues(posts: DataFrame) -> DataFrame:
+    """Learn from the tagged posts of all tenants which `term` speaks for which `tag`, with what `gain`.
+
+    The gain is the tag's share among the posts with the word, less its share among all posts. One
+    co-occurrence counts as chance. The least gain bounds how many tags a common word speaks for.
+    """
+    tagged = posts.withColumn("tags", _distinct_tags()).where("size(tags) > 0")
+    # Every post also has the null tag, under which its words and the post itself are counted.
+    labelled = F.explode(F.array_append("tags", F.lit(None).cast("string"))).alias("tag")
+    per_tag = materialize(tagged.select(labelled).groupBy("tag").count())
+    shares = per_tag.select("tag", (F.col("count") / per_tag.agg(F.max("count")).scalar()).alias("share"))
+
+    pairs = spread(tagged, "docid").select("tags", _title_and_text_words()).select("term", labelled)
+    together = materialize(pairs.groupBy("term", "tag").count().where("count > 1"))
+    per_word = together.where("tag IS NULL").selectExpr("term", "count AS posts")
+    gain = (F.col("count") - 1) / (F.col("posts") + _DOUBT) - F.col("share")
+    cues = together.join(per_word, "term").join(broadcast_if_small(shares), "tag")
+    return cues.where(gain >= F.greatest(F.lit(_LEAST_GAIN), F.col("share") / 2)).select("term", "tag", gain.alias("gain"))
+
+
+def suggest(new_posts: DataFrame, cues: DataFrame, usage: DataFrame) -> DataFrame:
+    """Give each post the `suggested_tag` that its words speak for most, among those its tenant has in `usage`.
+
+    `confidence` is that tag's part of all gains, with one unit held back for none of the tags. A post
+    whose words speak for nothing gets its tenant's most used tag with confidence 0.
+    """
+    usage = materialize(usage)
+    terms = spread(new_posts, "id").select(*KEY, _title_and_text_words())
+    votes = terms.join(broadcast_if_small(materialize(cues)), "term").join(broadcast_if_small(usage), _TAG, "left_semi")
+    per_tag = votes.groupBy(*KEY, "tag").agg(F.round(F.sum("gain"), 9).alias("gain"))
+    best = per_tag.groupBy(KEY).agg(
+        F.min(F.struct(-F.col("gain"), "tag"))["tag"].alias("voted"), (F.max("gain") / (F.sum("gain") + 1)).alias("part")
+    )
+    most_used = top_rows(usage, ["tenant"], [F.desc("objects"), "tag"], 1).select(_TAG)
+    judged = new_posts.select(KEY).join(best, KEY, "left").join(most_used, "tenant", "left")
+    confidence = F.when(F.isnotnull("tag"), F.coalesce("part", F.lit(0.0)))
+    return judged.select(*KEY, F.coalesce("voted", "tag").alias("suggested_tag"), confidence.alias("confidence"))

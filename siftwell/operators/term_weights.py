@@ -1,0 +1,94 @@
+"""Word statistics, and the choice of the words that characterize a text."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.text import words
+from siftwell.operators.documents import explode_positions, field_values
+from siftwell.operators.ranking import top_rows
+from siftwell.operators.scaling import broadcast_if_small, materialize
+
+CHOSEN_TERMS = 25
+
+
+def inverse_frequency(field_docs: Column, doc_freq: Column) -> Column:
+    """The weight of a word: the rarer among the documents that have the field, the higher."""
+    return F.log((field_docs + 1) / (doc_freq + 1)) + 1
+
+
+def comparable_score(score: Column) -> Column:
+    """A score rounded, so that the last bit of a logarithm cannot decide between two words."""
+    return F.round(score, 9)
+
+
+def terms_needed(chosen: Column) -> Column:
+    """How many of the chosen words a similar document must hold: 70 percent, and at least one."""
+    return F.greatest(F.floor(chosen * 7 / 10), F.lit(1)).cast("int")
+
+
+def word_counts(objects: DataFrame, fields: Sequence[str], sign: Column | None = None) -> DataFrame:
+    """Per `tenant`, `field` and `term` of some text fields: `doc_freq`, `total_freq` and `leading`.
+
+    `leading` counts the texts that start with the word, so it sums to the number of texts. Each text
+    lists its distinct words and then all its words, which gives both frequencies in one aggregation
+    that shuffles only the vocabulary. An object with `sign` -1 counts negatively.
+    """
+    texts = field_values(objects, fields).select(
+        "tenant", "field", (F.lit(1) if sign is None else sign).alias("sign"), words("value").alias("words")
+    )
+    texts = texts.withColumn("unique", F.array_distinct("words")).withColumn("unique_count", F.size("unique"))
+    listed = texts.select("*", F.posexplode(F.concat("unique", "words")).alias("place", "term"))
+    return listed.groupBy("tenant", "field", "term").agg(
+        F.expr("sum(IF(place < unique_count, sign, 0))").alias("doc_freq"),
+        F.expr("sum(IF(place >= unique_count, sign, 0))").alias("total_freq"),
+        F.expr("sum(IF(place = 0, sign, 0))").alias("leading"),
+    )
+
+
+def document_frequencies(tokens: DataFrame, scope: Sequence[str], *more: Column) -> DataFrame:
+    """Per scope and `term` of a frame of distinct tokens: `doc_freq`, `leading` and any further aggregates."""
+    counts = F.count("*").alias("doc_freq"), F.count_if("leading").alias("leading")
+    return tokens.groupBy(*scope, "term").agg(*counts, *more)
+
+
+def with_weights(frequencies: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add `field_docs`, the documents with any token in the scope, and each term's `weight`."""
+    frequencies = materialize(frequencies)
+    sizes = frequencies.groupBy(*scope).agg(F.sum("leading").alias("field_docs"))
+    sized = frequencies.join(sizes, list(scope)) if scope else frequencies.withColumn("field_docs", sizes.scalar())
+    return sized.drop("leading").withColumn("weight", inverse_frequency(F.col("field_docs"), F.col("doc_freq")))
+
+
+def term_frequencies(texts: DataFrame, text: Column | str, keep: Sequence[str]) -> DataFrame:
+    """One row per text and distinct word: the `keep` columns, `term` and `frequency`."""
+    return explode_positions(texts, words(text), keep).drop("positions")
+
+
+def best_terms(frequencies: DataFrame, weights: DataFrame, key: str, scope: Sequence[str]) -> DataFrame:
+    """The 25 known words of each text with the highest `score`, frequency times weight, by `term_rank`."""
+    known = frequencies.join(broadcast_if_small(weights.select(*scope, "term", "weight")), [*scope, "term"])
+    scored = known.withColumn("score", F.col("frequency") * F.col("weight"))
+    return top_rows(scored, [key], [comparable_score(F.col("score")).desc(), "term"], CHOSEN_TERMS, "term_rank")
+
+
+def choose_terms(samples: DataFrame, tokens: DataFrame, key: str, scope: Sequence[str]) -> DataFrame:
+    """The more-like-this query of each sample `text`: its key, its scope and the list `chosen`.
+
+    All words that no sample has are counted as one, so only the samples' vocabulary is shuffled.
+    """
+    frequencies = materialize(term_frequencies(samples, "text", [key, *scope]))
+    asked = frequencies.select(*scope, "term", F.col("term").alias("asked")).distinct()
+    marked = tokens.join(broadcast_if_small(asked), [*scope, "term"], "left").withColumn("term", F.col("asked"))
+    weights = with_weights(document_frequencies(marked, scope), scope)
+    best = best_terms(frequencies, weights, key, scope)
+    return best.groupBy(key, *scope).agg(F.collect_list("term").alias("chosen"))
+
+
+def similar_pairs(queries: DataFrame, tokens: DataFrame, key: str, document: str, scope: Sequence[str]) -> DataFrame:
+    """Each query of `choose_terms` with every document that holds enough of its words: `shared` of `chosen`."""
+    terms = queries.select(key, *scope, F.size("chosen").alias("chosen"), F.explode("chosen").alias("term"))
+    held = tokens.join(broadcast_if_small(materialize(terms)), [*scope, "term"])
+    counted = held.groupBy(key, document, "chosen").agg(F.count("*").cast("int").alias("shared"))
+    return counted.where(F.col("shared") >= terms_needed(F.col("chosen"))).select(key, document, "shared", "chosen")

@@ -1,0 +1,74 @@
+"""Searches across all tenants that also report what matched: the tokens, positions or distances."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close
+from siftwell.functions.fields import child_count
+from siftwell.functions.phrases import phrase_slop, phrase_starts
+from siftwell.functions.predicates import TokenTest
+from siftwell.functions.text import mentions_all, words
+from siftwell.operators.documents import children, field_values, spread_documents, tokens
+from siftwell.schema import KEY
+
+
+def objects_where(objects: DataFrame, condition: Column) -> DataFrame:
+    """The objects with a document that meets a condition: key, `docid`, `type` and how many `documents` do."""
+    matching = spread_documents(objects).where(condition)
+    return matching.groupBy(*KEY, "docid", "type").agg(F.count("*").cast("int").alias("documents"))
+
+
+def parents_where(objects: DataFrame, condition: Column) -> DataFrame:
+    """The objects with a child that meets a condition: key, `type`, `children`, `matching` and `first_pos`."""
+    matching = children(objects.withColumn("children", child_count())).where(condition)
+    return matching.groupBy(*KEY, "type", "children").agg(
+        F.count("*").cast("int").alias("matching"), F.min("child_pos").alias("first_pos")
+    )
+
+
+def matching_terms(objects: DataFrame, tests: Mapping[str, tuple[str, TokenTest]], label: str) -> DataFrame:
+    """For each named (field, test) and object, the distinct tokens that pass, as sorted `terms`.
+
+    All tests share one pass over the texts. The name is returned in the column `label`.
+    """
+    passed = (F.when((F.col("field") == field) & test(F.col("term")), name) for name, (field, test) in tests.items())
+    labelled = tokens(objects, sorted({field for field, _ in tests.values()})).select(
+        F.explode(F.array(*passed)).alias("test"), *KEY, "docid", "term"
+    )
+    found = labelled.where("test IS NOT NULL").groupBy("test", *KEY, "docid").agg(F.collect_set("term").alias("terms"))
+    return found.select(F.col("test").alias(label), *KEY, F.sort_array("terms").alias("terms"))
+
+
+def phrase_occurrences(objects: DataFrame, fields: Sequence[str], phrase: Sequence[str]) -> DataFrame:
+    """Each document and field that holds the lower-case words in a row, how often, and where first."""
+    texts = field_values(objects, fields).where(mentions_all("value", phrase))
+    starts = F.explode(F.array(phrase_starts(words("value"), F.lit(list(phrase)))))
+    found = texts.select(*KEY, "child_pos", "field", starts.alias("starts")).where("size(starts) > 0")
+    return found.selectExpr(*KEY, "child_pos", "field", "size(starts) AS occurrences", "starts[0] AS first_position")
+
+
+def phrase_proximity(objects: DataFrame, field: str, phrase: Sequence[str], max_slop: int) -> DataFrame:
+    """Each object that holds the lower-case words at most `max_slop` places out of order, with its least `slop`."""
+    texts = field_values(objects, [field]).where(mentions_all("value", phrase))
+    slop = F.explode(F.array(phrase_slop(words("value"), F.lit(list(phrase)), F.lit(max_slop))))
+    found = texts.select(*KEY, "docid", slop.alias("slop")).where("slop IS NOT NULL")
+    return found.groupBy(*KEY, "docid").agg(F.min("slop").alias("slop")).drop("docid")
+
+
+def misspellings(objects: DataFrame, field: str, query_words: Sequence[str]) -> DataFrame:
+    """For each word and object with a token within two edits: `edits`, `best_term` and the number of `terms`."""
+    term = F.col("term")
+
+    def candidate(word: str) -> Column:
+        few_foreign_letters = F.length(F.translate(term, word, "")) <= MAX_EDITS
+        return F.when(few_foreign_letters & may_be_close(term, F.lit(word)), word)
+
+    pairs = tokens(objects, [field]).withColumn("query_word", F.explode(F.array(*map(candidate, query_words))))
+    distinct = pairs.where("query_word IS NOT NULL").select("query_word", *KEY, "docid", "term").distinct()
+    measured = distinct.withColumn("edits", F.explode(F.array(edit_distance(term, F.col("query_word")))))
+    best = measured.where("edits IS NOT NULL").groupBy("query_word", *KEY, "docid").agg(
+        F.min(F.struct("edits", "term")).alias("best"), F.count("*").cast("int").alias("terms")
+    )
+    return best.selectExpr("query_word", *KEY, "best.edits", "best.term AS best_term", "terms")

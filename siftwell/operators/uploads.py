@@ -1,0 +1,95 @@
+"""Free-form JSON uploads: their fields, the schema that these imply, and which uploads get indexed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.json_bodies import BODY_SCHEMA, read_body
+from siftwell.functions.text import is_filled, tenant_of
+from siftwell.operators.parsing import with_parsed
+from siftwell.operators.scaling import broadcast_if_small, materialize, spread
+from siftwell.schema import DEFAULT_TENANT, KEY
+
+INDEXED, SUPERSEDED, CONFLICT = "indexed", "superseded", "conflict"
+
+# Names whose whole value is one token in a free-form object. `id` and `latlng` have classes of their own.
+KEYWORD_NAMES = (
+    "tag key name type tags email appid votes groups updated password parentid creatorid timestamp "
+    "identifier nstdparentid token"
+).split()
+
+_NUMBER_KINDS = ("long", "double")
+
+
+def parse_uploads(uploads: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """One row per distinct upload: `upload_id`, `tenant`, `body`, `flaw`, `id`, `type`, `fields`, `children`.
+
+    `flaw` is null for a sound upload, and otherwise 'no_tenant', 'malformed', 'no_id' or 'bad_nested'.
+    """
+    routed = uploads.select("upload_id", tenant_of("app", default_tenant).alias("tenant"), "body")
+    parsed = with_parsed(spread(routed, "upload_id").distinct(), "body", read_body, BODY_SCHEMA)
+    return parsed.withColumn("flaw", F.when(F.isnull("tenant"), "no_tenant").otherwise(F.col("flaw")))
+
+
+def json_fields(parsed: DataFrame) -> DataFrame:
+    """One row per field of each sound upload. An array's `elements` are its non-blank ones, as text."""
+    fields = parsed.where("flaw IS NULL").select("upload_id", *KEY, F.inline("fields"))
+    return fields.withColumn("elements", F.filter("elements", is_filled))
+
+
+def array_sort_value(elements: Column | str) -> Column:
+    """What an array sorts by: its elements, each followed by a comma."""
+    return F.concat(F.array_join(elements, ","), F.lit(","))
+
+
+def field_class(field: Column) -> Column:
+    """How a field is indexed, which depends on its whole dotted name."""
+    return F.when(field == "id", "id").when(field == "latlng", "geo").when(field.isin(KEYWORD_NAMES), "keyword").otherwise("text")
+
+
+def catalog(fields: DataFrame) -> DataFrame:
+    """Each tenant's fields with their class, the uploads that have them, and their values by kind."""
+    kind = F.col("kind")
+    tests = {"strings": kind == "string", "numbers": kind.isin(*_NUMBER_KINDS), "booleans": kind == "boolean", "arrays": kind == "array"}
+    return fields.groupBy("tenant", "field").agg(
+        field_class(F.col("field")).alias("field_class"),
+        F.count_distinct("upload_id").alias("uploads"),
+        F.min("upload_id").alias("first_upload_id"),
+        *(F.count_if(test).alias(name) for name, test in tests.items()),
+    )
+
+
+def _sort_kinds() -> Column:
+    """The pairs of field and sort kind in an upload. An array of blanks has no sort kind."""
+    sortable = F.filter("fields", lambda f: (f["kind"] != "array") | F.exists(f["elements"], is_filled))
+
+    def pair(field: Column) -> Column:
+        kind = F.when(field["kind"].isin(*_NUMBER_KINDS), "number").otherwise("text")
+        return F.struct(field["field"].alias("field"), kind.alias("found_kind"))
+
+    return F.transform(sortable, pair)
+
+
+def kind_conflicts(parsed: DataFrame) -> DataFrame:
+    """The fields in which an upload contradicts the sort kind, number or text, that the first writer set.
+
+    Only fields that were seen with both kinds are joined back to the uploads. `parsed` is read twice.
+    """
+    kinds = parsed.where("flaw IS NULL").select("upload_id", *KEY, F.inline(_sort_kinds()))
+    firsts = kinds.groupBy("tenant", "field").agg(
+        *(F.min(F.when(F.col("found_kind") == kind, F.col("upload_id"))).alias(kind) for kind in ("number", "text"))
+    )
+    contested = firsts.where("number IS NOT NULL AND text IS NOT NULL").selectExpr(
+        "tenant", "field", "IF(number <= text, 'number', 'text') AS settled_kind", "least(number, text) AS settled_by"
+    )
+    clashes = kinds.join(broadcast_if_small(materialize(contested)), ["tenant", "field"]).where("found_kind != settled_kind")
+    return clashes.select("upload_id", "field", *KEY, "found_kind", "settled_kind", "settled_by").distinct()
+
+
+def upload_statuses(parsed: DataFrame) -> DataFrame:
+    """`upload_id`, key and `status` of each upload: its flaw, 'conflict', 'superseded' or 'indexed'."""
+    conflicting = kind_conflicts(parsed).select("upload_id", F.lit(CONFLICT).alias("conflict")).distinct()
+    checked = parsed.select("upload_id", *KEY, "flaw").join(conflicting, "upload_id", "left")
+    checked = materialize(checked.select("upload_id", *KEY, F.coalesce("flaw", "conflict").alias("flaw")))
+    winners = checked.where("flaw IS NULL").groupBy(KEY).agg(F.max("upload_id").alias("upload_id"))
+    judged = checked.join(winners.select("upload_id", F.lit(INDEXED).alias("won")), "upload_id", "left")
+    return judged.select("upload_id", *KEY, F.coalesce("flaw", "won", F.lit(SUPERSEDED)).alias("status"))

@@ -1,0 +1,78 @@
+"""Jobs that replay a recorded table as a stream in several batches, and return the final state.
+
+Running one again with the same path resumes it where it stopped.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from siftwell.operators.calls import plain_searches, searches_of
+from siftwell.operators.matching import routed
+from siftwell.operators.reconcile import belongs_in_store
+from siftwell.plans.maintenance import object_summary, open_index
+from siftwell.schema import KEY
+from siftwell.sources.feeds import replay_table
+from siftwell.sources.folders import new_work_folder
+from siftwell.sources.index import SearchIndex
+from siftwell.sources.table_set import TableSet
+from siftwell.sources.tables import read_table
+from siftwell.sources.upload_index import UploadIndex
+from siftwell.streaming.alerts import follow_alerts, read_alerts
+from siftwell.streaming.change_feed import TYPE_COUNTS, WORD_FREQUENCIES, RunningTotals, follow_changes
+from siftwell.streaming.orphans import follow_lookups, read_orphan_report
+from siftwell.streaming.uploads import follow_uploads
+
+
+def _replay(data_dir: str, table: str, into: TableSet) -> DataFrame:
+    return replay_table(into.spark, data_dir, table, f"{into.root}/_replay")
+
+
+def _followed_index(spark: SparkSession, data_dir: str, index_path: str | None, *totals: RunningTotals) -> SearchIndex:
+    index = open_index(spark, data_dir, index_path)
+    follow_changes(_replay(data_dir, "object_changes", index.tables), index, totals).awaitTermination()
+    return index
+
+
+def stream_change_feed(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Keep the index current from the stream of index and unindex calls, and list its objects at the end."""
+    return _followed_index(spark, data_dir, index_path).objects().select(*KEY, "seq", *object_summary())
+
+
+def stream_type_counts(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Keep each tenant's objects and documents per type current under the stream of changes."""
+    return TYPE_COUNTS.read(_followed_index(spark, data_dir, index_path, TYPE_COUNTS))
+
+
+def stream_document_frequencies(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Keep the word frequencies that similarity search uses current under the stream of changes."""
+    return WORD_FREQUENCIES.read(_followed_index(spark, data_dir, index_path, WORD_FREQUENCIES))
+
+
+def stream_json_uploads(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Index the stream of JSON uploads, and list the latest version of each object with its field names."""
+    index = UploadIndex(spark, index_path or new_work_folder(spark, "index"))
+    follow_uploads(_replay(data_dir, "json_uploads", index.tables), index).awaitTermination()
+    return index.objects().selectExpr(
+        *KEY,
+        "upload_id",
+        "type",
+        "sort_array(array_distinct(fields.field)) AS fields",
+        "size(array_compact(children)) AS children",
+    )
+
+
+def stream_search_alerts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Raise an alert whenever a written object matches a saved term search or plain query."""
+    saved = routed(read_table(spark, data_dir, "saved_searches"))
+    searches = searches_of(saved, ["terms"]).union(plain_searches(saved))
+    tables = TableSet(spark, output_path or new_work_folder(spark, "alerts"))
+    follow_alerts(_replay(data_dir, "object_changes", tables), searches, tables).awaitTermination()
+    return read_alerts(tables)
+
+
+def stream_lookup_orphans(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Report the orphans, indexed but gone from the store, that the stream of id lookups runs into."""
+    expected = read_table(spark, data_dir, "indexed_objects").where(belongs_in_store())
+    orphans = expected.join(read_table(spark, data_dir, "store_objects"), KEY, "left_anti")
+    tables = TableSet(spark, output_path or new_work_folder(spark, "orphans"))
+    follow_lookups(_replay(data_dir, "id_lookups", tables), orphans, tables).awaitTermination()
+    return read_orphan_report(tables)

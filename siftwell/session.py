@@ -1,0 +1,20 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partitions of a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark release checkpoints that no DataFrame uses any more, which matters for long streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every Column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """Return the active session or start one. Without `master`, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("siftwell").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

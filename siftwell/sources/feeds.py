@@ -1,0 +1,33 @@
+"""Streams of calls, read from folders of Parquet files."""
+
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+from siftwell.schema import TABLE_SCHEMAS
+from siftwell.sources.folders import Folder
+from siftwell.sources.table_set import TableSet
+from siftwell.sources.tables import read_table, table_path
+
+
+def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files that arrive in a folder, with the schema of one of the input tables."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+
+def replay_table(spark: SparkSession, data_dir: str, table: str, work_folder: str, batches: int = 3) -> DataFrame:
+    """Stream a recorded table in about `batches` batches.
+
+    A table with enough files is read where it lies. Any other is first cut into files in
+    `work_folder`, once, so that a restarted stream finds the same files again.
+    """
+    path = table_path(data_dir, table)
+    if Folder(spark, path).count("*.parquet") < batches:
+        copies = TableSet(spark, work_folder)
+        if table not in copies.names:
+            rows = read_table(spark, data_dir, table)
+            with copies.commit() as draft:
+                draft.append(table, rows, rows_per_file=max(1, ceil(rows.count() / batches)))
+        path = copies.folders(table)[0]
+    return read_feed(spark, path, table, ceil(Folder(spark, path).count("*.parquet") / batches))

@@ -1,0 +1,71 @@
+"""Folders and small files on whichever Hadoop-compatible file system a path names."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
+
+    Only a local session gets a temporary folder when the setting is missing.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="siftwell-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder, not yet created, that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+class Folder:
+    """Lists a folder, and reads and publishes small text files in it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._path, name)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def count(self, pattern: str) -> int:
+        """How many entries fit a glob pattern. A plain file has no entries."""
+        if not self._files.getFileStatus(self._path).isDirectory():
+            return 0
+        return len(self._files.globStatus(self._child(pattern)))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name that fits a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole, by renaming a finished draft. The name must be free."""
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{name} already exists in {self._path.toString()}")

@@ -1,0 +1,25 @@
+"""JSON-lines files: object exports, and files of uploads or search calls."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from siftwell.schema import OBJECT_COLUMNS, TABLE_SCHEMAS
+from siftwell.sources.table_set import from_tenant_folders, in_tenant_order
+
+_EXPORT_COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS]
+
+
+def export_objects(objects: DataFrame, path: str) -> None:
+    """Write each object with its children as one line, one folder per tenant. The path must be new."""
+    in_tenant_order(objects.select(_EXPORT_COLUMNS)).write.partitionBy("tenant").json(path)
+
+
+def read_exported_objects(spark: SparkSession, path: str) -> DataFrame:
+    """Restore an export. Blank lines are skipped, while a damaged line fails the job."""
+    lines = spark.read.schema(TABLE_SCHEMAS["indexed_objects"]).json(path, mode="FAILFAST")
+    return from_tenant_folders(lines, _EXPORT_COLUMNS)
+
+
+def read_records(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read lines with the schema of an input table. One that doesn't fit it is kept in `damaged_line`."""
+    reader = spark.read.schema(f"{TABLE_SCHEMAS[table]}, damaged_line string")
+    return reader.json(path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")

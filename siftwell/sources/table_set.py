@@ -1,0 +1,136 @@
+"""Parquet tables that change together.
+
+Plain Parquet cannot replace data atomically, so nothing is overwritten here. Every write goes to a
+new folder, and a small numbered file in `_commits` then lists the folders that make up each table.
+Readers see a commit wholly or not at all, and a job that stops early leaves the tables as they were.
+"""
+
+import copy
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from siftwell.sources.folders import Folder
+
+
+def in_tenant_order(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows for writing by tenant: small tenants share a task, and large ones are split."""
+    return rows.hint("rebalance", "tenant").sortWithinPartitions("tenant", *sort_by)
+
+
+def from_tenant_folders(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Restore the column order, and the empty tenant name, which a folder name reads back as null."""
+    return rows.selectExpr(*("coalesce(tenant, '') AS tenant" if name == "tenant" else f"`{name}`" for name in columns))
+
+
+class TableSet:
+    """The tables under one root folder, as of the last commit when it was opened or last written."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._commits = Folder(spark, f"{self.root}/_commits")
+        last = self._commits.last_name("*.json")
+        self._state = json.loads(self._commits.read_text(last)) if last else {"version": 0, "tables": {}, "notes": {}}
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
+    @property
+    def names(self) -> list[str]:
+        return list(self._state["tables"])
+
+    @property
+    def notes(self) -> dict:
+        """A few values that are committed along with the tables."""
+        return self._state["notes"]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's current rows. Others may go once no reader needs them."""
+        return [self._location(part) for part in self._parts(name)]
+
+    def read(self, name: str, if_missing: str | None = None) -> DataFrame:
+        """The rows of a table. Given a schema in `if_missing`, a table that was never written is empty."""
+        if name not in self.names:
+            if if_missing is None:
+                raise FileNotFoundError(f"There is no table {name!r} in {self.root}")
+            return self.spark.createDataFrame([], if_missing).limit(0)
+        schema = StructType.fromJson(self._state["tables"][name]["schema"])
+        flat: dict[tuple[str, ...], list[str]] = {}
+        scans = []
+        for part in self._parts(name):
+            if part["by_tenant"] or part["adopted"]:
+                scans.append(self._scan(schema, [self._location(part)], part["by_tenant"], part["without"]))
+            else:
+                flat.setdefault(tuple(part["without"]), []).append(self._location(part))
+        scans += [self._scan(schema, paths, False, without) for without, paths in flat.items()]
+        return reduce(DataFrame.union, scans)
+
+    @contextmanager
+    def commit(self) -> Iterator["Draft"]:
+        """Publish the changes made to the yielded draft, unless the block fails.
+
+        Raises FileExistsError if another writer has committed since this set was opened.
+        """
+        draft = Draft(self)
+        yield draft
+        self._commits.publish_text(f"{draft.version:012d}.json", json.dumps(draft._state))
+        self._state = draft._state
+
+    def _parts(self, name: str) -> list[dict]:
+        return self._state["tables"].get(name, {}).get("parts", [])
+
+    def _location(self, part: dict) -> str:
+        return part["path"] if part["adopted"] else f"{self.root}/{part['path']}"
+
+    def _scan(self, schema: StructType, paths: list[str], by_tenant: bool, without: Sequence[str] = ()) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        if by_tenant or rows.columns != schema.names:
+            rows = from_tenant_folders(rows, schema.names)
+        return rows.where(~F.col("tenant").isin(list(without))) if without else rows
+
+
+class Draft(TableSet):
+    """The next commit of a table set while it is being written. Reading it shows its own changes."""
+
+    def __init__(self, tables: TableSet):
+        self.spark, self.root = tables.spark, tables.root
+        self._state = {**copy.deepcopy(tables._state), "version": tables.version + 1}
+
+    def append(
+        self, name: str, rows: DataFrame, by_tenant: bool = False, sort_by: Sequence[str] = (), rows_per_file: int = 0
+    ) -> DataFrame:
+        """Write more rows of a table, on request one folder per tenant, and return them as written."""
+        path = f"{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
+        writer = in_tenant_order(rows, sort_by).write.partitionBy("tenant") if by_tenant else rows.write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.root}/{path}")
+        self._add_part(name, rows.schema, path, by_tenant=by_tenant)
+        return self._scan(rows.schema, [f"{self.root}/{path}"], by_tenant)
+
+    def replace(self, name: str, rows: DataFrame, by_tenant: bool = False, sort_by: Sequence[str] = ()) -> DataFrame:
+        """`append` in place of all earlier rows, from which the new ones may be derived."""
+        self.clear(name)
+        return self.append(name, rows, by_tenant, sort_by)
+
+    def adopt(self, name: str, path: str, schema: StructType) -> None:
+        """Count existing Parquet data as rows of a table, without copying it."""
+        self._add_part(name, schema, path, adopted=True)
+
+    def clear(self, name: str, tenants: Sequence[str] | None = None) -> None:
+        """Stop reading the rows that a table holds so far, for all tenants or the given ones."""
+        if tenants is None:
+            self._state["tables"].pop(name, None)
+        for part in self._parts(name):
+            part["without"] = sorted({*part["without"], *tenants})
+
+    def _add_part(self, name: str, schema: StructType, path: str, by_tenant: bool = False, adopted: bool = False):
+        table = self._state["tables"].setdefault(name, {"schema": schema.jsonValue(), "parts": []})
+        table["parts"].append({"path": path, "by_tenant": by_tenant, "adopted": adopted, "without": []})

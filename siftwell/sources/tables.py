@@ -1,0 +1,26 @@
+"""A job's input tables, one Parquet file or folder each, and the tables that it writes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from siftwell.schema import TABLE_SCHEMAS
+from siftwell.sources.folders import new_work_folder
+from siftwell.sources.table_set import TableSet
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def write_result(
+    rows: DataFrame, name: str, output_path: str | None, by_tenant: bool = False, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Publish a job's output as the table `name`, in place of an earlier one, and return it as written."""
+    tables = TableSet(rows.sparkSession, output_path or new_work_folder(rows.sparkSession, name))
+    with tables.commit() as draft:
+        return draft.replace(name, rows, by_tenant, sort_by)

@@ -1,0 +1,50 @@
+"""Written postings of the main text that take updates without being rebuilt."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftwell.operators.changes import POSTING_KEY, text_postings_by_key
+from siftwell.operators.ranking import latest_rows
+from siftwell.sources.table_set import TableSet
+
+POSTINGS, DIFFERENCES = "postings", "differences"
+
+
+class TextPostings:
+    """Postings by tenant, overlaid with the differences that were merged since they were written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.tables = TableSet(spark, path)
+
+    @classmethod
+    def create(cls, objects: DataFrame, path: str) -> "TextPostings":
+        """Open the postings. If there are none yet, first build them from the objects."""
+        postings = cls(objects.sparkSession, path)
+        if postings.tables.version == 0:
+            postings._replace(text_postings_by_key(objects))
+        return postings
+
+    def read(self) -> DataFrame:
+        """The current postings: `tenant`, `id`, `child_pos`, `term` and `positions`."""
+        written = self.tables.read(POSTINGS)
+        if DIFFERENCES not in self.tables.names:
+            return written
+        differences = self.tables.read(DIFFERENCES)
+        newest = latest_rows(differences, POSTING_KEY, "version").where("action != 'remove'")
+        return written.join(differences, POSTING_KEY, "left_anti").union(newest.select(written.columns))
+
+    def merge(self, differences: DataFrame) -> DataFrame:
+        """Commit `posting_differences` and return them as written. Unchanged postings are not rewritten."""
+        with self.tables.commit() as draft:
+            written = draft.append(DIFFERENCES, differences.withColumn("version", F.lit(draft.version)))
+        return written.drop("version")
+
+    def compact(self) -> None:
+        """Fold the merged differences into the tenant folders. What readers see stays the same."""
+        if DIFFERENCES in self.tables.names:
+            self._replace(self.read())
+
+    def _replace(self, postings: DataFrame) -> None:
+        with self.tables.commit() as draft:
+            draft.replace(POSTINGS, postings, by_tenant=True, sort_by=["term"])
+            draft.clear(DIFFERENCES)

@@ -1,0 +1,90 @@
+"""The written index of free-form JSON objects, with its quarantine."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftwell.functions.json_bodies import CONTENT_SCHEMA
+from siftwell.operators.ranking import latest_rows
+from siftwell.operators.scaling import broadcast_if_small, materialize, not_yet_in
+from siftwell.operators.uploads import INDEXED, SUPERSEDED, parse_uploads, upload_statuses
+from siftwell.schema import DEFAULT_TENANT, KEY, OWN_DOCUMENT
+from siftwell.sources.json_lines import read_records
+from siftwell.sources.table_set import TableSet
+
+OBJECTS, PENDING, QUARANTINE = "objects", "pending_objects", "quarantine"
+_OBJECT_SCHEMA = f"tenant string, id string, upload_id bigint, type string, source string, {CONTENT_SCHEMA}"
+_QUARANTINE_SCHEMA = "upload_id bigint, tenant string, body string, reason string"
+
+
+def _as_objects(parsed: DataFrame) -> DataFrame:
+    return parsed.selectExpr(*KEY, "upload_id", "type", "body AS source", "fields", "children")
+
+
+class UploadIndex:
+    """The index in one folder.
+
+    An object's row holds its source JSON, its flattened fields and its children with theirs, so a
+    new version replaces all of them at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.tables = TableSet(spark, path)
+
+    def objects(self) -> DataFrame:
+        """The current version of each object: key, `upload_id`, `type`, `source`, `fields`, `children`."""
+        folded = self.tables.read(OBJECTS, if_missing=_OBJECT_SCHEMA)
+        if PENDING not in self.tables.names:
+            return folded
+        pending = self.tables.read(PENDING)
+        keys = pending.select(KEY)
+        contested = folded.join(keys, KEY, "left_semi").union(pending)
+        return folded.join(keys, KEY, "left_anti").union(latest_rows(contested, KEY, "upload_id"))
+
+    def children(self) -> DataFrame:
+        """One row per nested child: `tenant`, `nstdparentid`, `child_pos`, its parent's `type`, `source`, `fields`."""
+        placed = self.objects().select(*KEY, "type", F.posexplode("children").alias("child_pos", "child"))
+        return placed.where("child IS NOT NULL").selectExpr("tenant", "id AS nstdparentid", "child_pos", "type", "child.*")
+
+    def fields(self) -> DataFrame:
+        """One row per field of each document: the object's key, `child_pos` and the typed value."""
+        per_document = F.posexplode(F.concat(F.array("fields"), "children.fields")).alias("place", "listed")
+        documents = self.objects().select(*KEY, per_document)
+        return documents.select(*KEY, (F.col("place") + OWN_DOCUMENT).alias("child_pos"), F.inline("listed"))
+
+    def quarantine(self) -> DataFrame:
+        """The rejected uploads: `upload_id`, `tenant`, `body` and `reason`."""
+        return self.tables.read(QUARANTINE, if_missing=_QUARANTINE_SCHEMA)
+
+    def load_files(self, path: str, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+        """Make the uploads in some JSON-lines files the whole content of the index, and return their statuses.
+
+        A bad upload goes to the quarantine while the others are loaded, as does a damaged line.
+        """
+        lines = materialize(read_records(self.spark, path, "json_uploads"))
+        readable = F.expr("damaged_line IS NULL AND upload_id IS NOT NULL")
+        parsed = materialize(parse_uploads(lines.where(readable), default_tenant))
+        statuses = materialize(upload_statuses(parsed))
+        losers = broadcast_if_small(statuses.where(F.col("status") != INDEXED).select("upload_id", "status"))
+        rejected = parsed.join(losers, "upload_id").where(F.col("status") != SUPERSEDED)
+        damaged = lines.where(~readable).selectExpr("upload_id", "NULL", "coalesce(damaged_line, body)", "'damaged_line'")
+        with self.tables.commit() as draft:
+            draft.clear(PENDING)
+            draft.replace(OBJECTS, _as_objects(parsed.join(losers, "upload_id", "left_anti")), by_tenant=True)
+            draft.replace(QUARANTINE, rejected.selectExpr("upload_id", "tenant", "body", "status AS reason").union(damaged))
+        return statuses
+
+    def add(self, uploads: DataFrame, default_tenant: str = DEFAULT_TENANT) -> None:
+        """Commit further uploads, without checking sort kinds. Repeated and late ones do no harm."""
+        parsed = materialize(parse_uploads(uploads, default_tenant))
+        rejected = parsed.where("flaw IS NOT NULL").selectExpr("upload_id", "tenant", "body", "flaw AS reason")
+        with self.tables.commit() as draft:
+            draft.append(PENDING, _as_objects(parsed.where("flaw IS NULL")))
+            draft.append(QUARANTINE, not_yet_in(rejected, self.quarantine(), "upload_id"))
+
+    def compact(self) -> None:
+        """Fold the added uploads into the tenant folders. What readers see stays the same."""
+        if PENDING in self.tables.names:
+            with self.tables.commit() as draft:
+                draft.replace(OBJECTS, self.objects(), by_tenant=True)
+                draft.clear(PENDING)

@@ -1,0 +1,34 @@
+"""Alerts for newly written objects that match a saved search."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from siftwell.operators.changes import INDEX, valid_changes
+from siftwell.operators.corpus import Corpus
+from siftwell.operators.matching import PreparedSearches
+from siftwell.operators.scaling import not_yet_in
+from siftwell.sources.table_set import TableSet
+from siftwell.streaming.batches import start_batches
+
+ALERTS = "alerts"
+_SCHEMA = "search_id bigint, seq bigint, tenant string, id string"
+
+
+def read_alerts(tables: TableSet) -> DataFrame:
+    """All alerts so far: one per search and change that fired it."""
+    return tables.read(ALERTS, if_missing=_SCHEMA)
+
+
+def follow_alerts(changes: DataFrame, searches: DataFrame, tables: TableSet, interval: str | None = None) -> StreamingQuery:
+    """Start testing every written object against the searches, and append an alert for each match."""
+    prepared = PreparedSearches(searches)
+
+    def handle(batch: DataFrame) -> None:
+        written = not_yet_in(valid_changes(batch).where(F.col("op") == INDEX), read_alerts(tables), "seq")
+        versions = Corpus(written.withColumnRenamed("seq", "docid"), carried=("tenant", "id"))
+        fired = prepared.matching_documents(versions).selectExpr("search_id", "docid AS seq", "tenant", "id")
+        with tables.commit() as draft:
+            draft.append(ALERTS, fired.distinct())
+
+    return start_batches(changes, tables, handle, interval)

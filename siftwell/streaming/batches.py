@@ -1,0 +1,26 @@
+"""Starting a stream whose batches are committed to a table set."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from siftwell.sources.table_set import TableSet
+
+# After this many batches, their small files are folded into the main tables.
+COMPACT_EVERY = 50
+
+
+def start_batches(
+    stream: DataFrame, tables: TableSet, handle: Callable[[DataFrame], None], interval: str | None = None
+) -> StreamingQuery:
+    """Call `handle` for each batch: every `interval`, or without one until the backlog is done.
+
+    Progress is kept next to the tables, so the same call resumes a stopped stream. Spark then repeats
+    an unfinished batch. Every handler treats rows that it has already seen as it treats the copies
+    that the feeds contain anyway: they change nothing. As all state lies in the tables, no watermark
+    is needed, and no row is too late.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{tables.root}/_stream").start()

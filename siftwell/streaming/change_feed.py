@@ -1,0 +1,92 @@
+"""Keeping the index, and totals over it, current from a stream of index and unindex calls."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from siftwell.operators.changes import last_changes, signed_versions
+from siftwell.operators.listing import type_counts
+from siftwell.operators.scaling import materialize
+from siftwell.operators.term_weights import word_counts
+from siftwell.schema import TEXT
+from siftwell.sources.index import PENDING, TOTALS_PREFIX, SearchIndex
+from siftwell.streaming.batches import COMPACT_EVERY, start_batches
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """Sums over the indexed objects, to which each batch adds only its own difference.
+
+    `measure` aggregates objects that count with the given sign into the `keys` and `sums` columns.
+    A key is dropped when its first sum reaches zero.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    sums: tuple[str, ...]
+    measure: Callable[[DataFrame, Column], DataFrame]
+
+    @property
+    def table(self) -> str:
+        return TOTALS_PREFIX + self.name
+
+    def of(self, objects: DataFrame, sign: Column) -> DataFrame:
+        measured = self.measure(objects, sign).select(*self.keys, *self.sums).dropna(subset=list(self.keys))
+        return measured.where(" OR ".join(f"{name} != 0" for name in self.sums))
+
+    def read(self, index: SearchIndex) -> DataFrame:
+        """The totals as of the index's last commit. If no stream keeps them, they are computed anew."""
+        if self.table not in index.tables.names:
+            return self.of(index.objects(), F.lit(1))
+        summed = index.tables.read(self.table).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))
+        return summed.where(F.col(self.sums[0]) > 0)
+
+
+TYPE_COUNTS = RunningTotals("type_counts", ("tenant", "type"), ("objects", "documents"), type_counts)
+
+WORD_FREQUENCIES = RunningTotals(
+    "word_frequencies",
+    ("tenant", "term"),
+    ("doc_freq", "total_freq"),
+    lambda objects, sign: word_counts(objects, [TEXT], sign),
+)
+
+
+def apply_batch(index: SearchIndex, changes: DataFrame, totals: Sequence[RunningTotals] = ()) -> None:
+    """Commit the changes that are the newest of their object, together with their effect on the totals."""
+    deciding = materialize(index.unseen(last_changes(changes)))
+    versions = signed_versions(index.objects(), deciding) if totals else None
+    with index.tables.commit() as draft:
+        index.add_pending(draft, deciding)
+        for total in totals:
+            if total.table not in draft.names:
+                draft.append(total.table, total.of(index.objects(), F.lit(1)))
+            draft.append(total.table, total.of(versions, F.col("sign")))
+
+
+def compact(index: SearchIndex, totals: Sequence[RunningTotals] = ()) -> None:
+    """Fold what the batches appended into the index and the totals."""
+    index.compact()
+    for total in totals:
+        with index.tables.commit() as draft:
+            draft.replace(total.table, total.read(index))
+
+
+def follow_changes(
+    changes: DataFrame,
+    index: SearchIndex,
+    totals: Sequence[RunningTotals] = (),
+    interval: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Start applying a stream of changes. The highest seq of an object decides, however late it arrives."""
+
+    def handle(batch: DataFrame) -> None:
+        apply_batch(index, batch, totals)
+        if len(index.tables.folders(PENDING)) >= compact_every:
+            compact(index, totals)
+
+    return start_batches(changes, index.tables, handle, interval)

@@ -1,0 +1,40 @@
+"""Watching id lookups for hits that are gone from the system of record."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from siftwell.operators.lookups import sought_ids
+from siftwell.operators.scaling import broadcast_if_small, materialize, not_yet_in
+from siftwell.schema import KEY
+from siftwell.sources.table_set import TableSet
+from siftwell.streaming.batches import start_batches
+
+MEETINGS, REPORT = "meetings", "report"
+_CALL = "struct<called_at:timestamp_ntz,call_id:bigint>"
+_REPORT_SCHEMA = f"tenant string, id string, calls bigint, first_call {_CALL}, last_call {_CALL}"
+
+
+def read_orphan_report(tables: TableSet) -> DataFrame:
+    """Each orphan met so far, with the number of calls that met it and the earliest and latest of them."""
+    report = tables.read(REPORT, if_missing=_REPORT_SCHEMA)
+    return report.selectExpr(*KEY, "calls", "first_call.call_id AS first_call_id", "last_call.call_id AS last_call_id")
+
+
+def follow_lookups(lookups: DataFrame, orphans: DataFrame, tables: TableSet, interval: str | None = None) -> StreamingQuery:
+    """Start recording which calls meet one of the orphans (tenant and id), and update the report by them."""
+    watched = broadcast_if_small(materialize(orphans.select(KEY)))
+
+    def handle(batch: DataFrame) -> None:
+        if MEETINGS in tables.names:
+            batch = not_yet_in(batch, tables.read(MEETINGS), "call_id")
+        call = F.struct("called_at", "call_id")
+        with tables.commit() as draft:
+            meetings = draft.append(MEETINGS, sought_ids(batch).join(watched, KEY, "left_semi").distinct())
+            entries = draft.read(REPORT, if_missing=_REPORT_SCHEMA).union(meetings.select(*KEY, F.lit(1), call, call))
+            merged = entries.groupBy(KEY).agg(
+                F.sum("calls").alias("calls"), F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call")
+            )
+            draft.replace(REPORT, merged)
+
+    return start_batches(lookups, tables, handle, interval)

@@ -1,0 +1,20 @@
+"""Indexing free-form JSON objects as they arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from siftwell.sources.upload_index import PENDING, UploadIndex
+from siftwell.streaming.batches import COMPACT_EVERY, start_batches
+
+
+def follow_uploads(
+    uploads: DataFrame, index: UploadIndex, interval: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Start indexing a stream of uploads. The highest upload_id of an object wins; unsound ones are set aside."""
+
+    def handle(batch: DataFrame) -> None:
+        index.add(batch)
+        if len(index.tables.folders(PENDING)) >= compact_every:
+            index.compact()
+
+    return start_batches(uploads, index.tables, handle, interval)
