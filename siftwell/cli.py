@@ -1,0 +1,121 @@
+"""The command line: `python -m siftwell --help`."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from importlib import import_module
+
+from pyspark.sql import SparkSession
+
+from siftwell.functions.text import tenant_name
+from siftwell.plans.maintenance import rebuild_index
+from siftwell.plans.saved_searches import answer_search_file
+from siftwell.schema import DEFAULT_TENANT
+from siftwell.session import build_session
+from siftwell.sources.feeds import read_feed
+from siftwell.sources.index import SearchIndex
+from siftwell.sources.json_lines import export_objects, read_exported_objects
+from siftwell.sources.tables import read_table
+from siftwell.sources.upload_index import UploadIndex
+from siftwell.streaming.change_feed import TYPE_COUNTS, WORD_FREQUENCIES, follow_changes
+
+_TOTALS = {totals.name: totals for totals in (TYPE_COUNTS, WORD_FREQUENCIES)}
+
+_PATHS = {
+    "source": "folder of the input tables",
+    "index": "folder of the index",
+    "files": "folder of the files to read",
+    "output": "folder to write to",
+}
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index the store's objects anew, for all live apps or for one."""
+    if options.app is None:
+        rebuild_index(spark, options.source, options.index).orderBy("tenant").show(1000, truncate=False)
+    else:
+        store = read_table(spark, options.source, "store_objects")
+        print(f"Indexed {SearchIndex(spark, options.index).rebuild(store, [options.app])} objects.")
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer JSON-lines files of search calls."""
+    answers = answer_search_file(spark, options.index, options.files, options.output, options.default_tenant, full_syntax=True)
+    print(f"Answered {answers.count()} calls.")
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load JSON-lines files of free-form uploads into an index of their own."""
+    UploadIndex(spark, options.index).load_files(options.files, options.default_tenant).groupBy("status").count().show()
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply Parquet files of index and unindex calls as they arrive, resuming after a stop."""
+    changes = read_feed(spark, options.files, "object_changes", options.files_per_batch)
+    totals = [_TOTALS[name] for name in options.totals]
+    follow_changes(changes, SearchIndex(spark, options.index), totals, options.interval).awaitTermination()
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the indexed objects as JSON lines, one folder per tenant."""
+    export_objects(SearchIndex(spark, options.index).objects(), options.output)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create an index from an export, keeping its docids."""
+    if SearchIndex(spark, options.index).tables.version:
+        raise SystemExit(f"There already is an index in {options.index}.")
+    SearchIndex.create(read_exported_objects(spark, options.files), options.index, with_postings=True)
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a job of siftwell.plans, such as tagging.recount_tags, and write its result as Parquet."""
+    destination = {"index_path": options.index} if options.index else {}
+    options.name(spark, options.source, **destination).write.parquet(options.output)
+
+
+def _tenant(app: str) -> str:
+    if (tenant := tenant_name(app)) is None:
+        raise argparse.ArgumentTypeError("the app must not be blank")
+    return tenant
+
+
+def _job_function(name: str) -> Callable:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"siftwell.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job {name}") from None
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="siftwell", description="Build, maintain and search an index of objects.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for path in paths:
+            added.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        return added
+
+    command("rebuild", _rebuild, "source", "index").add_argument("--app", type=_tenant, help="rebuild only this app")
+    for reader in (command("search", _search, "index", "files", "output"), command("ingest", _ingest, "index", "files")):
+        reader.add_argument("--default-tenant", type=_tenant, default=DEFAULT_TENANT, help="for calls that name no app")
+    follow = command("follow", _follow, "index", "files")
+    follow.add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
+    follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("--totals", nargs="*", default=[], choices=list(_TOTALS), help="totals to keep current as well")
+    command("export", _export, "index", "output")
+    command("restore", _restore, "files", "index")
+    job = command("job", _job, "source", "output")
+    job.add_argument("name", type=_job_function, help="module.function")
+    job.add_argument("--index", help="folder of the index, for a job that changes one")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("siftwell").setLevel(logging.INFO)
+    options.run(build_session(), options)

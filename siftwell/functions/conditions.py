@@ -8,9 +8,11 @@ condition from the columns of a call, so one join can answer any mix of calls.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siftwell.functions.fields import is_text_field
 from siftwell.functions.patterns import just_above, wildcard_infix, wildcard_prefix, wildcard_regex
 from siftwell.functions.text import is_filled, is_plain, pieces, trimmed, words
-from siftwell.schema import KEYWORD_FIELDS, TEXT_FIELDS
+
+TEXT_CLASS, KEYWORD_CLASS = "text", "keyword"
 
 # A token meets a clause if it passes all of these tests that the clause sets.
 TOKEN_TESTS = ("equals", "prefix", "at_least", "below", "infix", "regex", "resembles")
@@ -18,11 +20,14 @@ TOKEN_TESTS = ("equals", "prefix", "at_least", "below", "infix", "regex", "resem
 _FIELD_CLAUSE = r"\A([+-]?)([\p{L}.]+):([\p{L}\p{N}]+)(\*?)\z"
 
 
-def clause(field: Column, forbidden: Column | bool = False, **tests: Column) -> Column:
-    """A clause on one field. A document that meets a forbidden clause does not match."""
+def clause(field: Column, forbidden: Column | bool = False, by_class: Column | bool = False, **tests: Column) -> Column:
+    """A clause on one field or, `by_class`, on all fields of the class that `field` names.
+
+    A document that meets a forbidden clause does not match.
+    """
     unset = F.lit(None).cast("string")
     members = (tests.get(test, unset).alias(test) for test in TOKEN_TESTS)
-    return F.struct(field.alias("field"), F.lit(forbidden).alias("forbidden"), *members)
+    return F.struct(field.alias("target"), F.lit(by_class).alias("by_class"), F.lit(forbidden).alias("forbidden"), *members)
 
 
 def at_least(needed: Column, clauses: Column) -> Column:
@@ -36,7 +41,7 @@ def any_of(clauses: Column) -> Column:
 
 def as_typed(field: Column, text: Column) -> Column:
     """Text typed in a query, as it is compared: lower-cased for text fields only."""
-    return F.when(field.isin(*TEXT_FIELDS), F.lower(text)).otherwise(text)
+    return F.when(is_text_field(field), F.lower(text)).otherwise(text)
 
 
 def every_object() -> Column:
@@ -45,12 +50,8 @@ def every_object() -> Column:
 
 
 def _plain_clauses(text: Column) -> Column:
-    def in_text_fields(word: Column) -> Column:
-        return F.transform(F.lit(list(TEXT_FIELDS)), lambda field: clause(field, equals=word))
-
-    whole = F.array_join(pieces(text), " ")
-    in_keyword_fields = F.transform(F.lit(list(KEYWORD_FIELDS)), lambda field: clause(field, equals=whole))
-    return F.concat(F.flatten(F.transform(F.array_distinct(words(text)), in_text_fields)), in_keyword_fields)
+    in_text = F.transform(F.array_distinct(words(text)), lambda word: clause(F.lit(TEXT_CLASS), by_class=True, equals=word))
+    return F.array_append(in_text, clause(F.lit(KEYWORD_CLASS), by_class=True, equals=F.array_join(pieces(text), " ")))
 
 
 def plain_text(text: Column) -> Column:
@@ -146,15 +147,15 @@ def starts_with(field: Column, prefix: Column) -> Column:
     return F.when(is_filled(prefix), any_of(F.array(clause(field, prefix=prefix))))
 
 
-def wildcard_clause(field: Column, pattern: Column) -> Column:
-    """The clause of a wildcard pattern. Its plain parts rule out most tokens before the regex runs."""
+def wildcard_tests(pattern: Column) -> dict[str, Column]:
+    """The tests of a wildcard pattern. Its plain parts rule out most tokens before the regex runs."""
     regex = F.when(~pattern.rlike(r"\A(?:[^*?\\]*|\*+[^*?\\]*)\*+\z"), wildcard_regex(pattern))
-    return clause(field, prefix=wildcard_prefix(pattern), infix=wildcard_infix(pattern), regex=regex)
+    return {"prefix": wildcard_prefix(pattern), "infix": wildcard_infix(pattern), "regex": regex}
 
 
 def fits_wildcard(field: Column, pattern: Column) -> Column:
     """A whole token of the field fits the pattern. Null for a blank pattern."""
-    return F.when(is_filled(pattern), any_of(F.array(wildcard_clause(field, pattern))))
+    return F.when(is_filled(pattern), any_of(F.array(clause(field, **wildcard_tests(pattern)))))
 
 
 def completes_tag(keyword: Column) -> Column:

@@ -1,0 +1,20 @@
+"""Keeping Spark from computing a costly expression more than once per row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def pinned(value: Column) -> Column:
+    """The value as a column that is computed exactly where it is selected.
+
+    Spark copies an ordinary expression into every later filter that uses it, and pushes that filter
+    below a repartition. It does neither with a generator, here one that yields a single row.
+    """
+    return F.explode(F.array(value))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without `value` being computed anew inside every lambda that mentions it."""
+    return F.transform(F.array(value), use)[0]

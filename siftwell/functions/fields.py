@@ -4,12 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import is_filled, words
-from siftwell.schema import ALL_FIELDS, INTEGER_FIELDS, NUMBER, OWN_DOCUMENT, TEXT, TEXT_FIELDS
+from siftwell.schema import ALL_FIELDS, INTEGER_FIELDS, KEYWORD_NAMES, NUMBER, OWN_DOCUMENT, TEXT, TEXT_FIELDS
 
 DOCID_FIELD = "_docid"
 SORT_FIELDS = (DOCID_FIELD, *(field for field in ALL_FIELDS if field != "nstdparentid"))
 
 
+def is_text_field(name: Column) -> Column:
+    """Whether the field of that name is split into words."""
+    return ~name.isin(*KEYWORD_NAMES)
+
+
 def child_count() -> Column:
     """The number of an object's nested children."""
     return F.coalesce(F.array_size(F.array_compact("nstd")), F.lit(0))
@@ -20,9 +25,9 @@ def filled_tags() -> Column:
     return F.filter("tags", is_filled)
 
 
-def tag_key() -> Column:
-    """The value that `tags` sorts by: each non-blank tag followed by a comma, null if there is none."""
-    return F.concat(F.nullif(F.array_join(filled_tags(), ","), F.lit("")), F.lit(","))
+def list_key(elements: Column | str) -> Column:
+    """The value that a list sorts by: each non-blank element followed by a comma, null if there is none."""
+    return F.concat(F.nullif(F.array_join(F.filter(elements, is_filled), ","), F.lit("")), F.lit(","))
 
 
 def is_own_document() -> Column:
@@ -60,7 +65,7 @@ def sort_value(field: str) -> Column:
     if field in INTEGER_FIELDS:
         return F.coalesce(F.col(field).cast("bigint"), F.lit(0))
     if field == "tags":
-        return tag_key()
+        return list_key("tags")
     if field == "latlng":
         return F.when(~F.col("latlng").contains(","), F.col("latlng"))
     return F.col(field).cast("string")

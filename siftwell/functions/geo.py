@@ -48,6 +48,12 @@ def chord(left: Column, right: Column) -> Column:
     return _length(*(left[axis] - right[axis] for axis in AXES))
 
 
+def bounding_box(place: Column) -> list[Column]:
+    """Two aggregates: the `low` and `high` corners of the box around some positions."""
+    corners = {"low": F.min, "high": F.max}
+    return [F.struct(*(extreme(place[a]).alias(a) for a in AXES)).alias(name) for name, extreme in corners.items()]
+
+
 def least_chord(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
     """The shortest chord between two boxes, each given by its lowest and highest corner."""
     return _length(*(F.greatest(low[a] - other_high[a], other_low[a] - high[a], F.lit(0.0)) for a in AXES))

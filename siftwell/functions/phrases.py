@@ -1,14 +1,9 @@
 """Phrases within the words of one text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, without Spark computing `value` anew inside every lambda that mentions it."""
-    return F.transform(F.array(value), use)[0]
+from siftwell.functions.evaluation import bound
 
 
 def phrase_starts(text_words: Column, phrase: Column) -> Column:
@@ -20,7 +15,7 @@ def phrase_starts(text_words: Column, phrase: Column) -> Column:
 
         return F.array_compact(F.transform(tokens, start))
 
-    return _evaluated_once(text_words, starts)
+    return bound(text_words, starts)
 
 
 def phrase_slop(text_words: Column, phrase: Column, max_slop: Column) -> Column:
@@ -52,4 +47,4 @@ def phrase_slop(text_words: Column, phrase: Column, max_slop: Column) -> Column:
 
         return F.array_min(F.transform(F.flatten(F.transform(tokens, implied_starts)), slop_from))
 
-    return _evaluated_once(text_words, least_slop)
+    return bound(text_words, least_slop)

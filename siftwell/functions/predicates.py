@@ -13,8 +13,8 @@ from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close
 from siftwell.functions.fields import field_text, field_tokens
 from siftwell.functions.patterns import whole_token, wildcard_regex
 from siftwell.functions.phrases import phrase_slop
-from siftwell.functions.text import has_all_words, has_any_word, pieces, words
-from siftwell.schema import KEYWORD_FIELDS, TEXT_FIELDS
+from siftwell.functions.text import has_all_words, has_any_word, words
+from siftwell.schema import TEXT_FIELDS
 
 TokenTest = Callable[[Column], Column]
 
@@ -75,12 +75,3 @@ def has_all(field: str, *terms: str) -> Column:
 def has_phrase(field: str, phrase: str, slop: int = 0) -> Column:
     """A text field holds the words of the phrase in order, or at most `slop` places out of it."""
     return phrase_slop(field_tokens(field), words(F.lit(phrase)), F.lit(slop)).isNotNull()
-
-
-def has_plain_text(text: Column) -> Column:
-    """A text field holds any word of a plain text, or a keyword field the whole of it."""
-    all_text = F.concat_ws(" ", *map(field_text, TEXT_FIELDS))
-    whole = F.array_join(pieces(text), " ")
-    in_keyword = whole.isin(*(field_text(field) for field in KEYWORD_FIELDS if field != "tags"))
-    found = in_keyword | F.array_contains(field_tokens("tags"), whole) | F.arrays_overlap(words(all_text), words(text))
-    return F.coalesce(found, F.lit(False))

@@ -1,20 +1,19 @@
 """Answering search calls: rows with an `api`, an app, a type, a page and the arguments of that api."""
 
 from collections.abc import Callable, Collection
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions import conditions
-from siftwell.functions.fields import newest_first
+from siftwell.functions.evaluation import pinned
+from siftwell.functions.fields import is_text_field, newest_first
 from siftwell.functions.geo import on_earth, position
-from siftwell.functions.predicates import has_plain_text
-from siftwell.functions.text import is_filled, is_plain, null_if_blank, trimmed
+from siftwell.functions.text import is_filled, is_plain, null_if_blank, pieces, trimmed, words
 from siftwell.operators.corpus import Corpus
-from siftwell.operators.documents import documents
 from siftwell.operators.matching import SEARCH_COLUMNS, hits_of, in_scope, matching_documents, routed
 from siftwell.operators.places import in_circles
+from siftwell.operators.query_strings import query_documents
 from siftwell.operators.ranking import leading_rows
 from siftwell.operators.scaling import broadcast_if_small, materialize
 from siftwell.operators.term_weights import choose_terms, terms_needed
@@ -43,7 +42,7 @@ APIS = (*_CONDITIONS, "similar", "nearby")
 
 def with_condition(calls: DataFrame, condition: Column) -> DataFrame:
     """Turn routed calls into searches. A call for which the condition is null is left out."""
-    searches = calls.select(*SEARCH_COLUMNS, F.explode(F.array(condition)).alias("condition"))
+    searches = calls.select(*SEARCH_COLUMNS, pinned(condition).alias("condition"))
     return searches.where("condition IS NOT NULL")
 
 
@@ -63,8 +62,7 @@ def plain_searches(calls: DataFrame) -> DataFrame:
 def similar_searches(corpus: Corpus, calls: DataFrame) -> DataFrame:
     """The searches of routed 'similar' calls: enough of the sample's best words, and not the excluded id."""
     calls = calls.where("api = 'similar'").withColumn("field", F.coalesce(null_if_blank("field"), F.lit("name")))
-    calls = calls.where(F.col("field").isin(*ALL_FIELDS))
-    fields = sorted(calls.agg(F.collect_set("field")).first()[0])
+    fields = sorted(calls.where(F.col("field").isin(*ALL_FIELDS)).agg(F.collect_set("field")).first()[0])
     samples = calls.withColumnRenamed("query_text", "text")
     queries = choose_terms(samples, corpus.tokens(fields), "search_id", ["tenant", "field"])
     condition = conditions.enough_terms(
@@ -90,31 +88,41 @@ def nearby_documents(corpus: Corpus, calls: DataFrame) -> DataFrame:
     near = in_circles(corpus.addresses(), circles, ["tenant"])
     sought = F.when(wants_addresses, F.col("id")).otherwise(null_if_blank("parentid"))
     candidates = near.select(*SEARCH_COLUMNS, "text", sought.alias("id")).where("id IS NOT NULL").distinct()
-    return (
-        documents(corpus.objects, with_children=False)
-        .join(broadcast_if_small(materialize(candidates)), KEY)
-        .where(in_scope() & (F.isnull("text") | has_plain_text(F.col("text"))))
-        .select("search_id", "skip", "depth", "docid", *corpus.carried, "child_pos")
+    candidates = candidates.withColumns({"any_word": words("text"), "text": F.array_join(pieces("text"), " ")})
+    found = corpus.objects.join(broadcast_if_small(materialize(candidates)), KEY).where(in_scope())
+
+    carried = ("search_id", "skip", "depth", "docid", *corpus.carried)
+    own_tokens = corpus.of_objects(found, carried=(*carried, "text", "any_word"), with_children=False).tokens(
+        ALL_FIELDS, narrow=lambda values: values.where("text IS NOT NULL OR field = 'id'")
     )
+    fits = F.when(is_text_field(F.col("field")), F.array_contains("any_word", F.col("term"))).otherwise(F.expr("term = text"))
+    return own_tokens.where(F.isnull("text") | fits).select(*carried, "child_pos")
 
 
-def answer_calls(corpus: Corpus, calls: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+def answer_calls(
+    corpus: Corpus, calls: DataFrame, default_tenant: str = DEFAULT_TENANT, full_syntax: bool = False
+) -> DataFrame:
     """Answer any mix of calls with one row each: `search_id`, `api`, `total` and the page's `ids`.
 
-    A 'count' call has its count of documents as total. A call with unusable arguments finds nothing.
-    Calls of an unknown api are left out, and so are queries that need `operators.query_strings`.
+    A 'count' call has its count of documents as total. A call with unusable arguments finds nothing,
+    and one of an unknown api is left out. Without `full_syntax`, so is a query that is more than
+    plain words, a star or a list of field clauses.
     """
     text = F.col("query_text")
-    simple_query = ~is_filled(text) | (trimmed(text) == "*") | is_plain(text) | conditions.is_field_clauses(text)
-    known = calls.where(F.col("api").isin(*APIS) & ((F.col("api") != "query") | simple_query))
-    calls = materialize(routed(known, default_tenant))
-    apis = set(calls.agg(F.collect_set("api")).first()[0])
+    simple_text = ~is_filled(text) | (trimmed(text) == "*") | is_plain(text) | conditions.is_field_clauses(text)
+    known = calls.where(F.col("api").isin(*APIS)).withColumn("simple", (F.col("api") != "query") | simple_text)
+    calls = materialize(routed(known if full_syntax else known.where("simple"), default_tenant))
+    apis, all_simple = calls.agg(F.collect_set("api"), F.count_if(~F.col("simple")) == 0).first()
 
-    searches = searches_of(calls, sorted(apis.intersection(_CONDITIONS)) or ["terms"])
+    searches = searches_of(calls.where("simple"), [api for api in _CONDITIONS if api in apis or api == "query"])
     if "similar" in apis:
         searches = searches.union(similar_searches(corpus, calls))
-    matches = [matching_documents(corpus, searches), *([nearby_documents(corpus, calls)] if "nearby" in apis else [])]
-    hits = hits_of(reduce(DataFrame.union, matches), count_documents=True)
+    matches = matching_documents(corpus, searches)
+    if "nearby" in apis:
+        matches = matches.union(nearby_documents(corpus, calls))
+    if not all_simple:
+        matches = matches.union(query_documents(corpus, calls.where("NOT simple")))
+    hits = hits_of(matches, count_documents=True)
 
     ranked = leading_rows(hits, ["search_id"], newest_first(), summed=["documents"])
     on_page = F.when(F.col("hit_rank") > F.col("skip"), F.struct("hit_rank", "id"))

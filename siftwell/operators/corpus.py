@@ -1,12 +1,12 @@
 """What a search runs on: objects, and their tokens from written postings or from the objects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.fields import is_own_document
+from siftwell.functions.fields import SORT_FIELDS, is_own_document, sort_value
 from siftwell.functions.geo import position
 from siftwell.operators import documents, places
 
@@ -29,10 +29,22 @@ class Corpus:
     carried: tuple[str, ...] = ("id", "timestamp")
     with_children: bool = True
 
-    def tokens(self, fields: Sequence[str]) -> DataFrame:
-        """One row per document, field and distinct token."""
+    def values(self, fields: Sequence[str]) -> DataFrame:
+        """The `field_values` of at least the given fields."""
+        return documents.field_values(self.objects, fields, self.with_children)
+
+    def sort_values(self, field: str) -> list[Column]:
+        """What the objects sort by in a field. An unknown field orders nothing."""
+        return [sort_value(field)] if field in SORT_FIELDS else []
+
+    def tokens(self, fields: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """One row per document, field and distinct token, of at least the given fields.
+
+        `narrow` may drop values of no interest, by `tenant`, `type` and `field`, to save splitting them.
+        """
         if self.postings is None:
-            found = documents.tokens(self.objects, fields, self.with_children)
+            values = self.values(fields)
+            found = documents.explode_distinct(narrow(values) if narrow else values, documents.value_tokens())
         else:
             found = self.postings.where(F.col("field").isin(list(fields)))
             found = found if self.with_children else found.where(is_own_document())
@@ -44,6 +56,10 @@ class Corpus:
         points = places.points(self.objects) if self.points is None else self.points
         return points.where("type = 'address'").select("tenant", "id", "parentid", position("lat", "lng").alias("position"))
 
+    def of_objects(self, objects: DataFrame, **changes) -> "Corpus":
+        """The same kind of corpus over a few of its objects, for which written tables are of no use."""
+        return replace(self, objects=objects, postings=None, points=None, **changes)
+
     def of_tenant(self, tenant: str | None) -> "Corpus":
         """The part of one tenant. On a written index only that tenant's folders are read."""
         mine = F.col("tenant") == F.lit(tenant)

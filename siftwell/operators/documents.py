@@ -9,7 +9,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.fields import field_text, filled_tags
+from siftwell.functions.evaluation import pinned
+from siftwell.functions.fields import field_text, filled_tags, is_text_field
 from siftwell.functions.text import words
 from siftwell.operators.scaling import spread
 from siftwell.schema import ALL_FIELDS, CHILD_FIELDS, NUMBER, OWN_DOCUMENT, TEXT, TEXT_FIELDS
@@ -43,28 +44,25 @@ def children(objects: DataFrame) -> DataFrame:
 
 
 def field_values(objects: DataFrame, fields: Sequence[str], with_children: bool = True) -> DataFrame:
-    """One row per document and field that has a value, adding `field` and `value`, its text.
+    """One row per document and field that has a value, adding `field`, its text `value` and `elements`.
 
-    The field `tags` has the empty text as its value, and its elements in the column `tags`.
+    `elements` is null unless the field is a list.
     """
-    if "tags" in fields:
-        objects = objects.withColumn("tags", filled_tags())
-    docs = spread_documents(objects, fields, with_children)
+    listed = filled_tags() if "tags" in fields else F.lit(None).cast("array<string>")
+    docs = spread_documents(objects.withColumn("tags", listed), fields, with_children)
     has_tags = F.expr(f"IF(child_pos = {OWN_DOCUMENT} AND array_size(tags) > 0, '', NULL)")
     values = F.array(*(has_tags if field == "tags" else field_text(field) for field in fields)).cast("array<string>")
     return (
         docs.select("*", F.posexplode(values).alias("field", "value"))
         .where("value IS NOT NULL")
         .withColumn("field", F.lit(list(fields)).cast("array<string>")[F.col("field")])
+        .withColumn("elements", F.expr("IF(field = 'tags', tags, NULL)"))
     )
 
 
-def _tokens_of_value(fields: Sequence[str]) -> Column:
+def value_tokens() -> Column:
     """The tokens of a row of `field_values`, in order and with repeats."""
-    found = F.when(F.col("field").isin([field for field in fields if field in TEXT_FIELDS]), words("value"))
-    if "tags" in fields:
-        found = found.when(F.col("field") == "tags", F.col("tags"))
-    return found.otherwise(F.array("value"))
+    return F.when(is_text_field(F.col("field")), words("value")).otherwise(F.coalesce("elements", F.array("value")))
 
 
 def explode_distinct(rows: DataFrame, terms: Column) -> DataFrame:
@@ -76,9 +74,9 @@ def explode_distinct(rows: DataFrame, terms: Column) -> DataFrame:
     return exploded.withColumn("leading", F.col("leading") == 0)
 
 
-def tokens(objects: DataFrame, fields: Sequence[str] = ALL_FIELDS, with_children: bool = True) -> DataFrame:
+def tokens(objects: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """One row per document, field and distinct token, adding `child_pos`, `field`, `term` and `leading`."""
-    return explode_distinct(field_values(objects, fields, with_children), _tokens_of_value(fields))
+    return explode_distinct(field_values(objects, fields), value_tokens())
 
 
 def explode_positions(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
@@ -86,24 +84,21 @@ def explode_positions(rows: DataFrame, terms: Column, keep: Sequence[str]) -> Da
 
     Sorting within the row brings equal terms together, so building postings takes no shuffle.
     """
-    listed = rows.select(*keep, F.explode(F.array(terms)).alias("terms")).where("array_size(terms) > 0")
+    listed = rows.select(*keep, pinned(terms).alias("terms")).where("array_size(terms) > 0")
     in_order = F.expr("sort_array(arrays_zip(terms, sequence(0, size(terms) - 1)))")
-    pairs = listed.select(*keep, in_order.cast("array<struct<term:string,position:int>>").alias("pairs"))
-    columns = pairs.select(*keep, F.col("pairs.term").alias("terms"), F.col("pairs.position").alias("places"))
-    borders = F.filter(F.sequence(F.lit(0), F.size("terms")), lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i - 1)))
-
-    def run(end: Column, number: Column) -> Column:
-        start = F.col("borders")[number]
-        return F.struct(
-            F.col("terms")[start].alias("term"),
-            (end - start).alias("frequency"),
-            F.slice("places", start + 1, end - start).alias("positions"),
-        )
-
-    runs = F.transform(F.slice("borders", 2, F.size("borders")), run)
-    return columns.withColumn("borders", borders).select(*keep, F.inline(runs))
+    pairs = listed.select(*keep, pinned(in_order.cast("array<struct<term:string,position:int>>")).alias("pairs"))
+    # Borders are the places at which a run of equal terms starts or the list ends.
+    borders = F.expr("filter(sequence(0, size(pairs)), i -> get(pairs, i).term IS DISTINCT FROM get(pairs, i - 1).term)")
+    runs = F.expr("transform(slice(borders, 2, size(borders)), (stop, n) -> slice(pairs, borders[n] + 1, stop - borders[n]))")
+    grouped = pairs.withColumn("borders", borders).select(*keep, F.explode(runs).alias("run"))
+    return grouped.selectExpr(*keep, "run[0].term AS term", "size(run) AS frequency", "run.position AS positions")
 
 
 def postings(objects: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("tenant", "docid")) -> DataFrame:
     """The inverted index of some fields: `keep`, `child_pos`, `field`, `term`, `frequency`, `positions`."""
-    return explode_positions(field_values(objects, fields), _tokens_of_value(fields), [*keep, "child_pos", "field"])
+    keep = [*keep, "child_pos", "field"]
+    lists = [field for field in fields if field in TEXT_FIELDS or field == "tags"]
+    found = explode_positions(field_values(objects, lists), value_tokens(), keep)
+    if single_tokens := [field for field in fields if field not in lists]:
+        return found.union(field_values(objects, single_tokens).selectExpr(*keep, "value", "1", "array(0)"))
+    return found

@@ -1,0 +1,59 @@
+"""Searching free-form JSON objects, whose fields are only known from the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import DOCID_FIELD, list_key
+from siftwell.functions.text import is_filled
+from siftwell.operators.corpus import Corpus
+from siftwell.operators.scaling import spread
+from siftwell.schema import OWN_DOCUMENT
+
+
+def _own_field(name: str) -> Column:
+    return F.get(F.filter("fields", lambda entry: entry["field"] == name), 0)
+
+
+def _child_fields(child: Column) -> Column:
+    """A child's fields, with its parent's type and id in place of any type and id of its own."""
+    inherited = F.expr(
+        "transform(map_entries(map('type', type, 'nstdparentid', id)), entry -> named_struct("
+        "'field', entry.key, 'kind', 'string', 'text_value', entry.value, 'number_value', NULL, 'elements', NULL))"
+    )
+    return F.concat(F.filter(child["fields"], lambda entry: ~entry["field"].isin("id", "type", "nstdparentid")), inherited)
+
+
+class FreeFormCorpus(Corpus):
+    """A corpus over parsed uploads, which list their `fields` and `children` instead of having columns."""
+
+    @classmethod
+    def of_uploads(cls, uploads: DataFrame) -> "FreeFormCorpus":
+        """Each object must be given in one version only. Its upload_id serves as its docid."""
+        columns = {
+            "docid": F.col("upload_id"),
+            "timestamp": _own_field("timestamp")["text_value"].try_cast("bigint"),
+            "parentid": _own_field("parentid")["text_value"],
+            "latlng": _own_field("latlng")["text_value"],
+        }
+        return cls(uploads.withColumns(columns))
+
+    def values(self, fields: Sequence[str]) -> DataFrame:
+        """The values of all fields, as they lie in one column and cannot be read separately."""
+        lists = F.array("fields")
+        if self.with_children:
+            lists = F.concat(lists, F.transform("children", _child_fields))
+        docs = spread(self.objects, "docid").select("*", F.posexplode(lists).alias("child_pos", "listed"))
+        entries = docs.withColumn("child_pos", F.col("child_pos") + OWN_DOCUMENT).select("*", F.inline("listed"))
+        entries = entries.withColumn("elements", F.filter("elements", is_filled))
+        value = F.coalesce("text_value", F.col("number_value").cast("string"), F.array_join("elements", " "))
+        is_point = (F.col("field") == "latlng") & value.contains(",")
+        return entries.where(~is_point).withColumn("value", value)
+
+    def sort_values(self, field: str) -> list[Column]:
+        if field == DOCID_FIELD:
+            return [F.col("docid")]
+        entry = _own_field(field)
+        number = F.coalesce(entry["number_value"], F.lit(0.0))
+        return [number, F.when(entry["number_value"].isNull(), F.coalesce(entry["text_value"], list_key(entry["elements"])))]

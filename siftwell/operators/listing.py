@@ -7,7 +7,7 @@ from siftwell.functions.fields import SORT_FIELDS, child_count, sort_text
 from siftwell.functions.text import null_if_blank, trimmed
 from siftwell.operators.matching import in_scope, routed
 from siftwell.operators.ranking import first_rows, rank_all
-from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize, measured_bytes
+from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize, measured_bytes, spread
 
 
 def type_counts(objects: DataFrame, sign: Column | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def scope_counts(objects: DataFrame) -> DataFrame:
 
 
 def sort_keys(sortby: Column, descending: Column) -> Column:
-    """Read a sort order into a list of (field, descending), without unknown and repeated fields.
+    """Read a sort order into a list of (field, descending).
 
     A single name, `timestamp` if blank, follows the `descending` argument. In a list with commas
     each item descends unless it ends in ':asc'.
@@ -38,10 +38,16 @@ def sort_keys(sortby: Column, descending: Column) -> Column:
         return key(trimmed(F.regexp_replace(item, r":(?:asc|desc)\z", "")), ~item.endswith(":asc"))
 
     single = key(F.coalesce(null_if_blank(sortby), F.lit("timestamp")), F.coalesce(descending, F.lit(True)))
-    keys = F.when(sortby.contains(","), F.transform(F.split(sortby, ","), listed)).otherwise(F.array(single))
-    return F.filter(
-        keys, lambda k, place: k["field"].isin(*SORT_FIELDS) & (F.array_position(keys["field"], k["field"]) == place + 1)
-    )
+    return F.when(sortby.contains(","), F.transform(F.split(sortby, ","), listed)).otherwise(F.array(single))
+
+
+def _effective(keys: Column) -> Column:
+    """The sort keys without unknown and repeated fields, which order nothing."""
+
+    def orders(key: Column, place: Column) -> Column:
+        return key["field"].isin(*SORT_FIELDS) & (F.array_position(keys["field"], key["field"]) == place + 1)
+
+    return F.filter(keys, orders)
 
 
 def _with_totals(requests: DataFrame, objects: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def numbered_pages(objects: DataFrame, requests: DataFrame) -> DataFrame:
     Requests for the same scope and order share one listing, which is ranked only as deep as they ask.
     """
     requests = routed(requests.where("last_key IS NULL OR page_no > 1"))
-    requests = requests.withColumn("keys", sort_keys(F.col("sortby"), F.col("descending")))
+    requests = requests.withColumn("keys", _effective(sort_keys(F.col("sortby"), F.col("descending"))))
     listing = F.unhex(F.md5(F.to_json(F.struct("tenant", "scope_type", "keys")))).alias("listing")
     columns = ["request_id", "tenant", "scope_type", "keys", "skip", "depth", "scope_size"]
     requests = materialize(_with_totals(requests, objects).where("skip < scope_size").select(*columns, listing))
@@ -66,20 +72,19 @@ def numbered_pages(objects: DataFrame, requests: DataFrame) -> DataFrame:
         .first()
     )
 
-    # Key number n is in the column `up_n` or `down_n`, by its direction. The other one stays null.
-    values, order = {}, []
+    listings = requests.groupBy("listing", "tenant", "scope_type", "keys").agg(F.max("depth").alias("depth"))
+    sortable = objects.select("tenant", "type", "id", "docid", F.array(*map(sort_text, fields)).alias("values"))
+
+    # Key number n goes into the column `up_n` or `down_n`, by its direction. The other one stays null.
+    slots, order = {}, []
     for number in range(key_count or 0):
         key = F.get("keys", number)
-        value = F.coalesce(*(F.when(key["field"] == field, F.col(f"sort_{n}")) for n, field in enumerate(fields)))
-        values |= {f"up_{number}": F.when(~key["descending"], value), f"down_{number}": F.when(key["descending"], value)}
+        slot = F.array_position(F.lit(fields), key["field"]).cast("int") - 1
+        slots |= {f"up_{number}": F.when(~key["descending"], slot), f"down_{number}": F.when(key["descending"], slot)}
         order += [F.asc_nulls_first(f"up_{number}"), F.desc_nulls_last(f"down_{number}")]
 
-    listings = requests.groupBy("listing", "tenant", "scope_type", "keys").agg(F.max("depth").alias("depth"))
-    sortable = objects.select(
-        "tenant", "type", "id", "docid", *(sort_text(field).alias(f"sort_{n}") for n, field in enumerate(fields))
-    )
-    entries = sortable.join(broadcast_if_small(listings, size), "tenant").where(in_scope())
-    entries = entries.select("listing", "depth", "id", "docid", *(value.alias(name) for name, value in values.items()))
+    entries = spread(sortable, "docid").join(broadcast_if_small(listings.withColumns(slots), size), "tenant")
+    entries = entries.where(in_scope()).selectExpr("listing", "depth", "id", "docid", *(f"values[{s}] AS {s}" for s in slots))
     ranked = first_rows(entries, ["listing"], [*order, "docid"]).select("listing", "id", "hit_rank")
     pages = ranked.join(broadcast_if_small(requests, size), "listing").where("hit_rank > skip AND hit_rank <= depth")
     return pages.selectExpr("request_id", "id", "hit_rank", "scope_size AS total")

@@ -6,18 +6,18 @@ grows with the tokens plus the matches, not with objects times searches.
 """
 
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from siftwell.functions.conditions import TOKEN_TESTS
+from siftwell.functions.conditions import KEYWORD_CLASS, TEXT_CLASS, TOKEN_TESTS
 from siftwell.functions.edits import may_be_close
-from siftwell.functions.fields import is_own_document, newest_first
+from siftwell.functions.fields import is_own_document, is_text_field, newest_first
 from siftwell.functions.text import null_if_blank, tenant_of
 from siftwell.operators.corpus import Corpus
 from siftwell.operators.ranking import leading_rows, sharded
-from siftwell.operators.scaling import broadcast_if_small, materialize, measured_bytes
+from siftwell.operators.scaling import broadcast_if_small, fits_broadcast, materialize, measured_bytes
 from siftwell.schema import ALL_FIELDS, DEFAULT_TENANT
 
 DEFAULT_PAGE_SIZE = 30
@@ -55,7 +55,7 @@ def in_scope() -> Column:
 
 def _anchored(clauses: DataFrame) -> DataFrame:
     start = F.substring(F.coalesce("prefix", F.lit("")), 1, _LONGEST_ANCHOR)
-    usable = clauses.where(F.col("tenant").isNotNull() & F.col("field").isin(*ALL_FIELDS))
+    usable = clauses.where("tenant IS NOT NULL AND target IS NOT NULL")
     return usable.withColumns(
         {
             "anchor": F.coalesce("equals", start),
@@ -65,10 +65,14 @@ def _anchored(clauses: DataFrame) -> DataFrame:
 
 
 def _summarize(clauses: DataFrame, *more: Column) -> Row:
-    """One row of bounded size that says which fields, anchors and tests the clauses use."""
+    """One row that says which targets, anchors and tests the clauses use.
+
+    To bound its size, all fields outside the object columns are listed as one null target.
+    """
+    target = F.when(F.col("by_class") | F.col("target").isin(*ALL_FIELDS), F.col("target"))
     return clauses.agg(
         measured_bytes(clauses).alias("size"),
-        F.collect_set(F.struct("anchor_length", "field")).alias("probes"),
+        F.collect_set(F.struct("by_class", "anchor_length", target.alias("target"))).alias("probes"),
         F.min("anchor").alias("lowest_anchor"),
         F.max("anchor").alias("highest_anchor"),
         *(F.count(test).alias(test) for test in TOKEN_TESTS),
@@ -90,29 +94,40 @@ def _token_passes(summary: Row) -> Column:
     return reduce(and_, (F.col(name).isNull() | test for name, test in tests.items() if summary[name]), in_scope())
 
 
-def _probing_tokens(corpus: Corpus, summary: Row) -> DataFrame:
-    """The tokens of the fields in use, once for each length of anchor that their field is asked by."""
-    fields_by_length: dict[int, list[str]] = {_WHOLE_TOKEN: []}
-    for length, field in sorted(summary.probes):
-        fields_by_length.setdefault(length, []).append(field)
-    term = F.col("term")
-    tokens = corpus.tokens(sorted({field for _, field in summary.probes})).where(term >= F.lit(summary.lowest_anchor))
-    if len(fields_by_length) == 1:
+def _searched_tokens(corpus: Corpus, clauses: DataFrame, summary: Row) -> DataFrame:
+    """The tokens of the fields in use. Where that takes no shuffle, only those in the scope of a clause."""
+
+    def narrow(values: DataFrame) -> DataFrame:
+        scopes = clauses.selectExpr("tenant AS asking_tenant", "target", "scope_type").distinct()
+        is_asked = F.expr("tenant = asking_tenant AND field = target") & in_scope()
+        return values.join(broadcast_if_small(scopes, summary.size), is_asked, "left_semi")
+
+    if any(probe.by_class for probe in summary.probes):
+        return corpus.tokens(ALL_FIELDS)
+    fields = sorted({probe.target for probe in summary.probes} - {None})
+    return corpus.tokens(fields, narrow if fits_broadcast(clauses.sparkSession, summary.size) else None)
+
+
+def _with_anchors(tokens: DataFrame, summary: Row) -> DataFrame:
+    """Repeat each token for every way in which it is asked for: by field or class, and by length of anchor.
+
+    The bounds on the term reach the scan of written postings, which are sorted by it.
+    """
+    term, length = F.col("term"), F.col("anchor_length")
+    ways = sorted({(probe.by_class, probe.anchor_length) for probe in summary.probes}) or [(False, _WHOLE_TOKEN)]
+    tokens = tokens.where(term >= F.lit(summary.lowest_anchor))
+    if all(anchor_length == _WHOLE_TOKEN for _, anchor_length in ways):
         tokens = tokens.where(term <= F.lit(summary.highest_anchor))
-        return tokens.withColumns({"anchor_length": F.lit(_WHOLE_TOKEN), "anchor": term})
-    length = F.col("anchor_length")
-    asked = reduce(or_, ((length == n) & F.col("field").isin(fields) for n, fields in fields_by_length.items()))
-    return (
-        tokens.withColumn("anchor_length", F.explode(F.lit(list(fields_by_length))))
-        .where(asked)
-        .withColumn("anchor", F.when(length == _WHOLE_TOKEN, term).otherwise(F.left(term, length)))
-    )
+    listed = F.array(*(F.struct(F.lit(by_class), F.lit(anchor_length)) for by_class, anchor_length in ways))
+    target = F.when(~F.col("by_class"), F.col("field")).when(is_text_field(F.col("field")), TEXT_CLASS).otherwise(KEYWORD_CLASS)
+    anchor = F.when(length == _WHOLE_TOKEN, term).otherwise(F.left(term, length))
+    return tokens.select("*", F.inline(listed).alias("by_class", "anchor_length")).withColumns({"target": target, "anchor": anchor})
 
 
 def _join(corpus: Corpus, clauses: DataFrame, summary: Row) -> DataFrame:
-    on = ["tenant", "field", "anchor_length", "anchor"]
-    joined = _probing_tokens(corpus, summary).join(broadcast_if_small(clauses, summary.size), on)
-    return joined.where(_token_passes(summary))
+    on = ["tenant", "by_class", "target", "anchor_length", "anchor"]
+    tokens = _with_anchors(_searched_tokens(corpus, clauses, summary), summary)
+    return tokens.join(broadcast_if_small(clauses, summary.size), on).where(_token_passes(summary))
 
 
 def clause_matches(corpus: Corpus, clauses: DataFrame) -> DataFrame:

@@ -1,0 +1,167 @@
+"""For every object of one type (a seeker), the newest objects of another (targets) that are near it.
+
+An object's places are the addresses that name it as their parent, and two objects are near if any of
+their places are. Near pairs grow with the square of a city's size, so they never become rows:
+
+- Close seekers form blocks of a bounded size. A block meets the targets around it in bounded shards,
+  and each meeting returns only a count and one page per seeker.
+- The targets at home in a crowded patch form a crowd. A block that has the whole crowd in range adds
+  its size, and meets only its newest members.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from siftwell.functions.fields import age
+from siftwell.functions.geo import AXES, bounding_box, chord_of, distance_of, greatest_chord
+from siftwell.functions.text import is_filled
+from siftwell.operators.places import MARGIN_KM, addresses, cell_of, cell_width, curve_order, with_cells_in_reach
+from siftwell.operators.ranking import leading_rows, sharded, sorted_slices, top_rows
+from siftwell.operators.scaling import broadcast_if_small, materialize, task_count
+from siftwell.schema import KEY
+
+_SEEKERS_PER_BLOCK = 512
+_PLACES_PER_SHARD = 4096
+_CROWDED_FROM = 256
+# An owner with more places than this is `split`: each place travels alone, and its pairs are merged afterwards.
+_MOST_PLACES_TOGETHER = 32
+_SEEKERS_PER_STEP = 16
+
+_BLOCK, _MEETING = ["tenant", "split", "block"], ["tenant", "split", "block", "shard"]
+_PAGE_TYPES = {
+    "tenant": "string",
+    "seeker_id": "string",
+    "covered": "bigint",
+    "target_id": "string",
+    "age": "bigint",
+    "docid": "bigint",
+    "chord": "double",
+    "weight": "bigint",
+}
+_PAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PAGE_TYPES.items())
+
+
+def _owners(objects: DataFrame, types: list[str], radius_km: float) -> DataFrame:
+    """The objects that have places: key, `type`, `docid`, `age`, `split`, `places`, `home` and `patch`.
+
+    The home is the place in the most crowded patch, and `patch` is null unless that one is crowded.
+    A patch is so small that all places in it are within the radius of each other.
+    """
+    located = addresses(objects).where(is_filled("parentid")).selectExpr("tenant", "parentid AS id", "position")
+    candidates = objects.where(F.col("type").isin(types)).select(*KEY, "type", "docid", age().alias("age"))
+    patch = cell_of(F.col("position"), cell_width(radius_km / 2))
+    places = materialize(located.distinct().join(candidates, KEY).withColumn("patch", patch))
+    crowded = places.groupBy("tenant", "patch").agg(F.count("*").alias("crowding")).where(F.col("crowding") >= _CROWDED_FROM)
+    sprawling = places.groupBy("docid").count().where(F.col("count") > _MOST_PLACES_TOGETHER)
+    is_split = F.isnotnull("count")
+    grouped = (
+        places.join(broadcast_if_small(crowded), ["tenant", "patch"], "left")
+        .join(broadcast_if_small(sprawling), "docid", "left")
+        .groupBy(*KEY, "type", "docid", "age", is_split.alias("split"), F.when(is_split, F.col("position")))
+        .agg(F.collect_list("position").alias("places"), F.max(F.struct("crowding", "patch", "position")).alias("best"))
+    )
+    home_patch = "IF(best.crowding IS NOT NULL AND NOT split, best.patch, NULL) AS patch"
+    return grouped.selectExpr(*KEY, "type", "docid", "age", "split", "places", "best.position AS home", home_patch)
+
+
+def _in_blocks(seekers: DataFrame, radius_km: float) -> DataFrame:
+    home, cell_km = F.col("home"), cell_width(4 * radius_km)
+    in_order = sorted_slices(seekers, ["tenant", cell_of(home, cell_km), curve_order(home, cell_km), "docid"])
+    return in_order.selectExpr("tenant", "split", f"place DIV {_SEEKERS_PER_BLOCK} AS block", "id", "places", "home")
+
+
+def _in_crowds(targets: DataFrame, limit: int) -> DataFrame:
+    """Add `crowd`: the home patch of a target that is not among the newest there, else null."""
+    at_home = targets.where("patch IS NOT NULL")
+    newest = top_rows(at_home, ["tenant", "patch"], ["age", "docid"], limit).select("docid", "hit_rank")
+    marked = targets.join(newest, "docid", "left")
+    return marked.withColumn("crowd", F.when(F.isnull("hit_rank"), F.col("patch")))
+
+
+def _visits(seekers: DataFrame, targets: DataFrame, target_places: DataFrame, radius_km: float) -> DataFrame:
+    """Each block with every `pile` of target places (a cell and a crowd) in its reach.
+
+    A pile is `covered` if every seeker of the block is near every member of its crowd.
+    """
+    reach, place = chord_of(F.lit(radius_km)), F.col("position")
+    homes = seekers.groupBy(_BLOCK).agg(*bounding_box(F.col("home")))
+    searching = seekers.select(*_BLOCK, F.explode("places").alias("position"))
+    cells = with_cells_in_reach(searching, place, place, reach, cell_width(4 * radius_km)).select(*_BLOCK, "cell").distinct()
+    piles = target_places.groupBy("tenant", "pile").count().select("*", "pile.*")
+    crowds = targets.where("crowd IS NOT NULL").groupBy("tenant", "crowd")
+    crowds = crowds.agg(F.count("*").alias("members"), F.struct(*bounding_box(F.col("home"))).alias("box"))
+    farthest = greatest_chord(F.col("low"), F.col("high"), F.col("box.low"), F.col("box.high"))
+    covered = F.isnotnull("crowd") & ~F.col("split") & (farthest < reach - MARGIN_KM)
+    visits = cells.join(homes, _BLOCK).join(piles.join(crowds, ["tenant", "crowd"], "left"), ["tenant", "cell"])
+    return visits.select(*_BLOCK, "pile", "count", "crowd", "members", covered.alias("covered"))
+
+
+def _meeting(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that compares a block of seekers with a shard of target places.
+
+    A seeker's first row has as `weight` its number of near targets in the shard. Pairs with a split
+    owner may turn up in other meetings too, so each of them is returned, with the weight 1.
+    """
+
+    def meet(seekers: pa.Table, places: pa.Table) -> pa.Table:
+        places = places.sort_by([("age", "ascending"), ("docid", "ascending")])
+        first_places = np.sort(np.unique(places["docid"].to_numpy(), return_index=True)[1])
+        targets = places.take(first_places)
+        loose = targets["target_split"].to_numpy() | seekers["split"][0].as_py()
+        pages = []
+        for start in range(0, len(seekers), _SEEKERS_PER_STEP):
+            part = seekers.slice(start, _SEEKERS_PER_STEP)
+            own = part["places"].combine_chunks()
+            squares = sum(np.subtract.outer(own.flatten().field(a).to_numpy(), places[a].to_numpy()) ** 2 for a in AXES)
+            sizes = own.value_lengths().to_numpy()
+            by_seeker = np.minimum.reduceat(squares, sizes.cumsum() - sizes, axis=0)
+            chords = np.sqrt(np.minimum.reduceat(by_seeker, first_places, axis=1))
+            near = chords <= seekers["reach"][0].as_py()
+            counted = near & ~loose
+            rank = counted.cumsum(axis=1, dtype=np.int32)
+            rows, columns = np.nonzero(near & (loose | (rank <= limit)))
+            weights = np.where(loose[columns], 1, np.where(rank[rows, columns] == 1, counted.sum(axis=1)[rows], 0))
+            seeker, target = part.select([*KEY, "covered"]).take(rows), targets.select(["id", "age", "docid"]).take(columns)
+            pages.append(pa.table([*seeker.columns, *target.columns, chords[rows, columns], weights], list(_PAGE_TYPES)))
+        return pa.concat_tables(pages).combine_chunks()
+
+    return meet
+
+
+def newest_nearby(objects: DataFrame, seeker_type: str, target_type: str, radius_km: float, limit: int) -> DataFrame:
+    """Returns `tenant`, `seeker_id`, `target_id`, `hit_rank`, the least `distance_km` and the seeker's `total`."""
+    owners = materialize(_owners(objects, [seeker_type, target_type], radius_km))
+    seekers = _in_blocks(owners.where(F.col("type") == seeker_type), radius_km)
+    targets = materialize(_in_crowds(owners.where(F.col("type") == target_type), limit))
+    pile = F.struct(cell_of(F.col("position"), cell_width(4 * radius_km)).alias("cell"), "crowd")
+    target_places = targets.withColumn("position", F.explode("places")).select(
+        *KEY, "docid", "age", F.col("split").alias("target_split"), pile.alias("pile"), "position.*"
+    )
+    to_meet = F.sum(F.when(~F.col("covered"), F.col("count"))).over(Window.partitionBy(_BLOCK))
+    visits = _visits(seekers, targets, target_places, radius_km)
+    visits = materialize(visits.withColumn("shards", F.ceil(to_meet / _PLACES_PER_SHARD).cast("int")))
+
+    whole_crowds = visits.select(*_BLOCK, "shards", "crowd", F.when(F.col("covered"), F.col("members")).alias("members"))
+    blocks = whole_crowds.distinct().groupBy(*_BLOCK, "shards").agg(F.coalesce(F.sum("members"), F.lit(0)).alias("covered"))
+    seeker_side = seekers.join(blocks, _BLOCK).withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
+    seeker_side = seeker_side.select(*_MEETING, "id", "places", "covered", chord_of(F.lit(radius_km)).alias("reach"))
+    met = broadcast_if_small(visits.where("NOT covered").select(*_BLOCK, "pile", "shards"))
+    shard = F.expr("pmod(hash(docid, IF(target_split, x + y + z, 0)), shards)")
+    target_side = target_places.join(met, ["tenant", "pile"]).withColumn("shard", shard).drop("pile", "shards")
+
+    tasks = task_count(objects.sparkSession)
+    # Both sides stem from one table, and cogroup can only tell their columns apart once they are named anew.
+    sides = (side.toDF(*side.columns) for side in (seeker_side, target_side))
+    left, right = (side.repartition(tasks, *_MEETING).groupBy(_MEETING) for side in sides)
+    seeker = ["tenant", "seeker_id"]
+    pages = sharded(left.cogroup(right).applyInArrow(_meeting(limit), _PAGE_SCHEMA), seeker, "docid")
+    merged = pages.groupBy(*seeker, "shard", "covered", "target_id", "age", "docid").agg(
+        F.min("chord").alias("chord"), F.max("weight").alias("weight"), F.lit(limit).alias("depth")
+    )
+    best = leading_rows(merged, seeker, ["age", "docid"], summed=["weight"])
+    distance, total = distance_of(F.col("chord")), F.col("weight") + F.col("covered")
+    return best.select(*seeker, "target_id", "hit_rank", distance.alias("distance_km"), total.alias("total"))

@@ -1,50 +1,33 @@
-"""A radius search around every place at once.
+"""Counting what lies within a radius of every address at once.
 
 Cities and default coordinates put a large share of all places within one radius. Equal places are
 therefore merged first, and the rest is packed into tiles of a few close places with a bounding box.
 Tiles are joined instead of places, and a crowded grid cell is shared among many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.fields import newest_first
-from siftwell.functions.geo import AXES, chord, chord_of, distance_of, greatest_chord, least_chord
-from siftwell.functions.text import is_filled
-from siftwell.operators.places import MARGIN_KM, SMALLEST_CELL_KM, addresses, cell_of, with_cells_in_reach
-from siftwell.operators.ranking import leading_rows, sharded, sorted_slices, top_rows, top_rows_with_total
+from siftwell.functions.geo import AXES, bounding_box, chord, chord_of, distance_of, greatest_chord, least_chord
+from siftwell.operators.places import MARGIN_KM, addresses, cell_of, cell_width, curve_order, with_cells_in_reach
+from siftwell.operators.ranking import sorted_slices
 from siftwell.operators.scaling import broadcast_if_small, materialize, shards_for, split_join
 from siftwell.schema import KEY
 
-_TILE_SIZE = 32
+_TILE_SIZE = 16
 _TILES_PER_SHARD = 16
-_STEPS_PER_CELL = 2**20
-
-
-def _cell_km(radius_km: float) -> Column:
-    return F.lit(max(4.0 * radius_km, SMALLEST_CELL_KM))
-
-
-def _curve_order(place: Column, cell_km: Column) -> Column:
-    """Z-order within a cell. Reading binary digits as octal ones spaces the bits out for interleaving."""
-    x, y, z = (
-        F.conv(F.bin(F.floor(F.pmod(place[axis] / cell_km, F.lit(1.0)) * _STEPS_PER_CELL)), 8, 10).cast("bigint")
-        for axis in AXES
-    )
-    return 4 * x + 2 * y + z
 
 
 def _tiles(places: DataFrame, radius_km: float) -> DataFrame:
-    """Pack places (`tenant`, `position`, `weight` and any other columns) into tiles within grid cells."""
-    place, cell_km = F.col("position"), _cell_km(radius_km)
-    located = places.withColumns({"cell": cell_of(place, cell_km), "curve": _curve_order(place, cell_km)})
+    """Pack places (`tenant`, `position`, `weight`) into tiles within grid cells."""
+    place, cell_km = F.col("position"), cell_width(4 * radius_km)
+    located = places.withColumns({"cell": cell_of(place, cell_km), "curve": curve_order(place, cell_km)})
     in_order = sorted_slices(located, ["tenant", "cell", "curve"])
     tiles = in_order.groupBy("tenant", "cell", F.expr(f"place DIV {_TILE_SIZE}").alias("run")).agg(
         F.min("place").alias("tile"),
-        F.collect_list(F.struct(*places.drop("tenant").columns)).alias("members"),
+        F.collect_list(F.struct("position", "weight")).alias("members"),
         F.sum("weight").alias("weight"),
-        F.struct(*(F.min(place[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(place[axis]).alias(axis) for axis in AXES)).alias("high"),
+        *bounding_box(place),
     )
     return materialize(tiles.drop("run"))
 
@@ -58,7 +41,7 @@ def _tile_pairs(tiles: DataFrame, others: DataFrame, radius_km: float) -> DataFr
     def with_shards(rows: DataFrame) -> DataFrame:
         return rows.join(crowded, cell, "left").fillna({"shards": 1})
 
-    searching = with_cells_in_reach(tiles, F.col("low"), F.col("high"), reach, _cell_km(radius_km))
+    searching = with_cells_in_reach(tiles, F.col("low"), F.col("high"), reach, cell_width(4 * radius_km))
     searched = others.select(*cell, F.struct("tile", "members", "weight", "low", "high").alias("other"))
     pairs = split_join(with_shards(searching), with_shards(searched), cell, "other.tile")
     gap = least_chord(F.col("low"), F.col("high"), F.col("other.low"), F.col("other.high"))
@@ -101,61 +84,3 @@ def count_neighbours(objects: DataFrame, radius_km: float) -> DataFrame:
     )
     per_address = located.select(*KEY, "position.*").join(per_site, ["tenant", *AXES])
     return per_address.select(*KEY, "neighbours", "nearest_km")
-
-
-def _owned_places(objects: DataFrame, types: list[str]) -> DataFrame:
-    """The distinct positions of the addresses that name an object of one of the types as their parent."""
-    places = addresses(objects).where(is_filled("parentid")).select("tenant", F.col("parentid").alias("id"), "position")
-    owners = objects.where(F.col("type").isin(types)).select(*KEY, "type", "docid", "timestamp")
-    return places.distinct().join(owners, KEY)
-
-
-def newest_nearby(objects: DataFrame, seeker_type: str, target_type: str, radius_km: float, limit: int) -> DataFrame:
-    """For each seeker, the newest targets that have a place within the radius of one of its own.
-
-    Returns `tenant`, `seeker_id`, `target_id`, `hit_rank`, `distance_km` (the least between their
-    places) and `total`. Objects with the same set of places, their footprint, are searched as one.
-    """
-    places = materialize(_owned_places(objects, [seeker_type, target_type]))
-    footprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "tenant", "position")).alias(half) for half in "ab"))
-    owners = materialize(places.groupBy(*KEY, "type", "docid", "timestamp").agg(footprint.alias("footprint")))
-
-    # The newest owner of a footprint stands for all of them, with their number as its weight.
-    alike = ["type", "footprint"]
-    newest = materialize(top_rows_with_total(owners, alike, newest_first(), limit).withColumnRenamed("total", "weight"))
-    stand_ins = newest.where("hit_rank = 1")
-    weighted = places.join(stand_ins.select("docid", "weight"), "docid")
-    seekers, targets = (
-        _tiles(weighted.where(F.col("type") == kind).select("tenant", "position", "weight", "docid", "timestamp"), radius_km)
-        for kind in (seeker_type, target_type)
-    )
-    near = (
-        _tile_pairs(seekers, targets, radius_km)
-        .withColumn("seeker", F.explode("members"))
-        .select("seeker", F.inline("other.members"))
-        .withColumn("chord", chord(F.col("seeker.position"), F.col("position")))
-        .where(F.col("chord") <= chord_of(F.lit(radius_km)))
-        .groupBy(F.col("seeker.docid").alias("seeker"), "docid", "timestamp", "weight")
-        .agg(F.min("chord").alias("chord"), F.lit(limit).alias("depth"))
-    )
-    best = leading_rows(sharded(near, ["seeker"], "docid"), ["seeker"], newest_first(), summed=["weight"])
-
-    def standing_for(rows: DataFrame, kind: str, name: str) -> DataFrame:
-        return rows.where(F.col("type") == kind).join(stand_ins.select(*alike, F.col("docid").alias(name)), alike)
-
-    members = standing_for(newest, target_type, "target").selectExpr("target", "id AS target_id", "docid", "timestamp")
-    candidates = best.selectExpr("seeker", "docid AS target", "chord", "weight AS total").join(members, "target")
-    pages = materialize(top_rows(candidates, ["seeker"], newest_first(), limit))
-    return (
-        standing_for(owners, seeker_type, "seeker")
-        .selectExpr("seeker", "tenant", "id AS seeker_id")
-        .join(pages, "seeker")
-        .select(
-            "tenant",
-            "seeker_id",
-            "target_id",
-            F.col("hit_rank").cast("bigint"),
-            distance_of(F.col("chord")).alias("distance_km"),
-            "total",
-        )
-    )

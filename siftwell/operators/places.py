@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.functions.evaluation import pinned
 from siftwell.functions.geo import AXES, chord, chord_of, coordinate_halves, distance_of, on_earth, position
 from siftwell.operators.scaling import broadcast_if_small, measured_bytes
 
 # With cells of at least a kilometre, a cell's three coordinates fit into one number.
-SMALLEST_CELL_KM = 1.0
+_SMALLEST_CELL_KM = 1.0
 _CELLS_PER_AXIS = 2**16
+_STEPS_PER_CELL = 2**20
 
 # Widens boxes by a millimetre, so that rounding cannot lose a point on the edge of a circle.
 MARGIN_KM = 1e-6
@@ -23,7 +25,8 @@ def with_coordinates(objects: DataFrame) -> DataFrame:
     and the pair is a 'point' or 'out_of_range'. Only a point has `lat` and `lng`.
     """
     first, second = coordinate_halves("latlng")
-    read = objects.where("latlng IS NOT NULL").withColumns({"lat": first, "lng": second})
+    halves = pinned(F.struct(first.alias("lat"), second.alias("lng")))
+    read = objects.where("latlng IS NOT NULL").withColumn("halves", halves).select(*objects.columns, "halves.*")
     is_pair = F.col("latlng").contains(",")
     lat, lng = F.coalesce("lat", F.lit(0.0)), F.coalesce("lng", F.lit(0.0))
     is_point = is_pair & on_earth(lat, lng)
@@ -51,6 +54,20 @@ def _cell_number(x: Column, y: Column, z: Column) -> Column:
     return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
 
 
+def cell_width(wanted_km: float) -> Column:
+    """The width of a grid's cells, which has a lower limit."""
+    return F.lit(max(float(wanted_km), _SMALLEST_CELL_KM))
+
+
+def curve_order(place: Column, cell_km: Column) -> Column:
+    """Z-order within a cell. Reading binary digits as octal ones spaces the bits out for interleaving."""
+    x, y, z = (
+        F.conv(F.bin(F.floor(F.pmod(place[axis] / cell_km, F.lit(1.0)) * _STEPS_PER_CELL)), 8, 10).cast("bigint")
+        for axis in AXES
+    )
+    return 4 * x + 2 * y + z
+
+
 def cell_of(place: Column, cell_km: Column) -> Column:
     """The number of the grid cell that holds a position."""
     return _cell_number(*(F.floor(place[axis] / cell_km) for axis in AXES))
@@ -73,7 +90,7 @@ def in_circles(places: DataFrame, circles: DataFrame, on: Sequence[str] = ()) ->
     The widths are powers of two, and a place is looked up once in each of the few grids in use.
     """
     reach, centre, cell_km = chord_of(F.col("radius_km")), F.col("centre"), F.col("cell_km")
-    sized = circles.withColumn("cell_km", F.pow(2.0, F.ceil(F.log2(F.greatest(2 * reach, F.lit(SMALLEST_CELL_KM))))))
+    sized = circles.withColumn("cell_km", F.pow(2.0, F.ceil(F.log2(F.greatest(2 * reach, F.lit(_SMALLEST_CELL_KM))))))
     cells = with_cells_in_reach(sized, centre, centre, reach, cell_km)
     size, widths = cells.agg(measured_bytes(cells), F.collect_set("cell_km")).first()
     on_each_grid = places.withColumn("cell_km", F.explode(F.lit(widths).cast("array<double>")))

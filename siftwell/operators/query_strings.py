@@ -7,18 +7,18 @@ leaf of a query is then tested against that query's groups.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.conditions import as_typed, clause, wildcard_clause
+from siftwell.functions.conditions import KEYWORD_CLASS, TEXT_CLASS, clause, wildcard_tests
 from siftwell.functions.edits import edit_distance
+from siftwell.functions.fields import is_text_field
 from siftwell.functions.patterns import just_above, whole_token
 from siftwell.functions.phrases import phrase_slop
 from siftwell.functions.query_syntax import QUERY_SCHEMA, read_query
 from siftwell.functions.text import is_filled, trimmed, words
 from siftwell.operators.corpus import Corpus
-from siftwell.operators.documents import field_values
 from siftwell.operators.matching import SEARCH_COLUMNS, clause_matches
 from siftwell.operators.parsing import with_parsed
 from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize
-from siftwell.schema import ALL_FIELDS, TEXT_FIELDS
+from siftwell.schema import TEXT_FIELDS
 
 
 def with_validity(rows: DataFrame, text: Column | str) -> DataFrame:
@@ -35,29 +35,30 @@ def _read_queries(calls: DataFrame) -> DataFrame:
 
 
 def _leaf_clauses(queries: DataFrame) -> DataFrame:
-    """One row per leaf, field that it searches and clause. A phrase has one for each of its words."""
-    kind, field, text = F.col("kind"), F.col("field"), F.col("text")
-    searched = (
-        F.when(kind == "all", F.lit(["id", "nstdparentid"])).when(field.isNull(), F.lit(list(ALL_FIELDS))).otherwise(F.array(field))
-    )
-    leaves = queries.select(*SEARCH_COLUMNS, F.inline("leaves")).withColumn("field", F.explode(searched))
-
-    terms = F.when(field.isin(*TEXT_FIELDS), words(text)).otherwise(F.array(text))
-    typed, low, high, prefix = (as_typed(field, F.col(name)) for name in ("text", "low", "high", "prefix"))
-    any_case = F.when(field.isin(*TEXT_FIELDS), "(?iu)").otherwise("")
-    in_range = clause(
-        field,
-        at_least=F.when(F.col("with_low"), low).otherwise(just_above(low)),
-        below=F.when(F.col("with_high"), just_above(high)).otherwise(high),
-    )
+    """One row per leaf, target and clause. A leaf without a field searches both classes of fields."""
+    kind, text, target, by_class = F.col("kind"), F.col("text"), F.col("searched"), F.isnull("field")
+    targets = F.when(by_class, F.lit([TEXT_CLASS, KEYWORD_CLASS])).otherwise(F.array("field"))
+    # Every document has a token in one of these two fields.
+    targets = F.when(kind == "all", F.lit(["id", "nstdparentid"])).otherwise(targets)
+    leaves = queries.select(*SEARCH_COLUMNS, F.inline("leaves")).withColumn("searched", F.explode(targets))
+    leaves = leaves.withColumn("in_text", F.when(by_class, target == TEXT_CLASS).otherwise(is_text_field(target)))
+
+    def testing(**tests: Column) -> Column:
+        return clause(target, by_class=by_class, **tests)
+
+    typed, low, high, prefix = (F.expr(f"IF(in_text, lower({name}), {name})") for name in ("text", "low", "high", "prefix"))
+    regex = whole_token(F.concat(F.expr("IF(in_text, '(?iu)', '')"), text))
+    at_least = F.when(F.col("with_low"), low).otherwise(just_above(low))
+    below = F.when(F.col("with_high"), just_above(high)).otherwise(high)
     single = (
-        F.when(kind == "wildcard", wildcard_clause(field, typed))
-        .when(kind == "regex", clause(field, prefix=prefix, regex=whole_token(F.concat(any_case, text))))
-        .when(kind == "fuzzy", clause(field, resembles=typed))
-        .otherwise(in_range)
+        F.when(kind == "wildcard", testing(**wildcard_tests(typed)))
+        .when(kind == "regex", testing(prefix=prefix, regex=regex))
+        .when(kind == "fuzzy", testing(resembles=typed))
+        .otherwise(testing(at_least=at_least, below=below))
     )
-    exact = F.transform(F.array_distinct(terms), lambda term: clause(field, equals=term))
-    clauses = F.when(kind.isin("words", "phrase"), exact).otherwise(F.array(single))
+    terms = F.when(F.col("in_text"), words(text)).otherwise(F.array(text))
+    each_term = F.transform(F.array_distinct(terms), lambda term: testing(equals=term))
+    clauses = F.when(kind.isin("words", "phrase"), each_term).otherwise(F.array(single))
     phrase = F.when((kind == "phrase") & (F.size(terms) > 1), terms)
     return leaves.select(*SEARCH_COLUMNS, "node", "distance", phrase.alias("phrase"), F.inline(clauses))
 
@@ -65,8 +66,8 @@ def _leaf_clauses(queries: DataFrame) -> DataFrame:
 def _phrases_found(corpus: Corpus, word_matches: DataFrame, document: list[str]) -> DataFrame:
     """Check the order of the words, reading only the texts that have all words of a phrase."""
     counted = word_matches.groupBy(*document, "node", "field", "phrase", "distance").agg(F.count("*").alias("found"))
-    candidates = materialize(counted.where("found = size(array_distinct(phrase))"))
-    texts = field_values(having_keys(corpus.objects, candidates, ["docid"]), TEXT_FIELDS)
+    candidates = materialize(counted.where("found >= size(array_distinct(phrase))"))
+    texts = corpus.of_objects(having_keys(corpus.objects, candidates, ["docid"])).values(TEXT_FIELDS)
     place = ["docid", "child_pos", "field"]
     slop = phrase_slop(words("value"), F.col("phrase"), F.col("distance"))
     return candidates.join(texts.select(*place, "value"), place).where(slop.isNotNull()).select(*document, "node")

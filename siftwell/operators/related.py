@@ -84,8 +84,8 @@ def _matches(profiles: DataFrame) -> DataFrame:
     """Each distinct `query` with every distinct `offer` that holds enough of its words: `shared` of them."""
     spark = profiles.sparkSession
     misses = (F.size("asks") - terms_needed(F.col("chosen"))).alias("misses")
-    queries = profiles.select("query", "tenant", "asks", misses).where("misses >= 0").dropDuplicates(["query"])
-    offers = profiles.select("offer", "tenant", "offers").dropDuplicates(["offer"])
+    queries = profiles.select("query", "tenant", "asks", misses).where("misses >= 0").distinct()
+    offers = profiles.select("offer", "tenant", "offers").distinct()
     shards = shards_for(spark, F.col("holders"), _HOLDERS_PER_SHARD)
 
     probes = queries.withColumn("asked_bits", _signature(F.col("asks.term")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.edits import edit_distance, edit_keys, may_be_close
+from siftwell.functions.evaluation import pinned
 from siftwell.operators.ranking import top_rows
 from siftwell.operators.scaling import broadcast_if_small, materialize
 
@@ -22,7 +23,7 @@ def suggest_spellings(asked: DataFrame, vocabulary: DataFrame, limit: int) -> Da
         .where(may_be_close(word, term))
         .select(*unknown, "term", "doc_freq")
         .distinct()
-        .withColumn("edits", F.explode(F.array(edit_distance(word, term))))
+        .withColumn("edits", pinned(edit_distance(word, term)))
         .where("edits IS NOT NULL")
     )
     best = top_rows(candidates, unknown, ["edits", F.desc("doc_freq"), "term"], limit, "suggestion_rank")

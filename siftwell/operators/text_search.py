@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close
+from siftwell.functions.evaluation import pinned
 from siftwell.functions.fields import child_count
 from siftwell.functions.phrases import phrase_slop, phrase_starts
 from siftwell.functions.predicates import TokenTest
@@ -44,7 +45,7 @@ def matching_terms(objects: DataFrame, tests: Mapping[str, tuple[str, TokenTest]
 def phrase_occurrences(objects: DataFrame, fields: Sequence[str], phrase: Sequence[str]) -> DataFrame:
     """Each document and field that holds the lower-case words in a row, how often, and where first."""
     texts = field_values(objects, fields).where(mentions_all("value", phrase))
-    starts = F.explode(F.array(phrase_starts(words("value"), F.lit(list(phrase)))))
+    starts = pinned(phrase_starts(words("value"), F.lit(list(phrase))))
     found = texts.select(*KEY, "child_pos", "field", starts.alias("starts")).where("size(starts) > 0")
     return found.selectExpr(*KEY, "child_pos", "field", "size(starts) AS occurrences", "starts[0] AS first_position")
 
@@ -52,7 +53,7 @@ def phrase_occurrences(objects: DataFrame, fields: Sequence[str], phrase: Sequen
 def phrase_proximity(objects: DataFrame, field: str, phrase: Sequence[str], max_slop: int) -> DataFrame:
     """Each object that holds the lower-case words at most `max_slop` places out of order, with its least `slop`."""
     texts = field_values(objects, [field]).where(mentions_all("value", phrase))
-    slop = F.explode(F.array(phrase_slop(words("value"), F.lit(list(phrase)), F.lit(max_slop))))
+    slop = pinned(phrase_slop(words("value"), F.lit(list(phrase)), F.lit(max_slop)))
     found = texts.select(*KEY, "docid", slop.alias("slop")).where("slop IS NOT NULL")
     return found.groupBy(*KEY, "docid").agg(F.min("slop").alias("slop")).drop("docid")
 
@@ -67,7 +68,7 @@ def misspellings(objects: DataFrame, field: str, query_words: Sequence[str]) ->
 
     pairs = tokens(objects, [field]).withColumn("query_word", F.explode(F.array(*map(candidate, query_words))))
     distinct = pairs.where("query_word IS NOT NULL").select("query_word", *KEY, "docid", "term").distinct()
-    measured = distinct.withColumn("edits", F.explode(F.array(edit_distance(term, F.col("query_word")))))
+    measured = distinct.withColumn("edits", pinned(edit_distance(term, F.col("query_word"))))
     best = measured.where("edits IS NOT NULL").groupBy("query_word", *KEY, "docid").agg(
         F.min(F.struct("edits", "term")).alias("best"), F.count("*").cast("int").alias("terms")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.functions.fields import is_text_field
 from siftwell.functions.json_bodies import BODY_SCHEMA, read_body
 from siftwell.functions.text import is_filled, tenant_of
 from siftwell.operators.parsing import with_parsed
@@ -11,12 +12,6 @@ from siftwell.schema import DEFAULT_TENANT, KEY
 
 INDEXED, SUPERSEDED, CONFLICT = "indexed", "superseded", "conflict"
 
-# Names whose whole value is one token in a free-form object. `id` and `latlng` have classes of their own.
-KEYWORD_NAMES = (
-    "tag key name type tags email appid votes groups updated password parentid creatorid timestamp "
-    "identifier nstdparentid token"
-).split()
-
 _NUMBER_KINDS = ("long", "double")
 
 
@@ -36,14 +31,9 @@ def json_fields(parsed: DataFrame) -> DataFrame:
     return fields.withColumn("elements", F.filter("elements", is_filled))
 
 
-def array_sort_value(elements: Column | str) -> Column:
-    """What an array sorts by: its elements, each followed by a comma."""
-    return F.concat(F.array_join(elements, ","), F.lit(","))
-
-
 def field_class(field: Column) -> Column:
     """How a field is indexed, which depends on its whole dotted name."""
-    return F.when(field == "id", "id").when(field == "latlng", "geo").when(field.isin(KEYWORD_NAMES), "keyword").otherwise("text")
+    return F.when(field == "id", "id").when(field == "latlng", "geo").when(is_text_field(field), "text").otherwise("keyword")
 
 
 def catalog(fields: DataFrame) -> DataFrame:

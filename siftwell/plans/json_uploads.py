@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.functions.fields import list_key
 from siftwell.operators import uploads
+from siftwell.operators.calls import answer_calls
+from siftwell.operators.free_form import FreeFormCorpus
+from siftwell.operators.ranking import latest_rows
 from siftwell.operators.scaling import materialize
+from siftwell.schema import KEY
 from siftwell.sources.folders import new_work_folder
 from siftwell.sources.tables import read_table
 from siftwell.sources.upload_index import UploadIndex
@@ -22,7 +27,7 @@ def flatten_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the arrays of every sound upload into multi-valued fields, each with the value it sorts by."""
     arrays = uploads.json_fields(_parsed(spark, data_dir)).where("kind = 'array' AND size(elements) > 0")
-    return arrays.select("upload_id", "field", "elements", uploads.array_sort_value("elements").alias("sort_value"))
+    return arrays.select("upload_id", "field", "elements", list_key("elements").alias("sort_value"))
 
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +45,9 @@ def ingest_json_files(spark: SparkSession, data_dir: str, index_path: str | None
     files = new_work_folder(spark, "uploads")
     read_table(spark, data_dir, "json_uploads").write.json(files)
     return UploadIndex(spark, index_path or new_work_folder(spark, "index")).load_files(files)
+
+
+def search_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every saved call against the latest sound upload of each object, on whatever fields it has."""
+    latest = materialize(latest_rows(_parsed(spark, data_dir).where("flaw IS NULL").drop("body"), KEY, "upload_id"))
+    return answer_calls(FreeFormCorpus.of_uploads(latest), read_table(spark, data_dir, "saved_searches"), full_syntax=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.fields import newest_first, sort_value, tag_key
+from siftwell.functions.fields import list_key, newest_first, sort_value
 from siftwell.functions.text import is_filled
 from siftwell.operators import listing
 from siftwell.operators.matching import DEFAULT_PAGE_SIZE
@@ -53,7 +53,7 @@ def export_sorted_listing(
     The output is plain Parquet in a new folder. A tenant's files, taken by name, follow the ranks.
     """
     objects = read_table(spark, data_dir, "indexed_objects")
-    keyed = objects.select(*KEY, "docid", "type", sort_value("votes").alias("votes"), tag_key().alias("tag_key"))
+    keyed = objects.select(*KEY, "docid", "type", sort_value("votes").alias("votes"), list_key("tags").alias("tag_key"))
     ranked = rank_all(keyed, ["tenant"], [F.asc_nulls_first("type"), F.desc("votes"), F.desc_nulls_last("tag_key"), "docid"])
     rows = ranked.select(*KEY, "hit_rank", listing.page_number(F.col("hit_rank"), page_size).alias("page_no"), "tag_key")
     output_path = output_path or new_work_folder(spark, "listing")

@@ -153,7 +153,12 @@ def bounded_hit_totals(spark: SparkSession, data_dir: str, limit: int = 100) ->
 
 
 def answer_search_file(
-    spark: SparkSession, index_path: str, calls_path: str, output_path: str, default_tenant: str = DEFAULT_TENANT
+    spark: SparkSession,
+    index_path: str,
+    calls_path: str,
+    output_path: str,
+    default_tenant: str = DEFAULT_TENANT,
+    full_syntax: bool = False,
 ) -> DataFrame:
     """Run JSON-lines files of mixed calls against a written index, and write the table `answers`.
 
@@ -164,15 +169,19 @@ def answer_search_file(
         raise FileNotFoundError(f"There is no index in {index_path}")
     lines = materialize(read_records(spark, calls_path, "saved_searches"))
     readable = F.expr("damaged_line IS NULL AND search_id IS NOT NULL AND api IS NOT NULL")
-    answers = calls.answer_calls(index.corpus(), lines.where(readable), default_tenant)
+    answers = calls.answer_calls(index.corpus(), lines.where(readable), default_tenant, full_syntax)
     with TableSet(spark, output_path).commit() as draft:
         draft.replace("damaged_calls", lines.where(~readable))
         return draft.replace("answers", answers)
 
 
-def run_search_file(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Run all saved calls end to end through `answer_search_file`: one row each, with `total` and `ids`."""
+def run_search_file(spark: SparkSession, data_dir: str, index_path: str | None = None, with_postings: bool = False) -> DataFrame:
+    """Run all saved calls end to end through `answer_search_file`: one row each, with `total` and `ids`.
+
+    An index that has postings is searched through them. For a new index that serves only this one
+    file, writing them costs more than it saves.
+    """
     work = new_work_folder(spark, "search")
     read_table(spark, data_dir, "saved_searches").write.json(f"{work}/calls")
-    index = written_index(spark, data_dir, index_path, with_postings=True)
+    index = written_index(spark, data_dir, index_path, with_postings)
     return answer_search_file(spark, index.tables.root, f"{work}/calls", f"{work}/output")

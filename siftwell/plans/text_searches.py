@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.functions.evaluation import pinned
 from siftwell.functions.predicates import between, fits, has_any, matches
 from siftwell.functions.text import has_all_words, has_any_word
 from siftwell.operators import text_search
@@ -118,8 +119,7 @@ def search_long_documents(
 ) -> DataFrame:
     """Return one page of the prose documents in a language that have any of the words, longest first."""
     prose = spread(read_table(spark, data_dir, "documents").where(F.col("lang") == lang), "doc_id")
-    # A generated column keeps the costly test from being pushed below the repartition.
-    tested = prose.withColumn("is_hit", F.explode(F.array(has_any_word("text", words))))
+    tested = prose.withColumn("is_hit", pinned(has_any_word("text", words)))
     hits = tested.where("is_hit").select("doc_id", "source", "n_chars", F.lit(page_no * page_size).alias("depth"))
     ranked = leading_rows(sharded(hits, ["depth"], "doc_id"), ["depth"], [F.coalesce("n_chars", F.lit(0)).desc(), "doc_id"])
     return ranked.where(F.col("hit_rank") > (page_no - 1) * page_size).select("doc_id", "hit_rank", "source", "n_chars", "total")

@@ -36,14 +36,16 @@ TITLE = "properties.title"
 TEXT = "properties.text"
 NUMBER = "properties.number"
 
-# Fields whose whole value is one case-sensitive token.
-KEYWORD_FIELDS = tuple(
-    "id type appid name timestamp updated parentid creatorid votes tags email groups tag latlng nstdparentid".split()
+# A field with one of these names is a keyword field: its whole value is one case-sensitive token.
+# Any other is a text field, whose value is split into lower-case words.
+KEYWORD_NAMES = tuple(
+    "id type appid name timestamp updated parentid creatorid votes tags email groups tag latlng nstdparentid "
+    "key password identifier token".split()
 )
 
-# Fields whose value is split into lower-case words.
+# The fields of each class that objects with the columns above have. Free-form objects can have any.
+KEYWORD_FIELDS = (*(name for name in OBJECT_COLUMNS if name in KEYWORD_NAMES), "nstdparentid")
 TEXT_FIELDS = ("stored", "count", "address", "country", TITLE, TEXT, NUMBER)
-
 ALL_FIELDS = TEXT_FIELDS + KEYWORD_FIELDS
 
 # The only fields that the document of a nested child has.

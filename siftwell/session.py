@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark release checkpoints that no DataFrame uses any more, which matters for long streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every batch, and they need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.json_bodies import CONTENT_SCHEMA
+from siftwell.operators.free_form import FreeFormCorpus
 from siftwell.operators.ranking import latest_rows
 from siftwell.operators.scaling import broadcast_if_small, materialize, not_yet_in
 from siftwell.operators.uploads import INDEXED, SUPERSEDED, parse_uploads, upload_statuses
@@ -52,6 +53,9 @@ class UploadIndex:
         documents = self.objects().select(*KEY, per_document)
         return documents.select(*KEY, (F.col("place") + OWN_DOCUMENT).alias("child_pos"), F.inline("listed"))
 
+    def corpus(self) -> FreeFormCorpus:
+        return FreeFormCorpus.of_uploads(self.objects())
+
     def quarantine(self) -> DataFrame:
         """The rejected uploads: `upload_id`, `tenant`, `body` and `reason`."""
         return self.tables.read(QUARANTINE, if_missing=_QUARANTINE_SCHEMA)

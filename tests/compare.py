@@ -4,8 +4,11 @@ import inspect
 import math
 import pkgutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
+
 import siftwell.plans
 from tests.brute_force import contents, searches, writes
 
@@ -23,9 +26,16 @@ JOBS = _functions(import_module(f"siftwell.plans.{module.name}") for module in p
 BRUTE_FORCE = {name: function for name, function in _functions([contents, searches, writes]).items() if name in JOBS}
 
 
-def rows_of(frame):
-    """The rows of a DataFrame as tuples of plain Python values."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def side_by_side(function, arguments):
+    """Maps each argument to the finished future of its call. Small Spark jobs mostly wait, so they overlap well."""
+    with ThreadPoolExecutor(4) as pool:
+        return {argument: pool.submit(function, argument) for argument in arguments}
+
+
+def rows_of(result):
+    """The rows of a DataFrame or an Arrow table as tuples of plain Python values."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _split_off_floats(row):
@@ -45,9 +55,10 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_brute_force(name, result, tables):
     """New docids only have to be distinct and above all earlier ones. Returns the number of rows."""
+    result = result if isinstance(result, pa.Table) else result.toArrow()
     rows = rows_of(result)
-    if "docid" in result.columns:
-        at, highest = result.columns.index("docid"), max((o["docid"] for o in tables.indexed_objects), default=0)
+    if "docid" in result.column_names:
+        at, highest = result.column_names.index("docid"), max((o["docid"] for o in tables.indexed_objects), default=0)
         new = [row[at] for row in rows if row[at] > highest]
         assert len(new) == len(set(new))
         rows = [(*row[:at], writes.NEW_DOCID, *row[at + 1 :]) if row[at] > highest else row for row in rows]

@@ -19,6 +19,7 @@ TENANTS = ["lumovek"] * 6 + ["root", "root", "Lumovek", "a/b é", "007", ""]
 APPS = ["lumovek"] * 8 + [" lumovek", "lumovek\n", None, None, "root", "Lumovek", "a/b é", "007", "", "\t", "unknown"]
 TYPES = ["post"] * 4 + ["address"] * 4 + ["comment", "comment", "user", "user", "tag", "tag", "Post", "", " ", None]
 IDS = [f"k{number}" for number in range(330)] + ["", " ", "k1 ", "K1", "k1#0", "velora"]
+POPULAR_IDS = IDS[:30]
 NAMES = ["review", "note", "Ann Smith", "Kel", "Zed", "élan", "velora", "na", "a*b", "a\\", "", " ", None, "x\ny", "🙂"]
 TAGS = ["zubrel", "kelvari", "kel vari", "Kelvari", "ke🙂v", "ke*l", "ke%l", " zubrel", "velora", "", " ", None]
 WORDS = (
@@ -73,13 +74,13 @@ class OddRows(random.Random):
     def object(self, tenant, name):
         return {
             "id": name,
-            "type": self.choice(TYPES),
+            "type": self.choice(["user", "post"] if name in POPULAR_IDS else TYPES),
             "appid": self.choice([tenant, tenant, f" {tenant}", None]),
             "name": self.choice(NAMES),
             "timestamp": self.choice(TIMES),
             "updated": self.choice(TIMES),
-            "parentid": self.choice(["k0", None, " ", name, *self.choices(IDS, k=8)]),
-            "creatorid": self.mostly(self.choice(IDS)),
+            "parentid": self.choice(["k0", None, " ", name, *self.choices(IDS, k=4), *self.choices(POPULAR_IDS, k=6)]),
+            "creatorid": self.mostly(self.choice(POPULAR_IDS)),
             "votes": self.choice(NUMBERS),
             "tags": self.some(lambda: self.choice(TAGS), 4),
             "stored": self.choice([True, True, False, None]),
@@ -113,6 +114,7 @@ class OddRows(random.Random):
     def search(self, api):
         texts = {
             "query": [*QUERIES, *(" ".join(self.choice(["", "+", "-"]) + c for c in self.choices(CLAUSES, k=n)) for n in [1, 2, 3] * 3)],
+            "prefix": ["v", "vel", "velor", "Velo", "k", "k1", "K", "1", "n", "a*", " z", "t", "po", " ", None],
             "nested": ["VELORA", "review", "review na", "10 Ann Smith", "vel*", None],
             "nearby": [None, "*", "na", "Ann Smith", "zubrel", "vel*"],
             "similar": [self.text(), self.text(), "Note, review", "zubrel kelvari"],
