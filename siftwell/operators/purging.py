@@ -42,6 +42,6 @@ def erased_with_users(objects: DataFrame, removed: DataFrame) -> DataFrame:
 def with_descendants(objects: DataFrame, removed: DataFrame) -> DataFrame:
     """The objects with the removed keys and all below them: key, `type`, `depth` and the nearest `cause_id`."""
     marked = objects.join(broadcast_if_small(materialize(removed.withColumn("stop", F.lit(True)))), KEY, "left")
-    marked = marked.select(*KEY, "docid", "type", "parentid", F.isnotnull("stop").alias("stop"))
+    marked = materialize(marked.select(*KEY, "docid", "type", "parentid", F.isnotnull("stop").alias("stop")))
     causes = marked.where("stop").selectExpr("docid AS top", "id AS cause_id")
-    return climb(marked).join(causes, "top").join(objects, "docid").select(*KEY, "type", "depth", "cause_id")
+    return climb(marked).join(causes, "top").join(marked, "docid").select(*KEY, "type", "depth", "cause_id")

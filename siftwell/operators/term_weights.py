@@ -57,7 +57,10 @@ def with_weights(frequencies: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add `field_docs`, the documents with any token in the scope, and each term's `weight`."""
     frequencies = materialize(frequencies)
     sizes = frequencies.groupBy(*scope).agg(F.sum("leading").alias("field_docs"))
-    sized = frequencies.join(sizes, list(scope)) if scope else frequencies.withColumn("field_docs", sizes.scalar())
+    if scope:
+        sized = frequencies.join(broadcast_if_small(sizes), list(scope))
+    else:
+        sized = frequencies.withColumn("field_docs", sizes.scalar())
     return sized.drop("leading").withColumn("weight", inverse_frequency(F.col("field_docs"), F.col("doc_freq")))
 
 

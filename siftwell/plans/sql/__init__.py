@@ -1,0 +1,31 @@
+"""What the jobs return, stated a second time in DuckDB SQL, to check them on small tables.
+
+Each file is named after its job, and may use the named subqueries of `_definitions.sql`.
+`$PAGE` stands for the subquery that ranks and pages what a file calls `hits`.
+"""
+
+from importlib.resources import files
+from string import Template
+
+_LETTER_OR_DIGIT = r"[\p{L}\p{M}](?:[.:''’·][\p{L}\p{M}])*|\p{N}(?:[,;.'']\p{N})*"
+_CONSTANTS = {
+    "WORD": f"'_*(?:{_LETTER_OR_DIGIT})(?:{_LETTER_OR_DIGIT}|_)*'",
+    "FILLED": r"'[^\x00-\x20]'",
+    "OUTER_BLANKS": r"'\A[\x00-\x20]+|[\x00-\x20]+\z'",
+}
+
+
+def _text(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def stated_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    names = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql") and not name.startswith("_"))
+
+
+def statement(job: str) -> str:
+    """One SELECT over the input tables, which must be registered as views under their names."""
+    whole = Template(f"{_text('_definitions')}SELECT * FROM (\n{_text(job)})")
+    return whole.substitute(_CONSTANTS, PAGE=f"({_text('_page_of_hits')})")

@@ -1,0 +1,4 @@
+SELECT search_id, id, row_number() OVER (PARTITION BY search_id ORDER BY recency) AS hit_rank,
+    count(*) OVER (PARTITION BY search_id) AS total, docid
+FROM (SELECT DISTINCT search_id, docid FROM hits) JOIN objects USING (docid) JOIN calls USING (search_id)
+QUALIFY hit_rank > page_end - page_length AND hit_rank <= page_end

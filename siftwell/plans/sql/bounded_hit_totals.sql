@@ -1,0 +1,2 @@
+SELECT search_id, count(DISTINCT docid) AS total, count(DISTINCT docid) > 100 AS over_limit
+FROM calls LEFT JOIN term_matches USING (search_id, api) WHERE api = 'terms' GROUP BY search_id

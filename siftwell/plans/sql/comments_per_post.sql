@@ -1,0 +1,4 @@
+SELECT p.tenant, p.id, count(c.id) AS comments,
+    coalesce((list(c.id ORDER BY c.recency) FILTER (c.id IS NOT NULL))[:30], []) AS newest_ids
+FROM objects p LEFT JOIN objects c ON c.tenant = p.tenant AND c.parentid = p.id AND c.type = 'comment'
+WHERE p.type = 'post' GROUP BY p.tenant, p.id

@@ -1,0 +1,2 @@
+SELECT search_id, count(docid) AS documents
+FROM calls LEFT JOIN term_matches USING (search_id, api) WHERE api = 'count' GROUP BY search_id

@@ -1,0 +1,4 @@
+SELECT tenant, type, count(*) AS objects, sum(1 + children)::BIGINT AS documents
+FROM objects WHERE regexp_matches(type, $FILLED) GROUP BY tenant, type
+UNION ALL
+SELECT tenant, '', count(*), sum(1 + children)::BIGINT FROM objects GROUP BY tenant

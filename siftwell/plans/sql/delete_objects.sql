@@ -1,0 +1,6 @@
+WITH all_documents AS (
+    SELECT tenant, id, -1 AS child_pos, docid, type, name FROM objects
+    UNION ALL
+    SELECT tenant, id, child_pos, docid, type, child.name FROM nested
+)
+SELECT * FROM all_documents ANTI JOIN (FROM valid_changes WHERE op = 'unindex') USING (tenant, id)

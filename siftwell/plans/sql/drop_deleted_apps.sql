@@ -1,0 +1,4 @@
+SELECT tenant, deleted_at IS NOT NULL AS dropped, count(id) AS objects_before,
+    count(id) FILTER (deleted_at IS NULL) AS objects_after,
+    coalesce(sum(children) FILTER (deleted_at IS NULL), 0)::BIGINT AS children_after
+FROM apps FULL JOIN objects USING (tenant) GROUP BY tenant, deleted_at

@@ -1,0 +1,7 @@
+WITH keyed AS (SELECT *, nullif(array_to_string(filled_tags, ','), '') || ',' AS tag_key FROM objects),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY tenant ORDER BY type NULLS FIRST, coalesce(votes, 0) DESC, tag_key DESC NULLS LAST, docid
+    ) AS hit_rank FROM keyed
+)
+SELECT tenant, id, hit_rank, (hit_rank + 29) // 30 AS page_no, tag_key FROM ranked

@@ -1,0 +1,7 @@
+SELECT CASE
+        WHEN field = 'properties.text' AND term LIKE 'velo%' THEN 'properties.text:VELO*'
+        WHEN field = 'properties.title' AND term LIKE 'k_sh%l' THEN 'properties.title:K?sh*L'
+        WHEN field = 'name' AND term LIKE 'K%' THEN 'name:K*'
+        WHEN field = 'tags' AND term LIKE 'ke_v%' THEN 'tags:ke?v*'
+    END AS clause, tenant, id, list_sort(list(DISTINCT term)) AS terms
+FROM tokens WHERE clause IS NOT NULL GROUP BY ALL

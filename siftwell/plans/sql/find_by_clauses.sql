@@ -1,0 +1,16 @@
+WITH clauses AS (
+    SELECT search_id, piece, regexp_extract(piece, '^[+-]?') AS sign,
+        regexp_extract(piece, '[\p{L}.]+') AS token_field, rtrim(split_part(piece, ':', 2), '*') AS wanted,
+        count(*) FILTER (piece LIKE '+%') OVER (PARTITION BY search_id) AS required
+    FROM (
+        SELECT DISTINCT search_id, unnest(string_split(joined_pieces, ' ')) AS piece FROM calls
+        WHERE api = 'query' AND regexp_full_match(joined_pieces || ' ', '([+-]?[\p{L}.]+:[\p{L}\p{N}]+\*? )+')
+    )
+),
+hits AS (
+    SELECT search_id, docid FROM scoped_tokens JOIN clauses USING (search_id, token_field)
+    WHERE term LIKE if(is_text, lower(wanted), wanted) || if(piece LIKE '%*', '%', '')
+    GROUP BY search_id, docid, child_pos, required
+    HAVING count(DISTINCT piece) FILTER (sign = '+') = required AND NOT bool_or(sign = '-')
+)
+SELECT search_id, id, hit_rank, total FROM $PAGE

@@ -1,0 +1,6 @@
+WITH sought AS (
+    SELECT DISTINCT call_id, regexp_replace(coalesce(app, 'root'), $OUTER_BLANKS, '', 'g') AS tenant, unnest(ids) AS id
+    FROM id_lookups
+)
+SELECT call_id, id, row_number() OVER (PARTITION BY call_id ORDER BY recency) AS hit_rank, type, name
+FROM sought JOIN objects USING (tenant, id) WHERE tenant <> '' AND regexp_matches(id, $FILLED)

@@ -1,0 +1,2 @@
+WITH hits AS (SELECT * FROM term_matches WHERE api = 'terms')
+SELECT search_id, id, hit_rank, total FROM $PAGE

@@ -1,0 +1,7 @@
+WITH hits AS (
+    SELECT search_id, docid FROM plain_matches
+    UNION ALL
+    SELECT search_id, docid FROM calls JOIN objects USING (tenant)
+    WHERE api = 'query' AND joined_pieces = '*' AND (scope_type IS NULL OR scope_type = type)
+)
+SELECT search_id, id, hit_rank, total FROM $PAGE

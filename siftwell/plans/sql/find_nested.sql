@@ -1,0 +1,11 @@
+WITH bound AS (
+    SELECT search_id, split_part(joined_pieces, ' ', 1) AS head, regexp_extract(joined_pieces, ' (.*)', 1) AS rest,
+        regexp_extract_all(lower(rest), $WORD) AS rest_words
+    FROM calls WHERE api = 'nested' AND is_plain AND regexp_matches(field, $FILLED)
+),
+hits AS (
+    SELECT search_id, docid FROM scoped_tokens JOIN bound USING (search_id)
+    WHERE (token_field = field AND term = if(is_text, lower(head), head))
+        OR (rest <> '' AND if(is_text, list_contains(rest_words, term), term = rest))
+)
+SELECT search_id, id, hit_rank, total, children FROM $PAGE JOIN objects USING (docid, id)

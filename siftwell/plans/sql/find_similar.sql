@@ -1,0 +1,23 @@
+WITH samples AS (
+    SELECT search_id, tenant, field, term, count(*) AS frequency
+    FROM (
+        SELECT search_id, tenant, if(regexp_matches(field, $FILLED), field, 'name') AS field,
+            unnest(regexp_extract_all(lower(query_text), $WORD)) AS term
+        FROM calls WHERE api = 'similar'
+    ) GROUP BY ALL
+),
+frequencies AS (SELECT tenant, field, term, count(*) AS doc_freq FROM tokens GROUP BY ALL),
+sizes AS (SELECT tenant, field, count(DISTINCT (docid, child_pos)) AS field_docs FROM tokens GROUP BY ALL),
+best AS (
+    SELECT search_id, field AS token_field, term, least(25, count(*) OVER (PARTITION BY search_id)) AS chosen
+    FROM samples JOIN frequencies USING (tenant, field, term) JOIN sizes USING (tenant, field)
+    QUALIFY row_number() OVER (
+        PARTITION BY search_id ORDER BY round(frequency * (ln((field_docs + 1) / (doc_freq + 1)) + 1), 9) DESC, term
+    ) <= 25
+),
+hits AS (
+    SELECT search_id, docid FROM scoped_tokens JOIN best USING (search_id, token_field, term)
+    WHERE (id = exclude_id AND regexp_matches(exclude_id, $FILLED)) IS NOT TRUE
+    GROUP BY search_id, docid, child_pos, chosen HAVING count(*) >= chosen * 7 // 10
+)
+SELECT search_id, id, hit_rank, total FROM $PAGE

@@ -1,0 +1,6 @@
+WITH hits AS (
+    SELECT search_id, docid FROM calls JOIN objects USING (tenant)
+    WHERE api = 'tagged' AND (scope_type IS NULL OR scope_type = type)
+        AND list_count(value_list) > 0 AND list_has_all(filled_tags, value_list)
+)
+SELECT search_id, id, hit_rank, total FROM $PAGE

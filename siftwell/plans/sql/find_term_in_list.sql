@@ -1,0 +1,4 @@
+WITH hits AS (
+    SELECT * FROM scoped_tokens WHERE api = 'in_list' AND token_field = field AND list_contains(value_list, term)
+)
+SELECT search_id, id, hit_rank, total FROM $PAGE

@@ -1,0 +1,3 @@
+SELECT search_id, count(docid) AS documents, count(DISTINCT docid) AS total,
+    count(DISTINCT docid) - count(*) FILTER (child_pos = -1) AS child_only
+FROM calls LEFT JOIN plain_matches USING (search_id) WHERE api = 'query' AND is_plain GROUP BY search_id

@@ -1,0 +1,2 @@
+SELECT tenant, field, term, count(*) AS documents, count(DISTINCT docid) AS objects, min(docid) AS first_docid
+FROM tokens WHERE NOT is_text GROUP BY ALL

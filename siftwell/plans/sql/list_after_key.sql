@@ -1,0 +1,15 @@
+WITH scoped AS (
+    SELECT request_id, o.id, o.docid, if(page_size >= 1, page_size, 30) AS page_length,
+        if(descending IS FALSE, o.docid - last_key, last_key - o.docid) AS ahead,
+        count(*) OVER (PARTITION BY request_id) AS total
+    FROM page_requests r
+    JOIN objects k ON k.docid = last_key
+        AND k.tenant = nullif(regexp_replace(coalesce(app, 'root'), $OUTER_BLANKS, '', 'g'), '')
+    JOIN objects o ON o.tenant = k.tenant AND (regexp_matches(r.type, $FILLED) IS NOT TRUE OR o.type = r.type)
+    WHERE coalesce(page_no, 1) <= 1
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ahead) AS place
+    FROM scoped WHERE ahead > 0 QUALIFY place <= page_length
+)
+SELECT request_id, id, docid, place, arg_max(docid, place) OVER (PARTITION BY request_id) AS next_key, total FROM kept

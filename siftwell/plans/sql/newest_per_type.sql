@@ -1,0 +1,3 @@
+SELECT tenant, type, row_number() OVER (PARTITION BY tenant, type ORDER BY recency) AS hit_rank, id, "timestamp",
+    count(*) OVER (PARTITION BY tenant, type) AS total
+FROM objects WHERE regexp_matches(type, $FILLED) QUALIFY hit_rank <= 30

@@ -1,0 +1,7 @@
+WITH starts AS (
+    SELECT tenant, id, child_pos, field, place + 1 - list_position(['tamrin', 'na', 'koshel'], term) AS phrase_start
+    FROM occurrences WHERE field IN ('properties.title', 'properties.text') AND term IN ('tamrin', 'na', 'koshel')
+    GROUP BY ALL HAVING count(*) = 3
+)
+SELECT tenant, id, child_pos, field, count(*)::INT AS occurrences, min(phrase_start)::INT AS first_position
+FROM starts GROUP BY ALL

@@ -1,0 +1,4 @@
+WITH text_words AS (SELECT * FROM occurrences WHERE field = 'properties.text')
+SELECT tenant, id, min(greatest(a.place, b.place - 1, c.place - 2) - least(a.place, b.place - 1, c.place - 2)) AS slop
+FROM text_words a JOIN text_words b USING (tenant, id, child_pos) JOIN text_words c USING (tenant, id, child_pos)
+WHERE a.term = 'tamrin' AND b.term = 'na' AND c.term = 'koshel' GROUP BY tenant, id HAVING slop <= 4

@@ -1,0 +1,9 @@
+WITH tested AS (
+    SELECT 'year' AS range_name, tenant, id, "timestamp" AS "value",
+        "timestamp"::TEXT >= '1735689600000' AND "timestamp"::TEXT < '1767225600000' AS by_text,
+        "timestamp" >= 1735689600000 AND "timestamp" < 1767225600000 AS by_number
+    FROM objects
+    UNION ALL
+    SELECT 'votes', tenant, id, votes, votes::TEXT > '10' AND votes::TEXT <= '250', votes > 10 AND votes <= 250 FROM objects
+)
+SELECT * FROM tested WHERE by_text OR by_number

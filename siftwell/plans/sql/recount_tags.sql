@@ -1,0 +1,10 @@
+WITH carried AS (
+    SELECT tenant, tag, count(*) AS carriers FROM (SELECT DISTINCT tenant, id, unnest(filled_tags) AS tag FROM objects) GROUP BY ALL
+),
+counters AS (
+    SELECT tenant, tag, id AS tag_id, "count" AS stored_count FROM objects
+    WHERE type = 'tag' AND regexp_matches(tag, $FILLED) QUALIFY docid = max(docid) OVER (PARTITION BY tenant, tag)
+)
+SELECT tenant, tag, coalesce(carriers, 0) AS objects, tag_id, stored_count,
+    stored_count IS NOT DISTINCT FROM coalesce(carriers, 0) AS in_sync
+FROM carried FULL JOIN counters USING (tenant, tag)

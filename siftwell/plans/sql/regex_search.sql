@@ -1,0 +1,4 @@
+SELECT field, tenant, id, list_sort(list(DISTINCT term)) AS terms FROM tokens
+WHERE (field = 'properties.text' AND regexp_full_match(term, '(k[ao]sh[ae]l|brund)[a-z]{0,2}'))
+    OR (field = 'email' AND regexp_full_match(term, '(?s)[a-m][^@]*@.*[.]test'))
+GROUP BY ALL

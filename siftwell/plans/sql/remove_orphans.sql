@@ -1,0 +1,2 @@
+SELECT tenant, id, docid, type, children, (appid = tenant AND "stored") IS TRUE AS removed
+FROM objects ANTI JOIN store_objects USING (tenant, id)

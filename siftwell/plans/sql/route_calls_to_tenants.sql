@@ -1,0 +1,10 @@
+WITH incoming AS (
+    SELECT 'change' AS kind, seq, app FROM object_changes
+    UNION SELECT 'upload', upload_id, app FROM json_uploads
+    UNION SELECT 'lookup', call_id, app FROM id_lookups
+),
+routed AS (SELECT *, regexp_replace(coalesce(app, 'root'), $OUTER_BLANKS, '', 'g') AS tenant FROM incoming)
+SELECT tenant, count(*) FILTER (kind = 'change') AS changes, count(*) FILTER (kind = 'upload') AS uploads,
+    count(*) FILTER (kind = 'lookup') AS lookups, count(*) FILTER (app IS NULL) AS defaulted,
+    count(*) FILTER (app <> tenant) AS padded, tenant <> '' AND tenant IN (SELECT tenant FROM objects) AS has_index
+FROM routed GROUP BY tenant

@@ -1,0 +1,10 @@
+WITH RECURSIVE descent AS (
+    SELECT tenant, id, id AS root_id, type AS root_type, 0 AS depth FROM objects o
+    WHERE NOT EXISTS (FROM objects p WHERE p.tenant = o.tenant AND p.id = o.parentid AND regexp_matches(p.id, $FILLED))
+    UNION ALL
+    SELECT o.tenant, o.id, root_id, root_type, depth + 1
+    FROM descent d JOIN objects o ON o.tenant = d.tenant AND o.parentid = d.id AND regexp_matches(d.id, $FILLED)
+),
+hits AS (SELECT * FROM tokens WHERE field = 'properties.text' AND term IN ('velora', 'tamrin'))
+SELECT tenant, root_id, root_type, count(*) AS hits, max(depth) AS max_depth
+FROM descent SEMI JOIN hits USING (tenant, id) GROUP BY ALL

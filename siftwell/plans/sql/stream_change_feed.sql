@@ -1,0 +1 @@
+SELECT tenant, id, seq, type, name, updated, properties.text AS text, children FROM changed_objects

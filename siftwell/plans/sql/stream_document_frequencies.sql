@@ -1,0 +1,8 @@
+WITH texts AS (
+    SELECT tenant, properties.text AS text FROM changed_objects
+    UNION ALL
+    SELECT tenant, unnest(list_transform(nstd, lambda child: child.properties.text)) FROM changed_objects
+),
+numbered AS (SELECT *, row_number() OVER () AS text_no FROM texts)
+SELECT tenant, term, count(DISTINCT text_no) AS doc_freq, count(*) AS total_freq
+FROM (SELECT tenant, text_no, unnest(regexp_extract_all(lower(text), $WORD)) AS term FROM numbered) GROUP BY tenant, term

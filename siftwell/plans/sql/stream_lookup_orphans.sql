@@ -1,0 +1,9 @@
+WITH sought AS (
+    SELECT DISTINCT call_id, called_at, unnest(ids) AS id,
+        regexp_replace(coalesce(app, 'root'), $OUTER_BLANKS, '', 'g') AS tenant
+    FROM id_lookups
+),
+orphans AS (SELECT * FROM objects ANTI JOIN store_objects USING (tenant, id) WHERE appid = tenant AND "stored")
+SELECT tenant, id, count(*) AS calls, first(call_id ORDER BY called_at, call_id) AS first_call_id,
+    last(call_id ORDER BY called_at, call_id) AS last_call_id
+FROM sought JOIN orphans USING (tenant, id) WHERE tenant <> '' AND regexp_matches(id, $FILLED) GROUP BY tenant, id

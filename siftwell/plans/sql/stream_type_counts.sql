@@ -1,0 +1,2 @@
+SELECT tenant, type, count(*) AS objects, sum(1 + children)::BIGINT AS documents
+FROM changed_objects WHERE regexp_matches(type, $FILLED) GROUP BY tenant, type

@@ -1,0 +1,6 @@
+WITH prefixes AS (
+    SELECT *, left(tag, unnest(generate_series(1, length(tag)))) AS prefix
+    FROM objects WHERE type = 'tag' AND regexp_matches(tag, $FILLED)
+)
+SELECT tenant, prefix, count(*) AS total, (list(tag ORDER BY coalesce("count", 0) DESC, docid))[:10] AS completions
+FROM prefixes GROUP BY tenant, prefix

@@ -1,0 +1,2 @@
+SELECT tenant, field, term, docid, child_pos, count(*)::INT AS frequency, list(place ORDER BY place) AS positions
+FROM occurrences WHERE is_text GROUP BY ALL

@@ -1,0 +1,6 @@
+SELECT CASE
+        WHEN field = 'properties.text' AND term BETWEEN 'tamren' AND 'tamrin' THEN 'inclusive'
+        WHEN field = 'properties.text' AND term > 'velo' AND term < 'velorim' THEN 'exclusive'
+        WHEN field = 'name' AND term >= 'Z' THEN 'open'
+    END AS range_name, tenant, id, list_sort(list(DISTINCT term)) AS terms
+FROM tokens WHERE range_name IS NOT NULL GROUP BY ALL

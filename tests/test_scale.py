@@ -69,7 +69,7 @@ def test_a_much_asked_id_is_split_across_tasks(spark, odd, tmp_path, settings):
     read_table(spark, odd.path, "indexed_objects").write.parquet(f"{tmp_path}/indexed_objects.parquet")
     hot = odd.by_tenant["root"][-1]["id"]
     spark.range(20_000).select(F.col("id").alias("call_id"), F.lit([hot]).alias("ids")).write.parquet(f"{tmp_path}/id_lookups.parquet")
-    with settings(EAGER_SKEW_HANDLING):
+    with settings(EAGER_SKEW_HANDLING | NO_COALESCING):
         found = JOBS["find_by_ids"](spark, str(tmp_path))
         assert len(found.collect()) == 20_000 and "skew=true" in plan_of(found)
 
