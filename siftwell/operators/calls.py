@@ -15,7 +15,7 @@ from siftwell.operators.matching import SEARCH_COLUMNS, hits_of, in_scope, match
 from siftwell.operators.places import in_circles
 from siftwell.operators.query_strings import query_documents
 from siftwell.operators.ranking import leading_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize
+from siftwell.operators.scaling import materialize_for_join, materialize_with
 from siftwell.operators.term_weights import choose_terms, terms_needed
 from siftwell.schema import ALL_FIELDS, DEFAULT_TENANT, KEY
 
@@ -89,7 +89,7 @@ def nearby_documents(corpus: Corpus, calls: DataFrame) -> DataFrame:
     sought = F.when(wants_addresses, F.col("id")).otherwise(null_if_blank("parentid"))
     candidates = near.select(*SEARCH_COLUMNS, "text", sought.alias("id")).where("id IS NOT NULL").distinct()
     candidates = candidates.withColumns({"any_word": words("text"), "text": F.array_join(pieces("text"), " ")})
-    found = corpus.objects.join(broadcast_if_small(materialize(candidates)), KEY).where(in_scope())
+    found = corpus.objects.join(materialize_for_join(candidates), KEY).where(in_scope())
 
     carried = ("search_id", "skip", "depth", "docid", *corpus.carried)
     own_tokens = corpus.of_objects(found, carried=(*carried, "text", "any_word"), with_children=False).tokens(
@@ -111,8 +111,11 @@ def answer_calls(
     text = F.col("query_text")
     simple_text = ~is_filled(text) | (trimmed(text) == "*") | is_plain(text) | conditions.is_field_clauses(text)
     known = calls.where(F.col("api").isin(*APIS)).withColumn("simple", (F.col("api") != "query") | simple_text)
-    calls = materialize(routed(known if full_syntax else known.where("simple"), default_tenant))
-    apis, all_simple = calls.agg(F.collect_set("api"), F.count_if(~F.col("simple")) == 0).first()
+    calls, (apis, any_intricate) = materialize_with(
+        routed(known if full_syntax else known.where("simple"), default_tenant),
+        F.collect_set("api").alias("apis"),
+        F.bool_or(~F.col("simple")).alias("any_intricate"),
+    )
 
     searches = searches_of(calls.where("simple"), [api for api in _CONDITIONS if api in apis or api == "query"])
     if "similar" in apis:
@@ -120,7 +123,7 @@ def answer_calls(
     matches = matching_documents(corpus, searches)
     if "nearby" in apis:
         matches = matches.union(nearby_documents(corpus, calls))
-    if not all_simple:
+    if any_intricate:
         matches = matches.union(query_documents(corpus, calls.where("NOT simple")))
     hits = hits_of(matches, count_documents=True)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.text import tenant_of
 from siftwell.operators.documents import postings
+from siftwell.operators.joins import recent_history
 from siftwell.operators.ranking import latest_rows, sorted_slices
-from siftwell.operators.scaling import broadcast_if_small, recent_history
+from siftwell.operators.scaling import broadcast_if_small
 from siftwell.schema import DEFAULT_TENANT, KEY, OBJECT_COLUMNS, TEXT
 
 INDEX, UNINDEX = "index", "unindex"

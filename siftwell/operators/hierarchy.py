@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import null_if_blank
-from siftwell.operators.scaling import broadcast_if_small, materialize, measured_bytes
+from siftwell.operators.scaling import broadcast_if_small, materialize_with, measured_bytes
 
 _HOPS_PER_PASS = 3
 
@@ -34,8 +34,9 @@ def climb(objects: DataFrame) -> DataFrame:
     so the distance covered is multiplied by four. A pass that ends no walk proves that only cycles
     remain. The pointers are plain stored tables, which lets adaptive execution split a hot parent.
     """
-    links = materialize(_first_links(objects))
-    size, walking = links.agg(measured_bytes(links), F.count_if(~F.col("done"))).first()
+    count_walking = F.count_if(~F.col("done")).alias("walking")
+    links = _first_links(objects)
+    links, (size, walking) = materialize_with(links, measured_bytes(links), count_walking)
     finished, unfinished = links.where("done"), links.where("NOT done")
     while walking:
         onward = finished.union(unfinished).toDF("top", "next_top", "next_depth", "next_done")
@@ -43,8 +44,7 @@ def climb(objects: DataFrame) -> DataFrame:
         for _ in range(_HOPS_PER_PASS):
             hop = unfinished.join(onward, "top")
             unfinished = hop.selectExpr("docid", "next_top AS top", "depth + next_depth AS depth", "next_done AS done")
-        links = materialize(unfinished)
+        links, (still_walking,) = materialize_with(unfinished, count_walking)
         finished, unfinished = finished.union(links.where("done")), links.where("NOT done")
-        still_walking = unfinished.count()
         walking = still_walking if still_walking < walking else 0
     return finished.selectExpr("docid", "top", "CAST(depth AS int) AS depth")

@@ -1,0 +1,55 @@
+"""Joins for which Spark's default plan would shuffle too much or overload one task."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftwell.operators.scaling import broadcast_if_small, materialize_for_join, task_count
+
+
+def having_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of a large table whose key is listed. A short list spares the table its shuffle."""
+    return table.join(broadcast_if_small(keys.select(on)), on, "left_semi")
+
+
+def lacking_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of a large table whose key is not listed. A short list spares the table its shuffle."""
+    return table.join(broadcast_if_small(keys.select(on)), on, "left_anti")
+
+
+def recent_history(history: DataFrame, batch: DataFrame, number: str) -> DataFrame:
+    """The history from the batch's lowest serial number onward. Parquet statistics skip the older files."""
+    return history.where(F.col(number) >= batch.agg(F.min(number)).scalar())
+
+
+def not_yet_in(batch: DataFrame, history: DataFrame, number: str) -> DataFrame:
+    """The rows of a batch whose serial number does not occur in the history."""
+    return batch.join(recent_history(history, batch, number).select(number), number, "left_anti").select(batch.columns)
+
+
+def shards_for(spark: SparkSession, size: Column, shard_size: int) -> Column:
+    """The column `shards` for `split_join`, for a key of some size: no more than keep all tasks busy."""
+    return F.least(F.ceil(size / shard_size), F.lit(4 * task_count(spark))).cast("int").alias("shards")
+
+
+def split_join(repeated: DataFrame, divided: DataFrame, on: list[str], divide_by: str) -> DataFrame:
+    """A salted many-to-many join, which shares the work on a hot key among many tasks.
+
+    Both sides carry `shards`, the same number for the same key. One side's rows are divided among
+    the shards and the other's go to each. Adaptive execution cannot do this, as it only sees the
+    bytes that go into a join and not the pairs that come out.
+    """
+    tasks, keys = task_count(repeated.sparkSession), [*on, "shard"]
+    every_shard = repeated.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    one_shard = divided.withColumn("shard", F.pmod(F.hash(divide_by), F.col("shards")))
+    left, right = (side.drop("shards").repartition(tasks, *keys) for side in (every_shard, one_shard))
+    return left.join(right.hint("merge"), keys).drop("shard")
+
+
+def split_join_by_count(
+    repeated: DataFrame, divided: DataFrame, on: list[str], divide_by: str, shard_size: int
+) -> DataFrame:
+    """`split_join` for sides that do not know their hot keys. `divided` is read twice to find them."""
+    shards = shards_for(divided.sparkSession, F.count("*"), shard_size)
+    hot_keys = materialize_for_join(divided.groupBy(on).agg(shards).where("shards > 1"))
+    left, right = (side.join(hot_keys, on, "left").fillna({"shards": 1}) for side in (repeated, divided))
+    return split_join(left, right, on, divide_by)

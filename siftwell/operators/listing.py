@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import SORT_FIELDS, child_count, sort_text
 from siftwell.functions.text import null_if_blank, trimmed
+from siftwell.operators.joins import having_keys
 from siftwell.operators.matching import in_scope, routed
 from siftwell.operators.ranking import first_rows, rank_all
-from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize, measured_bytes, spread
+from siftwell.operators.scaling import broadcast_if_small, materialize, measured_bytes, spread
 
 
 def type_counts(objects: DataFrame, sign: Column | None = None) -> DataFrame:

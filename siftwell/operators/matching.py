@@ -17,7 +17,13 @@ from siftwell.functions.fields import is_own_document, is_text_field, newest_fir
 from siftwell.functions.text import null_if_blank, tenant_of
 from siftwell.operators.corpus import Corpus
 from siftwell.operators.ranking import leading_rows, sharded
-from siftwell.operators.scaling import broadcast_if_small, fits_broadcast, materialize, measured_bytes
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize_for_join,
+    materialize_with,
+    measured_bytes,
+)
 from siftwell.schema import ALL_FIELDS, DEFAULT_TENANT
 
 DEFAULT_PAGE_SIZE = 30
@@ -64,20 +70,22 @@ def _anchored(clauses: DataFrame) -> DataFrame:
     )
 
 
-def _summarize(clauses: DataFrame, *more: Column) -> Row:
-    """One row that says which targets, anchors and tests the clauses use.
+def _prepare(clauses: DataFrame, *more: Column) -> tuple[DataFrame, Row]:
+    """Materialize the anchored clauses, with one row that says which targets, anchors and tests they use.
 
     To bound its size, all fields outside the object columns are listed as one null target.
     """
     target = F.when(F.col("by_class") | F.col("target").isin(*ALL_FIELDS), F.col("target"))
-    return clauses.agg(
-        measured_bytes(clauses).alias("size"),
+    clauses = _anchored(clauses)
+    return materialize_with(
+        clauses,
+        measured_bytes(clauses),
         F.collect_set(F.struct("by_class", "anchor_length", target.alias("target"))).alias("probes"),
         F.min("anchor").alias("lowest_anchor"),
         F.max("anchor").alias("highest_anchor"),
         *(F.count(test).alias(test) for test in TOKEN_TESTS),
         *more,
-    ).first()
+    )
 
 
 def _token_passes(summary: Row) -> Column:
@@ -132,8 +140,7 @@ def _join(corpus: Corpus, clauses: DataFrame, summary: Row) -> DataFrame:
 
 def clause_matches(corpus: Corpus, clauses: DataFrame) -> DataFrame:
     """One row per token and clause that it meets, with the columns of both."""
-    clauses = materialize(_anchored(clauses))
-    return _join(corpus, clauses, _summarize(clauses))
+    return _join(corpus, *_prepare(clauses))
 
 
 class PreparedSearches:
@@ -142,9 +149,8 @@ class PreparedSearches:
     def __init__(self, searches: DataFrame):
         numbered = F.posexplode("condition.clauses").alias("clause_no", "clause")
         listed = searches.select(*SEARCH_COLUMNS, "condition.needed", numbered)
-        self._clauses = materialize(_anchored(listed.select(*SEARCH_COLUMNS, "needed", "clause_no", "clause.*")))
-        self._summary = _summarize(
-            self._clauses,
+        self._clauses, self._summary = _prepare(
+            listed.select(*SEARCH_COLUMNS, "needed", "clause_no", "clause.*"),
             F.expr("bool_or(forbidden OR needed > 1)").alias("needs_counting"),
             F.expr(f"bool_and(needed = 1 OR clause_no < {_BITS_IN_MASK})").alias("fits_mask"),
         )
@@ -194,4 +200,4 @@ def page_of(hits: DataFrame) -> DataFrame:
 
 def with_object_values(page: DataFrame, objects: DataFrame, *values: Column | str) -> DataFrame:
     """Fetch further values for the hits on a page, so that they need not travel through the search."""
-    return objects.select("docid", *values).join(broadcast_if_small(materialize(page)), "docid")
+    return objects.select("docid", *values).join(materialize_for_join(page), "docid")

@@ -21,7 +21,7 @@ from siftwell.functions.geo import AXES, bounding_box, chord_of, distance_of, gr
 from siftwell.functions.text import is_filled
 from siftwell.operators.places import MARGIN_KM, addresses, cell_of, cell_width, curve_order, with_cells_in_reach
 from siftwell.operators.ranking import leading_rows, sharded, sorted_slices, top_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize, task_count
+from siftwell.operators.scaling import broadcast_if_small, materialize, materialize_for_join, task_count
 from siftwell.schema import KEY
 
 _SEEKERS_PER_BLOCK = 512
@@ -59,8 +59,8 @@ def _owners(objects: DataFrame, types: list[str], radius_km: float) -> DataFrame
     sprawling = places.groupBy("docid").count().where(F.col("count") > _MOST_PLACES_TOGETHER)
     is_split = F.isnotnull("count")
     grouped = (
-        places.join(broadcast_if_small(crowded), ["tenant", "patch"], "left")
-        .join(broadcast_if_small(sprawling), "docid", "left")
+        places.join(materialize_for_join(crowded), ["tenant", "patch"], "left")
+        .join(materialize_for_join(sprawling), "docid", "left")
         .groupBy(*KEY, "type", "docid", "age", is_split.alias("split"), F.when(is_split, F.col("position")))
         .agg(F.collect_list("position").alias("places"), F.max(F.struct("crowding", "patch", "position")).alias("best"))
     )

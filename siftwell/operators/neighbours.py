@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.geo import AXES, bounding_box, chord, chord_of, distance_of, greatest_chord, least_chord
+from siftwell.operators.joins import split_join_by_count
 from siftwell.operators.places import MARGIN_KM, addresses, cell_of, cell_width, curve_order, with_cells_in_reach
 from siftwell.operators.ranking import sorted_slices
-from siftwell.operators.scaling import broadcast_if_small, materialize, shards_for, split_join
+from siftwell.operators.scaling import materialize
 from siftwell.schema import KEY
 
 _TILE_SIZE = 16
@@ -35,15 +36,9 @@ def _tiles(places: DataFrame, radius_km: float) -> DataFrame:
 def _tile_pairs(tiles: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
     """Pair each tile with every `other` tile of its tenant whose box is within the radius, `gap` away."""
     cell, reach = ["tenant", "cell"], chord_of(F.lit(radius_km))
-    shards = shards_for(tiles.sparkSession, F.count("*"), _TILES_PER_SHARD)
-    crowded = broadcast_if_small(others.groupBy(cell).agg(shards.alias("shards")).where("shards > 1"))
-
-    def with_shards(rows: DataFrame) -> DataFrame:
-        return rows.join(crowded, cell, "left").fillna({"shards": 1})
-
     searching = with_cells_in_reach(tiles, F.col("low"), F.col("high"), reach, cell_width(4 * radius_km))
     searched = others.select(*cell, F.struct("tile", "members", "weight", "low", "high").alias("other"))
-    pairs = split_join(with_shards(searching), with_shards(searched), cell, "other.tile")
+    pairs = split_join_by_count(searching, searched, cell, "other.tile", _TILES_PER_SHARD)
     gap = least_chord(F.col("low"), F.col("high"), F.col("other.low"), F.col("other.high"))
     return pairs.withColumn("gap", gap).where(F.col("gap") <= reach + MARGIN_KM)
 

@@ -10,7 +10,7 @@ from siftwell.operators.calls import with_condition
 from siftwell.operators.corpus import Corpus
 from siftwell.operators.hierarchy import climb
 from siftwell.operators.matching import matching_documents
-from siftwell.operators.scaling import broadcast_if_small, materialize
+from siftwell.operators.scaling import materialize, materialize_for_join
 from siftwell.schema import KEY
 
 
@@ -30,18 +30,18 @@ def purged_by_rules(objects: DataFrame, rules: DataFrame) -> DataFrame:
 
 def erased_with_users(objects: DataFrame, removed: DataFrame) -> DataFrame:
     """The users among the removed keys and all that they created: key, `type`, `user_id` and `children`."""
-    users = materialize(objects.where("type = 'user'").select(KEY).join(removed, KEY, "left_semi"))
+    users = objects.where("type = 'user'").select(KEY).join(removed, KEY, "left_semi")
     claims = objects.select(
         *KEY, "type", child_count().alias("children"), F.explode(F.array("id", "creatorid")).alias("user_id")
     )
-    erased = claims.join(broadcast_if_small(users.withColumnRenamed("id", "user_id")), ["tenant", "user_id"])
+    erased = claims.join(materialize_for_join(users.withColumnRenamed("id", "user_id")), ["tenant", "user_id"])
     cause = F.when(F.bool_or(F.col("user_id") == F.col("id")), F.col("id")).otherwise(F.min("user_id"))
     return erased.groupBy(*KEY, "type", "children").agg(cause.alias("user_id")).select(*KEY, "type", "user_id", "children")
 
 
 def with_descendants(objects: DataFrame, removed: DataFrame) -> DataFrame:
     """The objects with the removed keys and all below them: key, `type`, `depth` and the nearest `cause_id`."""
-    marked = objects.join(broadcast_if_small(materialize(removed.withColumn("stop", F.lit(True)))), KEY, "left")
+    marked = objects.join(materialize_for_join(removed.withColumn("stop", F.lit(True))), KEY, "left")
     marked = materialize(marked.select(*KEY, "docid", "type", "parentid", F.isnotnull("stop").alias("stop")))
     causes = marked.where("stop").selectExpr("docid AS top", "id AS cause_id")
     return climb(marked).join(causes, "top").join(marked, "docid").select(*KEY, "type", "depth", "cause_id")

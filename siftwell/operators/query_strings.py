@@ -15,9 +15,10 @@ from siftwell.functions.phrases import phrase_slop
 from siftwell.functions.query_syntax import QUERY_SCHEMA, read_query
 from siftwell.functions.text import is_filled, trimmed, words
 from siftwell.operators.corpus import Corpus
+from siftwell.operators.joins import having_keys
 from siftwell.operators.matching import SEARCH_COLUMNS, clause_matches
 from siftwell.operators.parsing import with_parsed
-from siftwell.operators.scaling import broadcast_if_small, having_keys, materialize
+from siftwell.operators.scaling import broadcast_if_small, materialize
 from siftwell.schema import TEXT_FIELDS
 
 

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.operators.scaling import materialize, task_count
+from siftwell.operators.scaling import materialize, materialize_for_join, task_count
 
 Order = Sequence[Column | str]
 
 # How many shards of one group a task merges in each step of `leading_rows`.
 _FAN_IN = 64
 
+# Lanes are hashed to tasks, and several per task even out the collisions.
+_LANES_PER_TASK = 8
+
 # The highest constant rank limit that Spark applies in every map task, before the shuffle.
 _MAP_SIDE_LIMIT = 1000
 
@@ -92,7 +95,7 @@ def rank_all(rows: DataFrame, group: list[str], order: Order, rank: str = "hit_r
     sizes = slices.groupBy(*group, "slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("slice")) - F.col("size")
     shifts = sizes.select(*group, "slice", (rows_before - F.col("first_place") + 1).alias("shift"))
-    ranked = slices.join(shifts, [*group, "slice"])
+    ranked = slices.join(materialize_for_join(shifts), [*group, "slice"])
     return ranked.select(*rows.columns, (F.col("place") + F.col("shift")).alias(rank))
 
 
@@ -102,7 +105,7 @@ def with_new_docids(rows: DataFrame, above: int, unique_by: list[str]) -> DataFr
     Each hash lane counts on its own, and the lanes interleave. The numbers depend on the rows alone,
     so a task that runs again after a lost executor hands out the same ones.
     """
-    lanes = task_count(rows.sparkSession)
+    lanes = _LANES_PER_TASK * task_count(rows.sparkSession)
     lane = F.pmod(F.xxhash64(*unique_by), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*unique_by)).cast("bigint")
     return rows.withColumn("docid", (turn - 1) * lanes + lane + (above + 1))

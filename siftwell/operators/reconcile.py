@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.scaling import having_keys
+from siftwell.operators.joins import having_keys
 from siftwell.schema import KEY, OBJECT_TYPES
 
 NOT_INDEXED, NOT_STORED, STALE = "not_indexed", "not_stored", "stale"

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import age, is_own_document, newest_first
 from siftwell.operators.documents import tokens
+from siftwell.operators.joins import shards_for, split_join, split_join_by_count
 from siftwell.operators.ranking import top_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize, shards_for, split_join, spread
+from siftwell.operators.scaling import broadcast_if_small, materialize, spread
 from siftwell.operators.term_weights import (
     CHOSEN_TERMS,
     comparable_score,
@@ -29,6 +30,7 @@ from siftwell.schema import KEY, TEXT
 
 _SIGNATURE_LANES = 4
 _HOLDERS_PER_SHARD = 2000
+_ASKERS_PER_SHARD = 200
 
 
 def _signature(terms: Column) -> Column:
@@ -92,8 +94,8 @@ def _matches(profiles: DataFrame) -> DataFrame:
     probes = probes.select("*", F.inline(F.slice("asks", 1, F.col("misses") + 1)))
     held = offers.withColumn("offered_bits", _signature(F.col("offers.term"))).select("*", F.inline("offers"))
     candidates = split_join(
-        probes.select("tenant", "term", shards.alias("shards"), "query", "misses", "asked_bits"),
-        held.select("tenant", "term", shards.alias("shards"), "offer", "offered_bits"),
+        probes.select("tenant", "term", shards, "query", "misses", "asked_bits"),
+        held.select("tenant", "term", shards, "offer", "offered_bits"),
         ["tenant", "term"],
         "offer",
     )
@@ -123,7 +125,7 @@ class RelatedObjects:
     def pairs(self) -> DataFrame:
         """Every ordered pair: `tenant`, `id`, `related_id` and `shared`."""
         answers = self.profiles.selectExpr("offer", "id AS related_id").join(self.matches, "offer")
-        paired = self.profiles.select(*KEY, "query").join(answers, "query")
+        paired = split_join_by_count(answers, self.profiles.select(*KEY, "query"), ["query"], "id", _ASKERS_PER_SHARD)
         return paired.where("id != related_id").select(*KEY, "related_id", "shared")
 
     def newest(self, limit: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choices that depend on the size of the data or of the cluster."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -23,6 +23,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """`materialize`, computing some named aggregates of bounded size in the same pass."""
+    observation = Observation()
+    kept = materialize(rows.observe(observation, *aggregates))
+    return kept, Row(**observation.get)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Repartition an input that is too small to give every core a Parquet row group.
 
@@ -34,7 +41,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def measured_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures how much memory the rows would take."""
+    """The aggregate `size`: how much memory the rows would take."""
 
     def variable_part(field: StructField) -> str | None:
         if isinstance(field.dataType, StringType):
@@ -44,7 +51,7 @@ def measured_bytes(rows: DataFrame) -> Column:
         return None
 
     parts = [f"{_BYTES_PER_VALUE * len(rows.schema)}L", *filter(None, map(variable_part, rows.schema))]
-    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)").alias("size")
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
@@ -55,47 +62,14 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int | None = None) -> Dat
     """Mark one side of a join for broadcast if its measured size allows, else for a sort-merge join.
 
     Adaptive execution splits the hot keys of the latter. Unless the size is given, measuring runs
-    the plan once, so the rows should be cheap to compute or materialized.
+    the plan once, so this is for rows that are cheap to compute.
     """
     if size_in_bytes is None:
-        size_in_bytes = rows.agg(measured_bytes(rows)).first()[0]
+        size_in_bytes = rows.agg(measured_bytes(rows)).first().size
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_in_bytes) else rows.hint("merge")
 
 
-def having_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of a large table whose key is listed. A short list spares the table its shuffle."""
-    return table.join(broadcast_if_small(keys.select(on)), on, "left_semi")
-
-
-def lacking_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of a large table whose key is not listed. A short list spares the table its shuffle."""
-    return table.join(broadcast_if_small(keys.select(on)), on, "left_anti")
-
-
-def shards_for(spark: SparkSession, size: Column, shard_size: int) -> Column:
-    """Into how many shards `split_join` should cut a key of some size: no more than keep all tasks busy."""
-    return F.least(F.ceil(size / shard_size), F.lit(4 * task_count(spark))).cast("int")
-
-
-def split_join(repeated: DataFrame, divided: DataFrame, on: list[str], divide_by: str) -> DataFrame:
-    """A many-to-many join that shares the work on a hot key among many tasks.
-
-    Both sides carry `shards`, the same number for the same key. One side's rows are divided among
-    the shards and the other's go to each. Adaptive execution cannot do this, as it only sees the
-    bytes that go into a join and not the pairs that come out.
-    """
-    tasks, keys = task_count(repeated.sparkSession), [*on, "shard"]
-    every_shard = repeated.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    one_shard = divided.withColumn("shard", F.pmod(F.hash(divide_by), F.col("shards")))
-    left, right = (side.drop("shards").repartition(tasks, *keys) for side in (every_shard, one_shard))
-    return left.join(right.hint("merge"), keys).drop("shard")
-
-
-def recent_history(history: DataFrame, batch: DataFrame, number: str) -> DataFrame:
-    """The history from the batch's lowest serial number onward. Parquet statistics skip the older files."""
-    return history.where(F.col(number) >= batch.agg(F.min(number)).scalar())
-
-
-def not_yet_in(batch: DataFrame, history: DataFrame, number: str) -> DataFrame:
-    """The rows of a batch whose serial number does not occur in the history."""
-    return batch.join(recent_history(history, batch, number).select(number), number, "left_anti").select(batch.columns)
+def materialize_for_join(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for rows that are costly to compute."""
+    kept, summary = materialize_with(rows, measured_bytes(rows))
+    return broadcast_if_small(kept, summary.size)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import filled_tags
 from siftwell.functions.text import is_filled, words
+from siftwell.operators.corpus import Corpus
+from siftwell.operators.matching import find_hits
 from siftwell.operators.ranking import latest_rows, top_lists, top_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize, spread
+from siftwell.operators.scaling import broadcast_if_small, materialize, materialize_for_join, spread
 from siftwell.schema import KEY, TEXT, TITLE
 
 _TAG = ["tenant", "tag"]
@@ -45,12 +47,14 @@ def completions(objects: DataFrame, limit: int) -> DataFrame:
     return top_lists(prefixes, ["tenant", "prefix"], most_used, limit, "tag").withColumnRenamed("first", "completions")
 
 
-def narrowing_tags(hits: DataFrame, objects: DataFrame, limit: int) -> DataFrame:
+def narrowing_tags(objects: DataFrame, searches: DataFrame, limit: int) -> DataFrame:
     """For each search, the tags that most of its hits carry: `tag`, `tag_rank` and the number of `hits`."""
-    tagged = objects.select("docid", _distinct_tags().alias("tags")).where("size(tags) > 0")
-    carried = hits.select("search_id", "docid").join(tagged, "docid").select("search_id", F.explode("tags").alias("tag"))
+    tagged = objects.where("size(tags) > 0").withColumn("distinct_tags", _distinct_tags())
+    hits = find_hits(Corpus(tagged, carried=("distinct_tags",)), searches)
+    carried = hits.select("search_id", F.explode("distinct_tags").alias("tag"))
     counted = carried.groupBy("search_id", "tag").agg(F.count("*").alias("hits"))
-    return top_rows(counted, ["search_id"], [F.desc("hits"), "tag"], limit, "tag_rank").select("search_id", "tag", "tag_rank", "hits")
+    best = top_rows(counted, ["search_id"], [F.desc("hits"), "tag"], limit, "tag_rank")
+    return best.select("search_id", "tag", "tag_rank", "hits")
 
 
 def _title_and_text_words() -> Column:
@@ -85,7 +89,7 @@ def suggest(new_posts: DataFrame, cues: DataFrame, usage: DataFrame) -> DataFram
     """
     usage = materialize(usage)
     terms = spread(new_posts, "id").select(*KEY, _title_and_text_words())
-    votes = terms.join(broadcast_if_small(materialize(cues)), "term").join(broadcast_if_small(usage), _TAG, "left_semi")
+    votes = terms.join(materialize_for_join(cues), "term").join(broadcast_if_small(usage), _TAG, "left_semi")
     per_tag = votes.groupBy(*KEY, "tag").agg(F.round(F.sum("gain"), 9).alias("gain"))
     best = per_tag.groupBy(KEY).agg(
         F.min(F.struct(-F.col("gain"), "tag"))["tag"].alias("voted"), (F.max("gain") / (F.sum("gain") + 1)).alias("part")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.text import words
 from siftwell.operators.documents import explode_positions, field_values
 from siftwell.operators.ranking import top_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize
+from siftwell.operators.scaling import broadcast_if_small, materialize, materialize_for_join
 
 CHOSEN_TERMS = 25
 
@@ -58,7 +58,7 @@ def with_weights(frequencies: DataFrame, scope: Sequence[str]) -> DataFrame:
     frequencies = materialize(frequencies)
     sizes = frequencies.groupBy(*scope).agg(F.sum("leading").alias("field_docs"))
     if scope:
-        sized = frequencies.join(broadcast_if_small(sizes), list(scope))
+        sized = frequencies.join(materialize_for_join(sizes), list(scope))
     else:
         sized = frequencies.withColumn("field_docs", sizes.scalar())
     return sized.drop("leading").withColumn("weight", inverse_frequency(F.col("field_docs"), F.col("doc_freq")))
@@ -92,6 +92,6 @@ def choose_terms(samples: DataFrame, tokens: DataFrame, key: str, scope: Sequenc
 def similar_pairs(queries: DataFrame, tokens: DataFrame, key: str, document: str, scope: Sequence[str]) -> DataFrame:
     """Each query of `choose_terms` with every document that holds enough of its words: `shared` of `chosen`."""
     terms = queries.select(key, *scope, F.size("chosen").alias("chosen"), F.explode("chosen").alias("term"))
-    held = tokens.join(broadcast_if_small(materialize(terms)), [*scope, "term"])
+    held = tokens.join(materialize_for_join(terms), [*scope, "term"])
     counted = held.groupBy(key, document, "chosen").agg(F.count("*").cast("int").alias("shared"))
     return counted.where(F.col("shared") >= terms_needed(F.col("chosen"))).select(key, document, "shared", "chosen")

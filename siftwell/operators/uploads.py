@@ -36,15 +36,22 @@ def field_class(field: Column) -> Column:
     return F.when(field == "id", "id").when(field == "latlng", "geo").when(is_text_field(field), "text").otherwise("keyword")
 
 
-def catalog(fields: DataFrame) -> DataFrame:
-    """Each tenant's fields with their class, the uploads that have them, and their values by kind."""
+def catalog(parsed: DataFrame) -> DataFrame:
+    """Each tenant's fields with their class, the uploads that have them, and their values by kind.
+
+    An upload lists its distinct field names once more, without a kind, so plain counts are enough.
+    """
+    entries = F.arrays_zip(F.concat("fields.field", F.array_distinct("fields.field")), "fields.kind")
+    listed = parsed.where("flaw IS NULL").select("tenant", "upload_id", F.inline(entries).alias("field", "kind"))
     kind = F.col("kind")
-    tests = {"strings": kind == "string", "numbers": kind.isin(*_NUMBER_KINDS), "booleans": kind == "boolean", "arrays": kind == "array"}
-    return fields.groupBy("tenant", "field").agg(
+    return listed.groupBy("tenant", "field").agg(
         field_class(F.col("field")).alias("field_class"),
-        F.count_distinct("upload_id").alias("uploads"),
+        F.count_if(kind.isNull()).alias("uploads"),
         F.min("upload_id").alias("first_upload_id"),
-        *(F.count_if(test).alias(name) for name, test in tests.items()),
+        F.count_if(kind == "string").alias("strings"),
+        F.count_if(kind.isin(*_NUMBER_KINDS)).alias("numbers"),
+        F.count_if(kind == "boolean").alias("booleans"),
+        F.count_if(kind == "array").alias("arrays"),
     )
 
 

@@ -32,7 +32,7 @@ def json_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each tenant's schema: its fields, how they are indexed and which kinds of value they hold."""
-    return uploads.catalog(uploads.json_fields(_parsed(spark, data_dir)))
+    return uploads.catalog(_parsed(spark, data_dir))
 
 
 def field_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

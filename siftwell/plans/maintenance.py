@@ -14,7 +14,8 @@ from siftwell.functions.text import tenant_name
 from siftwell.operators import purging
 from siftwell.operators.changes import INDEX, UNINDEX, last_changes, removed_keys, valid_changes
 from siftwell.operators.documents import documents
-from siftwell.operators.scaling import having_keys, materialize
+from siftwell.operators.joins import having_keys
+from siftwell.operators.scaling import materialize
 from siftwell.schema import KEY, TEXT
 from siftwell.sources.folders import new_work_folder
 from siftwell.sources.index import SearchIndex, tenant_names

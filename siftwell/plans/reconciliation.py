@@ -7,9 +7,10 @@ from siftwell.functions.fields import child_count
 from siftwell.functions.text import is_filled
 from siftwell.operators.calls import plain_searches
 from siftwell.operators.corpus import Corpus
+from siftwell.operators.joins import having_keys
 from siftwell.operators.matching import find_hits, page_of, routed, with_object_values
 from siftwell.operators.reconcile import NOT_INDEXED, NOT_STORED, STALE, belongs_in_store, drift, hydrate
-from siftwell.operators.scaling import having_keys, materialize
+from siftwell.operators.scaling import materialize
 from siftwell.plans.maintenance import object_summary, open_index
 from siftwell.schema import KEY, TEXT
 from siftwell.sources.tables import read_table, write_result

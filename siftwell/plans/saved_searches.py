@@ -12,7 +12,7 @@ from siftwell.functions.fields import child_count
 from siftwell.operators import calls, matching, query_strings
 from siftwell.operators.corpus import Corpus
 from siftwell.operators.lookups import fetch_by_ids
-from siftwell.operators.matching import PAGE_COLUMNS, find_hits, hits_of, page_of, with_object_values
+from siftwell.operators.matching import PAGE_COLUMNS, find_hits, hits_of, page_of
 from siftwell.operators.scaling import materialize
 from siftwell.plans.maintenance import written_index
 from siftwell.schema import DEFAULT_TENANT
@@ -100,8 +100,8 @@ def autocomplete_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word in one field of an object or of any of its children. Each hit has its number of `children`."""
     corpus, saved = _corpus_and_calls(spark, data_dir, "nested")
-    page = page_of(find_hits(corpus, calls.searches_of(saved, ["nested"]))).select(*PAGE_COLUMNS, "docid")
-    return with_object_values(page, corpus.objects, child_count().alias("children")).select(*PAGE_COLUMNS, "children")
+    counted = Corpus(corpus.objects.withColumn("children", child_count()), carried=(*corpus.carried, "children"))
+    return page_of(find_hits(counted, calls.searches_of(saved, ["nested"]))).select(*PAGE_COLUMNS, "children")
 
 
 def find_nearby(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from siftwell.operators import tags
 from siftwell.operators.calls import plain_searches
 from siftwell.operators.changes import INDEX, last_changes
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.matching import find_hits, routed
+from siftwell.operators.matching import routed
 from siftwell.operators.scaling import materialize
 from siftwell.schema import KEY
 from siftwell.sources.tables import read_table
@@ -25,9 +24,8 @@ def tag_prefix_table(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
 
 def search_tag_counts(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Offer for each plain saved search the tags that narrow it, with the hits that each would leave."""
-    tagged = read_table(spark, data_dir, "indexed_objects").where("size(tags) > 0")
     searches = plain_searches(routed(read_table(spark, data_dir, "saved_searches")))
-    return tags.narrowing_tags(find_hits(Corpus(tagged, carried=()), searches), tagged, limit)
+    return tags.narrowing_tags(read_table(spark, data_dir, "indexed_objects"), searches, limit)
 
 
 def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,10 @@ class Folder:
             return 0
         return len(self._files.globStatus(self._child(pattern)))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that fit a glob pattern."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern))]
+
     def last_name(self, pattern: str) -> str | None:
         """The highest name that fits a glob pattern."""
         entries = self._files.globStatus(self._child(pattern))

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from siftwell.operators import documents, places
 from siftwell.operators.changes import INDEX, newer_than
 from siftwell.operators.corpus import Corpus
+from siftwell.operators.joins import lacking_keys
 from siftwell.operators.ranking import latest_rows, with_new_docids
-from siftwell.operators.scaling import lacking_keys
 from siftwell.schema import ALL_FIELDS, KEY, OBJECT_COLUMNS, TABLE_SCHEMAS
 from siftwell.sources.table_set import Draft, TableSet
 
@@ -91,7 +91,6 @@ class SearchIndex:
         if index.tables.version == 0:
             with index.tables.commit() as draft:
                 draft.adopt(OBJECTS, objects_path, StructType.fromDDL(_SCHEMA))
-                draft.notes["adopted"] = True
         return index
 
     def objects(self) -> DataFrame:
@@ -178,7 +177,7 @@ class SearchIndex:
         return self._with_pending(self.tables.read(name), derive) if name in self.tables.names else None
 
     def _tenants_to_rewrite(self, keys: DataFrame) -> list[str] | None:
-        return None if self.tables.notes.get("adopted") else tenant_names(keys)
+        return None if self.tables.is_adopted(OBJECTS) else tenant_names(keys)
 
     def _rewrite(
         self, tenants: Sequence[str] | None, kept: DataFrame | None, added: DataFrame | None, keep_totals: bool = False
@@ -194,8 +193,6 @@ class SearchIndex:
                     draft.clear(name, tenants)
                 elif name.startswith(TOTALS_PREFIX) and not keep_totals:
                     draft.clear(name)
-            if tenants is None:
-                draft.notes["adopted"] = False
             if added is not None:
                 numbered = with_new_docids(added, top, KEY)
                 merged = numbered if kept is None else kept.unionByName(numbered, allowMissingColumns=True)

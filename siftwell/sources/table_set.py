@@ -1,7 +1,7 @@
 """Parquet tables that change together.
 
 Plain Parquet cannot replace data atomically, so nothing is overwritten here. Every write goes to a
-new folder, and a small numbered file in `_commits` then lists the folders that make up each table.
+new folder, a part, and a small numbered file in `_commits` then lists the parts of each table.
 Readers see a commit wholly or not at all, and a job that stops early leaves the tables as they were.
 """
 
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,23 @@ from pyspark.sql.types import StructType
 
 from siftwell.sources.folders import Folder
 
+# What Spark calls the folder of an empty partition value. It reads that name back as null.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def in_tenant_order(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for writing by tenant: small tenants share a task, and large ones are split."""
+    """Arrange rows for writing by tenant. Rebalancing splits a large tenant among as many tasks as it needs."""
     return rows.hint("rebalance", "tenant").sortWithinPartitions("tenant", *sort_by)
 
 
 def from_tenant_folders(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Restore the column order, and the empty tenant name, which a folder name reads back as null."""
-    return rows.selectExpr(*("coalesce(tenant, '') AS tenant" if name == "tenant" else f"`{name}`" for name in columns))
+    """Restore the order of the columns, and the empty tenant name."""
+    return rows.withColumn("tenant", F.coalesce("tenant", F.lit(""))).select(*columns)
+
+
+def _tenant_of_folder(name: str) -> str:
+    value = name.removeprefix("tenant=")
+    return "" if value == _EMPTY_NAME else unquote(value)
 
 
 class TableSet:
@@ -53,26 +62,32 @@ class TableSet:
         """A few values that are committed along with the tables."""
         return self._state["notes"]
 
+    def is_adopted(self, name: str) -> bool:
+        """Whether some rows of a table still lie outside the root."""
+        return "adopted" in self._table(name)
+
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's current rows. Others may go once no reader needs them."""
-        return [self._location(part) for part in self._parts(name)]
+        """The folders under the root that hold a table's current rows. Others may go once no reader needs them."""
+        current = []
+        for part in self._table(name).get("parts", []):
+            path = self._path(name, part)
+            if "folders" in part:
+                current += [f"{path}/{folder}" for t, folder in part["folders"].items() if t not in part["without"]]
+            else:
+                current.append(path)
+        return current
 
     def read(self, name: str, if_missing: str | None = None) -> DataFrame:
         """The rows of a table. Given a schema in `if_missing`, a table that was never written is empty."""
-        if name not in self.names:
-            if if_missing is None:
-                raise FileNotFoundError(f"There is no table {name!r} in {self.root}")
-            return self.spark.createDataFrame([], if_missing).limit(0)
-        schema = StructType.fromJson(self._state["tables"][name]["schema"])
-        flat: dict[tuple[str, ...], list[str]] = {}
-        scans = []
-        for part in self._parts(name):
-            if part["by_tenant"] or part["adopted"]:
-                scans.append(self._scan(schema, [self._location(part)], part["by_tenant"], part["without"]))
-            else:
-                flat.setdefault(tuple(part["without"]), []).append(self._location(part))
-        scans += [self._scan(schema, paths, False, without) for without, paths in flat.items()]
-        return reduce(DataFrame.union, scans)
+        table = self._table(name)
+        if not table and if_missing is None:
+            raise FileNotFoundError(f"There is no table {name!r} in {self.root}")
+        schema = StructType.fromJson(table["schema"]) if table else if_missing
+        scans = [self._scan(name, table["parts"])] if table.get("parts") else []
+        if adopted := table.get("adopted"):
+            rows = self.spark.read.schema(schema).parquet(adopted["path"]).select(schema.names)
+            scans.append(rows.where(~F.col("tenant").isin(adopted["without"])))
+        return reduce(DataFrame.union, scans) if scans else self.spark.createDataFrame([], schema).limit(0)
 
     @contextmanager
     def commit(self) -> Iterator["Draft"]:
@@ -85,17 +100,20 @@ class TableSet:
         self._commits.publish_text(f"{draft.version:012d}.json", json.dumps(draft._state))
         self._state = draft._state
 
-    def _parts(self, name: str) -> list[dict]:
-        return self._state["tables"].get(name, {}).get("parts", [])
+    def _table(self, name: str) -> dict:
+        return self._state["tables"].get(name, {})
 
-    def _location(self, part: dict) -> str:
-        return part["path"] if part["adopted"] else f"{self.root}/{part['path']}"
+    def _path(self, name: str, part: dict) -> str:
+        return f"{self.root}/{name}/part={part['id']}"
 
-    def _scan(self, schema: StructType, paths: list[str], by_tenant: bool, without: Sequence[str] = ()) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        if by_tenant or rows.columns != schema.names:
-            rows = from_tenant_folders(rows, schema.names)
-        return rows.where(~F.col("tenant").isin(list(without))) if without else rows
+    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
+        """One scan of any number of parts, in which the folders of replaced tenants are pruned."""
+        schema = StructType.fromJson(self._table(name)["schema"])
+        reader = self.spark.read.schema(StructType([*schema]).add("part", "string"))
+        rows = reader.option("basePath", f"{self.root}/{name}").parquet(*(self._path(name, part) for part in parts))
+        if replaced := [f"{part['id']}/{tenant}" for part in parts for tenant in part["without"]]:
+            rows = rows.where(~F.expr("concat(part, '/', coalesce(tenant, ''))").isin(replaced))
+        return from_tenant_folders(rows, schema.names) if "folders" in parts[0] else rows.drop("part")
 
 
 class Draft(TableSet):
@@ -108,12 +126,15 @@ class Draft(TableSet):
     def append(
         self, name: str, rows: DataFrame, by_tenant: bool = False, sort_by: Sequence[str] = (), rows_per_file: int = 0
     ) -> DataFrame:
-        """Write more rows of a table, on request one folder per tenant, and return them as written."""
-        path = f"{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
+        """Write more rows of a table and return them as written. All parts of a table agree in `by_tenant`."""
+        part = {"id": f"{self.version:06d}-{uuid.uuid4().hex[:12]}", "without": []}
+        path = self._path(name, part)
         writer = in_tenant_order(rows, sort_by).write.partitionBy("tenant") if by_tenant else rows.write
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.root}/{path}")
-        self._add_part(name, rows.schema, path, by_tenant=by_tenant)
-        return self._scan(rows.schema, [f"{self.root}/{path}"], by_tenant)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        if by_tenant:
+            part["folders"] = {_tenant_of_folder(entry): entry for entry in Folder(self.spark, path).names("tenant=*")}
+        self._declare(name, rows.schema)["parts"].append(part)
+        return self._scan(name, [part])
 
     def replace(self, name: str, rows: DataFrame, by_tenant: bool = False, sort_by: Sequence[str] = ()) -> DataFrame:
         """`append` in place of all earlier rows, from which the new ones may be derived."""
@@ -122,15 +143,16 @@ class Draft(TableSet):
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Count existing Parquet data as rows of a table, without copying it."""
-        self._add_part(name, schema, path, adopted=True)
+        self._declare(name, schema)["adopted"] = {"path": path, "without": []}
 
     def clear(self, name: str, tenants: Sequence[str] | None = None) -> None:
         """Stop reading the rows that a table holds so far, for all tenants or the given ones."""
         if tenants is None:
             self._state["tables"].pop(name, None)
-        for part in self._parts(name):
-            part["without"] = sorted({*part["without"], *tenants})
+        elif table := self._table(name):
+            for part in filter(None, [*table["parts"], table.get("adopted")]):
+                part["without"] = sorted({*part["without"], *set(tenants).intersection(part.get("folders", tenants))})
+            table["parts"] = [p for p in table["parts"] if "folders" not in p or len(p["without"]) < len(p["folders"])]
 
-    def _add_part(self, name: str, schema: StructType, path: str, by_tenant: bool = False, adopted: bool = False):
-        table = self._state["tables"].setdefault(name, {"schema": schema.jsonValue(), "parts": []})
-        table["parts"].append({"path": path, "by_tenant": by_tenant, "adopted": adopted, "without": []})
+    def _declare(self, name: str, schema: StructType) -> dict:
+        return self._state["tables"].setdefault(name, {"schema": schema.jsonValue(), "parts": []})

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.json_bodies import CONTENT_SCHEMA
 from siftwell.operators.free_form import FreeFormCorpus
+from siftwell.operators.joins import not_yet_in
 from siftwell.operators.ranking import latest_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize, not_yet_in
+from siftwell.operators.scaling import broadcast_if_small, materialize
 from siftwell.operators.uploads import INDEXED, SUPERSEDED, parse_uploads, upload_statuses
 from siftwell.schema import DEFAULT_TENANT, KEY, OWN_DOCUMENT
 from siftwell.sources.json_lines import read_records

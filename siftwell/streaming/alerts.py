@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.operators.changes import INDEX, valid_changes
 from siftwell.operators.corpus import Corpus
+from siftwell.operators.joins import not_yet_in
 from siftwell.operators.matching import PreparedSearches
-from siftwell.operators.scaling import not_yet_in
 from siftwell.sources.table_set import TableSet
 from siftwell.streaming.batches import start_batches
 

@@ -13,6 +13,7 @@ from siftwell.operators.scaling import materialize
 from siftwell.operators.term_weights import word_counts
 from siftwell.schema import TEXT
 from siftwell.sources.index import PENDING, TOTALS_PREFIX, SearchIndex
+from siftwell.sources.table_set import Draft
 from siftwell.streaming.batches import COMPACT_EVERY, start_batches
 
 
@@ -21,31 +22,45 @@ class RunningTotals:
     """Sums over the indexed objects, to which each batch adds only its own difference.
 
     `measure` aggregates objects that count with the given sign into the `keys` and `sums` columns.
-    A key is dropped when its first sum reaches zero.
+    A key is dropped when its first sum reaches zero. Totals that are `small` are written whole after
+    every batch. Of others only the difference is written, and `read` adds it up.
     """
 
     name: str
     keys: tuple[str, ...]
     sums: tuple[str, ...]
     measure: Callable[[DataFrame, Column], DataFrame]
+    small: bool = False
 
     @property
     def table(self) -> str:
         return TOTALS_PREFIX + self.name
 
-    def of(self, objects: DataFrame, sign: Column) -> DataFrame:
-        measured = self.measure(objects, sign).select(*self.keys, *self.sums).dropna(subset=list(self.keys))
-        return measured.where(" OR ".join(f"{name} != 0" for name in self.sums))
-
     def read(self, index: SearchIndex) -> DataFrame:
         """The totals as of the index's last commit. If no stream keeps them, they are computed anew."""
-        if self.table not in index.tables.names:
-            return self.of(index.objects(), F.lit(1))
-        summed = index.tables.read(self.table).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))
+        return self._added_up(self._entries(index))
+
+    def update(self, draft: Draft, index: SearchIndex, versions: DataFrame) -> None:
+        """Add the effect of some `signed_versions` to a commit of the index."""
+        difference = self._measured(versions, F.col("sign"))
+        if self.small or self.table not in draft.names:
+            draft.replace(self.table, self._added_up(self._entries(index).union(difference)))
+        else:
+            draft.append(self.table, difference.where(" OR ".join(f"{name} != 0" for name in self.sums)))
+
+    def _measured(self, objects: DataFrame, sign: Column) -> DataFrame:
+        return self.measure(objects, sign).select(*self.keys, *self.sums).dropna(subset=list(self.keys))
+
+    def _entries(self, index: SearchIndex) -> DataFrame:
+        kept = self.table in index.tables.names
+        return index.tables.read(self.table) if kept else self._measured(index.objects(), F.lit(1))
+
+    def _added_up(self, entries: DataFrame) -> DataFrame:
+        summed = entries.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))
         return summed.where(F.col(self.sums[0]) > 0)
 
 
-TYPE_COUNTS = RunningTotals("type_counts", ("tenant", "type"), ("objects", "documents"), type_counts)
+TYPE_COUNTS = RunningTotals("type_counts", ("tenant", "type"), ("objects", "documents"), type_counts, small=True)
 
 WORD_FREQUENCIES = RunningTotals(
     "word_frequencies",
@@ -62,9 +77,7 @@ def apply_batch(index: SearchIndex, changes: DataFrame, totals: Sequence[Running
     with index.tables.commit() as draft:
         index.add_pending(draft, deciding)
         for total in totals:
-            if total.table not in draft.names:
-                draft.append(total.table, total.of(index.objects(), F.lit(1)))
-            draft.append(total.table, total.of(versions, F.col("sign")))
+            total.update(draft, index, versions)
 
 
 def compact(index: SearchIndex, totals: Sequence[RunningTotals] = ()) -> None:

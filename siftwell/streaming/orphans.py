@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siftwell.operators.joins import not_yet_in
 from siftwell.operators.lookups import sought_ids
-from siftwell.operators.scaling import broadcast_if_small, materialize, not_yet_in
+from siftwell.operators.scaling import broadcast_if_small, materialize
 from siftwell.schema import KEY
 from siftwell.sources.table_set import TableSet
 from siftwell.streaming.batches import start_batches

@@ -34,6 +34,17 @@ def test_a_failed_commit_is_invisible_and_a_second_writer_is_refused(spark, tmp_
     assert tables.read("numbers").count() == TableSet(spark, tmp_path).read("numbers").count() == 3
 
 
+def test_only_the_folders_of_current_rows_stay_listed(spark, tmp_path):
+    tables = TableSet(spark, tmp_path)
+    for number, tenants in enumerate([["a/b%", "", "c"], ["a/b%", ""], ["a/b%"], ["a/b%"]]):
+        with tables.commit() as draft:
+            draft.clear("rows", tenants)
+            rows = spark.range(number, number + 1).withColumn("tenant", F.explode(F.lit(tenants)))
+            draft.append("rows", rows, by_tenant=True)
+    assert_same_rows(rows_of(tables.read("rows")), [(0, "c"), (1, ""), (3, "a/b%")])
+    assert [pq.read_table(folder)["id"].to_pylist() for folder in tables.folders("rows")] == [[0], [1], [3]]
+
+
 def test_a_rerun_completes_a_stopped_rebuild_and_nothing_earlier_survives(spark, odd, tmp_path):
     index = SearchIndex(spark, tmp_path)
     Writer(index, "idle").put([{"id": "left over", "latlng": "1,2"}])
@@ -68,7 +79,7 @@ def test_applying_a_batch_twice_gives_the_same_index(spark, odd, tmp_path, job):
     job(spark, odd.path, str(tmp_path))
     assert_matches_brute_force(job.__name__, job(spark, odd.path, str(tmp_path)), odd)
     assert files_in(odd.path) == sources
-    assert all(folder.startswith(str(tmp_path)) for folder in TableSet(spark, tmp_path).folders("objects"))
+    assert not TableSet(spark, tmp_path).is_adopted("objects")
 
 
 def test_a_second_repair_keeps_everything(spark, odd, tmp_path):
