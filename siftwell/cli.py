@@ -40,7 +40,9 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer JSON-lines files of search calls."""
-    answers = answer_search_file(spark, options.index, options.files, options.output, options.default_tenant, full_syntax=True)
+    answers = answer_search_file(
+        spark, options.index, options.files, options.output, options.default_tenant, full_syntax=True
+    )
     print(f"Answered {answers.count()} calls.")
 
 
@@ -100,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("rebuild", _rebuild, "source", "index").add_argument("--app", type=_tenant, help="rebuild only this app")
-    for reader in (command("search", _search, "index", "files", "output"), command("ingest", _ingest, "index", "files")):
+    for reader in (
+        command("search", _search, "index", "files", "output"), command("ingest", _ingest, "index", "files")
+    ):
         reader.add_argument("--default-tenant", type=_tenant, default=DEFAULT_TENANT, help="for calls that name no app")
     follow = command("follow", _follow, "index", "files")
     follow.add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")

@@ -90,7 +90,8 @@ class Hits:
             is_known_key = self.corpus.objects.where(docid == page.after).exists()
             hits = hits.where(is_known_key & (docid < page.after if page.descending else docid > page.after))
             page = replace(page, sort_by="_docid")
-        listed = hits.sparkSession.range(1).select(sort_keys(F.lit(page.sort_by or ""), F.lit(page.descending))).first()[0]
+        asked_order = sort_keys(F.lit(page.sort_by or ""), F.lit(page.descending))
+        listed = hits.sparkSession.range(1).select(asked_order).first()[0]
         keys = [(value, key.descending) for key in listed for value in self.corpus.sort_values(key.field)]
         names = [f"sort_{number}" for number in range(len(keys))]
         order = [*(F.desc(name) if descending else F.asc(name) for name, (_, descending) in zip(names, keys)), docid]
@@ -98,7 +99,8 @@ class Hits:
         keyed = hits.select("*", *(value.alias(name) for name, (value, _) in zip(names, keys)))
         found = keyed.orderBy(*order).offset(skipped).limit(page.size)
         if store is not None:
-            found = hydrate(materialize(found), store, [name for name in OBJECT_COLUMNS if name != "id"]).orderBy(*order)
+            values = [name for name in OBJECT_COLUMNS if name != "id"]
+            found = hydrate(materialize(found), store, values).orderBy(*order)
         return found.drop(*names)
 
 
@@ -129,7 +131,9 @@ class Searcher:
         return self._hits(self._documents("terms", object_type, terms=_term_entries(terms), match_all=match_all))
 
     def find_term_in_list(self, object_type: str | None, field: str | None, values: Sequence | None) -> Hits:
-        return self._hits(self._documents("in_list", object_type, field=field, value_list=list(map(_token, values or []))))
+        return self._hits(
+            self._documents("in_list", object_type, field=field, value_list=list(map(_token, values or [])))
+        )
 
     def find_prefix(self, object_type: str | None, field: str | None, prefix: str | None) -> Hits:
         return self._hits(self._documents("prefix", object_type, field=field, query_text=prefix))
@@ -145,12 +149,16 @@ class Searcher:
         """The tag objects that complete a keyword."""
         return self._hits(self._documents("tags", None, query_text=keyword))
 
-    def find_similar(self, object_type: str | None, text: str | None, field: str | None = None, exclude_id: str | None = None) -> Hits:
+    def find_similar(
+        self, object_type: str | None, text: str | None, field: str | None = None, exclude_id: str | None = None
+    ) -> Hits:
         """The objects whose field, by default the name, holds most of the best words of a sample text."""
         call = self._call("similar", object_type, field=field, query_text=text, exclude_id=exclude_id)
         return self._hits(matching_documents(self.corpus, calls.similar_searches(self.corpus, call)))
 
-    def find_nearby(self, object_type: str | None, lat: float, lng: float, radius_km: int, query: str | None = None) -> Hits:
+    def find_nearby(
+        self, object_type: str | None, lat: float, lng: float, radius_km: int, query: str | None = None
+    ) -> Hits:
         """The addresses in a circle or, for another type, their parents that match a query string."""
         call = self._call("nearby", object_type, lat=float(lat), lng=float(lng), radius_km=radius_km)
         near = self._hits(calls.nearby_documents(self.corpus, call))
@@ -200,7 +208,9 @@ class Writer:
 
     def remove_matching(self, terms: Terms | None, match_all: bool = True) -> None:
         """Remove the objects that meet the terms. Without any terms, that is all of them."""
-        rule = self._rows("purge_rules", [{"rule_id": 0, "app": self.tenant, "terms": _term_entries(terms), "match_all": match_all}])
+        rule = self._rows(
+            "purge_rules", [{"rule_id": 0, "app": self.tenant, "terms": _term_entries(terms), "match_all": match_all}]
+        )
         if self.tenant:
             own_objects = self.index.corpus().of_tenant(self.tenant).objects
             self.index.apply(deletes=materialize(purged_by_rules(own_objects, rule)))

@@ -27,7 +27,9 @@ def clause(field: Column, forbidden: Column | bool = False, by_class: Column | b
     """
     unset = F.lit(None).cast("string")
     members = (tests.get(test, unset).alias(test) for test in TOKEN_TESTS)
-    return F.struct(field.alias("target"), F.lit(by_class).alias("by_class"), F.lit(forbidden).alias("forbidden"), *members)
+    return F.struct(
+        field.alias("target"), F.lit(by_class).alias("by_class"), F.lit(forbidden).alias("forbidden"), *members
+    )
 
 
 def at_least(needed: Column, clauses: Column) -> Column:
@@ -50,7 +52,9 @@ def every_object() -> Column:
 
 
 def _plain_clauses(text: Column) -> Column:
-    in_text = F.transform(F.array_distinct(words(text)), lambda word: clause(F.lit(TEXT_CLASS), by_class=True, equals=word))
+    in_text = F.transform(
+        F.array_distinct(words(text)), lambda word: clause(F.lit(TEXT_CLASS), by_class=True, equals=word)
+    )
     return F.array_append(in_text, clause(F.lit(KEYWORD_CLASS), by_class=True, equals=F.array_join(pieces(text), " ")))
 
 

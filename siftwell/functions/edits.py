@@ -24,6 +24,13 @@ def may_be_close(left: Column, right: Column) -> Column:
     return similar_length & (F.levenshtein(left, right, 2 * MAX_EDITS) >= 0)
 
 
+def may_be_close_to(token: Column, word: str) -> Column:
+    """`may_be_close` for a constant word, first ruling out tokens with too many letters that it lacks."""
+    letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in word or " ")
+    few_foreign_letters = token.rlike(rf"\A[{letters}]*+(?:[^{letters}][{letters}]*+){{0,{MAX_EDITS}}}+\z")
+    return few_foreign_letters & may_be_close(token, F.lit(word))
+
+
 def edit_distance(left: Column, right: Column) -> Column:
     """The fewest successive edits between two words, or null if it takes more than `MAX_EDITS`."""
     plain = F.levenshtein(left, right)

@@ -13,7 +13,7 @@ from siftwell.functions.text import trimmed
 EARTH_RADIUS_KM = 6371.0087714
 AXES = ("x", "y", "z")
 
-_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def coordinate_halves(latlng: Column | str) -> tuple[Column, Column]:

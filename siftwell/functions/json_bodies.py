@@ -8,7 +8,9 @@ import json
 import re
 
 # Objects under these top-level keys are stored but not indexed.
-IGNORED_KEYS = ("settings", "datatypes", "deviceState", "deviceMetadata", "resourcePermissions", "validationConstraints")
+IGNORED_KEYS = (
+    "settings", "datatypes", "deviceState", "deviceMetadata", "resourcePermissions", "validationConstraints"
+)
 
 _FIELDS = "array<struct<field:string,kind:string,text_value:string,number_value:double,elements:array<string>>>"
 CONTENT_SCHEMA = f"fields {_FIELDS}, children array<struct<source:string,fields:{_FIELDS}>>"
@@ -75,7 +77,9 @@ def read_body(body: str | None) -> dict:
             return {"flaw": "no_id"}
         if not (nested is None or isinstance(nested, list)):
             return {"flaw": "bad_nested", **named}
-        children = [{"source": _as_text(c), "fields": _fields(c)} if isinstance(c, dict) else None for c in nested or []]
+        children = [
+            {"source": _as_text(c), "fields": _fields(c)} if isinstance(c, dict) else None for c in nested or []
+        ]
         return {**named, "fields": _fields(content), "children": children}
     except (ValueError, RecursionError):
         return {"flaw": "malformed"}

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close
+from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close_to
 from siftwell.functions.fields import field_text, field_tokens
 from siftwell.functions.patterns import whole_token, wildcard_regex
 from siftwell.functions.phrases import phrase_slop
@@ -49,7 +49,7 @@ def resembles(word: str, edits: int = MAX_EDITS) -> TokenTest:
     """A token is at most `edits` edits away from a word."""
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must lie between 0 and {MAX_EDITS}, not {edits}")
-    return lambda token: may_be_close(token, F.lit(word)) & (edit_distance(token, F.lit(word)) <= edits)
+    return lambda token: may_be_close_to(token, word) & (edit_distance(token, F.lit(word)) <= edits)
 
 
 def has_token(field: str, test: TokenTest) -> Column:

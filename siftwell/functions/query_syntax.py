@@ -6,7 +6,7 @@ as `^2` is accepted and has no effect, because results are never ordered by rele
 """
 
 import re
-from itertools import count
+from collections import deque
 
 # Leaves and groups are numbered nodes. A group follows its members, so the last is the whole query.
 QUERY_SCHEMA = (
@@ -67,7 +67,9 @@ def _regex_leaf(regex: str) -> dict:
 def _leaf(clause: re.Match) -> dict:
     term, distance = clause["term"], clause["distance"]
     if clause["phrase"] is not None:
-        return {"kind": "phrase", "text": _unescaped(clause["phrase"]), "distance": int(min(float(distance or 0), 2**30))}
+        return {
+            "kind": "phrase", "text": _unescaped(clause["phrase"]), "distance": int(min(float(distance or 0), 2**30))
+        }
     if clause["regex"] is not None:
         return _regex_leaf(clause["regex"])
     if term is None:
@@ -80,11 +82,22 @@ def _leaf(clause: re.Match) -> dict:
     if re.search(r"[*?]", re.sub(r"(?s)\\.", "", term)):
         return {"kind": "wildcard", "text": term}
     text = _unescaped(term)
-    return {"kind": "words", "text": text} if distance is None else {"kind": "fuzzy", "text": text, "distance": _edits(distance, text)}
+    return {"kind": "words", "text": text} if distance is None else {
+        "kind": "fuzzy", "text": text, "distance": _edits(distance, text)
+    }
 
 
-def _clauses(query: str) -> list[re.Match]:
-    found, at, end = [], 0, len(query.rstrip())
+def _add_occurrence(occurrences: list[str], clause: re.Match) -> None:
+    """AND makes its two neighbours required, unless they are forbidden. OR changes nothing."""
+    if clause["joiner"] and not occurrences:
+        raise ValueError(f"{clause['joiner']} has nothing before it")
+    occurrences.append(_OCCURRENCE[clause["sign"]])
+    if clause["joiner"] in ("AND", "&&"):
+        occurrences[-2:] = ["required" if kind == "optional" else kind for kind in occurrences[-2:]]
+
+
+def _clauses(query: str) -> deque[re.Match]:
+    found, at, end = deque(), 0, len(query.rstrip())
     while at < end:
         clause = _CLAUSE.match(query, at)
         if clause is None:
@@ -94,44 +107,37 @@ def _clauses(query: str) -> list[re.Match]:
     return found
 
 
-def _group(node: int, members: list[list]) -> dict:
-    if not members:
-        raise ValueError("there is nothing to search for")
-    return {"node": node, **{name: [n for occurs, n in members if occurs == name] for name in _OCCURRENCE.values()}}
-
-
 def _read(query: str) -> dict:
-    leaves, groups, numbers, enclosing = [], [], count(), []
-    members, group_field, after_bare_word = [], None, False
-    clauses = _clauses(query)
-    for clause, following in zip(clauses, [*clauses[1:], None]):
-        node, field = next(numbers), _unescaped(clause["field"]) if clause["field"] else group_field
-        leaf = None if clause["open"] or clause["close"] else _leaf(clause)
-        marked = any(clause.group("joiner", "sign", "field", "suffix")) or (following and following["joiner"])
-        is_bare_word = bool(leaf) and leaf["kind"] == "words" and not marked
-        if is_bare_word and after_bare_word:
-            # Bare words in a row are one text, which a keyword field must equal as a whole.
-            leaves[-1]["text"] += " " + leaf["text"]
-        elif clause["close"]:
-            if not enclosing:
-                raise ValueError("a parenthesis is closed but never opened")
-            inner, (members, group_field) = members, enclosing.pop()
-            groups.append(_group(members[-1][1], inner))
-        else:
-            if clause["joiner"] and not members:
-                raise ValueError(f"{clause['joiner']} has nothing before it")
-            members.append([_OCCURRENCE[clause["sign"]], node])
-            for member in members[-2:] if clause["joiner"] in ("AND", "&&") else []:
-                member[0] = "required" if member[0] == "optional" else member[0]
-            if leaf:
-                leaves.append({"node": node, "field": field, **leaf})
+    clauses, leaves, groups = _clauses(query), [], []
+
+    def numbered(nodes: list[dict], node: dict) -> int:
+        nodes.append({"node": len(leaves) + len(groups), **node})
+        return nodes[-1]["node"]
+
+    def read_group(default_field: str | None, in_parentheses: bool) -> int:
+        occurrences, members, after_bare_word = [], [], False
+        while clauses and not clauses[0]["close"]:
+            clause = clauses.popleft()
+            field = _unescaped(clause["field"]) if clause["field"] else default_field
+            leaf = {} if clause["open"] else {"field": field, **_leaf(clause)}
+            is_marked = any(clause.group("joiner", "sign", "field", "suffix")) or (clauses and clauses[0]["joiner"])
+            is_bare_word = leaf.get("kind") == "words" and not is_marked
+            if is_bare_word and after_bare_word:
+                # Bare words in a row are one text, which a keyword field must equal as a whole.
+                leaves[-1]["text"] += " " + leaf["text"]
             else:
-                enclosing.append((members, group_field))
-                members, group_field = [], field
-        after_bare_word = is_bare_word
-    if enclosing:
-        raise ValueError("a parenthesis is opened but never closed")
-    return {"leaves": leaves, "groups": [*groups, _group(next(numbers), members)]}
+                _add_occurrence(occurrences, clause)
+                members.append(numbered(leaves, leaf) if leaf else read_group(field, in_parentheses=True))
+            after_bare_word = is_bare_word
+        if in_parentheses != bool(clauses and clauses.popleft()):
+            raise ValueError("the parentheses do not pair up")
+        if not members:
+            raise ValueError("there is nothing to search for")
+        paired = list(zip(occurrences, members))
+        return numbered(groups, {kind: [m for k, m in paired if k == kind] for kind in _OCCURRENCE.values()})
+
+    read_group(None, in_parentheses=False)
+    return {"leaves": leaves, "groups": groups}
 
 
 def read_query(query: str | None) -> dict:

@@ -95,7 +95,8 @@ def nearby_documents(corpus: Corpus, calls: DataFrame) -> DataFrame:
     own_tokens = corpus.of_objects(found, carried=(*carried, "text", "any_word"), with_children=False).tokens(
         ALL_FIELDS, narrow=lambda values: values.where("text IS NOT NULL OR field = 'id'")
     )
-    fits = F.when(is_text_field(F.col("field")), F.array_contains("any_word", F.col("term"))).otherwise(F.expr("term = text"))
+    is_a_word, is_whole_text = F.array_contains("any_word", F.col("term")), F.col("term") == F.col("text")
+    fits = F.when(is_text_field(F.col("field")), is_a_word).otherwise(is_whole_text)
     return own_tokens.where(F.isnull("text") | fits).select(*carried, "child_pos")
 
 

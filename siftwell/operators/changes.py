@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.text import tenant_of
-from siftwell.operators.documents import postings
+from siftwell.functions.text import tenant_of, words
+from siftwell.operators.documents import explode_positions, field_values, postings
 from siftwell.operators.joins import recent_history
 from siftwell.operators.ranking import latest_rows, sorted_slices
 from siftwell.operators.scaling import broadcast_if_small
@@ -50,20 +50,30 @@ def signed_versions(objects: DataFrame, last: DataFrame) -> DataFrame:
     return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
 
 
-def text_postings_by_key(objects: DataFrame, *keep: str) -> DataFrame:
+def text_postings_by_key(objects: DataFrame) -> DataFrame:
     """The postings of the main text, identified by object id, which unlike the docid survives an update."""
-    return postings(objects, [TEXT], keep=[*KEY, *keep]).select(*POSTING_KEY, "positions", *keep)
+    return postings(objects, [TEXT], keep=KEY).select(*POSTING_KEY, "positions")
 
 
-def posting_differences(objects: DataFrame, last: DataFrame) -> DataFrame:
-    """The text postings that the last changes add, remove or change, with their positions afterwards."""
-    both = text_postings_by_key(signed_versions(objects, last), "sign")
-    paired = both.groupBy(POSTING_KEY).agg(
-        F.max(F.when(F.col("sign") < 0, F.col("positions"))).alias("before"),
-        F.max(F.when(F.col("sign") > 0, F.col("positions"))).alias("after"),
+def _differing(signed: DataFrame, key: list[str], value: str) -> DataFrame:
+    """The keys whose value `before` (sign -1) is not that `after` (sign 1). An absent value is null."""
+    paired = signed.groupBy(key).agg(
+        F.max(F.when(F.col("sign") < 0, F.col(value))).alias("before"),
+        F.max(F.when(F.col("sign") > 0, F.col(value))).alias("after"),
     )
+    return paired.where("before IS DISTINCT FROM after")
+
+
+def posting_differences(objects: DataFrame, last: DataFrame) -> DataFrame:
+    """The text postings that the last changes add, remove or change, with their positions afterwards.
+
+    The two texts of a document meet in one shuffle, and are only split into words if they differ.
+    """
+    document = [*KEY, "child_pos"]
+    edited = _differing(field_values(signed_versions(objects, last), [TEXT]), document, "value")
+    texts = edited.selectExpr(*document, "stack(2, -1, before, 1, after) AS (sign, text)")
+    differing = _differing(explode_positions(texts, words("text"), [*document, "sign"]), POSTING_KEY, "positions")
     action = F.when(F.isnull("before"), "add").when(F.isnull("after"), "remove").otherwise("change")
-    differing = paired.where("before IS DISTINCT FROM after")
     return differing.select(*POSTING_KEY, action.alias("action"), F.coalesce("after", F.array()).alias("positions"))
 
 

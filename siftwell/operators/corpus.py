@@ -54,7 +54,9 @@ class Corpus:
     def addresses(self) -> DataFrame:
         """Key, `parentid` and `position` of each address that has a point."""
         points = places.points(self.objects) if self.points is None else self.points
-        return points.where("type = 'address'").select("tenant", "id", "parentid", position("lat", "lng").alias("position"))
+        return points.where("type = 'address'").select(
+            "tenant", "id", "parentid", position("lat", "lng").alias("position")
+        )
 
     def of_objects(self, objects: DataFrame, **changes) -> "Corpus":
         """The same kind of corpus over a few of its objects, for which written tables are of no use."""

@@ -35,7 +35,9 @@ def field_cardinality(objects: DataFrame) -> DataFrame:
     """
     sketch = F.hll_sketch_agg(F.xxhash64("term"), _REGISTER_BITS)
     per_field = tokens(objects).groupBy("tenant", "field")
-    return per_field.agg(F.count_if("leading").alias("documents"), F.hll_sketch_estimate(sketch).alias("distinct_terms"))
+    return per_field.agg(
+        F.count_if("leading").alias("documents"), F.hll_sketch_estimate(sketch).alias("distinct_terms")
+    )
 
 
 def frequent_words(objects: DataFrame, field: str, share: float, error: float) -> DataFrame:

@@ -88,8 +88,12 @@ def explode_positions(rows: DataFrame, terms: Column, keep: Sequence[str]) -> Da
     in_order = F.expr("sort_array(arrays_zip(terms, sequence(0, size(terms) - 1)))")
     pairs = listed.select(*keep, pinned(in_order.cast("array<struct<term:string,position:int>>")).alias("pairs"))
     # Borders are the places at which a run of equal terms starts or the list ends.
-    borders = F.expr("filter(sequence(0, size(pairs)), i -> get(pairs, i).term IS DISTINCT FROM get(pairs, i - 1).term)")
-    runs = F.expr("transform(slice(borders, 2, size(borders)), (stop, n) -> slice(pairs, borders[n] + 1, stop - borders[n]))")
+    borders = F.expr(
+        "filter(sequence(0, size(pairs)), i -> get(pairs, i).term IS DISTINCT FROM get(pairs, i - 1).term)"
+    )
+    runs = F.expr(
+        "transform(slice(borders, 2, size(borders)), (stop, n) -> slice(pairs, borders[n] + 1, stop - borders[n]))"
+    )
     grouped = pairs.withColumn("borders", borders).select(*keep, F.explode(runs).alias("run"))
     return grouped.selectExpr(*keep, "run[0].term AS term", "size(run) AS frequency", "run.position AS positions")
 

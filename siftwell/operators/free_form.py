@@ -22,7 +22,9 @@ def _child_fields(child: Column) -> Column:
         "transform(map_entries(map('type', type, 'nstdparentid', id)), entry -> named_struct("
         "'field', entry.key, 'kind', 'string', 'text_value', entry.value, 'number_value', NULL, 'elements', NULL))"
     )
-    return F.concat(F.filter(child["fields"], lambda entry: ~entry["field"].isin("id", "type", "nstdparentid")), inherited)
+    return F.concat(
+        F.filter(child["fields"], lambda entry: ~entry["field"].isin("id", "type", "nstdparentid")), inherited
+    )
 
 
 class FreeFormCorpus(Corpus):
@@ -56,4 +58,6 @@ class FreeFormCorpus(Corpus):
             return [F.col("docid")]
         entry = _own_field(field)
         number = F.coalesce(entry["number_value"], F.lit(0.0))
-        return [number, F.when(entry["number_value"].isNull(), F.coalesce(entry["text_value"], list_key(entry["elements"])))]
+        return [
+            number, F.when(entry["number_value"].isNull(), F.coalesce(entry["text_value"], list_key(entry["elements"])))
+        ]

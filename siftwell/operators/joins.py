@@ -11,11 +11,6 @@ def having_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return table.join(broadcast_if_small(keys.select(on)), on, "left_semi")
 
 
-def lacking_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of a large table whose key is not listed. A short list spares the table its shuffle."""
-    return table.join(broadcast_if_small(keys.select(on)), on, "left_anti")
-
-
 def recent_history(history: DataFrame, batch: DataFrame, number: str) -> DataFrame:
     """The history from the batch's lowest serial number onward. Parquet statistics skip the older files."""
     return history.where(F.col(number) >= batch.agg(F.min(number)).scalar())

@@ -22,7 +22,9 @@ def type_counts(objects: DataFrame, sign: Column | None = None) -> DataFrame:
 def scope_counts(objects: DataFrame) -> DataFrame:
     """`type_counts` for each non-blank type, and under the type '' for each whole tenant."""
     scopes = type_counts(objects).withColumn("type", F.explode(F.array("type", F.lit("")))).where("type IS NOT NULL")
-    return scopes.groupBy("tenant", "type").agg(F.sum("objects").alias("objects"), F.sum("documents").alias("documents"))
+    return scopes.groupBy("tenant", "type").agg(
+        F.sum("objects").alias("objects"), F.sum("documents").alias("documents")
+    )
 
 
 def sort_keys(sortby: Column, descending: Column) -> Column:
@@ -85,7 +87,9 @@ def numbered_pages(objects: DataFrame, requests: DataFrame) -> DataFrame:
         order += [F.asc_nulls_first(f"up_{number}"), F.desc_nulls_last(f"down_{number}")]
 
     entries = spread(sortable, "docid").join(broadcast_if_small(listings.withColumns(slots), size), "tenant")
-    entries = entries.where(in_scope()).selectExpr("listing", "depth", "id", "docid", *(f"values[{s}] AS {s}" for s in slots))
+    entries = entries.where(in_scope()).selectExpr(
+        "listing", "depth", "id", "docid", *(f"values[{s}] AS {s}" for s in slots)
+    )
     ranked = first_rows(entries, ["listing"], [*order, "docid"]).select("listing", "id", "hit_rank")
     pages = ranked.join(broadcast_if_small(requests, size), "listing").where("hit_rank > skip AND hit_rank <= depth")
     return pages.selectExpr("request_id", "id", "hit_rank", "scope_size AS total")
@@ -99,7 +103,9 @@ def pages_after_key(objects: DataFrame, requests: DataFrame) -> DataFrame:
     requests = routed(requests.where("last_key IS NOT NULL AND (page_no IS NULL OR page_no <= 1)"))
     key = ["tenant", "last_key"]
     known_keys = having_keys(objects.selectExpr("tenant", "docid AS last_key"), requests, key)
-    requests = _with_totals(requests.join(known_keys, key), objects).withColumn("descending", F.expr("descending IS NOT FALSE"))
+    requests = _with_totals(requests.join(known_keys, key), objects).withColumn(
+        "descending", F.expr("descending IS NOT FALSE")
+    )
     requests = materialize(requests.select("request_id", *key, "scope_type", "descending", "depth", "scope_size"))
     following = (
         objects.select("tenant", "type", "id", "docid")

@@ -32,10 +32,10 @@ MAX_PAGE_NO = 1000
 SEARCH_COLUMNS = ["search_id", "tenant", "scope_type", "skip", "depth"]
 PAGE_COLUMNS = ["search_id", "id", "hit_rank", "total"]
 
-# A clause is joined on its anchor: the whole token if it asks for one, else up to three characters
-# that every fitting token starts with.
+# A clause is joined on its anchor: the whole token if it asks for one, else the start of its prefix.
+# Every length in use costs each token a lookup, so there are only a few.
 _WHOLE_TOKEN = -1
-_LONGEST_ANCHOR = 3
+_ANCHOR_LENGTHS = (8, 2, 0)
 
 _BITS_IN_MASK = 64
 
@@ -60,13 +60,12 @@ def in_scope() -> Column:
 
 
 def _anchored(clauses: DataFrame) -> DataFrame:
-    start = F.substring(F.coalesce("prefix", F.lit("")), 1, _LONGEST_ANCHOR)
-    usable = clauses.where("tenant IS NOT NULL AND target IS NOT NULL")
-    return usable.withColumns(
-        {
-            "anchor": F.coalesce("equals", start),
-            "anchor_length": F.when(F.col("equals").isNull(), F.length(start)).otherwise(_WHOLE_TOKEN),
-        }
+    prefix = F.coalesce("prefix", F.lit(""))
+    longest = F.coalesce(*(F.when(F.length(prefix) >= length, length) for length in _ANCHOR_LENGTHS))
+    return (
+        clauses.where("tenant IS NOT NULL AND target IS NOT NULL")
+        .withColumn("anchor_length", F.when(F.isnull("equals"), longest).otherwise(_WHOLE_TOKEN))
+        .withColumn("anchor", F.coalesce("equals", F.left(prefix, "anchor_length")))
     )
 
 
@@ -127,9 +126,12 @@ def _with_anchors(tokens: DataFrame, summary: Row) -> DataFrame:
     if all(anchor_length == _WHOLE_TOKEN for _, anchor_length in ways):
         tokens = tokens.where(term <= F.lit(summary.highest_anchor))
     listed = F.array(*(F.struct(F.lit(by_class), F.lit(anchor_length)) for by_class, anchor_length in ways))
-    target = F.when(~F.col("by_class"), F.col("field")).when(is_text_field(F.col("field")), TEXT_CLASS).otherwise(KEYWORD_CLASS)
-    anchor = F.when(length == _WHOLE_TOKEN, term).otherwise(F.left(term, length))
-    return tokens.select("*", F.inline(listed).alias("by_class", "anchor_length")).withColumns({"target": target, "anchor": anchor})
+    field_class = F.when(is_text_field(F.col("field")), TEXT_CLASS).otherwise(KEYWORD_CLASS)
+    return (
+        tokens.select("*", F.inline(listed).alias("by_class", "anchor_length"))
+        .withColumn("target", F.when(F.col("by_class"), field_class).otherwise(F.col("field")))
+        .withColumn("anchor", F.when(length == _WHOLE_TOKEN, term).otherwise(F.left(term, length)))
+    )
 
 
 def _join(corpus: Corpus, clauses: DataFrame, summary: Row) -> DataFrame:
@@ -166,7 +168,9 @@ class PreparedSearches:
             return matches.select(document)
         # Several tokens can meet one clause. A bit per clause counts it once without a further shuffle.
         met = "bit_count(bit_or(shiftleft(1L, clause_no)))" if self._summary.fits_mask else "count(DISTINCT clause_no)"
-        counted = matches.groupBy(*document, "needed").agg(F.expr(met).alias("met"), F.bool_or("forbidden").alias("barred"))
+        counted = matches.groupBy(*document, "needed").agg(
+            F.expr(met).alias("met"), F.bool_or("forbidden").alias("barred")
+        )
         return counted.where("met >= needed AND NOT barred").select(document)
 
 
@@ -185,7 +189,9 @@ def hits_of(matches: DataFrame, count_documents: bool = False) -> DataFrame:
     hit = [column for column in matches.columns if column != "child_pos"]
     if not count_documents:
         return matches.select(hit).distinct()
-    return matches.distinct().groupBy(hit).agg(F.count("*").alias("documents"), F.bool_or(is_own_document()).alias("own"))
+    return matches.distinct().groupBy(hit).agg(
+        F.count("*").alias("documents"), F.bool_or(is_own_document()).alias("own")
+    )
 
 
 def find_hits(corpus: Corpus, searches: DataFrame, count_documents: bool = False) -> DataFrame:

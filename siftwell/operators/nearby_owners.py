@@ -55,7 +55,9 @@ def _owners(objects: DataFrame, types: list[str], radius_km: float) -> DataFrame
     candidates = objects.where(F.col("type").isin(types)).select(*KEY, "type", "docid", age().alias("age"))
     patch = cell_of(F.col("position"), cell_width(radius_km / 2))
     places = materialize(located.distinct().join(candidates, KEY).withColumn("patch", patch))
-    crowded = places.groupBy("tenant", "patch").agg(F.count("*").alias("crowding")).where(F.col("crowding") >= _CROWDED_FROM)
+    crowded = places.groupBy("tenant", "patch").agg(F.count("*").alias("crowding")).where(
+        F.col("crowding") >= _CROWDED_FROM
+    )
     sprawling = places.groupBy("docid").count().where(F.col("count") > _MOST_PLACES_TOGETHER)
     is_split = F.isnotnull("count")
     grouped = (
@@ -85,15 +87,16 @@ def _in_crowds(targets: DataFrame, limit: int) -> DataFrame:
 def _visits(seekers: DataFrame, targets: DataFrame, target_places: DataFrame, radius_km: float) -> DataFrame:
     """Each block with every `pile` of target places (a cell and a crowd) in its reach.
 
-    A pile is `covered` if every seeker of the block is near every member of its crowd.
+    A pile is `covered` if every seeker of the block is near every target at home in its crowd's
+    patch. That must include the newest, as they fill the page in the crowd's stead.
     """
     reach, place = chord_of(F.lit(radius_km)), F.col("position")
     homes = seekers.groupBy(_BLOCK).agg(*bounding_box(F.col("home")))
     searching = seekers.select(*_BLOCK, F.explode("places").alias("position"))
-    cells = with_cells_in_reach(searching, place, place, reach, cell_width(4 * radius_km)).select(*_BLOCK, "cell").distinct()
+    cells = with_cells_in_reach(searching, place, place, reach, cell_width(4 * radius_km)).drop("position").distinct()
     piles = target_places.groupBy("tenant", "pile").count().select("*", "pile.*")
-    crowds = targets.where("crowd IS NOT NULL").groupBy("tenant", "crowd")
-    crowds = crowds.agg(F.count("*").alias("members"), F.struct(*bounding_box(F.col("home"))).alias("box"))
+    crowds = targets.where("patch IS NOT NULL").groupBy("tenant", F.col("patch").alias("crowd"))
+    crowds = crowds.agg(F.count("crowd").alias("members"), F.struct(*bounding_box(F.col("home"))).alias("box"))
     farthest = greatest_chord(F.col("low"), F.col("high"), F.col("box.low"), F.col("box.high"))
     covered = F.isnotnull("crowd") & ~F.col("split") & (farthest < reach - MARGIN_KM)
     visits = cells.join(homes, _BLOCK).join(piles.join(crowds, ["tenant", "crowd"], "left"), ["tenant", "cell"])
@@ -125,8 +128,11 @@ def _meeting(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             rank = counted.cumsum(axis=1, dtype=np.int32)
             rows, columns = np.nonzero(near & (loose | (rank <= limit)))
             weights = np.where(loose[columns], 1, np.where(rank[rows, columns] == 1, counted.sum(axis=1)[rows], 0))
-            seeker, target = part.select([*KEY, "covered"]).take(rows), targets.select(["id", "age", "docid"]).take(columns)
-            pages.append(pa.table([*seeker.columns, *target.columns, chords[rows, columns], weights], list(_PAGE_TYPES)))
+            seeker = part.select([*KEY, "covered"]).take(rows)
+            target = targets.select(["id", "age", "docid"]).take(columns)
+            pages.append(
+                pa.table([*seeker.columns, *target.columns, chords[rows, columns], weights], list(_PAGE_TYPES))
+            )
         return pa.concat_tables(pages).combine_chunks()
 
     return meet
@@ -145,8 +151,12 @@ def newest_nearby(objects: DataFrame, seeker_type: str, target_type: str, radius
     visits = _visits(seekers, targets, target_places, radius_km)
     visits = materialize(visits.withColumn("shards", F.ceil(to_meet / _PLACES_PER_SHARD).cast("int")))
 
-    whole_crowds = visits.select(*_BLOCK, "shards", "crowd", F.when(F.col("covered"), F.col("members")).alias("members"))
-    blocks = whole_crowds.distinct().groupBy(*_BLOCK, "shards").agg(F.coalesce(F.sum("members"), F.lit(0)).alias("covered"))
+    whole_crowds = visits.select(
+        *_BLOCK, "shards", "crowd", F.when(F.col("covered"), F.col("members")).alias("members")
+    )
+    blocks = whole_crowds.distinct().groupBy(*_BLOCK, "shards").agg(
+        F.coalesce(F.sum("members"), F.lit(0)).alias("covered")
+    )
     seeker_side = seekers.join(blocks, _BLOCK).withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
     seeker_side = seeker_side.select(*_MEETING, "id", "places", "covered", chord_of(F.lit(radius_km)).alias("reach"))
     met = broadcast_if_small(visits.where("NOT covered").select(*_BLOCK, "pile", "shards"))

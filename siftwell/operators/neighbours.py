@@ -59,16 +59,16 @@ def count_neighbours(objects: DataFrame, radius_km: float) -> DataFrame:
     # A pair that is counted at once stays one row, with no `site`.
     opened = pairs.withColumn("site", F.explode_outer(F.when(~F.col("at_once"), F.col("members"))))
     opened = opened.withColumn("partner", F.explode_outer(F.when(~F.col("at_once"), F.col("other.members"))))
+    is_itself = F.expr(" AND ".join(f"site.position.{axis} = partner.position.{axis}" for axis in AXES))
     measured = opened.select(
         "tenant",
         "tile",
         "site.position.*",
-        F.coalesce("partner.weight", "other.weight").alias("weight"),
+        F.coalesce(F.col("partner.weight") - is_itself.cast("int"), "other.weight").alias("others"),
         chord(F.col("site.position"), F.col("partner.position")).alias("chord"),
     ).where(F.isnull("chord") | (F.col("chord") <= reach))
-    others = F.col("weight") - F.when(F.col("chord") == 0, 1).otherwise(0)
     summed = measured.groupBy("tenant", "tile", *AXES).agg(
-        F.sum(others).alias("neighbours"), F.min(F.when(others > 0, F.col("chord"))).alias("nearest")
+        F.sum("others").alias("neighbours"), F.min(F.when(F.col("others") > 0, F.col("chord"))).alias("nearest")
     )
     for_whole_tile = F.sum(F.when(F.isnull("x"), F.col("neighbours")).otherwise(0)).over(Window.partitionBy("tile"))
     per_site = summed.select(

@@ -24,7 +24,9 @@ def purged_by_rules(objects: DataFrame, rules: DataFrame) -> DataFrame:
     )
     by_terms = conditions.meets_terms(F.col("terms"), F.col("match_all"))
     condition = F.when(F.array_size("terms") > 0, by_terms).otherwise(conditions.every_object())
-    matches = matching_documents(Corpus(objects, carried=tuple(KEY), with_children=False), with_condition(calls, condition))
+    matches = matching_documents(
+        Corpus(objects, carried=tuple(KEY), with_children=False), with_condition(calls, condition)
+    )
     return matches.groupBy(*KEY, "docid").agg(F.min("search_id").alias("rule_id")).drop("docid")
 
 
@@ -36,7 +38,9 @@ def erased_with_users(objects: DataFrame, removed: DataFrame) -> DataFrame:
     )
     erased = claims.join(materialize_for_join(users.withColumnRenamed("id", "user_id")), ["tenant", "user_id"])
     cause = F.when(F.bool_or(F.col("user_id") == F.col("id")), F.col("id")).otherwise(F.min("user_id"))
-    return erased.groupBy(*KEY, "type", "children").agg(cause.alias("user_id")).select(*KEY, "type", "user_id", "children")
+    return erased.groupBy(*KEY, "type", "children").agg(cause.alias("user_id")).select(
+        *KEY, "type", "user_id", "children"
+    )
 
 
 def with_descendants(objects: DataFrame, removed: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def _leaf_clauses(queries: DataFrame) -> DataFrame:
     def testing(**tests: Column) -> Column:
         return clause(target, by_class=by_class, **tests)
 
-    typed, low, high, prefix = (F.expr(f"IF(in_text, lower({name}), {name})") for name in ("text", "low", "high", "prefix"))
+    typed, low, high, prefix = (
+        F.expr(f"IF(in_text, lower({name}), {name})") for name in ("text", "low", "high", "prefix")
+    )
     regex = whole_token(F.concat(F.expr("IF(in_text, '(?iu)', '')"), text))
     at_least = F.when(F.col("with_low"), low).otherwise(just_above(low))
     below = F.when(F.col("with_high"), just_above(high)).otherwise(high)

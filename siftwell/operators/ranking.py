@@ -86,7 +86,9 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     Slice borders come from a sample, so the result is materialized to fix them for all its readers.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    return materialize(
+        in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
 
 
 def rank_all(rows: DataFrame, group: list[str], order: Order, rank: str = "hit_rank") -> DataFrame:

@@ -79,7 +79,9 @@ def _profiles(objects: DataFrame, object_type: str) -> DataFrame:
     lists = ranked.select(
         *member, F.size(best).alias("chosen"), shareable(best).alias("asks"), shareable(F.col("words")).alias("offers")
     )
-    return lists.withColumns({"query": _digest("tenant", "chosen", "asks.term"), "offer": _digest("tenant", "offers.term")})
+    return lists.withColumns(
+        {"query": _digest("tenant", "chosen", "asks.term"), "offer": _digest("tenant", "offers.term")}
+    )
 
 
 def _matches(profiles: DataFrame) -> DataFrame:

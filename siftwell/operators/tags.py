@@ -29,12 +29,15 @@ def _tag_objects(objects: DataFrame) -> DataFrame:
 
 def tag_usage(objects: DataFrame) -> DataFrame:
     """Per tenant and tag, the number of `objects` that carry it."""
-    return objects.select("tenant", F.explode(_distinct_tags()).alias("tag")).groupBy(_TAG).agg(F.count("*").alias("objects"))
+    carried = objects.select("tenant", F.explode(_distinct_tags()).alias("tag"))
+    return carried.groupBy(_TAG).agg(F.count("*").alias("objects"))
 
 
 def check_tag_counters(objects: DataFrame) -> DataFrame:
     """Each tag's true usage next to the counter of its newest tag object, and whether they agree."""
-    counters = latest_rows(_tag_objects(objects), _TAG, "docid").selectExpr(*_TAG, "id AS tag_id", "count AS stored_count")
+    counters = latest_rows(_tag_objects(objects), _TAG, "docid").selectExpr(
+        *_TAG, "id AS tag_id", "count AS stored_count"
+    )
     paired = tag_usage(objects).join(counters, _TAG, "full").fillna({"objects": 0})
     return paired.withColumn("in_sync", F.col("stored_count").eqNullSafe(F.col("objects")))
 
@@ -78,7 +81,8 @@ def fit_tag_cues(posts: DataFrame) -> DataFrame:
     per_word = together.where("tag IS NULL").selectExpr("term", "count AS posts")
     gain = (F.col("count") - 1) / (F.col("posts") + _DOUBT) - F.col("share")
     cues = together.join(per_word, "term").join(broadcast_if_small(shares), "tag")
-    return cues.where(gain >= F.greatest(F.lit(_LEAST_GAIN), F.col("share") / 2)).select("term", "tag", gain.alias("gain"))
+    least_gain = F.greatest(F.lit(_LEAST_GAIN), F.col("share") / 2)
+    return cues.where(gain >= least_gain).select("term", "tag", gain.alias("gain"))
 
 
 def suggest(new_posts: DataFrame, cues: DataFrame, usage: DataFrame) -> DataFrame:
@@ -92,7 +96,8 @@ def suggest(new_posts: DataFrame, cues: DataFrame, usage: DataFrame) -> DataFram
     votes = terms.join(materialize_for_join(cues), "term").join(broadcast_if_small(usage), _TAG, "left_semi")
     per_tag = votes.groupBy(*KEY, "tag").agg(F.round(F.sum("gain"), 9).alias("gain"))
     best = per_tag.groupBy(KEY).agg(
-        F.min(F.struct(-F.col("gain"), "tag"))["tag"].alias("voted"), (F.max("gain") / (F.sum("gain") + 1)).alias("part")
+        F.min(F.struct(-F.col("gain"), "tag"))["tag"].alias("voted"),
+        (F.max("gain") / (F.sum("gain") + 1)).alias("part"),
     )
     most_used = top_rows(usage, ["tenant"], [F.desc("objects"), "tag"], 1).select(_TAG)
     judged = new_posts.select(KEY).join(best, KEY, "left").join(most_used, "tenant", "left")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.edits import MAX_EDITS, edit_distance, may_be_close
+from siftwell.functions.edits import edit_distance, may_be_close_to
 from siftwell.functions.evaluation import pinned
 from siftwell.functions.fields import child_count
 from siftwell.functions.phrases import phrase_slop, phrase_starts
@@ -61,12 +61,8 @@ def phrase_proximity(objects: DataFrame, field: str, phrase: Sequence[str], max_
 def misspellings(objects: DataFrame, field: str, query_words: Sequence[str]) -> DataFrame:
     """For each word and object with a token within two edits: `edits`, `best_term` and the number of `terms`."""
     term = F.col("term")
-
-    def candidate(word: str) -> Column:
-        few_foreign_letters = F.length(F.translate(term, word, "")) <= MAX_EDITS
-        return F.when(few_foreign_letters & may_be_close(term, F.lit(word)), word)
-
-    pairs = tokens(objects, [field]).withColumn("query_word", F.explode(F.array(*map(candidate, query_words))))
+    candidates = F.array(*(F.when(may_be_close_to(term, word), word) for word in query_words))
+    pairs = tokens(objects, [field]).withColumn("query_word", F.explode(candidates))
     distinct = pairs.where("query_word IS NOT NULL").select("query_word", *KEY, "docid", "term").distinct()
     measured = distinct.withColumn("edits", pinned(edit_distance(term, F.col("query_word"))))
     best = measured.where("edits IS NOT NULL").groupBy("query_word", *KEY, "docid").agg(

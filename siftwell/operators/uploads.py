@@ -7,7 +7,7 @@ from siftwell.functions.fields import is_text_field
 from siftwell.functions.json_bodies import BODY_SCHEMA, read_body
 from siftwell.functions.text import is_filled, tenant_of
 from siftwell.operators.parsing import with_parsed
-from siftwell.operators.scaling import broadcast_if_small, materialize, spread
+from siftwell.operators.scaling import materialize, materialize_for_join, spread
 from siftwell.schema import DEFAULT_TENANT, KEY
 
 INDEXED, SUPERSEDED, CONFLICT = "indexed", "superseded", "conflict"
@@ -33,7 +33,8 @@ def json_fields(parsed: DataFrame) -> DataFrame:
 
 def field_class(field: Column) -> Column:
     """How a field is indexed, which depends on its whole dotted name."""
-    return F.when(field == "id", "id").when(field == "latlng", "geo").when(is_text_field(field), "text").otherwise("keyword")
+    special = F.when(field == "id", "id").when(field == "latlng", "geo")
+    return special.when(is_text_field(field), "text").otherwise("keyword")
 
 
 def catalog(parsed: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def kind_conflicts(parsed: DataFrame) -> DataFrame:
     contested = firsts.where("number IS NOT NULL AND text IS NOT NULL").selectExpr(
         "tenant", "field", "IF(number <= text, 'number', 'text') AS settled_kind", "least(number, text) AS settled_by"
     )
-    clashes = kinds.join(broadcast_if_small(materialize(contested)), ["tenant", "field"]).where("found_kind != settled_kind")
+    clashes = kinds.join(materialize_for_join(contested), ["tenant", "field"]).where("found_kind != settled_kind")
     return clashes.select("upload_id", "field", *KEY, "found_kind", "settled_kind", "settled_by").distinct()
 
 

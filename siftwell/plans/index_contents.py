@@ -43,7 +43,9 @@ def text_postings(spark: SparkSession, data_dir: str, output_path: str | None =
 def unicode_word_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of all text fields under full Unicode word segmentation, for ideographs and emoji."""
     values = documents.field_values(_objects(spark, data_dir), TEXT_FIELDS)
-    postings = documents.explode_positions(values, unicode_words(F.col("value")), ["tenant", "docid", "child_pos", "field"])
+    postings = documents.explode_positions(
+        values, unicode_words(F.col("value")), ["tenant", "docid", "child_pos", "field"]
+    )
     return postings.select(_POSTING_COLUMNS)
 
 

@@ -50,4 +50,6 @@ def ingest_json_files(spark: SparkSession, data_dir: str, index_path: str | None
 def search_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved call against the latest sound upload of each object, on whatever fields it has."""
     latest = materialize(latest_rows(_parsed(spark, data_dir).where("flaw IS NULL").drop("body"), KEY, "upload_id"))
-    return answer_calls(FreeFormCorpus.of_uploads(latest), read_table(spark, data_dir, "saved_searches"), full_syntax=True)
+    return answer_calls(
+        FreeFormCorpus.of_uploads(latest), read_table(spark, data_dir, "saved_searches"), full_syntax=True
+    )

@@ -21,12 +21,16 @@ def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the page requests that ask for a numbered page under a sort order of one field or several."""
-    return listing.numbered_pages(read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "page_requests"))
+    return listing.numbered_pages(
+        read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "page_requests")
+    )
 
 
 def list_after_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the page requests that continue after a docid, with the key for their next page."""
-    return listing.pages_after_key(read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "page_requests"))
+    return listing.pages_after_key(
+        read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "page_requests")
+    )
 
 
 def newest_per_type(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -40,8 +44,8 @@ def comments_per_post(spark: SparkSession, data_dir: str, page_size: int = DEFAU
     """Precompute for every post the number of its direct comments and the ids of the newest."""
     objects = read_table(spark, data_dir, "indexed_objects")
     comments = objects.where("type = 'comment' AND parentid IS NOT NULL")
-    pages = top_lists(comments, ["tenant", "parentid"], newest_first(), page_size, "id").withColumnRenamed("parentid", "id")
-    posts = objects.where("type = 'post'").select(KEY).join(pages, KEY, "left")
+    pages = top_lists(comments, ["tenant", "parentid"], newest_first(), page_size, "id")
+    posts = objects.where("type = 'post'").select(KEY).join(pages.withColumnRenamed("parentid", "id"), KEY, "left")
     return posts.selectExpr(*KEY, "coalesce(total, 0) AS comments", "coalesce(first, array()) AS newest_ids")
 
 
@@ -54,8 +58,12 @@ def export_sorted_listing(
     """
     objects = read_table(spark, data_dir, "indexed_objects")
     keyed = objects.select(*KEY, "docid", "type", sort_value("votes").alias("votes"), list_key("tags").alias("tag_key"))
-    ranked = rank_all(keyed, ["tenant"], [F.asc_nulls_first("type"), F.desc("votes"), F.desc_nulls_last("tag_key"), "docid"])
-    rows = ranked.select(*KEY, "hit_rank", listing.page_number(F.col("hit_rank"), page_size).alias("page_no"), "tag_key")
+    ranked = rank_all(
+        keyed, ["tenant"], [F.asc_nulls_first("type"), F.desc("votes"), F.desc_nulls_last("tag_key"), "docid"]
+    )
+    rows = ranked.select(
+        *KEY, "hit_rank", listing.page_number(F.col("hit_rank"), page_size).alias("page_no"), "tag_key"
+    )
     output_path = output_path or new_work_folder(spark, "listing")
     in_order = rows.repartitionByRange("tenant", "hit_rank").sortWithinPartitions("tenant", "hit_rank")
     in_order.write.partitionBy("tenant").parquet(output_path)
@@ -64,4 +72,6 @@ def export_sorted_listing(
 
 def walk_all_pages(spark: SparkSession, data_dir: str, object_type: str = "post", page_size: int = 10) -> DataFrame:
     """Page through each tenant's objects of a type by docid, with the keys from which a reader can resume."""
-    return listing.key_pages(read_table(spark, data_dir, "indexed_objects").where(F.col("type") == object_type), page_size)
+    return listing.key_pages(
+        read_table(spark, data_dir, "indexed_objects").where(F.col("type") == object_type), page_size
+    )

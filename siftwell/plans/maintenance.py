@@ -27,10 +27,14 @@ log = logging.getLogger(__name__)
 
 def open_index(spark: SparkSession, data_dir: str, index_path: str | None) -> SearchIndex:
     """The index in `index_path`. A new one starts as `indexed_objects`, which is not copied beforehand."""
-    return SearchIndex.adopt(spark, table_path(data_dir, "indexed_objects"), index_path or new_work_folder(spark, "index"))
+    return SearchIndex.adopt(
+        spark, table_path(data_dir, "indexed_objects"), index_path or new_work_folder(spark, "index")
+    )
 
 
-def written_index(spark: SparkSession, data_dir: str, index_path: str | None, with_postings: bool = False) -> SearchIndex:
+def written_index(
+    spark: SparkSession, data_dir: str, index_path: str | None, with_postings: bool = False
+) -> SearchIndex:
     """The index in `index_path`. A new one is first written from `indexed_objects`, one folder per tenant."""
     objects = read_table(spark, data_dir, "indexed_objects")
     return SearchIndex.create(objects, index_path or new_work_folder(spark, "index"), with_postings)
@@ -63,7 +67,9 @@ def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = N
     return described.join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
 
 
-def rebuild_one_tenant(spark: SparkSession, data_dir: str, index_path: str | None = None, app: str = "lumovek") -> DataFrame:
+def rebuild_one_tenant(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, app: str = "lumovek"
+) -> DataFrame:
     """Replace one app's index by its objects in the store, and list all objects afterwards.
 
     No file of another tenant is touched.

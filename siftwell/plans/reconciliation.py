@@ -18,7 +18,8 @@ from siftwell.sources.tables import read_table, write_result
 
 def index_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every object that is not indexed, not stored, or stale, the last with its differing columns."""
-    return drift(read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "store_objects")).drop("orphan")
+    indexed, store = read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "store_objects")
+    return drift(indexed, store).drop("orphan")
 
 
 def repair_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
@@ -30,8 +31,11 @@ def repair_index(spark: SparkSession, data_dir: str, index_path: str | None = No
     differences = materialize(drift(index.objects(), store).drop("changed"))
     from_store = having_keys(store, differences.where(F.col("status") != NOT_STORED), KEY)
     index.apply(upserts=materialize(from_store), deletes=differences.where("orphan"))
-    action = F.when(F.col("status") == NOT_INDEXED, "added").when(F.col("status") == STALE, "refreshed").otherwise("kept")
-    return index.objects().join(differences, KEY, "left").select(*KEY, "docid", action.alias("action"), *object_summary())
+    status = F.col("status")
+    action = F.when(status == NOT_INDEXED, "added").when(status == STALE, "refreshed").otherwise("kept")
+    return index.objects().join(differences, KEY, "left").select(
+        *KEY, "docid", action.alias("action"), *object_summary()
+    )
 
 
 def remove_orphans(
@@ -46,8 +50,12 @@ def remove_orphans(
     With `report_only`, the index stays as it is and `removed` tells what would go.
     """
     index = open_index(spark, data_dir, index_path)
-    judged = index.objects().select(*KEY, "docid", "type", child_count().alias("children"), belongs_in_store().alias("removed"))
-    report = write_result(judged.join(read_table(spark, data_dir, "store_objects"), KEY, "left_anti"), "orphans", output_path)
+    judged = index.objects().select(
+        *KEY, "docid", "type", child_count().alias("children"), belongs_in_store().alias("removed")
+    )
+    report = write_result(
+        judged.join(read_table(spark, data_dir, "store_objects"), KEY, "left_anti"), "orphans", output_path
+    )
     if not report_only:
         index.apply(deletes=report.where("removed"))
     return report
@@ -66,15 +74,19 @@ def search_from_store(spark: SparkSession, data_dir: str, output_path: str | Non
     store = read_table(spark, data_dir, "store_objects").select(*KEY, *values)
     current = materialize(hydrate(hits, store, ["name", "votes", "text"]))
     orphans = current.where("origin = 'orphan'").groupBy("tenant")
-    write_result(orphans.agg(F.count_distinct("id").alias("orphans"), F.count("*").alias("hits")), "orphans_met", output_path)
+    write_result(
+        orphans.agg(F.count_distinct("id").alias("orphans"), F.count("*").alias("hits")), "orphans_met", output_path
+    )
     return current.select("search_id", "id", "hit_rank", "origin", "name", "votes", "text")
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parent and creator ids that no indexed object has, and whether the store knows them."""
     objects = read_table(spark, data_dir, "indexed_objects")
-    named = objects.unpivot(["tenant", "docid"], ["parentid", "creatorid"], "field", "missing_id").where(is_filled("missing_id"))
-    counted = named.groupBy("tenant", "field", "missing_id").agg(F.count("*").alias("referrers"), F.min("docid").alias("first_docid"))
+    named = objects.unpivot(["tenant", "docid"], ["parentid", "creatorid"], "field", "missing_id")
+    counted = named.where(is_filled("missing_id")).groupBy("tenant", "field", "missing_id").agg(
+        F.count("*").alias("referrers"), F.min("docid").alias("first_docid")
+    )
     target = ["tenant", "missing_id"]
     stored = read_table(spark, data_dir, "store_objects").selectExpr("tenant", "id AS missing_id", "true AS in_store")
     dangling = counted.join(objects.select(KEY).toDF(*target), target, "left_anti").join(stored, target, "left")

@@ -135,7 +135,9 @@ def hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = calls.plain_searches(saved)
     hits = find_hits(Corpus(corpus.objects, carried=()), searches, count_documents=True)
     totals = hits.groupBy("search_id").agg(
-        F.sum("documents").alias("documents"), F.count("*").alias("total"), F.count_if(~F.col("own")).alias("child_only")
+        F.sum("documents").alias("documents"),
+        F.count("*").alias("total"),
+        F.count_if(~F.col("own")).alias("child_only"),
     )
     return _for_every_search(searches, totals)
 
@@ -175,7 +177,9 @@ def answer_search_file(
         return draft.replace("answers", answers)
 
 
-def run_search_file(spark: SparkSession, data_dir: str, index_path: str | None = None, with_postings: bool = False) -> DataFrame:
+def run_search_file(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, with_postings: bool = False
+) -> DataFrame:
     """Run all saved calls end to end through `answer_search_file`: one row each, with `total` and `ids`.
 
     An index that has postings is searched through them. For a new index that serves only this one

@@ -1,18 +1,22 @@
 """What the jobs return, stated a second time in DuckDB SQL, to check them on small tables.
 
-Each file is named after its job, and may use the named subqueries of `_definitions.sql`.
-`$PAGE` stands for the subquery that ranks and pages what a file calls `hits`.
+Each file is named after its job, and may use the named subqueries of `_definitions.sql`. `$PAGE`
+stands for the subquery that ranks and pages what a file calls `hits`, and `words(column)` for the
+list of a text's words.
 """
 
+import re
 from importlib.resources import files
 from string import Template
 
+_PATTERNS = {"FILLED": r"'[^\x00-\x20]'", "OUTER_BLANKS": r"'\A[\x00-\x20]+|[\x00-\x20]+\z'"}
 _LETTER_OR_DIGIT = r"[\p{L}\p{M}](?:[.:''’·][\p{L}\p{M}])*|\p{N}(?:[,;.'']\p{N})*"
-_CONSTANTS = {
-    "WORD": f"'_*(?:{_LETTER_OR_DIGIT})(?:{_LETTER_OR_DIGIT}|_)*'",
-    "FILLED": r"'[^\x00-\x20]'",
-    "OUTER_BLANKS": r"'\A[\x00-\x20]+|[\x00-\x20]+\z'",
-}
+
+
+def _words(call: re.Match) -> str:
+    """DuckDB's `lower` lacks Unicode's rule for a sigma at the end of a word, so that comes first."""
+    lowered = rf"lower(regexp_replace({call[1]}, '(\p{{L}})Σ(\P{{L}}|\z)', '\1ς\2', 'g'))"
+    return f"regexp_extract_all({lowered}, '_*(?:{_LETTER_OR_DIGIT})(?:{_LETTER_OR_DIGIT}|_)*')"
 
 
 def _text(name: str) -> str:
@@ -28,4 +32,4 @@ def stated_jobs() -> list[str]:
 def statement(job: str) -> str:
     """One SELECT over the input tables, which must be registered as views under their names."""
     whole = Template(f"{_text('_definitions')}SELECT * FROM (\n{_text(job)})")
-    return whole.substitute(_CONSTANTS, PAGE=f"({_text('_page_of_hits')})")
+    return re.sub(r"\bwords\(([^()]+)\)", _words, whole.substitute(_PATTERNS, PAGE=f"({_text('_page_of_hits')})"))

@@ -48,7 +48,7 @@ occurrences AS (
     FROM (
         SELECT docid, child_pos, "key" AS field,
             field IN ('stored', 'count', 'address', 'country') OR field LIKE 'properties.%' AS is_text,
-            if(is_text, regexp_extract_all(lower("value"), $WORD), ["value"]) AS terms
+            if(is_text, words("value"), ["value"]) AS terms
         FROM document_fields WHERE "value" IS NOT NULL
     ) JOIN objects USING (docid)
 ),
@@ -90,7 +90,7 @@ term_matches AS (
 plain_matches AS (
     SELECT DISTINCT search_id, docid, child_pos
     FROM scoped_tokens JOIN (
-        SELECT search_id, true AS is_text, unnest(regexp_extract_all(lower(query_text), $WORD)) AS term FROM calls
+        SELECT search_id, true AS is_text, unnest(words(query_text)) AS term FROM calls
         UNION ALL
         SELECT search_id, false, joined_pieces FROM calls
     ) USING (search_id, is_text, term)

@@ -1,4 +1,6 @@
-WITH held AS (SELECT tenant, id, type, list(field || ':' || term) AS pairs FROM tokens GROUP BY tenant, id, type, child_pos)
+WITH held AS (
+    SELECT tenant, id, type, list(field || ':' || term) AS pairs FROM tokens GROUP BY tenant, id, type, child_pos
+)
 SELECT tenant, id, type, count(*)::INT AS documents FROM held
 WHERE list_has_any(pairs, ['properties.text:velora', 'properties.text:brundi'])
     AND NOT list_contains(pairs, 'properties.text:salvek')

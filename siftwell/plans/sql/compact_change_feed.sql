@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, min(arrived_at) OVER (PARTITION BY tenant, id ORDER BY seq DESC) < arrived_at AS is_overtaken FROM valid_changes
+    SELECT *, min(arrived_at) OVER (PARTITION BY tenant, id ORDER BY seq DESC) < arrived_at AS is_overtaken
+    FROM valid_changes
 )
 SELECT tenant, id, count(*) AS changes, max(seq) AS last_seq, arg_max(op, seq) AS last_op,
     if(last_op = 'index', if(docid IS NULL, 'insert', 'replace'), if(docid IS NULL, 'none', 'delete')) AS effect,

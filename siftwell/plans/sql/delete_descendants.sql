@@ -5,6 +5,7 @@ below AS (SELECT * FROM objects ANTI JOIN causes USING (tenant, id) WHERE regexp
 descent AS (
     SELECT *, 0 AS depth, id AS cause_id FROM causes
     UNION ALL
-    SELECT o.tenant, o.id, o.type, depth + 1, cause_id FROM descent d JOIN below o ON o.tenant = d.tenant AND o.parentid = d.id
+    SELECT o.tenant, o.id, o.type, depth + 1, cause_id
+    FROM descent d JOIN below o ON o.tenant = d.tenant AND o.parentid = d.id
 )
 SELECT * FROM descent

@@ -1,5 +1,6 @@
 WITH erased AS (
-    SELECT tenant, id FROM objects SEMI JOIN (FROM last_changes WHERE op = 'unindex') USING (tenant, id) WHERE type = 'user'
+    SELECT tenant, id FROM objects
+    SEMI JOIN (FROM last_changes WHERE op = 'unindex') USING (tenant, id) WHERE type = 'user'
 )
 SELECT o.tenant, o.id, type, coalesce(itself.id, creator.id) AS user_id, children FROM objects o
 LEFT JOIN erased itself ON itself.tenant = o.tenant AND itself.id = o.id

@@ -1,5 +1,6 @@
 WITH hits AS (
     SELECT * FROM scoped_tokens
-    WHERE api = 'prefix' AND token_field = field AND regexp_matches(query_text, $FILLED) AND starts_with(term, query_text)
+    WHERE api = 'prefix' AND token_field = field
+        AND regexp_matches(query_text, $FILLED) AND starts_with(term, query_text)
 )
 SELECT search_id, id, hit_rank, total FROM $PAGE

@@ -1,6 +1,6 @@
 WITH bound AS (
     SELECT search_id, split_part(joined_pieces, ' ', 1) AS head, regexp_extract(joined_pieces, ' (.*)', 1) AS rest,
-        regexp_extract_all(lower(rest), $WORD) AS rest_words
+        words(rest) AS rest_words
     FROM calls WHERE api = 'nested' AND is_plain AND regexp_matches(field, $FILLED)
 ),
 hits AS (

@@ -2,7 +2,7 @@ WITH samples AS (
     SELECT search_id, tenant, field, term, count(*) AS frequency
     FROM (
         SELECT search_id, tenant, if(regexp_matches(field, $FILLED), field, 'name') AS field,
-            unnest(regexp_extract_all(lower(query_text), $WORD)) AS term
+            unnest(words(query_text)) AS term
         FROM calls WHERE api = 'similar'
     ) GROUP BY ALL
 ),

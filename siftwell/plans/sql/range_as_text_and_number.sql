@@ -4,6 +4,7 @@ WITH tested AS (
         "timestamp" >= 1735689600000 AND "timestamp" < 1767225600000 AS by_number
     FROM objects
     UNION ALL
-    SELECT 'votes', tenant, id, votes, votes::TEXT > '10' AND votes::TEXT <= '250', votes > 10 AND votes <= 250 FROM objects
+    SELECT 'votes', tenant, id, votes, votes::TEXT > '10'
+        AND votes::TEXT <= '250', votes > 10 AND votes <= 250 FROM objects
 )
 SELECT * FROM tested WHERE by_text OR by_number

@@ -1,5 +1,6 @@
 WITH carried AS (
-    SELECT tenant, tag, count(*) AS carriers FROM (SELECT DISTINCT tenant, id, unnest(filled_tags) AS tag FROM objects) GROUP BY ALL
+    SELECT tenant, tag, count(*) AS carriers
+    FROM (SELECT DISTINCT tenant, id, unnest(filled_tags) AS tag FROM objects) GROUP BY ALL
 ),
 counters AS (
     SELECT tenant, tag, id AS tag_id, "count" AS stored_count FROM objects

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT tenant, id, type, child_pos, term, count(*) AS frequency FROM occurrences WHERE field = 'properties.text' GROUP BY ALL
+    SELECT tenant, id, type, child_pos, term, count(*) AS frequency
+    FROM occurrences WHERE field = 'properties.text' GROUP BY ALL
 ),
 sizes AS (SELECT tenant, count(DISTINCT (id, child_pos)) AS field_docs FROM held GROUP BY ALL),
 frequencies AS (SELECT tenant, term, count(*) AS doc_freq FROM held GROUP BY ALL),
@@ -15,5 +16,6 @@ pairs AS (
     SELECT tenant, best.id, posts.id AS related_id, count(*)::INT AS shared, chosen
     FROM best JOIN posts USING (tenant, term) WHERE best.id <> posts.id GROUP BY ALL HAVING count(*) >= chosen * 7 // 10
 )
-SELECT p.tenant, p.id, related_id, row_number() OVER (PARTITION BY p.tenant, p.id ORDER BY recency) AS hit_rank, shared, chosen
+SELECT p.tenant, p.id, related_id,
+    row_number() OVER (PARTITION BY p.tenant, p.id ORDER BY recency) AS hit_rank, shared, chosen
 FROM pairs p JOIN objects o ON o.tenant = p.tenant AND o.id = related_id QUALIFY hit_rank <= 30

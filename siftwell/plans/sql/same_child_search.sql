@@ -1,4 +1,4 @@
 SELECT tenant, id, type, children, count(*)::INT AS matching, min(child_pos) AS first_pos FROM nested
 WHERE child.name IN ('review', 'note') AND child.properties.number IS NOT NULL
-    AND list_has_any(regexp_extract_all(lower(child.properties.text), $WORD), ['tamrin', 'koshel'])
+    AND list_has_any(words(child.properties.text), ['tamrin', 'koshel'])
 GROUP BY ALL

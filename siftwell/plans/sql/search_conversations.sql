@@ -1,5 +1,5 @@
 WITH tested AS (
-    SELECT *, role = 'assistant' AND list_has_all(regexp_extract_all(lower(text), $WORD), ['thble', 'the']) AS is_match
+    SELECT *, role = 'assistant' AND list_has_all(words(text), ['thble', 'the']) AS is_match
     FROM conversations
 )
 SELECT conv_id, count(*) AS children, count(*) FILTER (is_match) AS matching, min(turn) FILTER (is_match) AS first_turn

@@ -1,6 +1,7 @@
 WITH hits AS (SELECT * FROM plain_matches)
 SELECT search_id, o.id, hit_rank,
-    CASE WHEN s.id IS NOT NULL THEN 'store' WHEN o.appid = o.tenant AND o."stored" THEN 'orphan' ELSE 'index' END AS origin,
+    CASE WHEN s.id IS NOT NULL THEN 'store' WHEN o.appid = o.tenant
+        AND o."stored" THEN 'orphan' ELSE 'index' END AS origin,
     if(origin = 'store', s.name, o.name) AS name, if(origin = 'store', s.votes, o.votes) AS votes,
     if(origin = 'store', s.properties.text, o.properties.text) AS text
 FROM $PAGE JOIN objects o USING (docid) LEFT JOIN store_objects s ON s.tenant = o.tenant AND s.id = o.id

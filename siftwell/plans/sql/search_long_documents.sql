@@ -1,4 +1,4 @@
 SELECT doc_id, row_number() OVER (ORDER BY coalesce(n_chars, 0) DESC, doc_id) AS hit_rank, source, n_chars,
     count(*) OVER () AS total
-FROM documents WHERE lang = 'en' AND list_has_any(regexp_extract_all(lower(text), $WORD), ['thtion', 'ering', 'heoron'])
+FROM documents WHERE lang = 'en' AND list_has_any(words(text), ['thtion', 'ering', 'heoron'])
 QUALIFY hit_rank BETWEEN 31 AND 60

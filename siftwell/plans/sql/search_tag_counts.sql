@@ -1,4 +1,6 @@
-WITH carried AS (SELECT DISTINCT search_id, docid, unnest(filled_tags) AS tag FROM plain_matches JOIN objects USING (docid))
+WITH carried AS (
+    SELECT DISTINCT search_id, docid, unnest(filled_tags) AS tag FROM plain_matches JOIN objects USING (docid)
+)
 SELECT search_id, tag, (row_number() OVER (PARTITION BY search_id ORDER BY count(*) DESC, tag))::INT AS tag_rank,
     count(*) AS hits
 FROM carried GROUP BY search_id, tag QUALIFY tag_rank <= 10

@@ -1,10 +1,11 @@
-WITH held AS (SELECT DISTINCT doc_id, unnest(regexp_extract_all(lower(text), $WORD)) AS term FROM documents),
+WITH held AS (SELECT DISTINCT doc_id, unnest(words(text)) AS term FROM documents),
 weights AS (
-    SELECT term, ln(((SELECT count(DISTINCT doc_id) FROM held) + 1) / (count(*) + 1)) + 1 AS weight FROM held GROUP BY term
+    SELECT term, ln(((SELECT count(DISTINCT doc_id) FROM held) + 1) / (count(*) + 1)) + 1 AS weight
+    FROM held GROUP BY term
 ),
 best AS (
     SELECT item_id, term, least(25, count(*) OVER (PARTITION BY item_id))::INT AS chosen
-    FROM (SELECT item_id, unnest(regexp_extract_all(lower(text), $WORD)) AS term FROM benchmark) JOIN weights USING (term)
+    FROM (SELECT item_id, unnest(words(text)) AS term FROM benchmark) JOIN weights USING (term)
     GROUP BY item_id, term, weight
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY round(count(*) * weight, 9) DESC, term) <= 25
 )

@@ -5,4 +5,5 @@ WITH texts AS (
 ),
 numbered AS (SELECT *, row_number() OVER () AS text_no FROM texts)
 SELECT tenant, term, count(DISTINCT text_no) AS doc_freq, count(*) AS total_freq
-FROM (SELECT tenant, text_no, unnest(regexp_extract_all(lower(text), $WORD)) AS term FROM numbered) GROUP BY tenant, term
+FROM (SELECT tenant, text_no, unnest(words(text)) AS term FROM numbered)
+GROUP BY tenant, term

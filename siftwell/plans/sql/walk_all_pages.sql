@@ -1,5 +1,6 @@
 WITH paged AS (
-    SELECT *, (row_number() OVER (PARTITION BY tenant ORDER BY docid) + 9) // 10 AS page_no FROM objects WHERE type = 'post'
+    SELECT *, (row_number() OVER (PARTITION BY tenant ORDER BY docid) + 9) // 10 AS page_no
+    FROM objects WHERE type = 'post'
 )
 SELECT tenant, page_no, count(*)::INT AS objects, list(id ORDER BY docid) AS ids,
     lag(max(docid)) OVER (PARTITION BY tenant ORDER BY page_no) AS last_key, max(docid) AS next_key

@@ -36,7 +36,9 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "indexed_objects")
 
 
-def range_as_text_and_number(spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple] = _NUMBER_RANGES) -> DataFrame:
+def range_as_text_and_number(
+    spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple] = _NUMBER_RANGES
+) -> DataFrame:
     """Test ranges on integer fields both in the text order that searches use and numerically."""
     outcomes = []
     for name, (field, low, high, *included) in ranges.items():
@@ -44,7 +46,12 @@ def range_as_text_and_number(spark: SparkSession, data_dir: str, ranges: Mapping
         by_text = between(str(low), str(high), *included)(value.cast("string"))
         by_number = between(low, high, *included)(value)
         outcomes.append(
-            F.struct(F.lit(name).alias("range_name"), value.alias("value"), by_text.alias("by_text"), by_number.alias("by_number"))
+            F.struct(
+                F.lit(name).alias("range_name"),
+                value.alias("value"),
+                by_text.alias("by_text"),
+                by_number.alias("by_number"),
+            )
         )
     tested = _objects(spark, data_dir).select(*KEY, F.inline(F.array(*outcomes)))
     return tested.where("by_text OR by_number").select("range_name", *KEY, "value", "by_text", "by_number")
@@ -89,7 +96,9 @@ def phrase_search(spark: SparkSession, data_dir: str, phrase: Sequence[str] = _P
     return text_search.phrase_occurrences(_objects(spark, data_dir), [TITLE, TEXT], phrase)
 
 
-def proximity_search(spark: SparkSession, data_dir: str, phrase: Sequence[str] = _PHRASE, max_slop: int = 4) -> DataFrame:
+def proximity_search(
+    spark: SparkSession, data_dir: str, phrase: Sequence[str] = _PHRASE, max_slop: int = 4
+) -> DataFrame:
     """Find the objects in whose text the words of a phrase stand close together, in any order."""
     return text_search.phrase_proximity(_objects(spark, data_dir), TEXT, phrase, max_slop)
 
@@ -121,8 +130,12 @@ def search_long_documents(
     prose = spread(read_table(spark, data_dir, "documents").where(F.col("lang") == lang), "doc_id")
     tested = prose.withColumn("is_hit", pinned(has_any_word("text", words)))
     hits = tested.where("is_hit").select("doc_id", "source", "n_chars", F.lit(page_no * page_size).alias("depth"))
-    ranked = leading_rows(sharded(hits, ["depth"], "doc_id"), ["depth"], [F.coalesce("n_chars", F.lit(0)).desc(), "doc_id"])
-    return ranked.where(F.col("hit_rank") > (page_no - 1) * page_size).select("doc_id", "hit_rank", "source", "n_chars", "total")
+    ranked = leading_rows(
+        sharded(hits, ["depth"], "doc_id"), ["depth"], [F.coalesce("n_chars", F.lit(0)).desc(), "doc_id"]
+    )
+    return ranked.where(F.col("hit_rank") > (page_no - 1) * page_size).select(
+        "doc_id", "hit_rank", "source", "n_chars", "total"
+    )
 
 
 def search_conversations(

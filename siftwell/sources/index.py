@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from siftwell.operators import documents, places
 from siftwell.operators.changes import INDEX, newer_than
 from siftwell.operators.corpus import Corpus
-from siftwell.operators.joins import lacking_keys
 from siftwell.operators.ranking import latest_rows, with_new_docids
+from siftwell.operators.scaling import broadcast_if_small, fits_broadcast, measured_bytes
 from siftwell.schema import ALL_FIELDS, KEY, OBJECT_COLUMNS, TABLE_SCHEMAS
-from siftwell.sources.table_set import Draft, TableSet
+from siftwell.sources.table_set import Draft, TableSet, clustered_by_tenant
 
 OBJECTS, POSTINGS, POINTS = "objects", "postings", "points"
 # Streamed changes wait in PENDING until a rewrite folds them into OBJECTS and notes their seq in FOLDED.
@@ -36,8 +36,8 @@ def _located(objects: DataFrame) -> DataFrame:
 
 
 def _write_lookup_tables(draft: Draft, objects: DataFrame) -> None:
-    draft.append(POSTINGS, _covering_postings(objects), by_tenant=True, sort_by=["field", "term"])
-    draft.append(POINTS, _located(objects), by_tenant=True)
+    draft.append(POSTINGS, clustered_by_tenant(_covering_postings(objects)), by_tenant=True, sort_by=["field", "term"])
+    draft.append(POINTS, clustered_by_tenant(_located(objects)), by_tenant=True)
 
 
 def _write_objects(draft: Draft, objects: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class SearchIndex:
         if index.tables.version == 0:
             with index.tables.commit() as draft:
                 draft.notes["with_postings"] = with_postings
-                _write_objects(draft, objects)
+                _write_objects(draft, clustered_by_tenant(objects))
         return index
 
     @classmethod
@@ -132,7 +132,13 @@ class SearchIndex:
         if not batches:
             return
         keys = batches[0] if len(batches) == 1 else batches[0].union(batches[1])
-        self._rewrite(self._tenants_to_rewrite(keys), lacking_keys(self.objects(), keys, KEY), upserts)
+        size = keys.agg(measured_bytes(keys)).first().size
+        tenants = self._tenants_to_rewrite(keys)
+        kept = self._objects_of(tenants).join(broadcast_if_small(keys, size), KEY, "left_anti")
+        # Rows that come straight from tenant folders go back into new ones without any shuffle.
+        if tenants is None or PENDING in self.tables.names or not fits_broadcast(self.tables.spark, size):
+            kept = clustered_by_tenant(kept)
+        self._rewrite(tenants, kept, upserts)
 
     def insert(self, objects: DataFrame) -> None:
         """Add objects whose keys are not in the index. Unless changes are pending, nothing is rewritten."""
@@ -144,7 +150,7 @@ class SearchIndex:
         return self._rewrite(tenants, kept=None, added=source.where(F.col("tenant").isin(list(tenants))))
 
     def drop_tenants(self, tenants: Sequence[str]) -> None:
-        """Empty the given tenants. No data is read or written for it."""
+        """Empty the given tenants, without rewriting any object."""
         self._rewrite(tenants, kept=None, added=None)
 
     def unseen(self, last_changes: DataFrame) -> DataFrame:
@@ -159,11 +165,20 @@ class SearchIndex:
         draft.notes["top_docid"] = top = self.top_docid()
         _note_docids(draft, draft.append(PENDING, with_new_docids(changes, top, ["seq"]).select(*_COLUMNS, "op")))
 
-    def compact(self) -> None:
-        """Fold the pending changes into their tenants' folders. What readers see stays the same."""
-        if PENDING in self.tables.names:
-            tenants = self._tenants_to_rewrite(self.tables.read(PENDING))
-            self._rewrite(tenants, self.objects(), added=None, keep_totals=True)
+    def compact(self, least_share: float = 0.0) -> None:
+        """Merge the pending changes, and fold them into the tenant folders once they are that share of the index.
+
+        What readers see stays the same.
+        """
+        if PENDING not in self.tables.names:
+            return
+        pending = self.tables.read(PENDING)
+        if pending.count() < least_share * self.tables.read(OBJECTS, if_missing=_SCHEMA).count():
+            with self.tables.commit() as draft:
+                draft.replace(PENDING, latest_rows(pending, KEY, "seq"))
+        else:
+            tenants = self._tenants_to_rewrite(pending)
+            self._rewrite(tenants, clustered_by_tenant(self._objects_of(tenants)), added=None, keep_totals=True)
 
     def _with_pending(self, folded: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of objects with pending changes by what `derive` makes of their newest version."""
@@ -176,16 +191,17 @@ class SearchIndex:
     def _lookup_table(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
         return self._with_pending(self.tables.read(name), derive) if name in self.tables.names else None
 
+    def _objects_of(self, tenants: list[str] | None) -> DataFrame:
+        return self.objects() if tenants is None else self.objects().where(F.col("tenant").isin(tenants))
+
     def _tenants_to_rewrite(self, keys: DataFrame) -> list[str] | None:
         return None if self.tables.is_adopted(OBJECTS) else tenant_names(keys)
 
     def _rewrite(
         self, tenants: Sequence[str] | None, kept: DataFrame | None, added: DataFrame | None, keep_totals: bool = False
     ) -> int:
-        """Reduce the given tenants, or all for None, to their rows in `kept`. Add `added` and count them."""
+        """Reduce the given tenants, or all for None, to the objects `kept`. Add `added` and count them."""
         top = self.top_docid()
-        if kept is not None and tenants is not None:
-            kept = kept.where(F.col("tenant").isin(list(tenants)))
         with self.tables.commit() as draft:
             self._fold_pending(draft, tenants)
             for name in draft.names:
@@ -194,7 +210,7 @@ class SearchIndex:
                 elif name.startswith(TOTALS_PREFIX) and not keep_totals:
                     draft.clear(name)
             if added is not None:
-                numbered = with_new_docids(added, top, KEY)
+                numbered = clustered_by_tenant(with_new_docids(added, top, KEY))
                 merged = numbered if kept is None else kept.unionByName(numbered, allowMissingColumns=True)
                 return _note_docids(draft, _write_objects(draft, merged).where(F.col("docid") > top))
             if kept is not None:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.schema import OBJECT_COLUMNS, TABLE_SCHEMAS
-from siftwell.sources.table_set import from_tenant_folders, in_tenant_order
+from siftwell.sources.table_set import clustered_by_tenant, from_tenant_folders
 
 _EXPORT_COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS]
 
 
 def export_objects(objects: DataFrame, path: str) -> None:
     """Write each object with its children as one line, one folder per tenant. The path must be new."""
-    in_tenant_order(objects.select(_EXPORT_COLUMNS)).write.partitionBy("tenant").json(path)
+    clustered_by_tenant(objects.select(_EXPORT_COLUMNS)).write.partitionBy("tenant").json(path)
 
 
 def read_exported_objects(spark: SparkSession, path: str) -> DataFrame:

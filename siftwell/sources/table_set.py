@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftwell.operators.scaling import task_count
 from siftwell.sources.folders import Folder
 
 # What Spark calls the folder of an empty partition value. It reads that name back as null.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def in_tenant_order(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for writing by tenant. Rebalancing splits a large tenant among as many tasks as it needs."""
-    return rows.hint("rebalance", "tenant").sortWithinPartitions("tenant", *sort_by)
+def clustered_by_tenant(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that a task writes few tenants. Rebalancing splits a large one among many tasks."""
+    return rows.hint("rebalance", 4 * task_count(rows.sparkSession), "tenant")
 
 
 def from_tenant_folders(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -126,10 +127,13 @@ class Draft(TableSet):
     def append(
         self, name: str, rows: DataFrame, by_tenant: bool = False, sort_by: Sequence[str] = (), rows_per_file: int = 0
     ) -> DataFrame:
-        """Write more rows of a table and return them as written. All parts of a table agree in `by_tenant`."""
+        """Write more rows of a table and return them as written.
+
+        A table is written `by_tenant` always or never, from rows that are best `clustered_by_tenant`.
+        """
         part = {"id": f"{self.version:06d}-{uuid.uuid4().hex[:12]}", "without": []}
         path = self._path(name, part)
-        writer = in_tenant_order(rows, sort_by).write.partitionBy("tenant") if by_tenant else rows.write
+        writer = rows.sortWithinPartitions("tenant", *sort_by).write.partitionBy("tenant") if by_tenant else rows.write
         writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
         if by_tenant:
             part["folders"] = {_tenant_of_folder(entry): entry for entry in Folder(self.spark, path).names("tenant=*")}

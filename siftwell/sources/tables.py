@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.schema import TABLE_SCHEMAS
 from siftwell.sources.folders import new_work_folder
-from siftwell.sources.table_set import TableSet
+from siftwell.sources.table_set import TableSet, clustered_by_tenant
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,4 +23,4 @@ def write_result(
     """Publish a job's output as the table `name`, in place of an earlier one, and return it as written."""
     tables = TableSet(rows.sparkSession, output_path or new_work_folder(rows.sparkSession, name))
     with tables.commit() as draft:
-        return draft.replace(name, rows, by_tenant, sort_by)
+        return draft.replace(name, clustered_by_tenant(rows) if by_tenant else rows, by_tenant, sort_by)

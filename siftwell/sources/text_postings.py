@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftwell.operators.changes import POSTING_KEY, text_postings_by_key
 from siftwell.operators.ranking import latest_rows
-from siftwell.sources.table_set import TableSet
+from siftwell.sources.table_set import TableSet, clustered_by_tenant
 
 POSTINGS, DIFFERENCES = "postings", "differences"
 
@@ -46,5 +46,5 @@ class TextPostings:
 
     def _replace(self, postings: DataFrame) -> None:
         with self.tables.commit() as draft:
-            draft.replace(POSTINGS, postings, by_tenant=True, sort_by=["term"])
+            draft.replace(POSTINGS, clustered_by_tenant(postings), by_tenant=True, sort_by=["term"])
             draft.clear(DIFFERENCES)

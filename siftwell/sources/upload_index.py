@@ -11,7 +11,7 @@ from siftwell.operators.scaling import broadcast_if_small, materialize
 from siftwell.operators.uploads import INDEXED, SUPERSEDED, parse_uploads, upload_statuses
 from siftwell.schema import DEFAULT_TENANT, KEY, OWN_DOCUMENT
 from siftwell.sources.json_lines import read_records
-from siftwell.sources.table_set import TableSet
+from siftwell.sources.table_set import TableSet, clustered_by_tenant
 
 OBJECTS, PENDING, QUARANTINE = "objects", "pending_objects", "quarantine"
 _OBJECT_SCHEMA = f"tenant string, id string, upload_id bigint, type string, source string, {CONTENT_SCHEMA}"
@@ -46,7 +46,9 @@ class UploadIndex:
     def children(self) -> DataFrame:
         """One row per nested child: `tenant`, `nstdparentid`, `child_pos`, its parent's `type`, `source`, `fields`."""
         placed = self.objects().select(*KEY, "type", F.posexplode("children").alias("child_pos", "child"))
-        return placed.where("child IS NOT NULL").selectExpr("tenant", "id AS nstdparentid", "child_pos", "type", "child.*")
+        return placed.where("child IS NOT NULL").selectExpr(
+            "tenant", "id AS nstdparentid", "child_pos", "type", "child.*"
+        )
 
     def fields(self) -> DataFrame:
         """One row per field of each document: the object's key, `child_pos` and the typed value."""
@@ -71,12 +73,17 @@ class UploadIndex:
         parsed = materialize(parse_uploads(lines.where(readable), default_tenant))
         statuses = materialize(upload_statuses(parsed))
         losers = broadcast_if_small(statuses.where(F.col("status") != INDEXED).select("upload_id", "status"))
+        winners = _as_objects(parsed.join(losers, "upload_id", "left_anti"))
         rejected = parsed.join(losers, "upload_id").where(F.col("status") != SUPERSEDED)
-        damaged = lines.where(~readable).selectExpr("upload_id", "NULL", "coalesce(damaged_line, body)", "'damaged_line'")
+        damaged = lines.where(~readable).selectExpr(
+            "upload_id", "NULL", "coalesce(damaged_line, body)", "'damaged_line'"
+        )
         with self.tables.commit() as draft:
             draft.clear(PENDING)
-            draft.replace(OBJECTS, _as_objects(parsed.join(losers, "upload_id", "left_anti")), by_tenant=True)
-            draft.replace(QUARANTINE, rejected.selectExpr("upload_id", "tenant", "body", "status AS reason").union(damaged))
+            draft.replace(OBJECTS, clustered_by_tenant(winners), by_tenant=True)
+            draft.replace(
+                QUARANTINE, rejected.selectExpr("upload_id", "tenant", "body", "status AS reason").union(damaged)
+            )
         return statuses
 
     def add(self, uploads: DataFrame, default_tenant: str = DEFAULT_TENANT) -> None:
@@ -87,9 +94,17 @@ class UploadIndex:
             draft.append(PENDING, _as_objects(parsed.where("flaw IS NULL")))
             draft.append(QUARANTINE, not_yet_in(rejected, self.quarantine(), "upload_id"))
 
-    def compact(self) -> None:
-        """Fold the added uploads into the tenant folders. What readers see stays the same."""
-        if PENDING in self.tables.names:
-            with self.tables.commit() as draft:
-                draft.replace(OBJECTS, self.objects(), by_tenant=True)
+    def compact(self, least_share: float = 0.0) -> None:
+        """Merge the added uploads, and fold them into the tenant folders once they are that share of the index.
+
+        What readers see stays the same.
+        """
+        if PENDING not in self.tables.names:
+            return
+        pending, folded = self.tables.read(PENDING), self.tables.read(OBJECTS, if_missing=_OBJECT_SCHEMA)
+        with self.tables.commit() as draft:
+            if pending.count() < least_share * folded.count():
+                draft.replace(PENDING, latest_rows(pending, KEY, "upload_id"))
+            else:
+                draft.replace(OBJECTS, clustered_by_tenant(self.objects()), by_tenant=True)
                 draft.clear(PENDING)

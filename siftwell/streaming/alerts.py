@@ -20,7 +20,9 @@ def read_alerts(tables: TableSet) -> DataFrame:
     return tables.read(ALERTS, if_missing=_SCHEMA)
 
 
-def follow_alerts(changes: DataFrame, searches: DataFrame, tables: TableSet, interval: str | None = None) -> StreamingQuery:
+def follow_alerts(
+    changes: DataFrame, searches: DataFrame, tables: TableSet, interval: str | None = None
+) -> StreamingQuery:
     """Start testing every written object against the searches, and append an alert for each match."""
     prepared = PreparedSearches(searches)
 

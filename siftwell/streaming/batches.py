@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.sources.table_set import TableSet
 
-# After this many batches, their small files are folded into the main tables.
+# After this many batches, their small files are merged. The main tables are only rewritten once the
+# changes amount to a share of them, which keeps the cost per change independent of their size.
 COMPACT_EVERY = 50
+FOLD_FROM_SHARE = 0.1
 
 
 def start_batches(

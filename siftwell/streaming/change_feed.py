@@ -14,7 +14,7 @@ from siftwell.operators.term_weights import word_counts
 from siftwell.schema import TEXT
 from siftwell.sources.index import PENDING, TOTALS_PREFIX, SearchIndex
 from siftwell.sources.table_set import Draft
-from siftwell.streaming.batches import COMPACT_EVERY, start_batches
+from siftwell.streaming.batches import COMPACT_EVERY, FOLD_FROM_SHARE, start_batches
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ def apply_batch(index: SearchIndex, changes: DataFrame, totals: Sequence[Running
 
 
 def compact(index: SearchIndex, totals: Sequence[RunningTotals] = ()) -> None:
-    """Fold what the batches appended into the index and the totals."""
-    index.compact()
+    """Merge what the batches appended to the index and to the totals."""
+    index.compact(FOLD_FROM_SHARE)
     for total in totals:
         with index.tables.commit() as draft:
             draft.replace(total.table, total.read(index))

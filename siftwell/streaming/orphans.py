@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.operators.joins import not_yet_in
 from siftwell.operators.lookups import sought_ids
-from siftwell.operators.scaling import broadcast_if_small, materialize
+from siftwell.operators.scaling import materialize_for_join
 from siftwell.schema import KEY
 from siftwell.sources.table_set import TableSet
 from siftwell.streaming.batches import start_batches
@@ -22,9 +22,11 @@ def read_orphan_report(tables: TableSet) -> DataFrame:
     return report.selectExpr(*KEY, "calls", "first_call.call_id AS first_call_id", "last_call.call_id AS last_call_id")
 
 
-def follow_lookups(lookups: DataFrame, orphans: DataFrame, tables: TableSet, interval: str | None = None) -> StreamingQuery:
+def follow_lookups(
+    lookups: DataFrame, orphans: DataFrame, tables: TableSet, interval: str | None = None
+) -> StreamingQuery:
     """Start recording which calls meet one of the orphans (tenant and id), and update the report by them."""
-    watched = broadcast_if_small(materialize(orphans.select(KEY)))
+    watched = materialize_for_join(orphans.select(KEY))
 
     def handle(batch: DataFrame) -> None:
         if MEETINGS in tables.names:
@@ -34,7 +36,9 @@ def follow_lookups(lookups: DataFrame, orphans: DataFrame, tables: TableSet, int
             meetings = draft.append(MEETINGS, sought_ids(batch).join(watched, KEY, "left_semi").distinct())
             entries = draft.read(REPORT, if_missing=_REPORT_SCHEMA).union(meetings.select(*KEY, F.lit(1), call, call))
             merged = entries.groupBy(KEY).agg(
-                F.sum("calls").alias("calls"), F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call")
+                F.sum("calls").alias("calls"),
+                F.min("first_call").alias("first_call"),
+                F.max("last_call").alias("last_call"),
             )
             draft.replace(REPORT, merged)
 

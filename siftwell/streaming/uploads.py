@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.sources.upload_index import PENDING, UploadIndex
-from siftwell.streaming.batches import COMPACT_EVERY, start_batches
+from siftwell.streaming.batches import COMPACT_EVERY, FOLD_FROM_SHARE, start_batches
 
 
 def follow_uploads(
@@ -15,6 +15,6 @@ def follow_uploads(
     def handle(batch: DataFrame) -> None:
         index.add(batch)
         if len(index.tables.folders(PENDING)) >= compact_every:
-            index.compact()
+            index.compact(FOLD_FROM_SHARE)
 
     return start_batches(uploads, index.tables, handle, interval)

@@ -7,7 +7,9 @@ from functools import cache, cached_property
 import pyarrow.parquet as pq
 import regex
 
-KEYWORD_FIELDS = "id type appid name timestamp updated parentid creatorid votes tags email groups tag latlng nstdparentid".split()
+KEYWORD_FIELDS = (
+    "id type appid name timestamp updated parentid creatorid votes tags email groups tag latlng nstdparentid"
+).split()
 TEXT_FIELDS = "stored count address country properties.title properties.text properties.number".split()
 TEXT, TITLE = "properties.text", "properties.title"
 

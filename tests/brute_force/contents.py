@@ -13,7 +13,9 @@ PHRASE = ["tamrin", "na", "koshel"]
 
 def fields_of(objects):
     """Every (object, child_pos, field, tokens)."""
-    return ((o, place, f, tokens) for o in objects for place, doc in b.documents(o).items() for f, tokens in doc.items())
+    return (
+        (o, place, f, tokens) for o in objects for place, doc in b.documents(o).items() for f, tokens in doc.items()
+    )
 
 
 def text_postings(t):
@@ -23,7 +25,12 @@ def text_postings(t):
 
 
 def keyword_dictionary(t):
-    held = ((o, f, term) for o, _, f, tokens in fields_of(t.indexed_objects) if f in b.KEYWORD_FIELDS for term in set(tokens))
+    held = (
+        (o, f, term)
+        for o, _, f, tokens in fields_of(t.indexed_objects)
+        if f in b.KEYWORD_FIELDS
+        for term in set(tokens)
+    )
     for entry, found in b.grouped(held, lambda h: (h[0]["tenant"], *h[1:])).items():
         docids = [obj["docid"] for obj, _, _ in found]
         yield *entry, len(docids), len(set(docids)), min(docids)
@@ -37,7 +44,9 @@ def token_lists(objects):
 
 def frequencies(lists):
     occurrences = Counter(term for tokens in lists for term in tokens)
-    return [(term, n, occurrences[term]) for term, n in Counter(term for tokens in lists for term in set(tokens)).items()]
+    return [
+        (term, n, occurrences[term]) for term, n in Counter(term for tokens in lists for term in set(tokens)).items()
+    ]
 
 
 def term_statistics(t):
@@ -49,7 +58,9 @@ def term_statistics(t):
 
 def stream_document_frequencies(t):
     by_field = token_lists(t.changed_index.values())
-    return [(tenant, *row) for (tenant, field), lists in by_field.items() if field == b.TEXT for row in frequencies(lists)]
+    return [
+        (tenant, *row) for (tenant, field), lists in by_field.items() if field == b.TEXT for row in frequencies(lists)
+    ]
 
 
 def range_as_text_and_number(t):
@@ -164,14 +175,18 @@ def search_threads(t):
 
 
 def search_long_documents(t):
-    hits = [d for d in t.documents if d["lang"] == "en" and {"thtion", "ering", "heoron"}.intersection(b.words(d["text"]))]
+    hits = [
+        d for d in t.documents if d["lang"] == "en" and {"thtion", "ering", "heoron"}.intersection(b.words(d["text"]))
+    ]
     hits.sort(key=lambda d: (-(d["n_chars"] or 0), d["doc_id"]))
     return [(d["doc_id"], rank, d["source"], d["n_chars"], len(hits)) for rank, d in enumerate(hits[30:60], 31)]
 
 
 def search_conversations(t):
     for conv_id, turns in b.grouped(t.conversations, lambda turn: turn["conv_id"]).items():
-        if found := [x["turn"] for x in turns if x["role"] == "assistant" and {"thble", "the"} <= set(b.words(x["text"]))]:
+        if found := [
+            x["turn"] for x in turns if x["role"] == "assistant" and {"thble", "the"} <= set(b.words(x["text"]))
+        ]:
             yield conv_id, len(turns), len(found), min(set(found) - {None}, default=None)
 
 
@@ -213,11 +228,15 @@ def fit_term_weights(t):
 
 
 def spelling_suggestions(t):
-    vocabularies = {n: Counter(w for o in objects for x in b.texts(o) for w in set(x)) for n, objects in t.by_tenant.items()}
+    vocabularies = {
+        n: Counter(w for o in objects for x in b.texts(o) for w in set(x)) for n, objects in t.by_tenant.items()
+    }
     for call in calls(t, "query", plain):
         known = vocabularies.get(b.tenant(call["app"]), {})
         for word in (word for word in set(b.words(call["query_text"])) if word not in known):
-            options = sorted((b.edits(word, term), -count, term) for term, count in known.items() if b.close(word, term))
+            options = sorted(
+                (b.edits(word, term), -count, term) for term, count in known.items() if b.close(word, term)
+            )
             for rank, (edits, _, term) in enumerate(options[:3], 1):
                 yield call["search_id"], word, term, rank, edits, known[term]
 
@@ -237,7 +256,10 @@ def recount_tags(t):
 def tag_prefix_table(t):
     ordered = sorted(tag_objects(t), key=lambda o: (-(o["count"] or 0), o["docid"]))
     entries = ((o["tenant"], o["tag"][: end + 1], o["tag"]) for o in ordered for end in range(len(o["tag"])))
-    return [(*group, len(rows), [row[2] for row in rows[:10]]) for group, rows in b.grouped(entries, lambda e: e[:2]).items()]
+    return [
+        (*group, len(rows), [row[2] for row in rows[:10]])
+        for group, rows in b.grouped(entries, lambda e: e[:2]).items()
+    ]
 
 
 def parse_geo_points(t):
@@ -263,11 +285,16 @@ def nearby_address_counts(t):
 
 def nearby_posts_per_user(t):
     for objects in t.by_tenant.values():
-        places = b.grouped((a for a in b.addresses(objects) if not b.blank(a[0]["parentid"])), lambda a: a[0]["parentid"])
+        places = b.grouped(
+            (a for a in b.addresses(objects) if not b.blank(a[0]["parentid"])), lambda a: a[0]["parentid"]
+        )
         owners = b.grouped((o for o in b.newest_first(objects) if o["id"] in places), lambda o: o["type"])
         for user in owners["user"]:
             measured = (
-                (post["id"], min(b.distance(x, y) for (_, x), (_, y) in product(places[user["id"]], places[post["id"]])))
+                (
+                    post["id"],
+                    min(b.distance(x, y) for (_, x), (_, y) in product(places[user["id"]], places[post["id"]])),
+                )
                 for post in owners["post"]
             )
             near = [(post_id, km) for post_id, km in measured if km <= 5]

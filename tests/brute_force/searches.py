@@ -215,7 +215,8 @@ def run_search_file(t):
 def search_from_store(t):
     for search_id, name, rank, _, obj in pages(t, calls(t, "query", plain), lambda o: o):
         source = t.store.get(b.key(obj), obj)
-        origin = "store" if source is not obj else "orphan" if obj["appid"] == obj["tenant"] and obj["stored"] else "index"
+        expected_in_store = obj["appid"] == obj["tenant"] and obj["stored"]
+        origin = "store" if source is not obj else "orphan" if expected_in_store else "index"
         yield search_id, name, rank, origin, source["name"], source["votes"], b.value(source, b.TEXT)
 
 
@@ -320,7 +321,9 @@ def newest_per_type(t):
 
 
 def comments_per_post(t):
-    comments = b.grouped((o for o in t.indexed_objects if o["type"] == "comment"), lambda o: (o["tenant"], o["parentid"]))
+    comments = b.grouped(
+        (o for o in t.indexed_objects if o["type"] == "comment"), lambda o: (o["tenant"], o["parentid"])
+    )
     for key in (key for key, o in t.index.items() if o["type"] == "post"):
         yield *key, len(comments[key]), [o["id"] for o in b.newest_first(comments[key])[:30]]
 

@@ -42,7 +42,8 @@ def rebuild_index(t):
 
 
 def rebuild_one_tenant(t):
-    objects = [o for o in t.indexed_objects if o["tenant"] != "lumovek"] + [o for o in t.store_objects if o["tenant"] == "lumovek"]
+    objects = [o for o in t.indexed_objects if o["tenant"] != "lumovek"]
+    objects += [o for o in t.store_objects if o["tenant"] == "lumovek"]
     return [(*b.key(o), o.get("docid", NEW_DOCID), *summary(o)) for o in objects]
 
 
@@ -54,14 +55,18 @@ def upsert_objects(t):
 def delete_objects(t):
     for key in t.index.keys() - {b.key(c) for c in t.valid_changes if c["op"] == "unindex"}:
         obj = t.index[key]
-        yield from ((*key, place, obj["docid"], obj["type"], doc["name"]) for place, doc in [(-1, obj), *b.children(obj)])
+        yield from (
+            (*key, place, obj["docid"], obj["type"], doc["name"]) for place, doc in [(-1, obj), *b.children(obj)]
+        )
 
 
 def delete_by_terms(t):
     rules = b.grouped(t.purge_rules, lambda rule: b.tenant(rule["app"]))
     for key, obj in t.index.items():
         own = b.documents(obj)[-1]
-        met = [r["rule_id"] for r in rules[obj["tenant"]] if not r["terms"] or terms_test(r["terms"], r["match_all"])(own)]
+        met = [
+            r["rule_id"] for r in rules[obj["tenant"]] if not r["terms"] or terms_test(r["terms"], r["match_all"])(own)
+        ]
         yield *key, bool(met), min(met, default=None)
 
 
@@ -114,7 +119,9 @@ def repair_index(t):
 
 
 def remove_orphans(t):
-    return [(*k, o["docid"], o["type"], len(b.children(o)), is_orphan(t, o)) for k, o in t.index.items() if k not in t.store]
+    return [
+        (*k, o["docid"], o["type"], len(b.children(o)), is_orphan(t, o)) for k, o in t.index.items() if k not in t.store
+    ]
 
 
 def dangling_references(t):
@@ -125,7 +132,9 @@ def dangling_references(t):
 
 
 def compact_change_feed(t):
-    effects = {("index", True): "replace", ("index", False): "insert", ("unindex", True): "delete", ("unindex", False): "none"}
+    effects = {
+        ("index", True): "replace", ("index", False): "insert", ("unindex", True): "delete", ("unindex", False): "none"
+    }
     for key, calls in b.grouped(t.valid_changes, b.key).items():
         overtaken = sum(any(x["seq"] > c["seq"] and x["arrived_at"] < c["arrived_at"] for x in calls) for c in calls)
         yield *key, len(calls), calls[-1]["seq"], calls[-1]["op"], effects[calls[-1]["op"], key in t.index], overtaken
@@ -133,14 +142,17 @@ def compact_change_feed(t):
 
 def keyed_postings(index):
     texts = (row for row in fields_of(index.values()) if row[2] == b.TEXT)
-    return {(*b.key(o), place, term): found for o, place, _, tokens in texts for term, found in b.positions(tokens).items()}
+    return {
+        (*b.key(o), place, term): found for o, place, _, tokens in texts for term, found in b.positions(tokens).items()
+    }
 
 
 def update_postings(t):
     old, new = keyed_postings(t.index), keyed_postings(t.changed_index)
     for posting in old.keys() | new.keys():
         if old.get(posting) != new.get(posting):
-            yield *posting, "add" if posting not in old else "change" if posting in new else "remove", new.get(posting, [])
+            action = "add" if posting not in old else "change" if posting in new else "remove"
+            yield *posting, action, new.get(posting, [])
 
 
 def route_calls_to_tenants(t):
@@ -149,7 +161,8 @@ def route_calls_to_tenants(t):
     for tenant, found in b.grouped(calls, lambda call: b.tenant(call[1]) or "").items():
         by_kind, apps = Counter(number for number, _ in found), [app for _, app in found]
         padded = sum(app is not None and app != b.trim(app) for app in apps)
-        yield tenant, *(by_kind[number] for _, number in kinds), apps.count(None), padded, tenant != "" and tenant in t.by_tenant
+        has_index = tenant != "" and tenant in t.by_tenant
+        yield tenant, *(by_kind[number] for _, number in kinds), apps.count(None), padded, has_index
 
 
 def stream_change_feed(t):
@@ -216,7 +229,9 @@ def json_array_fields(t):
 
 def field_catalog(t):
     keywords = "tag key name type tags email appid votes groups updated password parentid creatorid timestamp"
-    classes = {**dict.fromkeys(f"{keywords} identifier nstdparentid token".split(), "keyword"), "id": "id", "latlng": "geo"}
+    classes = {
+        **dict.fromkeys(f"{keywords} identifier nstdparentid token".split(), "keyword"), "id": "id", "latlng": "geo"
+    }
     for (tenant, field), found in b.grouped(all_fields(t), lambda f: (f[0]["tenant"], f[1])).items():
         ids, kinds = {upload["upload_id"] for upload, _, _ in found}, Counter(type(value) for _, _, value in found)
         counts = kinds[str], kinds[int] + kinds[float], kinds[bool], kinds[list]
@@ -226,16 +241,23 @@ def field_catalog(t):
 def field_kind_conflicts(t):
     sortable = (f for f in all_fields(t) if not isinstance(f[2], list) or elements(f[2]))
     for (tenant, field), found in b.grouped(sortable, lambda f: (f[0]["tenant"], f[1])).items():
-        writes = sorted({(u["upload_id"], "number" if type(v) in (int, float) else "text", u["id"]) for u, _, v in found})
+        writes = sorted(
+            {(u["upload_id"], "number" if type(v) in (int, float) else "text", u["id"]) for u, _, v in found}
+        )
         first, settled, _ = writes[0]
-        yield from ((number, field, tenant, name, kind, settled, first) for number, kind, name in writes if kind != settled)
+        yield from (
+            (number, field, tenant, name, kind, settled, first) for number, kind, name in writes if kind != settled
+        )
 
 
 def ingest_json_files(t):
     conflicting = {row[0] for row in field_kind_conflicts(t)}
     judged = [(u, u["flaw"] or ("conflict" if u["upload_id"] in conflicting else None)) for u in uploads(t)]
     winners = {b.key(u): u for u, flaw in judged if not flaw}
-    return [(u["upload_id"], *b.key(u), flaw or ("indexed" if winners[b.key(u)] is u else "superseded")) for u, flaw in judged]
+    return [
+        (u["upload_id"], *b.key(u), flaw or ("indexed" if winners[b.key(u)] is u else "superseded"))
+        for u, flaw in judged
+    ]
 
 
 def stream_json_uploads(t):

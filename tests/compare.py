@@ -22,7 +22,9 @@ def _functions(modules):
     }
 
 
-JOBS = _functions(import_module(f"siftwell.plans.{module.name}") for module in pkgutil.iter_modules(siftwell.plans.__path__))
+JOBS = _functions(
+    import_module(f"siftwell.plans.{module.name}") for module in pkgutil.iter_modules(siftwell.plans.__path__)
+)
 BRUTE_FORCE = {name: function for name, function in _functions([contents, searches, writes]).items() if name in JOBS}
 
 

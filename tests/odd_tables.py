@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siftwell.schema import TABLE_SCHEMAS
+from siftwell.schema import TABLE_SCHEMAS, TEXT
 
 START = datetime(2026, 1, 1)
 TENANTS = ["lumovek"] * 6 + ["root", "root", "Lumovek", "a/b é", "007", ""]
@@ -30,15 +30,56 @@ RARE_WORDS = [a + b + c for a in "bdfg" for b in "aeiou" for c in "klmnp"]
 NUMBERS = [None, 0, 1, 2, 9, 10, 11, 30, 250, 1000, -5]
 TIMES = [None, 0, -1, -(2**63), 2**63 - 1, 1740000000, 1735689600000, 1750000000000, 1750000000000, 1767225600000]
 SPOTS = [(41.5, 23.25), (41.5, 23.25), (-16.8, 180.0), (89.98, 10.0), (0.0, 0.0)]
-ODD_LATLNG = ["", "here", "0,0", "41.5,23.25", "41.5,23.25", "n/a,0.01", "1e-2,", " +41.5 , .2325E2\t", "91,0", "1,2,3", "NaN,1d"]
-FIELDS = ["properties.text"] * 4 + "name name tags id type votes nstdparentid latlng stored properties.number colour".split()
-SORTS = [None, " ", "votes", "name", "tags", "stored", "latlng", "_docid", "colour", "votes:asc", " votes", "properties.number"]
-SORT_LISTS = ["type:asc,votes:desc,name", "name:asc,", "tags:asc, timestamp", "name:asc ,id", "votes:asc,votes,_docid", ","]
-QUERIES = ["*", " * ", "", " ", None, "Ann  Smith ", "review", "10", "true", "kel vari", "na AND velora", "vel*", "velor", "tmarin na"]
-CLAUSES = ["type:post", "name:review", "name:K*", "properties.text:VELO*", "properties.text:na", "tags:zubrel", "colour:red"]
-PATTERNS = ["*", "v*", "*a", "*el*", "k?sh*l", "ke?v", "a\\*b", "a\\", "ke%l", "k1", "K", "?", "*a*a*", "x?y", "velo", " ", None]
-BAD_BODIES = [None, "", "null", "[1]", '{"id":"k1"', '{"id":"k1"} x', '{"id":"k1","n":NaN}', "{'id':'k1'}", '{"id":7}', "{}"]
-JSON_VALUES = [1, -0.5, 2**63 - 1, 2**63, "7", "", "é\n", True, None, [], [" ", None], ["a", 2, False, {"z": 1, "a": "é"}, [None]]]
+ODD_LATLNG = [
+    "", "here", "0,0", "41.5,23.25", "41.5,23.25", "n/a,0.01", "1e-2,", " +41.5 , .2325E2\t", "91,0", "1,2,3", "NaN,1d"
+]
+FIELDS = [TEXT] * 4 + "name name tags id type votes nstdparentid latlng stored properties.number colour".split()
+SORTS = [
+    None,
+    " ",
+    "votes",
+    "name",
+    "tags",
+    "stored",
+    "latlng",
+    "_docid",
+    "colour",
+    "votes:asc",
+    " votes",
+    "properties.number",
+]
+SORT_LISTS = [
+    "type:asc,votes:desc,name", "name:asc,", "tags:asc, timestamp", "name:asc ,id", "votes:asc,votes,_docid", ","
+]
+QUERIES = [
+    "*",
+    " * ",
+    "",
+    " ",
+    None,
+    "Ann  Smith ",
+    "review",
+    "10",
+    "true",
+    "kel vari",
+    "na AND velora",
+    "vel*",
+    "velor",
+    "tmarin na",
+]
+APIS = "query query query nested terms count in_list prefix wildcard tagged tags nearby nearby similar other".split()
+CLAUSES = [
+    "type:post", "name:review", "name:K*", "properties.text:VELO*", "properties.text:na", "tags:zubrel", "colour:red"
+]
+PATTERNS = [
+    "*", "v*", "*a", "*el*", "k?sh*l", "ke?v", "a\\*b", "a\\", "ke%l", "k1", "K", "?", "*a*a*", "x?y", "velo", " ", None
+]
+BAD_BODIES = [
+    None, "", "null", "[1]", '{"id":"k1"', '{"id":"k1"} x', '{"id":"k1","n":NaN}', "{'id':'k1'}", '{"id":7}', "{}"
+]
+JSON_VALUES = [
+    1, -0.5, 2**63 - 1, 2**63, "7", "", "é\n", True, None, [], [" ", None], ["a", 2, False, {"z": 1, "a": "é"}, [None]]
+]
 
 
 def write_table(folder, name, rows):
@@ -57,7 +98,8 @@ class OddRows(random.Random):
 
     def text(self):
         if self.random() < 0.25:
-            return self.choice(["na", "Tamrin, NA\nkoshel", " ".join(RARE_WORDS[:30])]) + self.choice(["", f" u{self.random()}"])
+            reposted = self.choice(["na", "Tamrin, NA\nkoshel", " ".join(RARE_WORDS[:30])])
+            return reposted + self.choice(["", f" u{self.random()}"])
         count = self.choice([0, 1, 3, 6, 12, 40])
         chosen = self.choices(WORDS, k=count) + self.sample(RARE_WORDS, count // 2)
         return self.mostly("".join(word + self.choice([" ", " ", ", ", "\n", ". ", "\xa0"]) for word in chosen))
@@ -96,12 +138,26 @@ class OddRows(random.Random):
         }
 
     def terms(self):
-        exact = [("type", "post"), ("name", "review"), ("name", ""), ("properties.text", "na"), ("properties.text", "Na")]
+        exact = [
+            ("type", "post"), ("name", "review"), ("name", ""), ("properties.text", "na"), ("properties.text", "Na")
+        ]
         unusable = [("votes >", "1"), (" ", "x"), (None, "x"), ("type", None), (" type", "post")]
-        keys = ["votes", "votes >", "votes<=", "properties.number >= ", "properties.text<", "count =<", " votes >", "votes ="]
+        keys = [
+            "votes",
+            "votes >",
+            "votes<=",
+            "properties.number >= ",
+            "properties.text<",
+            "count =<",
+            " votes >",
+            "votes =",
+        ]
         entries = [{"term_key": key, "text_value": text} for key, text in exact * 2 + unusable]
         entries += [{"term_key": key, "text_value": "x", "number_value": self.choice(NUMBERS)} for key in keys]
-        return {"terms": self.some(lambda: self.mostly(self.choice(entries)), 3), "match_all": self.choice([True, False, None])}
+        return {
+            "terms": self.some(lambda: self.mostly(self.choice(entries)), 3),
+            "match_all": self.choice([True, False, None]),
+        }
 
     def paged_call(self):
         return {
@@ -113,7 +169,10 @@ class OddRows(random.Random):
 
     def search(self, api):
         texts = {
-            "query": [*QUERIES, *(" ".join(self.choice(["", "+", "-"]) + c for c in self.choices(CLAUSES, k=n)) for n in [1, 2, 3] * 3)],
+            "query": [
+                *QUERIES,
+                *(" ".join(self.choice(["", "+", "-"]) + c for c in self.choices(CLAUSES, k=n)) for n in [1, 2, 3] * 3),
+            ],
             "prefix": ["v", "vel", "velor", "Velo", "k", "k1", "K", "1", "n", "a*", " z", "t", "po", " ", None],
             "nested": ["VELORA", "review", "review na", "10 Ann Smith", "vel*", None],
             "nearby": [None, "*", "na", "Ann Smith", "zubrel", "vel*"],
@@ -143,7 +202,10 @@ class OddRows(random.Random):
 
     def feed(self, count, number, time, make):
         """Calls in order of arrival, some late, and some repeated much later."""
-        rows = [{number: n * 7, time: START + timedelta(hours=n // 5 + self.choice([0, 0, 0, 90])), **make()} for n in range(count)]
+        rows = [
+            {number: n * 7, time: START + timedelta(hours=n // 5 + self.choice([0, 0, 0, 90])), **make()}
+            for n in range(count)
+        ]
         return sorted(rows, key=lambda row: row[time]) + self.sample(rows, count // 8)
 
     def change(self):
@@ -154,23 +216,28 @@ class OddRows(random.Random):
         keys = dict.fromkeys((self.choice(TENANTS), self.choice(IDS)) for _ in range(900))
         objects = [{"tenant": tenant, **self.object(tenant, name)} for tenant, name in keys]
         objects += [{"tenant": "root", **self.object("root", f"c{n}"), "parentid": f"c{n - 1}"} for n in range(70)]
-        altered = ({**o, **dict(self.sample(list(self.object(o["tenant"], o["id"]).items()), 2))} for o in objects[60:200])
-        apis = "query query query nested terms count in_list prefix wildcard tagged tags nearby nearby similar other".split()
+        altered = (
+            {**o, **dict(self.sample(list(self.object(o["tenant"], o["id"]).items()), 2))} for o in objects[60:200]
+        )
         prose = [{"text": self.text(), "lang": self.mostly("en"), "n_chars": self.choice(NUMBERS)} for _ in range(400)]
         changes = self.feed(400, "seq", "arrived_at", self.change)
         return {
             "indexed_objects": [{"docid": 1000 + 3 * n, **o} for n, o in enumerate(objects[:600] + objects[640:])],
             "store_objects": [*altered, *objects[200:]],
             "object_changes": [*changes, {"seq": 1, "op": "unindex", "arrived_at": START, "id": "c3"}],
-            "json_uploads": self.feed(300, "upload_id", "arrived_at", lambda: {"app": self.choice(APPS), "body": self.body()}),
+            "json_uploads": self.feed(
+                300, "upload_id", "arrived_at", lambda: {"app": self.choice(APPS), "body": self.body()}
+            ),
             "id_lookups": self.feed(
-                200, "call_id", "called_at", lambda: {"app": self.choice(APPS), "ids": self.some(lambda: self.mostly(self.choice(IDS)), 40)}
+                200, "call_id", "called_at", lambda: {
+                    "app": self.choice(APPS), "ids": self.some(lambda: self.mostly(self.choice(IDS)), 40)
+                }
             ),
             "apps": [
-                {"tenant": tenant, "deleted_at": START if deleted else None}
-                for tenant, deleted in {"lumovek": False, "007": False, "": False, "idle": False, "a/b é": True, "gone": True}.items()
+                *({"tenant": tenant} for tenant in ("lumovek", "007", "", "idle")),
+                *({"tenant": tenant, "deleted_at": START} for tenant in ("a/b é", "gone")),
             ],
-            "saved_searches": [{"search_id": n, **self.search(api)} for n, api in enumerate(apis * 60)],
+            "saved_searches": [{"search_id": n, **self.search(api)} for n, api in enumerate(APIS * 60)],
             "page_requests": [
                 {
                     **self.paged_call(),
@@ -185,12 +252,17 @@ class OddRows(random.Random):
                 {"rule_id": 99, "app": "007", "terms": []},
                 {"rule_id": 98, "app": "a/b é", "terms": None},
                 {"rule_id": 97, "app": " ", "terms": None},
-                *(rule for n in range(16) if (rule := {"rule_id": n, "app": self.choice(APPS), **self.terms()})["terms"]),
+                *(
+                    rule
+                    for n in range(16)
+                    if (rule := {"rule_id": n, "app": self.choice(APPS), **self.terms()})["terms"]
+                ),
             ],
             "documents": [{"doc_id": n, **row} for n, row in enumerate(prose)],
             "benchmark": [{"item_id": n, "text": self.text()} for n in range(25)],
             "conversations": [
-                {"conv_id": n % 40, "turn": self.choice(NUMBERS), "role": self.mostly("assistant"), "text": self.text()} for n in range(300)
+                {"conv_id": n % 40, "turn": self.choice(NUMBERS), "role": self.mostly("assistant"), "text": self.text()}
+                for n in range(300)
             ],
         }
 

@@ -15,13 +15,21 @@ def run(*arguments):
 
 
 def test_rebuild_follow_export_restore_and_search(spark, make_tables, tmp_path):
-    stored = [{"tenant": "shop", "id": name, "properties": {"text": text}} for name, text in {"a": "red hat", "b": "red shoe"}.items()]
+    stored = [
+        {"tenant": "shop", "id": name, "properties": {"text": text}}
+        for name, text in {"a": "red hat", "b": "red shoe"}.items()
+    ]
     source = make_tables(apps=[{"tenant": "shop"}], store_objects=stored).path
-    index, feed, export, restored, calls, output = (tmp_path / name for name in "index feed export restored calls output".split())
+    index, feed, export, restored, calls, output = (
+        tmp_path / name for name in "index feed export restored calls output".split()
+    )
     feed.mkdir()
     write_table(feed, "object_changes", [{"seq": 1, "op": "unindex", "app": "shop", "id": "a"}])
     # The last two calls are made up to be unreadable.
-    lines = [{"search_id": 1, "api": "query", "query_text": "red AND (hat OR sho*)"}, {"search_id": 2, "api": "query", "page_no": "x"}]
+    lines = [
+        {"search_id": 1, "api": "query", "query_text": "red AND (hat OR sho*)"},
+        {"search_id": 2, "api": "query", "page_no": "x"},
+    ]
     calls.write_text("\n".join([*map(json.dumps, lines), "{broken"]))
 
     run("rebuild", "--source", source, "--index", index, "--app", " shop")

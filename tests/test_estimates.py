@@ -15,8 +15,12 @@ from tests.compare import assert_same_rows, rows_of
 @pytest.fixture(scope="module")
 def with_large_vocabulary(odd, make_tables):
     """The odd objects, and a tenant with more distinct words than a sketch has room for."""
-    texts = (" ".join([f"w{n}x{k}" for k in range(990)] + ["above"] * 5 + ["below"] * 3 + ["w", "x"]) for n in range(60))
-    wordy = [{"docid": n, "tenant": "wordy", "id": str(n), "properties": {"text": text}} for n, text in enumerate(texts)]
+    texts = (
+        " ".join([f"w{n}x{k}" for k in range(990)] + ["above"] * 5 + ["below"] * 3 + ["w", "x"]) for n in range(60)
+    )
+    wordy = [
+        {"docid": n, "tenant": "wordy", "id": str(n), "properties": {"text": text}} for n, text in enumerate(texts)
+    ]
     return make_tables(indexed_objects=odd.indexed_objects + wordy)
 
 
@@ -33,16 +37,27 @@ def test_frequent_words_are_complete_and_close(spark, with_large_vocabulary):
     rows = b.grouped(rows_of(approx_frequent_words(spark, with_large_vocabulary.path)), lambda row: row[0])
     for tenant, objects in with_large_vocabulary.by_tenant.items():
         counts = Counter(word for o in objects for text in b.texts(o) for word in text)
-        assert {row[1] for row in rows[tenant]} >= {word for word, n in counts.most_common(200) if n * 200 >= counts.total()}
+        assert {row[1] for row in rows[tenant]} >= {
+            word for word, n in counts.most_common(200) if n * 200 >= counts.total()
+        }
         for _, term, estimate, total in rows[tenant]:
-            assert total == counts.total() and counts[term] >= 0.004 * total and abs(estimate - counts[term]) <= 0.001 * total
+            assert total == counts.total() and counts[term] >= 0.004 * total
+            assert abs(estimate - counts[term]) <= 0.001 * total
     assert [row[1] for row in rows["wordy"]] == ["above"]
 
 
 def test_children_get_ids_of_their_own(spark, odd):
     rows = rows_of(nested_child_documents(spark, odd.path))
     expected = [
-        (*b.key(o), place, o["type"], o["name"], child["name"], b.value(child, b.TEXT), b.value(child, "properties.number"))
+        (
+            *b.key(o),
+            place,
+            o["type"],
+            o["name"],
+            child["name"],
+            b.value(child, b.TEXT),
+            b.value(child, "properties.number"),
+        )
         for o in odd.indexed_objects
         for place, child in b.children(o)
     ]
@@ -52,13 +67,21 @@ def test_children_get_ids_of_their_own(spark, odd):
 
 def checked_suggestions(spark, tables):
     """Maps the key of each new post to its suggested tag and its tenant's most used one."""
-    usage = {t: Counter(tag for o in objects if o["type"] == "post" for tag in set(b.tags(o))) for t, objects in tables.by_tenant.items()}
+    usage = {
+        t: Counter(tag for o in objects if o["type"] == "post" for tag in set(b.tags(o)))
+        for t, objects in tables.by_tenant.items()
+    }
     new = [key for key, o in tables.changed_index.items() if o["type"] == "post" and key not in tables.index]
     rows = rows_of(suggest_tags(spark, tables.path))
     assert sorted(row[:2] for row in rows) == sorted(new)
     for tenant, _, tag, confidence in rows:
-        assert (tag in usage[tenant] and 0 <= confidence <= 1) if usage.get(tenant) else (tag, confidence) == (None, None)
-    most_used = {tenant: min(counts, key=lambda tag: (-counts[tag], tag), default=None) for tenant, counts in usage.items()}
+        if usage.get(tenant):
+            assert tag in usage[tenant] and 0 <= confidence <= 1
+        else:
+            assert (tag, confidence) == (None, None)
+    most_used = {
+        tenant: min(counts, key=lambda tag: (-counts[tag], tag), default=None) for tenant, counts in usage.items()
+    }
     return {row[:2]: (row[2], most_used.get(row[0])) for row in rows}
 
 
@@ -70,5 +93,7 @@ def test_suggestions_beat_the_most_used_tag_on_unseen_posts(spark):
 
 
 def test_suggestions_ignore_the_new_posts_own_tags(spark, odd, make_tables):
-    untagged = make_tables(indexed_objects=odd.indexed_objects, object_changes=[{**c, "tags": None} for c in odd.object_changes])
+    untagged = make_tables(
+        indexed_objects=odd.indexed_objects, object_changes=[{**c, "tags": None} for c in odd.object_changes]
+    )
     assert checked_suggestions(spark, odd) == checked_suggestions(spark, untagged)

@@ -15,7 +15,24 @@ from tests.brute_force.searches import token_test
 from tests.brute_force.writes import COLUMNS
 from tests.compare import assert_same_rows, rows_of
 
-INVALID = ["?a", "name:*", "a AND", "OR a", "a AND OR b", "(a", "a)", "()", '"a', "a:", "a:b:c", "+", "a\\", "a~1.5", "a^", "[a b]"]
+INVALID = [
+    "?a",
+    "name:*",
+    "a AND",
+    "OR a",
+    "a AND OR b",
+    "(a",
+    "a)",
+    "()",
+    '"a',
+    "a:",
+    "a:b:c",
+    "+",
+    "a\\",
+    "a~1.5",
+    "a^",
+    "[a b]",
+]
 UNSUPPORTED_REGEXES = ["/a(/", "/(?i)a/", "/a**/", "/[z-a]/", "/a{2,1}/", "/\\p{L}/", "/[a[b]]/", "/a{/", "/[]a]/"]
 
 
@@ -24,7 +41,9 @@ def phrase(words, slop, fields=(b.TEXT,)):
 
 
 def anywhere(in_text, in_keyword):
-    return lambda doc: any(any(map(in_text if field in b.TEXT_FIELDS else in_keyword, tokens)) for field, tokens in doc.items())
+    return lambda doc: any(
+        any(map(in_text if field in b.TEXT_FIELDS else in_keyword, tokens)) for field, tokens in doc.items()
+    )
 
 
 # Single clauses, each with the test that it stands for.
@@ -42,7 +61,9 @@ LEAVES = {
     'properties.text:"na na"~2': phrase("na na", 2),
     "K?l*": anywhere(b.wildcard("k?l*"), b.wildcard("K?l*")),
     "tags:ke\\*?": token_test("tags", b.wildcard("ke\\*?")),
-    "properties.text:Velora~1": token_test(b.TEXT, lambda token: b.close("velora", token) and b.edits("velora", token) <= 1),
+    "properties.text:Velora~1": token_test(
+        b.TEXT, lambda token: b.close("velora", token) and b.edits("velora", token) <= 1
+    ),
     "zubrle~": anywhere(lambda token: b.close("zubrle", token), lambda token: b.close("zubrle", token)),
     "properties.text:/Ko?a?sh[a-e]l.{0,2}/": token_test(b.TEXT, regex.compile("ko?a?sh[a-e]l.{0,2}").fullmatch),
     "name:/(Z|K)e./": token_test("name", regex.compile("[ZK]e.").fullmatch),
@@ -73,7 +94,10 @@ def random_query(chance, depth):
 
 
 def as_calls(texts):
-    return [{"search_id": n, "api": "query", "app": "lumovek", "query_text": text, "page_size": 999} for n, text in enumerate(texts)]
+    return [
+        {"search_id": n, "api": "query", "app": "lumovek", "query_text": text, "page_size": 999}
+        for n, text in enumerate(texts)
+    ]
 
 
 def test_queries_find_what_their_meaning_says(spark, odd, make_tables):
@@ -92,25 +116,34 @@ def test_queries_find_what_their_meaning_says(spark, odd, make_tables):
 
 
 def test_full_syntax_agrees_with_plain_words_and_field_clauses(spark, sample):
-    simple = searches.calls(sample, "query", lambda text: searches.plain(text) or searches.star(text) or searches.only_clauses(text))
+    simple = searches.calls(
+        sample, "query", lambda text: searches.plain(text) or searches.star(text) or searches.only_clauses(text)
+    )
     numbers = {call["search_id"] for call in simple}
     found = [row for row in rows_of(find_by_query_string(spark, sample.path)) if row[0] in numbers]
     assert_same_rows(found, searches.pages(sample, simple))
 
 
 def test_validation_names_the_problem(spark, make_tables):
-    valid, invalid = [" * ", *LEAVES, *(shape.format(*"abc") for shape in SHAPES)], [None, "", "*a", *INVALID, *UNSUPPORTED_REGEXES]
+    valid = [" * ", *LEAVES, *(shape.format(*"abc") for shape in SHAPES)]
+    invalid = [None, "", "*a", *INVALID, *UNSUPPORTED_REGEXES]
     rows = validate_query_strings(spark, make_tables(saved_searches=as_calls(valid + invalid)).path).collect()
-    assert {row.query_text: row.valid for row in rows} == {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)}
+    assert {row.query_text: row.valid for row in rows} == {
+        **dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)
+    }
     assert all(row.valid == (row.problem is None) for row in rows)
 
 
 def test_objects_uploaded_as_json_are_found_like_typed_ones(spark, odd, make_tables):
     objects = [o for o in odd.indexed_objects if o["tenant"]]
-    uploads = [{"upload_id": o["docid"], "app": o["tenant"], "body": json.dumps({c: o[c] for c in COLUMNS})} for o in objects]
+    uploads = [
+        {"upload_id": o["docid"], "app": o["tenant"], "body": json.dumps({c: o[c] for c in COLUMNS})} for o in objects
+    ]
     expected = list(searches.run_search_file(odd))
     numbers = {row[0] for row in expected}
-    tables = make_tables(json_uploads=uploads, saved_searches=[c for c in odd.saved_searches if c["search_id"] in numbers])
+    tables = make_tables(
+        json_uploads=uploads, saved_searches=[c for c in odd.saved_searches if c["search_id"] in numbers]
+    )
     assert_same_rows(rows_of(search_json_uploads(spark, tables.path)), expected)
 
 
@@ -123,7 +156,9 @@ def free_form_answers(spark, make_tables):
     ]
     uploads = [{"upload_id": n, "app": "lumovek", "body": json.dumps(body)} for n, body in enumerate(bodies)]
     tables = make_tables(json_uploads=uploads, saved_searches=as_calls(FREE_FORM))
-    return {list(FREE_FORM)[row.search_id]: "".join(row.ids) for row in search_json_uploads(spark, tables.path).collect()}
+    return {
+        list(FREE_FORM)[row.search_id]: "".join(row.ids) for row in search_json_uploads(spark, tables.path).collect()
+    }
 
 
 FREE_FORM = {

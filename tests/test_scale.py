@@ -35,9 +35,12 @@ def plan_of(frame):
 
 
 def test_results_are_the_same_when_nothing_fits_a_broadcast_and_groups_span_tasks(spark, odd, settings):
-    names = "run_search_file search_from_store list_after_key delete_descendants compact_change_feed walk_all_pages".split()
+    names = (
+        "run_search_file search_from_store list_after_key delete_descendants compact_change_feed walk_all_pages "
+        "export_sorted_listing field_kind_conflicts spelling_suggestions"
+    )
     with settings(NO_BROADCASTS | NO_COALESCING):
-        assert_jobs_match(spark, odd, *names, "export_sorted_listing", "field_kind_conflicts", "spelling_suggestions")
+        assert_jobs_match(spark, odd, *names.split())
 
 
 def test_pages_are_the_same_when_shards_are_merged_in_several_steps(spark, odd, settings):
@@ -55,20 +58,24 @@ def test_only_a_side_of_measured_size_is_broadcast(spark, settings):
 def test_a_hot_group_is_ranked_in_even_slices(spark, settings):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS tenant", "0 AS tie", "id")
     with settings(NO_COALESCING):
-        assert max(size for _, size in rows_of(sorted_slices(rows, ["tenant", "tie", "id"]).groupBy("slice").count())) < 6000
-        assert rank_all(rows, ["tenant"], ["tie", "id"]).where("tenant = -1 AND hit_rank = id / 3 + 1").count() == 10_000
+        slices, ranked = sorted_slices(rows, ["tenant", "tie", "id"]), rank_all(rows, ["tenant"], ["tie", "id"])
+        assert max(size for _, size in rows_of(slices.groupBy("slice").count())) < 6000
+        assert ranked.where("tenant = -1 AND hit_rank = id / 3 + 1").count() == 10_000
 
 
 def test_new_docids_do_not_depend_on_the_order_of_rows(spark):
     rows = spark.range(5000)
-    first, again = (dict(rows_of(with_new_docids(part, 77, ["id"]))) for part in (rows, rows.orderBy(F.rand(1)).repartition(3)))
+    first, again = (
+        dict(rows_of(with_new_docids(part, 77, ["id"]))) for part in (rows, rows.orderBy(F.rand(1)).repartition(3))
+    )
     assert first == again and len(set(first.values())) == 5000 and min(first.values()) > 77
 
 
 def test_a_much_asked_id_is_split_across_tasks(spark, odd, tmp_path, settings):
     read_table(spark, odd.path, "indexed_objects").write.parquet(f"{tmp_path}/indexed_objects.parquet")
     hot = odd.by_tenant["root"][-1]["id"]
-    spark.range(20_000).select(F.col("id").alias("call_id"), F.lit([hot]).alias("ids")).write.parquet(f"{tmp_path}/id_lookups.parquet")
+    lookups = spark.range(20_000).select(F.col("id").alias("call_id"), F.lit([hot]).alias("ids"))
+    lookups.write.parquet(f"{tmp_path}/id_lookups.parquet")
     with settings(EAGER_SKEW_HANDLING | NO_COALESCING):
         found = JOBS["find_by_ids"](spark, str(tmp_path))
         assert len(found.collect()) == 20_000 and "skew=true" in plan_of(found)
@@ -77,7 +84,9 @@ def test_a_much_asked_id_is_split_across_tasks(spark, odd, tmp_path, settings):
 def test_more_required_clauses_than_a_bit_mask_holds(spark, make_tables):
     tags = [f"t{number}" for number in range(70)]
     objects = [{"docid": n, "tenant": "root", "id": str(n), "tags": tags[n:]} for n in range(3)]
-    tables = make_tables(indexed_objects=objects, saved_searches=[{"search_id": 1, "api": "tagged", "value_list": tags[1:]}])
+    tables = make_tables(
+        indexed_objects=objects, saved_searches=[{"search_id": 1, "api": "tagged", "value_list": tags[1:]}]
+    )
     assert_jobs_match(spark, tables, "find_tagged")
 
 
@@ -87,21 +96,47 @@ def test_crowds_sprawling_owners_and_shared_cells(spark, make_tables, monkeypatc
         monkeypatch.setattr(nearby_owners, name, size)
     monkeypatch.setattr(neighbours, "_TILES_PER_SHARD", 4)
     chance = random.Random(7)
-    objects = [{"id": f"{kind}{n}", "type": kind, "timestamp": chance.randrange(40)} for kind in ("user", "post") for n in range(250)]
+    objects = [
+        {"id": f"{kind}{n}", "type": kind, "timestamp": chance.randrange(40)}
+        for kind in ("user", "post")
+        for n in range(250)
+    ]
     for number in range(1100):
         lat, lng, scatter = chance.choice([(0, 0, 0), (0, 0.06, 1e-4), (0, 0.06, 1e-4), (0, 0.03, 0.04), (50, 8, 0.05)])
         owner = chance.choice(["user0", "post0"]) if number % 6 == 0 else chance.choice(objects[:500])["id"]
-        objects.append({"id": f"a{number}", "type": "address", "parentid": owner, "latlng": f"{chance.gauss(lat, scatter)},{chance.gauss(lng, scatter)}"})
+        objects.append(
+            {
+                "id": f"a{number}",
+                "type": "address",
+                "parentid": owner,
+                "latlng": f"{chance.gauss(lat, scatter)},{chance.gauss(lng, scatter)}",
+            }
+        )
     tables = make_tables(indexed_objects=[{"docid": n, "tenant": "t", **o} for n, o in enumerate(objects)])
     with settings(NO_COALESCING):
         assert_jobs_match(spark, tables, "nearby_posts_per_user", "nearby_address_counts")
 
 
+def test_a_crowd_in_range_whose_newest_members_are_not(spark, make_tables, monkeypatch):
+    """All posts share one small patch, but the newest stand just outside the user's radius."""
+    monkeypatch.setattr(nearby_owners, "_CROWDED_FROM", 40)
+    owners = [("user", 0, -0.040), *(("post", n, 0.002 if n < 40 else 0.020) for n in range(70))]
+    objects = []
+    for number, (kind, timestamp, lng) in enumerate(owners):
+        objects.append({"id": str(number), "type": kind, "timestamp": timestamp})
+        objects.append({"id": f"a{number}", "type": "address", "parentid": str(number), "latlng": f"0.01,{lng}"})
+    tables = make_tables(indexed_objects=[{"docid": n, "tenant": "t", **o} for n, o in enumerate(objects)])
+    assert_jobs_match(spark, tables, "nearby_posts_per_user")
+
+
 def test_a_large_group_of_near_copies_is_joined_as_one(spark, make_tables, monkeypatch):
     monkeypatch.setattr(related, "_HOLDERS_PER_SHARD", 20)
     common = " ".join(f"w{number}" for number in range(20))
     texts = [f"{common} own{n}" for n in range(300)] + [common[:length] for length in range(2, 60, 3)]
-    posts = [{"docid": n, "tenant": "t", "id": str(n), "type": "post", "timestamp": n % 9, "properties": {"text": x}} for n, x in enumerate(texts)]
+    posts = [
+        {"docid": n, "tenant": "t", "id": str(n), "type": "post", "timestamp": n % 9, "properties": {"text": x}}
+        for n, x in enumerate(texts)
+    ]
     tables = make_tables(indexed_objects=posts)
     assert related.RelatedObjects.among(read_table(spark, tables.path, "indexed_objects"), "post").matches.count() < 400
     assert_jobs_match(spark, tables, "related_posts")
@@ -111,28 +146,42 @@ def test_a_chain_of_thousands_and_a_long_cycle(spark, make_tables):
     def linked(name, parent):
         return {"tenant": "t", "id": name, "parentid": parent, "properties": {"text": "velora"}}
 
-    objects = [linked(f"c{n}", f"c{n - 1}") for n in range(3000)] + [linked(f"r{n}", f"r{(n + 1) % 500}") for n in range(600)]
+    objects = [linked(f"c{n}", f"c{n - 1}") for n in range(3000)] + [
+        linked(f"r{n}", f"r{(n + 1) % 500}") for n in range(600)
+    ]
     tables = make_tables(indexed_objects=[{"docid": n, **o} for n, o in enumerate(objects)])
     assert rows_of(JOBS["search_threads"](spark, tables.path)) == [("t", "c0", None, 3000, 2999)]
 
 
 def test_a_search_reads_only_its_tenant_field_and_terms_of_the_postings(spark, make_tables, tmp_path, settings):
     call = {"search_id": 1, "api": "in_list", "app": "x", "field": "name", "value_list": ["ann", "bob"]}
-    folder = make_tables(indexed_objects=[{"docid": 1, "tenant": "x", "id": "a", "name": "ann"}], saved_searches=[call]).path
+    objects = [{"docid": 1, "tenant": "x", "id": "a", "name": "ann"}]
+    folder = make_tables(indexed_objects=objects, saved_searches=[call]).path
     corpus = SearchIndex.create(read_table(spark, folder, "indexed_objects"), tmp_path, with_postings=True).corpus()
-    plan = plan_of(matching_documents(corpus.of_tenant("x"), searches_of(routed(read_table(spark, folder, "saved_searches")), ["in_list"])))
+    plan = plan_of(
+        matching_documents(
+            corpus.of_tenant("x"), searches_of(routed(read_table(spark, folder, "saved_searches")), ["in_list"])
+        )
+    )
     assert "/objects/" not in plan and re.search(r"PartitionFilters: .*tenant.* = x", plan)
-    assert all(pushed in plan for pushed in ["EqualTo(field,name)", "GreaterThanOrEqual(term,ann)", "LessThanOrEqual(term,bob)"])
+    assert all(
+        pushed in plan
+        for pushed in ["EqualTo(field,name)", "GreaterThanOrEqual(term,ann)", "LessThanOrEqual(term,bob)"]
+    )
 
 
-@pytest.mark.parametrize("name", ["find_tagged", "autocomplete_tags", "newest_per_type", "comments_per_post", "recount_tags"])
+@pytest.mark.parametrize(
+    "name", ["find_tagged", "autocomplete_tags", "newest_per_type", "comments_per_post", "recount_tags"]
+)
 def test_jobs_that_need_no_text_do_not_read_it(spark, odd, name):
     scans = re.findall(r"ReadSchema: .*", plan_of(JOBS[name](spark, odd.path)))
     assert scans and not any("text:" in scan for scan in scans)
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):
-    assert new_work_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
+    assert new_work_folder(spark, "test").startswith(
+        spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

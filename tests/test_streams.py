@@ -60,7 +60,9 @@ def test_late_changes_still_lose_after_compaction(spark, odd, tmp_path):
 
     index = SearchIndex(spark, tmp_path / "index")
     assert "pending_changes" not in index.tables.names
-    assert_matches_brute_force("stream_change_feed", index.objects().select("tenant", "id", "seq", *object_summary()), odd)
+    assert_matches_brute_force(
+        "stream_change_feed", index.objects().select("tenant", "id", "seq", *object_summary()), odd
+    )
     assert_matches_brute_force("stream_type_counts", index.tables.read(TYPE_COUNTS.table), odd)
     assert_matches_brute_force("stream_document_frequencies", index.tables.read(WORD_FREQUENCIES.table), odd)
     new_docids = [docid for docid, in rows_of(index.objects().where("seq IS NOT NULL").select("docid"))]
@@ -69,14 +71,21 @@ def test_late_changes_still_lose_after_compaction(spark, odd, tmp_path):
 
 def test_late_uploads_still_lose_after_compaction_and_bad_ones_are_kept_once(spark, odd, tmp_path):
     index = UploadIndex(spark, tmp_path / "index")
-    follow_uploads(backwards_feed(spark, tmp_path / "feed", "json_uploads", odd.json_uploads), index, compact_every=1).awaitTermination()
-    assert_same_rows(rows_of(index.objects().select("tenant", "id", "upload_id")), [row[:3] for row in writes.stream_json_uploads(odd)])
+    feed = backwards_feed(spark, tmp_path / "feed", "json_uploads", odd.json_uploads)
+    follow_uploads(feed, index, compact_every=1).awaitTermination()
+    assert_same_rows(
+        rows_of(index.objects().select("tenant", "id", "upload_id")),
+        [row[:3] for row in writes.stream_json_uploads(odd)],
+    )
     unsound = [(upload["upload_id"], upload["flaw"]) for upload in writes.uploads(odd) if upload["flaw"]]
     assert_same_rows(rows_of(index.quarantine().select("upload_id", "reason")), unsound)
 
 
 def test_searches_and_batch_jobs_see_pending_changes(spark, make_tables, tmp_path):
-    objects = [{"docid": n, "tenant": tenant, "id": name, "type": "old"} for n, (tenant, name) in enumerate(["xa", "xb", "xc", "ya"])]
+    objects = [
+        {"docid": n, "tenant": tenant, "id": name, "type": "old"}
+        for n, (tenant, name) in enumerate(["xa", "xb", "xc", "ya"])
+    ]
     changes = [
         {"seq": 1, "op": "index", "app": "x", "id": "a", "type": "new"},
         {"seq": 2, "op": "unindex", "app": "x", "id": "b"},
@@ -85,6 +94,8 @@ def test_searches_and_batch_jobs_see_pending_changes(spark, make_tables, tmp_pat
     folder = make_tables(indexed_objects=objects, object_changes=changes).path
     index = SearchIndex.create(read_table(spark, folder, "indexed_objects"), tmp_path, with_postings=True)
     apply_batch(index, read_table(spark, folder, "object_changes"), [TYPE_COUNTS])
+    index.compact(least_share=1.0)
+    assert "pending_changes" in index.tables.names
     for kind, name in {"old": "c", "new": "a"}.items():
         assert rows_of(Searcher(index.corpus(), "x").find_terms(None, {"type": kind}).objects.select("id")) == [(name,)]
 

@@ -97,7 +97,9 @@ def test_orphans_are_reported_first_and_removed_once(spark, odd, tmp_path):
     assert_same_rows(rows_of(reconciliation.remove_orphans(spark, odd.path, index, report)), left)
 
 
-@pytest.mark.parametrize("job", [maintenance.delete_by_terms, maintenance.erase_user_content, maintenance.delete_descendants])
+@pytest.mark.parametrize(
+    "job", [maintenance.delete_by_terms, maintenance.erase_user_content, maintenance.delete_descendants]
+)
 def test_the_written_index_lacks_exactly_what_was_reported_as_removed(spark, odd, tmp_path, job):
     report = job(spark, odd.path, str(tmp_path)).collect()
     removed = {(row.tenant, row.id) for row in report if row.asDict().get("deleted", True)}
@@ -113,9 +115,13 @@ def test_the_docid_of_a_removed_object_is_not_used_again(spark, tmp_path):
 
 
 def test_searching_written_postings_gives_the_same_answers_and_they_follow_changes(spark, odd, tmp_path):
-    assert_matches_brute_force("run_search_file", saved_searches.run_search_file(spark, odd.path, str(tmp_path), with_postings=True), odd)
+    assert_matches_brute_force(
+        "run_search_file", saved_searches.run_search_file(spark, odd.path, str(tmp_path), with_postings=True), odd
+    )
     maintenance.upsert_objects(spark, odd.path, str(tmp_path))
-    index, columns = SearchIndex(spark, tmp_path), ["tenant", "docid", "id", "type", "child_pos", "field", "term", "leading"]
+    index, columns = SearchIndex(spark, tmp_path), [
+        "tenant", "docid", "id", "type", "child_pos", "field", "term", "leading"
+    ]
     assert_same_rows(rows_of(index.postings().select(columns)), rows_of(tokens(index.objects()).select(columns)))
 
 
