@@ -25,10 +25,11 @@ def may_be_close(left: Column, right: Column) -> Column:
 
 
 def may_be_close_to(token: Column, word: str) -> Column:
-    """`may_be_close` for a constant word, first ruling out tokens with too many letters that it lacks."""
+    """`may_be_close` for a constant word. An edit brings in at most one letter, and loses at most one."""
     letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in word or " ")
-    few_foreign_letters = token.rlike(rf"\A[{letters}]*+(?:[^{letters}][{letters}]*+){{0,{MAX_EDITS}}}+\z")
-    return few_foreign_letters & may_be_close(token, F.lit(word))
+    few_foreign = token.rlike(rf"\A[{letters}]*+(?:[^{letters}][{letters}]*+){{0,{MAX_EDITS}}}+\z")
+    missing = sum(((~token.contains(letter)).cast("int") for letter in sorted(set(word))), F.lit(0))
+    return few_foreign & (missing <= MAX_EDITS) & may_be_close(token, F.lit(word))
 
 
 def edit_distance(left: Column, right: Column) -> Column:
@@ -40,6 +41,7 @@ def edit_distance(left: Column, right: Column) -> Column:
     two_swaps = F.arrays_overlap(left_swaps, right_swaps)
     return (
         F.when(plain <= 1, plain)
+        .when(~F.arrays_overlap(edit_keys(left), edit_keys(right)), None)
         .when(F.array_contains(left_swaps, right), 1)
         .when((plain == 2) | swap_then_edit | edit_then_swap | two_swaps, 2)
     )

@@ -9,6 +9,8 @@ from siftwell.schema import ALL_FIELDS, INTEGER_FIELDS, KEYWORD_NAMES, NUMBER, O
 DOCID_FIELD = "_docid"
 SORT_FIELDS = (DOCID_FIELD, *(field for field in ALL_FIELDS if field != "nstdparentid"))
 
+_IS_OWN = f"child_pos = {OWN_DOCUMENT}"
+
 
 def is_text_field(name: Column) -> Column:
     """Whether the field of that name is split into words."""
@@ -32,7 +34,7 @@ def list_key(elements: Column | str) -> Column:
 
 def is_own_document() -> Column:
     """Whether a document is the object itself and not one of its children."""
-    return F.col("child_pos") == OWN_DOCUMENT
+    return F.expr(_IS_OWN)
 
 
 def field_text(field: str) -> Column:
@@ -46,7 +48,7 @@ def field_text(field: str) -> Column:
     if field == "latlng":
         return F.when(is_own_document() & ~F.col("latlng").contains(","), F.col("latlng"))
     if field in ALL_FIELDS:
-        return F.when(is_own_document(), F.col(field).cast("string"))
+        return F.expr(f"IF({_IS_OWN}, CAST({field} AS string), NULL)")
     return F.lit(None).cast("string")
 
 

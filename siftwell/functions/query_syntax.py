@@ -22,13 +22,13 @@ _TERM = rf"(?!(?:AND|OR|NOT|&&|\|\|){_WORD_END}){_LETTER}(?:{_LETTER}|[+-])*+"
 _BOUND = r"""(?:"(?:\\.|[^"\\])*+"|[^\s\]}]++)"""
 _CLAUSE = re.compile(
     rf"""\s*+ (?: (?P<close>\)) (?:\s*\^[0-9]+(?:\.[0-9]+)?)?
-      | (?:(?P<joiner>AND|OR|&&|\|\|){_WORD_END}\s*+)?  (?:(?P<sign>[+\-!]|NOT{_WORD_END})\s*+)?
+      | (?:(?P<joiner>AND|OR|&&|\|\|){_WORD_END}\s*+)?  (?:(?P<sign>[+\-!](?!\s)|NOT{_WORD_END})\s*+)?
         (?:(?P<field>{_TERM})\s*:\s*+)?+
         (?: (?P<open>\()
           | (?: "(?P<phrase>(?:\\.|[^"\\])*+)"
               | /(?P<regex>(?:\\.|[^/\\])*+)/
               | (?P<left>[\[{{])\s*(?P<low>{_BOUND})\s+TO\s+(?P<high>{_BOUND})\s*(?P<right>[\]}}])
-              | (?P<term>{_TERM})
+              | (?P<term>{_TERM}|[+\-!](?=\s))
             ) (?P<suffix>\s*\^[0-9]+(?:\.[0-9]+)? | \s*~(?P<distance>[0-9]+(?:\.[0-9]+)?|)){{0,2}}
         ))""",
     re.VERBOSE | re.DOTALL,

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import null_if_blank
-from siftwell.operators.scaling import broadcast_if_small, materialize_with, measured_bytes
+from siftwell.operators.scaling import broadcast_if_small, materialize_for_join, materialize_with
 
 _HOPS_PER_PASS = 3
+_LINK_BYTES = 64
 
 
 def _first_links(objects: DataFrame) -> DataFrame:
@@ -26,6 +27,16 @@ def _first_links(objects: DataFrame) -> DataFrame:
     )
 
 
+def _hop(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each link by the one that it points at. A walk that has ended may find none."""
+    return links.join(onward, "top", "left").selectExpr(
+        "docid",
+        "coalesce(next_top, top) AS top",
+        "depth + coalesce(next_depth, 0) AS depth",
+        "coalesce(next_done, done) AS done",
+    )
+
+
 def climb(objects: DataFrame) -> DataFrame:
     """Walk from every object up to the first one that has no parent or whose column `stop` is true.
 
@@ -35,15 +46,15 @@ def climb(objects: DataFrame) -> DataFrame:
     remain. The pointers are plain stored tables, which lets adaptive execution split a hot parent.
     """
     count_walking = F.count_if(~F.col("done")).alias("walking")
-    links = _first_links(objects)
-    links, (size, walking) = materialize_with(links, measured_bytes(links), count_walking)
+    links, (walking,) = materialize_with(_first_links(objects), count_walking)
     finished, unfinished = links.where("done"), links.where("NOT done")
     while walking:
+        # Only the links that some walk points at are needed, and these are no more than the walks.
+        pointed_at = broadcast_if_small(unfinished.select("top").distinct(), walking * _LINK_BYTES)
         onward = finished.union(unfinished).toDF("top", "next_top", "next_depth", "next_done")
-        onward = broadcast_if_small(onward, size)
+        onward = materialize_for_join(onward.join(pointed_at, "top", "left_semi"))
         for _ in range(_HOPS_PER_PASS):
-            hop = unfinished.join(onward, "top")
-            unfinished = hop.selectExpr("docid", "next_top AS top", "depth + next_depth AS depth", "next_done AS done")
+            unfinished = _hop(unfinished, onward)
         links, (still_walking,) = materialize_with(unfinished, count_walking)
         finished, unfinished = finished.union(links.where("done")), links.where("NOT done")
         walking = still_walking if still_walking < walking else 0

@@ -3,12 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.operators.scaling import broadcast_if_small, materialize_for_join, task_count
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize_for_join,
+    measured_bytes,
+    task_count,
+)
+
+
+def key_list(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Prepare the keys of a semi or anti join, and tell whether they are few enough to be broadcast.
+
+    Otherwise repeats are removed, because adaptive execution cannot split a hot key on this side.
+    """
+    size = keys.agg(measured_bytes(keys)).first().size
+    is_small = fits_broadcast(keys.sparkSession, size)
+    return broadcast_if_small(keys if is_small else keys.distinct(), size), is_small
 
 
 def having_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """The rows of a large table whose key is listed. A short list spares the table its shuffle."""
-    return table.join(broadcast_if_small(keys.select(on)), on, "left_semi")
+    listed, _ = key_list(keys.select(on))
+    return table.join(listed, on, "left_semi")
 
 
 def recent_history(history: DataFrame, batch: DataFrame, number: str) -> DataFrame:

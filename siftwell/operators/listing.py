@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import SORT_FIELDS, child_count, sort_text
 from siftwell.functions.text import null_if_blank, trimmed
-from siftwell.operators.joins import having_keys
 from siftwell.operators.matching import in_scope, routed
-from siftwell.operators.ranking import first_rows, rank_all
-from siftwell.operators.scaling import broadcast_if_small, materialize, measured_bytes, spread
+from siftwell.operators.ranking import first_rows, leading_rows, rank_all, sharded
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    materialize_for_join,
+    materialize_with,
+    measured_bytes,
+    spread,
+)
+
+_DOCID_BLOCKS = 4096
 
 
 def type_counts(objects: DataFrame, sign: Column | None = None) -> DataFrame:
@@ -53,10 +60,30 @@ def _effective(keys: Column) -> Column:
     return F.filter(keys, orders)
 
 
-def _with_totals(requests: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add `scope_size` to routed requests, leaving out those whose scope is empty."""
-    sizes = scope_counts(objects).selectExpr("tenant", "type AS scope", "objects AS scope_size")
-    return requests.withColumn("scope", F.coalesce("scope_type", F.lit(""))).join(sizes, ["tenant", "scope"])
+def _as_listings(requests: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add `keys`, `total` and `listing`, which names scope and order. Pages beyond the total are left out."""
+    sizes = scope_counts(objects).selectExpr("tenant", "type AS scope", "objects AS total")
+    sized = requests.withColumn("scope", F.coalesce("scope_type", F.lit(""))).join(sizes, ["tenant", "scope"])
+    keys = _effective(sort_keys(F.col("sortby"), F.col("descending")))
+    return (
+        sized.where("skip < total")
+        .select("request_id", "tenant", "scope_type", "skip", "depth", "total", keys.alias("keys"))
+        .withColumn("listing", F.unhex(F.md5(F.to_json(F.struct("tenant", "scope_type", "keys")))))
+    )
+
+
+def _key_slots(fields: list[str], key_count: int) -> tuple[dict[str, Column], list[Column]]:
+    """One sort order that serves all listings, and for each of its columns which of the fields fills it.
+
+    Key number n goes into the column `up_n` or `down_n`, by its direction. The other one stays null.
+    """
+    slots, order = {}, []
+    for number in range(key_count):
+        key = F.get("keys", number)
+        slot = F.array_position(F.lit(fields), key["field"]).cast("int") - 1
+        slots |= {f"up_{number}": F.when(~key["descending"], slot), f"down_{number}": F.when(key["descending"], slot)}
+        order += [F.asc_nulls_first(f"up_{number}"), F.desc_nulls_last(f"down_{number}")]
+    return slots, [*order, F.asc("docid")]
 
 
 def numbered_pages(objects: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,57 +91,67 @@ def numbered_pages(objects: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests for the same scope and order share one listing, which is ranked only as deep as they ask.
     """
-    requests = routed(requests.where("last_key IS NULL OR page_no > 1"))
-    requests = requests.withColumn("keys", _effective(sort_keys(F.col("sortby"), F.col("descending"))))
-    listing = F.unhex(F.md5(F.to_json(F.struct("tenant", "scope_type", "keys")))).alias("listing")
-    columns = ["request_id", "tenant", "scope_type", "keys", "skip", "depth", "scope_size"]
-    requests = materialize(_with_totals(requests, objects).where("skip < scope_size").select(*columns, listing))
-    size, key_count, fields = (
-        requests.withColumn("field", F.explode_outer("keys.field"))
-        .agg(measured_bytes(requests), F.max(F.size("keys")), F.collect_set("field"))
-        .first()
+    requests = _as_listings(routed(requests.where("last_key IS NULL OR page_no > 1")), objects)
+    requests, (size, key_count) = materialize_with(
+        requests, measured_bytes(requests), F.max(F.size("keys")).alias("key_count")
     )
+    fields = requests.select(F.inline("keys")).agg(F.collect_set("field")).first()[0]
+    slots, order = _key_slots(fields, key_count or 0)
 
     listings = requests.groupBy("listing", "tenant", "scope_type", "keys").agg(F.max("depth").alias("depth"))
     sortable = objects.select("tenant", "type", "id", "docid", F.array(*map(sort_text, fields)).alias("values"))
-
-    # Key number n goes into the column `up_n` or `down_n`, by its direction. The other one stays null.
-    slots, order = {}, []
-    for number in range(key_count or 0):
-        key = F.get("keys", number)
-        slot = F.array_position(F.lit(fields), key["field"]).cast("int") - 1
-        slots |= {f"up_{number}": F.when(~key["descending"], slot), f"down_{number}": F.when(key["descending"], slot)}
-        order += [F.asc_nulls_first(f"up_{number}"), F.desc_nulls_last(f"down_{number}")]
-
-    entries = spread(sortable, "docid").join(broadcast_if_small(listings.withColumns(slots), size), "tenant")
-    entries = entries.where(in_scope()).selectExpr(
-        "listing", "depth", "id", "docid", *(f"values[{s}] AS {s}" for s in slots)
+    entries = (
+        spread(sortable, "docid")
+        .join(broadcast_if_small(listings.withColumns(slots), size), "tenant")
+        .where(in_scope())
+        .selectExpr("listing", "depth", "id", "docid", *(f"values[{slot}] AS {slot}" for slot in slots))
     )
-    ranked = first_rows(entries, ["listing"], [*order, "docid"]).select("listing", "id", "hit_rank")
+    ranked = first_rows(entries, ["listing"], order).select("listing", "id", "hit_rank")
     pages = ranked.join(broadcast_if_small(requests, size), "listing").where("hit_rank > skip AND hit_rank <= depth")
-    return pages.selectExpr("request_id", "id", "hit_rank", "scope_size AS total")
+    return pages.select("request_id", "id", "hit_rank", "total")
+
+
+def _in_docid_blocks(objects: DataFrame) -> DataFrame:
+    """Each object under both its scopes, its type and '', with one of a few thousand `block`s of docids."""
+    lowest, highest = objects.agg(F.min("docid"), F.max("docid")).first()
+    bits = (((highest or 0) - (lowest or 0)) // _DOCID_BLOCKS).bit_length()
+    scope = F.explode(F.array(null_if_blank("type"), F.lit("")))
+    placed = objects.select("tenant", scope.alias("scope"), F.shiftright("docid", bits).alias("block"), "id", "docid")
+    return placed.where("scope IS NOT NULL")
 
 
 def pages_after_key(objects: DataFrame, requests: DataFrame) -> DataFrame:
     """Serve the requests that page by docid: `request_id`, `id`, `docid`, `place`, `next_key` and `total`.
 
+    Counts per block of docids tell which blocks hold a page, and a request meets only their objects.
     A key that is no docid of the request's tenant gives no page.
     """
-    requests = routed(requests.where("last_key IS NOT NULL AND (page_no IS NULL OR page_no <= 1)"))
-    key = ["tenant", "last_key"]
-    known_keys = having_keys(objects.selectExpr("tenant", "docid AS last_key"), requests, key)
-    requests = _with_totals(requests.join(known_keys, key), objects).withColumn(
-        "descending", F.expr("descending IS NOT FALSE")
+    requests = (
+        routed(requests.where("last_key IS NOT NULL AND (page_no IS NULL OR page_no <= 1)"))
+        .withColumns({"scope": F.coalesce("scope_type", F.lit("")), "upward": F.expr("descending IS FALSE")})
+        .select("request_id", "tenant", "scope", "last_key", "upward", "depth")
+    )
+    known = objects.selectExpr("tenant", "docid AS last_key").join(broadcast_if_small(requests), ["tenant", "last_key"])
+    block, placed = ["tenant", "scope", "block"], _in_docid_blocks(objects)
+    blocks = placed.groupBy(block).agg(
+        F.count("*").alias("size"), F.min("docid").alias("low"), F.max("docid").alias("high")
+    )
+
+    per_request = Window.partitionBy("request_id")
+    nearer_blocks = per_request.orderBy(F.expr("IF(upward, block, ~block)")).rowsBetween(Window.unboundedPreceding, -1)
+    surely_following = F.expr("IF(IF(upward, low > last_key, high < last_key), size, 0)")
+    needed = (
+        known.join(blocks, ["tenant", "scope"])
+        .withColumns({"total": F.sum("size").over(per_request), "filled": F.sum(surely_following).over(nearer_blocks)})
+        .where("IF(upward, high > last_key, low < last_key) AND coalesce(filled, 0) < depth")
     )
-    requests = materialize(requests.select("request_id", *key, "scope_type", "descending", "depth", "scope_size"))
     following = (
-        objects.select("tenant", "type", "id", "docid")
-        .join(broadcast_if_small(requests), "tenant")
-        .where(in_scope() & F.expr("IF(descending, docid < last_key, docid > last_key)"))
-        .selectExpr("request_id", "id", "docid", "depth", "scope_size", "IF(descending, ~docid, docid) AS distance")
+        placed.join(materialize_for_join(needed), block)
+        .where("IF(upward, docid > last_key, docid < last_key)")
+        .selectExpr("request_id", "id", "docid", "depth", "total AS scope_size", "IF(upward, docid, ~docid) AS ahead")
     )
-    next_key = F.max_by("docid", "hit_rank").over(Window.partitionBy("request_id"))
-    page = first_rows(following, ["request_id"], ["distance"]).withColumn("next_key", next_key)
+    page = leading_rows(sharded(following, ["request_id"], "docid"), ["request_id"], ["ahead"])
+    page = page.withColumn("next_key", F.max_by("docid", "hit_rank").over(per_request))
     return page.selectExpr("request_id", "id", "docid", "hit_rank AS place", "next_key", "scope_size AS total")
 
 

@@ -8,7 +8,7 @@ Tiles are joined instead of places, and a crowded grid cell is shared among many
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.geo import AXES, bounding_box, chord, chord_of, distance_of, greatest_chord, least_chord
+from siftwell.functions.geo import bounding_box, chord, chord_of, distance_of, greatest_chord, least_chord
 from siftwell.operators.joins import split_join_by_count
 from siftwell.operators.places import MARGIN_KM, addresses, cell_of, cell_width, curve_order, with_cells_in_reach
 from siftwell.operators.ranking import sorted_slices
@@ -17,18 +17,25 @@ from siftwell.schema import KEY
 
 _TILE_SIZE = 16
 _TILES_PER_SHARD = 16
+# Stands in for a site's number where a count holds for every site of a tile.
+_WHOLE_TILE = -1
 
 
-def _tiles(places: DataFrame, radius_km: float) -> DataFrame:
-    """Pack places (`tenant`, `position`, `weight`) into tiles within grid cells."""
-    place, cell_km = F.col("position"), cell_width(4 * radius_km)
-    located = places.withColumns({"cell": cell_of(place, cell_km), "curve": curve_order(place, cell_km)})
-    in_order = sorted_slices(located, ["tenant", "cell", "curve"])
-    tiles = in_order.groupBy("tenant", "cell", F.expr(f"place DIV {_TILE_SIZE}").alias("run")).agg(
+def _sites(located: DataFrame, radius_km: float) -> DataFrame:
+    """Each tenant's distinct positions with their `weight` in addresses, numbered along a curve in `place`."""
+    position, cell_km = F.col("position"), cell_width(4 * radius_km)
+    sites = located.groupBy("tenant", "position").agg(F.count("*").alias("weight"))
+    sites = sites.withColumns({"cell": cell_of(position, cell_km), "curve": curve_order(position, cell_km)})
+    return sorted_slices(sites, ["tenant", "cell", "curve"])
+
+
+def _tiles(sites: DataFrame) -> DataFrame:
+    """Pack successive sites of a grid cell into tiles."""
+    tiles = sites.groupBy("tenant", "cell", F.expr(f"place DIV {_TILE_SIZE}").alias("run")).agg(
         F.min("place").alias("tile"),
-        F.collect_list(F.struct("position", "weight")).alias("members"),
+        F.collect_list(F.struct("place", "weight", "position.*")).alias("members"),
         F.sum("weight").alias("weight"),
-        *bounding_box(place),
+        *bounding_box(F.col("position")),
     )
     return materialize(tiles.drop("run"))
 
@@ -50,32 +57,32 @@ def count_neighbours(objects: DataFrame, radius_km: float) -> DataFrame:
     once. Single distances are only taken at the rim of the circle, and where the nearest could be.
     """
     located = materialize(addresses(objects).select(*KEY, "position"))
-    tiles = _tiles(located.groupBy("tenant", "position").agg(F.count("*").alias("weight")), radius_km)
+    sites = _sites(located, radius_km)
+    tiles = _tiles(sites)
     low, high, reach = F.col("low"), F.col("high"), chord_of(F.lit(radius_km))
     wholly_within = greatest_chord(low, high, F.col("other.low"), F.col("other.high")) < reach - MARGIN_KM
     has_nearer = (F.size("members") > 1) & (F.col("gap") > chord(low, high))
     pairs = _tile_pairs(tiles, tiles, radius_km).withColumn("at_once", wholly_within & has_nearer)
 
     # A pair that is counted at once stays one row, with no `site`.
-    opened = pairs.withColumn("site", F.explode_outer(F.when(~F.col("at_once"), F.col("members"))))
-    opened = opened.withColumn("partner", F.explode_outer(F.when(~F.col("at_once"), F.col("other.members"))))
-    is_itself = F.expr(" AND ".join(f"site.position.{axis} = partner.position.{axis}" for axis in AXES))
+    site, one_by_one = F.col("site"), ~F.col("at_once")
+    opened = (
+        pairs.withColumn("site", F.explode_outer(F.when(one_by_one, F.col("members"))))
+        .where(site.isNull() | (least_chord(site, site, F.col("other.low"), F.col("other.high")) <= reach + MARGIN_KM))
+        .withColumn("partner", F.explode_outer(F.when(one_by_one, F.col("other.members"))))
+    )
     measured = opened.select(
-        "tenant",
         "tile",
-        "site.position.*",
-        F.coalesce(F.col("partner.weight") - is_itself.cast("int"), "other.weight").alias("others"),
-        chord(F.col("site.position"), F.col("partner.position")).alias("chord"),
-    ).where(F.isnull("chord") | (F.col("chord") <= reach))
-    summed = measured.groupBy("tenant", "tile", *AXES).agg(
-        F.sum("others").alias("neighbours"), F.min(F.when(F.col("others") > 0, F.col("chord"))).alias("nearest")
+        F.expr(f"coalesce(site.place, {_WHOLE_TILE}) AS place"),
+        F.expr("coalesce(partner.weight - int(partner.place = site.place), other.weight) AS others"),
+        chord(site, F.col("partner")).alias("chord"),
     )
-    for_whole_tile = F.sum(F.when(F.isnull("x"), F.col("neighbours")).otherwise(0)).over(Window.partitionBy("tile"))
-    per_site = summed.select(
-        "tenant",
-        *AXES,
-        (F.col("neighbours") + for_whole_tile).alias("neighbours"),
-        distance_of(F.col("nearest")).alias("nearest_km"),
+    summed = (
+        measured.where(F.isnull("chord") | (F.col("chord") <= reach))
+        .groupBy("tile", "place")
+        .agg(F.sum("others").alias("neighbours"), F.min(F.when(F.col("others") > 0, F.col("chord"))).alias("nearest"))
     )
-    per_address = located.select(*KEY, "position.*").join(per_site, ["tenant", *AXES])
-    return per_address.select(*KEY, "neighbours", "nearest_km")
+    for_whole_tile = F.expr(f"sum(IF(place = {_WHOLE_TILE}, neighbours, 0))").over(Window.partitionBy("tile"))
+    per_site = summed.withColumn("neighbours", F.col("neighbours") + for_whole_tile).join(sites, "place")
+    per_address = located.join(per_site, ["tenant", "position"])
+    return per_address.select(*KEY, "neighbours", distance_of(F.col("nearest")).alias("nearest_km"))

@@ -1,10 +1,12 @@
 """Choices that depend on the size of the data or of the cluster."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from siftwell.sources.folders import shared_folder
+from siftwell.sources.folders import parallel_readers, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.siftwell.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
@@ -31,13 +33,17 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, R
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition an input that is too small to give every core a Parquet row group.
+    """Repartition a small input whose files could not keep all cores busy.
 
-    Meant to precede costly work per row. Larger inputs are returned as they are, without a shuffle.
+    Meant to precede costly work per row. Any other input is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, key) if estimate < cores * _ROW_GROUP_BYTES else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated_bytes >= cores * _ROW_GROUP_BYTES:
+        return rows
+    readers = accumulate(parallel_readers(spark, path) for path in rows.inputFiles())
+    return rows if any(count >= cores for count in readers) else rows.repartition(cores, key)
 
 
 def measured_bytes(rows: DataFrame) -> Column:

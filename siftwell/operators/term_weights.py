@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from siftwell.functions.text import words
 from siftwell.operators.documents import explode_positions, field_values
 from siftwell.operators.ranking import top_rows
-from siftwell.operators.scaling import broadcast_if_small, materialize, materialize_for_join
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    materialize,
+    materialize_for_join,
+    materialize_with,
+    measured_bytes,
+)
 
 CHOSEN_TERMS = 25
 
@@ -71,21 +77,22 @@ def term_frequencies(texts: DataFrame, text: Column | str, keep: Sequence[str])
 
 def best_terms(frequencies: DataFrame, weights: DataFrame, key: str, scope: Sequence[str]) -> DataFrame:
     """The 25 known words of each text with the highest `score`, frequency times weight, by `term_rank`."""
-    known = frequencies.join(broadcast_if_small(weights.select(*scope, "term", "weight")), [*scope, "term"])
-    scored = known.withColumn("score", F.col("frequency") * F.col("weight"))
+    scored = frequencies.join(weights, [*scope, "term"]).withColumn("score", F.col("frequency") * F.col("weight"))
     return top_rows(scored, [key], [comparable_score(F.col("score")).desc(), "term"], CHOSEN_TERMS, "term_rank")
 
 
 def choose_terms(samples: DataFrame, tokens: DataFrame, key: str, scope: Sequence[str]) -> DataFrame:
     """The more-like-this query of each sample `text`: its key, its scope and the list `chosen`.
 
-    All words that no sample has are counted as one, so only the samples' vocabulary is shuffled.
+    All words that no sample has are counted as one, so only the samples' vocabulary is shuffled,
+    and the samples' size bounds both broadcasts.
     """
-    frequencies = materialize(term_frequencies(samples, "text", [key, *scope]))
+    frequencies = term_frequencies(samples, "text", [key, *scope])
+    frequencies, (size,) = materialize_with(frequencies, measured_bytes(frequencies))
     asked = frequencies.select(*scope, "term", F.col("term").alias("asked")).distinct()
-    marked = tokens.join(broadcast_if_small(asked), [*scope, "term"], "left").withColumn("term", F.col("asked"))
+    marked = tokens.join(broadcast_if_small(asked, size), [*scope, "term"], "left").withColumn("term", F.col("asked"))
     weights = with_weights(document_frequencies(marked, scope), scope)
-    best = best_terms(frequencies, weights, key, scope)
+    best = best_terms(frequencies, broadcast_if_small(weights, size), key, scope)
     return best.groupBy(key, *scope).agg(F.collect_list("term").alias("chosen"))
 
 

@@ -2,5 +2,6 @@ WITH named AS (
     SELECT tenant, docid, unnest(['parentid', 'creatorid']) AS field, unnest([parentid, creatorid]) AS id FROM objects
 ),
 dangling AS (SELECT * FROM named ANTI JOIN objects USING (tenant, id) WHERE regexp_matches(id, $FILLED))
-SELECT d.tenant, field, d.id AS missing_id, count(*) AS referrers, min(docid) AS first_docid, count(s.id) > 0 AS in_store
+SELECT d.tenant, field, d.id AS missing_id, count(*) AS referrers, min(docid) AS first_docid,
+    count(s.id) > 0 AS in_store
 FROM dangling d LEFT JOIN store_objects s ON s.tenant = d.tenant AND s.id = d.id GROUP BY d.tenant, field, d.id

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from math import ceil
 
 from pyspark.sql import SparkSession
 
+# By default, Spark does not cut a file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -27,6 +31,21 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parallel_readers(spark: SparkSession, file_uri: str) -> int:
+    """How many tasks can share the reading of a file. A Parquet row group is always read by one."""
+    jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
+    file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, configuration)
+    splits = ceil(file.getLength() / _SMALLEST_SPLIT_BYTES)
+    if splits <= 1 or not file_uri.endswith(".parquet"):
+        return splits
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+    try:
+        return min(splits, len(reader.getRowGroups()))
+    finally:
+        reader.close()
+
+
 class Folder:
     """Lists a folder, and reads and publishes small text files in it."""
 

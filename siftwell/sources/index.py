@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from siftwell.operators import documents, places
 from siftwell.operators.changes import INDEX, newer_than
 from siftwell.operators.corpus import Corpus
+from siftwell.operators.joins import key_list
 from siftwell.operators.ranking import latest_rows, with_new_docids
-from siftwell.operators.scaling import broadcast_if_small, fits_broadcast, measured_bytes
 from siftwell.schema import ALL_FIELDS, KEY, OBJECT_COLUMNS, TABLE_SCHEMAS
 from siftwell.sources.table_set import Draft, TableSet, clustered_by_tenant
 
@@ -132,11 +132,11 @@ class SearchIndex:
         if not batches:
             return
         keys = batches[0] if len(batches) == 1 else batches[0].union(batches[1])
-        size = keys.agg(measured_bytes(keys)).first().size
+        listed, is_broadcast = key_list(keys)
         tenants = self._tenants_to_rewrite(keys)
-        kept = self._objects_of(tenants).join(broadcast_if_small(keys, size), KEY, "left_anti")
+        kept = self._objects_of(tenants).join(listed, KEY, "left_anti")
         # Rows that come straight from tenant folders go back into new ones without any shuffle.
-        if tenants is None or PENDING in self.tables.names or not fits_broadcast(self.tables.spark, size):
+        if tenants is None or PENDING in self.tables.names or not is_broadcast:
             kept = clustered_by_tenant(kept)
         self._rewrite(tenants, kept, upserts)
 

@@ -91,7 +91,7 @@ class UploadIndex:
         parsed = materialize(parse_uploads(uploads, default_tenant))
         rejected = parsed.where("flaw IS NOT NULL").selectExpr("upload_id", "tenant", "body", "flaw AS reason")
         with self.tables.commit() as draft:
-            draft.append(PENDING, _as_objects(parsed.where("flaw IS NULL")))
+            draft.append(PENDING, latest_rows(_as_objects(parsed.where("flaw IS NULL")), KEY, "upload_id"))
             draft.append(QUARANTINE, not_yet_in(rejected, self.quarantine(), "upload_id"))
 
     def compact(self, least_share: float = 0.0) -> None:

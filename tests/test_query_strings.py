@@ -51,6 +51,7 @@ LEAVES = {
     "*:*": lambda doc: True,
     "type:post": token_test("type", "post".__eq__),
     "(Ann Smith)": searches.text_test("Ann Smith"),
+    "(brundi - salvek)": searches.text_test("brundi salvek"),
     "(VELORA)^2": searches.text_test("VELORA"),
     'name:"Ann Smith"': token_test("name", "Ann Smith".__eq__),
     "name:a\\*b": token_test("name", "a*b".__eq__),

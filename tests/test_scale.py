@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwell import SearchIndex
-from siftwell.operators import nearby_owners, neighbours, related
+from siftwell.operators import listing, nearby_owners, neighbours, related, scaling
 from siftwell.operators.calls import searches_of
 from siftwell.operators.matching import matching_documents, routed
 from siftwell.operators.ranking import rank_all, sorted_slices, with_new_docids
@@ -34,10 +34,11 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def test_results_are_the_same_when_nothing_fits_a_broadcast_and_groups_span_tasks(spark, odd, settings):
+def test_results_are_the_same_when_every_input_counts_as_large(spark, odd, settings, monkeypatch):
+    monkeypatch.setattr(scaling, "_ROW_GROUP_BYTES", 0)
     names = (
         "run_search_file search_from_store list_after_key delete_descendants compact_change_feed walk_all_pages "
-        "export_sorted_listing field_kind_conflicts spelling_suggestions"
+        "export_sorted_listing field_kind_conflicts spelling_suggestions related_posts fit_term_weights"
     )
     with settings(NO_BROADCASTS | NO_COALESCING):
         assert_jobs_match(spark, odd, *names.split())
@@ -48,6 +49,11 @@ def test_pages_are_the_same_when_shards_are_merged_in_several_steps(spark, odd,
         assert_jobs_match(spark, odd, "find_by_words", "list_sorted_page", "search_long_documents")
 
 
+def test_pages_after_a_key_when_a_block_holds_many_objects(spark, odd, monkeypatch):
+    monkeypatch.setattr(listing, "_DOCID_BLOCKS", 40)
+    assert_jobs_match(spark, odd, "list_after_key")
+
+
 def test_only_a_side_of_measured_size_is_broadcast(spark, settings):
     with settings({BROADCAST_LIMIT_SETTING: "1000"}):
         short, long = (spark.range(10).withColumn("text", F.lit("x" * length)) for length in (1, 100))
@@ -55,6 +61,14 @@ def test_only_a_side_of_measured_size_is_broadcast(spark, settings):
         assert "Broadcast" not in plan_of(spark.range(10**9).join(broadcast_if_small(long), "id"))
 
 
+def test_only_an_input_with_too_few_files_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        spark.range(100).repartition(files).write.parquet(f"{tmp_path}/{files} files")
+        shuffled = "Exchange" in plan_of(scaling.spread(spark.read.parquet(f"{tmp_path}/{files} files"), "id"))
+        assert shuffled == (files < cores)
+
+
 def test_a_hot_group_is_ranked_in_even_slices(spark, settings):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS tenant", "0 AS tie", "id")
     with settings(NO_COALESCING):
