@@ -17,13 +17,12 @@ from siftwell.functions.text import is_blank, tenant_name, trim
 from siftwell.operators import calls
 from siftwell.operators.corpus import Corpus
 from siftwell.operators.documents import spread_documents
-from siftwell.operators.joins import having_keys
 from siftwell.operators.listing import sort_keys
 from siftwell.operators.matching import DEFAULT_PAGE_SIZE, MAX_PAGE_NO, matching_documents, routed
 from siftwell.operators.purging import purged_by_rules
 from siftwell.operators.query_strings import query_documents
 from siftwell.operators.reconcile import hydrate
-from siftwell.operators.scaling import materialize
+from siftwell.operators.scaling import materialize, materialize_for_join
 from siftwell.schema import DEFAULT_TENANT, OBJECT_COLUMNS, TABLE_SCHEMAS
 from siftwell.sources.index import SearchIndex
 
@@ -185,7 +184,8 @@ class Searcher:
         return matching_documents(self.corpus, calls.searches_of(self._call(api, object_type, **arguments), [api]))
 
     def _hits(self, documents: DataFrame) -> Hits:
-        return Hits(having_keys(self.corpus.objects, materialize(documents.select("docid")), ["docid"]), self.corpus)
+        docids = materialize_for_join(documents.select("docid"))
+        return Hits(self.corpus.objects.join(docids, "docid", "left_semi"), self.corpus)
 
 
 class Writer:

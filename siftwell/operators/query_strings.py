@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.conditions import KEYWORD_CLASS, TEXT_CLASS, clause, wildcard_tests
 from siftwell.functions.edits import edit_distance
+from siftwell.functions.evaluation import pinned
 from siftwell.functions.fields import is_text_field
 from siftwell.functions.patterns import just_above, whole_token
 from siftwell.functions.phrases import phrase_slop
@@ -18,7 +19,7 @@ from siftwell.operators.corpus import Corpus
 from siftwell.operators.joins import having_keys
 from siftwell.operators.matching import SEARCH_COLUMNS, clause_matches
 from siftwell.operators.parsing import with_parsed
-from siftwell.operators.scaling import broadcast_if_small, materialize
+from siftwell.operators.scaling import broadcast_if_small, materialize, materialize_with, measured_bytes
 from siftwell.schema import TEXT_FIELDS
 
 
@@ -95,17 +96,24 @@ def _query_holds() -> Column:
 
 def query_documents(corpus: Corpus, calls: DataFrame) -> DataFrame:
     """Like `matching_documents`, for routed calls whose `query_text` is a query string."""
-    queries = materialize(_read_queries(calls))
+    queries = _read_queries(calls)
+    any_phrase = F.bool_or(F.array_contains("leaves.kind", "phrase")).alias("any_phrase")
+    queries, summary = materialize_with(queries, measured_bytes(queries), any_phrase)
+
     document = ["search_id", "docid", *corpus.carried, "child_pos"]
+    # The exact distance cannot be compiled, so it stays out of the join that every token passes through.
     close_enough = F.isnull("resembles") | (edit_distance(F.col("term"), F.col("resembles")) <= F.col("distance"))
-    matches = clause_matches(corpus, _leaf_clauses(queries))
-    matches = materialize(matches.select(*document, "node", "field", "term", "resembles", "phrase", "distance"))
-    leaves_met = matches.where(F.isnull("phrase") & close_enough).select(*document, "node")
-    leaves_met = leaves_met.union(_phrases_found(corpus, matches.where("phrase IS NOT NULL"), document))
+    matches = clause_matches(corpus, _leaf_clauses(queries)).withColumn("confirmed", pinned(close_enough))
+    leaves_met = matches.where("confirmed").select(*document, "node", "field", "phrase", "distance")
+    if summary.any_phrase:
+        matches = materialize(leaves_met)
+        phrases = _phrases_found(corpus, matches.where("phrase IS NOT NULL"), document)
+        leaves_met = matches.where("phrase IS NULL").select(*document, "node").union(phrases)
+    structure = queries.select("search_id", "skip", "depth", "groups")
     return (
         leaves_met.groupBy(document)
         .agg(F.collect_set("node").alias("met"))
-        .join(broadcast_if_small(queries.select("search_id", "skip", "depth", "groups")), "search_id")
+        .join(broadcast_if_small(structure, summary.size), "search_id")
         .where(_query_holds())
         .select("search_id", "skip", "depth", *document[1:])
     )
