@@ -1,21 +1,6 @@
 """Search and index maintenance for multi-tenant object collections, on Apache Spark."""
 
 from siftwell.client import Hits, Page, Searcher, Writer, is_valid_query
-from siftwell.operators.corpus import Corpus
-from siftwell.session import build_session
 from siftwell.sources.index import SearchIndex
-from siftwell.sources.table_set import TableSet
-from siftwell.sources.upload_index import UploadIndex
 
-__all__ = [
-    "Corpus",
-    "Hits",
-    "Page",
-    "SearchIndex",
-    "Searcher",
-    "TableSet",
-    "UploadIndex",
-    "Writer",
-    "build_session",
-    "is_valid_query",
-]
+__all__ = ["Hits", "Page", "SearchIndex", "Searcher", "Writer", "is_valid_query"]

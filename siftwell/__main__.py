@@ -1,4 +1,121 @@
-from siftwell.cli import main
+"""The command line: `python -m siftwell --help`."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from importlib import import_module
+
+from pyspark.sql import SparkSession
+
+from siftwell.operators.calls import tenant_name
+from siftwell.plans.json_uploads import load_upload_files
+from siftwell.plans.maintenance import export_index, rebuild_index, rebuild_tenant, restore_index
+from siftwell.plans.saved_searches import answer_search_file
+from siftwell.schema import DEFAULT_TENANT, OBJECT_CHANGES, STORE_OBJECTS
+from siftwell.sources.index import SearchIndex
+from siftwell.streaming.feeds import UNTIL_DONE, follow_changes
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partitions of a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark release checkpoints that no DataFrame uses any more, which matters for long streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every batch, and they need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every Column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Each command with its description and the folders that it needs.
+_COMMANDS = {
+    "rebuild": ("Index the store's objects anew, for all live apps or for one.", "source index"),
+    "search": ("Answer JSON-lines files of search calls.", "index files output"),
+    "ingest": ("Load JSON-lines files of free-form uploads into an index of their own.", "index files"),
+    "follow": ("Apply Parquet files of index and unindex calls as they arrive, resuming after a stop.", "index files"),
+    "compact": ("Fold the changes that lie over the index into its tenant folders.", "index"),
+    "export": ("Write the indexed objects as JSON lines, one folder per tenant.", "index output"),
+    "restore": ("Create an index from an export, keeping its docids.", "files index"),
+    "job": ("Run any job, such as tagging.recount_tags, and write its result as Parquet.", "source output"),
+}
+_FOLDERS = {
+    "source": "folder of the input tables",
+    "index": "folder of the index",
+    "files": "folder of the files to read",
+    "output": "new folder to write to",
+}
+
+
+def _tenant(app: str) -> str:
+    if (tenant := tenant_name(app)) is None:
+        raise argparse.ArgumentTypeError("the app must not be blank")
+    return tenant
+
+
+def _job(name: str) -> Callable:
+    module, _, function = name.partition(".")
+    package = "streaming" if module == "feeds" else "plans"
+    try:
+        return getattr(import_module(f"siftwell.{package}.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job {name}") from None
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="siftwell", description="Build, maintain and search an index of objects.")
+    subparsers = parser.add_subparsers(required=True, dest="command", metavar="command")
+    commands = {}
+    for name, (description, folders) in _COMMANDS.items():
+        commands[name] = subparsers.add_parser(name, help=description, description=description)
+        for folder in folders.split():
+            commands[name].add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+
+    commands["rebuild"].add_argument("--app", type=_tenant, help="rebuild only this app")
+    for name in ("search", "ingest"):
+        commands[name].add_argument("--default-tenant", type=_tenant, default=DEFAULT_TENANT, help="if no app is named")
+    commands["follow"].add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
+    commands["follow"].add_argument("--files-per-batch", type=int, default=1000)
+    commands["job"].add_argument("job", type=_job, help="module.function")
+    commands["job"].add_argument("--index", help="folder of the index, for a job that changes one")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. spark-submit decides where."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("siftwell").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("siftwell").config(map=SETTINGS).getOrCreate()
+
+    match options.command:
+        case "rebuild" if options.app is None:
+            rebuild_index(spark, options.source, options.index).orderBy("tenant").show(1000, truncate=False)
+        case "rebuild":
+            store = spark.read.schema(STORE_OBJECTS).parquet(f"{options.source}/store_objects.parquet")
+            rebuild_tenant(SearchIndex(spark, options.index), store, options.app)
+        case "search":
+            answers = answer_search_file(
+                spark, options.index, options.files, options.output, options.default_tenant, full_syntax=True
+            )
+            print(f"Answered {answers.count()} calls.")
+        case "ingest":
+            statuses = load_upload_files(spark, options.files, options.index, options.default_tenant)
+            statuses.groupBy("status").count().show()
+        case "follow":
+            reader = spark.readStream.schema(OBJECT_CHANGES).option("maxFilesPerTrigger", options.files_per_batch)
+            trigger = {"processingTime": options.interval} if options.interval else UNTIL_DONE
+            follow_changes(reader.parquet(options.files), SearchIndex(spark, options.index), trigger).awaitTermination()
+        case "compact":
+            SearchIndex(spark, options.index).compact()
+        case "export":
+            export_index(SearchIndex(spark, options.index), options.output)
+        case "restore":
+            restore_index(SearchIndex(spark, options.index), options.files)
+        case "job":
+            destination = {"index_path": options.index} if options.index else {}
+            options.job(spark, options.source, **destination).write.parquet(options.output)
+
 
 if __name__ == "__main__":
     main()

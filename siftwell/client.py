@@ -1,29 +1,48 @@
 """Single calls on behalf of one app, for use from Python.
 
-Every call builds a one-row batch for the same operators that the batch jobs use.
+Every call builds a one-row batch for the same joins that the batch jobs use.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siftwell.functions.query_syntax import read_query
-from siftwell.functions.text import is_blank, tenant_name, trim
-from siftwell.operators import calls
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.documents import spread_documents
-from siftwell.operators.listing import sort_keys
-from siftwell.operators.matching import DEFAULT_PAGE_SIZE, MAX_PAGE_NO, matching_documents, routed
-from siftwell.operators.purging import purged_by_rules
-from siftwell.operators.query_strings import query_documents
-from siftwell.operators.reconcile import hydrate
-from siftwell.operators.scaling import materialize, materialize_for_join
-from siftwell.schema import DEFAULT_TENANT, OBJECT_COLUMNS, TABLE_SCHEMAS
+from siftwell.functions.fields import DOCID_FIELD, SORT_FIELDS, list_key, sort_value
+from siftwell.functions.text import BLANKS, is_filled
+from siftwell.operators.calls import tenant_name, with_scope_and_page
+from siftwell.operators.documents import documents
+from siftwell.operators.matching import matching_documents, term_clauses
+from siftwell.operators.ranking import with_new_docids
+from siftwell.operators.scaling import checkpoint_for_join
+from siftwell.plans.geography import nearby_documents
+from siftwell.plans.json_uploads import own_field
+from siftwell.plans.listings import sort_keys
+from siftwell.plans.maintenance import purged_by_rules
+from siftwell.plans.query_strings import query_documents, read_query
+from siftwell.plans.saved_searches import (
+    completion_clauses,
+    list_clauses,
+    prefix_clauses,
+    tag_clauses,
+    wildcard_clauses,
+)
+from siftwell.plans.similarity import similar_clauses
+from siftwell.schema import (
+    DEFAULT_PAGE_SIZE,
+    DEFAULT_TENANT,
+    KEY,
+    MAX_PAGE_NO,
+    OBJECT_COLUMNS,
+    OWN_DOCUMENT,
+    PURGE_RULES,
+    SAVED_SEARCHES,
+    STORE_OBJECTS,
+)
 from siftwell.sources.index import SearchIndex
 
 Terms = Mapping[str, str | int | bool | None]
@@ -31,11 +50,17 @@ Terms = Mapping[str, str | int | bool | None]
 
 def is_valid_query(text: str | None) -> bool:
     """Whether a query string can be read. Blank text, a leading wildcard and broken syntax cannot."""
-    return "problem" not in read_query(trim(text or ""))
+    return "problem" not in read_query((text or "").strip(BLANKS))
+
+
+def _is_blank(text: str | None) -> bool:
+    return not (text or "").strip(BLANKS)
 
 
 def _token(value: object) -> str | None:
-    return None if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+    if value is None:
+        return None
+    return str(value).lower() if isinstance(value, bool) else str(value)
 
 
 def _term_entries(terms: Terms | None) -> list[dict]:
@@ -45,11 +70,6 @@ def _term_entries(terms: Terms | None) -> list[dict]:
     ]
 
 
-def _rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    schema = StructType.fromDDL(TABLE_SCHEMAS[table])
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
-
-
 @dataclass(frozen=True)
 class Page:
     """Which hits to return.
@@ -71,12 +91,13 @@ class Page:
 
 @dataclass(frozen=True)
 class Hits:
-    """The outcome of a search: `objects` holds every hit once, in no order."""
+    """The outcome of a search: `objects` holds every hit once, in no order, out of all that were `searched`."""
 
     objects: DataFrame
-    corpus: Corpus
+    searched: DataFrame
 
     def total(self) -> int:
+        """The exact number of hits."""
         return self.objects.count()
 
     def page(self, page: Page = Page(), store: DataFrame | None = None) -> DataFrame:
@@ -86,110 +107,143 @@ class Hits:
         """
         hits, docid = self.objects, F.col("docid")
         if page.after is not None and page.number <= 1:
-            is_known_key = self.corpus.objects.where(docid == page.after).exists()
+            is_known_key = self.searched.where(docid == page.after).exists()
             hits = hits.where(is_known_key & (docid < page.after if page.descending else docid > page.after))
-            page = replace(page, sort_by="_docid")
+            page = replace(page, sort_by=DOCID_FIELD)
+
+        sort_columns, order = {}, []
         asked_order = sort_keys(F.lit(page.sort_by or ""), F.lit(page.descending))
-        listed = hits.sparkSession.range(1).select(asked_order).first()[0]
-        keys = [(value, key.descending) for key in listed for value in self.corpus.sort_values(key.field)]
-        names = [f"sort_{number}" for number in range(len(keys))]
-        order = [*(F.desc(name) if descending else F.asc(name) for name, (_, descending) in zip(names, keys)), docid]
+        for key in hits.sparkSession.range(1).select(asked_order).first()[0]:
+            for value in self._sort_values(key.field):
+                name = f"sort_{len(order)}"
+                sort_columns[name] = value
+                order.append(F.desc(name) if key.descending else F.asc(name))
         skipped = (page.number - 1) * page.size if 1 <= page.number <= MAX_PAGE_NO else 0
-        keyed = hits.select("*", *(value.alias(name) for name, (value, _) in zip(names, keys)))
-        found = keyed.orderBy(*order).offset(skipped).limit(page.size)
+        found = hits.withColumns(sort_columns).orderBy(*order, docid).offset(skipped).limit(page.size)
+
         if store is not None:
             values = [name for name in OBJECT_COLUMNS if name != "id"]
-            found = hydrate(materialize(found), store, values).orderBy(*order)
-        return found.drop(*names)
+            recorded = store.join(checkpoint_for_join(found.select(KEY)), KEY, "left_semi")
+            in_store = F.col("recorded").isNotNull()
+            meant_for_store = (F.col("appid") == F.col("tenant")) & F.col("stored")
+            found = (
+                found.join(recorded.select(*KEY, F.struct(*values).alias("recorded")), KEY, "left")
+                .withColumn("origin", F.when(in_store, "store").when(meant_for_store, "orphan").otherwise("index"))
+                .withColumns({c: F.when(in_store, F.col("recorded")[c]).otherwise(F.col(c)) for c in values})
+                .orderBy(*order, docid)
+            )
+        return found.drop("recorded", *sort_columns)
+
+    def _sort_values(self, field: str) -> list[Column]:
+        """An unknown field orders nothing. A field of free-form objects may hold a number or text."""
+        if "fields" not in self.objects.columns or field == DOCID_FIELD:
+            return [sort_value(field)] if field in SORT_FIELDS else []
+        entry = own_field(field)
+        text = F.coalesce(entry["text_value"], list_key(entry["elements"]))
+        return [F.coalesce(entry["number_value"], F.lit(0.0)), F.when(entry["number_value"].isNull(), text)]
 
 
 class Searcher:
-    """Searches one app's part of a corpus. A blank `object_type` means all types."""
+    """Searches one app's part of a written index, or of a DataFrame of objects. A blank type means all types."""
 
-    def __init__(self, corpus: Corpus, app: str | None = None, default_tenant: str = DEFAULT_TENANT):
+    def __init__(self, source: SearchIndex | DataFrame, app: str | None = None, default_tenant: str = DEFAULT_TENANT):
         self.tenant = tenant_name(app, default_tenant)
-        self.corpus = corpus.of_tenant(self.tenant)
+        is_index = isinstance(source, SearchIndex)
+        tables = (source.objects(), source.postings(), source.points()) if is_index else (source, None, None)
+        is_own = F.col("tenant") == F.lit(self.tenant)
+        self.objects, self.postings, self.points = (None if rows is None else rows.where(is_own) for rows in tables)
 
     def find_by_id(self, object_id: str | None) -> Hits:
+        """The object with an id, of any type."""
         return self.find_by_ids([object_id])
 
     def find_by_ids(self, ids: Sequence[str | None] | None) -> Hits:
-        wanted = [object_id for object_id in ids or [] if not is_blank(object_id)]
-        return Hits(self.corpus.objects.where(F.col("id").isin(wanted)), self.corpus)
+        """The objects with any of the non-blank ids."""
+        return Hits(self.objects.where(F.col("id").isin(list(ids or [])) & is_filled("id")), self.objects)
 
     def find_query(self, object_type: str | None, query: str | None) -> Hits:
-        """A query string in the syntax of `functions.query_syntax`. One that cannot be read finds everything."""
-        return self._hits(query_documents(self.corpus, self._call("query", object_type, query_text=query)))
+        """A query string in the syntax of `plans.query_strings`. One that cannot be read finds everything."""
+        return self._hits(query_documents(self.objects, self._search(object_type, query_text=query), self.postings))
 
     def find_nested(self, object_type: str | None, field: str | None, query: str | None) -> Hits:
         """The query `field:query`, which like every search also looks at nested children."""
-        return self.find_query(object_type, None if is_blank(field) or is_blank(query) else f"{field}:{query}")
+        return self.find_query(object_type, None if _is_blank(field) or _is_blank(query) else f"{field}:{query}")
 
     def find_terms(self, object_type: str | None, terms: Terms | None, match_all: bool = True) -> Hits:
         """Exact values by field. A key such as 'votes >=' with an integer is a range in text order."""
-        return self._hits(self._documents("terms", object_type, terms=_term_entries(terms), match_all=match_all))
+        return self._find(term_clauses, object_type, terms=_term_entries(terms), match_all=match_all)
 
     def find_term_in_list(self, object_type: str | None, field: str | None, values: Sequence | None) -> Hits:
-        return self._hits(
-            self._documents("in_list", object_type, field=field, value_list=list(map(_token, values or [])))
-        )
+        """The objects whose field holds any of the values."""
+        return self._find(list_clauses, object_type, field=field, value_list=list(map(_token, values or [])))
 
     def find_prefix(self, object_type: str | None, field: str | None, prefix: str | None) -> Hits:
-        return self._hits(self._documents("prefix", object_type, field=field, query_text=prefix))
+        """The objects in whose field a token starts with the prefix."""
+        return self._find(prefix_clauses, object_type, field=field, query_text=prefix)
 
     def find_wildcard(self, object_type: str | None, field: str | None, pattern: str | None) -> Hits:
-        return self._hits(self._documents("wildcard", object_type, field=field, query_text=pattern))
+        """The objects in whose field a whole token fits the pattern."""
+        return self._find(wildcard_clauses, object_type, field=field, query_text=pattern)
 
     def find_tagged(self, object_type: str | None, tags: Sequence[str] | None) -> Hits:
         """The objects that carry all the tags."""
-        return self._hits(self._documents("tagged", object_type, value_list=list(tags or [])))
+        return self._find(tag_clauses, object_type, value_list=list(tags or []))
 
     def find_tags(self, keyword: str | None) -> Hits:
         """The tag objects that complete a keyword."""
-        return self._hits(self._documents("tags", None, query_text=keyword))
+        return self._find(completion_clauses, None, query_text=keyword)
 
     def find_similar(
         self, object_type: str | None, text: str | None, field: str | None = None, exclude_id: str | None = None
     ) -> Hits:
         """The objects whose field, by default the name, holds most of the best words of a sample text."""
-        call = self._call("similar", object_type, field=field, query_text=text, exclude_id=exclude_id)
-        return self._hits(matching_documents(self.corpus, calls.similar_searches(self.corpus, call)))
+        search = self._search(object_type, field=field, query_text=text, exclude_id=exclude_id)
+        clauses = similar_clauses(self.objects, search, self.postings)
+        return self._hits(matching_documents(self.objects, clauses, postings=self.postings))
 
     def find_nearby(
         self, object_type: str | None, lat: float, lng: float, radius_km: int, query: str | None = None
     ) -> Hits:
-        """The addresses in a circle or, for another type, their parents that match a query string."""
-        call = self._call("nearby", object_type, lat=float(lat), lng=float(lng), radius_km=radius_km)
-        near = self._hits(calls.nearby_documents(self.corpus, call))
-        if object_type == "address" or is_blank(query):
+        """The addresses in a circle or, for another type, their parents whose own document matches a query string."""
+        search = self._search(object_type, lat=float(lat), lng=float(lng), radius_km=radius_km)
+        near = self._hits(nearby_documents(self.objects, search, self.points))
+        if object_type == "address" or _is_blank(query):
             return near
-        parents = self.corpus.of_objects(near.objects, with_children=False)
-        return self._hits(query_documents(parents, self._call("query", object_type, query_text=query)))
+        matches = query_documents(near.objects, self._search(object_type, query_text=query))
+        return self._hits(matches.where(F.col("child_pos") == OWN_DOCUMENT))
 
     def find_where(self, condition: Column) -> Hits:
-        """The objects with a document that meets a condition made of `functions.predicates`."""
-        return self._hits(spread_documents(self.corpus.objects).where(condition))
+        """The objects with a document that meets a condition made of the `has_...` tests in `functions.fields`."""
+        return self._hits(documents(self.objects).where(condition))
 
     def count(self, object_type: str | None = None, terms: Terms | None = None) -> int:
         """The number of documents, children included, of a type and, if given, with all the terms."""
         if terms is None:
-            return query_documents(self.corpus, self._call("query", object_type, query_text="*")).count()
-        return self._documents("count", object_type, terms=_term_entries(terms)).distinct().count()
+            return query_documents(self.objects, self._search(object_type, query_text="*"), self.postings).count()
+        clauses = term_clauses(self._search(object_type, terms=_term_entries(terms)))
+        return matching_documents(self.objects, clauses, postings=self.postings).distinct().count()
 
-    def _call(self, api: str, object_type: str | None, **arguments) -> DataFrame:
-        call = {"search_id": 0, "api": api, "app": self.tenant or "", "type": object_type, **arguments}
-        return routed(_rows(self.corpus.objects.sparkSession, "saved_searches", [call]))
+    def _search(self, object_type: str | None, **arguments) -> DataFrame:
+        """The call as a batch of one. Unlike a Python list, an Arrow table needs no worker process to be read."""
+        call = {"search_id": 0, "app": self.tenant or "", "type": object_type, **arguments}
+        schema = StructType.fromDDL(SAVED_SEARCHES)
+        table = pa.Table.from_pylist([call], to_arrow_schema(schema))
+        return with_scope_and_page(self.objects.sparkSession.createDataFrame(table, schema))
 
-    def _documents(self, api: str, object_type: str | None, **arguments) -> DataFrame:
-        return matching_documents(self.corpus, calls.searches_of(self._call(api, object_type, **arguments), [api]))
+    def _find(self, to_clauses: Callable[[DataFrame], DataFrame], object_type: str | None, **arguments) -> Hits:
+        clauses = to_clauses(self._search(object_type, **arguments))
+        return self._hits(matching_documents(self.objects, clauses, postings=self.postings))
 
-    def _hits(self, documents: DataFrame) -> Hits:
-        docids = materialize_for_join(documents.select("docid"))
-        return Hits(self.corpus.objects.join(docids, "docid", "left_semi"), self.corpus)
+    def _hits(self, matches: DataFrame) -> Hits:
+        docids = checkpoint_for_join(matches.select("docid"))
+        return Hits(self.objects.join(docids, "docid", "left_semi"), self.objects)
 
 
 class Writer:
-    """Changes one app's part of a written index. Each call is one commit; under a blank app it does nothing."""
+    """Changes one app's part of a written index. Each call is published at once; under a blank app it does nothing.
+
+    A call is laid over the index as changes, and rewrites nothing. `SearchIndex.compact` folds them in.
+    """
 
     def __init__(self, index: SearchIndex, app: str | None = None, default_tenant: str = DEFAULT_TENANT):
         self.index = index
@@ -198,22 +252,19 @@ class Writer:
     def put(self, objects: Iterable[Mapping | None]) -> None:
         """Add objects, or replace those with the same id. Objects without an id are skipped."""
         by_id = {obj["id"]: {**obj, "tenant": self.tenant} for obj in objects if obj and obj.get("id") is not None}
-        if self.tenant and by_id:
-            self.index.apply(upserts=self._rows("store_objects", by_id.values()))
+        self._change("index", self.index.spark.createDataFrame(list(by_id.values()), STORE_OBJECTS))
 
     def remove(self, ids: Iterable[str]) -> None:
         """Remove objects together with their nested children."""
-        if self.tenant:
-            self.index.apply(deletes=self._rows("store_objects", ({"tenant": self.tenant, "id": name} for name in ids)))
+        keys = [(self.tenant, object_id) for object_id in set(ids) - {None}]
+        self._change("unindex", self.index.spark.createDataFrame(keys, "tenant string, id string"))
 
     def remove_matching(self, terms: Terms | None, match_all: bool = True) -> None:
         """Remove the objects that meet the terms. Without any terms, that is all of them."""
-        rule = self._rows(
-            "purge_rules", [{"rule_id": 0, "app": self.tenant, "terms": _term_entries(terms), "match_all": match_all}]
-        )
-        if self.tenant:
-            own_objects = self.index.corpus().of_tenant(self.tenant).objects
-            self.index.apply(deletes=materialize(purged_by_rules(own_objects, rule)))
+        rule = self.index.spark.createDataFrame([(0, self.tenant or "", _term_entries(terms), match_all)], PURGE_RULES)
+        own_objects = self.index.objects().where(F.col("tenant") == F.lit(self.tenant))
+        self._change("unindex", purged_by_rules(own_objects, rule))
 
-    def _rows(self, table: str, rows: Iterable[Mapping]) -> DataFrame:
-        return _rows(self.index.tables.spark, table, rows)
+    def _change(self, op: str, objects: DataFrame) -> None:
+        if self.tenant:
+            self.index.add_changes(with_new_docids(objects.withColumn("op", F.lit(op)), self.index.top_docid(), KEY))

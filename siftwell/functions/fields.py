@@ -1,30 +1,30 @@
-"""Values, tokens and sort keys of an object's fields."""
+"""Column expressions on the fields of an object: their texts, sort values and search conditions.
+
+The `has_...` conditions apply to rows of `operators.documents.documents`. They are true or false,
+never null, so they combine freely with `&`, `|` and `~`. A document without the field fails them.
+Values are compared as given, and the words of text fields are lower-case.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftwell.functions.text import is_filled, words
-from siftwell.schema import ALL_FIELDS, INTEGER_FIELDS, KEYWORD_NAMES, NUMBER, OWN_DOCUMENT, TEXT, TEXT_FIELDS
+from siftwell.functions.text import is_filled, phrase_slop, words
+from siftwell.schema import ALL_FIELDS, INTEGER_FIELDS, NUMBER, OWN_DOCUMENT, TEXT, TEXT_FIELDS
 
 DOCID_FIELD = "_docid"
 SORT_FIELDS = (DOCID_FIELD, *(field for field in ALL_FIELDS if field != "nstdparentid"))
 
-_IS_OWN = f"child_pos = {OWN_DOCUMENT}"
-
-
-def is_text_field(name: Column) -> Column:
-    """Whether the field of that name is split into words."""
-    return ~name.isin(*KEYWORD_NAMES)
-
 
 def child_count() -> Column:
-    """The number of an object's nested children."""
+    """The number of an object's nested children: the non-null elements of `nstd`."""
     return F.coalesce(F.array_size(F.array_compact("nstd")), F.lit(0))
 
 
-def filled_tags() -> Column:
-    """An object's non-blank tags, in list order and with repeats."""
-    return F.filter("tags", is_filled)
+def newest_first() -> list[Column]:
+    """The default order of results: timestamp descending with null as 0, then lowest docid."""
+    return [F.coalesce("timestamp", F.lit(0)).desc(), F.col("docid")]
 
 
 def list_key(elements: Column | str) -> Column:
@@ -32,60 +32,63 @@ def list_key(elements: Column | str) -> Column:
     return F.concat(F.nullif(F.array_join(F.filter(elements, is_filled), ","), F.lit("")), F.lit(","))
 
 
-def is_own_document() -> Column:
-    """Whether a document is the object itself and not one of its children."""
-    return F.expr(_IS_OWN)
+def sort_value(field: str) -> Column:
+    """What an object sorts by in one of `SORT_FIELDS`: a number with null as 0, or whole text."""
+    if field == DOCID_FIELD:
+        return F.col("docid")
+    if field in INTEGER_FIELDS:
+        return F.coalesce(F.col(field).cast("bigint"), F.lit(0))
+    if field == "tags":
+        return list_key("tags")
+    if field == "latlng":
+        return F.when(~F.col("latlng").contains(","), F.col("latlng"))
+    return F.col(field).cast("string")
 
 
 def field_text(field: str) -> Column:
-    """The searchable text of a single-valued field on a row of `documents()`, null if it has none."""
+    """The searchable text of a document's single-valued field, null if it has none."""
     if field in ("name", TEXT, NUMBER):
         return F.col(f"doc.{field}").cast("string")
     if field == "type":
         return F.col("type")
+    if field not in ALL_FIELDS:
+        return F.lit(None).cast("string")
+    is_own = F.col("child_pos") == OWN_DOCUMENT
     if field == "nstdparentid":
-        return F.when(~is_own_document(), F.col("id"))
+        return F.when(~is_own, F.col("id"))
     if field == "latlng":
-        return F.when(is_own_document() & ~F.col("latlng").contains(","), F.col("latlng"))
-    if field in ALL_FIELDS:
-        return F.expr(f"IF({_IS_OWN}, CAST({field} AS string), NULL)")
-    return F.lit(None).cast("string")
+        return F.when(is_own & ~F.col("latlng").contains(","), F.col("latlng"))
+    return F.when(is_own, F.col(field).cast("string"))
 
 
 def field_tokens(field: str) -> Column:
-    """The tokens of a field on a row of `documents()`, null or empty if it has none."""
+    """The tokens of a document's field, null or empty if it has none."""
     if field == "tags":
-        return F.when(is_own_document(), filled_tags())
+        return F.when(F.col("child_pos") == OWN_DOCUMENT, F.filter("tags", is_filled))
     text = field_text(field)
     return words(text) if field in TEXT_FIELDS else F.when(text.isNotNull(), F.array(text))
 
 
-def sort_value(field: str) -> Column:
-    """What an object sorts by in one of `SORT_FIELDS`: a number with null as 0, or whole text."""
-    if field == DOCID_FIELD:
-        return F.col("docid")
-    if field in INTEGER_FIELDS:
-        return F.coalesce(F.col(field).cast("bigint"), F.lit(0))
-    if field == "tags":
-        return list_key("tags")
-    if field == "latlng":
-        return F.when(~F.col("latlng").contains(","), F.col("latlng"))
-    return F.col(field).cast("string")
+def has_token(field: str, test: Callable[[Column], Column]) -> Column:
+    """Some token of the field passes a test, such as `lambda token: token.startswith("an")`."""
+    return F.coalesce(F.exists(field_tokens(field), test), F.lit(False))
 
 
-def sort_text(field: str) -> Column:
-    """`sort_value` as text in the same order, so that one column can hold the key of any field."""
-    value = sort_value(field)
-    if field == DOCID_FIELD or field in INTEGER_FIELDS:
-        return F.lpad(F.hex(value.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
-    return value
+def has_any(field: str, *terms: str) -> Column:
+    """The field has at least one of the tokens. A text that mentions none is not split into words."""
+    worth_splitting = F.lit(field not in TEXT_FIELDS)
+    if field in TEXT_FIELDS:
+        for term in terms:
+            worth_splitting |= F.lower(field_text(field)).contains(term)
+    return F.coalesce(worth_splitting & F.arrays_overlap(field_tokens(field), F.lit(list(terms))), F.lit(False))
 
 
-def age() -> Column:
-    """A number that ascends as `timestamp` descends. Unlike negation, it cannot overflow."""
-    return F.bitwise_not(F.coalesce("timestamp", F.lit(0)))
+def has_all(field: str, *terms: str) -> Column:
+    """The field has every one of the tokens."""
+    missing = F.array_except(F.lit(list(terms)), field_tokens(field))
+    return F.coalesce(F.array_size(missing) == 0, F.lit(False))
 
 
-def newest_first() -> list[Column]:
-    """The default order of results: timestamp descending with null as 0, then lowest docid."""
-    return [F.coalesce("timestamp", F.lit(0)).desc(), F.col("docid")]
+def has_phrase(field: str, phrase: str, slop: int = 0) -> Column:
+    """A text field holds the words of the phrase in order, or at most `slop` places out of it."""
+    return phrase_slop(field_tokens(field), words(F.lit(phrase)), F.lit(slop)).isNotNull()

@@ -5,7 +5,7 @@ line between two positions (their chord) grows with their great-circle distance,
 has no seam at the date line or the poles.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import trimmed
@@ -16,16 +16,27 @@ AXES = ("x", "y", "z")
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def coordinate_halves(latlng: Column | str) -> tuple[Column, Column]:
-    """The numbers before and after the first comma, each null if it is no decimal number."""
-    halves = F.split(latlng, ",", 2)
-    first, second = (trimmed(F.get(halves, place)) for place in (0, 1))
-    return tuple(F.when(half.rlike(_DECIMAL), half.try_cast("double")) for half in (first, second))
-
-
-def on_earth(lat: Column, lng: Column) -> Column:
-    """Whether latitude and longitude lie within their limits."""
-    return lat.between(-90, 90) & lng.between(-180, 180)
+def with_coordinates(objects: DataFrame) -> DataFrame:
+    """The objects that have a `latlng`, adding `status`, `lat`, `lng` and `defaulted`.
+
+    A value without a comma is a 'keyword'. Otherwise an unreadable half counts as 0 (`defaulted`),
+    and the pair is a 'point' or 'out_of_range'. Only a point has `lat` and `lng`.
+    """
+    halves = [trimmed(F.get(F.split("latlng", ",", 2), place)) for place in (0, 1)]
+    numbers = F.struct(*(F.when(half.rlike(_DECIMAL), half.try_cast("double")) for half in halves))
+    # Unpacking a list of one reads the numbers once. Spark would copy plain columns into later filters.
+    read = objects.where(F.col("latlng").isNotNull()).select("*", F.inline(F.array(numbers)).alias("lat", "lng"))
+    is_pair = F.col("latlng").contains(",")
+    lat, lng = F.coalesce("lat", F.lit(0.0)), F.coalesce("lng", F.lit(0.0))
+    is_point = is_pair & lat.between(-90, 90) & lng.between(-180, 180)
+    return read.withColumns(
+        {
+            "status": F.when(is_point, "point").when(is_pair, "out_of_range").otherwise("keyword"),
+            "lat": F.when(is_point, lat),
+            "lng": F.when(is_point, lng),
+            "defaulted": is_pair & (F.col("lat").isNull() | F.col("lng").isNull()),
+        }
+    )
 
 
 def position(lat: Column | str, lng: Column | str) -> Column:

@@ -1,15 +1,15 @@
-"""Trimming, tenant names and the splitting of text into words."""
+"""Column expressions on text: trimming, words, wildcard patterns, spelling distance and phrases."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftwell.schema import DEFAULT_TENANT
+# What trimming strips: the space and all control characters below it.
+BLANKS = "".join(map(chr, range(0x21)))
 
-_SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
+MAX_EDITS = 2
+_EDIT_KEY_LENGTH = 3
 
 # A word is a run of letters, digits and underscores that is not underscores alone. Some punctuation
 # joins two letters (can't, u.s.a) or two digits (3.14). All repeats are possessive, so the JVM
@@ -23,7 +23,7 @@ _WORD = rf"[a-z]++(?=[ ,\n]|\. )|(?![ ,.\n]){_ANY_WORD}"
 
 def trimmed(text: Column | str) -> Column:
     """The text without the spaces and control characters at its ends."""
-    return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))
+    return F.btrim(text, F.lit(BLANKS))
 
 
 def is_filled(text: Column | str) -> Column:
@@ -31,64 +31,126 @@ def is_filled(text: Column | str) -> Column:
     return F.isnotnull(text) & F.rlike(text, F.lit(r"[^\x00-\x20]"))
 
 
-def null_if_blank(text: Column | str) -> Column:
-    """The text as it is, or null if it is blank."""
-    return F.when(is_filled(text), F.col(text) if isinstance(text, str) else text)
+def words(text: Column | str) -> Column:
+    """The lower-case words of a text in order, repeats included. Null for a null text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def tenant_of(app: Column | str, default_tenant: str = DEFAULT_TENANT) -> Column:
-    """The tenant that a call addresses: its trimmed app, the default if it names none, null if blank."""
-    return F.nullif(trimmed(F.coalesce(app, F.lit(default_tenant))), F.lit(""))
+def is_plain(query: Column | str) -> Column:
+    """Whether a query is only letters and digits separated by spaces, without any operator word."""
+    text = trimmed(query)
+    return text.rlike(r"\A[\p{L}\p{N} ]+\z") & ~text.rlike(r"(?:\A| )(?:AND|OR|NOT)(?: |\z)")
 
 
-def trim(text: str) -> str:
-    """`trimmed` for a Python string."""
-    return text.strip(_SPACE_AND_CONTROLS)
+def wildcard_regex(pattern: Column) -> Column:
+    """A regular expression for the whole tokens that fit a pattern.
 
+    `*` is any run of characters, `?` one character, and a backslash escapes. Each stretch between two
+    stars becomes an atomic group that takes its earliest fit, so a pattern with many stars cannot
+    backtrack. Spark folds the expression to a constant for a literal pattern.
+    """
+    quoted = F.regexp_replace(pattern, r"(?s)\\(.)|([^*?])", r"\\Q$1$2\\E")
+    with_singles = F.regexp_replace(quoted, r"(?<!\\Q)\?", ".")
+    with_runs = F.regexp_replace(with_singles, r"(?<!\\Q)\*", ")(?>.*?")
+    return F.concat(F.lit(r"(?s)\A(?>"), with_runs, F.lit(r"\z)"))
 
-def is_blank(text: str | None) -> bool:
-    """The opposite of `is_filled`, for a Python string."""
-    return not trim(text or "")
 
+def wildcard_prefix(pattern: Column) -> Column:
+    """Text that every token which fits the pattern starts with, possibly empty."""
+    return F.regexp_extract(pattern, r"\A[^*?\\]*", 0)
 
-def tenant_name(app: str | None, default_tenant: str = DEFAULT_TENANT) -> str | None:
-    """`tenant_of` for a Python string."""
-    return trim(default_tenant if app is None else app) or None
 
+def wildcard_infix(pattern: Column) -> Column:
+    """The longest plain stretch of the pattern, which every fitting token contains."""
+    stretches = F.split(pattern, r"(?s)\\.?|[*?]")
+    by_length = F.transform(stretches, lambda text: F.struct(F.length(text).alias("length"), text.alias("text")))
+    return F.array_max(by_length)["text"]
 
-def words(text: Column | str) -> Column:
-    """The lower-case words of a text in order, repeats included. Null for a null text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
+def may_be_close(left: Column, right: Column) -> Column:
+    """A cheap test that every pair of words within `MAX_EDITS` passes. A swap costs two plain edits."""
+    similar_length = F.abs(F.length(left) - F.length(right)) <= MAX_EDITS
+    return similar_length & (F.levenshtein(left, right, 2 * MAX_EDITS) >= 0)
 
-def mentions_any(text: Column | str, wanted: Sequence[str]) -> Column:
-    """A cheap test that every text with one of the lower-case words passes, to run before splitting it."""
-    return reduce(or_, (F.lower(text).contains(word) for word in wanted), F.lit(False))
 
+def edit_keys(word: Column) -> Column:
+    """At most ten join keys, of which any two words within `MAX_EDITS` share one.
 
-def mentions_all(text: Column | str, wanted: Sequence[str]) -> Column:
-    """A cheap test that every text with all the lower-case words passes, to run before splitting it."""
-    longest_first = sorted(wanted, key=len, reverse=True)
-    return reduce(and_, (F.lower(text).contains(word) for word in longest_first), F.isnotnull(text))
+    Two such words become equal when up to two characters are deleted from each. The first three
+    characters of that common rest therefore stand, in order, among the first five of both.
+    """
+    span = _EDIT_KEY_LENGTH + MAX_EDITS
+    padded = F.rpad(word, span, " ")
+    letters = [F.substring(padded, place + 1, 1) for place in range(span)]
+    return F.array_distinct(F.array(*(F.concat(*kept) for kept in combinations(letters, _EDIT_KEY_LENGTH))))
 
 
-def has_any_word(text: Column | str, wanted: Sequence[str]) -> Column:
-    """Whether the text has one of the lower-case words as a whole word. Never null."""
-    return F.when(mentions_any(text, wanted), F.arrays_overlap(words(text), F.lit(list(wanted)))).otherwise(False)
+def edit_distance(left: Column, right: Column) -> Column:
+    """The fewest successive edits between two words, or null if it takes more than `MAX_EDITS`.
 
+    An edit inserts, deletes or replaces a character, or swaps two neighbours. Spark's Levenshtein
+    distance knows no swaps, so those are spelt out.
+    """
 
-def has_all_words(text: Column | str, wanted: Sequence[str]) -> Column:
-    """Whether the text has all the lower-case words as whole words. Never null."""
-    missing = F.array_except(F.lit(list(wanted)), words(text))
-    return F.when(mentions_all(text, wanted), F.size(missing) == 0).otherwise(False)
+    def swaps(word: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1)))
+        return F.transform(places, lambda place: F.overlay(word, F.reverse(word.substr(place, F.lit(2))), place))
 
+    plain = F.levenshtein(left, right)
+    left_swaps, right_swaps = swaps(left), swaps(right)
+    swap_then_edit = F.exists(left_swaps, lambda word: F.levenshtein(word, right) == 1)
+    edit_then_swap = F.exists(right_swaps, lambda word: F.levenshtein(left, word) == 1)
+    two_swaps = F.arrays_overlap(left_swaps, right_swaps)
+    return (
+        F.when(plain <= 1, plain)
+        .when(~F.arrays_overlap(edit_keys(left), edit_keys(right)), None)
+        .when(F.array_contains(left_swaps, right), 1)
+        .when((plain == 2) | swap_then_edit | edit_then_swap | two_swaps, 2)
+    )
 
-def is_plain(query: Column | str) -> Column:
-    """Whether a query is only letters and digits separated by spaces, without any operator word."""
-    text = trimmed(query)
-    return text.rlike(r"\A[\p{L}\p{N} ]+\z") & ~text.rlike(r"(?:\A| )(?:AND|OR|NOT)(?: |\z)")
 
+def phrase_starts(text_words: Column, phrase: Column) -> Column:
+    """The positions, from 0, at which the words of the phrase follow each other exactly."""
+
+    def starts(tokens: Column) -> Column:
+        def start(word: Column, place: Column) -> Column:
+            return F.when((word == F.get(phrase, 0)) & (F.slice(tokens, place + 1, F.size(phrase)) == phrase), place)
+
+        return F.array_compact(F.transform(tokens, start))
+
+    # As the argument of a lambda, the text is split once and not anew for each of its words.
+    return F.transform(F.array(text_words), starts)[0]
+
+
+def phrase_slop(text_words: Column, phrase: Column, max_slop: Column) -> Column:
+    """The least slop with which the text holds the phrase, or null if that exceeds `max_slop`.
+
+    A word at position p that stands for word i of the phrase implies that the phrase starts at
+    p - i. The slop is the spread of these implied starts. For each possible lowest start, every
+    phrase word takes its earliest free occurrence, looking no further than the slop allows.
+    """
+    offsets = F.transform(phrase, lambda _, offset: offset)
+
+    def least_slop(tokens: Column) -> Column:
+        def implied_starts(place: Column) -> Column:
+            fitting = F.filter(offsets, lambda offset: F.get(phrase, offset) == F.get(tokens, place))
+            return F.transform(fitting, lambda offset: place - offset)
+
+        def slop_from(start: Column) -> Column:
+            def take_next(taken: Column, word: Column) -> Column:
+                past_repeats = F.array_max(F.filter(taken, lambda place: F.get(tokens, place) == word)) + 1
+                earliest = F.greatest(start + F.size(taken), past_repeats, F.lit(0))
+                reach = F.least(max_slop, F.size(tokens)) + 1
+                found = F.array_position(F.slice(tokens, earliest + 1, reach), word).cast("int")
+                return F.concat(taken, F.array(F.when(found > 0, earliest + found - 1)))
+
+            def spread(taken: Column) -> Column:
+                highest = F.array_max(F.transform(taken, lambda place, offset: place - offset))
+                return F.when(F.forall(taken, F.isnotnull) & (highest - start <= max_slop), highest - start)
+
+            return F.aggregate(phrase, F.array().cast("array<int>"), take_next, spread)
+
+        places = F.array_compact(F.transform(tokens, lambda word, place: F.when(F.array_contains(phrase, word), place)))
+        return F.array_min(F.transform(F.flatten(F.transform(places, implied_starts)), slop_from))
 
-def pieces(query: Column | str) -> Column:
-    """The space-separated pieces of a trimmed query, with their case kept."""
-    return F.split(trimmed(query), " +")
+    return F.transform(F.array(text_words), least_slop)[0]

@@ -1 +1 @@
-"""DataFrame transformations: the joins, groupings and windows that jobs are made of."""
+"""The few multi-step transformations that jobs of several modules share."""

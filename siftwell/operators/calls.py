@@ -1,140 +1,50 @@
-"""Answering search calls: rows with an `api`, an app, a type, a page and the arguments of that api."""
+"""What an incoming call addresses: its tenant, its page, or the object that it changes."""
 
-from collections.abc import Callable, Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions import conditions
-from siftwell.functions.evaluation import pinned
-from siftwell.functions.fields import is_text_field, newest_first
-from siftwell.functions.geo import on_earth, position
-from siftwell.functions.text import is_filled, is_plain, null_if_blank, pieces, trimmed, words
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.matching import SEARCH_COLUMNS, hits_of, in_scope, matching_documents, routed
-from siftwell.operators.places import in_circles
-from siftwell.operators.query_strings import query_documents
-from siftwell.operators.ranking import leading_rows
-from siftwell.operators.scaling import materialize_for_join, materialize_with
-from siftwell.operators.term_weights import choose_terms, terms_needed
-from siftwell.schema import ALL_FIELDS, DEFAULT_TENANT, KEY
-
-
-def _query_condition() -> Column:
-    text = F.col("query_text")
-    return F.coalesce(conditions.plain_text_or_star(text), conditions.field_clauses(text))
-
-
-# The apis whose condition follows from the call alone.
-_CONDITIONS: dict[str, Callable[[], Column]] = {
-    "query": _query_condition,
-    "nested": lambda: conditions.first_piece_in_field(F.col("field"), F.col("query_text")),
-    "terms": lambda: conditions.meets_terms(F.col("terms"), F.col("match_all")),
-    "count": lambda: conditions.meets_terms(F.col("terms"), F.lit(True)),
-    "in_list": lambda: conditions.any_value(F.col("field"), F.col("value_list")),
-    "prefix": lambda: conditions.starts_with(F.col("field"), F.col("query_text")),
-    "wildcard": lambda: conditions.fits_wildcard(F.col("field"), F.col("query_text")),
-    "tagged": lambda: conditions.all_tags(F.col("value_list")),
-    "tags": lambda: conditions.completes_tag(F.col("query_text")),
-}
-APIS = (*_CONDITIONS, "similar", "nearby")
-
-
-def with_condition(calls: DataFrame, condition: Column) -> DataFrame:
-    """Turn routed calls into searches. A call for which the condition is null is left out."""
-    searches = calls.select(*SEARCH_COLUMNS, pinned(condition).alias("condition"))
-    return searches.where("condition IS NOT NULL")
-
+from siftwell.functions.text import BLANKS, is_filled, trimmed
+from siftwell.schema import DEFAULT_PAGE_SIZE, DEFAULT_TENANT, KEY, MAX_PAGE_NO
 
-def searches_of(calls: DataFrame, apis: Collection[str]) -> DataFrame:
-    """The searches of the routed calls that have one of the apis, other than 'similar' and 'nearby'."""
-    api = F.col("api")
-    scoped = calls.where(api.isin(list(apis)))
-    scoped = scoped.withColumn("scope_type", F.when(api == "tags", "tag").otherwise(F.col("scope_type")))
-    return with_condition(scoped, F.coalesce(*(F.when(api == name, _CONDITIONS[name]()) for name in apis)))
 
+def tenant_of(app: Column | str, default_tenant: str = DEFAULT_TENANT) -> Column:
+    """The tenant that a call addresses: its trimmed app, the default if it names none, null if blank."""
+    return F.nullif(trimmed(F.coalesce(app, F.lit(default_tenant))), F.lit(""))
 
-def plain_searches(calls: DataFrame) -> DataFrame:
-    """The searches of the routed 'query' calls whose text is plain words."""
-    return with_condition(calls.where("api = 'query'"), conditions.plain_text(F.col("query_text")))
 
-
-def similar_searches(corpus: Corpus, calls: DataFrame) -> DataFrame:
-    """The searches of routed 'similar' calls: enough of the sample's best words, and not the excluded id."""
-    calls = calls.where("api = 'similar'").withColumn("field", F.coalesce(null_if_blank("field"), F.lit("name")))
-    fields = sorted(calls.where(F.col("field").isin(*ALL_FIELDS)).agg(F.collect_set("field")).first()[0])
-    samples = calls.withColumnRenamed("query_text", "text")
-    queries = choose_terms(samples, corpus.tokens(fields), "search_id", ["tenant", "field"])
-    condition = conditions.enough_terms(
-        F.col("field"), F.col("chosen"), terms_needed(F.size("chosen")), null_if_blank("exclude_id")
-    )
-    return with_condition(calls.join(queries.select("search_id", "chosen"), "search_id"), condition)
+def tenant_name(app: str | None, default_tenant: str = DEFAULT_TENANT) -> str | None:
+    """`tenant_of` for an app that is given as an argument."""
+    return (default_tenant if app is None else app).strip(BLANKS) or None
 
 
-def nearby_documents(corpus: Corpus, calls: DataFrame) -> DataFrame:
-    """Like `matching_documents`, for routed 'nearby' calls.
+def with_scope_and_page(calls: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """Add what a search or listing call covers.
 
-    A call for addresses finds those in its circle. Any other finds the objects that such an address
-    names as its parent, and whose own document matches the call's plain text, if it has one.
+    That is its `tenant`, its `scope_type` (null for all types), and the ranks that bound its page:
+    those above `skip` and up to `depth`. An unusable page number or size gives way to the default.
     """
-    wants_addresses = F.col("scope_type") == "address"
-    unfiltered = wants_addresses | ~is_filled("query_text") | (trimmed("query_text") == "*")
-    circles = (
-        calls.where("api = 'nearby' AND scope_type IS NOT NULL AND radius_km >= 0")
-        .where(on_earth(F.col("lat"), F.col("lng")) & (unfiltered | is_plain("query_text")))
-        .withColumns({"centre": position("lat", "lng"), "text": F.when(~unfiltered, F.col("query_text"))})
-        .select(*SEARCH_COLUMNS, "text", "centre", "radius_km")
-    )
-    near = in_circles(corpus.addresses(), circles, ["tenant"])
-    sought = F.when(wants_addresses, F.col("id")).otherwise(null_if_blank("parentid"))
-    candidates = near.select(*SEARCH_COLUMNS, "text", sought.alias("id")).where("id IS NOT NULL").distinct()
-    candidates = candidates.withColumns({"any_word": words("text"), "text": F.array_join(pieces("text"), " ")})
-    found = corpus.objects.join(materialize_for_join(candidates), KEY).where(in_scope())
-
-    carried = ("search_id", "skip", "depth", "docid", *corpus.carried)
-    own_tokens = corpus.of_objects(found, carried=(*carried, "text", "any_word"), with_children=False).tokens(
-        ALL_FIELDS, narrow=lambda values: values.where("text IS NOT NULL OR field = 'id'")
+    size = F.when(F.col("page_size") >= 1, F.col("page_size")).otherwise(DEFAULT_PAGE_SIZE).cast("bigint")
+    number = F.when(F.col("page_no").between(1, MAX_PAGE_NO), F.col("page_no")).otherwise(1)
+    return calls.withColumns(
+        {
+            "tenant": tenant_of("app", default_tenant),
+            "scope_type": F.when(is_filled("type"), F.col("type")),
+            "skip": (number - 1) * size,
+            "depth": number * size,
+        }
     )
-    is_a_word, is_whole_text = F.array_contains("any_word", F.col("term")), F.col("term") == F.col("text")
-    fits = F.when(is_text_field(F.col("field")), is_a_word).otherwise(is_whole_text)
-    return own_tokens.where(F.isnull("text") | fits).select(*carried, "child_pos")
 
 
-def answer_calls(
-    corpus: Corpus, calls: DataFrame, default_tenant: str = DEFAULT_TENANT, full_syntax: bool = False
-) -> DataFrame:
-    """Answer any mix of calls with one row each: `search_id`, `api`, `total` and the page's `ids`.
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The write calls that have a tenant, an id and a known op, with `tenant` in place of `app`."""
+    is_valid = F.col("tenant").isNotNull() & F.col("id").isNotNull() & F.col("op").isin("index", "unindex")
+    return changes.withColumn("tenant", tenant_of("app")).where(is_valid).drop("app")
 
-    A 'count' call has its count of documents as total. A call with unusable arguments finds nothing,
-    and one of an unknown api is left out. Without `full_syntax`, so is a query that is more than
-    plain words, a star or a list of field clauses.
-    """
-    text = F.col("query_text")
-    simple_text = ~is_filled(text) | (trimmed(text) == "*") | is_plain(text) | conditions.is_field_clauses(text)
-    known = calls.where(F.col("api").isin(*APIS)).withColumn("simple", (F.col("api") != "query") | simple_text)
-    calls, (apis, any_intricate) = materialize_with(
-        routed(known if full_syntax else known.where("simple"), default_tenant),
-        F.collect_set("api").alias("apis"),
-        F.bool_or(~F.col("simple")).alias("any_intricate"),
-    )
 
-    searches = searches_of(calls.where("simple"), [api for api in _CONDITIONS if api in apis or api == "query"])
-    if "similar" in apis:
-        searches = searches.union(similar_searches(corpus, calls))
-    matches = matching_documents(corpus, searches)
-    if "nearby" in apis:
-        matches = matches.union(nearby_documents(corpus, calls))
-    if any_intricate:
-        matches = matches.union(query_documents(corpus, calls.where("NOT simple")))
-    hits = hits_of(matches, count_documents=True)
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The valid change with the highest `seq` of each object, whenever and however often it arrived.
 
-    ranked = leading_rows(hits, ["search_id"], newest_first(), summed=["documents"])
-    on_page = F.when(F.col("hit_rank") > F.col("skip"), F.struct("hit_rank", "id"))
-    answers = ranked.groupBy("search_id", "total", "documents").agg(F.sort_array(F.collect_list(on_page)).alias("page"))
-    counting = F.col("api") == "count"
-    return calls.join(answers, "search_id", "left").select(
-        "search_id",
-        "api",
-        F.coalesce(F.when(counting, F.col("documents")), "total", F.lit(0)).alias("total"),
-        F.coalesce(F.when(~counting, F.col("page.id")), F.array()).alias("ids"),
-    )
+    Spark applies the rank limit in every map task, so a busy object sends one row from each.
+    """
+    recency = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("seq")))
+    return valid_changes(changes).withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

@@ -1,4 +1,4 @@
-"""From objects to documents, and from documents to tokens and postings.
+"""From objects to documents, from documents to field values, and from those to tokens and postings.
 
 An object is one document, and each non-null element of its `nstd` list is another: a child. A child
 has its own name, text and number, its parent's type, and its parent's id as `nstdparentid`.
@@ -9,100 +9,133 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.evaluation import pinned
-from siftwell.functions.fields import field_text, filled_tags, is_text_field
-from siftwell.functions.text import words
-from siftwell.operators.scaling import spread
-from siftwell.schema import ALL_FIELDS, CHILD_FIELDS, NUMBER, OWN_DOCUMENT, TEXT, TEXT_FIELDS
+from siftwell.functions.fields import field_text
+from siftwell.functions.text import is_filled, words
+from siftwell.schema import ALL_FIELDS, CHILD_FIELDS, KEYWORD_NAMES, NUMBER, OWN_DOCUMENT, TEXT
 
 
-def documents(objects: DataFrame, fields: Collection[str] = ALL_FIELDS, with_children: bool = True) -> DataFrame:
+def documents(objects: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """One row per document: the columns of its object, `child_pos`, and its own values as `doc`.
 
     Naming only the `fields` that will be used keeps the text and the children out of the scan.
     """
     text = F.col(TEXT) if TEXT in fields else F.lit(None).cast("string")
     own = F.struct("id", "name", F.struct(text.alias("text"), F.col(NUMBER).alias("number")).alias("properties"))
-    if not with_children or set(fields).isdisjoint(CHILD_FIELDS):
+    if set(fields).isdisjoint(CHILD_FIELDS):
         return objects.withColumns({"child_pos": F.lit(OWN_DOCUMENT), "doc": own})
     own_and_children = F.concat(F.array(own), F.coalesce("nstd", F.array()))
     return (
         objects.select("*", F.posexplode(own_and_children).alias("child_pos", "doc"))
-        .where("doc IS NOT NULL")
+        .where(F.col("doc").isNotNull())
         .withColumn("child_pos", F.col("child_pos") + OWN_DOCUMENT)
     )
 
 
-def spread_documents(objects: DataFrame, fields: Collection[str] = ALL_FIELDS, with_children: bool = True) -> DataFrame:
-    """`documents`, on enough partitions for costly work such as splitting their texts."""
-    return documents(spread(objects, "docid" if "docid" in objects.columns else "id"), fields, with_children)
+def field_values(objects: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per document and field that has a value, adding `child_pos`, `field` and its text `value`.
 
+    A list also has its non-blank `elements`. Free-form objects, which list their `fields` instead of
+    having a column for each, give all of them.
+    """
+    if "fields" in objects.columns:
+        return _free_form_values(objects)
+    tags = F.filter("tags", is_filled) if "tags" in fields else F.lit(None).cast("array<string>")
+    has_tags = F.when((F.col("child_pos") == OWN_DOCUMENT) & (F.array_size("tags") > 0), "")
+    values = F.array(*(has_tags if field == "tags" else field_text(field) for field in fields)).cast("array<string>")
+    return (
+        documents(objects.withColumn("tags", tags), fields)
+        .select("*", F.posexplode(values).alias("field", "value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("field", F.lit(list(fields)).cast("array<string>")[F.col("field")])
+        .withColumn("elements", F.when(F.col("field") == "tags", F.col("tags")))
+    )
 
-def children(objects: DataFrame) -> DataFrame:
-    """The rows of `documents` for the children alone."""
-    return objects.select("*", F.posexplode("nstd").alias("child_pos", "doc")).where("doc IS NOT NULL")
 
+def _free_form_values(objects: DataFrame) -> DataFrame:
+    def inherited(field: str, value: str) -> Column:
+        return F.struct(
+            F.lit(field).alias("field"),
+            F.lit("string").alias("kind"),
+            F.col(value).alias("text_value"),
+            F.lit(None).alias("number_value"),
+            F.lit(None).alias("elements"),
+        )
 
-def field_values(objects: DataFrame, fields: Sequence[str], with_children: bool = True) -> DataFrame:
-    """One row per document and field that has a value, adding `field`, its text `value` and `elements`.
+    def child_fields(child: Column) -> Column:
+        own = F.filter(child["fields"], lambda entry: ~entry["field"].isin("id", "type", "nstdparentid"))
+        return F.concat(own, F.array(inherited("type", "type"), inherited("nstdparentid", "id")))
 
-    `elements` is null unless the field is a list.
-    """
-    listed = filled_tags() if "tags" in fields else F.lit(None).cast("array<string>")
-    docs = spread_documents(objects.withColumn("tags", listed), fields, with_children)
-    has_tags = F.expr(f"IF(child_pos = {OWN_DOCUMENT} AND array_size(tags) > 0, '', NULL)")
-    values = F.array(*(has_tags if field == "tags" else field_text(field) for field in fields)).cast("array<string>")
+    per_document = F.concat(F.array("fields"), F.transform("children", child_fields))
+    value = F.coalesce("text_value", F.col("number_value").cast("string"), F.array_join("elements", " "))
+    is_point = (F.col("field") == "latlng") & F.col("value").contains(",")
     return (
-        docs.select("*", F.posexplode(values).alias("field", "value"))
-        .where("value IS NOT NULL")
-        .withColumn("field", F.lit(list(fields)).cast("array<string>")[F.col("field")])
-        .withColumn("elements", F.expr("IF(field = 'tags', tags, NULL)"))
+        objects.select("*", F.posexplode(per_document).alias("child_pos", "listed"))
+        .withColumn("child_pos", F.col("child_pos") + OWN_DOCUMENT)
+        .select("*", F.inline("listed"))
+        .withColumn("value", value)
+        .where(F.col("value").isNotNull() & ~is_point)
+        .withColumn("elements", F.filter("elements", is_filled))
     )
 
 
 def value_tokens() -> Column:
     """The tokens of a row of `field_values`, in order and with repeats."""
-    return F.when(is_text_field(F.col("field")), words("value")).otherwise(F.coalesce("elements", F.array("value")))
+    whole_values = F.coalesce("elements", F.array("value"))
+    return F.when(F.col("field").isin(*KEYWORD_NAMES), whole_values).otherwise(words("value"))
 
 
-def explode_distinct(rows: DataFrame, terms: Column) -> DataFrame:
-    """One row per distinct element of `terms`, adding `term` and `leading`.
+def tokens(objects: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """One row per document, field and distinct token, adding `child_pos`, `field`, `term` and `leading`.
 
-    `leading` is true for one term of each input row, so counting it counts the rows that have any.
+    `leading` is true for the first token of each value, so counting it counts the values that have any.
     """
-    exploded = rows.select("*", F.posexplode(F.array_distinct(terms)).alias("leading", "term"))
-    return exploded.withColumn("leading", F.col("leading") == 0)
+    numbered = F.posexplode(F.array_distinct(value_tokens())).alias("leading", "term")
+    return field_values(objects, fields).select("*", numbered).withColumn("leading", F.col("leading") == 0)
 
 
-def tokens(objects: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    """One row per document, field and distinct token, adding `child_pos`, `field`, `term` and `leading`."""
-    return explode_distinct(field_values(objects, fields), value_tokens())
+def postings(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
+    """One row per distinct element of the list `terms`: the `keep` columns, `term`, `frequency` and `positions`.
 
+    Sorting within the row brings equal terms together, which saves shuffling every occurrence.
+    """
+    # Exploding a list of one computes a column once. Spark would copy a plain one into later filters.
+    listed = rows.select(*keep, F.explode(F.array(terms)).alias("terms")).where(F.array_size("terms") > 0)
+    numbered = F.arrays_zip("terms", F.sequence(F.lit(0), F.size("terms") - 1))
+    in_order = F.sort_array(numbered).cast("array<struct<term:string,position:int>>")
+    ordered = listed.select(*keep, F.explode(F.array(in_order)).alias("pairs"))
+
+    # Borders are the places at which a run of equal terms starts or the list ends.
+    pairs, borders = F.col("pairs"), F.col("borders")
+    places = F.sequence(F.lit(0), F.size(pairs))
+    bordered = ordered.withColumn(
+        "borders", F.filter(places, lambda at: ~F.get(pairs, at)["term"].eqNullSafe(F.get(pairs, at - 1)["term"]))
+    )
+    stops = F.slice(borders, 2, F.size(borders))
+    runs = F.transform(stops, lambda stop, number: F.slice(pairs, borders[number] + 1, stop - borders[number]))
+    return bordered.select(*keep, F.explode(runs).alias("run")).select(
+        *keep,
+        F.col("run")[0]["term"].alias("term"),
+        F.size("run").alias("frequency"),
+        F.col("run.position").alias("positions"),
+    )
 
-def explode_positions(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
-    """One row per distinct element of `terms`: the `keep` columns, `term`, `frequency` and `positions`.
 
-    Sorting within the row brings equal terms together, so building postings takes no shuffle.
+def word_counts(texts: DataFrame, scope: list[str], sign: Column | int = 1) -> DataFrame:
+    """Per scope and `term` of the texts in `value`: `doc_freq`, `total_freq` and `leading`.
+
+    `leading` counts the texts that start with the word, so it sums to the number of texts. Each text
+    lists its distinct words and then all its words, which gives both frequencies in one aggregation
+    that shuffles only the vocabulary. A text with `sign` -1 counts negatively.
     """
-    listed = rows.select(*keep, pinned(terms).alias("terms")).where("array_size(terms) > 0")
-    in_order = F.expr("sort_array(arrays_zip(terms, sequence(0, size(terms) - 1)))")
-    pairs = listed.select(*keep, pinned(in_order.cast("array<struct<term:string,position:int>>")).alias("pairs"))
-    # Borders are the places at which a run of equal terms starts or the list ends.
-    borders = F.expr(
-        "filter(sequence(0, size(pairs)), i -> get(pairs, i).term IS DISTINCT FROM get(pairs, i - 1).term)"
+    listed = (
+        texts.select(*scope, F.lit(sign).alias("sign"), words("value").alias("words"))
+        .withColumn("unique", F.array_distinct("words"))
+        .withColumn("unique_count", F.size("unique"))
+        .select("*", F.posexplode(F.concat("unique", "words")).alias("place", "term"))
     )
-    runs = F.expr(
-        "transform(slice(borders, 2, size(borders)), (stop, n) -> slice(pairs, borders[n] + 1, stop - borders[n]))"
+    among_unique = F.col("place") < F.col("unique_count")
+    return listed.groupBy(*scope, "term").agg(
+        F.sum(F.when(among_unique, F.col("sign")).otherwise(0)).alias("doc_freq"),
+        F.sum(F.when(~among_unique, F.col("sign")).otherwise(0)).alias("total_freq"),
+        F.sum(F.when(F.col("place") == 0, F.col("sign")).otherwise(0)).alias("leading"),
     )
-    grouped = pairs.withColumn("borders", borders).select(*keep, F.explode(runs).alias("run"))
-    return grouped.selectExpr(*keep, "run[0].term AS term", "size(run) AS frequency", "run.position AS positions")
-
-
-def postings(objects: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("tenant", "docid")) -> DataFrame:
-    """The inverted index of some fields: `keep`, `child_pos`, `field`, `term`, `frequency`, `positions`."""
-    keep = [*keep, "child_pos", "field"]
-    lists = [field for field in fields if field in TEXT_FIELDS or field == "tags"]
-    found = explode_positions(field_values(objects, lists), value_tokens(), keep)
-    if single_tokens := [field for field in fields if field not in lists]:
-        return found.union(field_values(objects, single_tokens).selectExpr(*keep, "value", "1", "array(0)"))
-    return found

@@ -1,37 +1,40 @@
-"""Matching a batch of searches against a corpus with one join of clauses to tokens.
+"""Matching a whole batch of searches with one join of their clauses to the objects' tokens.
 
-A frame of searches has the columns `search_id`, `tenant`, `scope_type` (null for all types), `skip`
-and `depth` (the ranks that bound its page), and a `condition` from `functions.conditions`. The work
-grows with the tokens plus the matches, not with objects times searches.
+A clause is a row that has the `SEARCH_COLUMNS` of its search, and those of the following that it needs:
+
+    field, field_class  where it looks: in one field, or in all "text" or all "keyword" fields
+    equals, prefix, at_least, below, infix, regex, resembles
+                        tests that one token must all pass; without any, every token does
+    clause_no, needed   its number, and how many clauses a document must meet; by default one
+    forbidden           true if a document that meets it does not match
+
+The work grows with the tokens plus the matches, and not with objects times searches.
 """
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siftwell.functions.conditions import KEYWORD_CLASS, TEXT_CLASS, TOKEN_TESTS
-from siftwell.functions.edits import may_be_close
-from siftwell.functions.fields import is_own_document, is_text_field, newest_first
-from siftwell.functions.text import null_if_blank, tenant_of
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.ranking import leading_rows, sharded
+from siftwell.functions.fields import newest_first
+from siftwell.functions.text import is_filled, is_plain, may_be_close, trimmed, words
+from siftwell.operators.documents import tokens
+from siftwell.operators.ranking import leading_rows
 from siftwell.operators.scaling import (
     broadcast_if_small,
+    ensure_checkpoint_dir,
     fits_broadcast,
-    materialize_for_join,
-    materialize_with,
-    measured_bytes,
+    task_count,
+    total_bytes,
 )
-from siftwell.schema import ALL_FIELDS, DEFAULT_TENANT
-
-DEFAULT_PAGE_SIZE = 30
-MAX_PAGE_NO = 1000
+from siftwell.schema import ALL_FIELDS, KEYWORD_NAMES
 
 SEARCH_COLUMNS = ["search_id", "tenant", "scope_type", "skip", "depth"]
 PAGE_COLUMNS = ["search_id", "id", "hit_rank", "total"]
 
+_TOKEN_TESTS = ("equals", "prefix", "at_least", "below", "infix", "regex", "resembles")
+_DEFAULTS = {"clause_no": 0, "needed": 1, "forbidden": False}
+
 # A clause is joined on its anchor: the whole token if it asks for one, else the start of its prefix.
 # Every length in use costs each token a lookup, so there are only a few.
 _WHOLE_TOKEN = -1
@@ -40,56 +43,114 @@ _ANCHOR_LENGTHS = (8, 2, 0)
 _BITS_IN_MASK = 64
 
 
-def routed(calls: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
-    """Add `tenant`, `scope_type`, `skip` and `depth` to calls with an app, a type and a page."""
-    size = F.when(F.col("page_size") >= 1, F.col("page_size")).otherwise(DEFAULT_PAGE_SIZE).cast("bigint")
-    number = F.when(F.col("page_no").between(1, MAX_PAGE_NO), F.col("page_no")).otherwise(1)
-    return calls.withColumns(
+def plain_clauses(searches: DataFrame, text: Column | str = "query_text") -> DataFrame:
+    """The clauses of the searches whose text is plain: any word in a text field, or all of it in a keyword field."""
+    each_word = F.transform(F.array_distinct(words(text)), lambda word: F.struct(F.lit("text"), word))
+    whole_text = F.struct(F.lit("keyword"), F.regexp_replace(trimmed(text), " +", " "))
+    shape = "array<struct<field_class:string,equals:string>>"
+    listed = F.concat(each_word.cast(shape), F.array(whole_text).cast(shape))
+    return searches.where(is_plain(text)).select(*SEARCH_COLUMNS, F.inline(listed))
+
+
+def term_clauses(searches: DataFrame) -> DataFrame:
+    """One clause per usable entry of `terms`. All must be met, or any if `match_all` is false.
+
+    A key that ends in a comparison sign makes a range if its value is a number. Ranges compare the
+    decimal text of the number, so "9" is above "10".
+    """
+
+    def value_of(entry: Column) -> Column:
+        return F.coalesce(entry["number_value"].cast("string"), entry["text_value"])
+
+    usable = F.filter("terms", lambda entry: is_filled(entry["term_key"]) & value_of(entry).isNotNull())
+    needed = F.when(~F.col("match_all"), 1).otherwise(F.array_size(usable))
+    entries = searches.select(*SEARCH_COLUMNS, needed.alias("needed"), F.posexplode(usable).alias("clause_no", "entry"))
+
+    key, value = F.col("entry.term_key"), value_of(F.col("entry"))
+    sign = F.when(F.col("entry.number_value").isNull(), "").otherwise(F.regexp_extract(trimmed(key), r"[<>]=?\z", 0))
+    just_above = F.concat(value, F.lit("\0"))
+    return entries.withColumns(
         {
-            "tenant": tenant_of("app", default_tenant),
-            "scope_type": null_if_blank("type"),
-            "skip": (number - 1) * size,
-            "depth": number * size,
+            "field": F.when(sign == "", key).otherwise(F.regexp_replace(key, r"[<>=\s]+\z", "")),
+            "equals": F.when(sign == "", value),
+            "at_least": F.when(sign == ">=", value).when(sign == ">", just_above),
+            "below": F.when(sign == "<", value).when(sign == "<=", just_above),
         }
-    )
-
+    ).drop("entry")
 
-def in_scope() -> Column:
-    """Whether an object has the type that a search asks for, if it asks for one."""
-    return F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
 
+def _anchored(clauses: DataFrame) -> tuple[DataFrame, dict]:
+    """Give the clauses their join keys and checkpoint them. The same pass sums up what they use.
 
-def _anchored(clauses: DataFrame) -> DataFrame:
+    To bound that summary, all fields outside the object columns are listed as one null target.
+    """
+    unset = F.lit(None).cast("string")
+    absent = {name: unset for name in ("field", "field_class", *_TOKEN_TESTS) if name not in clauses.columns}
+    absent |= {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in clauses.columns}
     prefix = F.coalesce("prefix", F.lit(""))
     longest = F.coalesce(*(F.when(F.length(prefix) >= length, length) for length in _ANCHOR_LENGTHS))
-    return (
-        clauses.where("tenant IS NOT NULL AND target IS NOT NULL")
-        .withColumn("anchor_length", F.when(F.isnull("equals"), longest).otherwise(_WHOLE_TOKEN))
-        .withColumn("anchor", F.coalesce("equals", F.left(prefix, "anchor_length")))
+    anchor_length = F.when(F.col("equals").isNull(), longest).otherwise(_WHOLE_TOKEN)
+    join_keys = {
+        "by_class": F.col("field_class").isNotNull(),
+        "target": F.coalesce("field_class", "field"),
+        "anchor_length": anchor_length,
+        "anchor": F.coalesce("equals", F.left(prefix, anchor_length)),
+    }
+    anchored = (
+        clauses.withColumns(absent)
+        .fillna(_DEFAULTS)
+        .withColumns(join_keys)
+        .dropna(subset=["tenant", "target"])
+        .drop("field", "field_class", "equals")
     )
 
-
-def _prepare(clauses: DataFrame, *more: Column) -> tuple[DataFrame, Row]:
-    """Materialize the anchored clauses, with one row that says which targets, anchors and tests they use.
-
-    To bound its size, all fields outside the object columns are listed as one null target.
-    """
-    target = F.when(F.col("by_class") | F.col("target").isin(*ALL_FIELDS), F.col("target"))
-    clauses = _anchored(clauses)
-    return materialize_with(
-        clauses,
-        measured_bytes(clauses),
-        F.collect_set(F.struct("by_class", "anchor_length", target.alias("target"))).alias("probes"),
+    known_target = F.when(F.col("by_class") | F.col("target").isin(*ALL_FIELDS), F.col("target"))
+    summary = Observation()
+    observed = anchored.observe(
+        summary,
+        total_bytes(anchored),
+        F.collect_set(F.struct("by_class", "anchor_length", known_target.alias("target"))).alias("probes"),
         F.min("anchor").alias("lowest_anchor"),
         F.max("anchor").alias("highest_anchor"),
-        *(F.count(test).alias(test) for test in TOKEN_TESTS),
-        *more,
+        F.bool_or(F.col("forbidden") | (F.col("needed") > 1)).alias("needs_counting"),
+        F.bool_and((F.col("needed") == 1) | (F.col("clause_no") < _BITS_IN_MASK)).alias("fits_mask"),
+        *(F.count(test).alias(test) for test in _TOKEN_TESTS if test != "equals"),
+    )
+    ensure_checkpoint_dir(clauses.sparkSession)
+    return observed.checkpoint(), summary.get
+
+
+def _joined_to_tokens(objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict) -> DataFrame:
+    field, term, probes = F.col("field"), F.col("term"), summary["probes"]
+    in_scope = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
+
+    # Read only the fields in use. Spark moves the semi join ahead of the splitting of texts.
+    any_by_class = any(probe.by_class for probe in probes)
+    fields = list(ALL_FIELDS) if any_by_class else sorted({probe.target for probe in probes} - {None})
+    searched = tokens(objects, fields) if postings is None else postings.where(field.isin(fields))
+    if not any_by_class and fits_broadcast(clauses.sparkSession, summary["size"]):
+        scopes = clauses.select(F.col("tenant").alias("asking_tenant"), "target", "scope_type").distinct()
+        is_asked = (F.col("tenant") == F.col("asking_tenant")) & (field == F.col("target")) & in_scope
+        searched = searched.join(F.broadcast(scopes), is_asked, "left_semi")
+
+    # Written postings are sorted by term, so these bounds skip most of their row groups.
+    ways = sorted({(probe.by_class, probe.anchor_length) for probe in probes}) or [(False, _WHOLE_TOKEN)]
+    if postings is not None:
+        searched = searched.where(term >= F.lit(summary["lowest_anchor"]))
+        if all(length == _WHOLE_TOKEN for _, length in ways):
+            searched = searched.where(term <= F.lit(summary["highest_anchor"]))
+
+    # Look each token up in every way in which it is asked for: by field or class, and by length of anchor.
+    each_way = F.inline(F.array(*(F.struct(F.lit(by_class), F.lit(length)) for by_class, length in ways)))
+    target = F.when(~F.col("by_class"), field).when(field.isin(*KEYWORD_NAMES), "keyword").otherwise("text")
+    anchor = F.when(F.col("anchor_length") == _WHOLE_TOKEN, term).otherwise(F.left(term, "anchor_length"))
+    candidates = (
+        searched.select("*", each_way.alias("by_class", "anchor_length"))
+        .withColumns({"target": target, "anchor": anchor})
+        .join(broadcast_if_small(clauses, summary["size"]), ["tenant", "by_class", "target", "anchor_length", "anchor"])
     )
 
-
-def _token_passes(summary: Row) -> Column:
-    """The tests that the join on the anchor leaves open, cheapest first."""
-    term = F.col("term")
+    # The tests that the anchor leaves open, cheapest first.
     tests = {
         "prefix": term.startswith(F.col("prefix")),
         "at_least": term >= F.col("at_least"),
@@ -98,112 +159,55 @@ def _token_passes(summary: Row) -> Column:
         "resembles": may_be_close(term, F.col("resembles")),
         "regex": F.rlike(term, F.col("regex")),
     }
-    return reduce(and_, (F.col(name).isNull() | test for name, test in tests.items() if summary[name]), in_scope())
+    passes = in_scope
+    for name, test in tests.items():
+        if summary[name]:
+            passes &= F.col(name).isNull() | test
+    return candidates.where(passes)
 
 
-def _searched_tokens(corpus: Corpus, clauses: DataFrame, summary: Row) -> DataFrame:
-    """The tokens of the fields in use. Where that takes no shuffle, only those in the scope of a clause."""
+def clause_matches(objects: DataFrame, clauses: DataFrame, postings: DataFrame | None = None) -> DataFrame:
+    """One row per token and clause that it meets, with the columns of both.
 
-    def narrow(values: DataFrame) -> DataFrame:
-        scopes = clauses.selectExpr("tenant AS asking_tenant", "target", "scope_type").distinct()
-        is_asked = F.expr("tenant = asking_tenant AND field = target") & in_scope()
-        return values.join(broadcast_if_small(scopes, summary.size), is_asked, "left_semi")
-
-    if any(probe.by_class for probe in summary.probes):
-        return corpus.tokens(ALL_FIELDS)
-    fields = sorted({probe.target for probe in summary.probes} - {None})
-    return corpus.tokens(fields, narrow if fits_broadcast(clauses.sparkSession, summary.size) else None)
+    `resembles` is only tested roughly, and leaves the exact spelling distance to the caller.
+    """
+    return _joined_to_tokens(objects, postings, *_anchored(clauses))
 
 
-def _with_anchors(tokens: DataFrame, summary: Row) -> DataFrame:
-    """Repeat each token for every way in which it is asked for: by field or class, and by length of anchor.
+def matching_documents(
+    objects: DataFrame,
+    clauses: DataFrame,
+    carried: Sequence[str] = ("id", "timestamp"),
+    postings: DataFrame | None = None,
+) -> DataFrame:
+    """The documents that match each search. One may be listed repeatedly.
 
-    The bounds on the term reach the scan of written postings, which are sorted by it.
+    Returns `search_id`, `skip`, `depth`, `docid`, the `carried` columns of the object and `child_pos`.
+    If the objects' written `postings` are given, these are searched and the objects are not read.
     """
-    term, length = F.col("term"), F.col("anchor_length")
-    ways = sorted({(probe.by_class, probe.anchor_length) for probe in summary.probes}) or [(False, _WHOLE_TOKEN)]
-    tokens = tokens.where(term >= F.lit(summary.lowest_anchor))
-    if all(anchor_length == _WHOLE_TOKEN for _, anchor_length in ways):
-        tokens = tokens.where(term <= F.lit(summary.highest_anchor))
-    listed = F.array(*(F.struct(F.lit(by_class), F.lit(anchor_length)) for by_class, anchor_length in ways))
-    field_class = F.when(is_text_field(F.col("field")), TEXT_CLASS).otherwise(KEYWORD_CLASS)
+    clauses, summary = _anchored(clauses)
+    matches = _joined_to_tokens(objects, postings, clauses, summary)
+    document = ["search_id", "skip", "depth", "docid", *carried, "child_pos"]
+    if not summary["needs_counting"]:
+        return matches.select(document)
+    # Several tokens can meet one clause. A bit per clause counts it once without a further shuffle.
+    clause_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("clause_no"))
+    met = F.bit_count(F.bit_or(clause_bit)) if summary["fits_mask"] else F.count_distinct("clause_no")
     return (
-        tokens.select("*", F.inline(listed).alias("by_class", "anchor_length"))
-        .withColumn("target", F.when(F.col("by_class"), field_class).otherwise(F.col("field")))
-        .withColumn("anchor", F.when(length == _WHOLE_TOKEN, term).otherwise(F.left(term, length)))
+        matches.groupBy(document)
+        .agg(met.alias("met"), F.max("needed").alias("needed"), F.bool_or("forbidden").alias("barred"))
+        .where((F.col("met") >= F.col("needed")) & ~F.col("barred"))
+        .select(document)
     )
 
 
-def _join(corpus: Corpus, clauses: DataFrame, summary: Row) -> DataFrame:
-    on = ["tenant", "by_class", "target", "anchor_length", "anchor"]
-    tokens = _with_anchors(_searched_tokens(corpus, clauses, summary), summary)
-    return tokens.join(broadcast_if_small(clauses, summary.size), on).where(_token_passes(summary))
-
-
-def clause_matches(corpus: Corpus, clauses: DataFrame) -> DataFrame:
-    """One row per token and clause that it meets, with the columns of both."""
-    return _join(corpus, *_prepare(clauses))
-
-
-class PreparedSearches:
-    """Searches whose clauses are laid out and measured once, to be matched against one corpus or many."""
-
-    def __init__(self, searches: DataFrame):
-        numbered = F.posexplode("condition.clauses").alias("clause_no", "clause")
-        listed = searches.select(*SEARCH_COLUMNS, "condition.needed", numbered)
-        self._clauses, self._summary = _prepare(
-            listed.select(*SEARCH_COLUMNS, "needed", "clause_no", "clause.*"),
-            F.expr("bool_or(forbidden OR needed > 1)").alias("needs_counting"),
-            F.expr(f"bool_and(needed = 1 OR clause_no < {_BITS_IN_MASK})").alias("fits_mask"),
-        )
-
-    def matching_documents(self, corpus: Corpus) -> DataFrame:
-        """The documents that meet the condition of each search. A document may be listed repeatedly.
-
-        Columns: `search_id`, `skip`, `depth`, `docid`, the corpus's carried columns and `child_pos`.
-        """
-        matches = _join(corpus, self._clauses, self._summary)
-        document = ["search_id", "skip", "depth", "docid", *corpus.carried, "child_pos"]
-        if not self._summary.needs_counting:
-            return matches.select(document)
-        # Several tokens can meet one clause. A bit per clause counts it once without a further shuffle.
-        met = "bit_count(bit_or(shiftleft(1L, clause_no)))" if self._summary.fits_mask else "count(DISTINCT clause_no)"
-        counted = matches.groupBy(*document, "needed").agg(
-            F.expr(met).alias("met"), F.bool_or("forbidden").alias("barred")
-        )
-        return counted.where("met >= needed AND NOT barred").select(document)
-
+def rank_hits(matches: DataFrame, from_first: bool = False) -> DataFrame:
+    """Reduce matching documents to their objects, and keep each search's page of them, newest first.
 
-def matching_documents(corpus: Corpus, searches: DataFrame) -> DataFrame:
-    """See `PreparedSearches.matching_documents`."""
-    return PreparedSearches(searches).matching_documents(corpus)
-
-
-def hits_of(matches: DataFrame, count_documents: bool = False) -> DataFrame:
-    """Reduce matching documents to one row per search and object, `sharded` for ranking.
-
-    On request adds `documents`, how many of the object's documents match, and `own`, whether its
-    own document is among them.
+    Adds `hit_rank` and the exact `total`. With `from_first`, the earlier pages are kept as well. Every
+    search is spread over all tasks, and one shuffle serves both to drop repeats and to rank a shard.
     """
-    matches = sharded(matches, ["search_id"], "docid")
-    hit = [column for column in matches.columns if column != "child_pos"]
-    if not count_documents:
-        return matches.select(hit).distinct()
-    return matches.distinct().groupBy(hit).agg(
-        F.count("*").alias("documents"), F.bool_or(is_own_document()).alias("own")
-    )
-
-
-def find_hits(corpus: Corpus, searches: DataFrame, count_documents: bool = False) -> DataFrame:
-    """One row per search and object with a matching document."""
-    return hits_of(matching_documents(corpus, searches), count_documents)
-
-
-def page_of(hits: DataFrame) -> DataFrame:
-    """The hits on the page of each search, newest first, with `hit_rank` and the exact `total`."""
-    return leading_rows(hits, ["search_id"], newest_first()).where("hit_rank > skip")
-
-
-def with_object_values(page: DataFrame, objects: DataFrame, *values: Column | str) -> DataFrame:
-    """Fetch further values for the hits on a page, so that they need not travel through the search."""
-    return objects.select("docid", *values).join(materialize_for_join(page), "docid")
+    shard = F.pmod(F.hash("docid"), F.lit(task_count(matches.sparkSession)))
+    hits = matches.drop("child_pos").withColumn("shard", shard).repartition("search_id", "shard").distinct()
+    ranked = leading_rows(hits, ["search_id"], newest_first())
+    return ranked if from_first else ranked.where(F.col("hit_rank") > F.col("skip"))

@@ -1,13 +1,17 @@
-"""Ranking within groups, arranged so that no task ever receives a whole large group."""
+"""Ranking and numbering, arranged so that no task ever receives a whole large group.
+
+For a constant limit of up to 1000 rows, jobs use a plain `row_number` window: Spark applies such a
+limit in every map task, before the shuffle. This module is for limits that differ by group, and for
+ranks without any limit.
+"""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.operators.scaling import materialize, materialize_for_join, task_count
-
-Order = Sequence[Column | str]
+from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, task_count
 
 # How many shards of one group a task merges in each step of `leading_rows`.
 _FAN_IN = 64
@@ -15,90 +19,47 @@ _FAN_IN = 64
 # Lanes are hashed to tasks, and several per task even out the collisions.
 _LANES_PER_TASK = 8
 
-# The highest constant rank limit that Spark applies in every map task, before the shuffle.
-_MAP_SIDE_LIMIT = 1000
-
-
-def top_rows(rows: DataFrame, group: list[str], order: Order, limit: int, rank: str = "hit_rank") -> DataFrame:
-    """The first `limit` rows of each group, ranked from 1. Each map task sends at most that many."""
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return ranked.where(F.col(rank) <= limit)
-
-
-def top_rows_with_total(rows: DataFrame, group: list[str], order: Order, limit: int) -> DataFrame:
-    """`top_rows`, adding `total`, the size of the whole group. The rows are read twice."""
-    return top_rows(rows, group, order, limit).join(rows.groupBy(group).agg(F.count("*").alias("total")), group)
-
-
-def top_lists(rows: DataFrame, group: list[str], order: Order, limit: int, value: str) -> DataFrame:
-    """One row per group: its `total` size, and as `first` one column of its first rows, in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", value)))[value]
-    return top_rows_with_total(rows, group, order, limit).groupBy(*group, "total").agg(in_order.alias("first"))
-
 
-def latest_rows(rows: DataFrame, key: list[str], version: str) -> DataFrame:
-    """For each key, one row with the highest version."""
-    return top_rows(rows, key, [F.desc(version)], 1, rank="recency").drop("recency")
+def leading_rows(rows: DataFrame, group: list[str], order: Sequence[Column | str], weight: str | None = None) -> DataFrame:
+    """The first `depth` rows of each group, with their `hit_rank` and the `total` size of the group.
 
-
-def sharded(rows: DataFrame, group: list[str], by: str) -> DataFrame:
-    """Spread every group over all tasks, adding the column `shard` that `leading_rows` expects.
-
-    Aggregating by the group, `shard` and further columns needs no other shuffle.
-    """
-    shard = F.pmod(F.hash(by), F.lit(task_count(rows.sparkSession)))
-    return rows.withColumn("shard", shard).repartition(*group, "shard")
-
-
-def leading_rows(rows: DataFrame, group: list[str], order: Order, summed: Sequence[str] = ()) -> DataFrame:
-    """The first `depth` rows of each `sharded` group, where `depth` is a column and at least 1.
-
-    Adds `hit_rank` and `total`, the size of the whole group. The `summed` columns become sums over
-    the whole group. Each shard keeps its own first rows, and shards are merged in steps, so a task
-    sees at most 64 times `depth` rows of a group, however large the group and the cluster are.
+    The rows need the columns `depth`, at least 1, and `shard`, a salt below `task_count`. Each shard
+    keeps its own first rows, and shards are merged in steps, so a merging task sees at most 64 times
+    `depth` rows of a group. If a `weight` column is named, `total` is its sum.
     """
-    sums = ["total", *summed]
-    rows = rows.withColumns({"total": F.lit(1), "hit_rank": F.lit(1)})
+    rows = rows.withColumns({"total": F.col(weight) if weight else F.lit(1), "hit_rank": F.lit(1)})
     shards = task_count(rows.sparkSession)
     while True:
-        ordered = Window.partitionBy(*group, *(["shard"] if shards > 1 else [])).orderBy(*order)
+        ordered = Window.partitionBy(group if shards == 1 else [*group, "shard"]).orderBy(*order)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        merged = {name: F.sum(F.when(F.col("hit_rank") == 1, F.col(name))).over(whole) for name in sums}
-        rows = rows.withColumns({**merged, "hit_rank": F.row_number().over(ordered).cast("bigint")})
-        rows = rows.where("hit_rank <= depth")
+        # All rows of a shard carry its total, so only the first passes it on.
+        total = F.sum(F.when(F.col("hit_rank") == 1, F.col("total"))).over(whole)
+        rows = rows.withColumns({"total": total, "hit_rank": F.row_number().over(ordered).cast("bigint")})
+        rows = rows.where(F.col("hit_rank") <= F.col("depth"))
         if shards == 1:
             return rows.drop("shard")
-        shards = -(-shards // _FAN_IN)
+        shards = ceil(shards / _FAN_IN)
         rows = rows.withColumn("shard", F.col("shard") % shards)
 
 
-def first_rows(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
-    """`leading_rows` for rows that are not sharded and need no total, so most are dropped before the shuffle."""
-    shard, is_shallow = F.spark_partition_id() % task_count(rows.sparkSession), F.col("depth") <= _MAP_SIDE_LIMIT
-    shallow, deep = (rows.where(part).withColumn("shard", shard) for part in (is_shallow, ~is_shallow))
-    shallow = top_rows(shallow, [*group, "shard"], order, _MAP_SIDE_LIMIT).where("hit_rank <= depth")
-    return leading_rows(shallow.drop("hit_rank").union(deep), group, order).drop("total")
-
-
-def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into even, consecutive slices, adding `slice` and a `place` that counts up within it.
 
-    Slice borders come from a sample, so the result is materialized to fix them for all its readers.
+    Slice borders come from a sample, so the result is checkpointed to fix them for all its readers.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    )
+    return in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}).checkpoint()
 
 
-def rank_all(rows: DataFrame, group: list[str], order: Order, rank: str = "hit_rank") -> DataFrame:
-    """Rank every row within its group from 1. A large group spans many slices, whose sizes add up."""
+def rank_all(rows: DataFrame, group: list[str], order: Sequence[Column | str]) -> DataFrame:
+    """Give every row its `hit_rank` in its group, from 1. A large group spans many slices, whose sizes add up."""
     slices = sorted_slices(rows, [*group, *order])
     sizes = slices.groupBy(*group, "slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("slice")) - F.col("size")
     shifts = sizes.select(*group, "slice", (rows_before - F.col("first_place") + 1).alias("shift"))
-    ranked = slices.join(materialize_for_join(shifts), [*group, "slice"])
-    return ranked.select(*rows.columns, (F.col("place") + F.col("shift")).alias(rank))
+    ranked = slices.join(checkpoint_for_join(shifts), [*group, "slice"])
+    return ranked.select(*rows.columns, (F.col("place") + F.col("shift")).alias("hit_rank"))
 
 
 def with_new_docids(rows: DataFrame, above: int, unique_by: list[str]) -> DataFrame:

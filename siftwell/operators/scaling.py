@@ -1,81 +1,88 @@
-"""Choices that depend on the size of the data or of the cluster."""
+"""Choices that depend on the cluster or on the size of the data: shared folders, parallelism, broadcasts."""
 
-from itertools import accumulate
+import tempfile
+import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
-
-from siftwell.sources.folders import parallel_readers, shared_folder
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.siftwell.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
-_ROW_GROUP_BYTES = 128 * 1024**2
 _BYTES_PER_VALUE = 16
 
 
-def task_count(spark: SparkSession) -> int:
-    """Into how many parts work must be split to occupy the cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point checkpoints at the shared folder that `spark.checkpoint.dir` names, and return that folder.
 
+    Only a local session gets a temporary folder when the setting is missing. On a cluster that folder
+    would be lost with its machine.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="siftwell-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
 
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for a job whose caller names no destination."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
-def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
-    """`materialize`, computing some named aggregates of bounded size in the same pass."""
-    observation = Observation()
-    kept = materialize(rows.observe(observation, *aggregates))
-    return kept, Row(**observation.get)
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many parts work must be split to occupy the cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition a small input whose files could not keep all cores busy.
 
-    Meant to precede costly work per row. Any other input is returned as it is, without a shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated_bytes >= cores * _ROW_GROUP_BYTES:
-        return rows
-    readers = accumulate(parallel_readers(spark, path) for path in rows.inputFiles())
-    return rows if any(count >= cores for count in readers) else rows.repartition(cores, key)
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Repartition a table that has too few files to keep all cores busy, ahead of costly work per row.
 
+    Any other table is returned as it is, so this never shuffles more than two splits per core.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.select(key).rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores, key)
 
-def measured_bytes(rows: DataFrame) -> Column:
-    """The aggregate `size`: how much memory the rows would take."""
 
-    def variable_part(field: StructField) -> str | None:
-        if isinstance(field.dataType, StringType):
-            return f"coalesce(octet_length(`{field.name}`), 0)"
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            return f"coalesce(octet_length(to_json(`{field.name}`)), 0)"
-        return None
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate `size`: how much memory the rows would take.
 
-    parts = [f"{_BYTES_PER_VALUE * len(rows.schema)}L", *filter(None, map(variable_part, rows.schema))]
-    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)").alias("size")
+    Spark's own estimate goes by file sizes, and is far too low once texts or lists are exploded.
+    """
+    size = F.lit(_BYTES_PER_VALUE * len(rows.schema)).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0)).alias("size")
 
 
-def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether that many bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def broadcast_if_small(rows: DataFrame, size_in_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Mark one side of a join for broadcast if its measured size allows, else for a sort-merge join.
 
     Adaptive execution splits the hot keys of the latter. Unless the size is given, measuring runs
     the plan once, so this is for rows that are cheap to compute.
     """
-    if size_in_bytes is None:
-        size_in_bytes = rows.agg(measured_bytes(rows)).first().size
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_in_bytes) else rows.hint("merge")
+    if size is None:
+        size = rows.agg(total_bytes(rows)).first()["size"]
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows.hint("merge")
 
 
-def materialize_for_join(rows: DataFrame) -> DataFrame:
-    """`broadcast_if_small` for rows that are costly to compute."""
-    kept, summary = materialize_with(rows, measured_bytes(rows))
-    return broadcast_if_small(kept, summary.size)
+def checkpoint_for_join(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for rows that are costly to compute: one pass both keeps and measures them."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    measured = Observation()
+    kept = rows.observe(measured, total_bytes(rows)).checkpoint()
+    return broadcast_if_small(kept, measured.get["size"])

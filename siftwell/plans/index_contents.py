@@ -1,19 +1,59 @@
-"""Jobs that derive the parts of an index from its objects: documents, postings and dictionaries."""
+"""Jobs that derive the parts of an index from its objects: child documents, postings and dictionaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.unicode_words import unicode_words
-from siftwell.operators import dictionary, documents
-from siftwell.operators.term_weights import with_weights, word_counts
-from siftwell.schema import TEXT, TEXT_FIELDS, TITLE
-from siftwell.sources.tables import read_table, write_result
+from siftwell import sql
+from siftwell.functions.text import words
+from siftwell.operators.documents import field_values, postings, tokens, word_counts
+from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, new_work_folder, spread, task_count
+from siftwell.schema import CHILD_FIELDS, INDEXED_OBJECTS, KEYWORD_FIELDS, TEXT, TEXT_FIELDS, TITLE
 
 _POSTING_COLUMNS = ["tenant", "field", "term", "docid", "child_pos", "frequency", "positions"]
 
-
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "indexed_objects")
+# 2**14 registers give a standard error of 0.8 percent, so an error of 5 percent is six times that.
+_REGISTER_BITS = 14
+
+# The rest of the constants spell out Unicode's rules for word boundaries (UAX #29).
+MAX_WORD_LENGTH = 255
+
+# Marks and format characters belong to the character before them. The zero-width space does not.
+_ATTACHED = r"[\p{M}\p{Cf}&&[^\u200B]]*+"
+
+_SINGLE = r"\p{IsHan}\p{IsHiragana}"
+_KATAKANA = r"\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70"
+_UNSPACED = r"\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}"
+_LETTER = rf"[a-z[\p{{L}}\p{{Nl}}&&[^{_SINGLE}{_KATAKANA}{_UNSPACED}]]]"
+
+# The punctuation that joins two letters, and that which joins two digits.
+_MID_LETTER = r"[.:'\u00B7\u0387\u05F4\u2018\u2019\u2024\u2027\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A]"
+_MID_NUMBER = (
+    r"[.,;'\u037E\u0589\u060C\u060D\u066C\u07F8\u2018\u2019\u2024\u2044\uFE10\uFE14\uFE50\uFE52\uFE54"
+    r"\uFF07\uFF0C\uFF0E\uFF1B]"
+)
+_CONNECTORS = rf"(?:\p{{Pc}}{_ATTACHED})"
+
+_LETTERS = rf"(?:{_LETTER}++{_ATTACHED})++(?:{_MID_LETTER}{_ATTACHED}(?={_LETTER}))?+"
+_DIGITS = rf"(?:\p{{Nd}}++{_ATTACHED})++(?:{_MID_NUMBER}{_ATTACHED}(?=\p{{Nd}}))?+"
+_RUN = rf"(?:(?:{_LETTERS}|{_DIGITS})++|(?:[{_KATAKANA}]{_ATTACHED})++)"
+_WORD = rf"(?:(?<!\p{{Pc}}){_CONNECTORS}++)?+{_RUN}(?:{_CONNECTORS}++{_RUN}?+)*+"
+
+# The blocks of pictographs, a skin tone, a flag letter and a keycap.
+_PICTOGRAPH = (
+    r"[\u00A9\u00AE\u203C\u2049\u2122\u2139\u2194-\u2199\u21A9\u21AA\u231A\u231B\u2328\u23CF\u23E9-\u23F3"
+    r"\u23F8-\u23FA\u24C2\u25AA\u25AB\u25B6\u25C0\u25FB-\u25FE\u2600-\u2767\u2795-\u2797\u27A1\u27B0\u27BF"
+    r"\u2934\u2935\u2B05-\u2B07\u2B1B\u2B1C\u2B50\u2B55\u3030\u303D\u3297\u3299"
+    r"\x{1F000}-\x{1F0FF}\x{1F170}-\x{1F19A}\x{1F201}-\x{1F6FF}\x{1F7E0}-\x{1F7FF}\x{1F90C}-\x{1FAFF}]"
+)
+_SKIN_TONE = r"[\x{1F3FB}-\x{1F3FF}]"
+_FLAG_LETTER = r"[\x{1F1E6}-\x{1F1FF}]"
+_KEYCAP = r"[#*]\uFE0F?\u20E3"
+_PICTURE = rf"{_PICTOGRAPH}{_ATTACHED}{_SKIN_TONE}?+{_ATTACHED}"
+_EMOJI = rf"{_PICTURE}(?:(?<=\u200D){_PICTURE})*+|{_FLAG_LETTER}{{2}}|{_KEYCAP}"
+
+_SEGMENT = rf"(?![\s.,])(?:{_WORD}|[{_SINGLE}]{_ATTACHED}|(?:[{_UNSPACED}&&\p{{L}}]{_ATTACHED})++|{_EMOJI})"
 
 
 def nested_child_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,49 +61,133 @@ def nested_child_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A readable id such as 'parent#0' could be that of another object.
     """
-    return documents.children(_objects(spark, data_dir)).selectExpr(
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    children = objects.select("*", F.posexplode("nstd").alias("child_pos", "child")).where(F.col("child").isNotNull())
+    return children.select(
         "tenant",
-        "id AS nstdparentid",
+        F.col("id").alias("nstdparentid"),
         "child_pos",
-        "sha2(to_json(struct(tenant, id, child_pos)), 256) AS child_id",
+        F.sha2(F.to_json(F.struct("tenant", "id", "child_pos")), 256).alias("child_id"),
         "type",
-        "name AS parent_name",
-        "doc.name",
-        "doc.properties.text",
-        "doc.properties.number",
+        F.col("name").alias("parent_name"),
+        "child.name",
+        "child.properties.text",
+        "child.properties.number",
     )
 
 
 def text_postings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the inverted index of all text fields, by tenant and sorted by term, and return it."""
-    postings = documents.postings(_objects(spark, data_dir), TEXT_FIELDS).select(_POSTING_COLUMNS)
-    return write_result(postings, "postings", output_path, by_tenant=True, sort_by=["field", "term"])
+    """Write the inverted index of all text fields to a new folder, by tenant and sorted by term, and return it."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    output_path = output_path or new_work_folder(spark, "postings")
+
+    # The only shuffle moves texts, which are far smaller than their postings. It gives a task few tenants
+    # to write, and splits a large tenant among many tasks.
+    by_tenant = objects.repartitionByRange(task_count(spark), "tenant", "docid")
+    texts = field_values(by_tenant, TEXT_FIELDS)
+    inverted = postings(texts, words("value"), ["tenant", "docid", "child_pos", "field"]).select(_POSTING_COLUMNS)
+    inverted.sortWithinPartitions("tenant", "field", "term").write.partitionBy("tenant").parquet(output_path)
+
+    # Spark reads the folder of the empty tenant name back as null.
+    return spark.read.schema(inverted.schema).parquet(output_path).fillna({"tenant": ""}).select(_POSTING_COLUMNS)
+
+
+def unicode_words(text: Column | str) -> Column:
+    """The lower-case words of a text in any script, in order. Null for a null text.
+
+    Compared with `words`: each Han ideograph and Hiragana character is a word of its own, Katakana
+    forms separate runs, as do the South-East Asian scripts that use no spaces, emoji are words,
+    invisible format characters do not end a word, and an overlong word is cut into several.
+    """
+    spaced = F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_SEGMENT), 0), " ")
+    return F.regexp_extract_all(spaced, F.lit(f"[^ ]{{1,{MAX_WORD_LENGTH}}}"), 0)
 
 
 def unicode_word_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of all text fields under full Unicode word segmentation, for ideographs and emoji."""
-    values = documents.field_values(_objects(spark, data_dir), TEXT_FIELDS)
-    postings = documents.explode_positions(
-        values, unicode_words(F.col("value")), ["tenant", "docid", "child_pos", "field"]
-    )
-    return postings.select(_POSTING_COLUMNS)
+    """Build the postings of all text fields under full Unicode word segmentation, for ideographs and emoji."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    texts = field_values(spread(objects, "docid"), TEXT_FIELDS)
+    return postings(texts, unicode_words("value"), ["tenant", "docid", "child_pos", "field"]).select(_POSTING_COLUMNS)
 
 
 def keyword_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each tenant's values of every keyword field, with the documents and objects that hold them."""
-    return dictionary.keyword_counts(_objects(spark, data_dir))
+    """List each tenant's values of every keyword field, with their `documents`, `objects` and `first_docid`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    # Only in the few fields that children have can one object hold a term twice. The other fields
+    # go straight into the final aggregation.
+    objects, entry = spread(objects, "docid"), ["tenant", "field", "term"]
+    shared = tokens(objects, [field for field in KEYWORD_FIELDS if field in CHILD_FIELDS])
+    own = tokens(objects, [field for field in KEYWORD_FIELDS if field not in CHILD_FIELDS])
+    return (
+        shared.groupBy(*entry, "docid")
+        .count()
+        .unionByName(own.select(*entry, "docid", F.lit(1).alias("count")))
+        .groupBy(entry)
+        .agg(F.sum("count").alias("documents"), F.count("*").alias("objects"), F.min("docid").alias("first_docid"))
+    )
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the frequencies and the weight of every word in each tenant's titles and texts."""
-    return with_weights(word_counts(_objects(spark, data_dir), [TITLE, TEXT]), ["tenant", "field"])
+    """Give the frequencies and the `weight` of every word in each tenant's titles and texts."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    ensure_checkpoint_dir(spark)
+
+    scope = ["tenant", "field"]
+    counts = word_counts(field_values(spread(objects, "docid"), [TITLE, TEXT]), scope).checkpoint()
+    sizes = counts.groupBy(scope).agg(F.sum("leading").alias("field_docs"))
+    weight = F.log((F.col("field_docs") + 1) / (F.col("doc_freq") + 1)) + 1
+    return counts.join(checkpoint_for_join(sizes), scope).select(
+        *scope, "term", "doc_freq", "total_freq", "field_docs", weight.alias("weight")
+    )
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct tokens of each tenant's fields, to size its index."""
-    return dictionary.field_cardinality(_objects(spark, data_dir))
+    """Give each tenant's fields their exact `documents` and a HyperLogLog estimate of their `distinct_terms`.
+
+    Only sketches are shuffled. Terms are hashed first because a sketch ignores the empty text.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    sketch = F.hll_sketch_agg(F.xxhash64("term"), _REGISTER_BITS)
+    return (
+        tokens(spread(objects, "docid"))
+        .groupBy("tenant", "field")
+        .agg(F.count_if("leading").alias("documents"), F.hll_sketch_estimate(sketch).alias("distinct_terms"))
+    )
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Find the words that make up a given share of each tenant's texts, as these have the longest postings."""
-    return dictionary.frequent_words(_objects(spark, data_dir), TEXT, share, error)
+    """Find the words that make up a `share` of a tenant's `total_words`, with estimated `occurrences`.
+
+    Only frequent-items sketches are shuffled. One with n counters is wrong by at most 3.5 / n of the
+    total, here half of `error`. So no word that reaches `share` is missed, and none that is more than
+    `error` below it is reported.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    listed, counters = ceil(1 / (share - error)), ceil(7 / error)
+    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(listed), F.lit(counters))
+    return (
+        field_values(spread(objects, "docid"), [TEXT])
+        .select("tenant", F.explode(words("value")).alias("term"))
+        .groupBy("tenant")
+        .agg(sketch.alias("most_frequent"), F.count("*").alias("total_words"))
+        .select("tenant", F.inline("most_frequent").alias("term", "occurrences"), "total_words")
+        .where(F.col("occurrences") >= F.col("total_words") * (share - error / 2))
+    )
+
+
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+TEXT_POSTINGS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, field, term, docid, child_pos, count(*)::INT AS frequency, list(place ORDER BY place) AS positions
+FROM occurrences WHERE is_text GROUP BY ALL
+"""
+
+KEYWORD_DICTIONARY_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, field, term, count(*) AS documents, count(DISTINCT docid) AS objects, min(docid) AS first_docid
+FROM tokens WHERE NOT is_text GROUP BY ALL
+"""

@@ -1,55 +1,247 @@
-"""Jobs on free-form JSON uploads. Copies of an upload count once."""
+"""Jobs on free-form JSON uploads: their fields, the schema that these imply, loading and searching them.
 
-from pyspark.sql import DataFrame, SparkSession
+Copies of an upload count once. A field sorts as 'number' or as 'text', and within a tenant its first
+writer settles which.
+"""
 
-from siftwell.functions.fields import list_key
-from siftwell.operators import uploads
-from siftwell.operators.calls import answer_calls
-from siftwell.operators.free_form import FreeFormCorpus
-from siftwell.operators.ranking import latest_rows
-from siftwell.operators.scaling import materialize
-from siftwell.schema import KEY
-from siftwell.sources.folders import new_work_folder
-from siftwell.sources.tables import read_table
-from siftwell.sources.upload_index import UploadIndex
+import uuid
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.parse_uploads(read_table(spark, data_dir, "json_uploads"))
+from siftwell.functions.fields import list_key
+from siftwell.functions.text import is_filled
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    checkpoint_for_join,
+    ensure_checkpoint_dir,
+    new_work_folder,
+    spread,
+    task_count,
+)
+from siftwell.plans.saved_searches import answer_calls
+from siftwell.schema import DEFAULT_TENANT, JSON_UPLOADS, KEY, KEYWORD_NAMES, SAVED_SEARCHES
+from siftwell.sources.index import latest_release, publish_release
+from siftwell.sources.uploads import CONTENT_SCHEMA, parse_uploads
+
+# An object's row holds its source JSON, its flattened fields and its children with theirs, so a new
+# version replaces all of them at once.
+UPLOADED_OBJECTS = f"tenant string, id string, upload_id bigint, type string, source string, {CONTENT_SCHEMA}"
+QUARANTINE = "upload_id bigint, tenant string, body string, reason string"
+
+_NUMBER_KINDS = ("long", "double")
 
 
 def flatten_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the scalars of every sound upload, at any depth, into typed fields with dotted names."""
-    scalars = uploads.json_fields(_parsed(spark, data_dir)).where("kind != 'array'")
-    return scalars.select("upload_id", "field", "kind", "text_value", "number_value")
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+
+    return (
+        parse_uploads(spread(uploads, "upload_id"))
+        .where(F.col("flaw").isNull())
+        .select("upload_id", F.inline("fields"))
+        .where(F.col("kind") != "array")
+        .drop("elements")
+    )
 
 
 def json_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the arrays of every sound upload into multi-valued fields, each with the value it sorts by."""
-    arrays = uploads.json_fields(_parsed(spark, data_dir)).where("kind = 'array' AND size(elements) > 0")
-    return arrays.select("upload_id", "field", "elements", list_key("elements").alias("sort_value"))
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+
+    return (
+        parse_uploads(spread(uploads, "upload_id"))
+        .where(F.col("flaw").isNull())
+        .select("upload_id", F.inline("fields"))
+        .withColumn("elements", F.filter("elements", is_filled))
+        .where((F.col("kind") == "array") & (F.size("elements") > 0))
+        .select("upload_id", "field", "elements", list_key("elements").alias("sort_value"))
+    )
 
 
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each tenant's schema: its fields, how they are indexed and which kinds of value they hold."""
-    return uploads.catalog(_parsed(spark, data_dir))
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+
+    # An upload lists its distinct field names once more, without a kind, which saves a distinct count.
+    entries = F.arrays_zip(F.concat("fields.field", F.array_distinct("fields.field")), "fields.kind")
+    field, kind = F.col("field"), F.col("kind")
+    field_class = F.when(field == "id", "id").when(field == "latlng", "geo").when(field.isin(*KEYWORD_NAMES), "keyword")
+    return (
+        parse_uploads(spread(uploads, "upload_id"))
+        .where(F.col("flaw").isNull())
+        .select("tenant", "upload_id", F.inline(entries).alias("field", "kind"))
+        .groupBy("tenant", "field")
+        .agg(
+            field_class.otherwise("text").alias("field_class"),
+            F.count_if(kind.isNull()).alias("uploads"),
+            F.min("upload_id").alias("first_upload_id"),
+            F.count_if(kind == "string").alias("strings"),
+            F.count_if(kind.isin(*_NUMBER_KINDS)).alias("numbers"),
+            F.count_if(kind == "boolean").alias("booleans"),
+            F.count_if(kind == "array").alias("arrays"),
+        )
+    )
+
+
+def _kind_conflicts(parsed: DataFrame) -> DataFrame:
+    """The fields in which a sound upload contradicts the settled sort kind. `parsed` is read twice."""
+    found_kind = F.when(F.col("kind").isin(*_NUMBER_KINDS), "number").otherwise("text")
+    kinds = (
+        parsed.where(F.col("flaw").isNull())
+        .select("upload_id", *KEY, F.inline("fields"))
+        .where((F.col("kind") != "array") | is_filled(F.array_join("elements", "")))
+        .select("upload_id", "field", *KEY, found_kind.alias("found_kind"))
+    )
+
+    # Only the fields that were seen with both kinds are joined back to the uploads.
+    is_number, first_number, first_text = F.col("found_kind") == "number", F.col("first_number"), F.col("first_text")
+    contested = (
+        kinds.groupBy("tenant", "field")
+        .agg(
+            F.min(F.when(is_number, F.col("upload_id"))).alias("first_number"),
+            F.min(F.when(~is_number, F.col("upload_id"))).alias("first_text"),
+        )
+        .where(first_number.isNotNull() & first_text.isNotNull())
+        .select(
+            "tenant",
+            "field",
+            F.when(first_number <= first_text, "number").otherwise("text").alias("settled_kind"),
+            F.least(first_number, first_text).alias("settled_by"),
+        )
+    )
+    return (
+        kinds.join(checkpoint_for_join(contested), ["tenant", "field"])
+        .where(F.col("found_kind") != F.col("settled_kind"))
+        .select(*kinds.columns, "settled_kind", "settled_by")
+        .distinct()
+    )
 
 
 def field_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each upload that sends text for a field whose first writer sent a number, or the reverse."""
-    return uploads.kind_conflicts(materialize(_parsed(spark, data_dir).drop("body", "children")))
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+    ensure_checkpoint_dir(spark)
+
+    parsed = parse_uploads(spread(uploads, "upload_id")).drop("body", "children").checkpoint()
+    return _kind_conflicts(parsed)
+
+
+def load_upload_files(
+    spark: SparkSession, files_path: str, index_path: str, default_tenant: str = DEFAULT_TENANT
+) -> DataFrame:
+    """Make the uploads in some JSON-lines files the whole content of an index, and return the `status` of each.
+
+    That is 'indexed', 'superseded', 'conflict' or the upload's flaw. A bad upload goes to the
+    quarantine while the others are loaded, as does a damaged line.
+    """
+    ensure_checkpoint_dir(spark)
+    # Spark only notices damage in the columns that it reads, so the lines are read once and whole.
+    lines = (
+        spark.read.schema(f"{JSON_UPLOADS}, damaged_line string")
+        .json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
+        .checkpoint()
+    )
+    readable = F.col("damaged_line").isNull() & F.col("upload_id").isNotNull()
+    parsed = parse_uploads(spread(lines.where(readable), "upload_id"), default_tenant).checkpoint()
+
+    conflicting = _kind_conflicts(parsed).select("upload_id", F.lit("conflict").alias("conflict")).distinct()
+    checked = (
+        parsed.select("upload_id", *KEY, "flaw")
+        .join(conflicting, "upload_id", "left")
+        .select("upload_id", *KEY, F.coalesce("flaw", "conflict").alias("flaw"))
+        .checkpoint()
+    )
+    winners = checked.where(F.col("flaw").isNull()).groupBy(KEY).agg(F.max("upload_id").alias("upload_id"))
+    statuses = (
+        checked.join(winners.select("upload_id", F.lit("indexed").alias("won")), "upload_id", "left")
+        .select("upload_id", *KEY, F.coalesce("flaw", "won", F.lit("superseded")).alias("status"))
+        .checkpoint()
+    )
+
+    losers = broadcast_if_small(statuses.where(F.col("status") != "indexed").select("upload_id", "status"))
+    indexed = parsed.join(losers, "upload_id", "left_anti").withColumnRenamed("body", "source").drop("flaw")
+    damaged = lines.where(~readable).select(
+        "upload_id", F.coalesce("damaged_line", "body").alias("body"), F.lit("damaged_line").alias("reason")
+    )
+    rejected = (
+        parsed.join(losers, "upload_id")
+        .where(F.col("status") != "superseded")
+        .select("upload_id", "tenant", "body", F.col("status").alias("reason"))
+        .unionByName(damaged, allowMissingColumns=True)
+    )
+
+    release, load = latest_release(spark, index_path), uuid.uuid4().hex
+    by_tenant = indexed.hint("rebalance", 4 * task_count(spark), "tenant")
+    by_tenant.write.partitionBy("tenant").parquet(f"{index_path}/objects/{load}")
+    rejected.write.parquet(f"{index_path}/quarantine/{load}")
+    publish_release(spark, index_path, release, objects=f"objects/{load}", recent=[], quarantine=[f"quarantine/{load}"])
+    return statuses
 
 
 def ingest_json_files(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Run the recorded uploads end to end through `UploadIndex.load_files`, and give the status of each."""
-    files = new_work_folder(spark, "uploads")
-    read_table(spark, data_dir, "json_uploads").write.json(files)
-    return UploadIndex(spark, index_path or new_work_folder(spark, "index")).load_files(files)
+    """Export the recorded uploads as JSON-lines files, and load those with `load_upload_files`."""
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+    files_path = new_work_folder(spark, "uploads")
+    uploads.write.json(files_path)
+
+    return load_upload_files(spark, files_path, index_path or new_work_folder(spark, "index"))
+
+
+def read_uploaded_objects(spark: SparkSession, index_path: str) -> DataFrame:
+    """The current version of each object in an index of uploads, with the columns of `UPLOADED_OBJECTS`.
+
+    Uploads that a stream has added since the tenant folders were written compete with their objects.
+    """
+    release = latest_release(spark, index_path)
+    reader = spark.read.schema(UPLOADED_OBJECTS)
+    folded = reader.parquet(*([f"{index_path}/{release['objects']}"] if "objects" in release else []))
+    if not release.get("recent"):
+        return folded
+    recent = reader.parquet(*(f"{index_path}/{folder}" for folder in release["recent"]))
+    recency = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("upload_id")))
+    if "objects" not in release:
+        return recent.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+    keys = broadcast_if_small(recent.select(KEY))
+    contested = folded.join(keys, KEY, "left_semi").unionByName(recent)
+    newest = contested.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+    return folded.join(keys, KEY, "left_anti").unionByName(newest)
+
+
+def read_quarantine(spark: SparkSession, index_path: str) -> DataFrame:
+    """The uploads that an index has rejected, with the columns of `QUARANTINE`."""
+    folders = latest_release(spark, index_path).get("quarantine", [])
+    return spark.read.schema(QUARANTINE).parquet(*(f"{index_path}/{folder}" for folder in folders))
+
+
+def own_field(name: str) -> Column:
+    """The entry of an uploaded object's `fields` that has a given name, or null."""
+    return F.get(F.filter("fields", lambda entry: entry["field"] == name), 0)
+
+
+def as_searchable(uploaded: DataFrame) -> DataFrame:
+    """Give uploaded objects the columns by which searches order and locate hits. The upload_id is the docid."""
+    return uploaded.withColumns(
+        {
+            "docid": F.col("upload_id"),
+            "timestamp": own_field("timestamp")["text_value"].try_cast("bigint"),
+            "parentid": own_field("parentid")["text_value"],
+            "latlng": own_field("latlng")["text_value"],
+        }
+    )
 
 
 def search_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved call against the latest sound upload of each object, on whatever fields it has."""
-    latest = materialize(latest_rows(_parsed(spark, data_dir).where("flaw IS NULL").drop("body"), KEY, "upload_id"))
-    return answer_calls(
-        FreeFormCorpus.of_uploads(latest), read_table(spark, data_dir, "saved_searches"), full_syntax=True
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+    ensure_checkpoint_dir(spark)
+
+    latest = (
+        parse_uploads(spread(uploads, "upload_id"))
+        .where(F.col("flaw").isNull())
+        .withColumn("recency", F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("upload_id"))))
+        .where(F.col("recency") == 1)
+        .drop("body", "flaw", "recency")
     )
+    return answer_calls(saved, as_searchable(latest).checkpoint(), full_syntax=True)

@@ -1,52 +1,262 @@
-"""Jobs that count, sort and page objects without a search condition."""
+"""Jobs that count, sort and page the objects of a tenant, or of one of its types, without a search."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.fields import list_key, newest_first, sort_value
-from siftwell.functions.text import is_filled
-from siftwell.operators import listing
-from siftwell.operators.matching import DEFAULT_PAGE_SIZE
-from siftwell.operators.ranking import rank_all, top_lists, top_rows_with_total
-from siftwell.schema import KEY
-from siftwell.sources.folders import new_work_folder
-from siftwell.sources.table_set import from_tenant_folders
-from siftwell.sources.tables import read_table
+from siftwell import sql
+from siftwell.functions.fields import DOCID_FIELD, SORT_FIELDS, child_count, list_key, newest_first, sort_value
+from siftwell.functions.text import is_filled, trimmed
+from siftwell.operators.calls import with_scope_and_page
+from siftwell.operators.ranking import leading_rows, rank_all
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    checkpoint_for_join,
+    ensure_checkpoint_dir,
+    new_work_folder,
+    spread,
+    task_count,
+    total_bytes,
+)
+from siftwell.schema import DEFAULT_PAGE_SIZE, INDEXED_OBJECTS, INTEGER_FIELDS, KEY, PAGE_REQUESTS
+
+# The highest constant rank limit that Spark applies in every map task, before the shuffle.
+_MAP_SIDE_LIMIT = 1000
+
+_DOCID_BLOCKS = 4096
+
+
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    """Repeat each row under its `scope`s: its type, unless that is blank, and '' for the whole tenant."""
+    scopes = F.when(is_filled("type"), F.array("type", F.lit(""))).otherwise(F.array(F.lit("")))
+    return rows.withColumn("scope", F.explode(scopes))
 
 
 def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each tenant's objects and documents per type, and in all under the type ''."""
-    return listing.scope_counts(read_table(spark, data_dir, "indexed_objects"))
+    """Count each tenant's `objects`, and its `documents`, which include children: per type, and in all under ''."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    sized = objects.select("tenant", "type", (child_count() + 1).alias("documents"))
+    return (
+        _in_both_scopes(sized)
+        .groupBy("tenant", F.col("scope").alias("type"))
+        .agg(F.count("*").alias("objects"), F.sum("documents").alias("documents"))
+    )
+
+
+def newest_per_type(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Precompute the first page of every tenant and type in the default order, with its `total`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    # Counting apart from ranking lets each map task pass on only its own first page.
+    typed, scope = objects.where(is_filled("type")), ["tenant", "type"]
+    totals = typed.groupBy(scope).agg(F.count("*").alias("total"))
+    return (
+        typed.withColumn("hit_rank", F.row_number().over(Window.partitionBy(scope).orderBy(*newest_first())))
+        .where(F.col("hit_rank") <= page_size)
+        .join(totals, scope)
+        .select(*scope, F.col("hit_rank").cast("bigint"), "id", "timestamp", "total")
+    )
+
+
+def comments_per_post(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Precompute for every post the number of its direct `comments` and the `newest_ids` among them."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    # Of a much-discussed post, each map task passes on only a count and one page.
+    thread = ["tenant", "parentid"]
+    comments = objects.where((F.col("type") == "comment") & F.col("parentid").isNotNull())
+    counts = comments.groupBy(thread).agg(F.count("*").alias("comments"))
+    pages = (
+        comments.withColumn("place", F.row_number().over(Window.partitionBy(thread).orderBy(*newest_first())))
+        .where(F.col("place") <= page_size)
+        .groupBy(thread)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "id")))["id"].alias("newest_ids"))
+    )
+    return (
+        objects.where(F.col("type") == "post")
+        .select(KEY)
+        .join(counts.join(pages, thread).withColumnRenamed("parentid", "id"), KEY, "left")
+        .withColumns({"comments": F.coalesce("comments", F.lit(0)), "newest_ids": F.coalesce("newest_ids", F.array())})
+    )
+
+
+def sort_keys(sortby: Column, descending: Column) -> Column:
+    """Read a sort order into a list of (field, descending).
+
+    A single name, `timestamp` if blank, follows the `descending` argument. In a list with commas
+    each item descends unless it ends in ':asc'.
+    """
+
+    def listed(item: Column) -> Column:
+        field = trimmed(F.regexp_replace(item, r":(?:asc|desc)\z", ""))
+        return F.struct(field.alias("field"), (~item.endswith(":asc")).alias("descending"))
+
+    single = F.struct(
+        F.when(is_filled(sortby), sortby).otherwise("timestamp").alias("field"),
+        F.coalesce(descending, F.lit(True)).alias("descending"),
+    )
+    return F.when(sortby.contains(","), F.transform(F.split(sortby, ","), listed)).otherwise(F.array(single))
 
 
 def list_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the page requests that ask for a numbered page under a sort order of one field or several."""
-    return listing.numbered_pages(
-        read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "page_requests")
+    """Serve the requests for a numbered page under a sort order: `request_id`, `id`, `hit_rank` and `total`.
+
+    Requests for the same scope and order share one listing, which is ranked only as deep as they ask.
+    All listings are ranked by one window, whatever their fields and directions.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    requests = spark.read.schema(PAGE_REQUESTS).parquet(f"{data_dir}/page_requests.parquet")
+    ensure_checkpoint_dir(spark)
+
+    # Unknown and repeated fields order nothing, and a page beyond the total needs no listing.
+    asked = sort_keys(F.col("sortby"), F.col("descending"))
+    keys = F.filter(
+        asked,
+        lambda key, at: key["field"].isin(*SORT_FIELDS) & (F.array_position(asked["field"], key["field"]) == at + 1),
+    )
+    totals = _in_both_scopes(objects).groupBy("tenant", "scope").agg(F.count("*").alias("total"))
+    pages = (
+        with_scope_and_page(requests.where(F.col("last_key").isNull() | (F.col("page_no") > 1)))
+        .withColumn("scope", F.coalesce("scope_type", F.lit("")))
+        .join(totals, ["tenant", "scope"])
+        .where(F.col("skip") < F.col("total"))
+        .select("request_id", "tenant", "scope", "skip", "depth", "total", keys.alias("keys"))
+        .withColumn("listing", F.min("request_id").over(Window.partitionBy("tenant", "scope", "keys")))
+    )
+    summary = Observation()
+    pages = pages.observe(
+        summary,
+        total_bytes(pages),
+        F.max(F.size("keys")).alias("key_count"),
+        F.max("depth").alias("deepest"),
+        *(F.bool_or(F.array_contains("keys.field", field)).alias(f"by {field}") for field in SORT_FIELDS),
+    ).checkpoint()
+    fields = [field for field in SORT_FIELDS if summary.get[f"by {field}"]]
+
+    # Numbers become text in the same order, so that one column can hold the value of any field.
+    as_text = [
+        F.lpad(F.hex(sort_value(field).bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+        if field == DOCID_FIELD or field in INTEGER_FIELDS
+        else sort_value(field)
+        for field in fields
+    ]
+
+    # Key number n of a listing goes into the column up_n or down_n, by its direction. The other stays null.
+    slots, order = {}, []
+    for number in range(summary.get["key_count"] or 0):
+        key = F.get("keys", number)
+        slot = F.array_position(F.lit(fields), key["field"]).cast("int") - 1
+        slots |= {f"up_{number}": F.when(~key["descending"], slot), f"down_{number}": F.when(key["descending"], slot)}
+        order += [F.asc_nulls_first(f"up_{number}"), F.desc_nulls_last(f"down_{number}")]
+    order.append(F.asc("docid"))
+
+    listings = pages.groupBy("listing", "tenant", "scope", "keys").agg(F.max("depth").alias("depth")).withColumns(slots)
+    entries = (
+        spread(objects, "docid")
+        .select("tenant", "type", "id", "docid", F.array(*as_text).alias("values"))
+        .join(broadcast_if_small(listings, summary.get["size"]), "tenant")
+        .where((F.col("scope") == "") | (F.col("scope") == F.col("type")))
+        .select("listing", "depth", "id", "docid", *(F.col("values")[F.col(slot)].alias(slot) for slot in slots))
+        .withColumn("shard", F.spark_partition_id() % task_count(spark))
+    )
+
+    # Of all but very deep listings, each map task passes on only its own first rows.
+    deepest = summary.get["deepest"] or 1
+    is_shallow = F.col("depth") <= _MAP_SIDE_LIMIT
+    shortlist = (
+        entries.where(is_shallow)
+        .withColumn("place", F.row_number().over(Window.partitionBy("listing", "shard").orderBy(*order)))
+        .where((F.col("place") <= min(deepest, _MAP_SIDE_LIMIT)) & (F.col("place") <= F.col("depth")))
+        .drop("place")
+    )
+    if deepest > _MAP_SIDE_LIMIT:
+        shortlist = shortlist.unionByName(entries.where(~is_shallow))
+    return (
+        leading_rows(shortlist, ["listing"], order)
+        .select("listing", "id", "hit_rank")
+        .join(broadcast_if_small(pages, summary.get["size"]), "listing")
+        .where(F.col("hit_rank").between(F.col("skip") + 1, F.col("depth")))
+        .select("request_id", "id", "hit_rank", "total")
     )
 
 
 def list_after_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the page requests that continue after a docid, with the key for their next page."""
-    return listing.pages_after_key(
-        read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "page_requests")
+    """Serve the requests that continue after a docid: `request_id`, `id`, `docid`, `place`, `next_key`, `total`.
+
+    Counts per block of docids tell which blocks hold a page, and a request meets only their objects.
+    A key that is no docid of the request's tenant gives no page.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    requests = spark.read.schema(PAGE_REQUESTS).parquet(f"{data_dir}/page_requests.parquet")
+
+    by_key = F.col("last_key").isNotNull() & (F.coalesce("page_no", F.lit(1)) <= 1)
+    requests = with_scope_and_page(requests.where(by_key)).select(
+        "request_id",
+        "tenant",
+        F.coalesce("scope_type", F.lit("")).alias("scope"),
+        "last_key",
+        F.col("descending").eqNullSafe(False).alias("upward"),
+        "depth",
     )
+    docids = objects.select("tenant", F.col("docid").alias("last_key"))
+    known = docids.join(broadcast_if_small(requests), ["tenant", "last_key"])
 
+    lowest, highest = objects.agg(F.min("docid"), F.max("docid")).first()
+    block_bits = (((highest or 0) - (lowest or 0)) // _DOCID_BLOCKS).bit_length()
+    block = ["tenant", "scope", "block"]
+    placed = _in_both_scopes(objects).withColumn("block", F.shiftright("docid", block_bits))
+    blocks = placed.groupBy(block).agg(F.count("*").alias("size"), F.min("docid").alias("low"), F.max("docid").alias("high"))
 
-def newest_per_type(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Precompute the first page of every tenant and type in the default order."""
-    typed = read_table(spark, data_dir, "indexed_objects").where(is_filled("type"))
-    newest = top_rows_with_total(typed, ["tenant", "type"], newest_first(), page_size)
-    return newest.select("tenant", "type", F.col("hit_rank").cast("bigint"), "id", "timestamp", "total")
+    def along(number: str) -> Column:
+        """A number that rises in the request's direction. Unlike negation, inverting bits cannot overflow."""
+        return F.when(F.col("upward"), F.col(number)).otherwise(F.bitwise_not(number))
 
+    per_request = Window.partitionBy("request_id")
+    nearer_blocks = per_request.orderBy(along("block")).rowsBetween(Window.unboundedPreceding, -1)
+    wholly_ahead = F.least(along("low"), along("high")) > along("last_key")
+    partly_ahead = F.greatest(along("low"), along("high")) > along("last_key")
+    needed = (
+        known.join(blocks, ["tenant", "scope"])
+        .withColumn("scope_size", F.sum("size").over(per_request))
+        .withColumn("filled", F.sum(F.when(wholly_ahead, F.col("size"))).over(nearer_blocks))
+        .where(partly_ahead & (F.coalesce("filled", F.lit(0)) < F.col("depth")))
+    )
+    following = (
+        placed.select(*block, "id", "docid")
+        .join(checkpoint_for_join(needed), block)
+        .where(along("docid") > along("last_key"))
+        .withColumn("shard", F.pmod(F.hash("docid"), F.lit(task_count(spark))))
+    )
+    return leading_rows(following, ["request_id"], [along("docid")]).select(
+        "request_id",
+        "id",
+        "docid",
+        F.col("hit_rank").alias("place"),
+        F.max_by("docid", "hit_rank").over(per_request).alias("next_key"),
+        F.col("scope_size").alias("total"),
+    )
 
-def comments_per_post(spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Precompute for every post the number of its direct comments and the ids of the newest."""
-    objects = read_table(spark, data_dir, "indexed_objects")
-    comments = objects.where("type = 'comment' AND parentid IS NOT NULL")
-    pages = top_lists(comments, ["tenant", "parentid"], newest_first(), page_size, "id")
-    posts = objects.where("type = 'post'").select(KEY).join(pages.withColumnRenamed("parentid", "id"), KEY, "left")
-    return posts.selectExpr(*KEY, "coalesce(total, 0) AS comments", "coalesce(first, array()) AS newest_ids")
+
+def walk_all_pages(spark: SparkSession, data_dir: str, object_type: str = "post", page_size: int = 10) -> DataFrame:
+    """Cut each tenant's objects of a type into pages by docid, with the keys from which a reader can resume."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    ranked = rank_all(objects.where(F.col("type") == object_type).select(*KEY, "docid"), ["tenant"], ["docid"])
+
+    # The last object of a full page also goes to the following page, as that page's last key.
+    ends_page = F.col("hit_rank") % page_size == 0
+    placed = ranked.withColumn("pages_ahead", F.explode(F.sequence(F.lit(0), ends_page.cast("int"))))
+    is_member = F.col("pages_ahead") == 0
+    return (
+        placed.groupBy("tenant", (F.ceil(F.col("hit_rank") / page_size) + F.col("pages_ahead")).alias("page_no"))
+        .agg(
+            F.count_if(is_member).cast("int").alias("objects"),
+            F.sort_array(F.collect_list(F.when(is_member, F.struct("docid", "id"))))["id"].alias("ids"),
+            F.max(F.when(~is_member, F.col("docid"))).alias("last_key"),
+            F.max("docid").alias("next_key"),
+        )
+        .where(F.col("objects") > 0)
+    )
 
 
 def export_sorted_listing(
@@ -54,24 +264,79 @@ def export_sorted_listing(
 ) -> DataFrame:
     """Rank each tenant's objects by type, then votes and tags descending, and write them in that order.
 
-    The output is plain Parquet in a new folder. A tenant's files, taken by name, follow the ranks.
+    The output is a new folder with one subfolder per tenant, whose files, taken by name, follow the ranks.
     """
-    objects = read_table(spark, data_dir, "indexed_objects")
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    output_path = output_path or new_work_folder(spark, "listing")
+
     keyed = objects.select(*KEY, "docid", "type", sort_value("votes").alias("votes"), list_key("tags").alias("tag_key"))
-    ranked = rank_all(
-        keyed, ["tenant"], [F.asc_nulls_first("type"), F.desc("votes"), F.desc_nulls_last("tag_key"), "docid"]
+    order = [F.asc_nulls_first("type"), F.desc("votes"), F.desc_nulls_last("tag_key"), F.asc("docid")]
+    listing = rank_all(keyed, ["tenant"], order).select(
+        *KEY, "hit_rank", F.ceil(F.col("hit_rank") / page_size).alias("page_no"), "tag_key"
     )
-    rows = ranked.select(
-        *KEY, "hit_rank", listing.page_number(F.col("hit_rank"), page_size).alias("page_no"), "tag_key"
-    )
-    output_path = output_path or new_work_folder(spark, "listing")
-    in_order = rows.repartitionByRange("tenant", "hit_rank").sortWithinPartitions("tenant", "hit_rank")
+
+    in_order = listing.repartitionByRange("tenant", "hit_rank").sortWithinPartitions("tenant", "hit_rank")
     in_order.write.partitionBy("tenant").parquet(output_path)
-    return from_tenant_folders(spark.read.schema(rows.schema).parquet(output_path), rows.columns)
+    # Spark reads the folder of the empty tenant name back as null.
+    return spark.read.schema(listing.schema).parquet(output_path).fillna({"tenant": ""}).select(listing.columns)
 
 
-def walk_all_pages(spark: SparkSession, data_dir: str, object_type: str = "post", page_size: int = 10) -> DataFrame:
-    """Page through each tenant's objects of a type by docid, with the keys from which a reader can resume."""
-    return listing.key_pages(
-        read_table(spark, data_dir, "indexed_objects").where(F.col("type") == object_type), page_size
-    )
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+COUNT_BY_TYPE_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, type, count(*) AS objects, sum(1 + children)::BIGINT AS documents
+FROM objects WHERE regexp_matches(type, {sql.FILLED}) GROUP BY tenant, type
+UNION ALL
+SELECT tenant, '', count(*), sum(1 + children)::BIGINT FROM objects GROUP BY tenant
+"""
+
+NEWEST_PER_TYPE_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, type, row_number() OVER (PARTITION BY tenant, type ORDER BY recency) AS hit_rank, id, "timestamp",
+    count(*) OVER (PARTITION BY tenant, type) AS total
+FROM objects WHERE regexp_matches(type, {sql.FILLED}) QUALIFY hit_rank <= 30
+"""
+
+COMMENTS_PER_POST_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT p.tenant, p.id, count(c.id) AS comments,
+    coalesce((list(c.id ORDER BY c.recency) FILTER (c.id IS NOT NULL))[:30], []) AS newest_ids
+FROM objects p LEFT JOIN objects c ON c.tenant = p.tenant AND c.parentid = p.id AND c.type = 'comment'
+WHERE p.type = 'post' GROUP BY p.tenant, p.id
+"""
+
+LIST_AFTER_KEY_SQL = f"""{sql.WITH_DEFINITIONS},
+scoped AS (
+    SELECT request_id, o.id, o.docid, if(page_size >= 1, page_size, 30) AS page_length,
+        if(descending IS FALSE, o.docid - last_key, last_key - o.docid) AS ahead,
+        count(*) OVER (PARTITION BY request_id) AS total
+    FROM page_requests r
+    JOIN objects k ON k.docid = last_key
+        AND k.tenant = nullif(regexp_replace(coalesce(app, 'root'), {sql.OUTER_BLANKS}, '', 'g'), '')
+    JOIN objects o ON o.tenant = k.tenant AND (regexp_matches(r.type, {sql.FILLED}) IS NOT TRUE OR o.type = r.type)
+    WHERE coalesce(page_no, 1) <= 1
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ahead) AS place
+    FROM scoped WHERE ahead > 0 QUALIFY place <= page_length
+)
+SELECT request_id, id, docid, place, arg_max(docid, place) OVER (PARTITION BY request_id) AS next_key, total FROM kept
+"""
+
+WALK_ALL_PAGES_SQL = f"""{sql.WITH_DEFINITIONS},
+paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY tenant ORDER BY docid) + 9) // 10 AS page_no
+    FROM objects WHERE type = 'post'
+)
+SELECT tenant, page_no, count(*)::INT AS objects, list(id ORDER BY docid) AS ids,
+    lag(max(docid)) OVER (PARTITION BY tenant ORDER BY page_no) AS last_key, max(docid) AS next_key
+FROM paged GROUP BY tenant, page_no
+"""
+
+EXPORT_SORTED_LISTING_SQL = f"""{sql.WITH_DEFINITIONS},
+keyed AS (SELECT *, nullif(array_to_string(filled_tags, ','), '') || ',' AS tag_key FROM objects),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY tenant ORDER BY type NULLS FIRST, coalesce(votes, 0) DESC, tag_key DESC NULLS LAST, docid
+    ) AS hit_rank FROM keyed
+)
+SELECT tenant, id, hit_rank, (hit_rank + 29) // 30 AS page_no, tag_key FROM ranked
+"""

@@ -1,151 +1,278 @@
-"""Jobs that build the written index or change it in one batch.
+"""Jobs that build the written index, change it in one batch, or export it.
 
-A job that starts from `indexed_objects` works on the index in `index_path`, and first creates that
-index from the table if there is none.
+A job that changes the index works on the one in `index_path`. If none was written there yet, it starts
+as the table `indexed_objects`. Children lie inside their object's row, so they are always replaced and
+removed with it. Every write is published at once, so a stopped job is simply run again.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell import sql
 from siftwell.functions.fields import child_count
-from siftwell.functions.text import tenant_name
-from siftwell.operators import purging
-from siftwell.operators.changes import INDEX, UNINDEX, last_changes, removed_keys, valid_changes
+from siftwell.operators.calls import last_changes, tenant_name, tenant_of, valid_changes
 from siftwell.operators.documents import documents
-from siftwell.operators.joins import having_keys
-from siftwell.operators.scaling import materialize
-from siftwell.schema import KEY, TEXT
-from siftwell.sources.folders import new_work_folder
-from siftwell.sources.index import SearchIndex, tenant_names
-from siftwell.sources.json_lines import export_objects, read_exported_objects
-from siftwell.sources.tables import read_table, table_path
+from siftwell.operators.matching import SEARCH_COLUMNS, matching_documents, term_clauses
+from siftwell.operators.ranking import with_new_docids
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    checkpoint_for_join,
+    ensure_checkpoint_dir,
+    new_work_folder,
+    task_count,
+)
+from siftwell.schema import (
+    APPS,
+    INDEXED_OBJECTS,
+    KEY,
+    OBJECT_CHANGES,
+    OWN_DOCUMENT,
+    PURGE_RULES,
+    STORE_OBJECTS,
+    TEXT,
+)
+from siftwell.sources.index import SearchIndex
 
 log = logging.getLogger(__name__)
 
 
-def open_index(spark: SparkSession, data_dir: str, index_path: str | None) -> SearchIndex:
-    """The index in `index_path`. A new one starts as `indexed_objects`, which is not copied beforehand."""
-    return SearchIndex.adopt(
-        spark, table_path(data_dir, "indexed_objects"), index_path or new_work_folder(spark, "index")
-    )
-
-
-def written_index(
-    spark: SparkSession, data_dir: str, index_path: str | None, with_postings: bool = False
-) -> SearchIndex:
-    """The index in `index_path`. A new one is first written from `indexed_objects`, one folder per tenant."""
-    objects = read_table(spark, data_dir, "indexed_objects")
-    return SearchIndex.create(objects, index_path or new_work_folder(spark, "index"), with_postings)
-
-
-def object_summary() -> list[Column | str]:
-    """The values by which the jobs report an object."""
-    return ["type", "name", "updated", F.col(TEXT).alias("text"), child_count().alias("children")]
-
-
-def _sizes(objects: DataFrame) -> DataFrame:
-    return objects.groupBy("tenant").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
-
-
 def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Index every live app anew from the store, and describe each app's written index.
+    """Index every live app anew from the store, with postings and points, and describe what was written.
 
-    Objects, postings and points are published in one commit, so a stopped run leaves the earlier
-    index in place and a rerun completes the job.
+    Returns per app its `objects`, `children`, distinct `terms`, `postings` and `points`.
     """
-    live_apps = read_table(spark, data_dir, "apps").where("deleted_at IS NULL").select("tenant")
+    apps = spark.read.schema(APPS).parquet(f"{data_dir}/apps.parquet")
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
     index = SearchIndex(spark, index_path or new_work_folder(spark, "index"))
-    index.keep_postings()
-    index.rebuild(read_table(spark, data_dir, "store_objects"), tenant_names(live_apps))
 
+    live_apps = apps.where(F.col("deleted_at").isNull()).select("tenant")
+    live = broadcast_if_small(live_apps)
+    rebuilt = with_new_docids(store.join(live, "tenant", "left_semi"), index.top_docid(), KEY)
+    others = index.objects().join(live, "tenant", "left_anti")
+    index.write(others.unionByName(rebuilt, allowMissingColumns=True), changed=live_apps, with_postings=True)
+
+    sizes = index.objects().groupBy("tenant").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
     dictionary = index.postings().groupBy("tenant", "field", "term").count()
     terms = dictionary.groupBy("tenant").agg(F.count("*").alias("terms"), F.sum("count").alias("postings"))
     points = index.points().groupBy("tenant").agg(F.count("*").alias("points"))
-    described = live_apps.join(_sizes(index.objects()), "tenant", "left")
-    return described.join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
+    return live_apps.join(sizes, "tenant", "left").join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
 
 
-def rebuild_one_tenant(
-    spark: SparkSession, data_dir: str, index_path: str | None = None, app: str = "lumovek"
-) -> DataFrame:
-    """Replace one app's index by its objects in the store, and list all objects afterwards.
-
-    No file of another tenant is touched.
-    """
+def rebuild_tenant(index: SearchIndex, store: DataFrame, app: str) -> int:
+    """Replace all that one app's index holds by its objects in the store, and return how many those are."""
     tenant = tenant_name(app)
     if tenant is None:
         raise ValueError("The app to rebuild must not be blank.")
-    index = written_index(spark, data_dir, index_path)
-    indexed = index.rebuild(read_table(spark, data_dir, "store_objects"), [tenant])
+    is_own = F.col("tenant") == tenant
+    rebuilt = with_new_docids(store.where(is_own), index.top_docid(), KEY)
+    index.write(index.objects().where(~is_own).unionByName(rebuilt, allowMissingColumns=True), changed=[tenant])
+    indexed = index.objects().where(is_own).count()
     log.info("Indexed %d objects of tenant %r.", indexed, tenant)
-    return index.objects().select(*KEY, "docid", *object_summary())
+    return indexed
+
+
+def rebuild_one_tenant(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, app: str = "lumovek"
+) -> DataFrame:
+    """Rebuild one app's folder from the store, touching no other, and list all objects afterwards."""
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+    if not index.is_written:
+        index.write(index.objects())
+
+    rebuild_tenant(index, store, app)
+    return index.objects().select(*KEY, "docid", "type", "name", "updated", TEXT, child_count().alias("children"))
 
 
 def upsert_objects(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Apply the 'index' changes as one batch, the highest seq of an id winning, and list all objects afterwards."""
-    writes = read_table(spark, data_dir, "object_changes").where(F.col("op") == INDEX)
-    index = open_index(spark, data_dir, index_path)
-    index.apply(upserts=materialize(last_changes(writes)))
-    return index.objects().select(*KEY, "docid", "seq", *object_summary())
+    changes = spark.read.schema(OBJECT_CHANGES).parquet(f"{data_dir}/object_changes.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+
+    writes = changes.where(F.col("op") == "index")
+    keys = valid_changes(writes).select(KEY).distinct()
+    untouched = index.objects().join(checkpoint_for_join(keys), KEY, "left_anti")
+    written = with_new_docids(last_changes(writes), index.top_docid(), KEY)
+    index.write(untouched.unionByName(written.select(untouched.columns)), changed=keys)
+
+    children = child_count().alias("children")
+    return index.objects().select(*KEY, "docid", "seq", "type", "name", "updated", TEXT, children)
+
+
+def assign_docids(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Number and write the stored objects that are not indexed yet. Existing numbers and files stay."""
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+
+    # Comparing the keys first keeps the texts of all other objects out of the shuffle.
+    missing = store.select(KEY).join(index.objects(), KEY, "left_anti")
+    highest_before = index.top_docid()
+    numbered = with_new_docids(store.join(checkpoint_for_join(missing), KEY, "left_semi"), highest_before, KEY)
+    index.add_changes(numbered.withColumn("op", F.lit("index")))
+
+    return index.objects().select(*KEY, "docid", (F.col("docid") > highest_before).alias("is_new"))
 
 
 def delete_objects(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Apply the 'unindex' changes as one batch, and list the documents that are left."""
-    index = open_index(spark, data_dir, index_path)
-    index.apply(deletes=valid_changes(read_table(spark, data_dir, "object_changes")).where(F.col("op") == UNINDEX))
+    changes = spark.read.schema(OBJECT_CHANGES).parquet(f"{data_dir}/object_changes.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+
+    keys = valid_changes(changes).where(F.col("op") == "unindex").select(KEY).distinct()
+    index.write(index.objects().join(checkpoint_for_join(keys), KEY, "left_anti"), changed=keys)
+
     return documents(index.objects(), ["name"]).select(*KEY, "child_pos", "docid", "type", "doc.name")
 
 
+def purged_by_rules(objects: DataFrame, rules: DataFrame) -> DataFrame:
+    """The key of each object whose own document meets the terms of a rule, with the lowest such `rule_id`.
+
+    A rule without any terms takes its whole tenant. One with only unusable terms takes nothing.
+    """
+    searches = rules.withColumns(
+        {
+            "search_id": F.col("rule_id"),
+            "tenant": tenant_of("app"),
+            "scope_type": F.lit(None).cast("string"),
+            "skip": F.lit(0),
+            "depth": F.lit(1),
+        }
+    )
+    has_no_terms = F.coalesce(F.array_size("terms"), F.lit(0)) == 0
+    any_id = searches.where(has_no_terms).select(*SEARCH_COLUMNS, F.lit("id").alias("field"))
+    return (
+        matching_documents(objects, term_clauses(searches).unionByName(any_id, allowMissingColumns=True), carried=KEY)
+        .where(F.col("child_pos") == OWN_DOCUMENT)
+        .groupBy(KEY)
+        .agg(F.min("search_id").alias("rule_id"))
+    )
+
+
 def delete_by_terms(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Apply all purge rules, and tell for each object whether it was deleted and by which rule."""
-    index = open_index(spark, data_dir, index_path)
+    """Apply all purge rules, and tell for each object whether it was `deleted` and by which `rule_id`."""
+    rules = spark.read.schema(PURGE_RULES).parquet(f"{data_dir}/purge_rules.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+    ensure_checkpoint_dir(spark)
+
     before = index.objects()
-    purged = materialize(purging.purged_by_rules(before, read_table(spark, data_dir, "purge_rules")))
-    index.apply(deletes=purged)
-    return before.select(KEY).join(purged, KEY, "left").select(*KEY, F.isnotnull("rule_id").alias("deleted"), "rule_id")
+    purged = purged_by_rules(before, rules).checkpoint()
+    by_key = broadcast_if_small(purged)
+    index.write(before.join(by_key, KEY, "left_anti"), changed=purged)
+
+    return before.join(by_key, KEY, "left").select(*KEY, F.col("rule_id").isNotNull().alias("deleted"), "rule_id")
 
 
 def erase_user_content(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Remove the users whose last change deletes them, with all that they created, and list what went."""
-    index = open_index(spark, data_dir, index_path)
-    removed = removed_keys(read_table(spark, data_dir, "object_changes"))
-    erased = materialize(purging.erased_with_users(index.objects(), removed))
-    index.apply(deletes=erased)
-    return erased
-
-
-def delete_descendants(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Remove the objects whose last change deletes them, with everything below them, and list what went."""
-    index = open_index(spark, data_dir, index_path)
-    removed = removed_keys(read_table(spark, data_dir, "object_changes"))
-    doomed = materialize(purging.with_descendants(index.objects(), removed))
-    index.apply(deletes=doomed)
-    return doomed
+    changes = spark.read.schema(OBJECT_CHANGES).parquet(f"{data_dir}/object_changes.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+    ensure_checkpoint_dir(spark)
+
+    objects = index.objects()
+    deleted = last_changes(changes).where(F.col("op") == "unindex")
+    users = objects.where(F.col("type") == "user").join(deleted, KEY, "left_semi")
+
+    # An object goes with itself or with its creator. If both are erased users, it goes with itself.
+    claims = objects.select(
+        *KEY, "type", child_count().alias("children"), F.posexplode(F.array("id", "creatorid")).alias("way", "user_id")
+    )
+    erased = (
+        claims.join(checkpoint_for_join(users.select("tenant", F.col("id").alias("user_id"))), ["tenant", "user_id"])
+        .groupBy(*KEY, "type", "children")
+        .agg(F.min_by("user_id", "way").alias("user_id"))
+        .checkpoint()
+    )
+    index.write(objects.join(broadcast_if_small(erased.select(KEY)), KEY, "left_anti"), changed=erased)
+    return erased.select(*KEY, "type", "user_id", "children")
 
 
 def drop_deleted_apps(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Empty the index of every deleted app, and give each tenant's size before and after."""
-    apps = read_table(spark, data_dir, "apps").select("tenant", F.isnotnull("deleted_at").alias("dropped"))
-    index = written_index(spark, data_dir, index_path)
-    before = index.objects().groupBy("tenant").agg(F.count("*").alias("objects_before"))
-    index.drop_tenants(tenant_names(apps.where("dropped")))
-    after = _sizes(index.objects()).toDF("tenant", "objects_after", "children_after")
+    """Empty the index of every deleted app, rewriting no object, and give each tenant's size before and after."""
+    apps = spark.read.schema(APPS).parquet(f"{data_dir}/apps.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+    if not index.is_written:
+        index.write(index.objects())
+
+    objects = index.objects()
+    apps = apps.select("tenant", F.col("deleted_at").isNotNull().alias("dropped"))
+    deleted = apps.where(F.col("dropped"))
+    # Only the deleted apps' folders are replaced, and no object is left for them.
+    index.write(objects.limit(0), changed=deleted)
+
+    before = objects.groupBy("tenant").agg(F.count("*").alias("objects_before"))
+    after = (
+        index.objects()
+        .groupBy("tenant")
+        .agg(F.count("*").alias("objects_after"), F.sum(child_count()).alias("children_after"))
+    )
     return apps.join(before, "tenant", "full").join(after, "tenant", "left").fillna(0).fillna(False)
 
 
-def assign_docids(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Number and write the stored objects that are not indexed yet. Existing numbers and files stay."""
-    index = open_index(spark, data_dir, index_path)
-    store, highest_before = read_table(spark, data_dir, "store_objects"), index.top_docid()
-    missing = materialize(store.select(KEY).join(index.objects(), KEY, "left_anti"))
-    index.insert(having_keys(store, missing, KEY))
-    return index.objects().select(*KEY, "docid", (F.col("docid") > highest_before).alias("is_new"))
+def export_index(index: SearchIndex, output_path: str) -> None:
+    """Write each object with its children as one line of JSON, to a new folder with a subfolder per tenant."""
+    objects = index.objects().drop("seq")
+    # Rebalancing gives a task few tenants to write, and splits a large tenant among many tasks.
+    by_tenant = objects.hint("rebalance", 4 * task_count(index.spark), "tenant")
+    by_tenant.write.partitionBy("tenant").json(output_path)
+
+
+def restore_index(index: SearchIndex, export_path: str) -> None:
+    """Fill a new index, postings included, from an export. The objects keep their docids."""
+    if index.release["number"] > 0:
+        raise FileExistsError(f"There already is an index in {index.path}.")
+    exported = index.spark.read.schema(INDEXED_OBJECTS).json(export_path, mode="FAILFAST")
+    index.write(exported.fillna({"tenant": ""}), with_postings=True)
 
 
 def export_and_reload_objects(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Export every indexed object as a line of JSON, and return the objects restored from those files."""
+    """Export every indexed object as a line of JSON, and return the objects restored from those files.
+
+    On reading, blank lines are skipped, while a damaged line fails the job.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
     output_path = output_path or new_work_folder(spark, "export")
-    export_objects(read_table(spark, data_dir, "indexed_objects"), output_path)
-    return read_exported_objects(spark, output_path)
+
+    objects.hint("rebalance", 4 * task_count(spark), "tenant").write.partitionBy("tenant").json(output_path)
+
+    restored = spark.read.schema(INDEXED_OBJECTS).json(output_path, mode="FAILFAST")
+    # Spark reads the folder of the empty tenant name back as null.
+    return restored.fillna({"tenant": ""}).select(objects.columns)
+
+
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+DELETE_OBJECTS_SQL = f"""{sql.WITH_DEFINITIONS},
+all_documents AS (
+    SELECT tenant, id, -1 AS child_pos, docid, type, name FROM objects
+    UNION ALL
+    SELECT tenant, id, child_pos, docid, type, child.name FROM nested
+)
+SELECT * FROM all_documents ANTI JOIN (FROM valid_changes WHERE op = 'unindex') USING (tenant, id)
+"""
+
+ERASE_USER_CONTENT_SQL = f"""{sql.WITH_DEFINITIONS},
+erased AS (
+    SELECT tenant, id FROM objects
+    SEMI JOIN (FROM last_changes WHERE op = 'unindex') USING (tenant, id) WHERE type = 'user'
+)
+SELECT o.tenant, o.id, type, coalesce(itself.id, creator.id) AS user_id, children FROM objects o
+LEFT JOIN erased itself ON itself.tenant = o.tenant AND itself.id = o.id
+LEFT JOIN erased creator ON creator.tenant = o.tenant AND creator.id = o.creatorid
+WHERE user_id IS NOT NULL
+"""
+
+DROP_DELETED_APPS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, deleted_at IS NOT NULL AS dropped, count(id) AS objects_before,
+    count(id) FILTER (deleted_at IS NULL) AS objects_after,
+    coalesce(sum(children) FILTER (deleted_at IS NULL), 0)::BIGINT AS children_after
+FROM apps FULL JOIN objects USING (tenant) GROUP BY tenant, deleted_at
+"""

@@ -1,40 +1,75 @@
-"""Jobs that compare the index with the system of record, the store."""
+"""Jobs that compare the index with the system of record, here called the store.
+
+An orphan is an indexed object that the store lacks, although it says that its own tenant stores it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell import sql
 from siftwell.functions.fields import child_count
 from siftwell.functions.text import is_filled
-from siftwell.operators.calls import plain_searches
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.joins import having_keys
-from siftwell.operators.matching import find_hits, page_of, routed, with_object_values
-from siftwell.operators.reconcile import NOT_INDEXED, NOT_STORED, STALE, belongs_in_store, drift, hydrate
-from siftwell.operators.scaling import materialize
-from siftwell.plans.maintenance import object_summary, open_index
-from siftwell.schema import KEY, TEXT
-from siftwell.sources.tables import read_table, write_result
+from siftwell.operators.calls import with_scope_and_page
+from siftwell.operators.matching import matching_documents, plain_clauses, rank_hits
+from siftwell.operators.ranking import with_new_docids
+from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, new_work_folder, spread
+from siftwell.schema import INDEXED_OBJECTS, KEY, OBJECT_TYPES, SAVED_SEARCHES, STORE_OBJECTS, TEXT
+from siftwell.sources.index import SearchIndex
+
+
+def _drift(indexed: DataFrame, store: DataFrame) -> DataFrame:
+    """One row per object that differs: key, `status`, the `changed` columns and whether it is an `orphan`."""
+    compared = sorted(set(OBJECT_TYPES) - set(KEY))
+    # Digests stand in for lists and texts, which keeps those out of the shuffle.
+    nested = [name for name in compared if OBJECT_TYPES[name].startswith(("array", "struct"))]
+    values = F.struct(*(F.unhex(F.sha2(F.to_json(c), 256)).alias(c) if c in nested else F.col(c) for c in compared))
+    meant_for_store = (F.col("appid") == F.col("tenant")) & F.col("stored")
+    paired = indexed.select(*KEY, values.alias("indexed"), meant_for_store.alias("meant_for_store")).join(
+        store.select(*KEY, values.alias("recorded")), KEY, "full"
+    )
+
+    in_index, in_store = F.col("indexed"), F.col("recorded")
+    status = F.when(in_index.isNull(), "not_indexed").when(in_store.isNull(), "not_stored").otherwise("stale")
+    differing = F.array_compact(F.array(*(F.when(~in_index[c].eqNullSafe(in_store[c]), c) for c in compared)))
+    return paired.where(~in_index.eqNullSafe(in_store)).select(
+        *KEY,
+        status.alias("status"),
+        F.when(status == "stale", differing).otherwise(F.array()).alias("changed"),
+        (in_store.isNull() & F.col("meant_for_store").eqNullSafe(True)).alias("orphan"),
+    )
 
 
 def index_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every object that is not indexed, not stored, or stale, the last with its differing columns."""
-    indexed, store = read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "store_objects")
-    return drift(indexed, store).drop("orphan")
+    """List every object that is 'not_indexed', 'not_stored' or 'stale', the last with its differing columns."""
+    indexed = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+
+    return _drift(indexed, store).select(*KEY, "status", "changed")
 
 
 def repair_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Add missing objects, refresh stale ones and remove orphans. List all objects afterwards with their action.
+    """Add missing objects, refresh stale ones and remove orphans. List all objects afterwards with their `action`.
 
-    Objects that already agree with the store keep their docid.
+    Objects that already agree with the store keep their docid. A new index starts as `indexed_objects`.
     """
-    index, store = open_index(spark, data_dir, index_path), read_table(spark, data_dir, "store_objects")
-    differences = materialize(drift(index.objects(), store).drop("changed"))
-    from_store = having_keys(store, differences.where(F.col("status") != NOT_STORED), KEY)
-    index.apply(upserts=materialize(from_store), deletes=differences.where("orphan"))
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+    ensure_checkpoint_dir(spark)
+
     status = F.col("status")
-    action = F.when(status == NOT_INDEXED, "added").when(status == STALE, "refreshed").otherwise("kept")
-    return index.objects().join(differences, KEY, "left").select(
-        *KEY, "docid", action.alias("action"), *object_summary()
+    drift = _drift(index.objects(), store)
+    to_repair = drift.where((status != "not_stored") | F.col("orphan")).select(*KEY, "status").checkpoint()
+    by_key = broadcast_if_small(to_repair)
+    kept = index.objects().join(by_key, KEY, "left_anti")
+    from_store = with_new_docids(store.join(by_key, KEY, "left_semi"), index.top_docid(), KEY)
+    index.write(kept.unionByName(from_store, allowMissingColumns=True), changed=to_repair)
+
+    action = F.when(status == "not_indexed", "added").when(status == "stale", "refreshed").otherwise("kept")
+    return (
+        index.objects()
+        .join(by_key, KEY, "left")
+        .select(*KEY, "docid", action.alias("action"), "type", "name", "updated", TEXT, child_count().alias("children"))
     )
 
 
@@ -42,52 +77,116 @@ def remove_orphans(
     spark: SparkSession,
     data_dir: str,
     index_path: str | None = None,
-    output_path: str | None = None,
+    report_path: str | None = None,
     report_only: bool = False,
 ) -> DataFrame:
-    """Write a report of the indexed objects that the store lacks, and remove the orphans among them.
+    """Write a report of the indexed objects that the store lacks to a new folder, and remove the orphans.
 
     With `report_only`, the index stays as it is and `removed` tells what would go.
     """
-    index = open_index(spark, data_dir, index_path)
-    judged = index.objects().select(
-        *KEY, "docid", "type", child_count().alias("children"), belongs_in_store().alias("removed")
-    )
-    report = write_result(
-        judged.join(read_table(spark, data_dir, "store_objects"), KEY, "left_anti"), "orphans", output_path
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+    index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
+    report_path = report_path or new_work_folder(spark, "orphans")
+
+    meant_for_store = ((F.col("appid") == F.col("tenant")) & F.col("stored")).eqNullSafe(True)
+    not_stored = (
+        index.objects()
+        .select(*KEY, "docid", "type", child_count().alias("children"), meant_for_store.alias("removed"))
+        .join(store.select(*KEY, F.lit(True).alias("in_store")), KEY, "left")
+        .where(F.col("in_store").isNull())
+        .drop("in_store")
     )
+    not_stored.write.parquet(report_path)
+    report = spark.read.schema(not_stored.schema).parquet(report_path)
+
     if not report_only:
-        index.apply(deletes=report.where("removed"))
+        orphans = report.where(F.col("removed")).select(KEY)
+        index.write(index.objects().join(broadcast_if_small(orphans), KEY, "left_anti"), changed=orphans)
     return report
 
 
-def search_from_store(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def search_from_store(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Answer the plain saved searches from the index, but return each hit's current values from the store.
 
-    The orphans that were met are written as a report with one row per tenant.
+    `origin` is 'store', or else 'orphan' or 'index' for a hit that keeps its indexed values. The
+    orphans that were met are reported in a new folder, with one row per tenant.
     """
-    objects = read_table(spark, data_dir, "indexed_objects")
-    searches = plain_searches(routed(read_table(spark, data_dir, "saved_searches")))
-    page = page_of(find_hits(Corpus(objects), searches)).select("search_id", "docid", "hit_rank")
-    values = ["name", "votes", F.col(TEXT).alias("text")]
-    hits = materialize(with_object_values(page, objects, *KEY, "appid", "stored", *values))
-    store = read_table(spark, data_dir, "store_objects").select(*KEY, *values)
-    current = materialize(hydrate(hits, store, ["name", "votes", "text"]))
-    orphans = current.where("origin = 'orphan'").groupBy("tenant")
-    write_result(
-        orphans.agg(F.count_distinct("id").alias("orphans"), F.count("*").alias("hits")), "orphans_met", output_path
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+    ensure_checkpoint_dir(spark)
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "query"))
+    matches = matching_documents(spread(objects, "docid"), plain_clauses(searches), carried=[*KEY, "timestamp"])
+    hits = rank_hits(matches).select("search_id", *KEY, "hit_rank").checkpoint()
+
+    # Values are fetched only for the objects on a page, so no other text travels through a shuffle.
+    on_a_page = broadcast_if_small(hits.select(KEY).distinct())
+    values = F.struct("name", "votes", TEXT)
+    indexed = objects.join(on_a_page, KEY, "left_semi").select(*KEY, "appid", "stored", values.alias("indexed"))
+    recorded = store.join(on_a_page, KEY, "left_semi").select(*KEY, values.alias("recorded"))
+    meant_for_store = (F.col("appid") == F.col("tenant")) & F.col("stored")
+    origin = F.when(F.col("recorded").isNotNull(), "store").when(meant_for_store, "orphan").otherwise("index")
+    answers = (
+        hits.join(indexed.join(recorded, KEY, "left"), KEY)
+        .select("search_id", *KEY, "hit_rank", origin.alias("origin"), F.coalesce("recorded", "indexed").alias("values"))
+        .checkpoint()
+    )
+
+    orphans_met = (
+        answers.where(F.col("origin") == "orphan")
+        .groupBy("tenant")
+        .agg(F.count_distinct("id").alias("orphans"), F.count("*").alias("hits"))
     )
-    return current.select("search_id", "id", "hit_rank", "origin", "name", "votes", "text")
+    orphans_met.write.parquet(report_path or new_work_folder(spark, "orphans-met"))
+    return answers.select("search_id", "id", "hit_rank", "origin", "values.*")
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the parent and creator ids that no indexed object has, and whether the store knows them."""
-    objects = read_table(spark, data_dir, "indexed_objects")
-    named = objects.unpivot(["tenant", "docid"], ["parentid", "creatorid"], "field", "missing_id")
-    counted = named.where(is_filled("missing_id")).groupBy("tenant", "field", "missing_id").agg(
-        F.count("*").alias("referrers"), F.min("docid").alias("first_docid")
+    """List the parent and creator ids that no indexed object has, their `referrers`, and if they are `in_store`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
+
+    # Counting before joining makes one row of an id that very many objects refer to.
+    referred_to = (
+        objects.unpivot(["tenant", "docid"], ["parentid", "creatorid"], "field", "id")
+        .where(is_filled("id"))
+        .groupBy(*KEY, "field")
+        .agg(F.count("*").alias("referrers"), F.min("docid").alias("first_docid"))
+    )
+    return (
+        referred_to.join(objects.select(*KEY, F.lit(True).alias("in_index")), KEY, "left")
+        .where(F.col("in_index").isNull())
+        .join(store.select(*KEY, F.lit(True).alias("in_store")), KEY, "left")
+        .select("tenant", "field", F.col("id").alias("missing_id"), "referrers", "first_docid", "in_store")
+        .fillna({"in_store": False})
     )
-    target = ["tenant", "missing_id"]
-    stored = read_table(spark, data_dir, "store_objects").selectExpr("tenant", "id AS missing_id", "true AS in_store")
-    dangling = counted.join(objects.select(KEY).toDF(*target), target, "left_anti").join(stored, target, "left")
-    return dangling.select(*counted.columns, F.isnotnull("in_store").alias("in_store"))
+
+
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+REMOVE_ORPHANS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, id, docid, type, children, (appid = tenant AND "stored") IS TRUE AS removed
+FROM objects ANTI JOIN store_objects USING (tenant, id)
+"""
+
+SEARCH_FROM_STORE_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (SELECT * FROM plain_matches)
+SELECT search_id, o.id, hit_rank,
+    CASE WHEN s.id IS NOT NULL THEN 'store' WHEN o.appid = o.tenant
+        AND o."stored" THEN 'orphan' ELSE 'index' END AS origin,
+    if(origin = 'store', s.name, o.name) AS name, if(origin = 'store', s.votes, o.votes) AS votes,
+    if(origin = 'store', s.properties.text, o.properties.text) AS text
+FROM {sql.PAGE_OF_HITS} JOIN objects o USING (docid) LEFT JOIN store_objects s ON s.tenant = o.tenant AND s.id = o.id
+"""
+
+DANGLING_REFERENCES_SQL = f"""{sql.WITH_DEFINITIONS},
+named AS (
+    SELECT tenant, docid, unnest(['parentid', 'creatorid']) AS field, unnest([parentid, creatorid]) AS id FROM objects
+),
+dangling AS (SELECT * FROM named ANTI JOIN objects USING (tenant, id) WHERE regexp_matches(id, {sql.FILLED}))
+SELECT d.tenant, field, d.id AS missing_id, count(*) AS referrers, min(docid) AS first_docid,
+    count(s.id) > 0 AS in_store
+FROM dangling d LEFT JOIN store_objects s ON s.tenant = d.tenant AND s.id = d.id GROUP BY d.tenant, field, d.id
+"""

@@ -1,157 +1,352 @@
-"""Jobs that answer all saved search calls of one kind at once.
+"""Jobs that answer all saved search calls of one kind at once, or a file of mixed calls.
 
-Unless a job says otherwise, it returns one row per search and hit on its page: `search_id`, the
-object's `id`, its `hit_rank` among all hits, newest first, and their exact `total`.
+Each job turns its calls into clauses, which `operators.matching` joins to the objects' tokens. Unless
+a job says otherwise, it returns one row per search and hit on its page: `search_id`, the object's
+`id`, its `hit_rank` among all hits, newest first, and their exact `total`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions import conditions
-from siftwell.functions.fields import child_count
-from siftwell.operators import calls, matching, query_strings
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.lookups import fetch_by_ids
-from siftwell.operators.matching import PAGE_COLUMNS, find_hits, hits_of, page_of
-from siftwell.operators.scaling import materialize
-from siftwell.plans.maintenance import written_index
-from siftwell.schema import DEFAULT_TENANT
-from siftwell.sources.folders import new_work_folder
+from siftwell import sql
+from siftwell.functions.fields import child_count, newest_first
+from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_regex
+from siftwell.operators.calls import tenant_of, with_scope_and_page
+from siftwell.operators.matching import (
+    PAGE_COLUMNS,
+    SEARCH_COLUMNS,
+    matching_documents,
+    plain_clauses,
+    rank_hits,
+    term_clauses,
+)
+from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, new_work_folder, spread
+from siftwell.plans.geography import nearby_documents
+from siftwell.plans.query_strings import query_documents
+from siftwell.plans.similarity import similar_clauses
+from siftwell.schema import (
+    DEFAULT_TENANT,
+    ID_LOOKUPS,
+    INDEXED_OBJECTS,
+    KEY,
+    KEYWORD_NAMES,
+    OWN_DOCUMENT,
+    SAVED_SEARCHES,
+)
 from siftwell.sources.index import SearchIndex
-from siftwell.sources.json_lines import read_records
-from siftwell.sources.table_set import TableSet
-from siftwell.sources.tables import read_table
 
+_FIELD_CLAUSE = r"\A([+-]?)([\p{L}.]+):([\p{L}\p{N}]+)(\*?)\z"
 
-def _corpus_and_calls(spark: SparkSession, data_dir: str, api: str) -> tuple[Corpus, DataFrame]:
-    saved = read_table(spark, data_dir, "saved_searches").where(F.col("api") == api)
-    return Corpus(read_table(spark, data_dir, "indexed_objects")), matching.routed(saved)
 
+def word_clauses(searches: DataFrame) -> DataFrame:
+    """Plain words, or a lone star, which asks for the one field that every object has."""
+    stars = searches.where(trimmed("query_text") == "*").select(*SEARCH_COLUMNS, F.lit("id").alias("field"))
+    return plain_clauses(searches).unionByName(stars, allowMissingColumns=True)
 
-def _pages(corpus: Corpus, searches: DataFrame) -> DataFrame:
-    return page_of(find_hits(corpus, searches)).select(PAGE_COLUMNS)
 
+def find_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find any of some plain words in any text field, or the whole text in any keyword field. A star finds all."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
-def _pages_of_api(spark: SparkSession, data_dir: str, api: str) -> DataFrame:
-    corpus, saved = _corpus_and_calls(spark, data_dir, api)
-    return _pages(corpus, calls.searches_of(saved, [api]))
+    searches = with_scope_and_page(saved.where(F.col("api") == "query"))
+    matches = matching_documents(spread(objects, "docid"), word_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
 
 
-def _for_every_search(searches: DataFrame, counts: DataFrame) -> DataFrame:
-    return searches.select("search_id").join(counts, "search_id", "left").fillna(0)
+def hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each plain search its `documents`, their objects (`total`) and those found by a `child_only`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    searches = with_scope_and_page(saved.where((F.col("api") == "query") & is_plain("query_text")))
+    matches = matching_documents(spread(objects, "docid"), plain_clauses(searches), carried=[])
+    hits = matches.groupBy("search_id", "docid").agg(
+        F.count_distinct("child_pos").alias("documents"), F.min("child_pos").alias("first_document")
+    )
+    totals = hits.groupBy("search_id").agg(
+        F.sum("documents").alias("documents"),
+        F.count("*").alias("total"),
+        F.count_if(F.col("first_document") != OWN_DOCUMENT).alias("child_only"),
+    )
+    return searches.select("search_id").join(totals, "search_id", "left").fillna(0)
 
 
-def find_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain words in any text field, or the whole text in any keyword field. A lone star finds everything."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "query")
-    return _pages(corpus, calls.with_condition(saved, conditions.plain_text_or_star(F.col("query_text"))))
+def _is_field_clauses(text: str) -> Column:
+    return F.forall(F.split(trimmed(text), " +"), lambda piece: piece.rlike(_FIELD_CLAUSE))
+
+
+def signed_clauses(searches: DataFrame) -> DataFrame:
+    """All `+` clauses and no `-` clause must be met. Unsigned clauses only count when there is no `+`."""
+    pieces = F.split(trimmed("query_text"), " +")
+    required = F.size(F.filter(pieces, lambda piece: piece.startswith("+")))
+    listed = searches.where(_is_field_clauses("query_text")).select(
+        *SEARCH_COLUMNS, required.alias("required"), F.posexplode(pieces).alias("clause_no", "piece")
+    )
+    sign, field, value, star = (F.regexp_extract("piece", _FIELD_CLAUSE, group) for group in range(1, 5))
+    token = F.when(field.isin(*KEYWORD_NAMES), value).otherwise(F.lower(value))
+    return listed.where((F.col("required") == 0) | (sign != "")).select(
+        *SEARCH_COLUMNS,
+        "clause_no",
+        F.greatest("required", F.lit(1)).alias("needed"),
+        (sign == "-").alias("forbidden"),
+        field.alias("field"),
+        F.when(star == "", token).alias("equals"),
+        F.when(star == "*", token).alias("prefix"),
+    )
 
 
 def find_by_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queries made only of required, optional and forbidden clauses, such as `+type:post -tags:old*`."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "query")
-    return _pages(corpus, calls.with_condition(saved, conditions.field_clauses(F.col("query_text"))))
+    """Answer the queries made only of required, optional and forbidden clauses, such as `+type:post -tags:old*`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "query"))
+    matches = matching_documents(spread(objects, "docid"), signed_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
+
 
+def nested_clauses(searches: DataFrame) -> DataFrame:
+    """The query `field:text` for a plain text. The field binds only the first piece, and the rest is plain text."""
+    usable = searches.where(is_filled("field") & is_plain("query_text"))
+    pieces = F.split(trimmed("query_text"), " +", 2)
+    token = F.when(F.col("field").isin(*KEYWORD_NAMES), pieces[0]).otherwise(F.lower(pieces[0]))
+    bound = usable.select(*SEARCH_COLUMNS, "field", token.alias("equals"))
+    return bound.unionByName(plain_clauses(usable, F.get(pieces, 1)), allowMissingColumns=True)
 
-def find_by_query_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queries in the full syntax. A blank text finds nothing, and one that cannot be read finds everything."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "query")
-    return page_of(hits_of(query_strings.query_documents(corpus, saved))).select(PAGE_COLUMNS)
 
+def find_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find a word in one field of an object or of any of its children. Each hit has its number of `children`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
-def validate_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each saved query whether its text is `valid`, and if not, what its `problem` is."""
-    saved = read_table(spark, data_dir, "saved_searches").where("api = 'query'")
-    return query_strings.with_validity(saved.select("search_id", "query_text"), "query_text")
+    searches = with_scope_and_page(saved.where(F.col("api") == "nested"))
+    parents = spread(objects, "docid").withColumn("children", child_count())
+    matches = matching_documents(parents, nested_clauses(searches), carried=["id", "timestamp", "children"])
+    return rank_hits(matches).select(*PAGE_COLUMNS, "children")
 
 
 def find_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact terms and text-order ranges, of which one document must meet all, or any."""
-    return _pages_of_api(spark, data_dir, "terms")
+    """Find by exact terms and text-order ranges, of which one document must meet all, or any."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
+    searches = with_scope_and_page(saved.where(F.col("api") == "terms"))
+    matches = matching_documents(spread(objects, "docid"), term_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
 
-def find_term_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field holds any value of a list."""
-    return _pages_of_api(spark, data_dir, "in_list")
 
+def bounded_hit_totals(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Give each term search its `total`, and tell whether that is `over_limit`.
 
-def find_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A token of a field starts with a prefix."""
-    return _pages_of_api(spark, data_dir, "prefix")
+    Callers may only rely on totals up to the limit. As all searches share one scan, stopping early
+    would save nothing, so larger totals are exact too.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
+    searches = with_scope_and_page(saved.where(F.col("api") == "terms"))
+    matches = matching_documents(spread(objects, "docid"), term_clauses(searches), carried=[])
+    totals = matches.groupBy("search_id").agg(F.count_distinct("docid").alias("total"))
+    answered = searches.select("search_id").join(totals, "search_id", "left").fillna(0)
+    return answered.withColumn("over_limit", F.col("total") > limit)
 
-def find_by_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A token of a field fits a pattern, which may start with a wildcard."""
-    return _pages_of_api(spark, data_dir, "wildcard")
+
+def count_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each saved count with the `documents` that meet all its terms. Children count on their own."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "count")).withColumn("match_all", F.lit(True))
+    matches = matching_documents(spread(objects, "docid"), term_clauses(searches), carried=[])
+    counts = matches.distinct().groupBy("search_id").agg(F.count("*").alias("documents"))
+    return searches.select("search_id").join(counts, "search_id", "left").fillna(0)
+
+
+def list_clauses(searches: DataFrame) -> DataFrame:
+    """One clause per distinct value of a search's list, of which any will do."""
+    values = F.array_distinct(F.array_compact("value_list"))
+    return searches.select(*SEARCH_COLUMNS, "field", F.explode(values).alias("equals"))
+
+
+def find_term_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the objects whose field holds any value of a list, however long that is."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "in_list"))
+    matches = matching_documents(spread(objects, "docid"), list_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
+
+
+def tag_clauses(searches: DataFrame) -> DataFrame:
+    """One clause per distinct tag of a search's list, of which all are needed."""
+    tags = F.array_distinct(F.array_compact("value_list"))
+    return searches.select(
+        *SEARCH_COLUMNS,
+        F.lit("tags").alias("field"),
+        F.array_size(tags).alias("needed"),
+        F.posexplode(tags).alias("clause_no", "equals"),
+    )
 
 
 def find_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An object carries all tags of a list."""
-    return _pages_of_api(spark, data_dir, "tagged")
+    """Find the objects that carry all tags of a list."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
+    searches = with_scope_and_page(saved.where(F.col("api") == "tagged"))
+    matches = matching_documents(objects, tag_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
 
-def autocomplete_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag objects that complete a keyword, each with its `tag`."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "tags")
-    tag_objects = Corpus(corpus.objects.where("type = 'tag'"), carried=(*corpus.carried, "tag"))
-    return page_of(find_hits(tag_objects, calls.searches_of(saved, ["tags"]))).select(*PAGE_COLUMNS, "tag")
 
+def prefix_clauses(searches: DataFrame) -> DataFrame:
+    """The text of each search as a prefix, exactly as given. A blank one finds nothing."""
+    return searches.where(is_filled("query_text")).select(*SEARCH_COLUMNS, "field", F.col("query_text").alias("prefix"))
 
-def find_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A word in one field of an object or of any of its children. Each hit has its number of `children`."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "nested")
-    counted = Corpus(corpus.objects.withColumn("children", child_count()), carried=(*corpus.carried, "children"))
-    return page_of(find_hits(counted, calls.searches_of(saved, ["nested"]))).select(*PAGE_COLUMNS, "children")
 
+def find_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the objects in whose field a token starts with a prefix."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "prefix"))
+    matches = matching_documents(spread(objects, "docid"), prefix_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
+
+
+def wildcard_clauses(searches: DataFrame) -> DataFrame:
+    """The text of each search as a pattern. Its plain parts rule out most tokens before the regex runs."""
+    pattern = F.col("query_text")
+    is_prefix_or_infix = pattern.rlike(r"\A(?:[^*?\\]*|\*+[^*?\\]*)\*+\z")
+    return searches.where(is_filled(pattern)).select(
+        *SEARCH_COLUMNS,
+        "field",
+        wildcard_prefix(pattern).alias("prefix"),
+        wildcard_infix(pattern).alias("infix"),
+        F.when(~is_prefix_or_infix, wildcard_regex(pattern)).alias("regex"),
+    )
 
-def find_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses within a radius, or the objects that they belong to, filtered by type and text."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "nearby")
-    return page_of(hits_of(calls.nearby_documents(corpus, saved))).select(PAGE_COLUMNS)
 
+def find_by_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the objects in whose field a whole token fits a pattern, which may start with a wildcard."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
-def find_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """More like this: a field holds most of the words that characterize a sample text."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "similar")
-    return _pages(corpus, calls.similar_searches(corpus, saved))
+    searches = with_scope_and_page(saved.where(F.col("api") == "wildcard"))
+    matches = matching_documents(spread(objects, "docid"), wildcard_clauses(searches))
+    return rank_hits(matches).select(PAGE_COLUMNS)
 
 
-def find_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects that each id lookup finds, all of them, ranked newest first within the call."""
-    found = fetch_by_ids(read_table(spark, data_dir, "indexed_objects"), read_table(spark, data_dir, "id_lookups"))
-    return found.select("call_id", "id", "hit_rank", "type", "name")
+def completion_clauses(searches: DataFrame) -> DataFrame:
+    """The text of each search, followed by a star, as a pattern for the value of tag objects."""
+    as_pattern = {"scope_type": F.lit("tag"), "field": F.lit("tag"), "query_text": F.concat("query_text", F.lit("*"))}
+    return wildcard_clauses(searches.where(is_filled("query_text")).withColumns(as_pattern))
 
 
-def count_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each saved count, the `documents` that meet all its terms. Children count on their own."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "count")
-    matches = matching.matching_documents(Corpus(corpus.objects, carried=()), calls.searches_of(saved, ["count"]))
-    return _for_every_search(saved, matches.distinct().groupBy("search_id").agg(F.count("*").alias("documents")))
+def autocomplete_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete each saved keyword to its tenant's tag objects. Each hit has its `tag`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
+    searches = with_scope_and_page(saved.where(F.col("api") == "tags"))
+    tag_objects = objects.where(F.col("type") == "tag")
+    matches = matching_documents(tag_objects, completion_clauses(searches), carried=["id", "timestamp", "tag"])
+    return rank_hits(matches).select(*PAGE_COLUMNS, "tag")
 
-def hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each plain search: its matching `documents`, their objects (`total`), and those found by a `child_only`."""
-    corpus, saved = _corpus_and_calls(spark, data_dir, "query")
-    searches = calls.plain_searches(saved)
-    hits = find_hits(Corpus(corpus.objects, carried=()), searches, count_documents=True)
-    totals = hits.groupBy("search_id").agg(
-        F.sum("documents").alias("documents"),
-        F.count("*").alias("total"),
-        F.count_if(~F.col("own")).alias("child_only"),
-    )
-    return _for_every_search(searches, totals)
 
+def find_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch all objects that each distinct id lookup names, ranked newest first within the call.
 
-def bounded_hit_totals(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """For each term search, its `total` and whether that is `over_limit`.
+    Both sides grow, so this is a shuffle join, in which adaptive execution splits a much-asked id.
+    A call is ranked in one task, but has no more hits than its own row lists ids.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    lookups = spark.read.schema(ID_LOOKUPS).parquet(f"{data_dir}/id_lookups.parquet")
+
+    sought = (
+        lookups.select("call_id", tenant_of("app").alias("tenant"), "ids")
+        .dropna(subset=["tenant"])
+        .distinct()
+        .select("call_id", "tenant", F.explode(F.array_distinct("ids")).alias("id"))
+        .where(is_filled("id"))
+    )
+    rank = F.row_number().over(Window.partitionBy("call_id").orderBy(*newest_first())).cast("bigint")
+    return sought.join(objects.hint("merge"), KEY).select("call_id", "id", rank.alias("hit_rank"), "type", "name")
+
+
+# How the calls of each api become clauses. 'similar' and 'nearby' calls need the objects for that.
+CLAUSES_BY_API = {
+    "query": (word_clauses, signed_clauses),
+    "nested": (nested_clauses,),
+    "terms": (term_clauses,),
+    "count": (term_clauses,),
+    "in_list": (list_clauses,),
+    "tagged": (tag_clauses,),
+    "prefix": (prefix_clauses,),
+    "wildcard": (wildcard_clauses,),
+    "tags": (completion_clauses,),
+}
+
+
+def answer_calls(
+    calls: DataFrame,
+    objects: DataFrame,
+    postings: DataFrame | None = None,
+    points: DataFrame | None = None,
+    default_tenant: str = DEFAULT_TENANT,
+    full_syntax: bool = False,
+) -> DataFrame:
+    """Answer any mix of calls with one row each: `search_id`, `api`, `total` and the page's `ids`.
 
-    Callers may only rely on totals up to the limit. As all searches share one scan, stopping early
-    would save nothing, so larger totals are exact too.
+    A 'count' call has its count of documents as total. A call with unusable arguments finds nothing,
+    and one of an unknown api is left out. Without `full_syntax`, so is a query that is more than
+    plain words, a star or a list of field clauses.
     """
-    corpus, saved = _corpus_and_calls(spark, data_dir, "terms")
-    matches = matching.matching_documents(Corpus(corpus.objects, carried=()), calls.searches_of(saved, ["terms"]))
-    totals = _for_every_search(saved, matches.groupBy("search_id").agg(F.count_distinct("docid").alias("total")))
-    return totals.withColumn("over_limit", F.col("total") > limit)
+    ensure_checkpoint_dir(calls.sparkSession)
+    api, text = F.col("api"), F.col("query_text")
+    simple_text = ~is_filled(text) | (trimmed(text) == "*") | is_plain(text) | _is_field_clauses("query_text")
+    in_use = Observation()
+    calls = (
+        with_scope_and_page(calls.where(api.isin(*CLAUSES_BY_API, "similar", "nearby")), default_tenant)
+        .withColumns({"simple": (api != "query") | simple_text, "match_all": (api == "count") | F.col("match_all")})
+        .where(F.col("simple") | full_syntax)
+        .observe(in_use, F.collect_set("api").alias("apis"), F.bool_or(~F.col("simple")).alias("full_syntax"))
+        .checkpoint()
+    )
+
+    # One join answers all calls that come down to clauses. The other kinds run only if they occur.
+    clauses = calls.select(SEARCH_COLUMNS).limit(0)
+    for name in sorted(in_use.get["apis"]):
+        for to_clauses in CLAUSES_BY_API.get(name, ()):
+            of_api = to_clauses(calls.where((api == name) & F.col("simple")))
+            clauses = clauses.unionByName(of_api, allowMissingColumns=True)
+    if "similar" in in_use.get["apis"]:
+        of_api = similar_clauses(objects, calls.where(api == "similar"), postings)
+        clauses = clauses.unionByName(of_api, allowMissingColumns=True)
+    matches = matching_documents(objects, clauses, postings=postings)
+    if "nearby" in in_use.get["apis"]:
+        matches = matches.unionByName(nearby_documents(objects, calls.where(api == "nearby"), points))
+    if in_use.get["full_syntax"]:
+        matches = matches.unionByName(query_documents(objects, calls.where(~F.col("simple")), postings))
+
+    # Ranking merges the documents of one object, except in a count, where each stays a row of its own.
+    counts = calls.where(api == "count").select("search_id", F.lit(True).alias("counting"))
+    counted = matches.join(broadcast_if_small(counts), "search_id", "left").withColumn(
+        "counting", F.when(F.col("counting"), F.col("child_pos"))
+    )
+    on_page = F.when(F.col("hit_rank") > F.col("skip"), F.struct("hit_rank", "id"))
+    pages = (
+        rank_hits(counted, from_first=True)
+        .groupBy("search_id", "total")
+        .agg(F.sort_array(F.collect_list(on_page))["id"].alias("ids"))
+    )
+    return calls.join(pages, "search_id", "left").select(
+        "search_id",
+        "api",
+        F.coalesce("total", F.lit(0)).alias("total"),
+        F.coalesce(F.when(api != "count", F.col("ids")), F.array()).alias("ids"),
+    )
 
 
 def answer_search_file(
@@ -162,30 +357,144 @@ def answer_search_file(
     default_tenant: str = DEFAULT_TENANT,
     full_syntax: bool = False,
 ) -> DataFrame:
-    """Run JSON-lines files of mixed calls against a written index, and write the table `answers`.
+    """Run JSON-lines files of mixed calls against a written index, and write `answers` to a new folder.
 
-    Lines that are no call go to the table `damaged_calls`, and do not stop the others.
+    Lines that are no call are written next to them as `damaged_calls`, and do not stop the others.
     """
     index = SearchIndex(spark, index_path)
-    if index.tables.version == 0:
+    if index.release["number"] == 0:
         raise FileNotFoundError(f"There is no index in {index_path}")
-    lines = materialize(read_records(spark, calls_path, "saved_searches"))
-    readable = F.expr("damaged_line IS NULL AND search_id IS NOT NULL AND api IS NOT NULL")
-    answers = calls.answer_calls(index.corpus(), lines.where(readable), default_tenant, full_syntax)
-    with TableSet(spark, output_path).commit() as draft:
-        draft.replace("damaged_calls", lines.where(~readable))
-        return draft.replace("answers", answers)
+    ensure_checkpoint_dir(spark)
+    # Spark only notices damage in the columns that it reads, so the lines are read once and whole.
+    lines = (
+        spark.read.schema(f"{SAVED_SEARCHES}, damaged_line string")
+        .json(calls_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
+        .checkpoint()
+    )
+    readable = F.col("damaged_line").isNull() & F.col("search_id").isNotNull() & F.col("api").isNotNull()
+
+    answers = answer_calls(
+        lines.where(readable), index.objects(), index.postings(), index.points(), default_tenant, full_syntax
+    )
+    answers.write.parquet(f"{output_path}/answers")
+    lines.where(~readable).write.parquet(f"{output_path}/damaged_calls")
+    return spark.read.schema(answers.schema).parquet(f"{output_path}/answers")
 
 
 def run_search_file(
     spark: SparkSession, data_dir: str, index_path: str | None = None, with_postings: bool = False
 ) -> DataFrame:
-    """Run all saved calls end to end through `answer_search_file`: one row each, with `total` and `ids`.
+    """Export the saved calls as a file and run it through `answer_search_file`.
 
-    An index that has postings is searched through them. For a new index that serves only this one
-    file, writing them costs more than it saves.
+    If there is no index yet, it is first written from `indexed_objects`. For an index that serves
+    only this one file, writing postings costs more than it saves.
     """
     work = new_work_folder(spark, "search")
-    read_table(spark, data_dir, "saved_searches").write.json(f"{work}/calls")
-    index = written_index(spark, data_dir, index_path, with_postings)
-    return answer_search_file(spark, index.tables.root, f"{work}/calls", f"{work}/output")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+    saved.write.json(f"{work}/calls")
+
+    index = SearchIndex(spark, index_path or f"{work}/index", start=f"{data_dir}/indexed_objects.parquet")
+    if not index.is_written:
+        index.write(index.objects(), with_postings=with_postings)
+    return answer_search_file(spark, index.path, f"{work}/calls", f"{work}/output")
+
+
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+FIND_BY_WORDS_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (
+    SELECT search_id, docid FROM plain_matches
+    UNION ALL
+    SELECT search_id, docid FROM calls JOIN objects USING (tenant)
+    WHERE api = 'query' AND joined_pieces = '*' AND (scope_type IS NULL OR scope_type = type)
+)
+SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
+"""
+
+HIT_TOTALS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT search_id, count(docid) AS documents, count(DISTINCT docid) AS total,
+    count(DISTINCT docid) - count(*) FILTER (child_pos = -1) AS child_only
+FROM calls LEFT JOIN plain_matches USING (search_id) WHERE api = 'query' AND is_plain GROUP BY search_id
+"""
+
+FIND_BY_CLAUSES_SQL = rf"""{sql.WITH_DEFINITIONS},
+clauses AS (
+    SELECT search_id, piece, regexp_extract(piece, '^[+-]?') AS sign,
+        regexp_extract(piece, '[\p{{L}}.]+') AS token_field, rtrim(split_part(piece, ':', 2), '*') AS wanted,
+        count(*) FILTER (piece LIKE '+%') OVER (PARTITION BY search_id) AS required
+    FROM (
+        SELECT DISTINCT search_id, unnest(string_split(joined_pieces, ' ')) AS piece FROM calls
+        WHERE api = 'query' AND regexp_full_match(joined_pieces || ' ', '([+-]?[\p{{L}}.]+:[\p{{L}}\p{{N}}]+\*? )+')
+    )
+),
+hits AS (
+    SELECT search_id, docid FROM scoped_tokens JOIN clauses USING (search_id, token_field)
+    WHERE term LIKE if(is_text, lower(wanted), wanted) || if(piece LIKE '%*', '%', '')
+    GROUP BY search_id, docid, child_pos, required
+    HAVING count(DISTINCT piece) FILTER (sign = '+') = required AND NOT bool_or(sign = '-')
+)
+SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
+"""
+
+FIND_NESTED_SQL = f"""{sql.WITH_DEFINITIONS},
+bound AS (
+    SELECT search_id, split_part(joined_pieces, ' ', 1) AS head, regexp_extract(joined_pieces, ' (.*)', 1) AS rest,
+        {sql.words('rest')} AS rest_words
+    FROM calls WHERE api = 'nested' AND is_plain AND regexp_matches(field, {sql.FILLED})
+),
+hits AS (
+    SELECT search_id, docid FROM scoped_tokens JOIN bound USING (search_id)
+    WHERE (token_field = field AND term = if(is_text, lower(head), head))
+        OR (rest <> '' AND if(is_text, list_contains(rest_words, term), term = rest))
+)
+SELECT search_id, id, hit_rank, total, children FROM {sql.PAGE_OF_HITS} JOIN objects USING (docid, id)
+"""
+
+FIND_BY_TERMS_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (SELECT * FROM term_matches WHERE api = 'terms')
+SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
+"""
+
+BOUNDED_HIT_TOTALS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT search_id, count(DISTINCT docid) AS total, count(DISTINCT docid) > 100 AS over_limit
+FROM calls LEFT JOIN term_matches USING (search_id, api) WHERE api = 'terms' GROUP BY search_id
+"""
+
+COUNT_BY_TERMS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT search_id, count(docid) AS documents
+FROM calls LEFT JOIN term_matches USING (search_id, api) WHERE api = 'count' GROUP BY search_id
+"""
+
+FIND_TERM_IN_LIST_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (
+    SELECT * FROM scoped_tokens WHERE api = 'in_list' AND token_field = field AND list_contains(value_list, term)
+)
+SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
+"""
+
+FIND_TAGGED_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (
+    SELECT search_id, docid FROM calls JOIN objects USING (tenant)
+    WHERE api = 'tagged' AND (scope_type IS NULL OR scope_type = type)
+        AND list_count(value_list) > 0 AND list_has_all(filled_tags, value_list)
+)
+SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
+"""
+
+FIND_BY_PREFIX_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (
+    SELECT * FROM scoped_tokens
+    WHERE api = 'prefix' AND token_field = field
+        AND regexp_matches(query_text, {sql.FILLED}) AND starts_with(term, query_text)
+)
+SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
+"""
+
+FIND_BY_IDS_SQL = f"""{sql.WITH_DEFINITIONS},
+sought AS (
+    SELECT DISTINCT call_id, regexp_replace(coalesce(app, 'root'), {sql.OUTER_BLANKS}, '', 'g') AS tenant, unnest(ids) AS id
+    FROM id_lookups
+)
+SELECT call_id, id, row_number() OVER (PARTITION BY call_id ORDER BY recency) AS hit_rank, type, name
+FROM sought JOIN objects USING (tenant, id) WHERE tenant <> '' AND regexp_matches(id, {sql.FILLED})
+"""

@@ -1,38 +1,204 @@
-"""Jobs on tags."""
+"""Jobs on tags: counting them, completing them, narrowing searches by them and suggesting them.
 
-from pyspark.sql import DataFrame, SparkSession
+A tag is a non-blank element of an object's `tags`. Objects of type 'tag' keep a counter for one.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwell.operators import tags
-from siftwell.operators.calls import plain_searches
-from siftwell.operators.changes import INDEX, last_changes
-from siftwell.operators.matching import routed
-from siftwell.operators.scaling import materialize
-from siftwell.schema import KEY
-from siftwell.sources.tables import read_table
+from siftwell import sql
+from siftwell.functions.text import is_filled, words
+from siftwell.operators.calls import last_changes, with_scope_and_page
+from siftwell.operators.matching import matching_documents, plain_clauses
+from siftwell.operators.scaling import broadcast_if_small, checkpoint_for_join, ensure_checkpoint_dir, spread
+from siftwell.schema import INDEXED_OBJECTS, KEY, OBJECT_CHANGES, SAVED_SEARCHES, TEXT, TITLE
+
+_TAG = ["tenant", "tag"]
+
+# A word speaks for a tag if it raises the tag's share of posts by this much, and by half of that share.
+_LEAST_GAIN = 0.05
+# A word is treated as if it had this many more posts without the tag, which keeps rare words modest.
+_DOUBT = 3
 
 
 def recount_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the objects that carry each tag, and check the tag objects' counters against that."""
-    return tags.check_tag_counters(read_table(spark, data_dir, "indexed_objects"))
+    """Count the `objects` that carry each tag, and check the counter of its newest tag object against that."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    usage = (
+        objects.select("tenant", F.explode(F.array_distinct("tags")).alias("tag"))
+        .where(is_filled("tag"))
+        .groupBy(_TAG)
+        .agg(F.count("*").alias("objects"))
+    )
+    counters = (
+        objects.where((F.col("type") == "tag") & is_filled("tag"))
+        .groupBy(_TAG)
+        .agg(F.max_by("id", "docid").alias("tag_id"), F.max_by("count", "docid").alias("stored_count"))
+    )
+    paired = usage.join(counters, _TAG, "full").fillna({"objects": 0})
+    return paired.withColumn("in_sync", F.col("stored_count").eqNullSafe(F.col("objects")))
 
 
 def tag_prefix_table(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Precompute tag completion: the most used tags for every prefix that a user can type."""
-    return tags.completions(read_table(spark, data_dir, "indexed_objects"), limit)
+    """Precompute for every `prefix` that a user can type the `total` of tags and the most used `completions`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    typed = ["tenant", "prefix"]
+    prefixes = (
+        objects.where((F.col("type") == "tag") & is_filled("tag"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("tag"))))
+        .select("tenant", F.left("tag", "length").alias("prefix"), "tag", "count", "docid")
+    )
+
+    # Of a short prefix, each map task passes on only a count and its own best tags.
+    totals = prefixes.groupBy(typed).agg(F.count("*").alias("total"))
+    most_used = Window.partitionBy(typed).orderBy(F.coalesce("count", F.lit(0)).desc(), "docid")
+    completions = (
+        prefixes.withColumn("place", F.row_number().over(most_used))
+        .where(F.col("place") <= limit)
+        .groupBy(typed)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"].alias("completions"))
+    )
+    return totals.join(completions, typed)
 
 
 def search_tag_counts(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Offer for each plain saved search the tags that narrow it, with the hits that each would leave."""
-    searches = plain_searches(routed(read_table(spark, data_dir, "saved_searches")))
-    return tags.narrowing_tags(read_table(spark, data_dir, "indexed_objects"), searches, limit)
+    """Offer for each plain saved search the tags that narrow it, by `tag_rank`, with the `hits` each would leave."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "query"))
+    tagged = spread(objects, "docid").where(F.size("tags") > 0).withColumn("own_tags", F.array_distinct("tags"))
+    ranking = Window.partitionBy("search_id").orderBy(F.desc("hits"), "tag")
+    return (
+        matching_documents(tagged, plain_clauses(searches), carried=["own_tags"])
+        .select("search_id", "docid", "own_tags")
+        .distinct()
+        .select("search_id", F.explode("own_tags").alias("tag"))
+        .where(is_filled("tag"))
+        .groupBy("search_id", "tag")
+        .agg(F.count("*").alias("hits"))
+        .select("search_id", "tag", F.row_number().over(ranking).alias("tag_rank"), "hits")
+        .where(F.col("tag_rank") <= limit)
+    )
+
+
+def fit_tag_cues(posts: DataFrame) -> DataFrame:
+    """Learn from the tagged posts of all tenants which `term` speaks for which `tag`, with what `gain`.
+
+    The gain is the tag's share among the posts with the word, less its share among all posts. One
+    co-occurrence counts as chance. The least gain bounds how many tags a common word speaks for.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
+    tagged = posts.withColumn("tags", F.array_distinct(F.filter("tags", is_filled))).where(F.size("tags") > 0)
+    # Every post also has the null tag, under which its words and the post itself are counted.
+    each_tag = F.explode(F.array_append("tags", F.lit(None).cast("string"))).alias("tag")
+    per_tag = tagged.select(each_tag).groupBy("tag").count().checkpoint()
+    shares = per_tag.select("tag", (F.col("count") / per_tag.agg(F.max("count")).scalar()).alias("share"))
+
+    together = (
+        tagged.select("tags", F.explode(F.array_distinct(words(F.concat_ws(" ", TITLE, TEXT)))).alias("term"))
+        .select("term", each_tag)
+        .groupBy("term", "tag")
+        .count()
+        .where(F.col("count") > 1)
+        .checkpoint()
+    )
+    per_word = together.where(F.col("tag").isNull()).select("term", F.col("count").alias("posts"))
+    return (
+        together.join(per_word, "term")
+        .join(broadcast_if_small(shares), "tag")
+        .withColumn("gain", (F.col("count") - 1) / (F.col("posts") + _DOUBT) - F.col("share"))
+        .where(F.col("gain") >= F.greatest(F.lit(_LEAST_GAIN), F.col("share") / 2))
+        .select("term", "tag", "gain")
+    )
 
 
 def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the indexed posts which words go with which tags, and suggest a tag for each new post."""
-    objects = read_table(spark, data_dir, "indexed_objects")
-    posts = objects.where("type = 'post'")
-    last = last_changes(read_table(spark, data_dir, "object_changes"))
-    written = last.where((F.col("op") == INDEX) & (F.col("type") == "post")).select(*KEY, "properties")
-    new_posts = materialize(written.join(objects, KEY, "left_anti"))
-    return tags.suggest(new_posts, tags.fit_tag_cues(posts), tags.tag_usage(posts))
+    """Give each new post the `suggested_tag` that its words speak for most, among those of its tenant's posts.
+
+    `confidence` is that tag's part of all gains, with one unit held back for none of the tags. A post
+    whose words speak for nothing gets its tenant's most used tag with confidence 0.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    changes = spark.read.schema(OBJECT_CHANGES).parquet(f"{data_dir}/object_changes.parquet")
+    ensure_checkpoint_dir(spark)
+
+    is_post = F.col("type") == "post"
+    cues = fit_tag_cues(spread(objects, "docid").where(is_post))
+    usage = (
+        objects.where(is_post)
+        .select("tenant", F.explode(F.array_distinct("tags")).alias("tag"))
+        .where(is_filled("tag"))
+        .groupBy(_TAG)
+        .count()
+        .checkpoint()
+    )
+    most_used = usage.groupBy("tenant").agg(F.min(F.struct(-F.col("count"), "tag"))["tag"].alias("most_used"))
+
+    new_posts = (
+        last_changes(changes)
+        .where((F.col("op") == "index") & is_post)
+        .select(*KEY, F.concat_ws(" ", TITLE, TEXT).alias("text"))
+        .join(objects.select(*KEY, "docid"), KEY, "left")
+        .where(F.col("docid").isNull())
+        .checkpoint()
+    )
+    voted = (
+        new_posts.select(*KEY, F.explode(F.array_distinct(words("text"))).alias("term"))
+        .join(checkpoint_for_join(cues), "term")
+        .join(broadcast_if_small(usage), _TAG, "left_semi")
+        .groupBy(*KEY, "tag")
+        .agg(F.round(F.sum("gain"), 9).alias("gain"))
+        .groupBy(KEY)
+        .agg(
+            F.min(F.struct(-F.col("gain"), "tag"))["tag"].alias("most_voted"),
+            (F.max("gain") / (F.sum("gain") + 1)).alias("part"),
+        )
+    )
+    return (
+        new_posts.select(KEY)
+        .join(voted, KEY, "left")
+        .join(broadcast_if_small(most_used), "tenant", "left")
+        .select(
+            *KEY,
+            F.coalesce("most_voted", "most_used").alias("suggested_tag"),
+            F.when(F.col("most_used").isNotNull(), F.coalesce("part", F.lit(0.0))).alias("confidence"),
+        )
+    )
+
+
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+RECOUNT_TAGS_SQL = f"""{sql.WITH_DEFINITIONS},
+carried AS (
+    SELECT tenant, tag, count(*) AS carriers
+    FROM (SELECT DISTINCT tenant, id, unnest(filled_tags) AS tag FROM objects) GROUP BY ALL
+),
+counters AS (
+    SELECT tenant, tag, id AS tag_id, "count" AS stored_count FROM objects
+    WHERE type = 'tag' AND regexp_matches(tag, {sql.FILLED}) QUALIFY docid = max(docid) OVER (PARTITION BY tenant, tag)
+)
+SELECT tenant, tag, coalesce(carriers, 0) AS objects, tag_id, stored_count,
+    stored_count IS NOT DISTINCT FROM coalesce(carriers, 0) AS in_sync
+FROM carried FULL JOIN counters USING (tenant, tag)
+"""
+
+TAG_PREFIX_TABLE_SQL = f"""{sql.WITH_DEFINITIONS},
+prefixes AS (
+    SELECT *, left(tag, unnest(generate_series(1, length(tag)))) AS prefix
+    FROM objects WHERE type = 'tag' AND regexp_matches(tag, {sql.FILLED})
+)
+SELECT tenant, prefix, count(*) AS total, (list(tag ORDER BY coalesce("count", 0) DESC, docid))[:10] AS completions
+FROM prefixes GROUP BY tenant, prefix
+"""
+
+SEARCH_TAG_COUNTS_SQL = f"""{sql.WITH_DEFINITIONS},
+carried AS (
+    SELECT DISTINCT search_id, docid, unnest(filled_tags) AS tag FROM plain_matches JOIN objects USING (docid)
+)
+SELECT search_id, tag, (row_number() OVER (PARTITION BY search_id ORDER BY count(*) DESC, tag))::INT AS tag_rank,
+    count(*) AS hits
+FROM carried GROUP BY search_id, tag QUALIFY tag_rank <= 10
+"""

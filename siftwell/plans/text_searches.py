@@ -1,152 +1,387 @@
-"""Single searches across all tenants. Their arguments have defaults that serve as worked examples."""
+"""Single searches across all tenants, which also report what matched: tokens, positions or distances.
 
+The arguments have defaults that serve as worked examples. Splitting texts into words is the main cost,
+so where it can, a job first drops the texts that lack the letters it looks for.
+"""
+
+import re
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.evaluation import pinned
-from siftwell.functions.predicates import between, fits, has_any, matches
-from siftwell.functions.text import has_all_words, has_any_word
-from siftwell.operators import text_search
-from siftwell.operators.hierarchy import climb
-from siftwell.operators.matching import DEFAULT_PAGE_SIZE
-from siftwell.operators.ranking import leading_rows, sharded
-from siftwell.operators.scaling import spread
-from siftwell.schema import KEY, NUMBER, TEXT, TEXT_FIELDS, TITLE
-from siftwell.sources.tables import read_table
+from siftwell import sql
+from siftwell.functions.fields import child_count, has_any
+from siftwell.functions.text import (
+    MAX_EDITS,
+    edit_distance,
+    may_be_close,
+    phrase_slop,
+    phrase_starts,
+    wildcard_regex,
+    words,
+)
+from siftwell.operators.documents import documents, field_values, tokens, value_tokens
+from siftwell.operators.ranking import leading_rows
+from siftwell.operators.scaling import spread, task_count
+from siftwell.schema import (
+    CONVERSATIONS,
+    DEFAULT_PAGE_SIZE,
+    INDEXED_OBJECTS,
+    KEY,
+    PROSE_DOCUMENTS,
+    TEXT,
+    TEXT_FIELDS,
+    TITLE,
+)
+
+
+class Range(NamedTuple):
+    """A range of a field's values. None leaves that end open."""
+
+    field: str
+    low: str | int | None
+    high: str | int | None
+    with_low: bool = True
+    with_high: bool = True
+
+    def holds(self, value: Column, as_type: str) -> Column:
+        """Whether the value lies in the range, with it and the bounds compared as the given type."""
+        value, low, high = (F.lit(side).cast(as_type) for side in (value, self.low, self.high))
+        above = value >= low if self.with_low else value > low
+        below = value <= high if self.with_high else value < high
+        return (low.isNull() | above) & (high.isNull() | below)
+
+
+class _TokenSearch(NamedTuple):
+    """A test on the column `term` in one field. Every token that passes contains the text `infix`."""
+
+    field: str
+    test: Column
+    infix: str = ""
+
 
 _PHRASE = ("tamrin", "na", "koshel")
 _PATTERN_CLAUSES = ("properties.text:VELO*", "properties.title:K?sh*L", "name:K*", "tags:ke?v*")
 _REGEXES = {TEXT: "(k[ao]sh[ae]l|brund)[a-z]{0,2}", "email": "[a-m][^@]*@.*[.]test"}
-
-# Named ranges: field, lower bound, upper bound, and whether each bound is included.
 _TOKEN_RANGES = {
-    "inclusive": (TEXT, "tamren", "tamrin", True, True),
-    "exclusive": (TEXT, "velo", "velorim", False, False),
-    "open": ("name", "Z", None, True, True),
+    "inclusive": Range(TEXT, "tamren", "tamrin"),
+    "exclusive": Range(TEXT, "velo", "velorim", with_low=False, with_high=False),
+    "open": Range("name", "Z", None),
 }
 _NUMBER_RANGES = {
-    "year": ("timestamp", 1735689600000, 1767225600000, True, False),
-    "votes": ("votes", 10, 250, False, True),
+    "year": Range("timestamp", 1735689600000, 1767225600000, with_high=False),
+    "votes": Range("votes", 10, 250, with_low=False),
 }
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "indexed_objects")
-
-
 def range_as_text_and_number(
-    spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple] = _NUMBER_RANGES
+    spark: SparkSession, data_dir: str, ranges: Mapping[str, Range] = _NUMBER_RANGES
 ) -> DataFrame:
     """Test ranges on integer fields both in the text order that searches use and numerically."""
-    outcomes = []
-    for name, (field, low, high, *included) in ranges.items():
-        value = F.col(field).cast("bigint")
-        by_text = between(str(low), str(high), *included)(value.cast("string"))
-        by_number = between(low, high, *included)(value)
-        outcomes.append(
-            F.struct(
-                F.lit(name).alias("range_name"),
-                value.alias("value"),
-                by_text.alias("by_text"),
-                by_number.alias("by_number"),
-            )
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    outcomes = (
+        F.struct(
+            F.lit(name).alias("range_name"),
+            F.col(bounds.field).cast("bigint").alias("value"),
+            bounds.holds(F.col(bounds.field), "string").alias("by_text"),
+            bounds.holds(F.col(bounds.field), "bigint").alias("by_number"),
         )
-    tested = _objects(spark, data_dir).select(*KEY, F.inline(F.array(*outcomes)))
-    return tested.where("by_text OR by_number").select("range_name", *KEY, "value", "by_text", "by_number")
+        for name, bounds in ranges.items()
+    )
+    return (
+        objects.select(*KEY, F.inline(F.array(*outcomes)))
+        .where(F.col("by_text") | F.col("by_number"))
+        .select("range_name", *KEY, "value", "by_text", "by_number")
+    )
+
+
+def _passing_terms(objects: DataFrame, searches: Mapping[str, _TokenSearch]) -> DataFrame:
+    """For each named `search` and object, the distinct tokens that pass, as sorted `terms`, all in one scan."""
+    worth_splitting, passed = F.lit(False), []
+    for name, (field, test, infix) in searches.items():
+        in_field = F.col("field") == field
+        worth_splitting |= in_field & F.lower("value").contains(infix) if infix and field in TEXT_FIELDS else in_field
+        passed.append(F.when(in_field & test, name))
+    return (
+        field_values(objects, sorted({search.field for search in searches.values()}))
+        .where(worth_splitting)
+        .withColumn("term", F.explode(F.array_distinct(value_tokens())))
+        .withColumn("search", F.explode(F.array(*passed)))
+        .where(F.col("search").isNotNull())
+        .groupBy("search", *KEY, "docid")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        .drop("docid")
+    )
 
 
-def token_range_search(spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple] = _TOKEN_RANGES) -> DataFrame:
+def token_range_search(spark: SparkSession, data_dir: str, ranges: Mapping[str, Range] = _TOKEN_RANGES) -> DataFrame:
     """Find the objects with a token in each text range, with those tokens."""
-    tests = {name: (field, between(*bounds)) for name, (field, *bounds) in ranges.items()}
-    return text_search.matching_terms(_objects(spark, data_dir), tests, "range_name")
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    searches = {}
+    for name, bounds in ranges.items():
+        shared_start = commonprefix([str(bounds.low or ""), str(bounds.high or "")])
+        searches[name] = _TokenSearch(bounds.field, bounds.holds(F.col("term"), "string"), shared_start)
+    return _passing_terms(spread(objects, "docid"), searches).withColumnRenamed("search", "range_name")
 
 
 def fielded_pattern_search(spark: SparkSession, data_dir: str, clauses: Sequence[str] = _PATTERN_CLAUSES) -> DataFrame:
     """Find the objects with a token that fits each `field:pattern`. Case matters only in keyword fields."""
-    tests = {}
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    searches = {}
     for clause in clauses:
         field, pattern = clause.split(":", 1)
-        tests[clause] = field, fits(pattern.lower() if field in TEXT_FIELDS else pattern)
-    return text_search.matching_terms(_objects(spark, data_dir), tests, "clause")
+        pattern = pattern.lower() if field in TEXT_FIELDS else pattern
+        longest_stretch = max(re.split(r"(?s)\\.?|[*?]", pattern), key=len)
+        fits = F.col("term").contains(longest_stretch) & F.rlike("term", wildcard_regex(F.lit(pattern)))
+        searches[clause] = _TokenSearch(field, fits, longest_stretch)
+    return _passing_terms(spread(objects, "docid"), searches).withColumnRenamed("search", "clause")
 
 
 def regex_search(spark: SparkSession, data_dir: str, regexes: Mapping[str, str] = _REGEXES) -> DataFrame:
     """Find the objects with a token that wholly matches the regular expression given for its field."""
-    tests = {field: (field, matches(regex)) for field, regex in regexes.items()}
-    return text_search.matching_terms(_objects(spark, data_dir), tests, "field")
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    searches = {
+        field: _TokenSearch(field, F.col("term").rlike(rf"(?s)\A(?:{regex})\z")) for field, regex in regexes.items()
+    }
+    return _passing_terms(spread(objects, "docid"), searches).withColumnRenamed("search", "field")
 
 
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reviews, and posts without one tag, whose text has one of two words and lacks a third."""
+    """Find reviews, and posts without one tag, whose text has one of two words and lacks a third.
+
+    The whole condition must hold in one document. `documents` counts those of the object that do.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
     wanted_kind = has_any("name", "review") | (has_any("type", "post") & ~has_any("tags", "zubrel"))
-    condition = wanted_kind & has_any(TEXT, "velora", "brundi") & ~has_any(TEXT, "salvek")
-    return text_search.objects_where(_objects(spark, data_dir), condition).drop("docid")
+    wanted_words = has_any(TEXT, "velora", "brundi") & ~has_any(TEXT, "salvek")
+    return (
+        documents(spread(objects, "docid"))
+        .where(wanted_kind & wanted_words)
+        .groupBy(*KEY, "docid", "type")
+        .agg(F.count("*").cast("int").alias("documents"))
+        .drop("docid")
+    )
 
 
 def same_child_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the parents of a review or note that has a number and one of two words, all in the same child."""
-    condition = has_any("name", "review", "note") & F.isnotnull(f"doc.{NUMBER}") & has_any(TEXT, "tamrin", "koshel")
-    return text_search.parents_where(_objects(spark, data_dir), condition)
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    children = objects.select(
+        *KEY, "type", child_count().alias("children"), F.posexplode("nstd").alias("child_pos", "doc")
+    )
+    wanted_kind = F.col("doc.name").isin("review", "note") & F.col("doc.properties.number").isNotNull()
+    return (
+        children.where(wanted_kind & has_any(TEXT, "tamrin", "koshel"))
+        .groupBy(*KEY, "type", "children")
+        .agg(F.count("*").cast("int").alias("matching"), F.min("child_pos").alias("first_pos"))
+    )
 
 
 def phrase_search(spark: SparkSession, data_dir: str, phrase: Sequence[str] = _PHRASE) -> DataFrame:
-    """Find an exact phrase in titles and texts, with how often it occurs and where first."""
-    return text_search.phrase_occurrences(_objects(spark, data_dir), [TITLE, TEXT], phrase)
+    """Find the lower-case words of a phrase in a row in titles and texts, with how often and where first."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    texts = field_values(spread(objects, "docid"), [TITLE, TEXT])
+    for word in sorted(phrase, key=len, reverse=True):
+        texts = texts.where(F.lower("value").contains(word))
+    return (
+        texts.withColumn("start", F.explode(phrase_starts(words("value"), F.lit(list(phrase)))))
+        .groupBy(*KEY, "docid", "child_pos", "field")
+        .agg(F.count("*").cast("int").alias("occurrences"), F.min("start").alias("first_position"))
+        .drop("docid")
+    )
 
 
 def proximity_search(
     spark: SparkSession, data_dir: str, phrase: Sequence[str] = _PHRASE, max_slop: int = 4
 ) -> DataFrame:
-    """Find the objects in whose text the words of a phrase stand close together, in any order."""
-    return text_search.phrase_proximity(_objects(spark, data_dir), TEXT, phrase, max_slop)
+    """Find the objects in whose text the words of a phrase stand close together, each with its least `slop`."""
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+
+    texts = field_values(spread(objects, "docid"), [TEXT])
+    for word in sorted(phrase, key=len, reverse=True):
+        texts = texts.where(F.lower("value").contains(word))
+    slop = phrase_slop(words("value"), F.lit(list(phrase)), F.lit(max_slop))
+    return texts.groupBy(*KEY, "docid").agg(F.min(slop).alias("slop")).where(F.col("slop").isNotNull()).drop("docid")
 
 
-def fuzzy_search(spark: SparkSession, data_dir: str, words: Sequence[str] = ("velora", "tamrin")) -> DataFrame:
-    """Find the objects whose text holds each word, or a misspelling within two edits of it."""
-    return text_search.misspellings(_objects(spark, data_dir), TEXT, words)
+def fuzzy_search(spark: SparkSession, data_dir: str, query_words: Sequence[str] = ("velora", "tamrin")) -> DataFrame:
+    """Find the objects whose text holds each word, or a misspelling within two edits of it.
 
+    Each hit has the fewest `edits`, the `best_term` that takes them, and its number of such `terms`.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
 
-def search_threads(spark: SparkSession, data_dir: str, words: Sequence[str] = ("velora", "tamrin")) -> DataFrame:
-    """Count the objects with any of the words under the root of their thread. Threads with a cycle have none."""
-    objects = _objects(spark, data_dir)
-    hits = text_search.objects_where(objects, has_any(TEXT, *words)).select("docid")
-    rooted = climb(objects.withColumn("stop", F.lit(False))).join(hits, "docid")
-    threads = rooted.groupBy("top").agg(F.count("*").alias("hits"), F.max("depth").alias("max_depth"))
-    roots = objects.selectExpr("docid AS top", "tenant", "id AS root_id", "type AS root_type")
-    return roots.join(threads, "top").drop("top")
+    # An edit brings in at most one letter and loses at most one, which rules out most words cheaply.
+    term, candidates = F.col("term"), []
+    for word in query_words:
+        letters = "".join(f"\\x{{{ord(letter):x}}}" for letter in word or " ")
+        few_foreign = term.rlike(rf"\A[{letters}]*+(?:[^{letters}][{letters}]*+){{0,{MAX_EDITS}}}+\z")
+        missing = sum(((~term.contains(letter)).cast("int") for letter in sorted(set(word))), F.lit(0))
+        candidates.append(F.when(few_foreign & (missing <= MAX_EDITS) & may_be_close(term, F.lit(word)), word))
+    pairs = (
+        tokens(spread(objects, "docid"), [TEXT])
+        .withColumn("query_word", F.explode(F.array(*candidates)))
+        .where(F.col("query_word").isNotNull())
+        .select("query_word", *KEY, "docid", "term")
+        .distinct()
+        .withColumn("edits", edit_distance(term, F.col("query_word")))
+    )
+    close_term = F.when(F.col("edits").isNotNull(), F.struct("edits", "term"))
+    return (
+        pairs.groupBy("query_word", *KEY, "docid")
+        .agg(F.min(close_term).alias("best"), F.count("edits").cast("int").alias("terms"))
+        .where(F.col("terms") > 0)
+        .select("query_word", *KEY, "best.edits", F.col("best.term").alias("best_term"), "terms")
+    )
 
 
 def search_long_documents(
     spark: SparkSession,
     data_dir: str,
-    words: Sequence[str] = ("thtion", "ering", "heoron"),
+    any_of: Sequence[str] = ("thtion", "ering", "heoron"),
     lang: str = "en",
     page_no: int = 2,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """Return one page of the prose documents in a language that have any of the words, longest first."""
-    prose = spread(read_table(spark, data_dir, "documents").where(F.col("lang") == lang), "doc_id")
-    tested = prose.withColumn("is_hit", pinned(has_any_word("text", words)))
-    hits = tested.where("is_hit").select("doc_id", "source", "n_chars", F.lit(page_no * page_size).alias("depth"))
-    ranked = leading_rows(
-        sharded(hits, ["depth"], "doc_id"), ["depth"], [F.coalesce("n_chars", F.lit(0)).desc(), "doc_id"]
-    )
-    return ranked.where(F.col("hit_rank") > (page_no - 1) * page_size).select(
-        "doc_id", "hit_rank", "source", "n_chars", "total"
+    prose = spark.read.schema(PROSE_DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+
+    mentions = F.lit(False)
+    for word in any_of:
+        mentions |= F.lower("text").contains(word)
+    has_word = mentions & F.arrays_overlap(words("text"), F.lit(list(any_of)))
+    # Spark would move a plain filter ahead of the spreading, but leaves an exploded column where it is.
+    hits = (
+        spread(prose.where(F.col("lang") == lang), "doc_id")
+        .withColumn("is_hit", F.explode(F.array(has_word)))
+        .where(F.col("is_hit"))
+        .withColumns({"depth": F.lit(page_no * page_size), "shard": F.pmod(F.hash("doc_id"), F.lit(task_count(spark)))})
     )
+    ranked = leading_rows(hits, ["lang"], [F.coalesce("n_chars", F.lit(0)).desc(), "doc_id"])
+    page = ranked.where(F.col("hit_rank") > (page_no - 1) * page_size)
+    return page.select("doc_id", "hit_rank", "source", "n_chars", "total")
 
 
 def search_conversations(
-    spark: SparkSession, data_dir: str, words: Sequence[str] = ("thble", "the"), role: str = "assistant"
+    spark: SparkSession, data_dir: str, all_of: Sequence[str] = ("thble", "the"), role: str = "assistant"
 ) -> DataFrame:
     """Find the conversations in which one turn of the given role has all the words."""
-    turns = read_table(spark, data_dir, "conversations")
-    tested = turns.select("conv_id", "turn", ((F.col("role") == role) & has_all_words("text", words)).alias("matches"))
-    counted = tested.groupBy("conv_id").agg(
-        F.count("*").alias("children"),
-        F.count_if("matches").alias("matching"),
-        F.min(F.when(F.col("matches"), F.col("turn"))).alias("first_turn"),
+    turns = spark.read.schema(CONVERSATIONS).parquet(f"{data_dir}/conversations.parquet")
+
+    candidate = F.col("role") == role
+    for word in all_of:
+        candidate &= F.lower("text").contains(word)
+    matches = F.when(candidate, F.size(F.array_except(F.lit(list(all_of)), words("text"))) == 0)
+    return (
+        turns.select("conv_id", "turn", matches.alias("matches"))
+        .groupBy("conv_id")
+        .agg(
+            F.count("*").alias("children"),
+            F.count_if("matches").alias("matching"),
+            F.min(F.when(F.col("matches"), F.col("turn"))).alias("first_turn"),
+        )
+        .where(F.col("matching") > 0)
     )
-    return counted.where("matching > 0")
+
+
+# The results of these jobs as DuckDB SQL, which the tests compare them with.
+
+RANGE_AS_TEXT_AND_NUMBER_SQL = f"""{sql.WITH_DEFINITIONS},
+tested AS (
+    SELECT 'year' AS range_name, tenant, id, "timestamp" AS "value",
+        "timestamp"::TEXT >= '1735689600000' AND "timestamp"::TEXT < '1767225600000' AS by_text,
+        "timestamp" >= 1735689600000 AND "timestamp" < 1767225600000 AS by_number
+    FROM objects
+    UNION ALL
+    SELECT 'votes', tenant, id, votes, votes::TEXT > '10'
+        AND votes::TEXT <= '250', votes > 10 AND votes <= 250 FROM objects
+)
+SELECT * FROM tested WHERE by_text OR by_number
+"""
+
+TOKEN_RANGE_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT CASE
+        WHEN field = 'properties.text' AND term BETWEEN 'tamren' AND 'tamrin' THEN 'inclusive'
+        WHEN field = 'properties.text' AND term > 'velo' AND term < 'velorim' THEN 'exclusive'
+        WHEN field = 'name' AND term >= 'Z' THEN 'open'
+    END AS range_name, tenant, id, list_sort(list(DISTINCT term)) AS terms
+FROM tokens WHERE range_name IS NOT NULL GROUP BY ALL
+"""
+
+FIELDED_PATTERN_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT CASE
+        WHEN field = 'properties.text' AND term LIKE 'velo%' THEN 'properties.text:VELO*'
+        WHEN field = 'properties.title' AND term LIKE 'k_sh%l' THEN 'properties.title:K?sh*L'
+        WHEN field = 'name' AND term LIKE 'K%' THEN 'name:K*'
+        WHEN field = 'tags' AND term LIKE 'ke_v%' THEN 'tags:ke?v*'
+    END AS clause, tenant, id, list_sort(list(DISTINCT term)) AS terms
+FROM tokens WHERE clause IS NOT NULL GROUP BY ALL
+"""
+
+REGEX_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT field, tenant, id, list_sort(list(DISTINCT term)) AS terms FROM tokens
+WHERE (field = 'properties.text' AND regexp_full_match(term, '(k[ao]sh[ae]l|brund)[a-z]{{0,2}}'))
+    OR (field = 'email' AND regexp_full_match(term, '(?s)[a-m][^@]*@.*[.]test'))
+GROUP BY ALL
+"""
+
+BOOLEAN_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS},
+held AS (
+    SELECT tenant, id, type, list(field || ':' || term) AS pairs FROM tokens GROUP BY tenant, id, type, child_pos
+)
+SELECT tenant, id, type, count(*)::INT AS documents FROM held
+WHERE list_has_any(pairs, ['properties.text:velora', 'properties.text:brundi'])
+    AND NOT list_contains(pairs, 'properties.text:salvek')
+    AND (list_contains(pairs, 'name:review') OR (type = 'post' AND NOT list_contains(pairs, 'tags:zubrel')))
+GROUP BY ALL
+"""
+
+SAME_CHILD_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT tenant, id, type, children, count(*)::INT AS matching, min(child_pos) AS first_pos FROM nested
+WHERE child.name IN ('review', 'note') AND child.properties.number IS NOT NULL
+    AND list_has_any({sql.words('child.properties.text')}, ['tamrin', 'koshel'])
+GROUP BY ALL
+"""
+
+PHRASE_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS},
+starts AS (
+    SELECT tenant, id, child_pos, field, place + 1 - list_position(['tamrin', 'na', 'koshel'], term) AS phrase_start
+    FROM occurrences WHERE field IN ('properties.title', 'properties.text') AND term IN ('tamrin', 'na', 'koshel')
+    GROUP BY ALL HAVING count(*) = 3
+)
+SELECT tenant, id, child_pos, field, count(*)::INT AS occurrences, min(phrase_start)::INT AS first_position
+FROM starts GROUP BY ALL
+"""
+
+PROXIMITY_SEARCH_SQL = f"""{sql.WITH_DEFINITIONS},
+text_words AS (SELECT * FROM occurrences WHERE field = 'properties.text')
+SELECT tenant, id, min(greatest(a.place, b.place - 1, c.place - 2) - least(a.place, b.place - 1, c.place - 2)) AS slop
+FROM text_words a JOIN text_words b USING (tenant, id, child_pos) JOIN text_words c USING (tenant, id, child_pos)
+WHERE a.term = 'tamrin' AND b.term = 'na' AND c.term = 'koshel' GROUP BY tenant, id HAVING slop <= 4
+"""
+
+SEARCH_LONG_DOCUMENTS_SQL = f"""
+SELECT doc_id, row_number() OVER (ORDER BY coalesce(n_chars, 0) DESC, doc_id) AS hit_rank, source, n_chars,
+    count(*) OVER () AS total
+FROM documents WHERE lang = 'en' AND list_has_any({sql.words('text')}, ['thtion', 'ering', 'heoron'])
+QUALIFY hit_rank BETWEEN 31 AND 60
+"""
+
+SEARCH_CONVERSATIONS_SQL = f"""
+WITH tested AS (
+    SELECT *, role = 'assistant' AND list_has_all({sql.words('text')}, ['thble', 'the']) AS is_match
+    FROM conversations
+)
+SELECT conv_id, count(*) AS children, count(*) FILTER (is_match) AS matching, min(turn) FILTER (is_match) AS first_turn
+FROM tested GROUP BY conv_id HAVING matching > 0
+"""

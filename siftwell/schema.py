@@ -1,6 +1,8 @@
 """The object model: its columns, the classes of searchable fields and the input tables."""
 
 DEFAULT_TENANT = "root"
+DEFAULT_PAGE_SIZE = 30
+MAX_PAGE_NO = 1000
 
 # An id is unique only within its tenant.
 KEY = ["tenant", "id"]
@@ -57,24 +59,38 @@ INTEGER_FIELDS = ("timestamp", "updated", "votes", "count", NUMBER)
 _OBJECT = ", ".join(f"`{name}` {kind}" for name, kind in OBJECT_TYPES.items())
 _TERMS = "terms array<struct<term_key:string,text_value:string,number_value:bigint>>, match_all boolean"
 
+INDEXED_OBJECTS = f"docid bigint, tenant string, {_OBJECT}"
+STORE_OBJECTS = f"tenant string, {_OBJECT}"
+OBJECT_CHANGES = f"seq bigint, op string, app string, arrived_at timestamp_ntz, {_OBJECT}"
+JSON_UPLOADS = "upload_id bigint, app string, arrived_at timestamp_ntz, body string"
+ID_LOOKUPS = "call_id bigint, app string, called_at timestamp_ntz, ids array<string>"
+APPS = "tenant string, title string, created_at timestamp_ntz, deleted_at timestamp_ntz"
+SAVED_SEARCHES = (
+    "search_id bigint, api string, app string, type string, field string, query_text string, "
+    f"value_list array<string>, {_TERMS}, exclude_id string, lat double, lng double, radius_km int, "
+    "page_no int, page_size int"
+)
+PAGE_REQUESTS = (
+    "request_id bigint, app string, type string, sortby string, descending boolean, "
+    "page_no int, page_size int, last_key bigint"
+)
+PURGE_RULES = f"rule_id bigint, app string, {_TERMS}"
+PROSE_DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+SAMPLE_TEXTS = "item_id bigint, text string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
+
+# The input tables by name. Each is a Parquet file or folder called NAME.parquet.
 TABLE_SCHEMAS = {
-    "indexed_objects": f"docid bigint, tenant string, {_OBJECT}",
-    "store_objects": f"tenant string, {_OBJECT}",
-    "object_changes": f"seq bigint, op string, app string, arrived_at timestamp_ntz, {_OBJECT}",
-    "json_uploads": "upload_id bigint, app string, arrived_at timestamp_ntz, body string",
-    "id_lookups": "call_id bigint, app string, called_at timestamp_ntz, ids array<string>",
-    "apps": "tenant string, title string, created_at timestamp_ntz, deleted_at timestamp_ntz",
-    "saved_searches": (
-        "search_id bigint, api string, app string, type string, field string, query_text string, "
-        f"value_list array<string>, {_TERMS}, exclude_id string, lat double, lng double, radius_km int, "
-        "page_no int, page_size int"
-    ),
-    "page_requests": (
-        "request_id bigint, app string, type string, sortby string, descending boolean, "
-        "page_no int, page_size int, last_key bigint"
-    ),
-    "purge_rules": f"rule_id bigint, app string, {_TERMS}",
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "indexed_objects": INDEXED_OBJECTS,
+    "store_objects": STORE_OBJECTS,
+    "object_changes": OBJECT_CHANGES,
+    "json_uploads": JSON_UPLOADS,
+    "id_lookups": ID_LOOKUPS,
+    "apps": APPS,
+    "saved_searches": SAVED_SEARCHES,
+    "page_requests": PAGE_REQUESTS,
+    "purge_rules": PURGE_RULES,
+    "documents": PROSE_DOCUMENTS,
+    "benchmark": SAMPLE_TEXTS,
+    "conversations": CONVERSATIONS,
 }

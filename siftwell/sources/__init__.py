@@ -1 +1 @@
-"""Reading and writing: input tables, JSON-lines files and the written index."""
+"""The written index, and the reader of free-form JSON uploads."""

@@ -1,229 +1,258 @@
-"""The written search index: objects by tenant, optional postings and points, and recent changes."""
+"""The written search index: plain Parquet, one folder per tenant, switched by a small release file.
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from siftwell.operators import documents, places
-from siftwell.operators.changes import INDEX, newer_than
-from siftwell.operators.corpus import Corpus
-from siftwell.operators.joins import key_list
-from siftwell.operators.ranking import latest_rows, with_new_docids
-from siftwell.schema import ALL_FIELDS, KEY, OBJECT_COLUMNS, TABLE_SCHEMAS
-from siftwell.sources.table_set import Draft, TableSet, clustered_by_tenant
-
-OBJECTS, POSTINGS, POINTS = "objects", "postings", "points"
-# Streamed changes wait in PENDING until a rewrite folds them into OBJECTS and notes their seq in FOLDED.
-PENDING, FOLDED = "pending_changes", "folded_changes"
-# Tables with this prefix summarize the objects, and are dropped when a batch job outdates them.
-TOTALS_PREFIX = "totals/"
-
-# `seq` is that of the change that wrote the object, if one did.
-_SCHEMA = f"{TABLE_SCHEMAS['indexed_objects']}, seq bigint"
-_COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS, "seq"]
-
-
-def _covering_postings(objects: DataFrame) -> DataFrame:
-    """Postings that carry what filters and orders a hit, so a search need not read the objects."""
-    found = documents.postings(objects, ALL_FIELDS, keep=["tenant", "docid", "id", "type", "timestamp"])
-    return found.withColumn("leading", F.col("positions")[0] == 0)
+    objects/version=V/tenant=T    the objects, each with its children
+    postings/version=V/tenant=T   optional, as is points/: what a search needs, ready made
+    changes/version=V             streamed changes, which readers lay over the objects
+    _releases/N.json              which of these folders are current
 
+Nothing is overwritten or deleted. A job writes a new version and then publishes the next release, so
+readers see a write wholly or not at all, and a job that stopped early is simply run again.
+"""
 
-def _located(objects: DataFrame) -> DataFrame:
-    return places.points(objects).select(*KEY, "type", "parentid", "lat", "lng")
+import json
+import uuid
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def _write_lookup_tables(draft: Draft, objects: DataFrame) -> None:
-    draft.append(POSTINGS, clustered_by_tenant(_covering_postings(objects)), by_tenant=True, sort_by=["field", "term"])
-    draft.append(POINTS, clustered_by_tenant(_located(objects)), by_tenant=True)
-
-
-def _write_objects(draft: Draft, objects: DataFrame) -> DataFrame:
-    if "seq" not in objects.columns:
-        objects = objects.withColumn("seq", F.lit(None).cast("bigint"))
-    written = draft.append(OBJECTS, objects.select(_COLUMNS), by_tenant=True, sort_by=["docid"])
-    if draft.notes.get("with_postings"):
-        _write_lookup_tables(draft, written)
-    return written
-
-
-def _note_docids(tables: TableSet, objects: DataFrame) -> int:
-    """Raise the noted highest docid to that of the objects, and return how many they are."""
-    highest, count = objects.agg(F.max("docid"), F.count("*")).first()
-    tables.notes["top_docid"] = max(tables.notes.get("top_docid", 0), highest or 0)
-    return count
-
+from siftwell.functions.geo import with_coordinates
+from siftwell.operators.documents import field_values, postings, value_tokens
+from siftwell.operators.scaling import broadcast_if_small, task_count, total_bytes
+from siftwell.schema import INDEXED_OBJECTS, KEY, KEYWORD_FIELDS, OBJECT_COLUMNS, TEXT_FIELDS
 
-def tenant_names(rows: DataFrame) -> list[str]:
-    """The distinct tenants of some rows: one name per folder that a job is about to touch."""
-    return [row.tenant for row in rows.select("tenant").distinct().collect()]
+# `seq` is that of the change that wrote the object, if one did.
+COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS, "seq"]
+
+_SCHEMAS = {
+    "objects": f"{INDEXED_OBJECTS}, seq bigint",
+    "changes": f"{INDEXED_OBJECTS}, seq bigint, op string, logged_in string",
+    "postings": (
+        "tenant string, docid bigint, id string, type string, timestamp bigint, child_pos int, field string, "
+        "term string, frequency int, positions array<int>, `leading` boolean"
+    ),
+    "points": "tenant string, id string, type string, parentid string, lat double, lng double",
+}
+
+
+def latest_release(spark: SparkSession, root: str) -> dict:
+    """The last release that was published under a folder, or an empty one with the `number` 0."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_releases/*.json")
+    file_system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    in_order = file_system.globStatus(pattern)
+    if not in_order:
+        return {"number": 0}
+    stream = file_system.open(in_order[len(in_order) - 1].getPath())
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def publish_release(spark: SparkSession, root: str, previous: dict, **changed) -> dict:
+    """Publish and return the release that follows `previous`, with some of its entries changed.
+
+    The file appears whole, by a rename. Raises FileExistsError if another writer came first.
+    """
+    release = {**previous, **changed, "number": previous["number"] + 1}
+    draft = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_releases/.draft-{uuid.uuid4().hex}")
+    final = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_releases/{release['number']:012d}.json")
+    file_system = draft.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(release).encode())
+    finally:
+        stream.close()
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        raise FileExistsError(f"Another writer has published release {release['number']} in {root}.")
+    return release
+
+
+def _postings_of(objects: DataFrame) -> DataFrame:
+    """Postings of all fields. They carry what filters and orders a hit, so a search need not read the objects."""
+    keep = ["tenant", "docid", "id", "type", "timestamp", "child_pos", "field"]
+    of_lists = postings(field_values(objects, [*TEXT_FIELDS, "tags"]), value_tokens(), keep)
+    of_single_tokens = field_values(objects, [field for field in KEYWORD_FIELDS if field != "tags"]).select(
+        *keep, F.col("value").alias("term"), F.lit(1).alias("frequency"), F.array(F.lit(0)).alias("positions")
+    )
+    return of_lists.unionByName(of_single_tokens).withColumn("leading", F.col("positions")[0] == 0)
+
+
+def _points_of(objects: DataFrame) -> DataFrame:
+    return with_coordinates(objects).where(F.col("status") == "point").select(*KEY, "type", "parentid", "lat", "lng")
 
 
 class SearchIndex:
-    """The index in one folder. Each write is one commit, and only one writer may work at a time.
+    """The index in one folder. Only one writer may work on it at a time."""
 
-    Children are stored inside their object's row, so they are always replaced and removed with it.
-    """
+    def __init__(self, spark: SparkSession, path: str, start: str | None = None):
+        """Open the index. A new one begins with the objects of the Parquet table `start`, or else empty.
 
-    def __init__(self, spark: SparkSession, path: str):
-        """Open the index. One that was never written is empty, and comes into being with its first write."""
-        self.tables = TableSet(spark, path)
-
-    @classmethod
-    def create(cls, objects: DataFrame, path: str, with_postings: bool = False) -> "SearchIndex":
-        """Open the index. If there is none yet, first write it from objects that have their docids."""
-        index = cls(objects.sparkSession, path)
-        if index.tables.version == 0:
-            with index.tables.commit() as draft:
-                draft.notes["with_postings"] = with_postings
-                _write_objects(draft, clustered_by_tenant(objects))
-        return index
-
-    @classmethod
-    def adopt(cls, spark: SparkSession, objects_path: str, path: str) -> "SearchIndex":
-        """Open the index. If there is none yet, start it from a Parquet table of objects, read in place.
-
-        The first rewrite moves all of that table into tenant folders. The table itself is never changed.
+        That table is read in place until the first `write`, and is never changed.
         """
-        index = cls(spark, path)
-        if index.tables.version == 0:
-            with index.tables.commit() as draft:
-                draft.adopt(OBJECTS, objects_path, StructType.fromDDL(_SCHEMA))
-        return index
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        unwritten = {
+            "start": start,
+            # The version of all tenants, except those that `tenants` maps to a later one.
+            "base": None,
+            "tenants": {},
+            # The versions of the changes, and a bound on the size of the keys that are still pending.
+            "changes": [],
+            "changed_bytes": 0,
+            "with_postings": False,
+        }
+        self.release = unwritten | latest_release(spark, self.path)
+        if start and self.release["number"] == 0:
+            self.release = publish_release(spark, self.path, self.release)
+
+    @property
+    def is_written(self) -> bool:
+        """Whether the objects lie in tenant folders of this index."""
+        return self.release["base"] is not None
 
     def objects(self) -> DataFrame:
         """The current objects: `docid`, `tenant`, the object columns and `seq`."""
-        return self._with_pending(self.tables.read(OBJECTS, if_missing=_SCHEMA), lambda objects: objects)
+        return self._with_changes(self._folded_objects(), lambda objects: objects)
 
     def postings(self) -> DataFrame | None:
         """The current postings of all fields, or None if the index keeps none."""
-        return self._lookup_table(POSTINGS, _covering_postings)
+        return self._with_changes(self._current("postings"), _postings_of) if self.release["with_postings"] else None
 
     def points(self) -> DataFrame | None:
         """The current geo points, or None if the index keeps no postings and points."""
-        return self._lookup_table(POINTS, _located)
+        return self._with_changes(self._current("points"), _points_of) if self.release["with_postings"] else None
 
-    def corpus(self) -> Corpus:
-        return Corpus(self.objects(), self.postings(), self.points())
-
-    def keep_postings(self) -> None:
-        """From now on keep postings and points, so that searches no longer read the objects' texts."""
-        if not self.tables.notes.get("with_postings"):
-            with self.tables.commit() as draft:
-                draft.notes["with_postings"] = True
-                if OBJECTS in draft.names:
-                    _write_lookup_tables(draft, draft.read(OBJECTS))
+    def changes(self) -> DataFrame:
+        """The streamed changes so far. Those that were folded into the objects have at least their key and `seq`."""
+        folders = [f"{self.path}/changes/version={version}" for version in self.release["changes"]]
+        return self.spark.read.schema(_SCHEMAS["changes"]).parquet(*folders)
 
     def top_docid(self) -> int:
         """The highest docid ever given out. Numbers of removed objects are not used again."""
-        if "top_docid" not in self.tables.notes:
-            _note_docids(self.tables, self.objects())
-        return self.tables.notes["top_docid"]
-
-    def apply(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
-        """Remove the objects whose keys are in `deletes`, and put `upserts` in place under new docids.
-
-        `upserts` has one row per key. Both frames are read more than once, so costly ones should be
-        materialized. Only the tenants that they name are rewritten.
+        if "top_docid" not in self.release:
+            self.release["top_docid"] = self.objects().agg(F.max("docid")).first()[0] or 0
+        return self.release["top_docid"]
+
+    def write(
+        self, objects: DataFrame, changed: DataFrame | list[str] | None = None, with_postings: bool = False
+    ) -> None:
+        """Make `objects` the content of the index.
+
+        Once the index is written, `changed` limits the work to some tenants, given by name or as rows.
+        Only their objects are read and replaced, and all other tenants stay as they are. An index that
+        was once written `with_postings` keeps postings and points from then on.
         """
-        batches = [rows.select(KEY) for rows in (upserts, deletes) if rows is not None]
-        if not batches:
-            return
-        keys = batches[0] if len(batches) == 1 else batches[0].union(batches[1])
-        listed, is_broadcast = key_list(keys)
-        tenants = self._tenants_to_rewrite(keys)
-        kept = self._objects_of(tenants).join(listed, KEY, "left_anti")
-        # Rows that come straight from tenant folders go back into new ones without any shuffle.
-        if tenants is None or PENDING in self.tables.names or not is_broadcast:
-            kept = clustered_by_tenant(kept)
-        self._rewrite(tenants, kept, upserts)
-
-    def insert(self, objects: DataFrame) -> None:
-        """Add objects whose keys are not in the index. Unless changes are pending, nothing is rewritten."""
-        self.compact()
-        self._rewrite([], kept=None, added=objects)
-
-    def rebuild(self, source: DataFrame, tenants: Sequence[str]) -> int:
-        """Replace all that the given tenants hold by their rows of the system of record, and count those."""
-        return self._rewrite(tenants, kept=None, added=source.where(F.col("tenant").isin(list(tenants))))
-
-    def drop_tenants(self, tenants: Sequence[str]) -> None:
-        """Empty the given tenants, without rewriting any object."""
-        self._rewrite(tenants, kept=None, added=None)
-
-    def unseen(self, last_changes: DataFrame) -> DataFrame:
-        """The changes that are newer than every streamed change of the same object so far."""
-        for name in (PENDING, FOLDED):
-            if name in self.tables.names:
-                last_changes = newer_than(last_changes, self.tables.read(name))
-        return last_changes
-
-    def add_pending(self, draft: Draft, changes: DataFrame) -> None:
-        """Add `unseen` changes to a commit. The cost is that of the changes, whatever the index's size."""
-        draft.notes["top_docid"] = top = self.top_docid()
-        _note_docids(draft, draft.append(PENDING, with_new_docids(changes, top, ["seq"]).select(*_COLUMNS, "op")))
+        adds_postings = with_postings and not self.release["with_postings"]
+        with_postings = with_postings or self.release["with_postings"]
+        version = self._next_version()
+        if changed is None or adds_postings or not self.is_written:
+            current = {"start": None, "base": version, "tenants": {}}
+        else:
+            if isinstance(changed, DataFrame):
+                # One name per folder to replace. Spark lists those folders in any case.
+                changed = [row.tenant for row in changed.select("tenant").distinct().collect()]
+            objects = objects.where(F.col("tenant").isin(changed))
+            current = {"tenants": self.release["tenants"] | dict.fromkeys(changed, version)}
+
+        if "seq" not in objects.columns:
+            objects = objects.withColumn("seq", F.lit(None).cast("bigint"))
+        written = self._write_tenant_folders("objects", version, objects.select(COLUMNS), ["docid"])
+        if with_postings:
+            self._write_tenant_folders("postings", version, _postings_of(written), ["field", "term"])
+            self._write_tenant_folders("points", version, _points_of(written), ["lat"])
+        top_docid = max(self.top_docid(), written.agg(F.max("docid")).first()[0] or 0)
+        self.release = publish_release(
+            self.spark, self.path, self.release, **current, with_postings=with_postings, top_docid=top_docid
+        )
+
+    def add_changes(self, changes: DataFrame) -> None:
+        """Lay changes over the index, at a cost that does not depend on its size.
+
+        There must be one row per object, with its key, a new `docid`, the `op`, and any object columns.
+        """
+        version = self._next_version()
+        folder = f"{self.path}/changes/version={version}"
+        given = [name for name in COLUMNS if name in changes.columns]
+        changes.select(*given, "op", F.lit(version).alias("logged_in")).write.parquet(folder)
+        written = self.spark.read.schema(_SCHEMAS["changes"]).parquet(folder)
+        highest, key_bytes = written.agg(F.max("docid"), total_bytes(written.select(KEY))).first()
+        self.release = publish_release(
+            self.spark,
+            self.path,
+            self.release,
+            changes=[*self.release["changes"], version],
+            changed_bytes=self.release["changed_bytes"] + key_bytes,
+            top_docid=max(self.top_docid(), highest or 0),
+        )
 
     def compact(self, least_share: float = 0.0) -> None:
-        """Merge the pending changes, and fold them into the tenant folders once they are that share of the index.
+        """Merge the folders of changes, and fold them into the objects once they are that share of them.
 
-        What readers see stays the same.
+        What readers see stays the same. The seq of a folded change is kept, so late changes still lose.
         """
-        if PENDING not in self.tables.names:
+        if not self.release["changes"]:
             return
-        pending = self.tables.read(PENDING)
-        if pending.count() < least_share * self.tables.read(OBJECTS, if_missing=_SCHEMA).count():
-            with self.tables.commit() as draft:
-                draft.replace(PENDING, latest_rows(pending, KEY, "seq"))
+        pending = self.pending_changes()
+        merged = self.changes().groupBy(KEY).agg(F.max("seq").alias("seq"))
+        changed_bytes = self.release["changed_bytes"]
+        if pending.count() >= least_share * self._folded_objects().count():
+            self.write(self.objects(), changed=pending)
+            changed_bytes = 0
         else:
-            tenants = self._tenants_to_rewrite(pending)
-            self._rewrite(tenants, clustered_by_tenant(self._objects_of(tenants)), added=None, keep_totals=True)
-
-    def _with_pending(self, folded: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            merged = pending.unionByName(merged, allowMissingColumns=True)
+        version = self._next_version()
+        merged.sortWithinPartitions("seq").write.parquet(f"{self.path}/changes/version={version}")
+        self.release = publish_release(
+            self.spark, self.path, self.release, changes=[version], changed_bytes=changed_bytes
+        )
+
+    def pending_changes(self) -> DataFrame:
+        """Each object's newest change, if that was logged after its tenant's folder was written."""
+        by_version = {}
+        for tenant, version in self.release["tenants"].items():
+            by_version.setdefault(version, []).append(tenant)
+        own_versions = (F.when(F.col("tenant").isin(names), version) for version, names in by_version.items())
+        logged = self.changes().where(F.col("logged_in") > F.coalesce(*own_versions, F.lit(self.release["base"] or "")))
+        recency = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("logged_in")))
+        return logged.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+
+    def _next_version(self) -> str:
+        """Versions sort in the order of their releases. The random part keeps a rerun clear of a failed attempt."""
+        return f"{self.release['number'] + 1:012d}-{uuid.uuid4().hex[:12]}"
+
+    def _write_tenant_folders(self, table: str, version: str, rows: DataFrame, order: list[str]) -> DataFrame:
+        # Rebalancing gives a task few tenants to write, and splits a large tenant among many tasks.
+        grouped = rows.hint("rebalance", 4 * task_count(self.spark), "tenant").sortWithinPartitions("tenant", *order)
+        grouped.write.partitionBy("tenant").parquet(f"{self.path}/{table}/version={version}")
+        return self._read_versions(table, [version]).drop("version")
+
+    def _read_versions(self, table: str, versions: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{_SCHEMAS[table]}, version string").option("basePath", f"{self.path}/{table}")
+        rows = reader.parquet(*(f"{self.path}/{table}/version={version}" for version in versions))
+        # Spark reads the folder of the empty tenant name back as null.
+        return rows.fillna({"tenant": ""})
+
+    def _current(self, table: str) -> DataFrame:
+        """One scan of all versions in use, in which the replaced tenant folders are pruned."""
+        base, own = self.release["base"], self.release["tenants"]
+        folder = F.concat_ws("/", "version", "tenant")
+        in_own_version = folder.isin([f"{version}/{tenant}" for tenant, version in own.items()])
+        in_base = (F.col("version") == base) & ~F.col("tenant").isin(list(own))
+        return self._read_versions(table, sorted({base, *own.values()})).where(in_own_version | in_base).drop("version")
+
+    def _folded_objects(self) -> DataFrame:
+        if self.is_written:
+            return self._current("objects").select(COLUMNS)
+        if self.release["start"]:
+            return self.spark.read.schema(_SCHEMAS["objects"]).parquet(self.release["start"]).select(COLUMNS)
+        return self.spark.createDataFrame([], _SCHEMAS["objects"]).limit(0)
+
+    def _with_changes(self, folded: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of objects with pending changes by what `derive` makes of their newest version."""
-        if PENDING not in self.tables.names:
+        if not self.release["changes"]:
             return folded
-        pending = self.tables.read(PENDING)
-        newest = latest_rows(pending, KEY, "seq").where(F.col("op") == INDEX).select(_COLUMNS)
-        return derive(newest).unionByName(folded.join(pending.select(KEY), KEY, "left_anti"))
-
-    def _lookup_table(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        return self._with_pending(self.tables.read(name), derive) if name in self.tables.names else None
-
-    def _objects_of(self, tenants: list[str] | None) -> DataFrame:
-        return self.objects() if tenants is None else self.objects().where(F.col("tenant").isin(tenants))
-
-    def _tenants_to_rewrite(self, keys: DataFrame) -> list[str] | None:
-        return None if self.tables.is_adopted(OBJECTS) else tenant_names(keys)
-
-    def _rewrite(
-        self, tenants: Sequence[str] | None, kept: DataFrame | None, added: DataFrame | None, keep_totals: bool = False
-    ) -> int:
-        """Reduce the given tenants, or all for None, to the objects `kept`. Add `added` and count them."""
-        top = self.top_docid()
-        with self.tables.commit() as draft:
-            self._fold_pending(draft, tenants)
-            for name in draft.names:
-                if name in (OBJECTS, POSTINGS, POINTS):
-                    draft.clear(name, tenants)
-                elif name.startswith(TOTALS_PREFIX) and not keep_totals:
-                    draft.clear(name)
-            if added is not None:
-                numbered = clustered_by_tenant(with_new_docids(added, top, KEY))
-                merged = numbered if kept is None else kept.unionByName(numbered, allowMissingColumns=True)
-                return _note_docids(draft, _write_objects(draft, merged).where(F.col("docid") > top))
-            if kept is not None:
-                _write_objects(draft, kept)
-            return 0
-
-    def _fold_pending(self, draft: Draft, tenants: Sequence[str] | None) -> None:
-        """Retire the tenants' pending changes, but remember their seq so that late changes still lose."""
-        if PENDING not in draft.names:
-            return
-        pending = draft.read(PENDING)
-        if tenants is not None and set(tenant_names(pending)) <= set(tenants):
-            tenants = None
-        retired = pending if tenants is None else pending.where(F.col("tenant").isin(list(tenants)))
-        draft.append(FOLDED, retired.groupBy(KEY).agg(F.max("seq").alias("seq")))
-        draft.clear(PENDING, tenants)
+        pending = self.pending_changes()
+        written = pending.where(F.col("op") == "index").select(COLUMNS)
+        untouched = folded.join(broadcast_if_small(pending.select(KEY), self.release["changed_bytes"]), KEY, "left_anti")
+        return derive(written).unionByName(untouched)

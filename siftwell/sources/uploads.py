@@ -1,4 +1,4 @@
-"""Reading one free-form JSON body.
+"""Reading the free-form JSON bodies of uploads, for the batch jobs and the stream alike.
 
 This runs in Python because Spark's own JSON functions need a fixed depth or, as variants, reorder
 keys, refuse repeated ones and accept trailing garbage.
@@ -6,10 +6,30 @@ keys, refuse repeated ones and accept trailing garbage.
 
 import json
 import re
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from siftwell.operators.calls import tenant_of
+from siftwell.schema import DEFAULT_TENANT
+
+# The reader travels with each task, so this package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Objects under these top-level keys are stored but not indexed.
 IGNORED_KEYS = (
-    "settings", "datatypes", "deviceState", "deviceMetadata", "resourcePermissions", "validationConstraints"
+    "settings",
+    "datatypes",
+    "deviceState",
+    "deviceMetadata",
+    "resourcePermissions",
+    "validationConstraints",
 )
 
 _FIELDS = "array<struct<field:string,kind:string,text_value:string,number_value:double,elements:array<string>>>"
@@ -83,3 +103,21 @@ def read_body(body: str | None) -> dict:
         return {**named, "fields": _fields(content), "children": children}
     except (ValueError, RecursionError):
         return {"flaw": "malformed"}
+
+
+def parse_uploads(uploads: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """One row per distinct upload: `upload_id`, `tenant`, `body`, `flaw`, `id`, `type`, `fields`, `children`.
+
+    `flaw` is null for a sound upload, and otherwise 'no_tenant', 'malformed', 'no_id' or 'bad_nested'.
+    """
+    added = StructType.fromDDL(BODY_SCHEMA)
+    arrow_schema = to_arrow_schema(added)
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read = pa.RecordBatch.from_pylist([read_body(body) for body in batch["body"].to_pylist()], arrow_schema)
+            yield pa.RecordBatch.from_arrays(batch.columns + read.columns, batch.schema.names + arrow_schema.names)
+
+    distinct = uploads.select("upload_id", tenant_of("app", default_tenant).alias("tenant"), "body").distinct()
+    parsed = distinct.mapInArrow(parse, StructType([*distinct.schema, *added]))
+    return parsed.withColumn("flaw", F.when(F.col("tenant").isNull(), "no_tenant").otherwise(F.col("flaw")))

@@ -1,6 +1,25 @@
+"""The parts that the jobs' SQL statements share.
+
+Many job modules end with their results stated a second time, as DuckDB SQL over the input tables. The
+statements are simple enough to check by eye, and the tests compare the jobs with them on small data.
+"""
+
+FILLED = r"'[^\x00-\x20]'"
+OUTER_BLANKS = r"'\A[\x00-\x20]+|[\x00-\x20]+\z'"
+_LETTER_OR_DIGIT = r"[\p{L}\p{M}](?:[.:''’·][\p{L}\p{M}])*|\p{N}(?:[,;.'']\p{N})*"
+
+
+def words(column: str) -> str:
+    """The list of a text's words. DuckDB's `lower` lacks Unicode's rule for a final sigma, so that comes first."""
+    lowered = rf"lower(regexp_replace({column}, '(\p{{L}})Σ(\P{{L}}|\z)', '\1ς\2', 'g'))"
+    return f"regexp_extract_all({lowered}, '_*(?:{_LETTER_OR_DIGIT})(?:{_LETTER_OR_DIGIT}|_)*')"
+
+
+# Named subqueries for changes, objects, tokens, calls and matches.
+WITH_DEFINITIONS = rf"""
 WITH
 valid_changes AS (
-    SELECT DISTINCT *, regexp_replace(coalesce(app, 'root'), $OUTER_BLANKS, '', 'g') AS tenant,
+    SELECT DISTINCT *, regexp_replace(coalesce(app, 'root'), {OUTER_BLANKS}, '', 'g') AS tenant,
         coalesce(list_count(nstd), 0)::INT AS children
     FROM object_changes
     WHERE tenant <> '' AND id IS NOT NULL AND op IN ('index', 'unindex')
@@ -10,7 +29,7 @@ last_changes AS (
 ),
 objects AS (
     SELECT *, coalesce(list_count(nstd), 0)::INT AS children,
-        list_filter(tags, lambda t: regexp_matches(t, $FILLED)) AS filled_tags,
+        list_filter(tags, lambda t: regexp_matches(t, {FILLED})) AS filled_tags,
         row_number() OVER (ORDER BY coalesce("timestamp", 0) DESC, docid) AS recency
     FROM indexed_objects
 ),
@@ -25,21 +44,21 @@ nested AS (
     WHERE child IS NOT NULL
 ),
 document_fields AS (
-    SELECT docid, -1 AS child_pos, unnest(map_entries(MAP {
+    SELECT docid, -1 AS child_pos, unnest(map_entries(MAP {{
         'id': id, 'type': type, 'appid': appid, 'name': name, 'timestamp': "timestamp"::TEXT, 'updated': updated::TEXT,
         'parentid': parentid, 'creatorid': creatorid, 'votes': votes::TEXT, 'email': email, 'groups': "groups",
         'tag': tag, 'latlng': if(contains(latlng, ','), NULL, latlng), 'stored': "stored"::TEXT, 'count': "count"::TEXT,
         'address': address, 'country': country, 'properties.title': properties.title,
         'properties.text': properties.text, 'properties.number': properties.number::TEXT
-    }), recursive := true)
+    }}), recursive := true)
     FROM objects
     UNION ALL
     SELECT docid, -1, 'tags', unnest(filled_tags) FROM objects
     UNION ALL
-    SELECT docid, child_pos, unnest(map_entries(MAP {
+    SELECT docid, child_pos, unnest(map_entries(MAP {{
         'type': type, 'nstdparentid': id, 'name': child.name,
         'properties.text': child.properties.text, 'properties.number': child.properties.number::TEXT
-    }), recursive := true)
+    }}), recursive := true)
     FROM nested
 ),
 occurrences AS (
@@ -48,7 +67,7 @@ occurrences AS (
     FROM (
         SELECT docid, child_pos, "key" AS field,
             field IN ('stored', 'count', 'address', 'country') OR field LIKE 'properties.%' AS is_text,
-            if(is_text, words("value"), ["value"]) AS terms
+            if(is_text, {words('value')}, ["value"]) AS terms
         FROM document_fields WHERE "value" IS NOT NULL
     ) JOIN objects USING (docid)
 ),
@@ -57,10 +76,10 @@ tokens AS (
 ),
 calls AS (
     SELECT * EXCLUDE (type),
-        nullif(regexp_replace(coalesce(app, 'root'), $OUTER_BLANKS, '', 'g'), '') AS tenant,
-        if(regexp_matches(type, $FILLED), type, NULL) AS scope_type,
-        regexp_replace(regexp_replace(query_text, $OUTER_BLANKS, '', 'g'), ' +', ' ', 'g') AS joined_pieces,
-        regexp_full_match(joined_pieces, '[\p{L}\p{N} ]+')
+        nullif(regexp_replace(coalesce(app, 'root'), {OUTER_BLANKS}, '', 'g'), '') AS tenant,
+        if(regexp_matches(type, {FILLED}), type, NULL) AS scope_type,
+        regexp_replace(regexp_replace(query_text, {OUTER_BLANKS}, '', 'g'), ' +', ' ', 'g') AS joined_pieces,
+        regexp_full_match(joined_pieces, '[\p{{L}}\p{{N}} ]+')
             AND NOT list_has_any(string_split(joined_pieces, ' '), ['AND', 'OR', 'NOT']) AS is_plain,
         if(page_size >= 1, page_size, 30)::BIGINT AS page_length,
         if(page_no BETWEEN 1 AND 1000, page_no, 1) * page_length AS page_end
@@ -76,7 +95,7 @@ term_entries AS (
         if(sign = '', entry.term_key, regexp_replace(entry.term_key, '[<>=\s]+\z', '')) AS token_field,
         count(*) OVER (PARTITION BY search_id) AS entries
     FROM (SELECT search_id, unnest(terms) AS entry, generate_subscripts(terms, 1) AS entry_no FROM calls)
-    WHERE regexp_matches(entry.term_key, $FILLED) AND wanted IS NOT NULL
+    WHERE regexp_matches(entry.term_key, {FILLED}) AND wanted IS NOT NULL
 ),
 term_matches AS (
     SELECT search_id, api, docid, child_pos
@@ -90,9 +109,17 @@ term_matches AS (
 plain_matches AS (
     SELECT DISTINCT search_id, docid, child_pos
     FROM scoped_tokens JOIN (
-        SELECT search_id, true AS is_text, unnest(words(query_text)) AS term FROM calls
+        SELECT search_id, true AS is_text, unnest({words('query_text')}) AS term FROM calls
         UNION ALL
         SELECT search_id, false, joined_pieces FROM calls
     ) USING (search_id, is_text, term)
     WHERE api = 'query' AND is_plain
-)
+)"""
+
+# Ranks and pages what a statement calls `hits`.
+PAGE_OF_HITS = """(
+    SELECT search_id, id, row_number() OVER (PARTITION BY search_id ORDER BY recency) AS hit_rank,
+        count(*) OVER (PARTITION BY search_id) AS total, docid
+    FROM (SELECT DISTINCT search_id, docid FROM hits) JOIN objects USING (docid) JOIN calls USING (search_id)
+    QUALIFY hit_rank > page_end - page_length AND hit_rank <= page_end
+)"""

@@ -10,6 +10,7 @@ from importlib import import_module
 import pyarrow as pa
 
 import siftwell.plans
+from siftwell.streaming import feeds
 from tests.brute_force import contents, searches, writes
 
 
@@ -22,9 +23,14 @@ def _functions(modules):
     }
 
 
-JOBS = _functions(
-    import_module(f"siftwell.plans.{module.name}") for module in pkgutil.iter_modules(siftwell.plans.__path__)
-)
+_PLANS = [import_module(f"siftwell.plans.{module.name}") for module in pkgutil.iter_modules(siftwell.plans.__path__)]
+JOBS = _functions([*_PLANS, feeds])
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in [*_PLANS, feeds]
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+}
 BRUTE_FORCE = {name: function for name, function in _functions([contents, searches, writes]).items() if name in JOBS}
 
 

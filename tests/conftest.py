@@ -2,9 +2,10 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
+from siftwell.__main__ import SETTINGS
 from siftwell.schema import TABLE_SCHEMAS
-from siftwell.session import build_session
 from tests.brute_force.basics import Tables
 from tests.odd_tables import write_odd_tables, write_table
 
@@ -18,7 +19,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

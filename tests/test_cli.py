@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from siftwell import TableSet, UploadIndex
-from siftwell.cli import main
+from siftwell.__main__ import main
+from siftwell.plans.json_uploads import read_uploaded_objects
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import write_table
 
@@ -34,17 +34,18 @@ def test_rebuild_follow_export_restore_and_search(spark, make_tables, tmp_path):
 
     run("rebuild", "--source", source, "--index", index, "--app", " shop")
     run("follow", "--index", index, "--files", feed)
+    run("compact", "--index", index)
     run("export", "--index", index, "--output", export)
     run("restore", "--files", export, "--index", restored)
     run("search", "--index", restored, "--files", calls, "--output", output, "--default-tenant", "shop")
-    assert rows_of(TableSet(spark, output).read("answers")) == [(1, "query", 1, ["b"])]
-    assert TableSet(spark, output).read("damaged_calls").count() == 2
+    assert rows_of(spark.read.parquet(f"{output}/answers")) == [(1, "query", 1, ["b"])]
+    assert spark.read.parquet(f"{output}/damaged_calls").count() == 2
 
 
 def test_ingest(spark, tmp_path):
     (tmp_path / "uploads").write_text(json.dumps({"upload_id": 1, "body": '{"id":"a"}'}))
     run("ingest", "--files", tmp_path / "uploads", "--index", tmp_path / "index", "--default-tenant", "shop")
-    assert rows_of(UploadIndex(spark, tmp_path / "index").objects().select("tenant", "id")) == [("shop", "a")]
+    assert rows_of(read_uploaded_objects(spark, tmp_path / "index").select("tenant", "id")) == [("shop", "a")]
 
 
 def test_any_job_can_be_run_by_name(spark, make_tables, tmp_path):

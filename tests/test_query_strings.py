@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from siftwell.plans.json_uploads import search_json_uploads
-from siftwell.plans.saved_searches import find_by_query_string, validate_query_strings
+from siftwell.plans.query_strings import find_by_query_string, validate_query_strings
 from tests.brute_force import basics as b
 from tests.brute_force import searches
 from tests.brute_force.contents import least_slop
@@ -129,9 +129,7 @@ def test_validation_names_the_problem(spark, make_tables):
     valid = [" * ", *LEAVES, *(shape.format(*"abc") for shape in SHAPES)]
     invalid = [None, "", "*a", *INVALID, *UNSUPPORTED_REGEXES]
     rows = validate_query_strings(spark, make_tables(saved_searches=as_calls(valid + invalid)).path).collect()
-    assert {row.query_text: row.valid for row in rows} == {
-        **dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)
-    }
+    assert {row.query_text: row.valid for row in rows} == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert all(row.valid == (row.problem is None) for row in rows)
 
 

@@ -7,14 +7,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from siftwell import SearchIndex
-from siftwell.operators import listing, nearby_owners, neighbours, related, scaling
-from siftwell.operators.calls import searches_of
-from siftwell.operators.matching import matching_documents, routed
+from siftwell import Searcher, SearchIndex
+from siftwell.operators.calls import with_scope_and_page
+from siftwell.operators.matching import matching_documents
 from siftwell.operators.ranking import rank_all, sorted_slices, with_new_docids
-from siftwell.operators.scaling import BROADCAST_LIMIT_SETTING, broadcast_if_small
-from siftwell.sources.folders import new_work_folder, shared_folder
-from siftwell.sources.tables import read_table
+from siftwell.operators.scaling import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_if_small,
+    ensure_checkpoint_dir,
+    new_work_folder,
+    spread,
+)
+from siftwell.plans import geography, listings, similarity
+from siftwell.plans.saved_searches import list_clauses
+from siftwell.schema import TABLE_SCHEMAS
+from tests.brute_force.basics import Tables
 from tests.compare import JOBS, assert_matches_brute_force, rows_of, side_by_side
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -34,14 +41,17 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def test_results_are_the_same_when_every_input_counts_as_large(spark, odd, settings, monkeypatch):
-    monkeypatch.setattr(scaling, "_ROW_GROUP_BYTES", 0)
+def test_results_are_the_same_when_every_input_counts_as_large(spark, odd, settings, tmp_path):
+    for name in TABLE_SCHEMAS:
+        table = spark.read.parquet(f"{odd.path}/{name}.parquet")
+        table.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/{name}.parquet")
     names = (
         "run_search_file search_from_store list_after_key delete_descendants compact_change_feed walk_all_pages "
-        "export_sorted_listing field_kind_conflicts spelling_suggestions related_posts fit_term_weights"
+        "export_sorted_listing field_kind_conflicts spelling_suggestions related_posts fit_term_weights "
+        "repair_index stream_change_feed stream_document_frequencies stream_lookup_orphans"
     )
     with settings(NO_BROADCASTS | NO_COALESCING):
-        assert_jobs_match(spark, odd, *names.split())
+        assert_jobs_match(spark, Tables(tmp_path), *names.split())
 
 
 def test_pages_are_the_same_when_shards_are_merged_in_several_steps(spark, odd, settings):
@@ -50,7 +60,7 @@ def test_pages_are_the_same_when_shards_are_merged_in_several_steps(spark, odd,
 
 
 def test_pages_after_a_key_when_a_block_holds_many_objects(spark, odd, monkeypatch):
-    monkeypatch.setattr(listing, "_DOCID_BLOCKS", 40)
+    monkeypatch.setattr(listings, "_DOCID_BLOCKS", 40)
     assert_jobs_match(spark, odd, "list_after_key")
 
 
@@ -65,16 +75,17 @@ def test_only_an_input_with_too_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for files in {1, cores}:
         spark.range(100).repartition(files).write.parquet(f"{tmp_path}/{files} files")
-        shuffled = "Exchange" in plan_of(scaling.spread(spark.read.parquet(f"{tmp_path}/{files} files"), "id"))
+        shuffled = "Exchange" in plan_of(spread(spark.read.parquet(f"{tmp_path}/{files} files"), "id"))
         assert shuffled == (files < cores)
 
 
 def test_a_hot_group_is_ranked_in_even_slices(spark, settings):
-    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS tenant", "0 AS tie", "id")
+    number = F.col("id")
+    rows = spark.range(30_000).withColumns({"tenant": F.when(number % 3 == 0, -1).otherwise(number % 50), "tie": F.lit(0)})
     with settings(NO_COALESCING):
         slices, ranked = sorted_slices(rows, ["tenant", "tie", "id"]), rank_all(rows, ["tenant"], ["tie", "id"])
         assert max(size for _, size in rows_of(slices.groupBy("slice").count())) < 6000
-        assert ranked.where("tenant = -1 AND hit_rank = id / 3 + 1").count() == 10_000
+        assert ranked.where((F.col("tenant") == -1) & (F.col("hit_rank") == number / 3 + 1)).count() == 10_000
 
 
 def test_new_docids_do_not_depend_on_the_order_of_rows(spark):
@@ -86,7 +97,7 @@ def test_new_docids_do_not_depend_on_the_order_of_rows(spark):
 
 
 def test_a_much_asked_id_is_split_across_tasks(spark, odd, tmp_path, settings):
-    read_table(spark, odd.path, "indexed_objects").write.parquet(f"{tmp_path}/indexed_objects.parquet")
+    spark.read.parquet(f"{odd.path}/indexed_objects.parquet").write.parquet(f"{tmp_path}/indexed_objects.parquet")
     hot = odd.by_tenant["root"][-1]["id"]
     lookups = spark.range(20_000).select(F.col("id").alias("call_id"), F.lit([hot]).alias("ids"))
     lookups.write.parquet(f"{tmp_path}/id_lookups.parquet")
@@ -106,9 +117,9 @@ def test_more_required_clauses_than_a_bit_mask_holds(spark, make_tables):
 
 def test_crowds_sprawling_owners_and_shared_cells(spark, make_tables, monkeypatch, settings):
     """Most addresses lie at one point or within metres of another, and two owners have very many."""
-    for name, size in {"_SEEKERS_PER_BLOCK": 16, "_PLACES_PER_SHARD": 64, "_CROWDED_FROM": 40}.items():
-        monkeypatch.setattr(nearby_owners, name, size)
-    monkeypatch.setattr(neighbours, "_TILES_PER_SHARD", 4)
+    for name, size in {"_USERS_PER_BLOCK": 16, "_PLACES_PER_SHARD": 64, "_CROWDED_FROM": 40}.items():
+        monkeypatch.setattr(geography, name, size)
+    monkeypatch.setattr(geography, "_TILES_PER_SHARD", 4)
     chance = random.Random(7)
     objects = [
         {"id": f"{kind}{n}", "type": kind, "timestamp": chance.randrange(40)}
@@ -133,7 +144,7 @@ def test_crowds_sprawling_owners_and_shared_cells(spark, make_tables, monkeypatc
 
 def test_a_crowd_in_range_whose_newest_members_are_not(spark, make_tables, monkeypatch):
     """All posts share one small patch, but the newest stand just outside the user's radius."""
-    monkeypatch.setattr(nearby_owners, "_CROWDED_FROM", 40)
+    monkeypatch.setattr(geography, "_CROWDED_FROM", 40)
     owners = [("user", 0, -0.040), *(("post", n, 0.002 if n < 40 else 0.020) for n in range(70))]
     objects = []
     for number, (kind, timestamp, lng) in enumerate(owners):
@@ -144,7 +155,7 @@ def test_a_crowd_in_range_whose_newest_members_are_not(spark, make_tables, monke
 
 
 def test_a_large_group_of_near_copies_is_joined_as_one(spark, make_tables, monkeypatch):
-    monkeypatch.setattr(related, "_HOLDERS_PER_SHARD", 20)
+    monkeypatch.setattr(similarity, "_HOLDERS_PER_SHARD", 20)
     common = " ".join(f"w{number}" for number in range(20))
     texts = [f"{common} own{n}" for n in range(300)] + [common[:length] for length in range(2, 60, 3)]
     posts = [
@@ -152,8 +163,9 @@ def test_a_large_group_of_near_copies_is_joined_as_one(spark, make_tables, monke
         for n, x in enumerate(texts)
     ]
     tables = make_tables(indexed_objects=posts)
-    assert related.RelatedObjects.among(read_table(spark, tables.path, "indexed_objects"), "post").matches.count() < 400
     assert_jobs_match(spark, tables, "related_posts")
+    profiles = similarity._post_profiles(spark.read.parquet(f"{tables.path}/indexed_objects.parquet"))
+    assert similarity._queries_with_offers(profiles).count() < 400
 
 
 def test_a_chain_of_thousands_and_a_long_cycle(spark, make_tables):
@@ -171,12 +183,11 @@ def test_a_search_reads_only_its_tenant_field_and_terms_of_the_postings(spark, m
     call = {"search_id": 1, "api": "in_list", "app": "x", "field": "name", "value_list": ["ann", "bob"]}
     objects = [{"docid": 1, "tenant": "x", "id": "a", "name": "ann"}]
     folder = make_tables(indexed_objects=objects, saved_searches=[call]).path
-    corpus = SearchIndex.create(read_table(spark, folder, "indexed_objects"), tmp_path, with_postings=True).corpus()
-    plan = plan_of(
-        matching_documents(
-            corpus.of_tenant("x"), searches_of(routed(read_table(spark, folder, "saved_searches")), ["in_list"])
-        )
-    )
+    index = SearchIndex(spark, tmp_path, start=f"{folder}/indexed_objects.parquet")
+    index.write(index.objects(), with_postings=True)
+    searcher = Searcher(index, "x")
+    clauses = list_clauses(with_scope_and_page(spark.read.parquet(f"{folder}/saved_searches.parquet")))
+    plan = plan_of(matching_documents(searcher.objects, clauses, postings=searcher.postings))
     assert "/objects/" not in plan and re.search(r"PartitionFilters: .*tenant.* = x", plan)
     assert all(
         pushed in plan
@@ -194,11 +205,11 @@ def test_jobs_that_need_no_text_do_not_read_it(spark, odd, name):
 
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert new_work_folder(spark, "test").startswith(
-        spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+        spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     )
 
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        ensure_checkpoint_dir(cluster)

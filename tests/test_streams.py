@@ -2,47 +2,71 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from siftwell import Searcher, SearchIndex, TableSet, UploadIndex
-from siftwell.plans import streams
-from siftwell.plans.maintenance import object_summary, open_index
-from siftwell.sources.feeds import read_feed
-from siftwell.sources.folders import Folder
-from siftwell.sources.tables import read_table
-from siftwell.streaming.change_feed import TYPE_COUNTS, WORD_FREQUENCIES, apply_batch, follow_changes
-from siftwell.streaming.uploads import follow_uploads
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from siftwell import Searcher, SearchIndex
+from siftwell.functions.fields import child_count
+from siftwell.plans.json_uploads import read_quarantine, read_uploaded_objects
+from siftwell.schema import TABLE_SCHEMAS, TEXT
+from siftwell.sources import index as index_module
+from siftwell.streaming import feeds
 from tests.brute_force import writes
-from tests.compare import assert_matches_brute_force, assert_same_rows, rows_of
+from tests.compare import assert_matches_brute_force, assert_same_rows, rows_of, side_by_side
 from tests.odd_tables import write_table
 
+STREAMS = [
+    feeds.stream_change_feed,
+    feeds.stream_type_counts,
+    feeds.stream_document_frequencies,
+    feeds.stream_json_uploads,
+    feeds.stream_search_alerts,
+    feeds.stream_lookup_orphans,
+]
+
+
+def assert_all_stop(spark, tables, folder, jobs):
+    for outcome in side_by_side(lambda job: job(spark, tables.path, f"{folder}/{job.__name__}"), jobs).values():
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            outcome.result()
+
+
+def assert_all_resume(spark, tables, folder, jobs):
+    for job, outcome in side_by_side(lambda job: job(spark, tables.path, f"{folder}/{job.__name__}"), jobs).items():
+        assert_matches_brute_force(job.__name__, outcome.result(), tables)
+
+
+def test_streams_that_die_after_writing_a_batch_resume(spark, odd, tmp_path, monkeypatch):
+    """Spark does not know that the second batch got through, and repeats it."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def with_a_stop(writer, handle):
+        def handle_and_die(batch, batch_id):
+            handle(batch, batch_id)
+            if batch_id == 1:
+                raise InterruptedError("stopped by the test")
 
-@pytest.mark.parametrize(
-    "job, committed",
-    [
-        (streams.stream_change_feed, False),
-        (streams.stream_type_counts, True),
-        (streams.stream_json_uploads, True),
-        (streams.stream_search_alerts, True),
-        (streams.stream_lookup_orphans, True),
-    ],
-)
-def test_a_stream_that_dies_around_a_commit_resumes(spark, odd, tmp_path, monkeypatch, job, committed):
-    """If the commit got through, Spark does not know so, and repeats the batch."""
-    publish = Folder.publish_text
-
-    def die_at_second_commit(folder, name, text):
-        dying = int(name.removesuffix(".json")) == 2
-        if committed or not dying:
-            publish(folder, name, text)
-        if dying:
+        return for_each_batch(writer, handle_and_die)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", with_a_stop)
+        assert_all_stop(spark, odd, tmp_path, STREAMS)
+    assert_all_resume(spark, odd, tmp_path, STREAMS)
+
+
+def test_streams_that_die_between_writing_and_publishing_resume(spark, odd, tmp_path, monkeypatch):
+    publish, publishing = index_module.publish_release, STREAMS[:4]
+
+    def die_at_second_release(session, root, previous, **changed):
+        if previous["number"] == 1:
             raise InterruptedError("stopped by the test")
+        return publish(session, root, previous, **changed)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(Folder, "publish_text", die_at_second_commit)
-        job(spark, odd.path, str(tmp_path))
-    assert TableSet(spark, tmp_path).version == 1 + committed
-    assert_matches_brute_force(job.__name__, job(spark, odd.path, str(tmp_path)), odd)
-    assert TableSet(spark, tmp_path).version >= 4
+    with monkeypatch.context() as patch:
+        for module in (index_module, feeds):
+            patch.setattr(module, "publish_release", die_at_second_release)
+        assert_all_stop(spark, odd, tmp_path, publishing)
+    assert_all_resume(spark, odd, tmp_path, publishing)
 
 
 def backwards_feed(spark, folder, table, rows):
@@ -50,55 +74,65 @@ def backwards_feed(spark, folder, table, rows):
     for number, part in enumerate([rows[len(rows) // 2 :], rows[: len(rows) // 2]]):
         (folder / str(number)).mkdir(parents=True)
         write_table(folder / str(number), table, part)
-    return read_feed(spark, f"{folder}/*", table, files_per_batch=1)
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
 
 
-def test_late_changes_still_lose_after_compaction(spark, odd, tmp_path):
-    index = open_index(spark, odd.path, str(tmp_path / "index"))
-    feed = backwards_feed(spark, tmp_path / "feed", "object_changes", odd.object_changes)
-    follow_changes(feed, index, [TYPE_COUNTS, WORD_FREQUENCIES], compact_every=1).awaitTermination()
+def test_late_changes_still_lose_after_compaction(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 1)
+    index = SearchIndex(spark, tmp_path / "index", start=f"{odd.path}/indexed_objects.parquet")
+    start, feed = index.objects(), backwards_feed(spark, tmp_path / "feed", "object_changes", odd.object_changes)
+    for query in [
+        feeds.follow_changes(feed, index),
+        feeds.follow_type_counts(feed, start, f"{tmp_path}/counts"),
+        feeds.follow_word_frequencies(feed, start, f"{tmp_path}/words"),
+    ]:
+        query.awaitTermination()
 
     index = SearchIndex(spark, tmp_path / "index")
-    assert "pending_changes" not in index.tables.names
-    assert_matches_brute_force(
-        "stream_change_feed", index.objects().select("tenant", "id", "seq", *object_summary()), odd
-    )
-    assert_matches_brute_force("stream_type_counts", index.tables.read(TYPE_COUNTS.table), odd)
-    assert_matches_brute_force("stream_document_frequencies", index.tables.read(WORD_FREQUENCIES.table), odd)
-    new_docids = [docid for docid, in rows_of(index.objects().where("seq IS NOT NULL").select("docid"))]
+    assert index.pending_changes().isEmpty()
+    summary = index.objects().select("tenant", "id", "seq", "type", "name", "updated", TEXT, child_count())
+    assert_matches_brute_force("stream_change_feed", summary, odd)
+    assert_matches_brute_force("stream_type_counts", feeds.read_type_counts(spark, tmp_path / "counts"), odd)
+    assert_matches_brute_force("stream_document_frequencies", feeds.read_word_frequencies(spark, tmp_path / "words"), odd)
+    new_docids = [row.docid for row in index.objects().where(F.col("seq").isNotNull()).collect()]
     assert len(set(new_docids)) == len(new_docids) and min(new_docids) > max(o["docid"] for o in odd.indexed_objects)
 
 
-def test_late_uploads_still_lose_after_compaction_and_bad_ones_are_kept_once(spark, odd, tmp_path):
-    index = UploadIndex(spark, tmp_path / "index")
+@pytest.mark.parametrize("fold_from_share", [0.0, 100.0])
+def test_late_uploads_still_lose_and_bad_ones_are_kept_once(spark, odd, tmp_path, monkeypatch, fold_from_share):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(feeds, "FOLD_FROM_SHARE", fold_from_share)
+    index_path = f"{tmp_path}/index"
     feed = backwards_feed(spark, tmp_path / "feed", "json_uploads", odd.json_uploads)
-    follow_uploads(feed, index, compact_every=1).awaitTermination()
-    assert_same_rows(
-        rows_of(index.objects().select("tenant", "id", "upload_id")),
-        [row[:3] for row in writes.stream_json_uploads(odd)],
-    )
+    feeds.follow_uploads(feed, index_path).awaitTermination()
+
+    versions = read_uploaded_objects(spark, index_path).select("tenant", "id", "upload_id")
+    assert_same_rows(rows_of(versions), [row[:3] for row in writes.stream_json_uploads(odd)])
     unsound = [(upload["upload_id"], upload["flaw"]) for upload in writes.uploads(odd) if upload["flaw"]]
-    assert_same_rows(rows_of(index.quarantine().select("upload_id", "reason")), unsound)
+    assert_same_rows(rows_of(read_quarantine(spark, index_path).select("upload_id", "reason")), unsound)
 
 
 def test_searches_and_batch_jobs_see_pending_changes(spark, make_tables, tmp_path):
-    objects = [
-        {"docid": n, "tenant": tenant, "id": name, "type": "old"}
-        for n, (tenant, name) in enumerate(["xa", "xb", "xc", "ya"])
-    ]
+    keys = ["xa", "xb", "xc", "ya"]
+    objects = [{"docid": n, "tenant": tenant, "id": name, "type": "old"} for n, (tenant, name) in enumerate(keys)]
     changes = [
         {"seq": 1, "op": "index", "app": "x", "id": "a", "type": "new"},
         {"seq": 2, "op": "unindex", "app": "x", "id": "b"},
         {"seq": 3, "op": "index", "app": "y", "id": "z", "type": "new"},
     ]
-    folder = make_tables(indexed_objects=objects, object_changes=changes).path
-    index = SearchIndex.create(read_table(spark, folder, "indexed_objects"), tmp_path, with_postings=True)
-    apply_batch(index, read_table(spark, folder, "object_changes"), [TYPE_COUNTS])
+    start = spark.read.parquet(f"{make_tables(indexed_objects=objects).path}/indexed_objects.parquet")
+    index = SearchIndex(spark, tmp_path / "index")
+    index.write(start, with_postings=True)
+    feed = backwards_feed(spark, tmp_path / "feed", "object_changes", changes)
+    feeds.follow_changes(feed, index).awaitTermination()
     index.compact(least_share=1.0)
-    assert "pending_changes" in index.tables.names
+    assert index.pending_changes().count() == 3
     for kind, name in {"old": "c", "new": "a"}.items():
-        assert rows_of(Searcher(index.corpus(), "x").find_terms(None, {"type": kind}).objects.select("id")) == [(name,)]
-
-    index.drop_tenants(["y"])
-    apply_batch(index, read_table(spark, folder, "object_changes"), [TYPE_COUNTS])
-    assert_same_rows(rows_of(TYPE_COUNTS.read(index)), [("x", "old", 1, 1), ("x", "new", 1, 1)])
+        assert rows_of(Searcher(index, "x").find_terms(None, {"type": kind}).objects.select("id")) == [(name,)]
+
+    # Copies of old changes do not bring an emptied tenant back.
+    index.write(index.objects().limit(0), changed=["y"])
+    (tmp_path / "feed" / "copies").mkdir()
+    write_table(tmp_path / "feed" / "copies", "object_changes", changes)
+    feeds.follow_changes(feed, index).awaitTermination()
+    assert_same_rows(rows_of(index.objects().select("tenant", "id", "type")), [("x", "c", "old"), ("x", "a", "new")])

@@ -1,4 +1,4 @@
-"""What the jobs leave on disk: commits, tenant folders, reruns and failures."""
+"""What the jobs leave on disk: releases, tenant folders, reruns and failures."""
 
 import json
 from pathlib import Path
@@ -7,12 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from siftwell import SearchIndex, TableSet, UploadIndex, Writer
-from siftwell.operators.documents import tokens
-from siftwell.plans import change_batches, listings, maintenance, reconciliation, saved_searches
-from siftwell.sources.json_lines import read_exported_objects
-from siftwell.sources.tables import read_table
-from siftwell.sources.text_postings import TextPostings
+from siftwell import SearchIndex, Writer
+from siftwell.operators.documents import field_values, tokens
+from siftwell.plans import change_batches, json_uploads, listings, maintenance, reconciliation, saved_searches, threads
+from siftwell.schema import INDEXED_OBJECTS
 from tests.brute_force import basics as b
 from tests.brute_force import searches, writes
 from tests.compare import assert_matches_brute_force, assert_same_rows, rows_of
@@ -22,35 +20,33 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
-def test_a_failed_commit_is_invisible_and_a_second_writer_is_refused(spark, tmp_path):
-    tables, rival = TableSet(spark, tmp_path), TableSet(spark, tmp_path)
-    with tables.commit() as draft:
-        draft.append("numbers", spark.range(3))
-    with pytest.raises(InterruptedError), tables.commit() as draft:
-        draft.replace("numbers", spark.range(9))
-        raise InterruptedError
-    with pytest.raises(FileExistsError), rival.commit() as draft:
-        draft.append("numbers", spark.range(5))
-    assert tables.read("numbers").count() == TableSet(spark, tmp_path).read("numbers").count() == 3
+def test_a_failed_write_is_invisible_and_a_second_writer_is_refused(spark, tmp_path):
+    objects = spark.createDataFrame([{"docid": n, "tenant": "t", "id": str(n)} for n in range(3)], INDEXED_OBJECTS)
+    index, rival = SearchIndex(spark, tmp_path), SearchIndex(spark, tmp_path)
+    index.write(objects)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        index.write(objects.withColumn("name", F.raise_error("id").cast("string")))
+    with pytest.raises(FileExistsError):
+        rival.write(objects.limit(1))
+    assert index.objects().count() == SearchIndex(spark, tmp_path).objects().count() == 3
 
 
-def test_only_the_folders_of_current_rows_stay_listed(spark, tmp_path):
-    tables = TableSet(spark, tmp_path)
-    for number, tenants in enumerate([["a/b%", "", "c"], ["a/b%", ""], ["a/b%"], ["a/b%"]]):
-        with tables.commit() as draft:
-            draft.clear("rows", tenants)
-            rows = spark.range(number, number + 1).withColumn("tenant", F.explode(F.lit(tenants)))
-            draft.append("rows", rows, by_tenant=True)
-    assert_same_rows(rows_of(tables.read("rows")), [(0, "c"), (1, ""), (3, "a/b%")])
-    assert [pq.read_table(folder)["id"].to_pylist() for folder in tables.folders("rows")] == [[0], [1], [3]]
+def test_each_tenant_is_read_from_its_latest_folder_whatever_its_name(spark, tmp_path):
+    for number, tenants in enumerate([["a/b%", "", "007"], ["a/b%", ""], ["a/b%"], ["a/b%"]]):
+        objects = spark.createDataFrame([{"docid": number, "tenant": tenant} for tenant in tenants], INDEXED_OBJECTS)
+        SearchIndex(spark, tmp_path).write(objects, changed=tenants)
+    current = SearchIndex(spark, tmp_path).objects()
+    assert_same_rows(rows_of(current.select("docid", "tenant")), [(0, "007"), (1, ""), (3, "a/b%")])
+    assert len({Path(file).parents[1] for file in current.inputFiles()}) == 3
 
 
 def test_a_rerun_completes_a_stopped_rebuild_and_nothing_earlier_survives(spark, odd, tmp_path):
     index = SearchIndex(spark, tmp_path)
     Writer(index, "idle").put([{"id": "left over", "latlng": "1,2"}])
-    broken = read_table(spark, odd.path, "store_objects").withColumn("name", F.raise_error("id").cast("string"))
+    store = spark.read.parquet(f"{odd.path}/store_objects.parquet")
+    broken = store.withColumn("name", F.raise_error("id").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        index.rebuild(broken, ["idle", "lumovek"])
+        maintenance.rebuild_tenant(index, broken, "lumovek")
     assert SearchIndex(spark, tmp_path).objects().count() == 1
 
     assert_matches_brute_force("rebuild_index", maintenance.rebuild_index(spark, odd.path, str(tmp_path)), odd)
@@ -59,7 +55,7 @@ def test_a_rerun_completes_a_stopped_rebuild_and_nothing_earlier_survives(spark,
 
 
 def test_rebuilding_one_tenant_writes_only_its_folder(spark, odd, tmp_path, caplog):
-    maintenance.written_index(spark, odd.path, str(tmp_path))
+    SearchIndex(spark, tmp_path).write(spark.read.parquet(f"{odd.path}/indexed_objects.parquet"))
     before = files_in(tmp_path)
     with caplog.at_level("INFO", "siftwell"):
         for _ in range(2):
@@ -73,13 +69,28 @@ def test_rebuilding_one_tenant_writes_only_its_folder(spark, odd, tmp_path, capl
         maintenance.rebuild_one_tenant(spark, odd.path, app=" ")
 
 
+def test_dropping_deleted_apps_writes_no_object_and_can_be_repeated(spark, odd, tmp_path):
+    SearchIndex(spark, tmp_path).write(spark.read.parquet(f"{odd.path}/indexed_objects.parquet"))
+    before = files_in(tmp_path)
+    first, second = (maintenance.drop_deleted_apps(spark, odd.path, str(tmp_path)) for _ in range(2))
+    assert_matches_brute_force("drop_deleted_apps", first, odd)
+    assert_same_rows(rows_of(second.drop("objects_before")), rows_of(first.drop("objects_before")))
+    assert files_in(tmp_path) == before
+
+
 @pytest.mark.parametrize("job", [maintenance.upsert_objects, maintenance.delete_objects])
 def test_applying_a_batch_twice_gives_the_same_index(spark, odd, tmp_path, job):
     sources = files_in(odd.path)
     job(spark, odd.path, str(tmp_path))
     assert_matches_brute_force(job.__name__, job(spark, odd.path, str(tmp_path)), odd)
     assert files_in(odd.path) == sources
-    assert not TableSet(spark, tmp_path).is_adopted("objects")
+    assert SearchIndex(spark, tmp_path).is_written
+
+
+def test_a_docid_never_changes_once_it_is_written(spark, odd, tmp_path):
+    first, second = (rows_of(maintenance.assign_docids(spark, odd.path, str(tmp_path))) for _ in range(2))
+    assert any(is_new for *_, is_new in first)
+    assert_same_rows(second, [(*numbered, False) for *numbered, _ in first])
 
 
 def test_a_second_repair_keeps_everything(spark, odd, tmp_path):
@@ -90,15 +101,15 @@ def test_a_second_repair_keeps_everything(spark, odd, tmp_path):
 def test_orphans_are_reported_first_and_removed_once(spark, odd, tmp_path):
     index, report = str(tmp_path / "index"), str(tmp_path / "report")
     reconciliation.remove_orphans(spark, odd.path, index, report, report_only=True)
-    assert_matches_brute_force("remove_orphans", TableSet(spark, report).read("orphans"), odd)
+    assert_matches_brute_force("remove_orphans", spark.read.parquet(report), odd)
     assert SearchIndex(spark, index).objects().count() == len(odd.index)
-    reconciliation.remove_orphans(spark, odd.path, index, report)
+    reconciliation.remove_orphans(spark, odd.path, index)
     left = [row for row in writes.remove_orphans(odd) if not row[-1]]
-    assert_same_rows(rows_of(reconciliation.remove_orphans(spark, odd.path, index, report)), left)
+    assert_same_rows(rows_of(reconciliation.remove_orphans(spark, odd.path, index)), left)
 
 
 @pytest.mark.parametrize(
-    "job", [maintenance.delete_by_terms, maintenance.erase_user_content, maintenance.delete_descendants]
+    "job", [maintenance.delete_by_terms, maintenance.erase_user_content, threads.delete_descendants]
 )
 def test_the_written_index_lacks_exactly_what_was_reported_as_removed(spark, odd, tmp_path, job):
     report = job(spark, odd.path, str(tmp_path)).collect()
@@ -109,7 +120,7 @@ def test_the_written_index_lacks_exactly_what_was_reported_as_removed(spark, odd
 def test_the_docid_of_a_removed_object_is_not_used_again(spark, tmp_path):
     Writer(SearchIndex(spark, tmp_path)).put([{"id": "a"}])
     first = SearchIndex(spark, tmp_path).objects().first().docid
-    SearchIndex(spark, tmp_path).drop_tenants(["root"])
+    SearchIndex(spark, tmp_path).write(spark.createDataFrame([], INDEXED_OBJECTS))
     Writer(SearchIndex(spark, tmp_path)).put([{"id": "a"}])
     assert SearchIndex(spark, tmp_path).objects().first().docid > first
 
@@ -119,35 +130,34 @@ def test_searching_written_postings_gives_the_same_answers_and_they_follow_chang
         "run_search_file", saved_searches.run_search_file(spark, odd.path, str(tmp_path), with_postings=True), odd
     )
     maintenance.upsert_objects(spark, odd.path, str(tmp_path))
-    index, columns = SearchIndex(spark, tmp_path), [
-        "tenant", "docid", "id", "type", "child_pos", "field", "term", "leading"
-    ]
+    index = SearchIndex(spark, tmp_path)
+    columns = ["tenant", "docid", "id", "type", "child_pos", "field", "term", "leading"]
     assert_same_rows(rows_of(index.postings().select(columns)), rows_of(tokens(index.objects()).select(columns)))
 
 
 def test_merged_differences_give_the_postings_of_the_new_state(spark, odd, tmp_path):
     change_batches.update_postings(spark, odd.path, str(tmp_path))
     expected = [(*posting, places) for posting, places in writes.keyed_postings(odd.changed_index).items()]
-    assert_same_rows(rows_of(TextPostings(spark, tmp_path).read()), expected)
+    assert_same_rows(rows_of(change_batches.read_postings(spark, tmp_path)), expected)
     change_batches.update_postings(spark, odd.path, str(tmp_path))
-    TextPostings(spark, tmp_path).compact()
-    assert_same_rows(rows_of(TableSet(spark, tmp_path).read("postings")), expected)
+    change_batches.compact_postings(spark, tmp_path)
+    assert_same_rows(rows_of(change_batches.read_postings(spark, tmp_path)), expected)
 
 
 def test_compacted_feed_holds_whole_objects(spark, odd, tmp_path):
-    change_batches.compact_change_feed(spark, odd.path, str(tmp_path))
+    change_batches.compact_change_feed(spark, odd.path, f"{tmp_path}/last")
     columns = ["tenant", "seq", "op", *writes.COLUMNS]
     expected = [tuple(change[column] for column in columns) for change in odd.last_changes.values()]
-    assert_same_rows(rows_of(TableSet(spark, tmp_path).read("last_changes").select(columns)), expected)
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/last").select(columns)), expected)
 
 
 def test_orphans_met_by_searches_are_reported_per_tenant(spark, odd, tmp_path):
-    reconciliation.search_from_store(spark, odd.path, str(tmp_path))
+    reconciliation.search_from_store(spark, odd.path, f"{tmp_path}/met")
     tenants = {call["search_id"]: b.tenant(call["app"]) for call in odd.saved_searches}
     met = b.grouped((row for row in searches.search_from_store(odd) if row[3] == "orphan"), lambda row: tenants[row[0]])
     expected = [(tenant, len({row[1] for row in rows}), len(rows)) for tenant, rows in met.items()]
     assert expected
-    assert_same_rows(rows_of(TableSet(spark, tmp_path).read("orphans_met")), expected)
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/met")), expected)
 
 
 def test_listing_files_are_in_rank_order(spark, odd, tmp_path, settings):
@@ -159,9 +169,12 @@ def test_listing_files_are_in_rank_order(spark, odd, tmp_path, settings):
 
 
 def test_blank_lines_in_an_export_give_no_object(spark, tmp_path):
-    (tmp_path / "tenant=t").mkdir()
-    (tmp_path / "tenant=t" / "part.json").write_text('\n{"docid":1,"id":"a"}\n  \n\n{"docid":2,"id":"b"}\n')
-    assert rows_of(read_exported_objects(spark, str(tmp_path)).select("tenant", "id")) == [("t", "a"), ("t", "b")]
+    folder = tmp_path / "export" / "tenant=t"
+    folder.mkdir(parents=True)
+    (folder / "part.json").write_text('\n{"docid":1,"id":"a"}\n  \n\n{"docid":2,"id":"b"}\n')
+    index = SearchIndex(spark, tmp_path / "index")
+    maintenance.restore_index(index, f"{tmp_path}/export")
+    assert rows_of(index.objects().select("tenant", "id")) == [("t", "a"), ("t", "b")]
 
 
 def test_loading_files_quarantines_bad_uploads_and_can_be_repeated(spark, tmp_path):
@@ -170,12 +183,14 @@ def test_loading_files_quarantines_bad_uploads_and_can_be_repeated(spark, tmp_pa
     bodies = ['{"id":"a","n":1}', sound, '{"id":"b","n":"1"}', '{"id":']
     lines = [json.dumps({"upload_id": n, "body": body}) for n, body in enumerate(bodies)]
     (tmp_path / "uploads.json").write_text("\n".join([*lines, lines[1], "", "not a record"]))
+    index_path = f"{tmp_path}/index"
     for _ in range(2):
-        UploadIndex(spark, tmp_path / "index").load_files(str(tmp_path / "uploads.json"))
-    index = UploadIndex(spark, tmp_path / "index")
-    assert rows_of(index.objects().select("tenant", "id", "source")) == [("root", "a", sound)]
-    assert rows_of(index.children().drop("fields")) == [("root", "a", 1, "t", '{"x":{"y":true}}')]
-    fields = [(-1, "id", "a"), (-1, "type", "t"), (-1, "n", "2"), (1, "x.y", "true")]
-    assert_same_rows(rows_of(index.fields().select("child_pos", "field", "text_value")), fields)
+        json_uploads.load_upload_files(spark, f"{tmp_path}/uploads.json", index_path)
+    objects = json_uploads.read_uploaded_objects(spark, index_path)
+    assert rows_of(objects.select("tenant", "id", "source")) == [("root", "a", sound)]
+    assert objects.select("children.source").first()[0] == [None, '{"x":{"y":true}}']
+    own = [(-1, "id", "a"), (-1, "type", "t"), (-1, "n", "2")]
+    nested = [(1, "x.y", "true"), (1, "type", "t"), (1, "nstdparentid", "a")]
+    assert_same_rows(rows_of(field_values(objects, []).select("child_pos", "field", "value")), own + nested)
     rejected = [(bodies[2], "conflict"), (bodies[3], "malformed"), ("not a record", "damaged_line")]
-    assert_same_rows(rows_of(index.quarantine().select("body", "reason")), rejected)
+    assert_same_rows(rows_of(json_uploads.read_quarantine(spark, index_path).select("body", "reason")), rejected)
