@@ -43,7 +43,7 @@ from siftwell.schema import (
     SAVED_SEARCHES,
     STORE_OBJECTS,
 )
-from siftwell.sources.index import SearchIndex
+from siftwell.sources.index import COMPACT_EVERY, FOLD_FROM_SHARE, SearchIndex
 
 Terms = Mapping[str, str | int | bool | None]
 
@@ -242,7 +242,7 @@ class Searcher:
 class Writer:
     """Changes one app's part of a written index. Each call is published at once; under a blank app it does nothing.
 
-    A call is laid over the index as changes, and rewrites nothing. `SearchIndex.compact` folds them in.
+    A call is laid over the index as changes, which are folded in from time to time.
     """
 
     def __init__(self, index: SearchIndex, app: str | None = None, default_tenant: str = DEFAULT_TENANT):
@@ -268,3 +268,5 @@ class Writer:
     def _change(self, op: str, objects: DataFrame) -> None:
         if self.tenant:
             self.index.add_changes(with_new_docids(objects.withColumn("op", F.lit(op)), self.index.top_docid(), KEY))
+        if len(self.index.release["changes"]) >= COMPACT_EVERY:
+            self.index.compact(FOLD_FROM_SHARE)

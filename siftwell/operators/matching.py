@@ -18,21 +18,22 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import newest_first
 from siftwell.functions.text import is_filled, is_plain, may_be_close, trimmed, words
-from siftwell.operators.documents import tokens
+from siftwell.operators.documents import field_values, value_tokens
 from siftwell.operators.ranking import leading_rows
 from siftwell.operators.scaling import (
     broadcast_if_small,
+    checkpoint_for_join,
     ensure_checkpoint_dir,
     fits_broadcast,
     task_count,
     total_bytes,
 )
-from siftwell.schema import ALL_FIELDS, KEYWORD_NAMES
+from siftwell.schema import ALL_FIELDS, KEYWORD_FIELDS, KEYWORD_NAMES, TEXT_FIELDS
 
 SEARCH_COLUMNS = ["search_id", "tenant", "scope_type", "skip", "depth"]
 PAGE_COLUMNS = ["search_id", "id", "hit_rank", "total"]
 
-_TOKEN_TESTS = ("equals", "prefix", "at_least", "below", "infix", "regex", "resembles")
+_OPEN_TESTS = ("prefix", "at_least", "below", "infix", "regex", "resembles")
 _DEFAULTS = {"clause_no": 0, "needed": 1, "forbidden": False}
 
 # A clause is joined on its anchor: the whole token if it asks for one, else the start of its prefix.
@@ -79,75 +80,80 @@ def term_clauses(searches: DataFrame) -> DataFrame:
     ).drop("entry")
 
 
-def _anchored(clauses: DataFrame) -> tuple[DataFrame, dict]:
-    """Give the clauses their join keys and checkpoint them. The same pass sums up what they use.
+def _with_named_fields(clauses: DataFrame, objects: DataFrame) -> DataFrame:
+    """Repeat each clause on a class of fields for every field in it. Free-form objects are asked for theirs."""
+    field_class = F.col("field_class")
+    if "fields" not in objects.columns:
+        members = F.when(field_class == "text", F.lit(list(TEXT_FIELDS))).otherwise(F.lit(list(KEYWORD_FIELDS)))
+        return clauses.withColumn("field", F.explode(F.when(field_class.isNull(), F.array("field")).otherwise(members)))
+    class_of_field = F.when(F.col("field").isin(*KEYWORD_NAMES), "keyword").otherwise("text")
+    in_use = field_values(objects, ALL_FIELDS).select("tenant", "field").distinct()
+    members = in_use.select("tenant", class_of_field.alias("field_class"), F.col("field").alias("member"))
+    joined = clauses.join(checkpoint_for_join(members), ["tenant", "field_class"], "left")
+    return joined.withColumn("field", F.coalesce("member", "field")).drop("member")
 
-    To bound that summary, all fields outside the object columns are listed as one null target.
-    """
+
+def _anchored(clauses: DataFrame, objects: DataFrame) -> tuple[DataFrame, dict]:
+    """Give the clauses their join keys and checkpoint them. The same pass sums up, in a few values, what they use."""
     unset = F.lit(None).cast("string")
-    absent = {name: unset for name in ("field", "field_class", *_TOKEN_TESTS) if name not in clauses.columns}
+    absent = {name: unset for name in ("field", "field_class", "equals", "prefix") if name not in clauses.columns}
     absent |= {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in clauses.columns}
     prefix = F.coalesce("prefix", F.lit(""))
     longest = F.coalesce(*(F.when(F.length(prefix) >= length, length) for length in _ANCHOR_LENGTHS))
     anchor_length = F.when(F.col("equals").isNull(), longest).otherwise(_WHOLE_TOKEN)
-    join_keys = {
-        "by_class": F.col("field_class").isNotNull(),
-        "target": F.coalesce("field_class", "field"),
-        "anchor_length": anchor_length,
-        "anchor": F.coalesce("equals", F.left(prefix, anchor_length)),
-    }
     anchored = (
-        clauses.withColumns(absent)
-        .fillna(_DEFAULTS)
-        .withColumns(join_keys)
-        .dropna(subset=["tenant", "target"])
-        .drop("field", "field_class", "equals")
+        _with_named_fields(clauses.withColumns(absent).fillna(_DEFAULTS), objects)
+        .withColumns({"anchor_length": anchor_length, "anchor": F.coalesce("equals", F.left(prefix, anchor_length))})
+        .dropna(subset=["tenant", "field"])
+        .drop("field_class", "equals")
     )
 
-    known_target = F.when(F.col("by_class") | F.col("target").isin(*ALL_FIELDS), F.col("target"))
     summary = Observation()
     observed = anchored.observe(
         summary,
         total_bytes(anchored),
-        F.collect_set(F.struct("by_class", "anchor_length", known_target.alias("target"))).alias("probes"),
+        F.collect_set(F.when(F.col("field").isin(*ALL_FIELDS), F.col("field"))).alias("known_fields"),
+        F.collect_set("anchor_length").alias("anchor_lengths"),
         F.min("anchor").alias("lowest_anchor"),
         F.max("anchor").alias("highest_anchor"),
         F.bool_or(F.col("forbidden") | (F.col("needed") > 1)).alias("needs_counting"),
         F.bool_and((F.col("needed") == 1) | (F.col("clause_no") < _BITS_IN_MASK)).alias("fits_mask"),
-        *(F.count(test).alias(test) for test in _TOKEN_TESTS if test != "equals"),
+        *(F.count(test).alias(test) for test in _OPEN_TESTS if test in anchored.columns),
     )
     ensure_checkpoint_dir(clauses.sparkSession)
     return observed.checkpoint(), summary.get
 
 
 def _joined_to_tokens(objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict) -> DataFrame:
-    field, term, probes = F.col("field"), F.col("term"), summary["probes"]
-    in_scope = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
-
-    # Read only the fields in use. Spark moves the semi join ahead of the splitting of texts.
-    any_by_class = any(probe.by_class for probe in probes)
-    fields = list(ALL_FIELDS) if any_by_class else sorted({probe.target for probe in probes} - {None})
-    searched = tokens(objects, fields) if postings is None else postings.where(field.isin(fields))
-    if not any_by_class and fits_broadcast(clauses.sparkSession, summary["size"]):
-        scopes = clauses.select(F.col("tenant").alias("asking_tenant"), "target", "scope_type").distinct()
-        is_asked = (F.col("tenant") == F.col("asking_tenant")) & (field == F.col("target")) & in_scope
-        searched = searched.join(F.broadcast(scopes), is_asked, "left_semi")
-
-    # Written postings are sorted by term, so these bounds skip most of their row groups.
-    ways = sorted({(probe.by_class, probe.anchor_length) for probe in probes}) or [(False, _WHOLE_TOKEN)]
-    if postings is not None:
-        searched = searched.where(term >= F.lit(summary["lowest_anchor"]))
-        if all(length == _WHOLE_TOKEN for _, length in ways):
+    term, fields, lengths = F.col("term"), sorted(summary["known_fields"]), sorted(summary["anchor_lengths"])
+    if postings is None:
+        searched = field_values(objects, fields)
+    else:
+        # Written postings are sorted by field and term, so these bounds skip most of their row groups.
+        searched = postings.where(F.col("field").isin(fields) & (term >= F.lit(summary["lowest_anchor"])))
+        if lengths == [_WHOLE_TOKEN]:
             searched = searched.where(term <= F.lit(summary["highest_anchor"]))
 
-    # Look each token up in every way in which it is asked for: by field or class, and by length of anchor.
-    each_way = F.inline(F.array(*(F.struct(F.lit(by_class), F.lit(length)) for by_class, length in ways)))
-    target = F.when(~F.col("by_class"), field).when(field.isin(*KEYWORD_NAMES), "keyword").otherwise("text")
+    # Where that takes no shuffle, drop the values that no clause of their tenant and type asks about
+    # before they are split, and look tokens up only by the lengths of anchor that their field needs.
+    if fits_broadcast(clauses.sparkSession, summary["size"]):
+        asked = clauses.groupBy("tenant", "field").agg(
+            F.collect_set("anchor_length").alias("lengths"),
+            F.collect_set("scope_type").alias("types"),
+            F.bool_or(F.col("scope_type").isNull()).alias("any_type"),
+        )
+        searched = searched.join(F.broadcast(asked), ["tenant", "field"])
+        searched = searched.where(F.col("any_type") | F.array_contains("types", F.col("type")))
+    else:
+        searched = searched.withColumn("lengths", F.lit(lengths).cast("array<int>"))
+    if postings is None:
+        searched = searched.withColumn("term", F.explode(F.array_distinct(value_tokens())))
+
     anchor = F.when(F.col("anchor_length") == _WHOLE_TOKEN, term).otherwise(F.left(term, "anchor_length"))
     candidates = (
-        searched.select("*", each_way.alias("by_class", "anchor_length"))
-        .withColumns({"target": target, "anchor": anchor})
-        .join(broadcast_if_small(clauses, summary["size"]), ["tenant", "by_class", "target", "anchor_length", "anchor"])
+        searched.withColumn("anchor_length", F.explode("lengths"))
+        .withColumn("anchor", anchor)
+        .join(broadcast_if_small(clauses, summary["size"]), ["tenant", "field", "anchor_length", "anchor"])
     )
 
     # The tests that the anchor leaves open, cheapest first.
@@ -159,9 +165,9 @@ def _joined_to_tokens(objects: DataFrame, postings: DataFrame | None, clauses: D
         "resembles": may_be_close(term, F.col("resembles")),
         "regex": F.rlike(term, F.col("regex")),
     }
-    passes = in_scope
+    passes = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
     for name, test in tests.items():
-        if summary[name]:
+        if summary.get(name):
             passes &= F.col(name).isNull() | test
     return candidates.where(passes)
 
@@ -171,7 +177,7 @@ def clause_matches(objects: DataFrame, clauses: DataFrame, postings: DataFrame |
 
     `resembles` is only tested roughly, and leaves the exact spelling distance to the caller.
     """
-    return _joined_to_tokens(objects, postings, *_anchored(clauses))
+    return _joined_to_tokens(objects, postings, *_anchored(clauses, objects))
 
 
 def matching_documents(
@@ -185,7 +191,7 @@ def matching_documents(
     Returns `search_id`, `skip`, `depth`, `docid`, the `carried` columns of the object and `child_pos`.
     If the objects' written `postings` are given, these are searched and the objects are not read.
     """
-    clauses, summary = _anchored(clauses)
+    clauses, summary = _anchored(clauses, objects)
     matches = _joined_to_tokens(objects, postings, clauses, summary)
     document = ["search_id", "skip", "depth", "docid", *carried, "child_pos"]
     if not summary["needs_counting"]:
@@ -201,13 +207,13 @@ def matching_documents(
     )
 
 
-def rank_hits(matches: DataFrame, from_first: bool = False) -> DataFrame:
-    """Reduce matching documents to their objects, and keep each search's page of them, newest first.
+def rank_hits(matches: DataFrame, order: Sequence[Column] = (), from_first: bool = False) -> DataFrame:
+    """Reduce matching documents to their objects, and keep each search's page of them, by default newest first.
 
     Adds `hit_rank` and the exact `total`. With `from_first`, the earlier pages are kept as well. Every
     search is spread over all tasks, and one shuffle serves both to drop repeats and to rank a shard.
     """
     shard = F.pmod(F.hash("docid"), F.lit(task_count(matches.sparkSession)))
     hits = matches.drop("child_pos").withColumn("shard", shard).repartition("search_id", "shard").distinct()
-    ranked = leading_rows(hits, ["search_id"], newest_first())
+    ranked = leading_rows(hits, ["search_id"], order or newest_first())
     return ranked if from_first else ranked.where(F.col("hit_rank") > F.col("skip"))

@@ -20,7 +20,9 @@ _FAN_IN = 64
 _LANES_PER_TASK = 8
 
 
-def leading_rows(rows: DataFrame, group: list[str], order: Sequence[Column | str], weight: str | None = None) -> DataFrame:
+def leading_rows(
+    rows: DataFrame, group: list[str], order: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
     """The first `depth` rows of each group, with their `hit_rank` and the `total` size of the group.
 
     The rows need the columns `depth`, at least 1, and `shard`, a salt below `task_count`. Each shard
@@ -49,7 +51,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     ensure_checkpoint_dir(rows.sparkSession)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}).checkpoint()
+    placed = in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    return placed.checkpoint()
 
 
 def rank_all(rows: DataFrame, group: list[str], order: Sequence[Column | str]) -> DataFrame:

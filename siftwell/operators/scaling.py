@@ -40,12 +40,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a table that has too few files to keep all cores busy, ahead of costly work per row.
+    """Repartition a small table whose files would not keep all cores evenly busy, ahead of costly work per row.
 
-    Any other table is returned as it is, so this never shuffles more than two splits per core.
+    A larger table, or one with a file for each task, is returned as it is. So this never shuffles
+    more than two splits per core.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select(key).rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.select(key).rdd.getNumPartitions()
+    if splits > 2 * cores or cores <= splits == len(scan.inputFiles()):
         return scan
     return scan.repartition(cores, key)
 

@@ -172,7 +172,7 @@ def load_upload_files(
     )
 
     release, load = latest_release(spark, index_path), uuid.uuid4().hex
-    by_tenant = indexed.hint("rebalance", 4 * task_count(spark), "tenant")
+    by_tenant = indexed.repartitionByRange(task_count(spark), *KEY)
     by_tenant.write.partitionBy("tenant").parquet(f"{index_path}/objects/{load}")
     rejected.write.parquet(f"{index_path}/quarantine/{load}")
     publish_release(spark, index_path, release, objects=f"objects/{load}", recent=[], quarantine=[f"quarantine/{load}"])

@@ -121,7 +121,7 @@ def list_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(totals, ["tenant", "scope"])
         .where(F.col("skip") < F.col("total"))
         .select("request_id", "tenant", "scope", "skip", "depth", "total", keys.alias("keys"))
-        .withColumn("listing", F.min("request_id").over(Window.partitionBy("tenant", "scope", "keys")))
+        .withColumn("listing", F.unhex(F.md5(F.to_json(F.struct("tenant", "scope", "keys")))))
     )
     summary = Observation()
     pages = pages.observe(
@@ -205,7 +205,9 @@ def list_after_key(spark: SparkSession, data_dir: str) -> DataFrame:
     block_bits = (((highest or 0) - (lowest or 0)) // _DOCID_BLOCKS).bit_length()
     block = ["tenant", "scope", "block"]
     placed = _in_both_scopes(objects).withColumn("block", F.shiftright("docid", block_bits))
-    blocks = placed.groupBy(block).agg(F.count("*").alias("size"), F.min("docid").alias("low"), F.max("docid").alias("high"))
+    blocks = placed.groupBy(block).agg(
+        F.count("*").alias("size"), F.min("docid").alias("low"), F.max("docid").alias("high")
+    )
 
     def along(number: str) -> Column:
         """A number that rises in the request's direction. Unlike negation, inverting bits cannot overflow."""

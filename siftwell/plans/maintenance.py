@@ -2,7 +2,8 @@
 
 A job that changes the index works on the one in `index_path`. If none was written there yet, it starts
 as the table `indexed_objects`. Children lie inside their object's row, so they are always replaced and
-removed with it. Every write is published at once, so a stopped job is simply run again.
+removed with it. `SearchIndex.write` gives docids to the objects that have none, writes one folder per
+tenant and publishes them at once, so a stopped job is simply run again.
 """
 
 import logging
@@ -49,7 +50,7 @@ def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = N
 
     live_apps = apps.where(F.col("deleted_at").isNull()).select("tenant")
     live = broadcast_if_small(live_apps)
-    rebuilt = with_new_docids(store.join(live, "tenant", "left_semi"), index.top_docid(), KEY)
+    rebuilt = store.join(live, "tenant", "left_semi")
     others = index.objects().join(live, "tenant", "left_anti")
     index.write(others.unionByName(rebuilt, allowMissingColumns=True), changed=live_apps, with_postings=True)
 
@@ -57,7 +58,8 @@ def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = N
     dictionary = index.postings().groupBy("tenant", "field", "term").count()
     terms = dictionary.groupBy("tenant").agg(F.count("*").alias("terms"), F.sum("count").alias("postings"))
     points = index.points().groupBy("tenant").agg(F.count("*").alias("points"))
-    return live_apps.join(sizes, "tenant", "left").join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
+    described = live_apps.join(sizes, "tenant", "left").join(terms, "tenant", "left").join(points, "tenant", "left")
+    return described.fillna(0)
 
 
 def rebuild_tenant(index: SearchIndex, store: DataFrame, app: str) -> int:
@@ -65,9 +67,11 @@ def rebuild_tenant(index: SearchIndex, store: DataFrame, app: str) -> int:
     tenant = tenant_name(app)
     if tenant is None:
         raise ValueError("The app to rebuild must not be blank.")
+    if not index.is_written:
+        index.write(index.objects())
+
     is_own = F.col("tenant") == tenant
-    rebuilt = with_new_docids(store.where(is_own), index.top_docid(), KEY)
-    index.write(index.objects().where(~is_own).unionByName(rebuilt, allowMissingColumns=True), changed=[tenant])
+    index.write(store.where(is_own), changed=[tenant])
     indexed = index.objects().where(is_own).count()
     log.info("Indexed %d objects of tenant %r.", indexed, tenant)
     return indexed
@@ -80,8 +84,6 @@ def rebuild_one_tenant(
     store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
     index_path = index_path or new_work_folder(spark, "index")
     index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
-    if not index.is_written:
-        index.write(index.objects())
 
     rebuild_tenant(index, store, app)
     return index.objects().select(*KEY, "docid", "type", "name", "updated", TEXT, child_count().alias("children"))
@@ -96,8 +98,7 @@ def upsert_objects(spark: SparkSession, data_dir: str, index_path: str | None =
     writes = changes.where(F.col("op") == "index")
     keys = valid_changes(writes).select(KEY).distinct()
     untouched = index.objects().join(checkpoint_for_join(keys), KEY, "left_anti")
-    written = with_new_docids(last_changes(writes), index.top_docid(), KEY)
-    index.write(untouched.unionByName(written.select(untouched.columns)), changed=keys)
+    index.write(untouched.unionByName(last_changes(writes), allowMissingColumns=True), changed=keys)
 
     children = child_count().alias("children")
     return index.objects().select(*KEY, "docid", "seq", "type", "name", "updated", TEXT, children)
@@ -219,9 +220,8 @@ def drop_deleted_apps(spark: SparkSession, data_dir: str, index_path: str | None
 
 def export_index(index: SearchIndex, output_path: str) -> None:
     """Write each object with its children as one line of JSON, to a new folder with a subfolder per tenant."""
-    objects = index.objects().drop("seq")
-    # Rebalancing gives a task few tenants to write, and splits a large tenant among many tasks.
-    by_tenant = objects.hint("rebalance", 4 * task_count(index.spark), "tenant")
+    # Ranges of keys give a task few tenants to write, and share a large tenant among many tasks.
+    by_tenant = index.objects().drop("seq").repartitionByRange(task_count(index.spark), "tenant", "docid")
     by_tenant.write.partitionBy("tenant").json(output_path)
 
 
@@ -241,7 +241,7 @@ def export_and_reload_objects(spark: SparkSession, data_dir: str, output_path: s
     objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
     output_path = output_path or new_work_folder(spark, "export")
 
-    objects.hint("rebalance", 4 * task_count(spark), "tenant").write.partitionBy("tenant").json(output_path)
+    objects.repartitionByRange(task_count(spark), "tenant", "docid").write.partitionBy("tenant").json(output_path)
 
     restored = spark.read.schema(INDEXED_OBJECTS).json(output_path, mode="FAILFAST")
     # Spark reads the folder of the empty tenant name back as null.

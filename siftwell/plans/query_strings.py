@@ -201,8 +201,8 @@ def validate_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each saved query whether its text is `valid`, and if not, what its `problem` is."""
     saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
-    queries = saved.where(F.col("api") == "query").select("search_id", "query_text", trimmed("query_text").alias("query"))
-    read = _with_read_query(queries)
+    queries = saved.where(F.col("api") == "query").select("search_id", "query_text")
+    read = _with_read_query(queries.withColumn("query", trimmed("query_text")))
     return read.select("search_id", "query_text", F.col("problem").isNull().alias("valid"), "problem")
 
 

@@ -11,7 +11,6 @@ from siftwell.functions.fields import child_count
 from siftwell.functions.text import is_filled
 from siftwell.operators.calls import with_scope_and_page
 from siftwell.operators.matching import matching_documents, plain_clauses, rank_hits
-from siftwell.operators.ranking import with_new_docids
 from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, new_work_folder, spread
 from siftwell.schema import INDEXED_OBJECTS, KEY, OBJECT_TYPES, SAVED_SEARCHES, STORE_OBJECTS, TEXT
 from siftwell.sources.index import SearchIndex
@@ -62,7 +61,7 @@ def repair_index(spark: SparkSession, data_dir: str, index_path: str | None = No
     to_repair = drift.where((status != "not_stored") | F.col("orphan")).select(*KEY, "status").checkpoint()
     by_key = broadcast_if_small(to_repair)
     kept = index.objects().join(by_key, KEY, "left_anti")
-    from_store = with_new_docids(store.join(by_key, KEY, "left_semi"), index.top_docid(), KEY)
+    from_store = store.join(by_key, KEY, "left_semi")
     index.write(kept.unionByName(from_store, allowMissingColumns=True), changed=to_repair)
 
     action = F.when(status == "not_indexed", "added").when(status == "stale", "refreshed").otherwise("kept")
@@ -90,6 +89,7 @@ def remove_orphans(
     report_path = report_path or new_work_folder(spark, "orphans")
 
     meant_for_store = ((F.col("appid") == F.col("tenant")) & F.col("stored")).eqNullSafe(True)
+    # Spark would move an anti join ahead of the counting, and shuffle the children themselves.
     not_stored = (
         index.objects()
         .select(*KEY, "docid", "type", child_count().alias("children"), meant_for_store.alias("removed"))
@@ -130,7 +130,8 @@ def search_from_store(spark: SparkSession, data_dir: str, report_path: str | Non
     origin = F.when(F.col("recorded").isNotNull(), "store").when(meant_for_store, "orphan").otherwise("index")
     answers = (
         hits.join(indexed.join(recorded, KEY, "left"), KEY)
-        .select("search_id", *KEY, "hit_rank", origin.alias("origin"), F.coalesce("recorded", "indexed").alias("values"))
+        .withColumns({"origin": origin, "values": F.coalesce("recorded", "indexed")})
+        .select("search_id", *KEY, "hit_rank", "origin", "values")
         .checkpoint()
     )
 
@@ -156,8 +157,7 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("referrers"), F.min("docid").alias("first_docid"))
     )
     return (
-        referred_to.join(objects.select(*KEY, F.lit(True).alias("in_index")), KEY, "left")
-        .where(F.col("in_index").isNull())
+        referred_to.join(objects, KEY, "left_anti")
         .join(store.select(*KEY, F.lit(True).alias("in_store")), KEY, "left")
         .select("tenant", "field", F.col("id").alias("missing_id"), "referrers", "first_docid", "in_store")
         .fillna({"in_store": False})

@@ -5,11 +5,13 @@ a job says otherwise, it returns one row per search and hit on its page: `search
 `id`, its `hit_rank` among all hits, newest first, and their exact `total`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell import sql
-from siftwell.functions.fields import child_count, newest_first
+from siftwell.functions.fields import SORT_FIELDS, child_count, newest_first, sort_value
 from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_regex
 from siftwell.operators.calls import tenant_of, with_scope_and_page
 from siftwell.operators.matching import (
@@ -54,6 +56,26 @@ def find_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_hits(matches).select(PAGE_COLUMNS)
 
 
+def find_sorted_hits(
+    spark: SparkSession, data_dir: str, sort_by: Sequence[tuple[str, bool]] = (("votes", True), ("name", False))
+) -> DataFrame:
+    """`find_by_words` under another order: a list of fields, each with whether it descends.
+
+    Integer fields sort as numbers with null as 0, and others as text with null lowest. An unknown
+    field orders nothing, and ties go to the lowest docid.
+    """
+    objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
+    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
+
+    keys = {f"key_{number}": key for number, key in enumerate(sort_by) if key[0] in SORT_FIELDS}
+    keyed = spread(objects, "docid").withColumns({name: sort_value(field) for name, (field, _) in keys.items()})
+    order = [F.desc(name) if descending else F.asc(name) for name, (_, descending) in keys.items()]
+
+    searches = with_scope_and_page(saved.where(F.col("api") == "query"))
+    matches = matching_documents(keyed, word_clauses(searches), carried=["id", *keys])
+    return rank_hits(matches, [*order, F.asc("docid")]).select(PAGE_COLUMNS)
+
+
 def hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each plain search its `documents`, their objects (`total`) and those found by a `child_only`."""
     objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
@@ -373,9 +395,8 @@ def answer_search_file(
     )
     readable = F.col("damaged_line").isNull() & F.col("search_id").isNotNull() & F.col("api").isNotNull()
 
-    answers = answer_calls(
-        lines.where(readable), index.objects(), index.postings(), index.points(), default_tenant, full_syntax
-    )
+    calls, objects = lines.where(readable), spread(index.objects(), "docid")
+    answers = answer_calls(calls, objects, index.postings(), index.points(), default_tenant, full_syntax)
     answers.write.parquet(f"{output_path}/answers")
     lines.where(~readable).write.parquet(f"{output_path}/damaged_calls")
     return spark.read.schema(answers.schema).parquet(f"{output_path}/answers")
@@ -411,6 +432,20 @@ hits AS (
 SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
 """
 
+FIND_SORTED_HITS_SQL = f"""{sql.WITH_DEFINITIONS},
+hits AS (
+    SELECT search_id, docid FROM plain_matches
+    UNION
+    SELECT search_id, docid FROM calls JOIN objects USING (tenant)
+    WHERE api = 'query' AND joined_pieces = '*' AND (scope_type IS NULL OR scope_type = type)
+)
+SELECT search_id, id,
+    row_number() OVER (PARTITION BY search_id ORDER BY coalesce(votes, 0) DESC, name NULLS FIRST, docid) AS hit_rank,
+    count(*) OVER (PARTITION BY search_id) AS total
+FROM hits JOIN objects USING (docid) JOIN calls USING (search_id)
+QUALIFY hit_rank > page_end - page_length AND hit_rank <= page_end
+"""
+
 HIT_TOTALS_SQL = f"""{sql.WITH_DEFINITIONS}
 SELECT search_id, count(docid) AS documents, count(DISTINCT docid) AS total,
     count(DISTINCT docid) - count(*) FILTER (child_pos = -1) AS child_only
@@ -492,7 +527,8 @@ SELECT search_id, id, hit_rank, total FROM {sql.PAGE_OF_HITS}
 
 FIND_BY_IDS_SQL = f"""{sql.WITH_DEFINITIONS},
 sought AS (
-    SELECT DISTINCT call_id, regexp_replace(coalesce(app, 'root'), {sql.OUTER_BLANKS}, '', 'g') AS tenant, unnest(ids) AS id
+    SELECT DISTINCT call_id, unnest(ids) AS id,
+        regexp_replace(coalesce(app, 'root'), {sql.OUTER_BLANKS}, '', 'g') AS tenant
     FROM id_lookups
 )
 SELECT call_id, id, row_number() OVER (PARTITION BY call_id ORDER BY recency) AS hit_rank, type, name

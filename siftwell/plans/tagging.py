@@ -137,6 +137,7 @@ def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     most_used = usage.groupBy("tenant").agg(F.min(F.struct(-F.col("count"), "tag"))["tag"].alias("most_used"))
 
+    # Spark would move an anti join ahead of the choice of last changes, where a busy object is still hot.
     new_posts = (
         last_changes(changes)
         .where((F.col("op") == "index") & is_post)

@@ -14,15 +14,7 @@ from pyspark.sql import functions as F
 
 from siftwell import sql
 from siftwell.functions.fields import child_count, has_any
-from siftwell.functions.text import (
-    MAX_EDITS,
-    edit_distance,
-    may_be_close,
-    phrase_slop,
-    phrase_starts,
-    wildcard_regex,
-    words,
-)
+from siftwell.functions.text import MAX_EDITS, edit_distance, may_be_close, phrase_slop, wildcard_regex, words
 from siftwell.operators.documents import documents, field_values, tokens, value_tokens
 from siftwell.operators.ranking import leading_rows
 from siftwell.operators.scaling import spread, task_count
@@ -104,7 +96,8 @@ def _passing_terms(objects: DataFrame, searches: Mapping[str, _TokenSearch]) ->
     worth_splitting, passed = F.lit(False), []
     for name, (field, test, infix) in searches.items():
         in_field = F.col("field") == field
-        worth_splitting |= in_field & F.lower("value").contains(infix) if infix and field in TEXT_FIELDS else in_field
+        may_pass = F.lower("value").contains(infix) if infix and field in TEXT_FIELDS else F.lit(True)
+        worth_splitting |= in_field & may_pass
         passed.append(F.when(in_field & test, name))
     return (
         field_values(objects, sorted({search.field for search in searches.values()}))
@@ -186,6 +179,19 @@ def same_child_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_starts(text_words: Column, phrase: Column) -> Column:
+    """The positions, from 0, at which the words of the phrase follow each other exactly."""
+
+    def starts(tokens: Column) -> Column:
+        def start(word: Column, place: Column) -> Column:
+            return F.when((word == F.get(phrase, 0)) & (F.slice(tokens, place + 1, F.size(phrase)) == phrase), place)
+
+        return F.array_compact(F.transform(tokens, start))
+
+    # As the argument of a lambda, the text is split once and not anew for each of its words.
+    return F.transform(F.array(text_words), starts)[0]
+
+
 def phrase_search(spark: SparkSession, data_dir: str, phrase: Sequence[str] = _PHRASE) -> DataFrame:
     """Find the lower-case words of a phrase in a row in titles and texts, with how often and where first."""
     objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")

@@ -123,7 +123,9 @@ SEARCH_THREADS_SQL = f"""{sql.WITH_DEFINITIONS}
 SELECT * FROM (
 WITH RECURSIVE descent AS (
     SELECT tenant, id, id AS root_id, type AS root_type, 0 AS depth FROM objects o
-    WHERE NOT EXISTS (FROM objects p WHERE p.tenant = o.tenant AND p.id = o.parentid AND regexp_matches(p.id, {sql.FILLED}))
+    WHERE NOT EXISTS (
+        FROM objects p WHERE p.tenant = o.tenant AND p.id = o.parentid AND regexp_matches(p.id, {sql.FILLED})
+    )
     UNION ALL
     SELECT o.tenant, o.id, root_id, root_type, depth + 1
     FROM descent d JOIN objects o ON o.tenant = d.tenant AND o.parentid = d.id AND regexp_matches(d.id, {sql.FILLED})

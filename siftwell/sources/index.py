@@ -16,14 +16,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.geo import with_coordinates
-from siftwell.operators.documents import field_values, postings, value_tokens
+from siftwell.operators.documents import field_values, postings, value_tokens, with_coordinates
 from siftwell.operators.scaling import broadcast_if_small, task_count, total_bytes
 from siftwell.schema import INDEXED_OBJECTS, KEY, KEYWORD_FIELDS, OBJECT_COLUMNS, TEXT_FIELDS
 
 # `seq` is that of the change that wrote the object, if one did.
 COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS, "seq"]
 
+# After this many small writes, their files are merged. The main tables are only rewritten once the
+# changes amount to a share of them, which keeps the cost per change independent of their size.
+COMPACT_EVERY = 50
+FOLD_FROM_SHARE = 0.1
+
 _SCHEMAS = {
     "objects": f"{INDEXED_OBJECTS}, seq bigint",
     "changes": f"{INDEXED_OBJECTS}, seq bigint, op string, logged_in string",
@@ -137,11 +141,11 @@ class SearchIndex:
     def write(
         self, objects: DataFrame, changed: DataFrame | list[str] | None = None, with_postings: bool = False
     ) -> None:
-        """Make `objects` the content of the index.
+        """Make `objects` the content of the index. Those without a `docid` get one above every earlier one.
 
         Once the index is written, `changed` limits the work to some tenants, given by name or as rows.
-        Only their objects are read and replaced, and all other tenants stay as they are. An index that
-        was once written `with_postings` keeps postings and points from then on.
+        Only their objects are read and replaced, and all other tenants stay as they are. The first write
+        `with_postings` covers all tenants again, and the index keeps postings and points from then on.
         """
         adds_postings = with_postings and not self.release["with_postings"]
         with_postings = with_postings or self.release["with_postings"]
@@ -155,13 +159,20 @@ class SearchIndex:
             objects = objects.where(F.col("tenant").isin(changed))
             current = {"tenants": self.release["tenants"] | dict.fromkeys(changed, version)}
 
-        if "seq" not in objects.columns:
-            objects = objects.withColumn("seq", F.lit(None).cast("bigint"))
-        written = self._write_tenant_folders("objects", version, objects.select(COLUMNS), ["docid"])
+        # Ranges of keys give a task few tenants to write, and share a large tenant among many tasks. Each
+        # task numbers its sorted rows in its own lane, so one that runs again hands out the same docids.
+        tasks, top_docid = task_count(self.spark), self.top_docid()
+        absent = {name: F.lit(None).cast("bigint") for name in ("docid", "seq") if name not in objects.columns}
+        in_order = objects.withColumns(absent).select(COLUMNS).repartitionByRange(tasks, *KEY).sortWithinPartitions(KEY)
+        row_in_task = F.monotonically_increasing_id() % 2**33
+        new_docid = top_docid + 1 + row_in_task * tasks + F.spark_partition_id()
+        numbered = in_order.withColumn("docid", F.coalesce("docid", new_docid))
+        numbered.write.partitionBy("tenant").parquet(f"{self.path}/objects/version={version}")
+
+        written = self._read_versions("objects", [version])
         if with_postings:
-            self._write_tenant_folders("postings", version, _postings_of(written), ["field", "term"])
-            self._write_tenant_folders("points", version, _points_of(written), ["lat"])
-        top_docid = max(self.top_docid(), written.agg(F.max("docid")).first()[0] or 0)
+            self._write_postings_and_points(written, version)
+        top_docid = max(top_docid, written.agg(F.max("docid")).first()[0] or 0)
         self.release = publish_release(
             self.spark, self.path, self.release, **current, with_postings=with_postings, top_docid=top_docid
         )
@@ -221,11 +232,17 @@ class SearchIndex:
         """Versions sort in the order of their releases. The random part keeps a rerun clear of a failed attempt."""
         return f"{self.release['number'] + 1:012d}-{uuid.uuid4().hex[:12]}"
 
-    def _write_tenant_folders(self, table: str, version: str, rows: DataFrame, order: list[str]) -> DataFrame:
-        # Rebalancing gives a task few tenants to write, and splits a large tenant among many tasks.
-        grouped = rows.hint("rebalance", 4 * task_count(self.spark), "tenant").sortWithinPartitions("tenant", *order)
-        grouped.write.partitionBy("tenant").parquet(f"{self.path}/{table}/version={version}")
-        return self._read_versions(table, [version]).drop("version")
+    def _write_postings_and_points(self, written: DataFrame, version: str) -> None:
+        """The objects already lie by tenant, so what derives from them is written without a shuffle."""
+        points = _points_of(written).sortWithinPartitions("tenant", "lat")
+        points.write.partitionBy("tenant").parquet(f"{self.path}/points/version={version}")
+
+        # Spark would pack the largest files of a small index into one task.
+        cores = self.spark.sparkContext.defaultParallelism
+        if written.rdd.getNumPartitions() <= 2 * cores:
+            written = written.repartitionByRange(cores, *KEY)
+        in_order = _postings_of(written).sortWithinPartitions("tenant", "field", "term")
+        in_order.write.partitionBy("tenant").parquet(f"{self.path}/postings/version={version}")
 
     def _read_versions(self, table: str, versions: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{_SCHEMAS[table]}, version string").option("basePath", f"{self.path}/{table}")
@@ -254,5 +271,5 @@ class SearchIndex:
             return folded
         pending = self.pending_changes()
         written = pending.where(F.col("op") == "index").select(COLUMNS)
-        untouched = folded.join(broadcast_if_small(pending.select(KEY), self.release["changed_bytes"]), KEY, "left_anti")
-        return derive(written).unionByName(untouched)
+        keys = broadcast_if_small(pending.select(KEY), self.release["changed_bytes"])
+        return derive(written).unionByName(folded.join(keys, KEY, "left_anti"))

@@ -21,14 +21,7 @@ from siftwell.operators.calls import last_changes, tenant_of, valid_changes, wit
 from siftwell.operators.documents import word_counts
 from siftwell.operators.matching import matching_documents, plain_clauses, term_clauses
 from siftwell.operators.ranking import with_new_docids
-from siftwell.operators.scaling import (
-    broadcast_if_small,
-    checkpoint_for_join,
-    ensure_checkpoint_dir,
-    new_work_folder,
-    spread,
-    task_count,
-)
+from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, new_work_folder, spread, task_count
 from siftwell.plans.json_uploads import UPLOADED_OBJECTS, read_quarantine, read_uploaded_objects
 from siftwell.schema import (
     ID_LOOKUPS,
@@ -40,17 +33,13 @@ from siftwell.schema import (
     STORE_OBJECTS,
     TEXT,
 )
-from siftwell.sources.index import SearchIndex, latest_release, publish_release
+from siftwell.sources.index import COMPACT_EVERY, FOLD_FROM_SHARE, SearchIndex, latest_release, publish_release
 from siftwell.sources.uploads import parse_uploads
 
 # The default trigger stops when the backlog is done. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_DONE = {"availableNow": True}
 
-# After this many batches, their small files are merged. The main tables are only rewritten once the
-# changes amount to a share of them, which keeps the cost per change independent of their size.
-COMPACT_EVERY = 50
-FOLD_FROM_SHARE = 0.1
-
+_TYPE_STATES = "tenant string, id string, state struct<type:string,size:int>"
 _TYPE_COUNTS = "tenant string, type string, objects bigint, documents bigint"
 _FREQUENCIES = "tenant string, term string, doc_freq bigint, total_freq bigint"
 _ALERTS = "search_id bigint, seq bigint, tenant string, id string"
@@ -120,7 +109,8 @@ def _record_swaps(changes: DataFrame, start: DataFrame, path: str, folders: list
         merged.write.parquet(f"{path}/{folders[0]}")
 
     known = start.unionByName(earlier.select(*KEY, "seq", F.col("after").alias("state")), allowMissingColumns=True)
-    touched = known.join(broadcast_if_small(changes.select(KEY)), KEY, "left_semi").withColumn("is_new", F.lit(False))
+    keys = checkpoint_for_join(changes.select(KEY).distinct())
+    touched = known.join(keys, KEY, "left_semi").withColumn("is_new", F.lit(False))
     recency = F.row_number().over(Window.partitionBy(*KEY, "is_new").orderBy(F.desc_nulls_last("seq")))
     is_new = F.col("is_new")
     swaps = (
@@ -148,28 +138,40 @@ def follow_type_counts(
     """Start publishing after each batch of changes the `objects` and `documents` of every tenant and type."""
     spark = objects.sparkSession
     state = F.struct("type", (child_count() + 1).alias("size"))
-    start = objects.select(*KEY, state.alias("state"))
+
+    # Every batch looks up earlier states, so these are first copied into a narrow table of their own.
+    release, reader = latest_release(spark, output_path), spark.read.schema(_TYPE_STATES)
+    if release["number"] == 0:
+        part = uuid.uuid4().hex
+        objects.select(*KEY, state.alias("state")).write.parquet(f"{output_path}/start/{part}")
+        at_start = (
+            reader.parquet(f"{output_path}/start/{part}")
+            .where(is_filled("state.type"))
+            .groupBy("tenant", "state.type")
+            .agg(F.count("*").alias("objects"), F.sum("state.size").alias("documents"))
+        )
+        at_start.write.parquet(f"{output_path}/counts/{part}")
+        release = publish_release(spark, output_path, release, start=part, swaps=[], counts=part)
+    start = reader.parquet(f"{output_path}/start/{release['start']}")
 
     def update(batch: DataFrame, _: int) -> None:
         release = latest_release(spark, output_path)
         states = valid_changes(batch).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
-        swaps, swap_folders = _record_swaps(states, start, output_path, release.get("swaps", []))
+        swaps, swap_folders = _record_swaps(states, start, output_path, release["swaps"])
 
         out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
-        signed = swaps.select("tenant", out_and_in.alias("objects", "state"))
-        if release["number"] == 0:
-            signed = signed.unionByName(start.select("tenant", F.lit(1).alias("objects"), "state"))
         counts = (
-            signed.select("tenant", "state.type", "objects", (F.col("objects") * F.col("state.size")).alias("documents"))
+            swaps.select("tenant", out_and_in.alias("objects", "state"))
+            .select("tenant", "state.type", "objects", (F.col("objects") * F.col("state.size")).alias("documents"))
             .where(is_filled("type"))
             .unionByName(read_type_counts(spark, output_path))
             .groupBy("tenant", "type")
             .agg(F.sum("objects").alias("objects"), F.sum("documents").alias("documents"))
             .where(F.col("objects") > 0)
         )
-        folder = f"counts/{uuid.uuid4().hex}"
-        counts.write.parquet(f"{output_path}/{folder}")
-        publish_release(spark, output_path, release, swaps=swap_folders, counts=[folder])
+        part = uuid.uuid4().hex
+        counts.write.parquet(f"{output_path}/counts/{part}")
+        publish_release(spark, output_path, release, swaps=swap_folders, counts=part)
 
     writer = changes.writeStream.foreachBatch(update).option("checkpointLocation", f"{output_path}/_stream")
     return writer.trigger(**trigger).start()
@@ -177,8 +179,8 @@ def follow_type_counts(
 
 def read_type_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The counts that `follow_type_counts` published last."""
-    folders = latest_release(spark, output_path).get("counts", [])
-    return spark.read.schema(_TYPE_COUNTS).parquet(*(f"{output_path}/{folder}" for folder in folders))
+    release = latest_release(spark, output_path)
+    return spark.read.schema(_TYPE_COUNTS).parquet(f"{output_path}/counts/{release['counts']}")
 
 
 def stream_type_counts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -256,7 +258,9 @@ def stream_document_frequencies(spark: SparkSession, data_dir: str, output_path:
     return read_word_frequencies(spark, output_path)
 
 
-def follow_alerts(changes: DataFrame, saved: DataFrame, output_path: str, trigger: Mapping = UNTIL_DONE) -> StreamingQuery:
+def follow_alerts(
+    changes: DataFrame, saved: DataFrame, output_path: str, trigger: Mapping = UNTIL_DONE
+) -> StreamingQuery:
     """Start testing every written object against the saved term searches and plain queries.
 
     Each match is appended once to the Parquet table `alerts` in the output folder.
@@ -336,7 +340,7 @@ def compact_uploads(spark: SparkSession, index_path: str) -> None:
         recent.write.parquet(f"{index_path}/recent/{part}")
         current = {"recent": [f"recent/{part}"]}
     else:
-        by_tenant = read_uploaded_objects(spark, index_path).hint("rebalance", 4 * task_count(spark), "tenant")
+        by_tenant = read_uploaded_objects(spark, index_path).repartitionByRange(task_count(spark), *KEY)
         by_tenant.write.partitionBy("tenant").parquet(f"{index_path}/objects/{part}")
         current = {"objects": f"objects/{part}", "recent": []}
     publish_release(spark, index_path, release, **current, quarantine=[f"quarantine/{part}"])

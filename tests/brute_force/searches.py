@@ -277,6 +277,12 @@ def sorted_by(objects, keys):
     return ordered
 
 
+def find_sorted_hits(t):
+    for call in calls(t, "query", lambda text: plain(text) or star(text)):
+        ordered = sorted_by(hits(t, call), [("votes", True), ("name", False)])
+        yield from ((call["search_id"], o["id"], rank, len(ordered)) for rank, o in b.page(call, ordered))
+
+
 def list_sorted_page(t):
     for request in t.page_requests:
         if request["last_key"] is None or (request["page_no"] or 0) > 1:

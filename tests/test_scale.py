@@ -81,7 +81,8 @@ def test_only_an_input_with_too_few_files_is_spread(spark, tmp_path):
 
 def test_a_hot_group_is_ranked_in_even_slices(spark, settings):
     number = F.col("id")
-    rows = spark.range(30_000).withColumns({"tenant": F.when(number % 3 == 0, -1).otherwise(number % 50), "tie": F.lit(0)})
+    tenant = F.when(number % 3 == 0, -1).otherwise(number % 50)
+    rows = spark.range(30_000).withColumns({"tenant": tenant, "tie": F.lit(0)})
     with settings(NO_COALESCING):
         slices, ranked = sorted_slices(rows, ["tenant", "tie", "id"]), rank_all(rows, ["tenant"], ["tie", "id"])
         assert max(size for _, size in rows_of(slices.groupBy("slice").count())) < 6000
@@ -165,7 +166,24 @@ def test_a_large_group_of_near_copies_is_joined_as_one(spark, make_tables, monke
     tables = make_tables(indexed_objects=posts)
     assert_jobs_match(spark, tables, "related_posts")
     profiles = similarity._post_profiles(spark.read.parquet(f"{tables.path}/indexed_objects.parquet"))
-    assert similarity._queries_with_offers(profiles).count() < 400
+    assert all(distinct.count() <= 21 for distinct in similarity._queries_and_offers(profiles))
+
+
+@pytest.mark.parametrize("newest_holders", [5, 50])
+def test_related_posts_beyond_the_newest_holders_of_a_word(spark, make_tables, monkeypatch, newest_holders):
+    """Near copies that all differ, among newer posts that hold the same words without being similar."""
+    monkeypatch.setattr(similarity, "_COMMON_ABOVE", newest_holders)
+    monkeypatch.setattr(similarity, "_NEWEST_HOLDERS", newest_holders)
+    monkeypatch.setattr(similarity, "_HOLDERS_PER_SHARD", 40)
+    chance, vocabulary = random.Random(11), [f"w{number}" for number in range(60)]
+    posts = []
+    for n in range(400):
+        is_copy = n % 3 == 0
+        chosen = chance.sample(vocabulary[:20], 17) if is_copy else chance.sample(vocabulary, chance.randint(0, 12))
+        post = {"docid": n, "tenant": "t", "id": str(n), "type": "post"}
+        post["timestamp"] = chance.randrange(40) - 9 * is_copy
+        posts.append({**post, "properties": {"text": " ".join([*chosen, chance.choice(vocabulary)])}})
+    assert_jobs_match(spark, make_tables(indexed_objects=posts), "related_posts")
 
 
 def test_a_chain_of_thousands_and_a_long_cycle(spark, make_tables):

@@ -93,7 +93,8 @@ def test_late_changes_still_lose_after_compaction(spark, odd, tmp_path, monkeypa
     summary = index.objects().select("tenant", "id", "seq", "type", "name", "updated", TEXT, child_count())
     assert_matches_brute_force("stream_change_feed", summary, odd)
     assert_matches_brute_force("stream_type_counts", feeds.read_type_counts(spark, tmp_path / "counts"), odd)
-    assert_matches_brute_force("stream_document_frequencies", feeds.read_word_frequencies(spark, tmp_path / "words"), odd)
+    frequencies = feeds.read_word_frequencies(spark, tmp_path / "words")
+    assert_matches_brute_force("stream_document_frequencies", frequencies, odd)
     new_docids = [row.docid for row in index.objects().where(F.col("seq").isNotNull()).collect()]
     assert len(set(new_docids)) == len(new_docids) and min(new_docids) > max(o["docid"] for o in odd.indexed_objects)
 
