@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import list_key
 from siftwell.functions.text import is_filled
+from siftwell.operators.calls import tenant_of
 from siftwell.operators.scaling import (
     broadcast_if_small,
     checkpoint_for_join,
@@ -136,12 +137,8 @@ def load_upload_files(
     quarantine while the others are loaded, as does a damaged line.
     """
     ensure_checkpoint_dir(spark)
-    # Spark only notices damage in the columns that it reads, so the lines are read once and whole.
-    lines = (
-        spark.read.schema(f"{JSON_UPLOADS}, damaged_line string")
-        .json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
-        .checkpoint()
-    )
+    reader = spark.read.schema("upload_id bigint, app string, body string, damaged_line string")
+    lines = reader.json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
     readable = F.col("damaged_line").isNull() & F.col("upload_id").isNotNull()
     parsed = parse_uploads(spread(lines.where(readable), "upload_id"), default_tenant).checkpoint()
 
@@ -161,8 +158,12 @@ def load_upload_files(
 
     losers = broadcast_if_small(statuses.where(F.col("status") != "indexed").select("upload_id", "status"))
     indexed = parsed.join(losers, "upload_id", "left_anti").withColumnRenamed("body", "source").drop("flaw")
+    # Spark only notices damage in the columns that it reads, so this reads all of them too.
     damaged = lines.where(~readable).select(
-        "upload_id", F.coalesce("damaged_line", "body").alias("body"), F.lit("damaged_line").alias("reason")
+        "upload_id",
+        tenant_of("app", default_tenant).alias("tenant"),
+        F.coalesce("damaged_line", "body").alias("body"),
+        F.lit("damaged_line").alias("reason"),
     )
     rejected = (
         parsed.join(losers, "upload_id")

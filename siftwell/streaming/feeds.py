@@ -309,10 +309,12 @@ def follow_uploads(uploads: DataFrame, index_path: str, trigger: Mapping = UNTIL
             .where(F.col("recency") == 1)
             .select(*KEY, "upload_id", "type", F.col("body").alias("source"), "fields", "children")
         )
+        first_upload = parsed.agg(F.min("upload_id")).scalar()
+        set_aside = read_quarantine(spark, index_path).where(F.col("upload_id") >= first_upload)
         rejected = (
             parsed.where(F.col("flaw").isNotNull())
             .select("upload_id", "tenant", "body", F.col("flaw").alias("reason"))
-            .join(read_quarantine(spark, index_path), "upload_id", "left_anti")
+            .join(set_aside, "upload_id", "left_anti")
         )
 
         release, part = latest_release(spark, index_path), uuid.uuid4().hex

@@ -120,7 +120,7 @@ def test_crowds_sprawling_owners_and_shared_cells(spark, make_tables, monkeypatc
     """Most addresses lie at one point or within metres of another, and two owners have very many."""
     for name, size in {"_USERS_PER_BLOCK": 16, "_PLACES_PER_SHARD": 64, "_CROWDED_FROM": 40}.items():
         monkeypatch.setattr(geography, name, size)
-    monkeypatch.setattr(geography, "_TILES_PER_SHARD", 4)
+    monkeypatch.setattr(geography, "_TILE_SPANS", (2, 8, 32))
     chance = random.Random(7)
     objects = [
         {"id": f"{kind}{n}", "type": kind, "timestamp": chance.randrange(40)}
@@ -143,6 +143,14 @@ def test_crowds_sprawling_owners_and_shared_cells(spark, make_tables, monkeypatc
         assert_jobs_match(spark, tables, "nearby_posts_per_user", "nearby_address_counts")
 
 
+def test_neighbours_in_a_tight_cluster_of_several_tiles(spark, make_tables):
+    """Two clusters a radius apart, so that the rim of each address's circle cuts through the other."""
+    chance = random.Random(9)
+    places = (f"{chance.gauss(0, 1e-4)},{chance.gauss(0.018 * (n % 3 == 0), 1e-4)}" for n in range(1300))
+    objects = [{"docid": n, "tenant": "t", "id": str(n), "type": "address", "latlng": x} for n, x in enumerate(places)]
+    assert_jobs_match(spark, make_tables(indexed_objects=objects), "nearby_address_counts")
+
+
 def test_a_crowd_in_range_whose_newest_members_are_not(spark, make_tables, monkeypatch):
     """All posts share one small patch, but the newest stand just outside the user's radius."""
     monkeypatch.setattr(geography, "_CROWDED_FROM", 40)
@@ -221,10 +229,11 @@ def test_jobs_that_need_no_text_do_not_read_it(spark, odd, name):
     assert scans and not any("text:" in scan for scan in scans)
 
 
-def test_work_folders_lie_in_the_shared_folder(spark):
-    assert new_work_folder(spark, "test").startswith(
-        spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    )
+def test_checkpoints_and_work_folders_lie_in_the_shared_folder(spark, settings, tmp_path):
+    shared = {"spark.checkpoint.dir": str(tmp_path)}
+    with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings(shared):
+        assert new_work_folder(spark, "test").startswith(str(tmp_path))
+        assert str(tmp_path) in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_cluster_must_name_its_shared_folder():
