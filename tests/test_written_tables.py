@@ -174,7 +174,7 @@ def test_blank_lines_in_an_export_give_no_object(spark, tmp_path):
     (folder / "part.json").write_text('\n{"docid":1,"id":"a"}\n  \n\n{"docid":2,"id":"b"}\n')
     index = SearchIndex(spark, tmp_path / "index")
     maintenance.restore_index(index, f"{tmp_path}/export")
-    assert rows_of(index.objects().select("tenant", "id")) == [("t", "a"), ("t", "b")]
+    assert_same_rows(rows_of(index.objects().select("tenant", "id")), [("t", "a"), ("t", "b")])
 
 
 def test_loading_files_quarantines_bad_uploads_and_can_be_repeated(spark, tmp_path):
