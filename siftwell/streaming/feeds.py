@@ -21,7 +21,16 @@ from siftwell.operators.calls import last_changes, tenant_of, valid_changes, wit
 from siftwell.operators.documents import word_counts
 from siftwell.operators.matching import matching_documents, plain_clauses, term_clauses
 from siftwell.operators.ranking import with_new_docids
-from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, new_work_folder, spread, task_count
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    checkpoint_for_join,
+    ensure_checkpoint_dir,
+    fits_broadcast,
+    new_work_folder,
+    spread,
+    task_count,
+    total_bytes,
+)
 from siftwell.plans.json_uploads import UPLOADED_OBJECTS, read_quarantine, read_uploaded_objects
 from siftwell.schema import (
     ID_LOOKUPS,
@@ -39,6 +48,8 @@ from siftwell.sources.uploads import parse_uploads
 # The default trigger stops when the backlog is done. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_DONE = {"availableNow": True}
 
+_LOOKUP_SALTS = 16
+
 _TYPE_STATES = "tenant string, id string, state struct<type:string,size:int>"
 _TYPE_COUNTS = "tenant string, type string, objects bigint, documents bigint"
 _FREQUENCIES = "tenant string, term string, doc_freq bigint, total_freq bigint"
@@ -371,10 +382,18 @@ def follow_lookups(
     Spark's state holds only such meetings. Each batch appends the report rows that it has changed to
     the Parquet table `report` in the output folder, where an orphan's row with most calls is current.
     """
+    ensure_checkpoint_dir(orphans.sparkSession)
+    watched = orphans.select(KEY).where(is_filled("id")).checkpoint()
+    size = watched.agg(total_bytes(watched)).first()["size"]
+    # A stream with state runs without adaptive execution, so a shuffle join must salt much-asked ids itself.
+    salts = F.lit(1 if fits_broadcast(orphans.sparkSession, size) else _LOOKUP_SALTS)
+    watched = watched.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
     call = F.struct("called_at", "call_id")
     report = (
         lookups.select(tenant_of("app").alias("tenant"), F.explode("ids").alias("id"), "call_id", "called_at")
-        .join(checkpoint_for_join(orphans.select(KEY).where(is_filled("id"))), KEY, "left_semi")
+        .withColumn("salt", F.pmod(F.hash("call_id"), salts))
+        .join(broadcast_if_small(watched, size), [*KEY, "salt"], "left_semi")
         .dropDuplicates([*KEY, "call_id"])
         .groupBy(KEY)
         .agg(

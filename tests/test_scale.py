@@ -4,6 +4,7 @@ import random
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,15 @@ def test_new_docids_do_not_depend_on_the_order_of_rows(spark):
     assert first == again and len(set(first.values())) == 5000 and min(first.values()) > 77
 
 
+def test_a_hot_tenant_is_written_and_numbered_by_many_tasks(spark, tmp_path):
+    rows = [{"tenant": "hot" if n % 3 == 0 else f"t{n % 20}", "id": str(n)} for n in range(6000)]
+    index = SearchIndex(spark, tmp_path)
+    index.write(spark.createDataFrame(rows, TABLE_SCHEMAS["store_objects"]))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("objects/*/tenant=hot/*.parquet")]
+    assert sum(sizes) == 2000 and max(sizes) < 1200
+    assert index.objects().select("docid").distinct().count() == 6000
+
+
 def test_a_much_asked_id_is_split_across_tasks(spark, odd, tmp_path, settings):
     spark.read.parquet(f"{odd.path}/indexed_objects.parquet").write.parquet(f"{tmp_path}/indexed_objects.parquet")
     hot = odd.by_tenant["root"][-1]["id"]
