@@ -193,6 +193,7 @@ def test_related_posts_beyond_the_newest_holders_of_a_word(spark, make_tables, m
     monkeypatch.setattr(similarity, "_COMMON_ABOVE", newest_holders)
     monkeypatch.setattr(similarity, "_NEWEST_HOLDERS", newest_holders)
     monkeypatch.setattr(similarity, "_HOLDERS_PER_SHARD", 40)
+    monkeypatch.setattr(similarity, "_WORDS_PER_SALT", 5)
     chance, vocabulary = random.Random(11), [f"w{number}" for number in range(60)]
     posts = []
     for n in range(400):
