@@ -23,7 +23,7 @@ from siftwell.llm.training import Adam, count_over_corpus, labelled_sample, sigm
 # Words and shapes are hashed to rows, which fixes the table of vectors at 9 MB.
 WORD_ROWS, SHAPE_ROWS, DIMENSIONS = 2**15, 2**12, 64
 INDEX_SIGNS = (1, -1, 1, -1)
-CONTEXT_WORDS = 2
+CONTEXT_WORDS = 1
 HIDDEN_SIZE = 32
 GOOD_FROM = 0.3
 
