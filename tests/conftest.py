@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -33,9 +34,17 @@ def odd(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def data_root():
+    """The folder that holds the sample tables in their several sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_root):
     """Realistic tables of a few thousand objects."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
