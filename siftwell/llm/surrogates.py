@@ -120,7 +120,8 @@ def _canonical(kind: str, written: str) -> str | None:
     """The value that all spellings of an entity share, or None if it fails its kind's check."""
     if kind in _NUMBERS:
         value = "".join(filter(str.isalnum, written))
-        if kind == "card" and (value[0] not in "23456" or luhn_digit(value[:-1]) != value[-1]):
+        # A mistyped card number gives most of a real one away, so the usual 16 digits need no valid check digit.
+        if kind == "card" and len(value) != 16 and (value[0] not in "23456" or luhn_digit(value[:-1]) != value[-1]):
             return None
         return None if kind == "iban" and iban_digits(value[:2], value[4:]) != value[2:4] else value
     if kind == "ipv6":
