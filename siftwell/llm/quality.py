@@ -94,29 +94,28 @@ def fit_word_vectors(documents: DataFrame) -> np.ndarray:
 def pool_texts(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """One row per text, over all its words, and zeros for a text without any.
 
-    The row holds the mean and the spread of the words' vectors, the length of that mean, the mean
-    product of successive vectors, which shows repetition, and the logarithm of the number of words.
+    The row holds the mean and the spread of the words' vectors, the length of that mean, the share of
+    vectors that repeat the one before, and the logarithm of their number.
     """
     pools = []
     for part in text_slices(texts):
         vocabulary, words, offsets = split_words(part)
         own_rows, shape_rows = _table_rows(vocabulary)
         sums, squares = np.zeros((2, len(part), DIMENSIONS))
-        likeness = np.zeros((len(part), 1))
+        repeats = np.zeros((len(part), 1))
         for text, (start, stop) in enumerate(pairwise(offsets)):
-            previous = np.zeros(DIMENSIONS, np.float32)
-            for first in range(start, stop, _WORDS_AT_ONCE):
-                run = words[first : min(first + _WORDS_AT_ONCE, stop)]
+            own = words[start:stop]
+            repeats[text] = np.count_nonzero(own[1:] == own[:-1])
+            for first in range(0, len(own), _WORDS_AT_ONCE):
+                run = own[first : first + _WORDS_AT_ONCE]
                 block = vectors.take(own_rows[run], axis=0) + vectors.take(shape_rows[run], axis=0)
                 sums[text] += np.einsum("wd->d", block)
                 squares[text] += np.einsum("wd,wd->d", block, block)
-                likeness[text] += np.vdot(block[:-1], block[1:]) + previous @ block[0]
-                previous = block[-1]
         n_words = np.diff(offsets)[:, None]
-        mean, mean_square, likeness = (total / np.maximum(n_words, 1) for total in (sums, squares, likeness))
+        mean, mean_square, repeats = (total / np.maximum(n_words, 1) for total in (sums, squares, repeats))
         spread = np.sqrt(np.maximum(mean_square - mean**2, 0))
         length = np.linalg.norm(mean, axis=1, keepdims=True)
-        pools.append(np.hstack([mean, spread, length, likeness, np.log1p(n_words)]))
+        pools.append(np.hstack([mean, spread, length, repeats, np.log1p(n_words)]))
     return np.vstack(pools)
 
 
