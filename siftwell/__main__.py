@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from siftwell.operators.calls import tenant_name
 from siftwell.plans.json_uploads import load_upload_files
 from siftwell.plans.maintenance import export_index, rebuild_index, rebuild_tenant, restore_index
-from siftwell.plans.saved_searches import answer_search_file
+from siftwell.plans.search_calls import answer_search_file
 from siftwell.schema import DEFAULT_TENANT, OBJECT_CHANGES, STORE_OBJECTS
 from siftwell.sources.index import SearchIndex
 from siftwell.streaming.feeds import UNTIL_DONE, follow_changes
@@ -32,7 +32,7 @@ SETTINGS = {
 _COMMANDS = {
     "rebuild": ("Index the store's objects anew, for all live apps or for one.", "source index"),
     "search": ("Answer JSON-lines files of search calls.", "index files output"),
-    "ingest": ("Load JSON-lines files of free-form uploads into an index of their own.", "index files"),
+    "ingest": ("Make JSON-lines files of free-form uploads the content of an index.", "index files"),
     "follow": ("Apply Parquet files of index and unindex calls as they arrive, resuming after a stop.", "index files"),
     "compact": ("Fold the changes that lie over the index into its tenant folders.", "index"),
     "export": ("Write the indexed objects as JSON lines, one folder per tenant.", "index output"),
@@ -95,12 +95,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             store = spark.read.schema(STORE_OBJECTS).parquet(f"{options.source}/store_objects.parquet")
             rebuild_tenant(SearchIndex(spark, options.index), store, options.app)
         case "search":
-            answers = answer_search_file(
-                spark, options.index, options.files, options.output, options.default_tenant, full_syntax=True
-            )
+            answers = answer_search_file(spark, options.index, options.files, options.output, options.default_tenant)
             print(f"Answered {answers.count()} calls.")
         case "ingest":
-            statuses = load_upload_files(spark, options.files, options.index, options.default_tenant)
+            statuses = load_upload_files(spark, options.files, options.index, options.default_tenant, with_postings=True)
             statuses.groupBy("status").count().show()
         case "follow":
             reader = spark.readStream.schema(OBJECT_CHANGES).option("maxFilesPerTrigger", options.files_per_batch)

@@ -3,6 +3,7 @@
 Every call builds a one-row batch for the same joins that the batch jobs use.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from siftwell.functions.fields import DOCID_FIELD, SORT_FIELDS, list_key, sort_value
 from siftwell.functions.text import BLANKS, is_filled
@@ -19,7 +20,7 @@ from siftwell.operators.documents import documents
 from siftwell.operators.matching import matching_documents, term_clauses
 from siftwell.operators.ranking import with_new_docids
 from siftwell.operators.scaling import checkpoint_for_join
-from siftwell.plans.geography import nearby_documents
+from siftwell.plans.geography import objects_in_circles
 from siftwell.plans.json_uploads import own_field
 from siftwell.plans.listings import sort_keys
 from siftwell.plans.maintenance import purged_by_rules
@@ -35,6 +36,7 @@ from siftwell.plans.similarity import similar_clauses
 from siftwell.schema import (
     DEFAULT_PAGE_SIZE,
     DEFAULT_TENANT,
+    FREE_FORM_CONTENT,
     KEY,
     MAX_PAGE_NO,
     OBJECT_COLUMNS,
@@ -44,6 +46,7 @@ from siftwell.schema import (
     STORE_OBJECTS,
 )
 from siftwell.sources.index import COMPACT_EVERY, FOLD_FROM_SHARE, SearchIndex
+from siftwell.sources.uploads import read_body
 
 Terms = Mapping[str, str | int | bool | None]
 
@@ -70,6 +73,17 @@ def _term_entries(terms: Terms | None) -> list[dict]:
     ]
 
 
+def _declared_part(value: object, column: DataType) -> object:
+    """As much of a value as a column of that type can hold."""
+    if isinstance(column, StructType) and isinstance(value, Mapping):
+        return {key: _declared_part(inner, column[key].dataType) for key, inner in value.items() if key in column.names}
+    if isinstance(column, ArrayType) and isinstance(value, list):
+        return [_declared_part(element, column.elementType) for element in value]
+    if type(value) is int:
+        return value if value.bit_length() < {"int": 32, "bigint": 64}.get(column.simpleString(), 0) else None
+    return value if {str: "string", bool: "boolean"}.get(type(value)) == column.simpleString() else None
+
+
 @dataclass(frozen=True)
 class Page:
     """Which hits to return.
@@ -206,7 +220,7 @@ class Searcher:
     ) -> Hits:
         """The addresses in a circle or, for another type, their parents whose own document matches a query string."""
         search = self._search(object_type, lat=float(lat), lng=float(lng), radius_km=radius_km)
-        near = self._hits(nearby_documents(self.objects, search, self.points))
+        near = self._hits(objects_in_circles(self.objects, search, self.points))
         if object_type == "address" or _is_blank(query):
             return near
         matches = query_documents(near.objects, self._search(object_type, query_text=query))
@@ -219,7 +233,8 @@ class Searcher:
     def count(self, object_type: str | None = None, terms: Terms | None = None) -> int:
         """The number of documents, children included, of a type and, if given, with all the terms."""
         if terms is None:
-            return query_documents(self.objects, self._search(object_type, query_text="*"), self.postings).count()
+            everything = query_documents(self.objects, self._search(object_type, query_text="*"), self.postings)
+            return everything.distinct().count()
         clauses = term_clauses(self._search(object_type, terms=_term_entries(terms)))
         return matching_documents(self.objects, clauses, postings=self.postings).distinct().count()
 
@@ -250,9 +265,24 @@ class Writer:
         self.tenant = tenant_name(app, default_tenant)
 
     def put(self, objects: Iterable[Mapping | None]) -> None:
-        """Add objects, or replace those with the same id. Objects without an id are skipped."""
-        by_id = {obj["id"]: {**obj, "tenant": self.tenant} for obj in objects if obj and obj.get("id") is not None}
-        self._change("index", self.index.spark.createDataFrame(list(by_id.values()), STORE_OBJECTS))
+        """Add objects, or replace those with the same id. Objects without an id are skipped.
+
+        An object that does not fit the declared columns is stored as JSON too, and all its fields can be
+        searched. Raises ValueError if its id is no string or its `nstd` no list.
+        """
+        declared, by_id = StructType.fromDDL(STORE_OBJECTS), {}
+        for obj in objects:
+            if obj and obj.get("id") is not None:
+                row = _declared_part(obj, declared)
+                if row != obj or "tenant" in obj:
+                    source = json.dumps(dict(obj), ensure_ascii=False)
+                    row |= {"source": source, **read_body(source)}
+                if "flaw" in row:
+                    raise ValueError(f"The object {obj['id']!r} cannot be indexed: {row['flaw']}.")
+                by_id[obj["id"]] = row | {"tenant": self.tenant}
+        free_form = any("source" in row for row in by_id.values())
+        schema = f"{STORE_OBJECTS}, {FREE_FORM_CONTENT}" if free_form else STORE_OBJECTS
+        self._change("index", self.index.spark.createDataFrame(list(by_id.values()), schema))
 
     def remove(self, ids: Iterable[str]) -> None:
         """Remove objects together with their nested children."""

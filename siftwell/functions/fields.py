@@ -5,7 +5,7 @@ never null, so they combine freely with `&`, `|` and `~`. A document without the
 Values are compared as given, and the words of text fields are lower-case.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ from siftwell.schema import ALL_FIELDS, INTEGER_FIELDS, NUMBER, OWN_DOCUMENT, TE
 DOCID_FIELD = "_docid"
 SORT_FIELDS = (DOCID_FIELD, *(field for field in ALL_FIELDS if field != "nstdparentid"))
 
+# A sort text is made of these digits. Replacing them by their mirror image reverses the order.
+_DIGITS = "0123456789ABCDEF"
+# Its first digit tells its class. A missing value sorts like 0 among numbers, and below every text.
+_NEGATIVE, _MISSING, _POSITIVE, _TEXT = "0123"
+
 
 def child_count() -> Column:
     """The number of an object's nested children: the non-null elements of `nstd`."""
@@ -45,6 +50,65 @@ def sort_value(field: str) -> Column:
     return F.col(field).cast("string")
 
 
+def _integer_sort_text(number: Column) -> Column:
+    number = number.cast("bigint")
+    sign = F.when(number < 0, _NEGATIVE).when(number > 0, _POSITIVE)
+    return F.concat(sign, F.lpad(F.hex(number), 16, "0"))
+
+
+def _decimal_sort_text(number: Column) -> Column:
+    """For the text of a number of any length: the place of its first digit, and then its digits."""
+    whole, fraction, exponent = (F.regexp_extract(number, r"(\d+)\.?(\d*)E?(.*)", group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    scale = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("bigint"), F.lit(0))
+    # The digits move up by one, which leaves 0 to mark their end.
+    size = F.concat(F.hex(scale + 2**33), F.translate(F.rtrim(digits, F.lit("0")), _DIGITS, _DIGITS[1:]), F.lit("0"))
+    size = F.when(number.endswith("Infinity"), "F").when(digits != "", size)
+    negative = F.concat(F.lit(_NEGATIVE), F.translate(size, _DIGITS, _DIGITS[::-1]))
+    signed = F.when(number.startswith("-"), negative).otherwise(F.concat(F.lit(_POSITIVE), size))
+    return F.coalesce(signed, F.lit(_MISSING))
+
+
+def typed_sort_texts(wanted: Column, fields: Sequence[str]) -> Column:
+    """For `sort_key`: an object's values of those `fields` that are in the list `wanted`, as (field, text)."""
+
+    def entry(field: str) -> Column:
+        value = sort_value(field)
+        is_number = field == DOCID_FIELD or field in INTEGER_FIELDS
+        text = _integer_sort_text(value) if is_number else F.concat(F.lit(_TEXT), F.hex(value))
+        return F.when(F.array_contains(wanted, field), F.struct(F.lit(field).alias("field"), text.alias("text")))
+
+    return F.array_compact(F.array(*map(entry, fields or [DOCID_FIELD])))
+
+
+def free_form_sort_texts(wanted: Column) -> Column:
+    """`typed_sort_texts` for a free-form object, in which any field can sort, as a number or as text."""
+
+    def entry(field: Column) -> Column:
+        is_point = (field["field"] == "latlng") & field["text_value"].contains(",")
+        value = F.coalesce(F.when(~is_point, field["text_value"]), list_key(field["elements"]))
+        text = F.when(field["number_value"].isNull(), F.concat(F.lit(_TEXT), F.hex(value)))
+        return F.struct(field["field"].alias("field"), text.otherwise(_decimal_sort_text(value)).alias("text"))
+
+    own = F.transform(F.filter("fields", lambda field: F.array_contains(wanted, field["field"])), entry)
+    own = F.filter(own, lambda found: found["field"] != DOCID_FIELD)
+    return F.concat(own, typed_sort_texts(wanted, [DOCID_FIELD]))
+
+
+def sort_key(keys: Column, sort_texts: Column) -> Column:
+    """One text that ascends in the order of `keys`, a list of (field, descending) that may differ in every row.
+
+    A field that the object lacks counts as missing, and of two values of one field the lower counts.
+    """
+
+    def part(key: Column) -> Column:
+        own = F.array_min(F.filter(sort_texts, lambda entry: entry["field"] == key["field"])["text"])
+        text = F.concat(F.coalesce(own, F.lit(_MISSING)), F.lit("!"))
+        return F.when(key["descending"], F.translate(text, f"!{_DIGITS}", f"~{_DIGITS[::-1]}")).otherwise(text)
+
+    return F.array_join(F.transform(keys, part), "")
+
+
 def field_text(field: str) -> Column:
     """The searchable text of a document's single-valued field, null if it has none."""
     if field in ("name", TEXT, NUMBER):

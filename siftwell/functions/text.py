@@ -10,6 +10,7 @@ BLANKS = "".join(map(chr, range(0x21)))
 
 MAX_EDITS = 2
 _EDIT_KEY_LENGTH = 3
+_LONGEST_JVM_PATTERN = 256
 
 # A word is a run of letters, digits and underscores that is not underscores alone. Some punctuation
 # joins two letters (can't, u.s.a) or two digits (3.14). All repeats are possessive, so the JVM
@@ -55,6 +56,18 @@ def wildcard_regex(pattern: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>"), with_runs, F.lit(r"\z)"))
 
 
+def wildcard_tests(pattern: Column) -> tuple[Column, Column]:
+    """A pattern of any length as either a `regex` for the JVM or an `expression`; the other is null.
+
+    The JVM recurses once for each part of a pattern, so a long one goes to `functions.expressions`.
+    """
+    quoted = F.regexp_replace(pattern, r"(?s)\\(.)|([^*?])|(.)", r"[\\$1$2]$3")
+    with_runs = F.replace(F.replace(quoted, F.lit(r"[\]?"), F.lit(".")), F.lit(r"[\]*"), F.lit(".*"))
+    expression = F.regexp_replace(with_runs, r"\[\\([a-z])\]", "$1")
+    is_short = F.length(pattern) <= _LONGEST_JVM_PATTERN
+    return F.when(is_short, wildcard_regex(pattern)), F.when(~is_short, expression)
+
+
 def wildcard_prefix(pattern: Column) -> Column:
     """Text that every token which fits the pattern starts with, possibly empty."""
     return F.regexp_extract(pattern, r"\A[^*?\\]*", 0)
@@ -142,3 +155,29 @@ def phrase_slop(text_words: Column, phrase: Column, max_slop: Column) -> Column:
 
     # As the argument of a lambda, the text is split once and not anew for each of its words.
     return F.transform(F.array(text_words), least_slop)[0]
+
+
+def holds_phrase(places: Column, max_slop: Column) -> Column:
+    """Whether a text holds a phrase within `max_slop`, given the list of positions of each word of the phrase.
+
+    As in `phrase_slop`, every word takes its earliest free position from each possible lowest start.
+    """
+
+    def with_places(listed: Column) -> Column:
+        def fits_from(start: Column) -> Column:
+            def take_next(taken: Column, own: Column) -> Column:
+                earliest = start + F.size(taken)
+                free = F.filter(own, lambda at: at.between(earliest, earliest + max_slop) & ~F.array_contains(taken, at))
+                return F.array_append(taken, F.array_min(free))
+
+            return F.aggregate(listed, F.array().cast("array<int>"), take_next, lambda taken: F.forall(taken, F.isnotnull))
+
+        starts = F.transform(listed, lambda own, offset: F.transform(own, lambda at: at - offset))
+        shared_starts = F.aggregate(starts, listed[0], lambda shared, own: F.array_intersect(shared, own))
+        return (
+            F.when(F.exists(listed, lambda own: F.size(own) == 0), False)
+            .when(max_slop == 0, F.size(shared_starts) > 0)
+            .otherwise(F.exists(F.flatten(starts), fits_from))
+        )
+
+    return F.transform(F.array(places.cast("array<array<int>>")), with_places)[0]

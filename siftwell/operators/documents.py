@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.fields import field_text
 from siftwell.functions.text import is_filled, trimmed, words
-from siftwell.schema import ALL_FIELDS, CHILD_FIELDS, KEYWORD_NAMES, NUMBER, OWN_DOCUMENT, TEXT
+from siftwell.schema import ALL_FIELDS, CHILD_FIELDS, INTEGER_FIELDS, KEYWORD_NAMES, NUMBER, OWN_DOCUMENT, TEXT
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -53,30 +53,57 @@ def field_values(objects: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _free_form_values(objects: DataFrame) -> DataFrame:
-    def inherited(field: str, value: str) -> Column:
-        return F.struct(
-            F.lit(field).alias("field"),
-            F.lit("string").alias("kind"),
-            F.col(value).alias("text_value"),
-            F.lit(None).alias("number_value"),
-            F.lit(None).alias("elements"),
-        )
+def _listed_field(field: str, value: Column) -> Column:
+    """The value of a typed column as an entry of a free-form object's `fields`."""
+    kind = "long" if field in INTEGER_FIELDS else {"tags": "array", "stored": "boolean"}.get(field, "string")
+    return F.struct(
+        F.lit(field).alias("field"),
+        F.lit(kind).alias("kind"),
+        (F.lit(None) if kind == "array" else value).cast("string").alias("text_value"),
+        (value if kind == "long" else F.lit(None)).cast("double").alias("number_value"),
+        (value if kind == "array" else F.lit(None)).cast("array<string>").alias("elements"),
+    )
+
+
+def all_free_form(objects: DataFrame) -> DataFrame:
+    """Fill in `fields` and `children` for the objects that have only typed columns, so that all are read alike."""
+
+    def listed(values: dict[str, Column]) -> Column:
+        entries = (F.when(value.isNotNull(), _listed_field(field, value)) for field, value in values.items())
+        return F.array_compact(F.array(*entries))
 
+    def as_child(child: Column) -> Column:
+        values = {"name": child["name"], TEXT: child["properties"]["text"], NUMBER: child["properties"]["number"]}
+        return F.when(child.isNotNull(), F.struct(F.to_json(child).alias("source"), listed(values).alias("fields")))
+
+    own = listed({field: F.col(field) for field in ALL_FIELDS if field != "nstdparentid"})
+    children = F.coalesce("children", F.transform("nstd", as_child), F.array())
+    return objects.withColumns({"fields": F.coalesce("fields", own), "children": children})
+
+
+def _free_form_values(objects: DataFrame) -> DataFrame:
     def child_fields(child: Column) -> Column:
         own = F.filter(child["fields"], lambda entry: ~entry["field"].isin("id", "type", "nstdparentid"))
-        return F.concat(own, F.array(inherited("type", "type"), inherited("nstdparentid", "id")))
-
+        return F.concat(own, F.array(_listed_field("type", F.col("type")), _listed_field("nstdparentid", F.col("id"))))
+
+    def one_entry(name: Column) -> Column:
+        spellings = F.filter("listed", lambda entry: entry["field"] == name)
+        values = F.transform(spellings, lambda entry: F.coalesce(entry["elements"], F.array(entry["text_value"])))
+        merged = spellings[0].withField("text_value", F.lit(None).cast("string")).withField("elements", F.flatten(values))
+        return F.when(F.size(spellings) == 1, spellings[0]).otherwise(merged)
+
+    # Two paths can spell the same field, which then has the values of both.
+    names = F.array_distinct("listed.field")
+    entries = F.when(F.size(names) == F.size("listed"), F.col("listed")).otherwise(F.transform(names, one_entry))
+    is_place = F.col("field") == "latlng"
     per_document = F.concat(F.array("fields"), F.transform("children", child_fields))
-    value = F.coalesce("text_value", F.col("number_value").cast("string"), F.array_join("elements", " "))
-    is_point = (F.col("field") == "latlng") & F.col("value").contains(",")
     return (
         objects.select("*", F.posexplode(per_document).alias("child_pos", "listed"))
         .withColumn("child_pos", F.col("child_pos") + OWN_DOCUMENT)
-        .select("*", F.inline("listed"))
-        .withColumn("value", value)
-        .where(F.col("value").isNotNull() & ~is_point)
-        .withColumn("elements", F.filter("elements", is_filled))
+        .select("*", F.inline(entries))
+        .withColumn("elements", F.filter("elements", lambda text: is_filled(text) & ~(is_place & text.contains(","))))
+        .withColumn("value", F.coalesce("text_value", F.array_join("elements", " ")))
+        .where(F.col("value").isNotNull() & ~(is_place & F.col("value").contains(",")))
     )
 
 

@@ -3,29 +3,33 @@
 A clause is a row that has the `SEARCH_COLUMNS` of its search, and those of the following that it needs:
 
     field, field_class  where it looks: in one field, or in all "text" or all "keyword" fields
-    equals, prefix, at_least, below, infix, regex, resembles
+    equals, prefix, at_least, below, infix, regex, expression, resembles (within so many edits)
                         tests that one token must all pass; without any, every token does
     clause_no, needed   its number, and how many clauses a document must meet; by default one
     forbidden           true if a document that meets it does not match
 
-The work grows with the tokens plus the matches, and not with objects times searches.
+A token is looked up by its text or its first characters. Patterns and fuzzy words are first resolved
+against the distinct terms of their field, so they are tested once per term, however often it occurs.
+Only a range is compared with every token of its tenant's field.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from siftwell.functions.expressions import Expression
 from siftwell.functions.fields import newest_first
-from siftwell.functions.text import is_filled, is_plain, may_be_close, trimmed, words
-from siftwell.operators.documents import field_values, value_tokens
-from siftwell.operators.ranking import leading_rows
+from siftwell.functions.text import edit_distance, edit_keys, is_filled, is_plain, may_be_close, trimmed, words
+from siftwell.operators import documents
+from siftwell.operators.ranking import first_rows
 from siftwell.operators.scaling import (
     broadcast_if_small,
     checkpoint_for_join,
     ensure_checkpoint_dir,
     fits_broadcast,
-    task_count,
     total_bytes,
 )
 from siftwell.schema import ALL_FIELDS, KEYWORD_FIELDS, KEYWORD_NAMES, TEXT_FIELDS
@@ -33,13 +37,16 @@ from siftwell.schema import ALL_FIELDS, KEYWORD_FIELDS, KEYWORD_NAMES, TEXT_FIEL
 SEARCH_COLUMNS = ["search_id", "tenant", "scope_type", "skip", "depth"]
 PAGE_COLUMNS = ["search_id", "id", "hit_rank", "total"]
 
-_OPEN_TESTS = ("prefix", "at_least", "below", "infix", "regex", "resembles")
+_CHEAP_TESTS = ("prefix", "at_least", "below")
+_COSTLY_TESTS = ("infix", "regex", "expression", "resembles")
+CLAUSE_TESTS = ("field", "field_class", "equals", *_CHEAP_TESTS, *_COSTLY_TESTS, "edits")
 _DEFAULTS = {"clause_no": 0, "needed": 1, "forbidden": False}
 
 # A clause is joined on its anchor: the whole token if it asks for one, else the start of its prefix.
-# Every length in use costs each token a lookup, so there are only a few.
-_WHOLE_TOKEN = -1
+# Every length in use costs each token a lookup, so there are only a few. A fuzzy word has its edit keys.
+_WHOLE_TOKEN, _EDIT_KEY = -1, -2
 _ANCHOR_LENGTHS = (8, 2, 0)
+_ANCHOR_KEY = ["tenant", "field", "anchor_length", "anchor"]
 
 _BITS_IN_MASK = 64
 
@@ -80,32 +87,26 @@ def term_clauses(searches: DataFrame) -> DataFrame:
     ).drop("entry")
 
 
-def _with_named_fields(clauses: DataFrame, objects: DataFrame) -> DataFrame:
+def _with_named_fields(clauses: DataFrame, objects: DataFrame, postings: DataFrame | None) -> DataFrame:
     """Repeat each clause on a class of fields for every field in it. Free-form objects are asked for theirs."""
     field_class = F.col("field_class")
     if "fields" not in objects.columns:
         members = F.when(field_class == "text", F.lit(list(TEXT_FIELDS))).otherwise(F.lit(list(KEYWORD_FIELDS)))
         return clauses.withColumn("field", F.explode(F.when(field_class.isNull(), F.array("field")).otherwise(members)))
     class_of_field = F.when(F.col("field").isin(*KEYWORD_NAMES), "keyword").otherwise("text")
-    in_use = field_values(objects, ALL_FIELDS).select("tenant", "field").distinct()
-    members = in_use.select("tenant", class_of_field.alias("field_class"), F.col("field").alias("member"))
+    in_use = (documents.field_values(objects, ALL_FIELDS) if postings is None else postings).select("tenant", "field")
+    members = in_use.distinct().select("tenant", class_of_field.alias("field_class"), F.col("field").alias("member"))
     joined = clauses.join(checkpoint_for_join(members), ["tenant", "field_class"], "left")
     return joined.withColumn("field", F.coalesce("member", "field")).drop("member")
 
 
-def _anchored(clauses: DataFrame, objects: DataFrame) -> tuple[DataFrame, dict]:
+def _anchored(clauses: DataFrame) -> tuple[DataFrame, dict]:
     """Give the clauses their join keys and checkpoint them. The same pass sums up, in a few values, what they use."""
-    unset = F.lit(None).cast("string")
-    absent = {name: unset for name in ("field", "field_class", "equals", "prefix") if name not in clauses.columns}
-    absent |= {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in clauses.columns}
     prefix = F.coalesce("prefix", F.lit(""))
     longest = F.coalesce(*(F.when(F.length(prefix) >= length, length) for length in _ANCHOR_LENGTHS))
     anchor_length = F.when(F.col("equals").isNull(), longest).otherwise(_WHOLE_TOKEN)
-    anchored = (
-        _with_named_fields(clauses.withColumns(absent).fillna(_DEFAULTS), objects)
-        .withColumns({"anchor_length": anchor_length, "anchor": F.coalesce("equals", F.left(prefix, anchor_length))})
-        .dropna(subset=["tenant", "field"])
-        .drop("field_class", "equals")
+    anchored = clauses.dropna(subset=["tenant", "field"]).withColumns(
+        {"anchor_length": anchor_length, "anchor": F.coalesce("equals", F.left(prefix, anchor_length))}
     )
 
     summary = Observation()
@@ -118,19 +119,24 @@ def _anchored(clauses: DataFrame, objects: DataFrame) -> tuple[DataFrame, dict]:
         F.max("anchor").alias("highest_anchor"),
         F.bool_or(F.col("forbidden") | (F.col("needed") > 1)).alias("needs_counting"),
         F.bool_and((F.col("needed") == 1) | (F.col("clause_no") < _BITS_IN_MASK)).alias("fits_mask"),
-        *(F.count(test).alias(test) for test in _OPEN_TESTS if test in anchored.columns),
+        *(F.count(test).alias(test) for test in _CHEAP_TESTS + _COSTLY_TESTS if test in anchored.columns),
     )
     ensure_checkpoint_dir(clauses.sparkSession)
     return observed.checkpoint(), summary.get
 
 
-def _joined_to_tokens(objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict) -> DataFrame:
+def _searched_tokens(
+    objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict, with_positions: bool = False
+) -> DataFrame:
+    """The tokens that the clauses could meet, each with the `lengths` of anchor by which to look it up."""
     term, fields, lengths = F.col("term"), sorted(summary["known_fields"]), sorted(summary["anchor_lengths"])
     if postings is None:
-        searched = field_values(objects, fields)
+        searched = documents.field_values(objects, fields)
     else:
         # Written postings are sorted by field and term, so these bounds skip most of their row groups.
-        searched = postings.where(F.col("field").isin(fields) & (term >= F.lit(summary["lowest_anchor"])))
+        searched = postings.where(term >= F.lit(summary["lowest_anchor"]))
+        if "fields" not in objects.columns:
+            searched = searched.where(F.col("field").isin(fields))
         if lengths == [_WHOLE_TOKEN]:
             searched = searched.where(term <= F.lit(summary["highest_anchor"]))
 
@@ -146,17 +152,16 @@ def _joined_to_tokens(objects: DataFrame, postings: DataFrame | None, clauses: D
         searched = searched.where(F.col("any_type") | F.array_contains("types", F.col("type")))
     else:
         searched = searched.withColumn("lengths", F.lit(lengths).cast("array<int>"))
-    if postings is None:
-        searched = searched.withColumn("term", F.explode(F.array_distinct(value_tokens())))
+    if postings is not None:
+        return searched
+    if with_positions:
+        return documents.postings(searched, documents.value_tokens(), searched.columns)
+    return searched.withColumn("term", F.explode(F.array_distinct(documents.value_tokens())))
 
-    anchor = F.when(F.col("anchor_length") == _WHOLE_TOKEN, term).otherwise(F.left(term, "anchor_length"))
-    candidates = (
-        searched.withColumn("anchor_length", F.explode("lengths"))
-        .withColumn("anchor", anchor)
-        .join(broadcast_if_small(clauses, summary["size"]), ["tenant", "field", "anchor_length", "anchor"])
-    )
 
-    # The tests that the anchor leaves open, cheapest first.
+def _passes_plain_tests(summary: dict) -> Column:
+    """Whether a `term` passes those tests in use that its anchor leaves open and Spark can compile, cheapest first."""
+    term, passes = F.col("term"), F.lit(True)
     tests = {
         "prefix": term.startswith(F.col("prefix")),
         "at_least": term >= F.col("at_least"),
@@ -165,19 +170,92 @@ def _joined_to_tokens(objects: DataFrame, postings: DataFrame | None, clauses: D
         "resembles": may_be_close(term, F.col("resembles")),
         "regex": F.rlike(term, F.col("regex")),
     }
-    passes = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
     for name, test in tests.items():
         if summary.get(name):
             passes &= F.col(name).isNull() | test
-    return candidates.where(passes)
+    return passes
 
 
-def clause_matches(objects: DataFrame, clauses: DataFrame, postings: DataFrame | None = None) -> DataFrame:
-    """One row per token and clause that it meets, with the columns of both.
+def _with_patterns_resolved(
+    objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict
+) -> DataFrame:
+    """Replace each clause with a costly test by one clause for every term of its field that passes."""
+    costly = [name for name in _COSTLY_TESTS if name in clauses.columns]
+    tests = [name for name in (*_CHEAP_TESTS, *costly, "edits") if name in clauses.columns]
+    is_costly, term = F.coalesce(*costly).isNotNull(), F.col("term")
+    digest = F.unhex(F.md5(F.to_json(F.struct("tenant", "field", *tests))))
+    unresolved = clauses.where(is_costly).withColumn("pattern", digest)
+
+    def as_edit_anchors(word: Column) -> Column:
+        return F.transform(edit_keys(word), lambda key: F.struct(F.lit(_EDIT_KEY), key)).cast(anchor_list)
+
+    anchor_list = "array<struct<anchor_length:int,anchor:string>>"
+    lengths = sorted(set(summary["anchor_lengths"]) - {_WHOLE_TOKEN})
+    term_anchors = F.array(*(F.struct(F.lit(length), F.left(term, F.lit(length))) for length in lengths)).cast(anchor_list)
+    own_anchors = F.array(F.struct("anchor_length", "anchor"))
+    if summary.get("resembles"):
+        term_anchors = F.concat(term_anchors, as_edit_anchors(term))
+        own_anchors = F.when(F.col("resembles").isNull(), own_anchors).otherwise(as_edit_anchors(F.col("resembles")))
+    patterns = unresolved.select("pattern", "tenant", "field", *tests, F.inline(own_anchors)).distinct()
+
+    passing = (
+        _searched_tokens(objects, postings, unresolved, summary)
+        .select("tenant", "field", "term")
+        .distinct()
+        .select("*", F.inline(term_anchors))
+        .join(broadcast_if_small(patterns, summary["size"] * (10 if summary.get("resembles") else 1)), _ANCHOR_KEY)
+        .where(_passes_plain_tests(summary))
+    )
+    if summary.get("resembles"):
+        # The exact distance cannot be compiled. Exploding it keeps it out of the join that every term passes.
+        is_close = F.col("resembles").isNull() | (edit_distance(term, F.col("resembles")) <= F.col("edits"))
+        passing = passing.select("pattern", "term", *tests).distinct()
+        passing = passing.withColumn("is_close", F.explode(F.array(is_close))).where(F.col("is_close"))
+    if summary.get("expression"):
+
+        @F.arrow_udf("boolean")
+        def fits(expressions: pa.Array, terms: pa.Array) -> pa.Array:
+            compiled = {text: Expression(text) for text in expressions.drop_null().unique().to_pylist()}
+            pairs = zip(expressions.to_pylist(), terms.to_pylist())
+            return pa.array([text is None or compiled[text].matches(token) for text, token in pairs])
+
+        passing = passing.where(fits("expression", "term"))
+
+    resolved = passing.select("pattern", term.alias("equals")).join(
+        broadcast_if_small(unresolved.drop("equals", *tests), summary["size"]), "pattern"
+    )
+    return clauses.where(~is_costly).unionByName(resolved, allowMissingColumns=True).drop("pattern", "edits", *costly)
+
+
+def _matches_and_summary(
+    objects: DataFrame, clauses: DataFrame, postings: DataFrame | None, with_positions: bool = False
+) -> tuple[DataFrame, dict]:
+    unset = F.lit(None).cast("string")
+    absent = {name: unset for name in ("field", "field_class", "equals", "prefix") if name not in clauses.columns}
+    absent |= {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in clauses.columns}
+    named = _with_named_fields(clauses.withColumns(absent).fillna(_DEFAULTS), objects, postings)
+    clauses, summary = _anchored(named.drop("field_class"))
+    if any(summary.get(name) for name in _COSTLY_TESTS):
+        clauses, summary = _anchored(_with_patterns_resolved(objects, postings, clauses, summary))
+
+    term = F.col("term")
+    anchor = F.when(F.col("anchor_length") == _WHOLE_TOKEN, term).otherwise(F.left(term, "anchor_length"))
+    in_scope = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
+    matches = (
+        _searched_tokens(objects, postings, clauses, summary, with_positions)
+        .withColumn("anchor_length", F.explode("lengths"))
+        .withColumn("anchor", anchor)
+        .join(broadcast_if_small(clauses.drop("equals"), summary["size"]), _ANCHOR_KEY)
+        .where(in_scope & _passes_plain_tests(summary))
+    )
+    return matches, summary
 
-    `resembles` is only tested roughly, and leaves the exact spelling distance to the caller.
-    """
-    return _joined_to_tokens(objects, postings, *_anchored(clauses, objects))
+
+def clause_matches(
+    objects: DataFrame, clauses: DataFrame, postings: DataFrame | None = None, with_positions: bool = False
+) -> DataFrame:
+    """One row per token and clause that it meets, with the columns of both and, if asked for, its `positions`."""
+    return _matches_and_summary(objects, clauses, postings, with_positions)[0]
 
 
 def matching_documents(
@@ -186,34 +264,52 @@ def matching_documents(
     carried: Sequence[str] = ("id", "timestamp"),
     postings: DataFrame | None = None,
 ) -> DataFrame:
-    """The documents that match each search. One may be listed repeatedly.
+    """The documents that match each search. One may be listed repeatedly, but a hit's rows share a partition.
 
     Returns `search_id`, `skip`, `depth`, `docid`, the `carried` columns of the object and `child_pos`.
     If the objects' written `postings` are given, these are searched and the objects are not read.
     """
-    clauses, summary = _anchored(clauses, objects)
-    matches = _joined_to_tokens(objects, postings, clauses, summary)
+    matches, summary = _matches_and_summary(objects, clauses, postings)
     document = ["search_id", "skip", "depth", "docid", *carried, "child_pos"]
+    if postings is not None or not fits_broadcast(objects.sparkSession, summary["size"]):
+        # Several tokens can meet one clause. A bit per clause counts it once without a further shuffle.
+        clause_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("clause_no"))
+        met = F.bit_count(F.bit_or(clause_bit)) if summary["fits_mask"] else F.count_distinct("clause_no")
+        return (
+            matches.repartition("search_id", "docid")
+            .groupBy(document)
+            .agg(met.alias("met"), F.max("needed").alias("needed"), F.bool_or("forbidden").alias("barred"))
+            .where((F.col("met") >= F.col("needed")) & ~F.col("barred"))
+            .select(document)
+        )
     if not summary["needs_counting"]:
         return matches.select(document)
-    # Several tokens can meet one clause. A bit per clause counts it once without a further shuffle.
-    clause_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("clause_no"))
-    met = F.bit_count(F.bit_or(clause_bit)) if summary["fits_mask"] else F.count_distinct("clause_no")
-    return (
-        matches.groupBy(document)
-        .agg(met.alias("met"), F.max("needed").alias("needed"), F.bool_or("forbidden").alias("barred"))
-        .where((F.col("met") >= F.col("needed")) & ~F.col("barred"))
-        .select(document)
-    )
+
+    # Behind a broadcast join the rows of an object still follow one another, so they need no shuffle to be counted.
+    def enough_met(rows: pa.Table) -> list[pa.RecordBatch]:
+        counts = [("clause_no", "count_distinct"), ("needed", "max"), ("forbidden", "any")]
+        counted = rows.group_by(document, use_threads=False).aggregate(counts)
+        enough = pc.field("clause_no_count_distinct") >= pc.field("needed_max")
+        return counted.filter(enough & ~pc.field("forbidden_any")).select(document).to_batches()
+
+    def count_clauses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.concat_tables([*unfinished, pa.table(batch)])
+            of_last_object = pc.equal(rows["docid"], batch["docid"][-1])
+            unfinished = [rows.filter(of_last_object)]
+            yield from enough_met(rows.filter(pc.invert(of_last_object)))
+        for rows in unfinished:
+            yield from enough_met(rows)
+
+    return matches.select(*document, *_DEFAULTS).mapInArrow(count_clauses, matches.select(document).schema.toNullable())
 
 
-def rank_hits(matches: DataFrame, order: Sequence[Column] = (), from_first: bool = False) -> DataFrame:
+def rank_hits(matches: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     """Reduce matching documents to their objects, and keep each search's page of them, by default newest first.
 
-    Adds `hit_rank` and the exact `total`. With `from_first`, the earlier pages are kept as well. Every
-    search is spread over all tasks, and one shuffle serves both to drop repeats and to rank a shard.
+    Adds `hit_rank` and the exact `total`. The rows of one hit must share a partition. Every task counts
+    its own hits and passes on only as many as the page needs.
     """
-    shard = F.pmod(F.hash("docid"), F.lit(task_count(matches.sparkSession)))
-    hits = matches.drop("child_pos").withColumn("shard", shard).repartition("search_id", "shard").distinct()
-    ranked = leading_rows(hits, ["search_id"], order or newest_first())
-    return ranked if from_first else ranked.where(F.col("hit_rank") > F.col("skip"))
+    ranked = first_rows(matches.drop("child_pos"), "search_id", order or newest_first())
+    return ranked.where(F.col("hit_rank") > F.col("skip"))

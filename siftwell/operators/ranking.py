@@ -1,14 +1,17 @@
-"""Ranking and numbering, arranged so that no task ever receives a whole large group.
+"""Ranking and numbering, with the rows of a large group shared among many tasks.
 
 For a constant limit of up to 1000 rows, jobs use a plain `row_number` window: Spark applies such a
 limit in every map task, before the shuffle. This module is for limits that differ by group, and for
 ranks without any limit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, task_count
@@ -16,21 +19,29 @@ from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_di
 # How many shards of one group a task merges in each step of `leading_rows`.
 _FAN_IN = 64
 
+# A task of `first_rows` gets about this many rows. Groups that ask for more than `_DEEP` are ranked in slices.
+_ROWS_PER_SHARD = 200_000
+_DEEP = 10_000
+
 # Lanes are hashed to tasks, and several per task even out the collisions.
 _LANES_PER_TASK = 8
 
 
 def leading_rows(
-    rows: DataFrame, group: list[str], order: Sequence[Column | str], weight: str | None = None
+    rows: DataFrame,
+    group: list[str],
+    order: Sequence[Column | str],
+    weight: str | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """The first `depth` rows of each group, with their `hit_rank` and the `total` size of the group.
 
-    The rows need the columns `depth`, at least 1, and `shard`, a salt below `task_count`. Each shard
-    keeps its own first rows, and shards are merged in steps, so a merging task sees at most 64 times
-    `depth` rows of a group. If a `weight` column is named, `total` is its sum.
+    The rows need the columns `depth`, at least 1, and `shard`, a salt below `shards`, by default
+    `task_count`. Each shard keeps its own first rows, and shards are merged in steps, so a merging task
+    sees at most 64 times `depth` rows of a group. If a `weight` column is named, `total` is its sum.
     """
     rows = rows.withColumns({"total": F.col(weight) if weight else F.lit(1), "hit_rank": F.lit(1)})
-    shards = task_count(rows.sparkSession)
+    shards = shards or task_count(rows.sparkSession)
     while True:
         ordered = Window.partitionBy(group if shards == 1 else [*group, "shard"]).orderBy(*order)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -44,6 +55,58 @@ def leading_rows(
         rows = rows.withColumn("shard", F.col("shard") % shards)
 
 
+def shortlists(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Without a shuffle, cut each partition down to its first `depth` objects of each group.
+
+    Of the rest only a few rows go on, and carry the `weight` of all that were left out. Spark's own
+    rank limit cannot do this, as it needs one constant depth and forgets how many rows it dropped.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_row, last_rank = None, 0
+        for batch in filter(len, batches):
+            new_group, new_object = (
+                np.append(last_row is None or batch[c][0] != last_row[c][0], pc.not_equal(batch[c][1:], batch[c][:-1]))
+                for c in (group, "docid")
+            )
+            last_row, distinct = batch.slice(len(batch) - 1), np.flatnonzero(new_group | new_object)
+            if not len(distinct):
+                continue
+            places, new_group = np.arange(len(distinct)), new_group[distinct]
+            ranks = 1 + places - np.maximum.accumulate(np.where(new_group, places, -last_rank))
+            kept = (ranks <= batch["depth"].to_numpy()[distinct]) | np.append(new_group[1:], True)
+            weights = np.diff(batch["weight"].to_numpy()[distinct].cumsum()[kept], prepend=0)
+            last_rank = ranks[-1]
+            yield batch.take(distinct[kept]).set_column(batch.schema.names.index("weight"), "weight", pa.array(weights))
+
+    weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
+    weighted = rows.withColumn("weight", weight.cast("bigint"))
+    return weighted.sortWithinPartitions(group, *order).mapInArrow(cut, weighted.schema.toNullable())
+
+
+def first_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """The first `depth` objects of each group, with their `hit_rank` and the group's `total`.
+
+    The rows need `docid`, with which the order must end, and `depth`. They may have a `weight` to count
+    instead of 1. An object may be repeated in a group if all its rows lie in one partition. Only each
+    partition's own first rows are shuffled, and a deep group is ranked in slices by many tasks.
+    """
+    spark, is_deep = rows.sparkSession, F.col("depth") > _DEEP
+    ensure_checkpoint_dir(spark)
+    sizes = Observation()
+    listed = shortlists(rows, group, order)
+    listed = listed.observe(sizes, F.count("*").alias("all"), F.count_if(is_deep).alias("deep")).checkpoint()
+
+    shards = min(sizes.get["all"] // _ROWS_PER_SHARD + 1, task_count(spark))
+    sharded = listed.withColumn("shard", F.pmod(F.hash("docid"), F.lit(shards)))
+    if sizes.get["deep"] <= _ROWS_PER_SHARD:
+        return leading_rows(sharded, [group], order, "weight", shards).drop("weight")
+
+    totals = checkpoint_for_join(listed.where(is_deep).groupBy(group).agg(F.sum("weight").alias("total")))
+    deep = rank_all(listed.where(is_deep), [group], order).where(F.col("hit_rank") <= F.col("depth")).join(totals, group)
+    return leading_rows(sharded.where(~is_deep), [group], order, "weight", shards).unionByName(deep).drop("weight")
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into even, consecutive slices, adding `slice` and a `place` that counts up within it.
 

@@ -17,17 +17,12 @@ from siftwell.operators.scaling import (
     checkpoint_for_join,
     ensure_checkpoint_dir,
     new_work_folder,
-    spread,
-    task_count,
 )
-from siftwell.plans.saved_searches import answer_calls
-from siftwell.schema import DEFAULT_TENANT, JSON_UPLOADS, KEY, KEYWORD_NAMES, SAVED_SEARCHES
-from siftwell.sources.index import latest_release, publish_release
-from siftwell.sources.uploads import CONTENT_SCHEMA, parse_uploads
-
-# An object's row holds its source JSON, its flattened fields and its children with theirs, so a new
-# version replaces all of them at once.
-UPLOADED_OBJECTS = f"tenant string, id string, upload_id bigint, type string, source string, {CONTENT_SCHEMA}"
+from siftwell.plans.search_calls import answer_calls
+from siftwell.schema import DEFAULT_TENANT, JSON_UPLOADS, KEY, KEYWORD_NAMES, SAVED_SEARCHES, SORTED_SEARCHES
+from siftwell.sources.index import SearchIndex, latest_release
+from siftwell.sources.uploads import parse_uploads
+
 QUARANTINE = "upload_id bigint, tenant string, body string, reason string"
 
 _NUMBER_KINDS = ("long", "double")
@@ -38,10 +33,11 @@ def flatten_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
 
     return (
-        parse_uploads(spread(uploads, "upload_id"))
+        parse_uploads(uploads, parts=["fields"])
         .where(F.col("flaw").isNull())
         .select("upload_id", F.inline("fields"))
         .where(F.col("kind") != "array")
+        .withColumn("text_value", F.when(F.col("kind") != "double", F.col("text_value")))
         .drop("elements")
     )
 
@@ -51,7 +47,7 @@ def json_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
 
     return (
-        parse_uploads(spread(uploads, "upload_id"))
+        parse_uploads(uploads, parts=["fields"])
         .where(F.col("flaw").isNull())
         .select("upload_id", F.inline("fields"))
         .withColumn("elements", F.filter("elements", is_filled))
@@ -69,7 +65,7 @@ def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     field, kind = F.col("field"), F.col("kind")
     field_class = F.when(field == "id", "id").when(field == "latlng", "geo").when(field.isin(*KEYWORD_NAMES), "keyword")
     return (
-        parse_uploads(spread(uploads, "upload_id"))
+        parse_uploads(uploads, parts=["fields"])
         .where(F.col("flaw").isNull())
         .select("tenant", "upload_id", F.inline(entries).alias("field", "kind"))
         .groupBy("tenant", "field")
@@ -124,23 +120,28 @@ def field_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
     ensure_checkpoint_dir(spark)
 
-    parsed = parse_uploads(spread(uploads, "upload_id")).drop("body", "children").checkpoint()
+    parsed = parse_uploads(uploads, parts=["id", "fields"]).drop("body").checkpoint()
     return _kind_conflicts(parsed)
 
 
 def load_upload_files(
-    spark: SparkSession, files_path: str, index_path: str, default_tenant: str = DEFAULT_TENANT
+    spark: SparkSession,
+    files_path: str,
+    index_path: str,
+    default_tenant: str = DEFAULT_TENANT,
+    with_postings: bool = False,
 ) -> DataFrame:
     """Make the uploads in some JSON-lines files the whole content of an index, and return the `status` of each.
 
     That is 'indexed', 'superseded', 'conflict' or the upload's flaw. A bad upload goes to the
-    quarantine while the others are loaded, as does a damaged line.
+    quarantine while the others are loaded, as does a damaged line. The index is a `SearchIndex` like any
+    other, in which the upload_id is the docid.
     """
     ensure_checkpoint_dir(spark)
     reader = spark.read.schema("upload_id bigint, app string, body string, damaged_line string")
     lines = reader.json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
     readable = F.col("damaged_line").isNull() & F.col("upload_id").isNotNull()
-    parsed = parse_uploads(spread(lines.where(readable), "upload_id"), default_tenant).checkpoint()
+    parsed = parse_uploads(lines.where(readable), default_tenant).checkpoint()
 
     conflicting = _kind_conflicts(parsed).select("upload_id", F.lit("conflict").alias("conflict")).distinct()
     checked = (
@@ -157,7 +158,7 @@ def load_upload_files(
     )
 
     losers = broadcast_if_small(statuses.where(F.col("status") != "indexed").select("upload_id", "status"))
-    indexed = parsed.join(losers, "upload_id", "left_anti").withColumnRenamed("body", "source").drop("flaw")
+    indexed = as_searchable(parsed.join(losers, "upload_id", "left_anti"))
     # Spark only notices damage in the columns that it reads, so this reads all of them too.
     damaged = lines.where(~readable).select(
         "upload_id",
@@ -172,11 +173,9 @@ def load_upload_files(
         .unionByName(damaged, allowMissingColumns=True)
     )
 
-    release, load = latest_release(spark, index_path), uuid.uuid4().hex
-    by_tenant = indexed.repartitionByRange(task_count(spark), *KEY)
-    by_tenant.write.partitionBy("tenant").parquet(f"{index_path}/objects/{load}")
-    rejected.write.parquet(f"{index_path}/quarantine/{load}")
-    publish_release(spark, index_path, release, objects=f"objects/{load}", recent=[], quarantine=[f"quarantine/{load}"])
+    quarantine = f"quarantine/{uuid.uuid4().hex}"
+    rejected.write.parquet(f"{index_path}/{quarantine}")
+    SearchIndex(spark, index_path).write(indexed, with_postings=with_postings, quarantine=[quarantine])
     return statuses
 
 
@@ -189,24 +188,22 @@ def ingest_json_files(spark: SparkSession, data_dir: str, index_path: str | None
     return load_upload_files(spark, files_path, index_path or new_work_folder(spark, "index"))
 
 
-def read_uploaded_objects(spark: SparkSession, index_path: str) -> DataFrame:
-    """The current version of each object in an index of uploads, with the columns of `UPLOADED_OBJECTS`.
+def ingest_and_search_uploads(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Load the recorded uploads into a written index with postings, and answer the calls to it from there.
 
-    Uploads that a stream has added since the tenant folders were written compete with their objects.
+    Calls search and sort on whatever fields the objects have. Each answer has `search_id`, `api`,
+    `total`, the page's `ids`, and `next_key`, the upload_id from which the next page continues.
     """
-    release = latest_release(spark, index_path)
-    reader = spark.read.schema(UPLOADED_OBJECTS)
-    folded = reader.parquet(*([f"{index_path}/{release['objects']}"] if "objects" in release else []))
-    if not release.get("recent"):
-        return folded
-    recent = reader.parquet(*(f"{index_path}/{folder}" for folder in release["recent"]))
-    recency = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("upload_id")))
-    if "objects" not in release:
-        return recent.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
-    keys = broadcast_if_small(recent.select(KEY))
-    contested = folded.join(keys, KEY, "left_semi").unionByName(recent)
-    newest = contested.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
-    return folded.join(keys, KEY, "left_anti").unionByName(newest)
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+    calls = spark.read.schema(SORTED_SEARCHES).parquet(f"{data_dir}/upload_searches.parquet")
+    files_path, index_path = new_work_folder(spark, "uploads"), index_path or new_work_folder(spark, "index")
+
+    uploads.write.json(files_path)
+    load_upload_files(spark, files_path, index_path, with_postings=True)
+
+    index = SearchIndex(spark, index_path)
+    answers = answer_calls(calls, index.objects(), index.postings(), index.points())
+    return answers.withColumn("next_key", F.try_element_at("docids", F.lit(-1))).drop("docids")
 
 
 def read_quarantine(spark: SparkSession, index_path: str) -> DataFrame:
@@ -220,15 +217,23 @@ def own_field(name: str) -> Column:
     return F.get(F.filter("fields", lambda entry: entry["field"] == name), 0)
 
 
-def as_searchable(uploaded: DataFrame) -> DataFrame:
-    """Give uploaded objects the columns by which searches order and locate hits. The upload_id is the docid."""
-    return uploaded.withColumns(
-        {
-            "docid": F.col("upload_id"),
-            "timestamp": own_field("timestamp")["text_value"].try_cast("bigint"),
-            "parentid": own_field("parentid")["text_value"],
-            "latlng": own_field("latlng")["text_value"],
-        }
+def as_searchable(parsed: DataFrame) -> DataFrame:
+    """Sound uploads as free-form objects, with the columns by which searches order and locate hits."""
+
+    def top_level_string(name: str) -> Column:
+        return F.when(own_field(name)["kind"] == "string", own_field(name)["text_value"]).alias(name)
+
+    return parsed.select(
+        F.col("upload_id").alias("docid"),
+        F.col("upload_id").alias("seq"),
+        *KEY,
+        "type",
+        own_field("timestamp")["text_value"].try_cast("bigint").alias("timestamp"),
+        top_level_string("parentid"),
+        top_level_string("latlng"),
+        F.col("body").alias("source"),
+        "fields",
+        "children",
     )
 
 
@@ -239,10 +244,9 @@ def search_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
 
     latest = (
-        parse_uploads(spread(uploads, "upload_id"))
+        parse_uploads(uploads)
         .where(F.col("flaw").isNull())
         .withColumn("recency", F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("upload_id"))))
         .where(F.col("recency") == 1)
-        .drop("body", "flaw", "recency")
     )
-    return answer_calls(saved, as_searchable(latest).checkpoint(), full_syntax=True)
+    return answer_calls(saved, as_searchable(latest).checkpoint()).drop("docids")

@@ -7,7 +7,7 @@ from siftwell import sql
 from siftwell.functions.fields import DOCID_FIELD, SORT_FIELDS, child_count, list_key, newest_first, sort_value
 from siftwell.functions.text import is_filled, trimmed
 from siftwell.operators.calls import with_scope_and_page
-from siftwell.operators.ranking import leading_rows, rank_all
+from siftwell.operators.ranking import first_rows, leading_rows, rank_all
 from siftwell.operators.scaling import (
     broadcast_if_small,
     checkpoint_for_join,
@@ -19,9 +19,6 @@ from siftwell.operators.scaling import (
 )
 from siftwell.schema import DEFAULT_PAGE_SIZE, INDEXED_OBJECTS, INTEGER_FIELDS, KEY, PAGE_REQUESTS
 
-# The highest constant rank limit that Spark applies in every map task, before the shuffle.
-_MAP_SIDE_LIMIT = 1000
-
 _DOCID_BLOCKS = 4096
 
 
@@ -157,22 +154,9 @@ def list_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(broadcast_if_small(listings, summary.get["size"]), "tenant")
         .where((F.col("scope") == "") | (F.col("scope") == F.col("type")))
         .select("listing", "depth", "id", "docid", *(F.col("values")[F.col(slot)].alias(slot) for slot in slots))
-        .withColumn("shard", F.spark_partition_id() % task_count(spark))
-    )
-
-    # Of all but very deep listings, each map task passes on only its own first rows.
-    deepest = summary.get["deepest"] or 1
-    is_shallow = F.col("depth") <= _MAP_SIDE_LIMIT
-    shortlist = (
-        entries.where(is_shallow)
-        .withColumn("place", F.row_number().over(Window.partitionBy("listing", "shard").orderBy(*order)))
-        .where((F.col("place") <= min(deepest, _MAP_SIDE_LIMIT)) & (F.col("place") <= F.col("depth")))
-        .drop("place")
     )
-    if deepest > _MAP_SIDE_LIMIT:
-        shortlist = shortlist.unionByName(entries.where(~is_shallow))
     return (
-        leading_rows(shortlist, ["listing"], order)
+        first_rows(entries, "listing", order)
         .select("listing", "id", "hit_rank")
         .join(broadcast_if_small(pages, summary.get["size"]), "listing")
         .where(F.col("hit_rank").between(F.col("skip") + 1, F.col("depth")))

@@ -2,8 +2,8 @@
 
 A job that changes the index works on the one in `index_path`. If none was written there yet, it starts
 as the table `indexed_objects`. Children lie inside their object's row, so they are always replaced and
-removed with it. `SearchIndex.write` gives docids to the objects that have none, writes one folder per
-tenant and publishes them at once, so a stopped job is simply run again.
+removed with it. `SearchIndex.write` writes one folder per tenant, and `SearchIndex.apply` writes only
+what a batch changes. Both give out docids and publish at once, so a stopped job is simply run again.
 """
 
 import logging
@@ -26,6 +26,8 @@ from siftwell.operators.scaling import (
 )
 from siftwell.schema import (
     APPS,
+    FREE_FORM_COLUMNS,
+    FREE_FORM_CONTENT,
     INDEXED_OBJECTS,
     KEY,
     OBJECT_CHANGES,
@@ -95,10 +97,7 @@ def upsert_objects(spark: SparkSession, data_dir: str, index_path: str | None =
     index_path = index_path or new_work_folder(spark, "index")
     index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
 
-    writes = changes.where(F.col("op") == "index")
-    keys = valid_changes(writes).select(KEY).distinct()
-    untouched = index.objects().join(checkpoint_for_join(keys), KEY, "left_anti")
-    index.write(untouched.unionByName(last_changes(writes), allowMissingColumns=True), changed=keys)
+    index.apply(last_changes(changes.where(F.col("op") == "index")))
 
     children = child_count().alias("children")
     return index.objects().select(*KEY, "docid", "seq", "type", "name", "updated", TEXT, children)
@@ -125,8 +124,8 @@ def delete_objects(spark: SparkSession, data_dir: str, index_path: str | None =
     index_path = index_path or new_work_folder(spark, "index")
     index = SearchIndex(spark, index_path, start=f"{data_dir}/indexed_objects.parquet")
 
-    keys = valid_changes(changes).where(F.col("op") == "unindex").select(KEY).distinct()
-    index.write(index.objects().join(checkpoint_for_join(keys), KEY, "left_anti"), changed=keys)
+    removals = valid_changes(changes).where(F.col("op") == "unindex")
+    index.apply(removals.groupBy(*KEY, "op").agg(F.max("seq").alias("seq")))
 
     return documents(index.objects(), ["name"]).select(*KEY, "child_pos", "docid", "type", "doc.name")
 
@@ -164,10 +163,10 @@ def delete_by_terms(spark: SparkSession, data_dir: str, index_path: str | None =
 
     before = index.objects()
     purged = purged_by_rules(before, rules).checkpoint()
-    by_key = broadcast_if_small(purged)
-    index.write(before.join(by_key, KEY, "left_anti"), changed=purged)
+    index.apply(purged.withColumn("op", F.lit("unindex")))
 
-    return before.join(by_key, KEY, "left").select(*KEY, F.col("rule_id").isNotNull().alias("deleted"), "rule_id")
+    marked = before.join(broadcast_if_small(purged), KEY, "left")
+    return marked.select(*KEY, F.col("rule_id").isNotNull().alias("deleted"), "rule_id")
 
 
 def erase_user_content(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
@@ -191,7 +190,7 @@ def erase_user_content(spark: SparkSession, data_dir: str, index_path: str | Non
         .agg(F.min_by("user_id", "way").alias("user_id"))
         .checkpoint()
     )
-    index.write(objects.join(broadcast_if_small(erased.select(KEY)), KEY, "left_anti"), changed=erased)
+    index.apply(erased.select(*KEY, F.lit("unindex").alias("op")))
     return erased.select(*KEY, "type", "user_id", "children")
 
 
@@ -229,7 +228,9 @@ def restore_index(index: SearchIndex, export_path: str) -> None:
     """Fill a new index, postings included, from an export. The objects keep their docids."""
     if index.release["number"] > 0:
         raise FileExistsError(f"There already is an index in {index.path}.")
-    exported = index.spark.read.schema(INDEXED_OBJECTS).json(export_path, mode="FAILFAST")
+    exported = index.spark.read.schema(f"{INDEXED_OBJECTS}, {FREE_FORM_CONTENT}").json(export_path, mode="FAILFAST")
+    if exported.limit(1).where(F.col("fields").isNotNull()).isEmpty():
+        exported = exported.drop(*FREE_FORM_COLUMNS)
     index.write(exported.fillna({"tenant": ""}), with_postings=True)
 
 

@@ -4,43 +4,28 @@ The syntax is the classic one of full-text engines: `word`, `field:word`, `"a ph
 `word~edits`, `/regex/`, `[low TO high}`, parentheses, `+`, `-`, `AND`, `OR` and `NOT`. A boost such
 as `^2` is accepted and has no effect, because results are never ordered by relevance.
 
-Python only reads each string into a list of leaves and a list of groups. The leaves of all queries
-then meet the objects' tokens in one join, and an aggregation tests each document against the groups.
+Python only reads each string into a list of leaves and a list of groups. `operators.conditions` then
+finds the documents of all queries together. Neither length nor depth has a limit.
 """
 
 import re
 import sys
-from collections import deque
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from siftwell.functions.text import (
-    edit_distance,
-    is_filled,
-    phrase_slop,
-    trimmed,
-    wildcard_infix,
-    wildcard_prefix,
-    wildcard_regex,
-    words,
-)
+from siftwell.functions.expressions import Expression, UnsupportedExpression
+from siftwell.functions.text import is_filled, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests, words
 from siftwell.operators.calls import with_scope_and_page
-from siftwell.operators.documents import field_values
-from siftwell.operators.matching import PAGE_COLUMNS, SEARCH_COLUMNS, clause_matches, rank_hits
-from siftwell.operators.scaling import (
-    broadcast_if_small,
-    checkpoint_for_join,
-    ensure_checkpoint_dir,
-    spread,
-    total_bytes,
-)
-from siftwell.schema import INDEXED_OBJECTS, KEYWORD_NAMES, SAVED_SEARCHES, TEXT_FIELDS
+from siftwell.operators.conditions import GROUPS, documents_meeting
+from siftwell.operators.matching import PAGE_COLUMNS, SEARCH_COLUMNS, rank_hits
+from siftwell.operators.scaling import ensure_checkpoint_dir, spread
+from siftwell.schema import INDEXED_OBJECTS, KEYWORD_NAMES, SAVED_SEARCHES
 
 # The reader travels with each task, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,9 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Leaves and groups are numbered nodes. A group follows its members, so the last is the whole query.
 QUERY_SCHEMA = (
     "problem string, "
-    "leaves array<struct<node:int,field:string,kind:string,text:string,prefix:string,distance:int,"
+    "leaves array<struct<node:int,field:string,kind:string,text:string,distance:int,"
     "low:string,high:string,with_low:boolean,with_high:boolean>>, "
-    "groups array<struct<node:int,required:array<int>,optional:array<int>,forbidden:array<int>>>"
+    f"groups {GROUPS}"
 )
 
 _LETTER = r"""(?:\\.|[^ \t\r\n\u3000+\-!():^\[\]"{}~/\\])"""
@@ -71,10 +56,6 @@ _CLAUSE = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-# What a query's regular expression may consist of. Python and the JVM read all of this alike.
-_REGEX_ATOM = r"(?:\\[^A-Za-z0-9]|\\[dDsSwW]|[^\\\[\]{}()|*+?^$]|\[\^?+(?:\\[^A-Za-z0-9]|[^\\\[\]&])++\]|\))"
-_REGEX = re.compile(rf"(?:[(|]|{_REGEX_ATOM}(?:[*+?]|\{{[0-9]{{1,4}}(?:,[0-9]{{0,4}})?\}})?)*+", re.DOTALL)
-
 _OCCURRENCE = {None: "optional", "+": "required", "-": "forbidden", "!": "forbidden", "NOT": "forbidden"}
 
 
@@ -88,26 +69,20 @@ def _bound(text: str) -> str | None:
 
 def _edits(distance: str, word: str) -> int:
     """`~` allows two edits, `~1` one, and `~0.8` as many as leave that share of the word."""
-    number = float(distance or 2)
+    number = min(float(distance or 2), 2.0)
     if number >= 1 and not number.is_integer():
         raise ValueError("an edit distance must be a whole number")
     return min(int((1 - number) * len(word) if 0 < number < 1 else number), 2)
 
 
-def _regex_leaf(regex: str) -> dict:
-    if not _REGEX.fullmatch(regex):
-        raise ValueError(f"unsupported regular expression /{regex}/")
-    re.compile(regex)
-    return {"kind": "regex", "text": regex, "prefix": "" if "|" in regex else re.match(r"(?:\w(?![*?{]))*", regex)[0]}
-
-
 def _leaf(clause: re.Match) -> dict:
     term, distance = clause["term"], clause["distance"]
     if clause["phrase"] is not None:
         slop = int(min(float(distance or 0), 2**30))
         return {"kind": "phrase", "text": _unescaped(clause["phrase"]), "distance": slop}
     if clause["regex"] is not None:
-        return _regex_leaf(clause["regex"])
+        Expression(clause["regex"])
+        return {"kind": "regex", "text": clause["regex"]}
     if term is None:
         bounds = {"low": _bound(clause["low"]), "high": _bound(clause["high"])}
         return {"kind": "range", **bounds, "with_low": clause["left"] == "[", "with_high": clause["right"] == "]"}
@@ -132,8 +107,8 @@ def _add_occurrence(occurrences: list[str], clause: re.Match) -> None:
         occurrences[-2:] = ["required" if kind == "optional" else kind for kind in occurrences[-2:]]
 
 
-def _clauses(query: str) -> deque[re.Match]:
-    found, at, end = deque(), 0, len(query.rstrip())
+def _clauses(query: str) -> list[re.Match]:
+    found, at, end = [], 0, len(query.rstrip())
     while at < end:
         clause = _CLAUSE.match(query, at)
         if clause is None:
@@ -143,6 +118,13 @@ def _clauses(query: str) -> deque[re.Match]:
     return found
 
 
+@dataclass
+class _OpenGroup:
+    field: str | None
+    occurrences: list[str]
+    members: list[int]
+
+
 def _read(query: str) -> dict:
     clauses, leaves, groups = _clauses(query), [], []
 
@@ -150,63 +132,91 @@ def _read(query: str) -> dict:
         nodes.append({"node": len(leaves) + len(groups), **node})
         return nodes[-1]["node"]
 
-    def read_group(default_field: str | None, in_parentheses: bool) -> int:
-        occurrences, members, after_bare_word = [], [], False
-        while clauses and not clauses[0]["close"]:
-            clause = clauses.popleft()
-            field = _unescaped(clause["field"]) if clause["field"] else default_field
+    def closed(group: _OpenGroup) -> int:
+        if not group.members:
+            raise ValueError("there is nothing to search for")
+        paired = list(zip(group.occurrences, group.members))
+        members = {kind: [member for own, member in paired if own == kind] for kind in _OCCURRENCE.values()}
+        return numbered(groups, {**members, "needed": 0 if members["required"] else 1})
+
+    enclosing, after_bare_word = [_OpenGroup(None, [], [])], False
+    for clause, following in zip(clauses, [*clauses[1:], None]):
+        group, is_bare_word = enclosing[-1], False
+        if clause["close"]:
+            if len(enclosing) == 1:
+                raise ValueError("the parentheses do not pair up")
+            enclosing.pop()
+            enclosing[-1].members.append(group.members[0] if group.occurrences == ["optional"] else closed(group))
+        else:
+            field = _unescaped(clause["field"]) if clause["field"] else group.field
             leaf = {} if clause["open"] else {"field": field, **_leaf(clause)}
-            is_marked = any(clause.group("joiner", "sign", "field", "suffix")) or (clauses and clauses[0]["joiner"])
+            is_marked = any(clause.group("joiner", "sign", "field", "suffix")) or (following and following["joiner"])
             is_bare_word = leaf.get("kind") == "words" and not is_marked
             if is_bare_word and after_bare_word:
                 # Bare words in a row are one text, which a keyword field must equal as a whole.
                 leaves[-1]["text"] += " " + leaf["text"]
+            elif leaf:
+                _add_occurrence(group.occurrences, clause)
+                group.members.append(numbered(leaves, leaf))
             else:
-                _add_occurrence(occurrences, clause)
-                members.append(numbered(leaves, leaf) if leaf else read_group(field, in_parentheses=True))
-            after_bare_word = is_bare_word
-        if in_parentheses != bool(clauses and clauses.popleft()):
-            raise ValueError("the parentheses do not pair up")
-        if not members:
-            raise ValueError("there is nothing to search for")
-        paired = list(zip(occurrences, members))
-        return numbered(groups, {kind: [m for k, m in paired if k == kind] for kind in _OCCURRENCE.values()})
-
-    read_group(None, in_parentheses=False)
+                _add_occurrence(group.occurrences, clause)
+                enclosing.append(_OpenGroup(field, [], []))
+        after_bare_word = is_bare_word
+    if len(enclosing) > 1:
+        raise ValueError("the parentheses do not pair up")
+    closed(enclosing[0])
     return {"leaves": leaves, "groups": groups}
 
 
 def read_query(query: str | None) -> dict:
-    """A row of `QUERY_SCHEMA`. A text that cannot be read has a `problem`, and matches everything."""
+    """A row of `QUERY_SCHEMA`.
+
+    A text with broken syntax has a `problem` and matches everything. One with a regular expression
+    that cannot be supported has a `problem` too, but matches nothing.
+    """
     try:
         return _read("*:*" if query == "*" else query or "")
-    except (ValueError, re.error, RecursionError) as error:
+    except ValueError as error:
         return {"problem": str(error), **_read("*:*")}
+    except UnsupportedExpression as error:
+        return {"problem": str(error), **_read("*:*"), "leaves": []}
 
 
-def _with_read_query(rows: DataFrame) -> DataFrame:
-    """Add the columns of `QUERY_SCHEMA`, read from the column `query` in Arrow batches."""
-    added = StructType.fromDDL(QUERY_SCHEMA)
-    arrow_schema = to_arrow_schema(added)
+def _parsed(text: Column) -> Column:
+    """`read_query` as a struct, in Arrow batches."""
+    schema = StructType.fromDDL(QUERY_SCHEMA)
+    arrow_type = to_arrow_type(schema)
 
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            read = pa.RecordBatch.from_pylist([read_query(text) for text in batch["query"].to_pylist()], arrow_schema)
-            yield pa.RecordBatch.from_arrays(batch.columns + read.columns, batch.schema.names + arrow_schema.names)
+    @F.arrow_udf(schema)
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([read_query(query) for query in texts.to_pylist()], arrow_type)
 
-    return rows.mapInArrow(parse, StructType([*rows.schema, *added]))
+    return parse(text)
 
 
 def validate_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each saved query whether its text is `valid`, and if not, what its `problem` is."""
     saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
 
-    queries = saved.where(F.col("api") == "query").select("search_id", "query_text")
-    read = _with_read_query(queries.withColumn("query", trimmed("query_text")))
-    return read.select("search_id", "query_text", F.col("problem").isNull().alias("valid"), "problem")
+    queries = saved.where(F.col("api") == "query").withColumn("problem", _parsed(trimmed("query_text"))["problem"])
+    return queries.select("search_id", "query_text", F.col("problem").isNull().alias("valid"), "problem")
 
 
-def _leaf_clauses(queries: DataFrame) -> DataFrame:
+def read_queries(searches: DataFrame, *carried: str) -> DataFrame:
+    """The `leaves` and `groups` of each search's `query_text`, checkpointed. A blank text finds nothing and is left out.
+
+    A search forgives one star at the very start of its text.
+    """
+    ensure_checkpoint_dir(searches.sparkSession)
+    return (
+        searches.where(is_filled("query_text"))
+        .withColumn("query", _parsed(F.regexp_replace(trimmed("query_text"), r"\A\*", "")))
+        .select(*SEARCH_COLUMNS, *carried, "query.leaves", "query.groups")
+        .checkpoint()
+    )
+
+
+def leaf_clauses(queries: DataFrame) -> DataFrame:
     """The clauses of every leaf, with its `node`, its `distance` and, if it has several words, its `phrase`."""
     kind, text, in_text = F.col("kind"), F.col("text"), F.col("in_text")
 
@@ -223,10 +233,10 @@ def _leaf_clauses(queries: DataFrame) -> DataFrame:
     terms = F.when(in_text, words(text)).otherwise(F.array(text))
     each_term = leaves.withColumn("equals", F.explode_outer(F.when(has_terms, F.array_distinct(terms))))
 
-    typed, low, high, prefix = (
-        F.when(in_text, F.lower(name)).otherwise(F.col(name)) for name in ("text", "low", "high", "prefix")
-    )
-    regex = F.concat(F.lit(r"(?s)\A(?:"), F.when(in_text, "(?iu)").otherwise(""), text, F.lit(r")\z"))
+    typed, low, high = (F.when(in_text, F.lower(name)).otherwise(F.col(name)) for name in ("text", "low", "high"))
+    plain_start = F.when(~typed.contains("|"), F.regexp_extract(typed, r"\A(?:[\p{L}\p{N}](?![*+?{]))*+", 0))
+    more_than_prefix = (kind == "wildcard") & ~typed.rlike(r"\A[^*?\\]*\*+\z")
+    as_regex, as_expression = wildcard_tests(typed)
     return each_term.where(~has_terms | F.col("equals").isNotNull()).select(
         *SEARCH_COLUMNS,
         "node",
@@ -235,10 +245,12 @@ def _leaf_clauses(queries: DataFrame) -> DataFrame:
         "field",
         "field_class",
         "equals",
-        F.when(kind == "wildcard", wildcard_prefix(typed)).otherwise(prefix).alias("prefix"),
-        F.when(kind == "wildcard", wildcard_infix(typed)).alias("infix"),
-        F.when(kind == "wildcard", wildcard_regex(typed)).when(kind == "regex", regex).alias("regex"),
+        F.when(kind == "wildcard", wildcard_prefix(typed)).when(kind == "regex", plain_start).alias("prefix"),
+        F.when(more_than_prefix, wildcard_infix(typed)).alias("infix"),
+        F.when(more_than_prefix, as_regex).alias("regex"),
+        F.when(kind == "regex", typed).when(more_than_prefix, as_expression).alias("expression"),
         F.when(kind == "fuzzy", typed).alias("resembles"),
+        F.when(kind == "fuzzy", F.col("distance")).alias("edits"),
         F.when(F.col("with_low"), low).otherwise(F.concat(low, F.lit("\0"))).alias("at_least"),
         F.when(F.col("with_high"), F.concat(high, F.lit("\0"))).otherwise(high).alias("below"),
     )
@@ -246,57 +258,9 @@ def _leaf_clauses(queries: DataFrame) -> DataFrame:
 
 def query_documents(objects: DataFrame, searches: DataFrame, postings: DataFrame | None = None) -> DataFrame:
     """Like `matching_documents`, for searches whose `query_text` is a query string."""
-    ensure_checkpoint_dir(objects.sparkSession)
-    # A search forgives one star at the very start of its text, and a blank text finds nothing.
-    query = F.regexp_replace(trimmed("query_text"), r"(?s)\A\*(?=[^:])", "")
-    queries = _with_read_query(searches.where(is_filled("query_text")).select(*SEARCH_COLUMNS, query.alias("query")))
-    summary, any_phrase = Observation(), F.bool_or(F.array_contains("leaves.kind", "phrase"))
-    queries = queries.observe(summary, total_bytes(queries), any_phrase.alias("any_phrase")).checkpoint()
-
-    # The exact distance cannot be compiled. Exploding it keeps it out of the join that every token passes.
-    document = ["search_id", "docid", "id", "timestamp", "child_pos"]
-    edits = edit_distance(F.col("term"), F.col("resembles"))
-    leaves_met = (
-        clause_matches(objects, _leaf_clauses(queries), postings)
-        .withColumn("close", F.explode(F.array(F.col("resembles").isNull() | (edits <= F.col("distance")))))
-        .where(F.col("close"))
-        .select(*document, "node", "field", "phrase", "distance")
-    )
-
-    # The order of a phrase's words is checked only in the texts that have all of them.
-    if summary.get["any_phrase"]:
-        leaves_met = leaves_met.checkpoint()
-        candidates = (
-            leaves_met.where(F.col("phrase").isNotNull())
-            .groupBy(leaves_met.columns)
-            .count()
-            .where(F.col("count") >= F.size(F.array_distinct("phrase")))
-        )
-        phrases_met = (
-            field_values(objects, TEXT_FIELDS)
-            .select("docid", "child_pos", "field", "value")
-            .join(checkpoint_for_join(candidates), ["docid", "child_pos", "field"])
-            .where(phrase_slop(words("value"), F.col("phrase"), F.col("distance")).isNotNull())
-        )
-        leaves_met = leaves_met.where(F.col("phrase").isNull()).unionByName(phrases_met.select(leaves_met.columns))
-
-    # A group needs all its required members and no forbidden one. Without required members it needs an
-    # optional one. Inner groups come first, and each satisfied one joins the nodes that are met.
-    def add_if_satisfied(met: Column, group: Column) -> Column:
-        has_required = F.size(F.array_except(group["required"], met)) == 0
-        has_enough = (F.size(group["required"]) > 0) | F.arrays_overlap(group["optional"], met)
-        satisfied = has_required & has_enough & ~F.arrays_overlap(group["forbidden"], met)
-        return F.when(satisfied, F.array_append(met, group["node"])).otherwise(met)
-
-    nodes_met = F.aggregate("groups", F.col("met").cast("array<int>"), add_if_satisfied)
-    structure = queries.select("search_id", "skip", "depth", "groups")
-    return (
-        leaves_met.groupBy(document)
-        .agg(F.collect_set("node").alias("met"))
-        .join(broadcast_if_small(structure, summary.get["size"]), "search_id")
-        .where(F.array_contains(nodes_met, F.element_at("groups", -1)["node"]))
-        .select(*document, "skip", "depth")
-    )
+    queries = read_queries(searches)
+    conditions = queries.select("search_id", "skip", "depth", "groups")
+    return documents_meeting(objects, leaf_clauses(queries), conditions, postings).repartition("search_id", "docid")
 
 
 def find_by_query_string(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ def repair_index(spark: SparkSession, data_dir: str, index_path: str | None = No
     drift = _drift(index.objects(), store)
     to_repair = drift.where((status != "not_stored") | F.col("orphan")).select(*KEY, "status").checkpoint()
     by_key = broadcast_if_small(to_repair)
-    kept = index.objects().join(by_key, KEY, "left_anti")
-    from_store = store.join(by_key, KEY, "left_semi")
-    index.write(kept.unionByName(from_store, allowMissingColumns=True), changed=to_repair)
+    from_store = store.join(by_key, KEY, "left_semi").withColumn("op", F.lit("index"))
+    orphans = to_repair.where(status == "not_stored").select(*KEY, F.lit("unindex").alias("op"))
+    index.apply(from_store.unionByName(orphans, allowMissingColumns=True))
 
     action = F.when(status == "not_indexed", "added").when(status == "stale", "refreshed").otherwise("kept")
     return (
@@ -101,8 +101,7 @@ def remove_orphans(
     report = spark.read.schema(not_stored.schema).parquet(report_path)
 
     if not report_only:
-        orphans = report.where(F.col("removed")).select(KEY)
-        index.write(index.objects().join(broadcast_if_small(orphans), KEY, "left_anti"), changed=orphans)
+        index.apply(report.where(F.col("removed")).select(*KEY, F.lit("unindex").alias("op")))
     return report
 
 

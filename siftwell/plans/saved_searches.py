@@ -1,4 +1,4 @@
-"""Jobs that answer all saved search calls of one kind at once, or a file of mixed calls.
+"""Jobs that answer all saved search calls of one kind at once.
 
 Each job turns its calls into clauses, which `operators.matching` joins to the objects' tokens. Unless
 a job says otherwise, it returns one row per search and hit on its page: `search_id`, the object's
@@ -7,12 +7,12 @@ a job says otherwise, it returns one row per search and hit on its page: `search
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell import sql
 from siftwell.functions.fields import SORT_FIELDS, child_count, newest_first, sort_value
-from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_regex
+from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests
 from siftwell.operators.calls import tenant_of, with_scope_and_page
 from siftwell.operators.matching import (
     PAGE_COLUMNS,
@@ -22,20 +22,18 @@ from siftwell.operators.matching import (
     rank_hits,
     term_clauses,
 )
-from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, new_work_folder, spread
-from siftwell.plans.geography import nearby_documents
-from siftwell.plans.query_strings import query_documents
-from siftwell.plans.similarity import similar_clauses
+from siftwell.operators.scaling import checkpoint_for_join, spread
+from siftwell.plans.index_contents import unicode_words
 from siftwell.schema import (
-    DEFAULT_TENANT,
     ID_LOOKUPS,
     INDEXED_OBJECTS,
     KEY,
     KEYWORD_NAMES,
+    MULTISCRIPT_SEARCHES,
+    MULTISCRIPT_TEXTS,
     OWN_DOCUMENT,
     SAVED_SEARCHES,
 )
-from siftwell.sources.index import SearchIndex
 
 _FIELD_CLAUSE = r"\A([+-]?)([\p{L}.]+):([\p{L}\p{N}]+)(\*?)\z"
 
@@ -94,7 +92,8 @@ def hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.select("search_id").join(totals, "search_id", "left").fillna(0)
 
 
-def _is_field_clauses(text: str) -> Column:
+def is_field_clauses(text: str) -> Column:
+    """Whether a query is only clauses like `+field:word` or `-field:prefix*`."""
     return F.forall(F.split(trimmed(text), " +"), lambda piece: piece.rlike(_FIELD_CLAUSE))
 
 
@@ -102,7 +101,7 @@ def signed_clauses(searches: DataFrame) -> DataFrame:
     """All `+` clauses and no `-` clause must be met. Unsigned clauses only count when there is no `+`."""
     pieces = F.split(trimmed("query_text"), " +")
     required = F.size(F.filter(pieces, lambda piece: piece.startswith("+")))
-    listed = searches.where(_is_field_clauses("query_text")).select(
+    listed = searches.where(is_field_clauses("query_text")).select(
         *SEARCH_COLUMNS, required.alias("required"), F.posexplode(pieces).alias("clause_no", "piece")
     )
     sign, field, value, star = (F.regexp_extract("piece", _FIELD_CLAUSE, group) for group in range(1, 5))
@@ -240,13 +239,15 @@ def find_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 def wildcard_clauses(searches: DataFrame) -> DataFrame:
     """The text of each search as a pattern. Its plain parts rule out most tokens before the regex runs."""
     pattern = F.col("query_text")
-    is_prefix_or_infix = pattern.rlike(r"\A(?:[^*?\\]*|\*+[^*?\\]*)\*+\z")
+    is_prefix, is_infix = pattern.rlike(r"\A[^*?\\]*+\*++\z"), pattern.rlike(r"\A\*++[^*?\\]++\*++\z")
+    as_regex, as_expression = wildcard_tests(pattern)
     return searches.where(is_filled(pattern)).select(
         *SEARCH_COLUMNS,
         "field",
         wildcard_prefix(pattern).alias("prefix"),
-        wildcard_infix(pattern).alias("infix"),
-        F.when(~is_prefix_or_infix, wildcard_regex(pattern)).alias("regex"),
+        F.when(~is_prefix, wildcard_infix(pattern)).alias("infix"),
+        F.when(~is_prefix & ~is_infix, as_regex).alias("regex"),
+        F.when(~is_prefix & ~is_infix, as_expression).alias("expression"),
     )
 
 
@@ -297,127 +298,38 @@ def find_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sought.join(objects.hint("merge"), KEY).select("call_id", "id", rank.alias("hit_rank"), "type", "name")
 
 
-# How the calls of each api become clauses. 'similar' and 'nearby' calls need the objects for that.
-CLAUSES_BY_API = {
-    "query": (word_clauses, signed_clauses),
-    "nested": (nested_clauses,),
-    "terms": (term_clauses,),
-    "count": (term_clauses,),
-    "in_list": (list_clauses,),
-    "tagged": (tag_clauses,),
-    "prefix": (prefix_clauses,),
-    "wildcard": (wildcard_clauses,),
-    "tags": (completion_clauses,),
-}
-
-
-def answer_calls(
-    calls: DataFrame,
-    objects: DataFrame,
-    postings: DataFrame | None = None,
-    points: DataFrame | None = None,
-    default_tenant: str = DEFAULT_TENANT,
-    full_syntax: bool = False,
-) -> DataFrame:
-    """Answer any mix of calls with one row each: `search_id`, `api`, `total` and the page's `ids`.
+def search_multiscript_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search texts in any script under full Unicode word segmentation, for any token or for a whole phrase.
 
-    A 'count' call has its count of documents as total. A call with unusable arguments finds nothing,
-    and one of an unknown api is left out. Without `full_syntax`, so is a query that is more than
-    plain words, a star or a list of field clauses.
+    A hit has its `docid` in place of an id. A phrase is looked up by its first two tokens, which is far
+    more selective than one ideograph, and is then checked in place, so no positions are shuffled.
     """
-    ensure_checkpoint_dir(calls.sparkSession)
-    api, text = F.col("api"), F.col("query_text")
-    simple_text = ~is_filled(text) | (trimmed(text) == "*") | is_plain(text) | _is_field_clauses("query_text")
-    in_use = Observation()
-    calls = (
-        with_scope_and_page(calls.where(api.isin(*CLAUSES_BY_API, "similar", "nearby")), default_tenant)
-        .withColumns({"simple": (api != "query") | simple_text, "match_all": (api == "count") | F.col("match_all")})
-        .where(F.col("simple") | full_syntax)
-        .observe(in_use, F.collect_set("api").alias("apis"), F.bool_or(~F.col("simple")).alias("full_syntax"))
-        .checkpoint()
-    )
-
-    # One join answers all calls that come down to clauses. The other kinds run only if they occur.
-    clauses = calls.select(SEARCH_COLUMNS).limit(0)
-    for name in sorted(in_use.get["apis"]):
-        for to_clauses in CLAUSES_BY_API.get(name, ()):
-            of_api = to_clauses(calls.where((api == name) & F.col("simple")))
-            clauses = clauses.unionByName(of_api, allowMissingColumns=True)
-    if "similar" in in_use.get["apis"]:
-        of_api = similar_clauses(objects, calls.where(api == "similar"), postings)
-        clauses = clauses.unionByName(of_api, allowMissingColumns=True)
-    matches = matching_documents(objects, clauses, postings=postings)
-    if "nearby" in in_use.get["apis"]:
-        matches = matches.unionByName(nearby_documents(objects, calls.where(api == "nearby"), points))
-    if in_use.get["full_syntax"]:
-        matches = matches.unionByName(query_documents(objects, calls.where(~F.col("simple")), postings))
-
-    # Ranking merges the documents of one object, except in a count, where each stays a row of its own.
-    counts = calls.where(api == "count").select("search_id", F.lit(True).alias("counting"))
-    counted = matches.join(broadcast_if_small(counts), "search_id", "left").withColumn(
-        "counting", F.when(F.col("counting"), F.col("child_pos"))
-    )
-    on_page = F.when(F.col("hit_rank") > F.col("skip"), F.struct("hit_rank", "id"))
-    pages = (
-        rank_hits(counted, from_first=True)
-        .groupBy("search_id", "total")
-        .agg(F.sort_array(F.collect_list(on_page))["id"].alias("ids"))
-    )
-    return calls.join(pages, "search_id", "left").select(
-        "search_id",
-        "api",
-        F.coalesce("total", F.lit(0)).alias("total"),
-        F.coalesce(F.when(api != "count", F.col("ids")), F.array()).alias("ids"),
+    texts = spark.read.schema(MULTISCRIPT_TEXTS).parquet(f"{data_dir}/multiscript_texts.parquet")
+    calls = spark.read.schema(MULTISCRIPT_SEARCHES).parquet(f"{data_dir}/multiscript_searches.parquet")
+
+    # No token holds a space, so a phrase is a stretch of the tokens joined by spaces.
+    spaced = F.concat(F.lit(" "), F.array_join("tokens", " "), F.lit(" "))
+    pairs = F.transform("tokens", lambda token, place: F.concat(token, F.lit(" "), F.get("tokens", place + 1)))
+    is_phrase = F.col("as_phrase") & (F.size("tokens") > 1)
+    lookups = (
+        with_scope_and_page(calls.withColumn("type", F.lit("")))
+        .withColumn("tokens", unicode_words("query_text"))
+        .withColumn("key", F.explode(F.when(is_phrase, F.slice(pairs, 1, 1)).otherwise(F.array_distinct("tokens"))))
+        .select("search_id", "tenant", "skip", "depth", "key", F.when(is_phrase, spaced).alias("phrase"))
     )
-
-
-def answer_search_file(
-    spark: SparkSession,
-    index_path: str,
-    calls_path: str,
-    output_path: str,
-    default_tenant: str = DEFAULT_TENANT,
-    full_syntax: bool = False,
-) -> DataFrame:
-    """Run JSON-lines files of mixed calls against a written index, and write `answers` to a new folder.
-
-    Lines that are no call are written next to them as `damaged_calls`, and do not stop the others.
-    """
-    index = SearchIndex(spark, index_path)
-    if index.release["number"] == 0:
-        raise FileNotFoundError(f"There is no index in {index_path}")
-    ensure_checkpoint_dir(spark)
-    # Spark only notices damage in the columns that it reads, so the lines are read once and whole.
-    lines = (
-        spark.read.schema(f"{SAVED_SEARCHES}, damaged_line string")
-        .json(calls_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
-        .checkpoint()
+    # Exploding a list of one computes a column once. Spark would copy a plain one into later filters.
+    matches = (
+        spread(texts, "docid")
+        .withColumn("tokens", F.explode(F.array(unicode_words("text"))))
+        .withColumn("spaced", spaced)
+        .withColumn("keys", F.array_union("tokens", pairs))
+        .withColumn("key", F.explode_outer("keys"))
+        .join(checkpoint_for_join(lookups), ["tenant", "key"])
+        .where(F.col("phrase").isNull() | F.col("spaced").contains(F.col("phrase")))
+        .select("search_id", "skip", "depth", "docid", "timestamp")
+        .distinct()
     )
-    readable = F.col("damaged_line").isNull() & F.col("search_id").isNotNull() & F.col("api").isNotNull()
-
-    calls, objects = lines.where(readable), spread(index.objects(), "docid")
-    answers = answer_calls(calls, objects, index.postings(), index.points(), default_tenant, full_syntax)
-    answers.write.parquet(f"{output_path}/answers")
-    lines.where(~readable).write.parquet(f"{output_path}/damaged_calls")
-    return spark.read.schema(answers.schema).parquet(f"{output_path}/answers")
-
-
-def run_search_file(
-    spark: SparkSession, data_dir: str, index_path: str | None = None, with_postings: bool = False
-) -> DataFrame:
-    """Export the saved calls as a file and run it through `answer_search_file`.
-
-    If there is no index yet, it is first written from `indexed_objects`. For an index that serves
-    only this one file, writing postings costs more than it saves.
-    """
-    work = new_work_folder(spark, "search")
-    saved = spark.read.schema(SAVED_SEARCHES).parquet(f"{data_dir}/saved_searches.parquet")
-    saved.write.json(f"{work}/calls")
-
-    index = SearchIndex(spark, index_path or f"{work}/index", start=f"{data_dir}/indexed_objects.parquet")
-    if not index.is_written:
-        index.write(index.objects(), with_postings=with_postings)
-    return answer_search_file(spark, index.path, f"{work}/calls", f"{work}/output")
+    return rank_hits(matches).select("search_id", "docid", "hit_rank", "total")
 
 
 # The results of these jobs as DuckDB SQL, which the tests compare them with.

@@ -113,7 +113,7 @@ def delete_descendants(spark: SparkSession, data_dir: str, index_path: str | Non
         _climb(marked).join(causes, "top").join(marked, "docid").select(*KEY, "type", "depth", "cause_id").checkpoint()
     )
 
-    index.write(index.objects().join(broadcast_if_small(removed.select(KEY)), KEY, "left_anti"), changed=removed)
+    index.apply(removed.select(*KEY, F.lit("unindex").alias("op")))
     return removed
 
 

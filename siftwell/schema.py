@@ -59,6 +59,11 @@ INTEGER_FIELDS = ("timestamp", "updated", "votes", "count", NUMBER)
 _OBJECT = ", ".join(f"`{name}` {kind}" for name, kind in OBJECT_TYPES.items())
 _TERMS = "terms array<struct<term_key:string,text_value:string,number_value:bigint>>, match_all boolean"
 
+# A free-form object keeps its source JSON, and lists its flattened fields and its children with theirs.
+_FIELDS = "array<struct<field:string,kind:string,text_value:string,number_value:double,elements:array<string>>>"
+FREE_FORM_CONTENT = f"source string, fields {_FIELDS}, children array<struct<source:string,fields:{_FIELDS}>>"
+FREE_FORM_COLUMNS = ["source", "fields", "children"]
+
 INDEXED_OBJECTS = f"docid bigint, tenant string, {_OBJECT}"
 STORE_OBJECTS = f"tenant string, {_OBJECT}"
 OBJECT_CHANGES = f"seq bigint, op string, app string, arrived_at timestamp_ntz, {_OBJECT}"
@@ -70,6 +75,10 @@ SAVED_SEARCHES = (
     f"value_list array<string>, {_TERMS}, exclude_id string, lat double, lng double, radius_km int, "
     "page_no int, page_size int"
 )
+SORTED_SEARCHES = f"{SAVED_SEARCHES}, sortby string, descending boolean, last_key bigint"
+SEARCH_CALLS = f"{SORTED_SEARCHES}, called_at timestamp_ntz"
+MULTISCRIPT_TEXTS = "docid bigint, tenant string, timestamp bigint, text string"
+MULTISCRIPT_SEARCHES = "search_id bigint, app string, query_text string, as_phrase boolean, page_no int, page_size int"
 PAGE_REQUESTS = (
     "request_id bigint, app string, type string, sortby string, descending boolean, "
     "page_no int, page_size int, last_key bigint"
@@ -88,6 +97,10 @@ TABLE_SCHEMAS = {
     "id_lookups": ID_LOOKUPS,
     "apps": APPS,
     "saved_searches": SAVED_SEARCHES,
+    "search_calls": SEARCH_CALLS,
+    "upload_searches": SORTED_SEARCHES,
+    "multiscript_texts": MULTISCRIPT_TEXTS,
+    "multiscript_searches": MULTISCRIPT_SEARCHES,
     "page_requests": PAGE_REQUESTS,
     "purge_rules": PURGE_RULES,
     "documents": PROSE_DOCUMENTS,

@@ -2,11 +2,13 @@
 
     objects/version=V/tenant=T    the objects, each with its children
     postings/version=V/tenant=T   optional, as is points/: what a search needs, ready made
-    changes/version=V             streamed changes, which readers lay over the objects
+    changes/version=V             replacements and removals, which readers lay over the objects
     _releases/N.json              which of these folders are current
 
 Nothing is overwritten or deleted. A job writes a new version and then publishes the next release, so
 readers see a write wholly or not at all, and a job that stopped early is simply run again.
+
+An index that has been given a free-form object has the `FREE_FORM_COLUMNS` from then on.
 """
 
 import json
@@ -15,10 +17,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from siftwell.operators.documents import field_values, postings, value_tokens, with_coordinates
+from siftwell.operators.documents import all_free_form, field_values, postings, value_tokens, with_coordinates
+from siftwell.operators.ranking import with_new_docids
 from siftwell.operators.scaling import broadcast_if_small, task_count, total_bytes
-from siftwell.schema import INDEXED_OBJECTS, KEY, KEYWORD_FIELDS, OBJECT_COLUMNS, TEXT_FIELDS
+from siftwell.schema import (
+    ALL_FIELDS,
+    FREE_FORM_COLUMNS,
+    FREE_FORM_CONTENT,
+    INDEXED_OBJECTS,
+    KEY,
+    KEYWORD_FIELDS,
+    OBJECT_COLUMNS,
+    TEXT_FIELDS,
+)
 
 # `seq` is that of the change that wrote the object, if one did.
 COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS, "seq"]
@@ -28,9 +41,12 @@ COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS, "seq"]
 COMPACT_EVERY = 50
 FOLD_FROM_SHARE = 0.1
 
+# A release names at most this many tenants that have a version of their own. Beyond it, all are written anew.
+MAX_OWN_VERSIONS = 10_000
+
 _SCHEMAS = {
-    "objects": f"{INDEXED_OBJECTS}, seq bigint",
-    "changes": f"{INDEXED_OBJECTS}, seq bigint, op string, logged_in string",
+    "objects": f"{INDEXED_OBJECTS}, seq bigint, {FREE_FORM_CONTENT}",
+    "changes": f"{INDEXED_OBJECTS}, seq bigint, {FREE_FORM_CONTENT}, op string, logged_in string",
     "postings": (
         "tenant string, docid bigint, id string, type string, timestamp bigint, child_pos int, field string, "
         "term string, frequency int, positions array<int>, `leading` boolean"
@@ -75,11 +91,14 @@ def publish_release(spark: SparkSession, root: str, previous: dict, **changed) -
 def _postings_of(objects: DataFrame) -> DataFrame:
     """Postings of all fields. They carry what filters and orders a hit, so a search need not read the objects."""
     keep = ["tenant", "docid", "id", "type", "timestamp", "child_pos", "field"]
+    is_leading = F.col("positions")[0] == 0
+    if "fields" in objects.columns:
+        return postings(field_values(objects, ALL_FIELDS), value_tokens(), keep).withColumn("leading", is_leading)
     of_lists = postings(field_values(objects, [*TEXT_FIELDS, "tags"]), value_tokens(), keep)
     of_single_tokens = field_values(objects, [field for field in KEYWORD_FIELDS if field != "tags"]).select(
         *keep, F.col("value").alias("term"), F.lit(1).alias("frequency"), F.array(F.lit(0)).alias("positions")
     )
-    return of_lists.unionByName(of_single_tokens).withColumn("leading", F.col("positions")[0] == 0)
+    return of_lists.unionByName(of_single_tokens).withColumn("leading", is_leading)
 
 
 def _points_of(objects: DataFrame) -> DataFrame:
@@ -105,6 +124,9 @@ class SearchIndex:
             "changes": [],
             "changed_bytes": 0,
             "with_postings": False,
+            "free_form": False,
+            # The highest seq in the tenant folders.
+            "top_seq": None,
         }
         self.release = unwritten | latest_release(spark, self.path)
         if start and self.release["number"] == 0:
@@ -117,7 +139,7 @@ class SearchIndex:
 
     def objects(self) -> DataFrame:
         """The current objects: `docid`, `tenant`, the object columns and `seq`."""
-        return self._with_changes(self._folded_objects(), lambda objects: objects)
+        return self._with_changes(self._as_objects(self._folded_objects()), lambda objects: objects)
 
     def postings(self) -> DataFrame | None:
         """The current postings of all fields, or None if the index keeps none."""
@@ -128,7 +150,7 @@ class SearchIndex:
         return self._with_changes(self._current("points"), _points_of) if self.release["with_postings"] else None
 
     def changes(self) -> DataFrame:
-        """The streamed changes so far. Those that were folded into the objects have at least their key and `seq`."""
+        """The changes so far. Those that were folded into the objects have at least their key and `seq`."""
         folders = [f"{self.path}/changes/version={version}" for version in self.release["changes"]]
         return self.spark.read.schema(_SCHEMAS["changes"]).parquet(*folders)
 
@@ -139,31 +161,39 @@ class SearchIndex:
         return self.release["top_docid"]
 
     def write(
-        self, objects: DataFrame, changed: DataFrame | list[str] | None = None, with_postings: bool = False
+        self, objects: DataFrame, changed: DataFrame | list[str] | None = None, with_postings: bool = False, **notes
     ) -> None:
         """Make `objects` the content of the index. Those without a `docid` get one above every earlier one.
 
         Once the index is written, `changed` limits the work to some tenants, given by name or as rows.
         Only their objects are read and replaced, and all other tenants stay as they are. The first write
         `with_postings` covers all tenants again, and the index keeps postings and points from then on.
+        Any `notes` are published in the same release.
         """
         adds_postings = with_postings and not self.release["with_postings"]
         with_postings = with_postings or self.release["with_postings"]
+        free_form = self.release["free_form"] or "fields" in objects.columns
         version = self._next_version()
-        if changed is None or adds_postings or not self.is_written:
-            current = {"start": None, "base": version, "tenants": {}}
-        else:
-            if isinstance(changed, DataFrame):
-                # One name per folder to replace. Spark lists those folders in any case.
-                changed = [row.tenant for row in changed.select("tenant").distinct().collect()]
-            objects = objects.where(F.col("tenant").isin(changed))
-            current = {"tenants": self.release["tenants"] | dict.fromkeys(changed, version)}
+        current = {"start": None, "base": version, "tenants": {}}
+        if changed is not None and self.is_written and not adds_postings:
+            if isinstance(changed, list):
+                changed = self.spark.range(1).select(F.explode(F.lit(changed).cast("array<string>")).alias("tenant"))
+            if (names := self._few_tenants(changed)) is None:
+                others = self.objects().join(changed, "tenant", "left_anti")
+                objects = objects.join(changed, "tenant", "left_semi").unionByName(others, allowMissingColumns=True)
+            else:
+                objects = objects.where(F.col("tenant").isin(names))
+                current = {"tenants": self.release["tenants"] | dict.fromkeys(names, version)}
 
         # Ranges of keys give a task few tenants to write, and share a large tenant among many tasks. Each
         # task numbers its sorted rows in its own lane, so one that runs again hands out the same docids.
         tasks, top_docid = task_count(self.spark), self.top_docid()
-        absent = {name: F.lit(None).cast("bigint") for name in ("docid", "seq") if name not in objects.columns}
-        in_order = objects.withColumns(absent).select(COLUMNS).repartitionByRange(tasks, *KEY).sortWithinPartitions(KEY)
+        columns = [
+            F.col(field.name) if field.name in objects.columns else F.lit(None).cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(_SCHEMAS["objects"])
+            if free_form or field.name in COLUMNS
+        ]
+        in_order = objects.select(columns).repartitionByRange(tasks, *KEY).sortWithinPartitions(KEY)
         row_in_task = F.monotonically_increasing_id() % 2**33
         new_docid = top_docid + 1 + row_in_task * tasks + F.spark_partition_id()
         numbered = in_order.withColumn("docid", F.coalesce("docid", new_docid))
@@ -171,21 +201,36 @@ class SearchIndex:
 
         written = self._read_versions("objects", [version])
         if with_postings:
-            self._write_postings_and_points(written, version)
-        top_docid = max(top_docid, written.agg(F.max("docid")).first()[0] or 0)
-        self.release = publish_release(
-            self.spark, self.path, self.release, **current, with_postings=with_postings, top_docid=top_docid
-        )
+            self._write_postings_and_points(all_free_form(written) if free_form else written.select(COLUMNS), version)
+        top_docid, top_seq = written.agg(
+            F.greatest(F.max("docid"), F.lit(top_docid)), F.greatest(F.max("seq"), F.lit(self.release["top_seq"]))
+        ).first()
+        current |= {"with_postings": with_postings, "free_form": free_form, "top_docid": top_docid, "top_seq": top_seq}
+        self.release = publish_release(self.spark, self.path, self.release, **current, **notes)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Publish a batch of changes, given as for `add_changes` but without docids.
+
+        On a written index this writes only the changed objects and the keys of the removed ones. An index
+        that is not written yet is then laid out in tenant folders, once.
+        """
+        self.add_changes(with_new_docids(changes, self.top_docid(), KEY))
+        if not self.is_written:
+            self.write(self.objects(), changed_bytes=0)
+        elif len(self.release["changes"]) >= COMPACT_EVERY:
+            self.compact(FOLD_FROM_SHARE)
 
-    def add_changes(self, changes: DataFrame) -> None:
+    def add_changes(self, changes: DataFrame, **notes) -> None:
         """Lay changes over the index, at a cost that does not depend on its size.
 
         There must be one row per object, with its key, a new `docid`, the `op`, and any object columns.
+        Any `notes` are published in the same release.
         """
         version = self._next_version()
         folder = f"{self.path}/changes/version={version}"
         given = [name for name in COLUMNS if name in changes.columns]
-        changes.select(*given, "op", F.lit(version).alias("logged_in")).write.parquet(folder)
+        free_form = FREE_FORM_COLUMNS if "fields" in changes.columns else []
+        changes.select(*given, *free_form, "op", F.lit(version).alias("logged_in")).write.parquet(folder)
         written = self.spark.read.schema(_SCHEMAS["changes"]).parquet(folder)
         highest, key_bytes = written.agg(F.max("docid"), total_bytes(written.select(KEY))).first()
         self.release = publish_release(
@@ -195,8 +240,25 @@ class SearchIndex:
             changes=[*self.release["changes"], version],
             changed_bytes=self.release["changed_bytes"] + key_bytes,
             top_docid=max(self.top_docid(), highest or 0),
+            free_form=self.release["free_form"] or bool(free_form),
+            **notes,
         )
 
+    def not_overtaken(self, changes: DataFrame, lowest_seq: int | None) -> DataFrame:
+        """Those changes whose object has not been written or removed under the same or a higher `seq`.
+
+        Only what was written from `lowest_seq` on can overtake them, so Parquet statistics skip older
+        files, and the tenant folders are left alone unless they hold something that new.
+        """
+        applied = self.changes().select(*KEY, "seq")
+        if None not in (lowest_seq, self.release["top_seq"]) and self.release["top_seq"] >= lowest_seq:
+            applied = applied.unionByName(self._folded_objects().select(*KEY, "seq"))
+        elif not self.release["changes"]:
+            return changes
+        applied = applied.where(F.col("seq") >= F.lit(lowest_seq))
+        same_object = (changes["tenant"] == applied["tenant"]) & (changes["id"] == applied["id"])
+        return changes.join(applied, same_object & (changes["seq"] <= applied["seq"]), "left_anti")
+
     def compact(self, least_share: float = 0.0) -> None:
         """Merge the folders of changes, and fold them into the objects once they are that share of them.
 
@@ -205,18 +267,14 @@ class SearchIndex:
         if not self.release["changes"]:
             return
         pending = self.pending_changes()
-        merged = self.changes().groupBy(KEY).agg(F.max("seq").alias("seq"))
-        changed_bytes = self.release["changed_bytes"]
+        merged = self.changes().groupBy(KEY).agg(F.max("seq").alias("seq")).dropna(subset=["seq"])
         if pending.count() >= least_share * self._folded_objects().count():
-            self.write(self.objects(), changed=pending)
-            changed_bytes = 0
+            self._fold(pending)
         else:
             merged = pending.unionByName(merged, allowMissingColumns=True)
         version = self._next_version()
         merged.sortWithinPartitions("seq").write.parquet(f"{self.path}/changes/version={version}")
-        self.release = publish_release(
-            self.spark, self.path, self.release, changes=[version], changed_bytes=changed_bytes
-        )
+        self.release = publish_release(self.spark, self.path, self.release, changes=[version])
 
     def pending_changes(self) -> DataFrame:
         """Each object's newest change, if that was logged after its tenant's folder was written."""
@@ -228,6 +286,30 @@ class SearchIndex:
         recency = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("logged_in")))
         return logged.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
+    def _fold(self, pending: DataFrame) -> None:
+        """Rewrite the tenants that have pending changes.
+
+        Their other objects, postings and points already lie by tenant, and are copied without being
+        shuffled or split into words again.
+        """
+        names = self._few_tenants(pending) if self.is_written else None
+        if names is None:
+            self.write(self.objects(), changed_bytes=0)
+            return
+        version = self._next_version()
+        tables = {"objects": self.objects(), "postings": self.postings(), "points": self.points()}
+        for (table, rows), order in zip(tables.items(), (["id"], ["field", "term"], ["lat"])):
+            if rows is not None:
+                own = rows.where(F.col("tenant").isin(names)).sortWithinPartitions("tenant", *order)
+                own.write.partitionBy("tenant").parquet(f"{self.path}/{table}/version={version}")
+        tenants = self.release["tenants"] | dict.fromkeys(names, version)
+        self.release = publish_release(self.spark, self.path, self.release, tenants=tenants, changed_bytes=0)
+
+    def _few_tenants(self, rows: DataFrame) -> list[str] | None:
+        """The rows' tenants, or None if the release could not name them all."""
+        names = [row.tenant for row in rows.select("tenant").distinct().limit(MAX_OWN_VERSIONS + 1).collect()]
+        return names if len({*names, *self.release["tenants"]}) <= MAX_OWN_VERSIONS else None
+
     def _next_version(self) -> str:
         """Versions sort in the order of their releases. The random part keeps a rerun clear of a failed attempt."""
         return f"{self.release['number'] + 1:012d}-{uuid.uuid4().hex[:12]}"
@@ -260,16 +342,21 @@ class SearchIndex:
 
     def _folded_objects(self) -> DataFrame:
         if self.is_written:
-            return self._current("objects").select(COLUMNS)
+            return self._current("objects")
         if self.release["start"]:
-            return self.spark.read.schema(_SCHEMAS["objects"]).parquet(self.release["start"]).select(COLUMNS)
+            return self.spark.read.schema(_SCHEMAS["objects"]).parquet(self.release["start"])
         return self.spark.createDataFrame([], _SCHEMAS["objects"]).limit(0)
 
+    def _as_objects(self, rows: DataFrame) -> DataFrame:
+        if self.release["free_form"]:
+            return all_free_form(rows.select(*COLUMNS, *FREE_FORM_COLUMNS))
+        return rows.select(COLUMNS)
+
     def _with_changes(self, folded: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of objects with pending changes by what `derive` makes of their newest version."""
-        if not self.release["changes"]:
+        if not self.release["changed_bytes"]:
             return folded
         pending = self.pending_changes()
-        written = pending.where(F.col("op") == "index").select(COLUMNS)
+        written = self._as_objects(pending.where(F.col("op") == "index"))
         keys = broadcast_if_small(pending.select(KEY), self.release["changed_bytes"])
         return derive(written).unionByName(folded.join(keys, KEY, "left_anti"))

@@ -1,23 +1,26 @@
 """Reading the free-form JSON bodies of uploads, for the batch jobs and the stream alike.
 
 This runs in Python because Spark's own JSON functions need a fixed depth or, as variants, reorder
-keys, refuse repeated ones and accept trailing garbage.
+keys, refuse repeated ones and accept trailing garbage. Neither depth nor the length of a number has a limit.
 """
 
 import json
+import math
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from siftwell.operators.calls import tenant_of
-from siftwell.schema import DEFAULT_TENANT
+from siftwell.operators.scaling import checkpoint_for_join, spread
+from siftwell.schema import DEFAULT_TENANT, FREE_FORM_CONTENT
 
 # The reader travels with each task, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,44 +35,102 @@ IGNORED_KEYS = (
     "validationConstraints",
 )
 
-_FIELDS = "array<struct<field:string,kind:string,text_value:string,number_value:double,elements:array<string>>>"
-CONTENT_SCHEMA = f"fields {_FIELDS}, children array<struct<source:string,fields:{_FIELDS}>>"
-BODY_SCHEMA = f"flaw string, id string, type string, {CONTENT_SCHEMA}"
+_BODY_SCHEMA = f"flaw string, id string, type string, {FREE_FORM_CONTENT}"
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"|[-+.\w]++|[^ \t\n\r]', re.DOTALL)
+
+
+class _Verbatim(str):
+    """Text that is JSON already. Integers are kept like this, as Python refuses to read very long ones."""
 
 
 def _encodable(text: str) -> str:
     """A JSON escape can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _read_integer(digits: str) -> int | float:
-    """Python refuses to read integers of several thousand digits."""
-    try:
-        return int(digits)
-    except ValueError:
-        return float(digits)
+def _read_integer(digits: str) -> _Verbatim:
+    return _Verbatim("0" if digits == "-0" else digits)
+
+
+def _parse(text: str) -> object:
+    return json.loads(text, parse_constant=_refuse_constant, parse_int=_read_integer)
+
+
+def _parse_deep(text: str) -> object:
+    """`_parse` with a stack of its own, for a text that is nested too deeply for the standard parser."""
+    whole, key, expected = [], None, "value"
+    enclosing = [whole]
+    for token in _TOKEN.findall(text):
+        inner = enclosing[-1]
+        closer, member = ("}", "key") if isinstance(inner, dict) else ("]", "value")
+        if token == closer and inner is not whole and expected == ("," if inner else member):
+            enclosing.pop()
+            expected = ","
+        elif expected in ",:" and token == expected and inner is not whole:
+            expected = member if token == "," else "value"
+        elif expected == "key" and token[0] == '"':
+            key, expected = _parse(token), ":"
+        elif expected == "value":
+            value = {} if token == "{" else [] if token == "[" else _parse(token)
+            if isinstance(inner, dict):
+                inner[key] = value
+            else:
+                inner.append(value)
+            expected = {"{": "key", "[": "value"}.get(token, ",")
+            if expected != ",":
+                enclosing.append(value)
+        else:
+            raise ValueError(f"expected {expected} but found {token[:20]}")
+    if len(enclosing) > 1:
+        raise ValueError("the text ends too early")
+    return whole[0]
+
+
+def _float_text(number: float) -> str:
+    """The shortest decimal for the number, like 15.0, or like 1.5E-7 if it is very small or large."""
+    if math.isinf(number):
+        return "Infinity" if number > 0 else "-Infinity"
+    if number == 0 or 1e-3 <= abs(number) < 1e7:
+        return repr(number)
+    digits, exponent = f"{Decimal(repr(number)).normalize():E}".split("E")
+    return f"{digits if '.' in digits else digits + '.0'}E{int(exponent)}"
 
 
 def _as_text(value: object) -> str:
-    return _encodable(value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+    """A string as it is, and anything else as compact JSON."""
+    if isinstance(value, str):
+        return _encodable(str(value))
+    written, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, dict | list):
+            is_object = isinstance(value, dict)
+            members = ((key, _Verbatim(":"), inner) for key, inner in value.items()) if is_object else zip(value)
+            parts = [part for member in members for part in (_Verbatim(","), *member)][1:]
+            written.append("{" if is_object else "[")
+            waiting += [_Verbatim("}" if is_object else "]"), *reversed(parts)]
+        elif isinstance(value, float):
+            written.append(_float_text(value))
+        else:
+            written.append(value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False))
+    return _encodable("".join(written))
 
 
 def _typed(value: object) -> dict:
-    if isinstance(value, str):
-        return {"kind": "string", "text_value": _as_text(value)}
-    if isinstance(value, bool):
-        return {"kind": "boolean", "text_value": "true" if value else "false"}
     if isinstance(value, list):
         return {"kind": "array", "elements": [_as_text(element) for element in value if element is not None]}
-    if isinstance(value, int) and -(2**63) <= value < 2**63:
-        return {"kind": "long", "text_value": str(value), "number_value": float(value)}
-    return {"kind": "double", "number_value": float(str(value))}
+    if isinstance(value, bool):
+        return {"kind": "boolean", "text_value": "true" if value else "false"}
+    if type(value) is str:
+        return {"kind": "string", "text_value": _encodable(value)}
+    is_long = isinstance(value, _Verbatim) and len(value) <= 20 and -(2**63) <= int(value) < 2**63
+    return {"kind": "long" if is_long else "double", "text_value": _as_text(value), "number_value": float(value)}
 
 
 def _fields(content: dict) -> list[dict]:
@@ -85,39 +146,51 @@ def _fields(content: dict) -> list[dict]:
     return found[::-1]
 
 
-def read_body(body: str | None) -> dict:
-    """A row of `BODY_SCHEMA`. `flaw` is 'malformed', 'no_id' or 'bad_nested', or absent for a sound body."""
+def read_body(body: str | None, with_children: bool = True) -> dict:
+    """The `id`, `type`, `fields` and `children` of a body, or its `flaw`: 'malformed', 'no_id' or 'bad_nested'."""
     try:
-        content = json.loads(body or "", parse_constant=_refuse_constant, parse_int=_read_integer)
-        if not isinstance(content, dict):
-            return {"flaw": "malformed"}
-        named = {key: _as_text(content[key]) for key in ("id", "type") if isinstance(content.get(key), str)}
-        nested = content.get("nstd")
-        if "id" not in named:
-            return {"flaw": "no_id"}
-        if not (nested is None or isinstance(nested, list)):
-            return {"flaw": "bad_nested", **named}
-        children = [
-            {"source": _as_text(c), "fields": _fields(c)} if isinstance(c, dict) else None for c in nested or []
-        ]
-        return {**named, "fields": _fields(content), "children": children}
-    except (ValueError, RecursionError):
+        try:
+            content = _parse(body or "")
+        except RecursionError:
+            content = _parse_deep(body)
+    except ValueError:
         return {"flaw": "malformed"}
+    if not isinstance(content, dict):
+        return {"flaw": "malformed"}
+
+    named = {key: _encodable(content[key]) for key in ("id", "type") if type(content.get(key)) is str}
+    nested = content.get("nstd")
+    if "id" not in named:
+        return {"flaw": "no_id"}
+    if not (nested is None or isinstance(nested, list)):
+        return {"flaw": "bad_nested", **named}
+    nested = nested if nested and with_children else []
+    children = [{"source": _as_text(c), "fields": _fields(c)} if isinstance(c, dict) else None for c in nested]
+    return {**named, "fields": _fields(content), "children": children}
 
 
-def parse_uploads(uploads: DataFrame, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
-    """One row per distinct upload: `upload_id`, `tenant`, `body`, `flaw`, `id`, `type`, `fields`, `children`.
+def parse_uploads(
+    uploads: DataFrame, default_tenant: str = DEFAULT_TENANT, parts: Sequence[str] = ("id", "type", "fields", "children")
+) -> DataFrame:
+    """One row per `upload_id`, with its `tenant`, `body` and `flaw`, and those `parts` of `read_body`.
 
     `flaw` is null for a sound upload, and otherwise 'no_tenant', 'malformed', 'no_id' or 'bad_nested'.
+    Only the bodies of ids that occur more than once are shuffled, and no body comes back from Python.
     """
-    added = StructType.fromDDL(BODY_SCHEMA)
-    arrow_schema = to_arrow_schema(added)
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            read = pa.RecordBatch.from_pylist([read_body(body) for body in batch["body"].to_pylist()], arrow_schema)
-            yield pa.RecordBatch.from_arrays(batch.columns + read.columns, batch.schema.names + arrow_schema.names)
-
-    distinct = uploads.select("upload_id", tenant_of("app", default_tenant).alias("tenant"), "body").distinct()
-    parsed = distinct.mapInArrow(parse, StructType([*distinct.schema, *added]))
-    return parsed.withColumn("flaw", F.when(F.col("tenant").isNull(), "no_tenant").otherwise(F.col("flaw")))
+    wanted = StructType([field for field in StructType.fromDDL(_BODY_SCHEMA) if field.name in ("flaw", *parts)])
+    arrow_type, with_children = to_arrow_type(wanted), "children" in parts
+
+    @F.arrow_udf(wanted)
+    def read(bodies: pa.Array) -> pa.Array:
+        return pa.array([read_body(body, with_children) for body in bodies.to_pylist()], arrow_type)
+
+    repeated = checkpoint_for_join(uploads.groupBy("upload_id").count().where(F.col("count") > 1).select("upload_id"))
+    rows = spread(uploads, "upload_id").select("upload_id", tenant_of("app", default_tenant).alias("tenant"), "body")
+    once = rows.join(repeated, "upload_id", "left_anti")
+    merged = rows.join(repeated, "upload_id", "left_semi").dropDuplicates(["upload_id"])
+    return (
+        once.unionByName(merged)
+        .withColumn("read", read("body"))
+        .select(*rows.columns, "read.*")
+        .withColumn("flaw", F.when(F.col("tenant").isNull(), "no_tenant").otherwise(F.col("flaw")))
+    )

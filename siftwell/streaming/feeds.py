@@ -8,9 +8,10 @@ copies anyway, and every job ignores the rows that it has seen. No row is droppe
 
 import uuid
 from collections.abc import Mapping
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,17 +22,8 @@ from siftwell.operators.calls import last_changes, tenant_of, valid_changes, wit
 from siftwell.operators.documents import word_counts
 from siftwell.operators.matching import matching_documents, plain_clauses, term_clauses
 from siftwell.operators.ranking import with_new_docids
-from siftwell.operators.scaling import (
-    broadcast_if_small,
-    checkpoint_for_join,
-    ensure_checkpoint_dir,
-    fits_broadcast,
-    new_work_folder,
-    spread,
-    task_count,
-    total_bytes,
-)
-from siftwell.plans.json_uploads import UPLOADED_OBJECTS, read_quarantine, read_uploaded_objects
+from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, new_work_folder, spread
+from siftwell.plans.json_uploads import as_searchable, read_quarantine
 from siftwell.schema import (
     ID_LOOKUPS,
     INDEXED_OBJECTS,
@@ -48,30 +40,38 @@ from siftwell.sources.uploads import parse_uploads
 # The default trigger stops when the backlog is done. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_DONE = {"availableNow": True}
 
-_LOOKUP_SALTS = 16
+# Earlier states lie in buckets by key, of about this many objects, and a batch reads only those that it names.
+OBJECTS_PER_BUCKET = 50_000
+_MAX_BUCKETS = 2**16
 
-_TYPE_STATES = "tenant string, id string, state struct<type:string,size:int>"
 _TYPE_COUNTS = "tenant string, type string, objects bigint, documents bigint"
 _FREQUENCIES = "tenant string, term string, doc_freq bigint, total_freq bigint"
 _ALERTS = "search_id bigint, seq bigint, tenant string, id string"
-_ORPHAN_REPORT = "tenant string, id string, calls bigint, first_call_id bigint, last_call_id bigint"
+_MEETINGS = "tenant string, id string, call_id bigint, called_at timestamp_ntz"
+_CALL = "struct<called_at:timestamp_ntz,call_id:bigint>"
+_ORPHAN_REPORT = f"tenant string, id string, calls bigint, first_call {_CALL}, last_call {_CALL}"
 
 
-def replay(spark: SparkSession, table_path: str, schema: str, work_path: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, table_path: str, schema: str, work_path: str, arrival: str = "arrived_at", batches: int = 3
+) -> DataFrame:
     """Stream a recorded Parquet table in about `batches` batches.
 
-    A table with enough files is read where it lies. Any other is first cut into files in `work_path`,
-    once, so that a resumed stream finds the same files again.
+    A table with enough files is read where it lies. Any other is first cut by ranges of its `arrival`
+    time into files in `work_path`, once, so that a resumed stream finds the same files again.
     """
     table = spark.read.schema(schema).parquet(table_path)
-    files = len(table.inputFiles())
-    if files < batches:
+    if len(table.inputFiles()) < batches:
         release = latest_release(spark, work_path)
         if release["number"] == 0:
-            folder, files = uuid.uuid4().hex, batches * max(table.rdd.getNumPartitions(), 1)
-            table.repartition(files).write.parquet(f"{work_path}/{folder}")
-            release = publish_release(spark, work_path, release, folder=folder, files=files)
-        table_path, files = f"{work_path}/{release['folder']}", release["files"]
+            folder, moment = uuid.uuid4().hex, F.unix_micros(F.col(arrival).cast("timestamp"))
+            borders = table.agg(F.percentile_approx(moment, [part / batches for part in range(1, batches)])).first()[0]
+            # A stream takes files in the order in which they were written.
+            for start, stop in pairwise([-(2**63), *(borders or []), 2**63 - 1]):
+                table.where((moment > start) & (moment <= stop)).write.mode("append").parquet(f"{work_path}/{folder}")
+            release = publish_release(spark, work_path, release, folder=folder)
+        table_path = f"{work_path}/{release['folder']}"
+    files = len(spark.read.schema(schema).parquet(table_path).inputFiles())
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", ceil(files / batches)).parquet(table_path)
 
 
@@ -79,12 +79,7 @@ def follow_changes(changes: DataFrame, index: SearchIndex, trigger: Mapping = UN
     """Start applying a stream of index and unindex calls. An object's highest seq decides, however late it comes."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        deciding = last_changes(batch)
-        if index.release["changes"]:
-            # Only calls from this batch's first onward can outrank it, so Parquet statistics skip older files.
-            applied = index.changes().where(F.col("seq") >= F.lit(batch.agg(F.min("seq")).first()[0]))
-            same_object = (deciding["tenant"] == applied["tenant"]) & (deciding["id"] == applied["id"])
-            deciding = deciding.join(applied, same_object & (deciding["seq"] <= applied["seq"]), "left_anti")
+        deciding = index.not_overtaken(last_changes(batch), batch.agg(F.min("seq")).first()[0])
         index.add_changes(with_new_docids(deciding, index.top_docid(), ["seq"]))
         if len(index.release["changes"]) >= COMPACT_EVERY:
             index.compact(FOLD_FROM_SHARE)
@@ -103,23 +98,41 @@ def stream_change_feed(spark: SparkSession, data_dir: str, index_path: str | Non
     return index.objects().select(*KEY, "seq", "type", "name", "updated", TEXT, child_count().alias("children"))
 
 
-def _record_swaps(changes: DataFrame, start: DataFrame, path: str, folders: list[str]) -> tuple[DataFrame, list[str]]:
-    """Find and write what a batch of changes really alters, given the `folders` that earlier batches wrote.
+def _bucket_of(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _record_start(start: DataFrame, path: str) -> dict:
+    """Write the starting `state` of every key in buckets, and return the entries that a release needs for them."""
+    buckets, part = min(start.count() // OBJECTS_PER_BUCKET + 1, _MAX_BUCKETS), uuid.uuid4().hex
+    states = start.select(*KEY, F.col("state").alias("after"), _bucket_of(buckets))
+    states.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/states/part={part}")
+    return {"buckets": buckets, "start": part, "swaps": []}
+
 
-    `start` and `changes` give a `state` per key, which for a change has a `seq` and is null if it
-    removes the object. Returns one swap per object whose newest change is in the batch, with its state
-    `before` and `after`, and the folders that now hold all swaps. The starting objects are scanned,
-    but only those that the batch names are shuffled.
+def _record_swaps(changes: DataFrame, path: str, release: dict) -> tuple[DataFrame, list[str]]:
+    """Find and write what a batch of changes really alters.
+
+    A change has a `seq` and a `state`, which is null if it removes the object. Returns one swap per
+    object whose newest change is in the batch, with its state `before` and `after`, and the parts that
+    now hold all swaps. Of the earlier states, only the buckets that the batch names are read.
     """
     spark, state_type = changes.sparkSession, changes.schema["state"].dataType.simpleString()
-    reader = spark.read.schema(f"tenant string, id string, seq bigint, before {state_type}, after {state_type}")
-    earlier = reader.parquet(*(f"{path}/{folder}" for folder in folders))
-    if len(folders) >= COMPACT_EVERY:
-        folders = [f"swaps/{uuid.uuid4().hex}"]
-        merged = earlier.groupBy(KEY).agg(F.max("seq").alias("seq"), F.max_by("after", "seq").alias("after"))
-        merged.write.parquet(f"{path}/{folders[0]}")
-
-    known = start.unionByName(earlier.select(*KEY, "seq", F.col("after").alias("state")), allowMissingColumns=True)
+    reader = spark.read.option("basePath", f"{path}/states").schema(
+        f"tenant string, id string, seq bigint, before {state_type}, after {state_type}, part string, bucket int"
+    )
+    parts, bucket = release["swaps"], _bucket_of(release["buckets"])
+    if len(parts) >= COMPACT_EVERY:
+        earlier, parts = reader.parquet(*(f"{path}/states/part={part}" for part in parts)), [uuid.uuid4().hex]
+        merged = earlier.groupBy(*KEY, "bucket").agg(F.max("seq").alias("seq"), F.max_by("after", "seq").alias("after"))
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/states/part={parts[0]}")
+
+    named_buckets = changes.agg(F.collect_set(bucket)).first()[0]
+    known = (
+        reader.parquet(*(f"{path}/states/part={part}" for part in [release["start"], *parts]))
+        .where(F.col("bucket").isin(named_buckets))
+        .select(*KEY, "seq", F.col("after").alias("state"))
+    )
     keys = checkpoint_for_join(changes.select(KEY).distinct())
     touched = known.join(keys, KEY, "left_semi").withColumn("is_new", F.lit(False))
     recency = F.row_number().over(Window.partitionBy(*KEY, "is_new").orderBy(F.desc_nulls_last("seq")))
@@ -138,9 +151,9 @@ def _record_swaps(changes: DataFrame, start: DataFrame, path: str, folders: list
         .where(F.col("seq_before").isNull() | (F.col("seq_before") < F.col("seq")))
         .drop("seq_before")
     )
-    folder = f"swaps/{uuid.uuid4().hex}"
-    swaps.write.parquet(f"{path}/{folder}")
-    return reader.parquet(f"{path}/{folder}"), [*folders, folder]
+    part = uuid.uuid4().hex
+    swaps.select("*", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/states/part={part}")
+    return reader.parquet(f"{path}/states/part={part}"), [*parts, part]
 
 
 def follow_type_counts(
@@ -150,25 +163,21 @@ def follow_type_counts(
     spark = objects.sparkSession
     state = F.struct("type", (child_count() + 1).alias("size"))
 
-    # Every batch looks up earlier states, so these are first copied into a narrow table of their own.
-    release, reader = latest_release(spark, output_path), spark.read.schema(_TYPE_STATES)
+    release = latest_release(spark, output_path)
     if release["number"] == 0:
-        part = uuid.uuid4().hex
-        objects.select(*KEY, state.alias("state")).write.parquet(f"{output_path}/start/{part}")
+        start, part = objects.select(*KEY, state.alias("state")), uuid.uuid4().hex
         at_start = (
-            reader.parquet(f"{output_path}/start/{part}")
-            .where(is_filled("state.type"))
+            start.where(is_filled("state.type"))
             .groupBy("tenant", "state.type")
             .agg(F.count("*").alias("objects"), F.sum("state.size").alias("documents"))
         )
         at_start.write.parquet(f"{output_path}/counts/{part}")
-        release = publish_release(spark, output_path, release, start=part, swaps=[], counts=part)
-    start = reader.parquet(f"{output_path}/start/{release['start']}")
+        publish_release(spark, output_path, release, **_record_start(start, output_path), counts=part)
 
     def update(batch: DataFrame, _: int) -> None:
         release = latest_release(spark, output_path)
         states = valid_changes(batch).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
-        swaps, swap_folders = _record_swaps(states, start, output_path, release["swaps"])
+        swaps, swap_parts = _record_swaps(states, output_path, release)
 
         out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
         counts = (
@@ -182,7 +191,7 @@ def follow_type_counts(
         )
         part = uuid.uuid4().hex
         counts.write.parquet(f"{output_path}/counts/{part}")
-        publish_release(spark, output_path, release, swaps=swap_folders, counts=part)
+        publish_release(spark, output_path, release, swaps=swap_parts, counts=part)
 
     writer = changes.writeStream.foreachBatch(update).option("checkpointLocation", f"{output_path}/_stream")
     return writer.trigger(**trigger).start()
@@ -220,12 +229,12 @@ def follow_word_frequencies(
         folder = f"frequencies/{uuid.uuid4().hex}"
         at_start = word_counts(spread(start, "id").select("tenant", F.explode("state").alias("value")), ["tenant"])
         at_start.drop("leading").write.parquet(f"{output_path}/{folder}")
-        publish_release(spark, output_path, release, swaps=[], frequencies=[folder])
+        publish_release(spark, output_path, release, **_record_start(start, output_path), frequencies=[folder])
 
     def update(batch: DataFrame, _: int) -> None:
         release = latest_release(spark, output_path)
         states = valid_changes(batch).select(*KEY, "seq", F.when(F.col("op") == "index", texts).alias("state"))
-        swaps, swap_folders = _record_swaps(states, start, output_path, release["swaps"])
+        swaps, swap_parts = _record_swaps(states, output_path, release)
 
         signed_texts = (
             swaps.where(~F.col("before").eqNullSafe(F.col("after")))
@@ -236,7 +245,7 @@ def follow_word_frequencies(
         folders = [*release["frequencies"], f"frequencies/{uuid.uuid4().hex}"]
         altered = differences.where((F.col("doc_freq") != 0) | (F.col("total_freq") != 0))
         altered.write.parquet(f"{output_path}/{folders[-1]}")
-        release = publish_release(spark, output_path, release, swaps=swap_folders, frequencies=folders)
+        release = publish_release(spark, output_path, release, swaps=swap_parts, frequencies=folders)
 
         if len(folders) >= COMPACT_EVERY:
             folder = f"frequencies/{uuid.uuid4().hex}"
@@ -307,67 +316,49 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, output_path: str |
     return spark.read.schema(_ALERTS).parquet(f"{output_path}/alerts")
 
 
-def follow_uploads(uploads: DataFrame, index_path: str, trigger: Mapping = UNTIL_DONE) -> StreamingQuery:
+def follow_uploads(uploads: DataFrame, index: SearchIndex, trigger: Mapping = UNTIL_DONE) -> StreamingQuery:
     """Start indexing a stream of uploads. An object's highest upload_id wins, and unsound ones are set aside."""
     spark = uploads.sparkSession
     ensure_checkpoint_dir(spark)
 
     def add(batch: DataFrame, _: int) -> None:
-        parsed = parse_uploads(spread(batch, "upload_id")).checkpoint()
+        parsed = parse_uploads(batch).checkpoint()
+        first_upload = parsed.agg(F.min("upload_id")).first()[0]
         newest = (
-            parsed.where(F.col("flaw").isNull())
-            .withColumn("recency", F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("upload_id"))))
+            as_searchable(parsed.where(F.col("flaw").isNull()))
+            .withColumn("recency", F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("seq"))))
             .where(F.col("recency") == 1)
-            .select(*KEY, "upload_id", "type", F.col("body").alias("source"), "fields", "children")
+            .withColumn("op", F.lit("index"))
         )
-        first_upload = parsed.agg(F.min("upload_id")).scalar()
-        set_aside = read_quarantine(spark, index_path).where(F.col("upload_id") >= first_upload)
+        set_aside, quarantine = read_quarantine(spark, index.path), index.release.get("quarantine", [])
         rejected = (
             parsed.where(F.col("flaw").isNotNull())
             .select("upload_id", "tenant", "body", F.col("flaw").alias("reason"))
-            .join(set_aside, "upload_id", "left_anti")
+            .join(set_aside.where(F.col("upload_id") >= F.lit(first_upload)), "upload_id", "left_anti")
         )
+        if len(quarantine) >= COMPACT_EVERY:
+            rejected, quarantine = rejected.unionByName(set_aside), []
 
-        release, part = latest_release(spark, index_path), uuid.uuid4().hex
-        newest.write.parquet(f"{index_path}/recent/{part}")
-        rejected.write.parquet(f"{index_path}/quarantine/{part}")
-        recent = [*release.get("recent", []), f"recent/{part}"]
-        quarantine = [*release.get("quarantine", []), f"quarantine/{part}"]
-        publish_release(spark, index_path, release, recent=recent, quarantine=quarantine)
-        if len(recent) >= COMPACT_EVERY:
-            compact_uploads(spark, index_path)
+        folder = f"quarantine/{uuid.uuid4().hex}"
+        rejected.write.parquet(f"{index.path}/{folder}")
+        index.add_changes(index.not_overtaken(newest, first_upload), quarantine=[*quarantine, folder])
+        if len(index.release["changes"]) >= COMPACT_EVERY:
+            index.compact(FOLD_FROM_SHARE)
 
-    writer = uploads.writeStream.foreachBatch(add).option("checkpointLocation", f"{index_path}/_stream")
+    writer = uploads.writeStream.foreachBatch(add).option("checkpointLocation", f"{index.path}/_upload_stream")
     return writer.trigger(**trigger).start()
 
 
-def compact_uploads(spark: SparkSession, index_path: str) -> None:
-    """Merge the folders that batches added to an index of uploads, or fold them in if they are a large share of it."""
-    release, part = latest_release(spark, index_path), uuid.uuid4().hex
-    read_quarantine(spark, index_path).write.parquet(f"{index_path}/quarantine/{part}")
-
-    reader = spark.read.schema(UPLOADED_OBJECTS)
-    recent = reader.parquet(*(f"{index_path}/{folder}" for folder in release["recent"]))
-    folded_count = reader.parquet(f"{index_path}/{release['objects']}").count() if "objects" in release else 0
-    if recent.count() < FOLD_FROM_SHARE * folded_count:
-        recent.write.parquet(f"{index_path}/recent/{part}")
-        current = {"recent": [f"recent/{part}"]}
-    else:
-        by_tenant = read_uploaded_objects(spark, index_path).repartitionByRange(task_count(spark), *KEY)
-        by_tenant.write.partitionBy("tenant").parquet(f"{index_path}/objects/{part}")
-        current = {"objects": f"objects/{part}", "recent": []}
-    publish_release(spark, index_path, release, **current, quarantine=[f"quarantine/{part}"])
-
-
 def stream_json_uploads(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Index the recorded uploads as a stream, and list the latest version of each object with its field names."""
     index_path = index_path or new_work_folder(spark, "index")
     uploads = replay(spark, f"{data_dir}/json_uploads.parquet", JSON_UPLOADS, f"{index_path}/replay")
 
-    follow_uploads(uploads, index_path).awaitTermination()
-    return read_uploaded_objects(spark, index_path).select(
+    index = SearchIndex(spark, index_path)
+    follow_uploads(uploads, index).awaitTermination()
+    return index.objects().select(
         *KEY,
-        "upload_id",
+        F.col("seq").alias("upload_id"),
         "type",
         F.sort_array(F.array_distinct("fields.field")).alias("fields"),
         F.size(F.array_compact("children")).alias("children"),
@@ -379,36 +370,50 @@ def follow_lookups(
 ) -> StreamingQuery:
     """Start counting the id lookups that meet one of the orphans, which are given by tenant and id.
 
-    Spark's state holds only such meetings. Each batch appends the report rows that it has changed to
-    the Parquet table `report` in the output folder, where an orphan's row with most calls is current.
+    Each batch appends its new meetings to the Parquet table `meetings`, which lies by day, and publishes
+    the report that `read_orphan_report` returns. Copies of a call share its day, so a batch reads only
+    its own days, however late a call is. Spark keeps no state.
     """
-    ensure_checkpoint_dir(orphans.sparkSession)
-    watched = orphans.select(KEY).where(is_filled("id")).checkpoint()
-    size = watched.agg(total_bytes(watched)).first()["size"]
-    # A stream with state runs without adaptive execution, so a shuffle join must salt much-asked ids itself.
-    salts = F.lit(1 if fits_broadcast(orphans.sparkSession, size) else _LOOKUP_SALTS)
-    watched = watched.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-
-    call = F.struct("called_at", "call_id")
-    report = (
-        lookups.select(tenant_of("app").alias("tenant"), F.explode("ids").alias("id"), "call_id", "called_at")
-        .withColumn("salt", F.pmod(F.hash("call_id"), salts))
-        .join(broadcast_if_small(watched, size), [*KEY, "salt"], "left_semi")
-        .dropDuplicates([*KEY, "call_id"])
-        .groupBy(KEY)
-        .agg(
-            F.count("*").alias("calls"),
-            F.min(call)["call_id"].alias("first_call_id"),
-            F.max(call)["call_id"].alias("last_call_id"),
+    spark, meetings_path = orphans.sparkSession, f"{output_path}/meetings"
+    watched = checkpoint_for_join(orphans.select(KEY).where(is_filled("id")))
+    schema = f"{_MEETINGS}, batch bigint, day date"
+    spark.createDataFrame([], schema).limit(0).write.mode("append").partitionBy("day").parquet(meetings_path)
+
+    def update(batch: DataFrame, number: int) -> None:
+        release = latest_release(spark, output_path)
+        if release.get("batch") == number:
+            return
+        # What a stopped attempt at this very batch has appended was not counted yet.
+        days = batch.agg(F.collect_set(F.to_date("called_at"))).first()[0]
+        counted = spark.read.schema(schema).parquet(meetings_path).where(F.col("day").isin(days) & (F.col("batch") < number))
+        new = (
+            batch.select(tenant_of("app").alias("tenant"), F.explode("ids").alias("id"), "call_id", "called_at")
+            .join(watched, KEY, "left_semi")
+            .distinct()
+            .join(counted, [*KEY, "call_id"], "left_anti")
+            .withColumns({"batch": F.lit(number).cast("bigint"), "day": F.to_date("called_at")})
+            .checkpoint()
         )
-    )
-    return (
-        report.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(f"{output_path}/report"))
-        .option("checkpointLocation", f"{output_path}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+        new.write.mode("append").partitionBy("day").parquet(meetings_path)
+
+        call, folder = F.struct("called_at", "call_id"), f"report/{uuid.uuid4().hex}"
+        report = (
+            new.select(*KEY, F.lit(1).alias("calls"), call.alias("first_call"), call.alias("last_call"))
+            .unionByName(read_orphan_report(spark, output_path))
+            .groupBy(KEY)
+            .agg(F.sum("calls").alias("calls"), F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call"))
+        )
+        report.write.parquet(f"{output_path}/{folder}")
+        publish_release(spark, output_path, release, report=[folder], batch=number)
+
+    writer = lookups.writeStream.foreachBatch(update).option("checkpointLocation", f"{output_path}/_stream")
+    return writer.trigger(**trigger).start()
+
+
+def read_orphan_report(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each orphan that `follow_lookups` has seen met, with its `calls`, `first_call` and `last_call`."""
+    folders = latest_release(spark, output_path).get("report", [])
+    return spark.read.schema(_ORPHAN_REPORT).parquet(*(f"{output_path}/{folder}" for folder in folders))
 
 
 def stream_lookup_orphans(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -416,14 +421,14 @@ def stream_lookup_orphans(spark: SparkSession, data_dir: str, output_path: str |
     output_path = output_path or new_work_folder(spark, "orphans")
     objects = spark.read.schema(INDEXED_OBJECTS).parquet(f"{data_dir}/indexed_objects.parquet")
     store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
-    lookups = replay(spark, f"{data_dir}/id_lookups.parquet", ID_LOOKUPS, f"{output_path}/replay")
+    lookups = replay(spark, f"{data_dir}/id_lookups.parquet", ID_LOOKUPS, f"{output_path}/replay", "called_at")
 
     meant_for_store = objects.where((F.col("appid") == F.col("tenant")) & F.col("stored"))
     follow_lookups(lookups, meant_for_store.join(store, KEY, "left_anti"), output_path).awaitTermination()
 
-    versions = spark.read.schema(_ORPHAN_REPORT).parquet(f"{output_path}/report")
-    current = versions.groupBy(KEY).agg(F.max(F.struct("calls", "first_call_id", "last_call_id")).alias("latest"))
-    return current.select(*KEY, "latest.*")
+    return read_orphan_report(spark, output_path).select(
+        *KEY, "calls", F.col("first_call.call_id").alias("first_call_id"), F.col("last_call.call_id").alias("last_call_id")
+    )
 
 
 # The results of these jobs as DuckDB SQL, which the tests compare them with.

@@ -87,6 +87,10 @@ def tenant(app):
     return "root" if app is None else trim(app) or None
 
 
+def is_text(field):
+    return field not in KEYWORD_FIELDS and field not in ("key", "password", "identifier", "token")
+
+
 def in_scope(call, obj):
     return tenant(call["app"]) == obj["tenant"] and (blank(call["type"]) or call["type"] == obj["type"])
 

@@ -30,7 +30,7 @@ def only_clauses(text):
 
 def text_test(text):
     wanted, whole = set(b.words(text)), " ".join(pieces(text))
-    return lambda doc: any(wanted.intersection(t) if f in b.TEXT_FIELDS else whole in t for f, t in doc.items())
+    return lambda doc: any(wanted.intersection(t) if b.is_text(f) else whole in t for f, t in doc.items())
 
 
 def token_test(field, test):
@@ -283,14 +283,17 @@ def find_sorted_hits(t):
         yield from ((call["search_id"], o["id"], rank, len(ordered)) for rank, o in b.page(call, ordered))
 
 
+def sort_keys(request):
+    sortby = "timestamp" if b.blank(request["sortby"]) else request["sortby"]
+    if "," not in sortby:
+        return [(sortby, request["descending"] is not False)]
+    return [(b.trim(regex.sub(r":(asc|desc)\Z", "", key)), not key.endswith(":asc")) for key in sortby.split(",")]
+
+
 def list_sorted_page(t):
     for request in t.page_requests:
         if request["last_key"] is None or (request["page_no"] or 0) > 1:
-            sortby = "timestamp" if b.blank(request["sortby"]) else request["sortby"]
-            keys = [(sortby, request["descending"] is not False)]
-            if "," in sortby:
-                keys = [(b.trim(regex.sub(r":(asc|desc)\Z", "", k)), not k.endswith(":asc")) for k in sortby.split(",")]
-            ordered = sorted_by(t.scope(request), keys)
+            ordered = sorted_by(t.scope(request), sort_keys(request))
             yield from ((request["request_id"], o["id"], rank, len(ordered)) for rank, o in b.page(request, ordered))
 
 

@@ -74,6 +74,23 @@ CLAUSES = [
 PATTERNS = [
     "*", "v*", "*a", "*el*", "k?sh*l", "ke?v", "a\\*b", "a\\", "ke%l", "k1", "K", "?", "*a*a*", "x?y", "velo", " ", None
 ]
+QUERY_PARTS = [
+    *CLAUSES,
+    *"velora brundi K?l* vel*a Velora~1 zubrle~ /ko?a?sh[a-e]l.{0,2}/ name:/(Z|K)e./ name:a\\*b id:k1* na^2".split(),
+    '"tamrin na"',
+    '"Ann Smith"',
+    'properties.text:"koshel tamrin"~3',
+    '"na na"~2',
+    "votes:[10 TO 30}",
+    "name:{Kel TO *]",
+    "properties.text:(the ering -na)",
+    "(Ann Smith OR (+na -koshel))",
+    "size.width:12.5",
+    "identifier:Kel",
+    "codes:z",
+]
+BROKEN_QUERIES = ["(na", "na)", "na AND", "OR na", "?a", "name:*", '"na', "name:", "()"]
+WIDTHS = [12.5, 12, 1.25, -12.5, -12, -1, 0, 0.0, 2e7, 1.5e-7, 10**30, 10**30 + 1, -(10**30), 2**53 + 1, 2**53, None]
 BAD_BODIES = [
     None, "", "null", "[1]", '{"id":"k1"', '{"id":"k1"} x', '{"id":"k1","n":NaN}', "{'id':'k1'}", '{"id":7}', "{}"
 ]
@@ -192,6 +209,48 @@ class OddRows(random.Random):
             "radius_km": self.choice([None, -1, 0, 3, 3, 25, 6000, 30000]),
         }
 
+    def query(self):
+        if self.random() < 0.15:
+            return self.choice(BROKEN_QUERIES + QUERIES)
+        clauses = [self.choice(["", "", "", "+", "-", "NOT "]) + self.choice(QUERY_PARTS) for _ in range(self.randint(1, 3))]
+        return self.choice([" ", " ", " AND ", " OR "]).join(clauses)
+
+    def sorted_search(self, api, keys):
+        search = self.search(api)
+        if api == "query" or (api == "nearby" and self.random() < 0.6):
+            search["query_text"] = self.query()
+        return search | {
+            "sortby": self.choice([*SORTS, *SORT_LISTS, "size.width", "size.width", "codes,size.width:asc"]),
+            "descending": self.choice([True, False, None]),
+            "last_key": self.choice([None, None, None, self.choice(keys)]),
+        }
+
+    def free_form(self, obj):
+        """An object as JSON, with further fields, one of them spelt by two paths."""
+        extra = {"size": {"width": self.choice(WIDTHS)}, "identifier": self.choice(NAMES), "codes": JSON_VALUES[-1]}
+        twice = {"size.width": self.choice(WIDTHS)} if self.random() < 0.2 else {}
+        return json.dumps(obj | dict(self.sample(list(extra.items()), 2)) | twice)
+
+    def call_tables(self, objects):
+        """The logged calls, and uploads of whole objects with the calls to them. These have a tenant of their own."""
+        docids, upload_ids = range(997, 2900, 3), range(10_000, 10_400)
+        return {
+            "search_calls": [
+                {"search_id": n, "called_at": START + timedelta(hours=n % 170), **self.sorted_search(api, docids)}
+                for n, api in enumerate(APIS * 50)
+            ],
+            "upload_searches": [
+                {"search_id": n, **self.sorted_search(api, upload_ids), "app": self.choice(["whole"] * 30 + APPS)}
+                for n, api in enumerate(APIS * 50)
+            ],
+            "json_uploads": [
+                {"upload_id": n, "app": "whole", "arrived_at": START, "body": self.free_form(obj)}
+                for n, obj in zip(upload_ids, objects)
+            ],
+            "multiscript_texts": [],
+            "multiscript_searches": [],
+        }
+
     def body(self):
         if self.random() < 0.15:
             return self.choice([*BAD_BODIES, '{"id":1,"id":"k1","a":{"b":1},"a":{"c":1e2},"\\u0061b":-0}'])
@@ -268,5 +327,8 @@ class OddRows(random.Random):
 
 
 def write_odd_tables(folder, seed=1):
-    for name, rows in OddRows(seed).tables().items():
-        write_table(folder, name, rows)
+    maker = OddRows(seed)
+    tables = maker.tables()
+    more = maker.call_tables(tables["store_objects"])
+    for name in TABLE_SCHEMAS:
+        write_table(folder, name, tables.get(name, []) + more.get(name, []))

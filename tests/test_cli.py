@@ -4,8 +4,8 @@ import json
 
 import pytest
 
+from siftwell import SearchIndex, Writer
 from siftwell.__main__ import main
-from siftwell.plans.json_uploads import read_uploaded_objects
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import write_table
 
@@ -38,14 +38,23 @@ def test_rebuild_follow_export_restore_and_search(spark, make_tables, tmp_path):
     run("export", "--index", index, "--output", export)
     run("restore", "--files", export, "--index", restored)
     run("search", "--index", restored, "--files", calls, "--output", output, "--default-tenant", "shop")
-    assert rows_of(spark.read.parquet(f"{output}/answers")) == [(1, "query", 1, ["b"])]
+    assert rows_of(spark.read.parquet(f"{output}/answers").drop("next_key")) == [(1, "query", 1, ["b"])]
     assert spark.read.parquet(f"{output}/damaged_calls").count() == 2
 
 
-def test_ingest(spark, tmp_path):
-    (tmp_path / "uploads").write_text(json.dumps({"upload_id": 1, "body": '{"id":"a"}'}))
-    run("ingest", "--files", tmp_path / "uploads", "--index", tmp_path / "index", "--default-tenant", "shop")
-    assert rows_of(read_uploaded_objects(spark, tmp_path / "index").select("tenant", "id")) == [("shop", "a")]
+def test_ingest_delete_export_restore_and_search(spark, tmp_path):
+    uploads, index, export, restored, calls = (tmp_path / name for name in "uploads index export restored calls".split())
+    bodies = [{"id": name, "colour": "dark red", "size": size} for name, size in {"a": 10, "b": 9.5, "c": 1}.items()]
+    uploads.write_text("\n".join(json.dumps({"upload_id": n, "body": json.dumps(body)}) for n, body in enumerate(bodies)))
+    calls.write_text(json.dumps({"search_id": 1, "api": "query", "query_text": 'colour:"dark red"', "sortby": "size"}))
+
+    run("ingest", "--files", uploads, "--index", index, "--default-tenant", "shop")
+    Writer(SearchIndex(spark, index), "shop").remove_matching({"size": 1})
+    run("export", "--index", index, "--output", export)
+    run("restore", "--files", export, "--index", restored)
+    for folder in (index, restored):
+        run("search", "--index", folder, "--files", calls, "--output", folder / "out", "--default-tenant", "shop")
+        assert rows_of(spark.read.parquet(f"{folder}/out/answers")) == [(1, "query", 2, ["a", "b"], 1)]
 
 
 def test_any_job_can_be_run_by_name(spark, make_tables, tmp_path):

@@ -1,15 +1,18 @@
 """The full query syntax, and the same searches over free-form objects."""
 
+import itertools
 import json
 import random
 
 import pytest
 import regex
 
+from siftwell.functions.expressions import Expression
 from siftwell.plans.json_uploads import search_json_uploads
 from siftwell.plans.query_strings import find_by_query_string, validate_query_strings
 from tests.brute_force import basics as b
 from tests.brute_force import searches
+from tests.brute_force.calls import answers
 from tests.brute_force.contents import least_slop
 from tests.brute_force.searches import token_test
 from tests.brute_force.writes import COLUMNS
@@ -32,8 +35,11 @@ INVALID = [
     "a~1.5",
     "a^",
     "[a b]",
+    "/a(/",
+    "/a)/",
+    "/[a/",
 ]
-UNSUPPORTED_REGEXES = ["/a(/", "/(?i)a/", "/a**/", "/[z-a]/", "/a{2,1}/", "/\\p{L}/", "/[a[b]]/", "/a{/", "/[]a]/"]
+UNSUPPORTED_REGEXES = ["/(?i)a/", "/a{2,1}/", "/[]a]/", "velora /((a{0,99}){0,99}){0,99}/"]
 
 
 def phrase(words, slop, fields=(b.TEXT,)):
@@ -68,6 +74,8 @@ LEAVES = {
     "zubrle~": anywhere(lambda token: b.close("zubrle", token), lambda token: b.close("zubrle", token)),
     "properties.text:/Ko?a?sh[a-e]l.{0,2}/": token_test(b.TEXT, regex.compile("ko?a?sh[a-e]l.{0,2}").fullmatch),
     "name:/(Z|K)e./": token_test("name", regex.compile("[ZK]e.").fullmatch),
+    "properties.text:/ve+?l**o.{1}{2}|5$/": token_test(b.TEXT, regex.compile(r"ve*l*o..|5\$").fullmatch),
+    "name:/a[*&]b/": token_test("name", "a*b".__eq__),
     "votes:[10 TO 30}": token_test("votes", lambda token: "10" <= token < "30"),
     "name:{Kel TO *]": token_test("name", lambda token: token > "Kel"),
     'properties.text:{VELO TO "VELORIM"]': token_test(b.TEXT, lambda token: "velo" < token <= "velorim"),
@@ -104,7 +112,8 @@ def as_calls(texts):
 def test_queries_find_what_their_meaning_says(spark, odd, make_tables):
     chance = random.Random(5)
     queries = [*LEAVES.items(), *(random_query(chance, 3) for _ in range(60))]
-    queries += [(text, lambda doc: True) for text in ["*", *INVALID, *UNSUPPORTED_REGEXES]]
+    queries += [(text, lambda doc: True) for text in ["*", *INVALID]]
+    queries += [(text, None) for text in UNSUPPORTED_REGEXES]
     queries += [("*brundi", searches.text_test("brundi")), ("-type:post", None), (" ", None), (None, None)]
     calls = as_calls(text for text, _ in queries)
     tables = make_tables(indexed_objects=odd.indexed_objects, saved_searches=calls)
@@ -116,6 +125,43 @@ def test_queries_find_what_their_meaning_says(spark, odd, make_tables):
     assert_same_rows(rows_of(find_by_query_string(spark, tables.path)), expected)
 
 
+def test_hostile_patterns_and_deep_queries_finish_beside_a_normal_search(spark, make_tables):
+    names = {"pairs": "ab" * 5000, "run": "a" * 10_000, "ann": "Ann"}
+    queries = {
+        "name:/(a|b)*/": "pairs run",
+        "name:/((a+)+)+b/": "",
+        "name:/(a?){999999999999}/": "run",
+        "name:/a{10000}/": "run",
+        "name:/a{10001}/": "",
+        "name:/" + "(" * 3000 + "Ann" + ")" * 3000 + "/": "ann",
+        "name:" + "a*" * 300 + "b": "pairs",
+        "(" * 1200 + "Ann" + ")" * 1200: "ann",
+        "+(" * 1200 + "Ann" + " -x)" * 1200: "ann",
+        "name:Ann": "ann",
+    }
+    objects = [{"docid": n, "tenant": "lumovek", "id": key, "name": names[key]} for n, key in enumerate(names)]
+    found = find_by_query_string(spark, make_tables(indexed_objects=objects, saved_searches=as_calls(queries)).path)
+    expected = [(number, key) for number, keys in enumerate(queries.values()) for key in keys.split()]
+    assert_same_rows(rows_of(found.select("search_id", "id")), expected)
+
+
+def test_expressions_match_like_a_backtracking_matcher():
+    chance = random.Random(6)
+
+    def expression(depth):
+        """In our syntax, where repeats may follow one another, and in the usual one."""
+        if depth == 0:
+            return (chance.choice(["a", "b", ".", "[^a]", "[a-b]", "\\.", "()"]),) * 2
+        (left, usual_left), (right, usual_right) = expression(depth - 1), expression(chance.randrange(depth))
+        joint = chance.choice(["", "|"])
+        first, second = chance.choices(["", "", "?", "*", "+", "{2}", "{2,}", "{0,2}", "{0}"], k=2)
+        return f"({left}{joint}{right}){first}{second}", f"(({usual_left}{joint}{usual_right}){first}){second}"
+
+    tokens = ["".join(letters) for size in range(5) for letters in itertools.product("ab.", repeat=size)]
+    for ours, usual in (expression(2) for _ in range(300)):
+        assert list(filter(Expression(ours).matches, tokens)) == list(filter(regex.compile(usual).fullmatch, tokens))
+
+
 def test_full_syntax_agrees_with_plain_words_and_field_clauses(spark, sample):
     simple = searches.calls(
         sample, "query", lambda text: searches.plain(text) or searches.star(text) or searches.only_clauses(text)
@@ -138,11 +184,9 @@ def test_objects_uploaded_as_json_are_found_like_typed_ones(spark, odd, make_tab
     uploads = [
         {"upload_id": o["docid"], "app": o["tenant"], "body": json.dumps({c: o[c] for c in COLUMNS})} for o in objects
     ]
-    expected = list(searches.run_search_file(odd))
-    numbers = {row[0] for row in expected}
-    tables = make_tables(
-        json_uploads=uploads, saved_searches=[c for c in odd.saved_searches if c["search_id"] in numbers]
-    )
+    unsorted = dict.fromkeys(["sortby", "descending", "last_key"])
+    expected = [answer[:4] for answer in answers(odd, [call | unsorted for call in odd.saved_searches])]
+    tables = make_tables(json_uploads=uploads, saved_searches=odd.saved_searches)
     assert_same_rows(rows_of(search_json_uploads(spark, tables.path)), expected)
 
 

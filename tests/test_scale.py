@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwell import Searcher, SearchIndex
+from siftwell.operators import matching, ranking
 from siftwell.operators.calls import with_scope_and_page
+from siftwell.operators.conditions import leading_uses
 from siftwell.operators.matching import matching_documents
 from siftwell.operators.ranking import rank_all, sorted_slices, with_new_docids
 from siftwell.operators.scaling import (
@@ -20,6 +22,7 @@ from siftwell.operators.scaling import (
     spread,
 )
 from siftwell.plans import geography, listings, similarity
+from siftwell.plans.query_strings import read_query
 from siftwell.plans.saved_searches import list_clauses
 from siftwell.schema import TABLE_SCHEMAS
 from tests.brute_force.basics import Tables
@@ -42,24 +45,82 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans that the test's jobs run on their way, before the one that they return."""
+    plans, frame_type = [], type(spark.range(1))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    return plans
+
+
 def test_results_are_the_same_when_every_input_counts_as_large(spark, odd, settings, tmp_path):
     for name in TABLE_SCHEMAS:
         table = spark.read.parquet(f"{odd.path}/{name}.parquet")
         table.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/{name}.parquet")
     names = (
-        "run_search_file search_from_store list_after_key delete_descendants compact_change_feed walk_all_pages "
-        "export_sorted_listing field_kind_conflicts spelling_suggestions related_posts fit_term_weights "
-        "repair_index stream_change_feed stream_document_frequencies stream_lookup_orphans"
+        "replay_search_log find_by_terms run_search_file search_from_store list_after_key delete_descendants "
+        "compact_change_feed walk_all_pages export_sorted_listing field_kind_conflicts spelling_suggestions "
+        "related_posts fit_term_weights repair_index stream_change_feed stream_document_frequencies "
+        "stream_lookup_orphans"
     )
     with settings(NO_BROADCASTS | NO_COALESCING):
         assert_jobs_match(spark, Tables(tmp_path), *names.split())
 
 
-def test_pages_are_the_same_when_shards_are_merged_in_several_steps(spark, odd, settings):
+def test_pages_are_the_same_when_shards_are_merged_in_several_steps(spark, odd, settings, monkeypatch):
+    monkeypatch.setattr(ranking, "_ROWS_PER_SHARD", 5)
+    monkeypatch.setattr(ranking, "_DEEP", 2**62)
     with settings({"spark.sql.shuffle.partitions": "130"}):
         assert_jobs_match(spark, odd, "find_by_words", "list_sorted_page", "search_long_documents")
 
 
+def test_hits_are_counted_alike_when_their_rows_span_many_batches(spark, odd, settings):
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_jobs_match(spark, odd, "find_by_words", "find_by_clauses")
+
+
+@pytest.mark.parametrize("name", ["find_by_words", "find_by_terms", "list_sorted_page"])
+def test_pages_are_cut_before_the_first_shuffle(spark, odd, monkeypatch, checkpointed_plans, name):
+    monkeypatch.setattr(f"{JOBS[name].__module__}.spread", lambda scan, key: scan)
+    JOBS[name](spark, odd.path)
+    assert "MapInArrow" in checkpointed_plans[-1] and "indexed_objects" in checkpointed_plans[-1]
+    assert not re.search(r"partitioning\([^)]*(search_id|docid|shard)", checkpointed_plans[-1])
+
+
+def test_a_task_passes_on_one_page_and_a_deep_page_is_shared_among_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(ranking, "_ROWS_PER_SHARD", 1000)
+    hits = spark.range(40_000, numPartitions=4).select(F.lit(1).alias("search_id"), F.col("id").alias("docid"))
+    assert ranking.shortlists(hits.withColumn("depth", F.lit(30)), "search_id", ["docid"]).count() == 4 * 31
+    with settings(NO_COALESCING):
+        deep = ranking.first_rows(hits.withColumn("depth", F.lit(30_000)), "search_id", ["docid"])
+        right = deep.where((F.col("hit_rank") == F.col("docid") + 1) & (F.col("total") == 40_000))
+        shares = [size for _, size in rows_of(right.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == deep.count() == 30_000 and max(shares) < 8000
+
+
+def test_a_pattern_is_tested_once_per_distinct_term(spark, make_tables, monkeypatch):
+    tested = spark.sparkContext.accumulator(0)
+
+    class CountingExpression(matching.Expression):
+        def matches(self, token):
+            tested.add(1)
+            return super().matches(token)
+
+    monkeypatch.setattr(matching, "Expression", CountingExpression)
+    objects = [{"docid": n, "tenant": "root", "id": str(n), "name": f"name{n % 5}"} for n in range(500)]
+    calls = [{"search_id": n, "api": "query", "query_text": "name:/.*[12]/", "page_size": 1} for n in range(20)]
+    found = JOBS["find_by_query_string"](spark, make_tables(indexed_objects=objects, saved_searches=calls).path)
+    assert rows_of(found.select("total")) == [(200,)] * 20 and tested.value == 5
+
+
+def test_a_narrow_part_leads_a_search_with_broad_parts():
+    query = read_query('+type:post +(creatorid:7 "rare na") -tags:old')
+    sizes = [(0, None, 10**6), (1, None, 3), (2, ["rare", "na"], 2), (2, ["rare", "na"], 10**5)]
+    uses = [{"node": node, "phrase": phrase, "size": size} for node, phrase, size in sizes]
+    assert leading_uses(uses, query["groups"]) == [1, 2]
+
+
 def test_pages_after_a_key_when_a_block_holds_many_objects(spark, odd, monkeypatch):
     monkeypatch.setattr(listings, "_DOCID_BLOCKS", 40)
     assert_jobs_match(spark, odd, "list_after_key")
@@ -235,8 +296,9 @@ def test_a_search_reads_only_its_tenant_field_and_terms_of_the_postings(spark, m
 @pytest.mark.parametrize(
     "name", ["find_tagged", "autocomplete_tags", "newest_per_type", "comments_per_post", "recount_tags"]
 )
-def test_jobs_that_need_no_text_do_not_read_it(spark, odd, name):
-    scans = re.findall(r"ReadSchema: .*", plan_of(JOBS[name](spark, odd.path)))
+def test_jobs_that_need_no_text_do_not_read_it(spark, odd, checkpointed_plans, name):
+    last_plan = plan_of(JOBS[name](spark, odd.path))
+    scans = re.findall(r"ReadSchema: .*", "\n".join([*checkpointed_plans, last_plan]))
     assert scans and not any("text:" in scan for scan in scans)
 
 

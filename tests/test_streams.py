@@ -1,5 +1,7 @@
 """Streams that are stopped, resumed and compacted."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from siftwell import Searcher, SearchIndex
 from siftwell.functions.fields import child_count
-from siftwell.plans.json_uploads import read_quarantine, read_uploaded_objects
+from siftwell.plans.json_uploads import read_quarantine
+from siftwell.plans.maintenance import delete_objects, upsert_objects
 from siftwell.schema import TABLE_SCHEMAS, TEXT
 from siftwell.sources import index as index_module
 from siftwell.streaming import feeds
+from tests.brute_force import basics as b
 from tests.brute_force import writes
 from tests.compare import assert_matches_brute_force, assert_same_rows, rows_of, side_by_side
 from tests.odd_tables import write_table
@@ -105,9 +109,9 @@ def test_late_uploads_still_lose_and_bad_ones_are_kept_once(spark, odd, tmp_path
     monkeypatch.setattr(feeds, "FOLD_FROM_SHARE", fold_from_share)
     index_path = f"{tmp_path}/index"
     feed = backwards_feed(spark, tmp_path / "feed", "json_uploads", odd.json_uploads)
-    feeds.follow_uploads(feed, index_path).awaitTermination()
+    feeds.follow_uploads(feed, SearchIndex(spark, index_path)).awaitTermination()
 
-    versions = read_uploaded_objects(spark, index_path).select("tenant", "id", "upload_id")
+    versions = SearchIndex(spark, index_path).objects().select("tenant", "id", "docid")
     assert_same_rows(rows_of(versions), [row[:3] for row in writes.stream_json_uploads(odd)])
     unsound = [(upload["upload_id"], upload["flaw"]) for upload in writes.uploads(odd) if upload["flaw"]]
     assert_same_rows(rows_of(read_quarantine(spark, index_path).select("upload_id", "reason")), unsound)
@@ -137,3 +141,43 @@ def test_searches_and_batch_jobs_see_pending_changes(spark, make_tables, tmp_pat
     write_table(tmp_path / "feed" / "copies", "object_changes", changes)
     feeds.follow_changes(feed, index).awaitTermination()
     assert_same_rows(rows_of(index.objects().select("tenant", "id", "type")), [("x", "c", "old"), ("x", "a", "new")])
+
+
+def test_a_streamed_change_loses_to_a_later_one_that_a_batch_applied(spark, make_tables, tmp_path):
+    batch = [{"seq": 10, "op": "index", "id": "a", "name": "batch"}, {"seq": 11, "op": "unindex", "id": "b"}]
+    tables = make_tables(indexed_objects=[{"docid": 1, "tenant": "root", "id": "b"}], object_changes=batch)
+    for job in (upsert_objects, delete_objects):
+        job(spark, tables.path, f"{tmp_path}/index")
+    late = [{"seq": 5 + n, "op": "index", "id": name, "name": "stream"} for n, name in enumerate("abc")]
+    index = SearchIndex(spark, tmp_path / "index")
+    feeds.follow_changes(backwards_feed(spark, tmp_path / "feed", "object_changes", late), index).awaitTermination()
+    assert_same_rows(rows_of(index.objects().select("id", "name")), [("a", "batch"), ("c", "stream")])
+
+
+def test_a_replayed_table_keeps_its_order_of_arrival(spark, odd, tmp_path):
+    feed = feeds.replay(spark, f"{odd.path}/object_changes.parquet", TABLE_SCHEMAS["object_changes"], f"{tmp_path}/files")
+    batches = []
+    writer = feed.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch.select("arrived_at"))))
+    writer.option("checkpointLocation", f"{tmp_path}/stream").trigger(availableNow=True).start().awaitTermination()
+    assert len(batches) == 3 and sum(map(len, batches)) == len(odd.object_changes)
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(batches))
+
+
+def test_a_small_batch_reads_only_its_own_buckets_of_the_earlier_states(spark, make_tables, tmp_path, monkeypatch):
+    """The files of all other buckets are damaged on purpose, so reading one would fail the batch."""
+    monkeypatch.setattr(feeds, "OBJECTS_PER_BUCKET", 10)
+    objects = [{"docid": n, "tenant": "root", "id": str(n), "type": "old"} for n in range(200)]
+    start = spark.read.parquet(f"{make_tables(indexed_objects=objects).path}/indexed_objects.parquet")
+    feed = backwards_feed(spark, tmp_path / "feed", "object_changes", [{"seq": 1, "op": "unindex", "id": "7"}])
+    feeds.follow_type_counts(feed, start, f"{tmp_path}/counts").awaitTermination()
+
+    files = b.grouped(tmp_path.glob("counts/states/*/bucket=*/*.parquet"), lambda file: file.parent.name)
+    untouched = [own[0] for own in files.values() if len(own) == 1]
+    assert len(untouched) == len(files) - 1 >= 19
+    for file in untouched:
+        file.write_bytes(b"damaged")
+    (tmp_path / "feed" / "later").mkdir()
+    write_table(tmp_path / "feed" / "later", "object_changes", [{"seq": 2, "op": "index", "id": "7", "type": "new"}])
+    feeds.follow_type_counts(feed, start, f"{tmp_path}/counts").awaitTermination()
+    counts = feeds.read_type_counts(spark, f"{tmp_path}/counts")
+    assert_same_rows(rows_of(counts.select("type", "objects")), [("old", 199), ("new", 1)])

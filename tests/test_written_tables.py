@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell import SearchIndex, Writer
 from siftwell.operators.documents import field_values, tokens
-from siftwell.plans import change_batches, json_uploads, listings, maintenance, reconciliation, saved_searches, threads
+from siftwell.plans import change_batches, json_uploads, listings, maintenance, reconciliation, search_calls, threads
 from siftwell.schema import INDEXED_OBJECTS
 from tests.brute_force import basics as b
 from tests.brute_force import searches, writes
@@ -98,6 +98,28 @@ def test_a_second_repair_keeps_everything(spark, odd, tmp_path):
     assert_same_rows(rows_of(reconciliation.repair_index(spark, odd.path, str(tmp_path))), first)
 
 
+def test_repairing_a_written_index_writes_only_the_objects_that_differ(spark, odd, tmp_path):
+    SearchIndex(spark, tmp_path).write(spark.read.parquet(f"{odd.path}/indexed_objects.parquet"))
+    before = files_in(tmp_path)
+    repaired = reconciliation.repair_index(spark, odd.path, str(tmp_path)).toArrow()
+    assert_matches_brute_force("repair_index", repaired, odd)
+
+    actions = {(tenant, name): action for tenant, name, action in rows_of(repaired.select(["tenant", "id", "action"]))}
+    differing = [key for key in odd.index.keys() | actions.keys() if actions.get(key) != "kept"]
+    written = pq.read_table(list(files_in(tmp_path).keys() - before.keys()), columns=["tenant", "id"])
+    assert_same_rows(rows_of(written), differing)
+
+
+def test_a_release_names_a_bounded_number_of_tenants(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("siftwell.sources.index.MAX_OWN_VERSIONS", 1)
+    objects = spark.createDataFrame([{"docid": n, "tenant": name} for n, name in enumerate("abc")], INDEXED_OBJECTS)
+    index = SearchIndex(spark, tmp_path)
+    index.write(objects)
+    index.write(objects.where(F.col("tenant") != "a").withColumn("name", F.lit("new")), changed=["a", "b"])
+    assert index.release["tenants"] == {}
+    assert_same_rows(rows_of(index.objects().select("tenant", "name")), [("b", "new"), ("c", None)])
+
+
 def test_orphans_are_reported_first_and_removed_once(spark, odd, tmp_path):
     index, report = str(tmp_path / "index"), str(tmp_path / "report")
     reconciliation.remove_orphans(spark, odd.path, index, report, report_only=True)
@@ -127,12 +149,16 @@ def test_the_docid_of_a_removed_object_is_not_used_again(spark, tmp_path):
 
 def test_searching_written_postings_gives_the_same_answers_and_they_follow_changes(spark, odd, tmp_path):
     assert_matches_brute_force(
-        "run_search_file", saved_searches.run_search_file(spark, odd.path, str(tmp_path), with_postings=True), odd
+        "run_search_file", search_calls.run_search_file(spark, odd.path, str(tmp_path), with_postings=True), odd
     )
     maintenance.upsert_objects(spark, odd.path, str(tmp_path))
     index = SearchIndex(spark, tmp_path)
     columns = ["tenant", "docid", "id", "type", "child_pos", "field", "term", "leading"]
-    assert_same_rows(rows_of(index.postings().select(columns)), rows_of(tokens(index.objects()).select(columns)))
+    expected = rows_of(tokens(index.objects()).select(columns))
+    assert_same_rows(rows_of(index.postings().select(columns)), expected)
+    index.compact()
+    assert index.pending_changes().isEmpty()
+    assert_same_rows(rows_of(index.postings().select(columns)), expected)
 
 
 def test_merged_differences_give_the_postings_of_the_new_state(spark, odd, tmp_path):
@@ -186,7 +212,7 @@ def test_loading_files_quarantines_bad_uploads_and_can_be_repeated(spark, tmp_pa
     index_path = f"{tmp_path}/index"
     for _ in range(2):
         json_uploads.load_upload_files(spark, f"{tmp_path}/uploads.json", index_path)
-    objects = json_uploads.read_uploaded_objects(spark, index_path)
+    objects = SearchIndex(spark, index_path).objects()
     assert rows_of(objects.select("tenant", "id", "source")) == [("root", "a", sound)]
     assert objects.select("children.source").first()[0] == [None, '{"x":{"y":true}}']
     own = [(-1, "id", "a"), (-1, "type", "t"), (-1, "n", "2")]
