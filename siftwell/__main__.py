@@ -98,7 +98,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             answers = answer_search_file(spark, options.index, options.files, options.output, options.default_tenant)
             print(f"Answered {answers.count()} calls.")
         case "ingest":
-            statuses = load_upload_files(spark, options.files, options.index, options.default_tenant, with_postings=True)
+            statuses = load_upload_files(
+                spark, options.files, options.index, options.default_tenant, with_postings=True
+            )
             statuses.groupBy("status").count().show()
         case "follow":
             reader = spark.readStream.schema(OBJECT_CHANGES).option("maxFilesPerTrigger", options.files_per_batch)

@@ -167,10 +167,11 @@ def holds_phrase(places: Column, max_slop: Column) -> Column:
         def fits_from(start: Column) -> Column:
             def take_next(taken: Column, own: Column) -> Column:
                 earliest = start + F.size(taken)
-                free = F.filter(own, lambda at: at.between(earliest, earliest + max_slop) & ~F.array_contains(taken, at))
+                in_reach = F.filter(own, lambda at: at.between(earliest, earliest + max_slop))
+                free = F.array_except(in_reach, taken)
                 return F.array_append(taken, F.array_min(free))
 
-            return F.aggregate(listed, F.array().cast("array<int>"), take_next, lambda taken: F.forall(taken, F.isnotnull))
+            return F.forall(F.aggregate(listed, F.array().cast("array<int>"), take_next), F.isnotnull)
 
         starts = F.transform(listed, lambda own, offset: F.transform(own, lambda at: at - offset))
         shared_starts = F.aggregate(starts, listed[0], lambda shared, own: F.array_intersect(shared, own))

@@ -89,7 +89,8 @@ def _free_form_values(objects: DataFrame) -> DataFrame:
     def one_entry(name: Column) -> Column:
         spellings = F.filter("listed", lambda entry: entry["field"] == name)
         values = F.transform(spellings, lambda entry: F.coalesce(entry["elements"], F.array(entry["text_value"])))
-        merged = spellings[0].withField("text_value", F.lit(None).cast("string")).withField("elements", F.flatten(values))
+        as_list = spellings[0].withField("text_value", F.lit(None).cast("string"))
+        merged = as_list.withField("elements", F.flatten(values))
         return F.when(F.size(spellings) == 1, spellings[0]).otherwise(merged)
 
     # Two paths can spell the same field, which then has the values of both.

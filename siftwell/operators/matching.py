@@ -191,7 +191,8 @@ def _with_patterns_resolved(
 
     anchor_list = "array<struct<anchor_length:int,anchor:string>>"
     lengths = sorted(set(summary["anchor_lengths"]) - {_WHOLE_TOKEN})
-    term_anchors = F.array(*(F.struct(F.lit(length), F.left(term, F.lit(length))) for length in lengths)).cast(anchor_list)
+    beginnings = (F.struct(F.lit(length), F.left(term, F.lit(length))) for length in lengths)
+    term_anchors = F.array(*beginnings).cast(anchor_list)
     own_anchors = F.array(F.struct("anchor_length", "anchor"))
     if summary.get("resembles"):
         term_anchors = F.concat(term_anchors, as_edit_anchors(term))

@@ -103,7 +103,8 @@ def first_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> Da
         return leading_rows(sharded, [group], order, "weight", shards).drop("weight")
 
     totals = checkpoint_for_join(listed.where(is_deep).groupBy(group).agg(F.sum("weight").alias("total")))
-    deep = rank_all(listed.where(is_deep), [group], order).where(F.col("hit_rank") <= F.col("depth")).join(totals, group)
+    ranked = rank_all(listed.where(is_deep), [group], order)
+    deep = ranked.where(F.col("hit_rank") <= F.col("depth")).join(totals, group)
     return leading_rows(sharded.where(~is_deep), [group], order, "weight", shards).unionByName(deep).drop("weight")
 
 

@@ -203,7 +203,7 @@ def validate_query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_queries(searches: DataFrame, *carried: str) -> DataFrame:
-    """The `leaves` and `groups` of each search's `query_text`, checkpointed. A blank text finds nothing and is left out.
+    """The `leaves` and `groups` of each search's `query_text`, checkpointed. A blank text is left out.
 
     A search forgives one star at the very start of its text.
     """

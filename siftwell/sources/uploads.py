@@ -170,7 +170,9 @@ def read_body(body: str | None, with_children: bool = True) -> dict:
 
 
 def parse_uploads(
-    uploads: DataFrame, default_tenant: str = DEFAULT_TENANT, parts: Sequence[str] = ("id", "type", "fields", "children")
+    uploads: DataFrame,
+    default_tenant: str = DEFAULT_TENANT,
+    parts: Sequence[str] = ("id", "type", "fields", "children"),
 ) -> DataFrame:
     """One row per `upload_id`, with its `tenant`, `body` and `flaw`, and those `parts` of `read_body`.
 

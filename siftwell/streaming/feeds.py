@@ -385,7 +385,8 @@ def follow_lookups(
             return
         # What a stopped attempt at this very batch has appended was not counted yet.
         days = batch.agg(F.collect_set(F.to_date("called_at"))).first()[0]
-        counted = spark.read.schema(schema).parquet(meetings_path).where(F.col("day").isin(days) & (F.col("batch") < number))
+        meetings = spark.read.schema(schema).parquet(meetings_path)
+        counted = meetings.where(F.col("day").isin(days) & (F.col("batch") < number))
         new = (
             batch.select(tenant_of("app").alias("tenant"), F.explode("ids").alias("id"), "call_id", "called_at")
             .join(watched, KEY, "left_semi")
@@ -401,7 +402,11 @@ def follow_lookups(
             new.select(*KEY, F.lit(1).alias("calls"), call.alias("first_call"), call.alias("last_call"))
             .unionByName(read_orphan_report(spark, output_path))
             .groupBy(KEY)
-            .agg(F.sum("calls").alias("calls"), F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call"))
+            .agg(
+                F.sum("calls").alias("calls"),
+                F.min("first_call").alias("first_call"),
+                F.max("last_call").alias("last_call"),
+            )
         )
         report.write.parquet(f"{output_path}/{folder}")
         publish_release(spark, output_path, release, report=[folder], batch=number)
@@ -427,7 +432,10 @@ def stream_lookup_orphans(spark: SparkSession, data_dir: str, output_path: str |
     follow_lookups(lookups, meant_for_store.join(store, KEY, "left_anti"), output_path).awaitTermination()
 
     return read_orphan_report(spark, output_path).select(
-        *KEY, "calls", F.col("first_call.call_id").alias("first_call_id"), F.col("last_call.call_id").alias("last_call_id")
+        *KEY,
+        "calls",
+        F.col("first_call.call_id").alias("first_call_id"),
+        F.col("last_call.call_id").alias("last_call_id"),
     )
 
 

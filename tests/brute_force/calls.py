@@ -11,7 +11,8 @@ from tests.brute_force.contents import least_slop
 
 APIS = "query nested terms count in_list prefix wildcard tagged tags nearby similar".split()
 TERM = r"""(?:\\.|[^\s!():^\[\]"{}~/\\+-])(?:\\.|[^\s!():^\[\]"{}~/\\])*"""
-TOKEN = regex.compile(rf"""(?s)"(?:\\.|[^"\\])*"(?:~\d+)?|/(?:\\.|[^/\\])*/|[\[{{][^\]}}]*[\]}}]|{TERM}(?::|~\d*)?|\^[\d.]+|\S""")
+ENCLOSED = r""" "(?:\\.|[^"\\])*"(?:~\d+)? | /(?:\\.|[^/\\])*/ | [\[{][^\]}]*[\]}] """
+TOKEN = regex.compile(rf"(?sx) {ENCLOSED} | {TERM}(?::|~\d*)? | \^[\d.]+ | \S")
 JOINERS = {"AND": "AND", "&&": "AND", "OR": "OR", "||": "OR"}
 
 
@@ -65,7 +66,8 @@ def group_test(tokens, field):
         clause["body"] = group_test(tokens, clause["field"] or field) if token == "(" else token
         boosted = tokens[0].startswith("^") and tokens.pop(0)
         is_term = regex.fullmatch(TERM, token) and not regex.search(r"(?<!\\)[*?]", token) and token not in JOINERS
-        clauses.append(clause | {"bare": is_term and not (boosted or any(map(clause.get, ("joiner", "sign", "field"))))})
+        is_marked = boosted or clause["joiner"] or clause["sign"] or clause["field"]
+        clauses.append(clause | {"bare": is_term and not is_marked})
 
     merged = []
     for clause, following in pairwise([clauses[0], *clauses[1:], {"joiner": None}]):
@@ -186,7 +188,8 @@ def free_form_tokens(fields):
 
 def free_form_object(upload):
     content = upload["content"]
-    strings = {key: content[key] if isinstance(content.get(key), str) else None for key in ("type", "parentid", "latlng")}
+    strings = {key: content.get(key) for key in ("type", "parentid", "latlng")}
+    strings = {key: value if isinstance(value, str) else None for key, value in strings.items()}
     inherited = {"id": None, "type": strings["type"], "nstdparentid": upload["id"]}
     documents = {-1: free_form_tokens(upload["fields"])}
     for place, child in enumerate(content.get("nstd") or []):

@@ -212,7 +212,8 @@ class OddRows(random.Random):
     def query(self):
         if self.random() < 0.15:
             return self.choice(BROKEN_QUERIES + QUERIES)
-        clauses = [self.choice(["", "", "", "+", "-", "NOT "]) + self.choice(QUERY_PARTS) for _ in range(self.randint(1, 3))]
+        signs = ["", "", "", "+", "-", "NOT "]
+        clauses = [self.choice(signs) + self.choice(QUERY_PARTS) for _ in range(self.randint(1, 3))]
         return self.choice([" ", " ", " AND ", " OR "]).join(clauses)
 
     def sorted_search(self, api, keys):

@@ -43,9 +43,10 @@ def test_rebuild_follow_export_restore_and_search(spark, make_tables, tmp_path):
 
 
 def test_ingest_delete_export_restore_and_search(spark, tmp_path):
-    uploads, index, export, restored, calls = (tmp_path / name for name in "uploads index export restored calls".split())
+    uploads, index, export, restored, calls = map(tmp_path.joinpath, "uploads index export restored calls".split())
     bodies = [{"id": name, "colour": "dark red", "size": size} for name, size in {"a": 10, "b": 9.5, "c": 1}.items()]
-    uploads.write_text("\n".join(json.dumps({"upload_id": n, "body": json.dumps(body)}) for n, body in enumerate(bodies)))
+    lines = [json.dumps({"upload_id": n, "body": json.dumps(body)}) for n, body in enumerate(bodies)]
+    uploads.write_text("\n".join(lines))
     calls.write_text(json.dumps({"search_id": 1, "api": "query", "query_text": 'colour:"dark red"', "sortby": "size"}))
 
     run("ingest", "--files", uploads, "--index", index, "--default-tenant", "shop")

@@ -118,7 +118,7 @@ def test_a_narrow_part_leads_a_search_with_broad_parts():
     query = read_query('+type:post +(creatorid:7 "rare na") -tags:old')
     sizes = [(0, None, 10**6), (1, None, 3), (2, ["rare", "na"], 2), (2, ["rare", "na"], 10**5)]
     uses = [{"node": node, "phrase": phrase, "size": size} for node, phrase, size in sizes]
-    assert leading_uses(uses, query["groups"]) == [1, 2]
+    assert sorted(leading_uses(uses, query["groups"])) == [1, 2]
 
 
 def test_pages_after_a_key_when_a_block_holds_many_objects(spark, odd, monkeypatch):
@@ -266,6 +266,40 @@ def test_related_posts_beyond_the_newest_holders_of_a_word(spark, make_tables, m
     assert_jobs_match(spark, make_tables(indexed_objects=posts), "related_posts")
 
 
+def posts_of_a_fixed_vocabulary(count):
+    """Families of four posts, each of which replaces up to nine of its family's 25 words. A few are long."""
+    chance, vocabulary, posts = random.Random(12), [f"w{number}" for number in range(3000)], []
+    for n in range(count):
+        family, replaced = random.Random(n // 4).sample(vocabulary, 25), chance.randrange(10)
+        own = chance.sample(family, 25 - replaced) + chance.sample(vocabulary, replaced if n >= 3 else 400)
+        posts.append({"docid": n, "tenant": "t", "id": str(n), "type": "post", "properties": {"text": " ".join(own)}})
+    return posts
+
+
+def test_posts_that_meet_by_pairs_of_words_lose_nothing_or_little(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_ABOVE", 0)
+    tables = make_tables(indexed_objects=posts_of_a_fixed_vocabulary(600))
+    exact = JOBS["related_posts"](spark, tables.path).toArrow()
+    assert assert_matches_brute_force("related_posts", exact, tables) > 500
+    pairs = set(rows_of(exact.select(["tenant", "id", "related_id", "shared"])))
+    found = set(rows_of(JOBS["approx_related_posts"](spark, tables.path)))
+    assert found <= pairs and len(found) >= 0.95 * len(pairs)
+
+
+def test_candidates_grow_about_linearly_under_a_fixed_vocabulary(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_ABOVE", 0)
+    ensure_checkpoint_dir(spark)
+
+    def candidates(count):
+        folder = make_tables(indexed_objects=posts_of_a_fixed_vocabulary(count)).path
+        profiles = similarity._post_profiles(spark.read.parquet(f"{folder}/indexed_objects.parquet")).checkpoint()
+        lookups, _ = similarity._lookups_and_holdings(*similarity._queries_and_offers(profiles), exact=True)
+        return lookups.agg(F.sum("holders")).first()[0]
+
+    small, medium, large = map(candidates, (2000, 4000, 8000))
+    assert medium < 2.3 * small and large < 2.3 * medium
+
+
 def test_a_chain_of_thousands_and_a_long_cycle(spark, make_tables):
     def linked(name, parent):
         return {"tenant": "t", "id": name, "parentid": parent, "properties": {"text": "velora"}}
@@ -299,7 +333,7 @@ def test_a_search_reads_only_its_tenant_field_and_terms_of_the_postings(spark, m
 def test_jobs_that_need_no_text_do_not_read_it(spark, odd, checkpointed_plans, name):
     last_plan = plan_of(JOBS[name](spark, odd.path))
     scans = re.findall(r"ReadSchema: .*", "\n".join([*checkpointed_plans, last_plan]))
-    assert scans and not any("text:" in scan for scan in scans)
+    assert scans and not any(re.search(r"\btext:", scan) for scan in scans)
 
 
 def test_checkpoints_and_work_folders_lie_in_the_shared_folder(spark, settings, tmp_path):

@@ -155,7 +155,8 @@ def test_a_streamed_change_loses_to_a_later_one_that_a_batch_applied(spark, make
 
 
 def test_a_replayed_table_keeps_its_order_of_arrival(spark, odd, tmp_path):
-    feed = feeds.replay(spark, f"{odd.path}/object_changes.parquet", TABLE_SCHEMAS["object_changes"], f"{tmp_path}/files")
+    table = f"{odd.path}/object_changes.parquet"
+    feed = feeds.replay(spark, table, TABLE_SCHEMAS["object_changes"], f"{tmp_path}/files")
     batches = []
     writer = feed.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch.select("arrived_at"))))
     writer.option("checkpointLocation", f"{tmp_path}/stream").trigger(availableNow=True).start().awaitTermination()
