@@ -142,7 +142,7 @@ def _stitched_segments(texts: DataFrame, chunk_chars: int, overlap_chars: int) -
     @F.arrow_udf("array<string>")
     def overlapping_chunks(batch: pa.Array) -> pa.Array:
         chunks = [
-            [text[start : start + chunk_chars + overlap_chars] for start in range(0, len(text) - overlap_chars, chunk_chars)]
+            [text[at : at + chunk_chars + overlap_chars] for at in range(0, len(text) - overlap_chars, chunk_chars)]
             for text in batch.to_pylist()
         ]
         return pa.array(chunks, pa.list_(pa.string()))
@@ -232,9 +232,10 @@ def encode_texts(
         .select("document", "rows", "segment", encode_segment("text", "boundaries").alias("ids"))
         .groupBy("document", "rows")
         .agg(F.sort_array(F.collect_list(F.struct("segment", "ids"))).alias("segments"))
-        .select("document.doc_id", F.flatten("segments.ids").alias("token_ids"), F.explode(F.sequence(F.lit(1), "rows")))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        .select("document.doc_id", F.flatten("segments.ids").alias("token_ids"))
     )
-    return short.unionByName(long.select("doc_id", "token_ids"))
+    return short.unionByName(long)
 
 
 def decoded_bytes(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -253,7 +254,8 @@ def decoded_bytes(token_ids: Column, ranks: dict[bytes, int]) -> Column:
             ids = rows.flatten()
             known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
             offsets = np.append(0, rows.value_lengths().fill_null(0).to_numpy().cumsum()).astype(np.int32)
-            decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=rows.is_null()), b""))
+            token_lists = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=rows.is_null())
+            decoded.append(pc.binary_join(token_lists, b""))
         return pa.concat_arrays(decoded)
 
     return decode(token_ids)

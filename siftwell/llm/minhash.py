@@ -255,7 +255,10 @@ def near_duplicate_classes(
     components, size = checkpoint_and_measure(connected_components(links))
     component_id = F.coalesce("component_id", "node")
     return join_hot_keys(classes, components, size, "node", spread_by="doc_id", how="left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 

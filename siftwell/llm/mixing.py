@@ -98,8 +98,9 @@ def plan_mix(
     seats = [np.zeros(len(sizes), np.int64)]
     for shard in range(shards):
         seats.append(sainte_lague(targets, house * (shard + 1) // shards, seats[-1], limits))
-    first_blocks = [int(random.Random(repr((seed, name))).random() * size) // block_tokens for name, size in sizes.items()]
-    return MixPlan(tokens, targets, block_tokens, np.diff(seats, axis=0).T, np.array(first_blocks, np.int64))
+    first_tokens = [int(random.Random(repr((seed, name))).random() * size) for name, size in sizes.items()]
+    first_blocks = np.array(first_tokens, np.int64) // block_tokens
+    return MixPlan(tokens, targets, block_tokens, np.diff(seats, axis=0).T, first_blocks)
 
 
 def _selected_spans(begin: int, size: int, ring_size: int, shard_ends: np.ndarray) -> Iterator[dict]:

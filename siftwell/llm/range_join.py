@@ -38,7 +38,8 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _rows_by_space(spaces: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
     encoded = spaces.dictionary_encode()
     numbers = encoded.indices.to_numpy()
-    return zip(encoded.dictionary.to_pylist(), np.split(np.argsort(numbers, kind="stable"), np.bincount(numbers).cumsum()))
+    rows = np.split(np.argsort(numbers, kind="stable"), np.bincount(numbers).cumsum())
+    return zip(encoded.dictionary.to_pylist(), rows)
 
 
 def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> Iterator[np.ndarray]:

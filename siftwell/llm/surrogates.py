@@ -222,7 +222,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
         return ".".join(str(random.choice(ranges[len(octet)])) for octet in value.split(".")) + extra
     if kind == "ipv6":
-        groups = (group and random.choice("123456789") + _lookalike(f":{group[1:]}", random)[1:] for group in value.split(":"))
+        widths = [len(group) for group in value.split(":")]
+        groups = (f"{random.randrange(16 ** (width - 1), 16**width):x}" if width else "" for width in widths)
         return ":".join(groups) + extra
     if kind in _NUMBERS:
         return random.choice("2345678") + _lookalike(value[1:], random) + extra
@@ -246,7 +247,8 @@ def _in_format_of(written: str, kind: str, surrogate: str) -> str:
 def _rewrite(text: str, mentions: list[Mention], key: bytes, attempts: Mapping[tuple[str, str], int]) -> dict:
     parts, entities, read_to, length = [], [], 0, 0
     for start, end, kind, value in mentions:
-        surrogate = _in_format_of(text[start:end], kind, draw_surrogate(key, kind, value, attempts.get((kind, value), 0)))
+        drawn = draw_surrogate(key, kind, value, attempts.get((kind, value), 0))
+        surrogate = _in_format_of(text[start:end], kind, drawn)
         parts += [text[read_to:start], surrogate]
         length += start - read_to + len(surrogate)
         entities.append({"kind": kind, "start": length - len(surrogate), "end": length})
@@ -339,7 +341,8 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> Dat
 
     rewritten = rows.join(redrawn_by_row, "row_key", "left").select("document", rewrite(text, "redrawn").alias("new"))
     document = F.col("document").withField("text", F.coalesce("new.text", "document.text"))
-    return rewritten.select(document.withField("entities", F.col("new.entities")).alias("document")).select("document.*")
+    document = document.withField("entities", F.col("new.entities"))
+    return rewritten.select(document.alias("document")).select("document.*")
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,8 +245,9 @@ def train_network(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) ->
         # The vectors take plain gradient steps, because Adam would move a rare word as far as a frequent one.
         pace = min(1.0, 2 * (1 - step / steps))
         optimiser.step(gradients, 0.02 * pace)
-        np.subtract.at(weights["words"], windows.word_rows[1:], 0.1 * pace * d_vectors[1:, :EMBEDDING_SIZE])
-        np.subtract.at(weights["grams"], windows.gram_rows, 0.1 * pace * d_vectors[windows.gram_entries, EMBEDDING_SIZE:])
+        vector_steps = 0.1 * pace * d_vectors
+        np.subtract.at(weights["words"], windows.word_rows[1:], vector_steps[1:, :EMBEDDING_SIZE])
+        np.subtract.at(weights["grams"], windows.gram_rows, vector_steps[windows.gram_entries, EMBEDDING_SIZE:])
     return model
 
 

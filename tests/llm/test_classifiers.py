@@ -40,7 +40,8 @@ def test_both_classes_are_recognised_in_held_out_documents(results, large_sample
 
 
 def test_languages_of_held_out_documents(results, large_sample):
-    rows, truth = results[language_id.language_labels].result(), {d["doc_id"]: d["lang"] for d in large_sample.documents}
+    rows = results[language_id.language_labels].result()
+    truth = {document["doc_id"]: document["lang"] for document in large_sample.documents}
     assert len(rows) == len(truth) and all(0 <= row["score"] <= 1 for row in rows)
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.99
 
@@ -63,7 +64,8 @@ def test_the_sample_is_bounded_balanced_and_independent_of_ids(spark):
 @pytest.fixture(scope="module")
 def insult_model():
     chance, toxic = random.Random(2), np.arange(300) % 4 == 0
-    texts = [f"{prose(chance, n % 50)} {chance.choice(INSULTS) * int(bad)} {prose(chance, 30)}" for n, bad in enumerate(toxic)]
+    insults = [chance.choice(INSULTS) if is_toxic else "" for is_toxic in toxic]
+    texts = [f"{prose(chance, n % 50)} {insult} {prose(chance, 30)}" for n, insult in enumerate(insults)]
     return toxicity.train_network(pa.array(texts), toxic, steps=150, seed=0)
 
 
@@ -71,7 +73,8 @@ def test_an_insult_is_found_wherever_it_stands_and_in_forms_never_seen(insult_mo
     words = prose(random.Random(3), 5000).split()
     places = [0, 23, 24, 31, 32, 2500, 4999, 5000]
     texts = [" ".join([*words[:place], "Grimblax!", *words[place:]]) for place in places]
-    *planted, unseen, clean = toxicity.score_texts(insult_model, pa.array([*texts, "ka grimblish lo", " ".join(words)])).to_pylist()
+    texts += ["ka grimblish lo", " ".join(words)]
+    *planted, unseen, clean = toxicity.score_texts(insult_model, pa.array(texts)).to_pylist()
     assert clean["score"] < 0.5 < unseen["score"]
     for place, found in zip(places, planted):
         assert found["score"] > 0.5 and 0 <= place - found["worst_word"] < toxicity.WINDOW_WORDS
@@ -110,7 +113,8 @@ def test_the_temperature_undoes_overconfidence():
 def test_awkward_rows_and_empty_tables_get_scores(spark, labels):
     documents, text = documents_of(spark, awkward_rows()), F.col("text")
     examples = documents if labels else documents.limit(0)
-    toxic = toxicity.toxicity_of(text, toxicity.fit_toxicity_model(examples, labels_of(spark, "toxic", labels), steps=3))
+    toxicity_model = toxicity.fit_toxicity_model(examples, labels_of(spark, "toxic", labels), steps=3)
+    toxic = toxicity.toxicity_of(text, toxicity_model)
     good = quality.quality_of(text, quality.fit_quality_model(examples, labels_of(spark, "quality", labels), steps=3))
     scores = rows_of(documents.select(toxic.score, good))
     assert len(scores) == len(awkward_rows()) and all(0 <= score <= 1 for pair in scores for score in pair)
@@ -141,7 +145,8 @@ def language_model(spark):
 
 def test_spans_of_mixed_text(spark, language_model):
     chance = random.Random(8)
-    parts = {name: prose(chance, size, SYLLABLES[name]) for name, size in [("aa", 30), ("bb", 80), ("zh", 1), ("ru", 9)]}
+    sizes = {"aa": 30, "bb": 80, "zh": 1, "ru": 9}
+    parts = {name: prose(chance, size, SYLLABLES[name]) for name, size in sizes.items()}
     text = "🙂 " + ". 42, ".join(parts.values())
     stray_word = f"{parts['aa']} ei {parts['aa']}"
     documents = documents_of(spark, [{"text": text}, {"text": stray_word}])

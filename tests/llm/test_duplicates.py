@@ -108,7 +108,8 @@ def vector_classes(rows, min_cosine):
 
 
 def test_sample_embeddings_fall_into_the_same_classes_as_by_all_pairs(spark, sample):
-    assert_same_rows(rows_of(range_join.embedding_duplicates(spark, sample.path)), vector_classes(sample.embeddings, 0.98))
+    found = range_join.embedding_duplicates(spark, sample.path)
+    assert_same_rows(rows_of(found), vector_classes(sample.embeddings, 0.98))
 
 
 def test_links_across_cell_borders_in_a_crowd_and_among_awkward_vectors(spark, settings):
@@ -117,7 +118,7 @@ def test_links_across_cell_borders_in_a_crowd_and_among_awkward_vectors(spark, s
     vectors = [*chance.normal(size=(500, 4)).tolist(), *(1 + chance.normal(0, 0.2, (150, 4))).tolist()]
     vectors += [vectors[0]] * 20 + [[3e37 * x for x in vectors[1]], [1, 2], [2, 4], [1, 0, 0, 0, 0], [49, 9, 3, 3, 0]]
     vectors += [None, [], [0, 0], [0, 0], [1, None], [1, None], [1, math.nan], [1, math.nan], [math.inf, 1]]
-    rows = [{"vec_id": n, "embedding": vector, "label": int(n % 5 == 0 and n < 500)} for n, vector in enumerate(vectors)]
+    rows = [{"vec_id": n, "embedding": own, "label": int(n % 5 == 0 and n < 500)} for n, own in enumerate(vectors)]
     rows += [rows[7], {**rows[8], "vec_id": None}, *({**rows[9], "vec_id": n, "label": None} for n in (-1, -2))]
     with settings(NO_BROADCASTS):
         found = rows_of(range_join.cosine_classes(embeddings_of(spark, rows), block_rows=40))
@@ -158,7 +159,8 @@ def test_neighbours_among_ties_copies_and_codes_of_several_lengths_in_many_shard
 
 def test_sign_codes_of_awkward_vectors(spark):
     vectors = [[1, -1, 0, None, math.nan, math.inf, 2, 3, 4], [-1], [], None]
-    codes = embeddings_of(spark, [{"embedding": v} for v in vectors]).select(hamming_search.sign_code(F.col("embedding")))
+    embeddings = embeddings_of(spark, [{"embedding": vector} for vector in vectors])
+    codes = embeddings.select(hamming_search.sign_code(F.col("embedding")))
     assert rows_of(codes) == [(b"\x87\x80",), (b"\x00",), (None,), (None,)]
 
 

@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample, tmp
     representatives = [doc_id for doc_id, _, _, stays in text_classes(clean, 5, 80) if stays]
     assert sorted(row["doc_id"] for row in unique) == sorted(representatives) == sorted(row["doc_id"] for row in masked)
     assert len(unique) < len(clean)
-    assert any("example.com" in row["text"] for row in unique) and not any("example.com" in row["text"] for row in masked)
+    assert [any("example.com" in row["text"] for row in rows) for rows in (unique, masked)] == [True, False]
 
     masked_texts = {row["doc_id"]: row["text"] for row in masked}
     assert all(row["text"] in masked_texts[row["doc_id"]] and row["n_chars"] == len(row["text"]) for row in mixed)
