@@ -11,6 +11,7 @@ The counts cover the whole training corpus. An exact add-one unigram score is co
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -214,6 +215,16 @@ def fit_context_model(documents: DataFrame, slot_bits: Sequence[int] = SLOT_BITS
     return ContextModel(log_odds, slot_bits, word_counts)
 
 
+def _commonest_words(word_counts: DataFrame) -> pa.Table:
+    """At most `COMMON_WORDS` of the commonest short words. A histogram of the counts shows where to stop."""
+    short = word_counts.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(short.groupBy(level.alias("level")).count().collect(), reverse=True)
+    words_so_far = accumulate(words for _, words in histogram)
+    fitting = [row["level"] for row, words in zip(histogram, words_so_far) if words <= COMMON_WORDS]
+    return short.where(level.isin(fitting)).toArrow()
+
+
 def score_documents(documents: DataFrame, model: ContextModel) -> DataFrame:
     """Score each input row. Its tokens are its words, with A to Z in lower case, and one end token.
 
@@ -230,9 +241,7 @@ def score_documents(documents: DataFrame, model: ContextModel) -> DataFrame:
         F.count("*"),
         F.coalesce(F.sum(F.when(F.col("word") == END, F.col("count"))), F.lit(0)),
     ).first()
-    # At most COMMON_WORDS words can have this share of the tokens.
-    is_common = (F.col("count") * COMMON_WORDS >= train_tokens) & (F.octet_length("word") <= LONGEST_COMMON_WORD)
-    common = word_counts.where(is_common).toArrow()
+    common = _commonest_words(word_counts)
     common_words = common["word"].combine_chunks()
     common_logs = np.append(np.log10(common["count"].to_numpy() + 1), 0)
 
