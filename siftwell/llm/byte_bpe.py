@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import flat_bytes, text_slices
+from siftwell.llm.arrays import flat_bytes, limit_batch_bytes, text_slices
 
 # The pattern that splits a text into pieces for byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,9 +157,10 @@ def _stitched_segments(texts: DataFrame, chunk_chars: int, overlap_chars: int) -
         return pa.array(boundaries, pa.list_(pa.int32()))
 
     document = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
+    # Every text has chunks. The outer explode only keeps Spark from cutting each text twice to make sure.
     chunks = (
         texts.select(document.alias("document"), overlapping_chunks("text").alias("chunks"))
-        .select("document", F.posexplode("chunks").alias("number", "chunk"))
+        .select("document", F.posexplode_outer("chunks").alias("number", "chunk"))
         .groupBy("document", (F.col("number") * chunk_chars).alias("start"))
         .agg(F.first("chunk").alias("chunk"), F.count("*").alias("rows"))
         .withColumn("boundaries", piece_boundaries("chunk", "start"))
@@ -205,6 +206,7 @@ def encode_texts(
     """
     if not _MIN_OVERLAP_CHARS <= overlap_chars <= chunk_chars:
         raise ValueError(f"The overlap must lie between {_MIN_OVERLAP_CHARS} characters and the size of a chunk.")
+    limit_batch_bytes(documents.sparkSession)
     merges = merge_table(ranks)
 
     @F.arrow_udf("array<int>")
@@ -238,45 +240,57 @@ def encode_texts(
     return short.unionByName(long)
 
 
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _decode(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = id_lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    offsets = np.append(0, id_lists.value_lengths().fill_null(0).to_numpy().cumsum()).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=id_lists.is_null()), b"")
+
+
 def decoded_bytes(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """The tokens' raw bytes end to end, as binary, since a run of tokens may stop inside a character.
 
     The result is null for a null list, or one that holds a null or an id outside the vocabulary.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    tokens = _tokens_by_id(ranks)
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        decoded = []
-        for first in range(0, len(id_lists), 256):
-            rows = id_lists.slice(first, 256)
-            ids = rows.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-            offsets = np.append(0, rows.value_lengths().fill_null(0).to_numpy().cumsum()).astype(np.int32)
-            token_lists = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=rows.is_null())
-            decoded.append(pc.binary_join(token_lists, b""))
-        return pa.concat_arrays(decoded)
+        return _decode(id_lists, tokens)
 
     return decode(token_ids)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Encode every document and decode it again, keeping digests by which two runs can be compared.
+def encode_and_decode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """`encode_texts`, adding `n_tokens` and digests by which two runs, or a run and its input, can be compared.
 
-    Returns `doc_id`, `n_tokens`, `ids_sha256` (of the ids as little-endian 32-bit integers) and
-    `decoded_sha256`.
+    These are `ids_sha256`, of the ids as little-endian 32-bit integers, and `decoded_sha256`, of the
+    bytes that the ids decode to.
     """
+    tokens = _tokens_by_id(ranks)
+
+    # As the only reader of the ids, and of the encoder's own kind, this runs in the same Python worker.
+    @F.arrow_udf("token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            columns = {
+                "token_ids": id_lists,
+                "n_tokens": id_lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists],
+                "decoded_sha256": [hashlib.sha256(data.as_buffer()).hexdigest() for data in _decode(id_lists, tokens)],
+            }
+            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    decoded = encode_texts(documents, ranks).select("doc_id", decode("token_ids").alias("decoded"))
+    return decoded.select("doc_id", "decoded.*")
 
-    @F.arrow_udf("string")
-    def ids_sha256(id_lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists])
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode every document and decode it again: `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    ranks = read_ranks(ranks_path)
-    return encode_texts(documents, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(decoded_bytes(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return encode_and_decode(documents, read_ranks(ranks_path)).drop("token_ids")

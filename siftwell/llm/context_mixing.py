@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import flat_bytes, split_words, text_slices
+from siftwell.llm.arrays import flat_bytes, limit_batch_bytes, split_words, text_slices
 from siftwell.llm.training import count_over_corpus
 from siftwell.operators.scaling import ensure_checkpoint_dir
 
@@ -235,6 +235,7 @@ def score_documents(documents: DataFrame, model: ContextModel) -> DataFrame:
     score depends on no other row, so repeated rows and rows without id are scored like any other.
     Other columns are ignored.
     """
+    limit_batch_bytes(documents.sparkSession)
     log_odds, slot_bits, word_counts = model.log_odds, model.slot_bits, model.word_counts
     train_tokens, distinct_tokens, end_count = word_counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import text_slices
+from siftwell.llm.arrays import limit_batch_bytes, text_slices
 from siftwell.llm.training import labelled_sample
 
 UNDETERMINED = "und"
@@ -227,6 +227,7 @@ def language_of(text: Column, model: LanguageModel, switch_penalty: float = 20.0
     language uses join the span beside them, and a text of only such words is a tie of all languages.
     Only the text counts: repeated rows are labelled alike, and no other column is read or replaced.
     """
+    limit_batch_bytes(SparkSession.active())
     slice_bytes = 16 * 1024**2 // max(len(model.languages), 4)
 
     @F.arrow_udf(f"lang string, score double, spans {_SPANS}")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import hash_strings, scramble, split_words, text_slices
+from siftwell.llm.arrays import hash_strings, limit_batch_bytes, scramble, split_words, text_slices
 from siftwell.llm.graphs import checkpoint_and_measure, connected_components, join_hot_keys
 from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir
 
@@ -207,6 +207,7 @@ def near_duplicate_classes(
     into which a crowded bucket is cut, and never changes the result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    limit_batch_bytes(documents.sparkSession)
     band_rows = rows_per_band(min_percent)
 
     @F.arrow_udf("n_shingles long, fingerprint binary, buckets array<long>")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import flat_bytes, hash_strings, scramble, split_words, text_slices
+from siftwell.llm.arrays import flat_bytes, hash_strings, limit_batch_bytes, scramble, split_words, text_slices
 from siftwell.llm.training import Adam, count_over_corpus, labelled_sample, sigmoid
 
 # Words and shapes are hashed to rows, which fixes the table of vectors at 9 MB.
@@ -209,6 +209,7 @@ def quality_of(text: Column, model: QualityModel) -> Column:
     All words of a text of any length count. A null or empty text scores as a pool of zeros. Only the
     text counts: repeated rows score alike, and no other column is read or replaced.
     """
+    limit_batch_bytes(SparkSession.active())
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:

@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siftwell.llm.arrays import limit_batch_bytes
 from siftwell.llm.graphs import checkpoint_and_measure, join_hot_keys
 from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir
 
@@ -306,6 +307,7 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> Dat
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    limit_batch_bytes(spark)
     key = key or spark.conf.get(KEY_SETTING, _TRIAL_KEY).encode()
     if key == _TRIAL_KEY.encode():
         logging.getLogger(__name__).warning("%s is not set, so surrogates use the public trial key.", KEY_SETTING)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import flat_bytes, hash_strings, split_words, text_slices
+from siftwell.llm.arrays import flat_bytes, hash_strings, limit_batch_bytes, split_words, text_slices
 from siftwell.llm.training import Adam, labelled_sample, sigmoid
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
@@ -289,6 +289,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     Every window of a text of any length is scored. A null or empty text scores as a window of unknown
     words. Only the text counts: repeated rows score alike, and no other column is read or replaced.
     """
+    limit_batch_bytes(SparkSession.active())
 
     @F.arrow_udf("score double, worst_word long")
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import text_slices
+from siftwell.llm.arrays import limit_batch_bytes, text_slices
 from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir
 
 PAGE_CELLS = 2**15
@@ -67,6 +67,7 @@ def count_over_corpus(
     sums into one model value per cell. Only those values are collected, so the result has `n_cells`
     entries however large the corpus is.
     """
+    limit_batch_bytes(documents.sparkSession)
     unused_page = finish_page(np.zeros(PAGE_CELLS, np.int64))
 
     def used_cells(table: np.ndarray) -> Iterator[pa.RecordBatch]:
