@@ -8,7 +8,7 @@ All stages but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.byte_bpe import decoded_bytes, encode_texts, read_ranks
+from siftwell.llm.byte_bpe import encode_and_decode, read_ranks
 from siftwell.llm.minhash import drop_near_duplicates
 from siftwell.llm.mixing import cycling_weights, mixed_documents
 from siftwell.llm.surrogates import replace_personal_data
@@ -55,17 +55,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens` of every row, and the digest of the text that the ids decode to.
+    """`doc_id`, `token_ids` and `n_tokens` of every row, with digests of the ids and of the text they decode to.
 
     A null or empty text has no tokens.
     """
-    ranks = read_ranks()
-    return encode_texts(docs, ranks).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(decoded_bytes(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return encode_and_decode(docs, read_ranks())
 
 
 STAGES = [
