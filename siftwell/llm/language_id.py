@@ -165,21 +165,24 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left").tolist()
     rows = np.arange(len(order))
 
-    totals, steps = np.zeros((len(order), scores.shape[1])), []
+    # For each word in the order of its step: the best language before it, and which languages did not switch.
+    leaders, stayed = np.empty(len(scores), np.intp), np.empty(scores.shape, bool)
+    totals, done = np.zeros((len(order), scores.shape[1])), 0
     for place, count in enumerate(running):
-        own = totals[:count]
-        leaders = own.argmax(axis=1)
-        after_switch = (own[rows[:count], leaders] - switch_penalty)[:, None]
-        steps.append((leaders, own >= after_switch))
+        own, step = totals[:count], slice(done, done + count)
+        after_switch = (own[rows[:count], own.argmax(axis=1, out=leaders[step])] - switch_penalty)[:, None]
+        np.greater_equal(own, after_switch, out=stayed[step])
         np.maximum(own, after_switch, out=own)
         own += scores.take(firsts[:count] + place, axis=0)
+        done += count
 
     path, current = np.zeros(len(scores), np.int64), totals.argmax(axis=1)
-    for place, count in reversed(list(enumerate(running))):
-        leaders, stayed = steps.pop()
-        own = current[:count]
+    for place in reversed(range(len(running))):
+        count = running[place]
+        own, step = current[:count], slice(done - count, done)
         path[firsts[:count] + place] = own
-        own[:] = np.where(stayed[rows[:count], own], own, leaders)
+        own[:] = np.where(stayed[step][rows[:count], own], own, leaders[step])
+        done -= count
     return path
 
 
