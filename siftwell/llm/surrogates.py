@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import limit_batch_bytes
 from siftwell.llm.graphs import checkpoint_and_measure, join_hot_keys
-from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir
+from siftwell.operators.scaling import broadcast_if_small, checkpoint_for_join, ensure_checkpoint_dir
 
 KEY_SETTING = "spark.siftwell.surrogateSecret"
 _TRIAL_KEY = "siftwell-trial-key"
@@ -276,9 +276,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     rivals = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")
     for attempt in count():
         drawn = pending.select("kind", "value", F.lit(attempt).alias("attempt"))
+        drawn, in_the_way = drawn.withColumn("surrogate", draw("kind", "value", "attempt")), taken
+        if attempt:
+            # Few entities draw again, so only the taken values that they hit are shuffled.
+            drawn = drawn.checkpoint()
+            in_the_way = taken.join(broadcast_if_small(drawn.select("surrogate")), "surrogate", "left_semi")
         judged = (
-            drawn.withColumn("surrogate", draw("kind", "value", "attempt"))
-            .unionByName(taken, allowMissingColumns=True)
+            drawn.unionByName(in_the_way, allowMissingColumns=True)
             .withColumn("won", (F.row_number().over(rivals) == 1) & ~F.col("surrogate").isin(*_NAME_GROUP))
             .dropna(subset=["kind"])
             .checkpoint()
