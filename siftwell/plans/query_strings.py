@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from siftwell.functions.expressions import Expression, UnsupportedExpression
 from siftwell.functions.text import is_filled, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests, words
 from siftwell.operators.calls import with_scope_and_page
-from siftwell.operators.conditions import GROUPS, documents_meeting
+from siftwell.operators.conditions import GROUPS, objects_meeting
 from siftwell.operators.matching import PAGE_COLUMNS, SEARCH_COLUMNS, rank_hits
 from siftwell.operators.scaling import ensure_checkpoint_dir, spread
 from siftwell.schema import INDEXED_OBJECTS, KEYWORD_NAMES, SAVED_SEARCHES
@@ -260,7 +260,8 @@ def query_documents(objects: DataFrame, searches: DataFrame, postings: DataFrame
     """Like `matching_documents`, for searches whose `query_text` is a query string."""
     queries = read_queries(searches)
     conditions = queries.select("search_id", "skip", "depth", "groups")
-    return documents_meeting(objects, leaf_clauses(queries), conditions, postings).repartition("search_id", "docid")
+    hits = objects_meeting(objects, leaf_clauses(queries), conditions, postings)
+    return hits.withColumn("child_pos", F.explode("documents")).drop("documents")
 
 
 def find_by_query_string(spark: SparkSession, data_dir: str) -> DataFrame:
