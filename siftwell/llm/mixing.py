@@ -7,7 +7,7 @@ source an integer quota per shard. Only then are blocks selected: a source's quo
 successive blocks from a seeded first one, lap after lap if the source is repeated. That keeps
 documents whole, except where the selection begins and ends.
 
-Only one number per source reaches the driver. Places in the ring are running sums in two levels, so
+Only one number per source is collected. Places in the ring are running sums in two levels, so
 no task holds a whole source.
 """
 
