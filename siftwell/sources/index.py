@@ -174,7 +174,7 @@ class SearchIndex:
         with_postings = with_postings or self.release["with_postings"]
         free_form = self.release["free_form"] or "fields" in objects.columns
         version = self._next_version()
-        current = {"start": None, "base": version, "tenants": {}}
+        current = {"start": None, "base": version, "tenants": {}, "changed_bytes": 0}
         if changed is not None and self.is_written and not adds_postings:
             if isinstance(changed, list):
                 changed = self.spark.range(1).select(F.explode(F.lit(changed).cast("array<string>")).alias("tenant"))
@@ -216,7 +216,7 @@ class SearchIndex:
         """
         self.add_changes(with_new_docids(changes, self.top_docid(), KEY))
         if not self.is_written:
-            self.write(self.objects(), changed_bytes=0)
+            self.write(self.objects())
         elif len(self.release["changes"]) >= COMPACT_EVERY:
             self.compact(FOLD_FROM_SHARE)
 
@@ -294,7 +294,7 @@ class SearchIndex:
         """
         names = self._few_tenants(pending) if self.is_written else None
         if names is None:
-            self.write(self.objects(), changed_bytes=0)
+            self.write(self.objects())
             return
         version = self._next_version()
         tables = {"objects": self.objects(), "postings": self.postings(), "points": self.points()}

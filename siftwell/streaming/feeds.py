@@ -64,7 +64,7 @@ def replay(
     if len(table.inputFiles()) < batches:
         release = latest_release(spark, work_path)
         if release["number"] == 0:
-            folder, moment = uuid.uuid4().hex, F.unix_micros(F.col(arrival).cast("timestamp"))
+            folder, moment = uuid.uuid4().hex, F.coalesce(F.unix_micros(F.col(arrival).cast("timestamp")), F.lit(0))
             borders = table.agg(F.percentile_approx(moment, [part / batches for part in range(1, batches)])).first()[0]
             # A stream takes files in the order in which they were written.
             for start, stop in pairwise([-(2**63), *(borders or []), 2**63 - 1]):
