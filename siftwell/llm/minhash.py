@@ -2,7 +2,8 @@
 
 1. Each text gets a signature from a single hash of its shingles, and texts with the same shingles merge.
 2. Texts that agree in a band of the signature share a bucket. Each member is compared only with the
-   bucket's centre, so a bucket of n texts costs n - 1 comparisons.
+   bucket's centre, so a bucket of n texts costs n - 1 comparisons. The centre is the member with the
+   most company in all its buckets, which among near copies is the one closest to the original.
 3. Two members may resemble each other and not the centre. Buckets that the stars leave in several
    parts are therefore finished exactly, in tiles of bounded size.
 4. The confirmed links are closed into components.
@@ -18,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import hash_strings, limit_batch_bytes, scramble, split_words, text_slices
@@ -127,15 +128,15 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
 
 
 def _confirm_stars(spokes: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
-    """The (`doc_id`, `centre`) pairs that are similar enough. The centre of a large bucket is salted."""
+    """The spokes whose `doc_id` and `centre` are similar enough. The centre of a large bucket is salted."""
     salts = F.ceil(F.max("bucket_shingles") / tile_shingles)
-    stars = spokes.groupBy("doc_id", "centre").agg(F.pmod(F.xxhash64("doc_id"), salts).alias("salt"))
+    stars = spokes.groupBy("doc_id", "centre", "company").agg(F.pmod(F.xxhash64("doc_id"), salts).alias("salt"))
     centres = stars.select("centre", "salt").distinct().join(sets.toDF("centre", "others").hint("merge"), "centre")
     compared = stars.join(sets.hint("merge"), "doc_id").join(centres.hint("merge"), ["centre", "salt"])
     # 100 * shared >= percent * (both sizes - shared), arranged so that the sets are intersected once.
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("others")
-    return compared.where((100 + min_percent) * shared >= min_percent * both_sizes).select("doc_id", "centre")
+    return compared.where((100 + min_percent) * shared >= min_percent * both_sizes).select(stars.columns)
 
 
 def _finish_buckets(
@@ -143,10 +144,10 @@ def _finish_buckets(
 ) -> DataFrame:
     """The links that the stars could not show, between members of a bucket.
 
-    Members with the same smallest confirmed centre form a part. Those of a bucket's main part need
+    Members with the same best confirmed centre form a part. Those of a bucket's main part need
     not meet each other again; all others meet every member, block against block.
     """
-    parts = confirmed.groupBy("doc_id").agg(F.min("centre").alias("part"))
+    parts = confirmed.groupBy("doc_id").agg(F.max(F.struct("company", "centre"))["centre"].alias("part"))
     members = spokes.join(parts, "doc_id", "left").select(
         "bucket", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part")
     )
@@ -233,25 +234,29 @@ def near_duplicate_classes(
 
     representatives = classes.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
     members = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    centres, size = checkpoint_and_measure(
+    crowds, size = checkpoint_and_measure(
         members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("centre"), F.sum("n_shingles").alias("bucket_shingles"), F.count("*").alias("texts"))
+        .agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("bucket_shingles"))
         .where(F.col("texts") > 1)
-        .drop("texts")
     )
-    spokes = (
-        join_hot_keys(members, centres, size, "bucket", spread_by="doc_id", how="inner")
-        .where(F.col("doc_id") != F.col("centre"))
+    sharing = (
+        join_hot_keys(members, crowds, size, "bucket", spread_by="doc_id", how="inner")
+        .withColumn("own_company", F.sum("texts").over(Window.partitionBy("doc_id")))
         .distinct()
         .checkpoint()
     )
+    best = F.max(F.struct(F.col("own_company").alias("company"), F.col("doc_id").alias("centre")))
+    centres, size = checkpoint_and_measure(sharing.groupBy("bucket").agg(best.alias("best")).select("bucket", "best.*"))
+    spokes = join_hot_keys(sharing, centres, size, "bucket", spread_by="doc_id", how="inner")
+    spokes = spokes.where(F.col("doc_id") != F.col("centre"))
 
     # Only texts that share a bucket need their full sets.
-    candidates = checkpoint_for_join(spokes.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct())
+    candidates = checkpoint_for_join(sharing.select("doc_id").distinct())
     sets = texts.join(candidates, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
     sets = sets.checkpoint()
     confirmed = _confirm_stars(spokes, sets, min_percent, tile_shingles).checkpoint()
-    links = confirmed.unionByName(_finish_buckets(spokes, sets, confirmed, min_percent, tile_shingles))
+    further = _finish_buckets(spokes, sets, confirmed, min_percent, tile_shingles)
+    links = confirmed.select("doc_id", "centre").unionByName(further)
 
     components, size = checkpoint_and_measure(connected_components(links))
     component_id = F.coalesce("component_id", "node")
