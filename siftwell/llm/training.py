@@ -1,5 +1,6 @@
 """What the trained operators share: a bounded labelled sample, corpus-wide count tables and an optimiser."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import limit_batch_bytes, text_slices
-from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir
+from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, task_count
 
 PAGE_CELLS = 2**15
 # A task hands over its table after so much text, long before a 32-bit cell could overflow.
@@ -63,18 +64,22 @@ def count_over_corpus(
     """Add up a table of `n_cells` counters, a multiple of `PAGE_CELLS`, over every `text`.
 
     Each task fills a table of its own through `add_counts(table, texts)` and shuffles the cells that
-    it used, page by page. A page's parts are summed as they stream in, and `finish_page` turns the
-    sums into one model value per cell. Only those values are collected, so the result has `n_cells`
-    entries however large the corpus is.
+    it used, page by page. A page's parts are summed as they stream in, first in shares if there are more
+    tasks than pages, and `finish_page` turns the sums into one model value per cell. Only those values
+    are collected, so the result has `n_cells` entries however large the corpus is.
     """
     limit_batch_bytes(documents.sparkSession)
     unused_page = finish_page(np.zeros(PAGE_CELLS, np.int64))
 
+    def as_part(page: int, counts: np.ndarray) -> pa.RecordBatch:
+        cells = np.flatnonzero(counts).astype(np.uint16)
+        # Most counts are small, and travel in the narrowest type that holds them.
+        used = counts[cells].astype(np.min_scalar_type(-int(np.abs(counts).max()) - 1))
+        part = {"page": page, "cells": cells.tobytes(), "counts": used.tobytes(), "type": used.dtype.str}
+        return pa.RecordBatch.from_pylist([part])
+
     def used_cells(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for page, counts in enumerate(table.reshape(-1, PAGE_CELLS)):
-            cells = np.flatnonzero(counts).astype(np.uint16)
-            if len(cells):
-                yield pa.record_batch({"page": [page], "cells": [cells.tobytes()], "counts": [counts[cells].tobytes()]})
+        return (as_part(page, counts) for page, counts in enumerate(table.reshape(-1, PAGE_CELLS)) if counts.any())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, bytes_read = np.zeros(n_cells, np.int32), 0
@@ -87,19 +92,25 @@ def count_over_corpus(
                     table[:], bytes_read = 0, 0
         yield from used_cells(table)
 
-    def add_up(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(PAGE_CELLS, np.int64)
-        for part in parts:
-            for cells, counts in zip(part["cells"], part["counts"]):
-                sums[np.frombuffer(cells.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.int32)
-        yield pa.record_batch({"page": [key[0].as_py()], "values": [finish_page(sums).tobytes()]})
-
-    pages = (
-        documents.select("text")
-        .mapInArrow(count, "page long, cells binary, counts binary")
-        .groupBy("page")
-        .applyInArrow(add_up, "page long, values binary")
-    )
+        for batch in batches:
+            for part in batch.to_pylist():
+                sums[np.frombuffer(part["cells"], np.uint16)] += np.frombuffer(part["counts"], part["type"])
+        return sums
+
+    def merge_share(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield as_part(key[0].as_py(), sum_of(batches))
+
+    def finish(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"page": [key[0].as_py()], "values": [finish_page(sum_of(batches)).tobytes()]})
+
+    part_schema = "page long, cells binary, counts binary, type string"
+    parts = documents.select("text").mapInArrow(count, part_schema)
+    if (shares := math.ceil(task_count(documents.sparkSession) * PAGE_CELLS / n_cells)) > 1:
+        shared = parts.withColumn("share", F.pmod(F.xxhash64("counts"), F.lit(shares)))
+        parts = shared.groupBy("page", "share").applyInArrow(merge_share, part_schema)
+    pages = parts.groupBy("page").applyInArrow(finish, "page long, values binary")
     table = np.tile(unused_page, (n_cells // PAGE_CELLS, 1))
     for page, values in pages.collect():
         table[page] = np.frombuffer(values, table.dtype)

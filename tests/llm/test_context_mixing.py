@@ -74,9 +74,11 @@ def test_mixer_and_map_each_adapt_to_an_unfamiliar_text(log_odds, monkeypatch, r
     assert adapted < 0.99 * bits_of(log_odds, text)
 
 
-def test_counts_from_many_tasks_equal_those_of_one(spark, log_odds):
+@pytest.mark.parametrize("partitions", ["8", "50"])
+def test_counts_from_many_tasks_equal_those_of_one(spark, log_odds, settings, partitions):
     documents = documents_of(spark, [{"text": text} for text in TRAINING]).repartition(5)
-    assert np.array_equal(context_mixing.fit_context_model(documents, SLOT_BITS).log_odds, log_odds)
+    with settings({"spark.sql.shuffle.partitions": partitions}):
+        assert np.array_equal(context_mixing.fit_context_model(documents, SLOT_BITS).log_odds, log_odds)
 
 
 def test_awkward_rows_when_most_words_are_looked_up_by_a_join(spark, monkeypatch):
