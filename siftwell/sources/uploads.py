@@ -190,9 +190,10 @@ def parse_uploads(
     rows = spread(uploads, "upload_id").select("upload_id", tenant_of("app", default_tenant).alias("tenant"), "body")
     once = rows.join(repeated, "upload_id", "left_anti")
     merged = rows.join(repeated, "upload_id", "left_semi").dropDuplicates(["upload_id"])
+    # Spark would read each body again for every later filter on a function that it takes for deterministic.
     return (
         once.unionByName(merged)
-        .withColumn("read", read("body"))
+        .withColumn("read", read.asNondeterministic()("body"))
         .select(*rows.columns, "read.*")
         .withColumn("flaw", F.when(F.col("tenant").isNull(), "no_tenant").otherwise(F.col("flaw")))
     )
