@@ -129,7 +129,7 @@ def answer(state, call, sort=searches.sorted_by):
         return len(searches.matching_documents(state, call)), []
     found, last = hits_of(state, call), call["last_key"]
     if last is None or (call["page_no"] or 0) > 1:
-        return len(found), [o for _, o in b.page(call, sort(found, searches.sort_keys(call)))]
+        return len(found), [o for _, o in b.page(call, sort(found, searches.asked_order(call)))]
     if not any(o["docid"] == last and "op" not in o for o in state.scope({**call, "type": None})):
         return 0, []
     way = 1 if call["descending"] is False else -1

@@ -283,7 +283,7 @@ def find_sorted_hits(t):
         yield from ((call["search_id"], o["id"], rank, len(ordered)) for rank, o in b.page(call, ordered))
 
 
-def sort_keys(request):
+def asked_order(request):
     sortby = "timestamp" if b.blank(request["sortby"]) else request["sortby"]
     if "," not in sortby:
         return [(sortby, request["descending"] is not False)]
@@ -293,7 +293,7 @@ def sort_keys(request):
 def list_sorted_page(t):
     for request in t.page_requests:
         if request["last_key"] is None or (request["page_no"] or 0) > 1:
-            ordered = sorted_by(t.scope(request), sort_keys(request))
+            ordered = sorted_by(t.scope(request), asked_order(request))
             yield from ((request["request_id"], o["id"], rank, len(ordered)) for rank, o in b.page(request, ordered))
 
 
