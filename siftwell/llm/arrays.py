@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024**2
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024**2
 _ROW_OVERHEAD_BYTES = 256
 
 
@@ -22,7 +22,7 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 2 * 1024**2) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, max_bytes: int = 3 * 1024**2) -> Iterator[pa.Array]:
     """Successive runs of whole texts, with null as the empty text.
 
     A run holds at most `max_bytes` besides its first text, which bounds the arrays made from it.

@@ -34,7 +34,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 _UNSETTLED_CHARS = 3
 _MIN_OVERLAP_CHARS = 16
 _SHORT_PIECE_BYTES = 32
-_CACHE_BYTES, _CACHE_ENTRY_BYTES = 48 * 1024**2, 160
+_CACHE_BYTES, _CACHE_ENTRY_BYTES = 20 * 1024**2, 160
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -213,7 +213,7 @@ def encode_texts(
     def encode_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, split = PieceEncoder(ranks, merges), regex.compile(SPLIT_PATTERN).findall
         for batch in batches:
-            parts = text_slices(batch, 1024**2)
+            parts = text_slices(batch, 384 * 1024)
             yield pa.concat_arrays([encoder.encode([split(text) for text in part.to_pylist()]) for part in parts])
 
     def pieces_of(text: str, boundaries: np.ndarray) -> list[str]:

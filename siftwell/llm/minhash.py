@@ -39,7 +39,7 @@ _TEXT_OVERHEAD = 500
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct shingles. A text with fewer words is one shingle, or none."""
-    for part in text_slices(texts):
+    for part in text_slices(texts, 768 * 1024):
         vocabulary, words, offsets = split_words(pc.ascii_lower(part))
         shingles = hashes = hash_strings(vocabulary)[words]
         words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))

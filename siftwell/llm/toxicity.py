@@ -273,7 +273,7 @@ def fit_toxicity_model(
 def score_texts(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
     """The `score` of each text and `worst_word`, the place of the first word of the window that gave it."""
     scores, worst_words = [], []
-    for part in text_slices(texts):
+    for part in text_slices(texts, 768 * 1024):
         windows = cut_windows(model, *_plain_words(part))
         logits = _window_logits(model.weights, _entry_vectors(model.weights, windows), windows.entries)
         firsts = windows.offsets[:-1]
