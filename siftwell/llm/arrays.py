@@ -12,17 +12,17 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 *
 _ROW_OVERHEAD_BYTES = 256
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
+def limit_batch_bytes(spark: SparkSession, max_bytes: int = _BATCH_BYTES) -> None:
     """Have Spark hand texts to Python in batches of a few megabytes, unless the session names a size of its own.
 
     Spark's default suits narrow rows. A batch of whole texts is held several times over, by the JVM
     and by a Python worker that keeps its peak memory for later tasks.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, max_bytes)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 3 * 1024**2) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, max_bytes: int = 2 * 1024**2) -> Iterator[pa.Array]:
     """Successive runs of whole texts, with null as the empty text.
 
     A run holds at most `max_bytes` besides its first text, which bounds the arrays made from it.

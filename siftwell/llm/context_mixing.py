@@ -39,6 +39,7 @@ COMMON_WORDS, LONGEST_COMMON_WORD = 2**18, 64
 
 _LOG_ODDS_UNIT = 1 / 16
 _GATES = 8
+_BATCH_BYTES = 64 * 1024**2
 _TEXTS_AT_ONCE, _EVENTS_AT_ONCE = 24, 8192
 # (context, depth in the word): the bytes of an event that belong to the context.
 _CONTEXT_MASKS = np.array(
@@ -193,6 +194,7 @@ def fit_context_model(documents: DataFrame, slot_bits: Sequence[int] = SLOT_BITS
     `slot_bits`, each at least 11, size the four tables. Without any text, every bit gets probability 1/2.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    limit_batch_bytes(documents.sparkSession, _BATCH_BYTES)
 
     def count_words(batches):
         for batch in batches:
@@ -235,7 +237,7 @@ def score_documents(documents: DataFrame, model: ContextModel) -> DataFrame:
     score depends on no other row, so repeated rows and rows without id are scored like any other.
     Other columns are ignored.
     """
-    limit_batch_bytes(documents.sparkSession)
+    limit_batch_bytes(documents.sparkSession, _BATCH_BYTES)
     log_odds, slot_bits, word_counts = model.log_odds, model.slot_bits, model.word_counts
     train_tokens, distinct_tokens, end_count = word_counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)),
