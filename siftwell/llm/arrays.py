@@ -1,6 +1,7 @@
 """Arrow text columns as NumPy arrays, for the models that run inside tasks."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -8,18 +9,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024**2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH, LARGE_BATCH = str(2 * 1024**2), str(64 * 1024**2)
 _ROW_OVERHEAD_BYTES = 256
 
 
-def limit_batch_bytes(spark: SparkSession, max_bytes: int = _BATCH_BYTES) -> None:
+def limit_batch_bytes(spark: SparkSession) -> None:
     """Have Spark hand texts to Python in batches of a few megabytes, unless the session names a size of its own.
 
     Spark's default suits narrow rows. A batch of whole texts is held several times over, by the JVM
     and by a Python worker that keeps its peak memory for later tasks.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, max_bytes)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SMALL_BATCH)
+
+
+@contextmanager
+def large_batches(spark: SparkSession) -> Iterator[None]:
+    """Lift `limit_batch_bytes` for the Spark jobs that run within the block, and for no later ones."""
+    limit_batch_bytes(spark)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, LARGE_BATCH if before == SMALL_BATCH else before)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 2 * 1024**2) -> Iterator[pa.Array]:

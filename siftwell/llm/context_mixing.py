@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import flat_bytes, limit_batch_bytes, split_words, text_slices
+from siftwell.llm.arrays import flat_bytes, large_batches, split_words, text_slices
 from siftwell.llm.training import count_over_corpus
 from siftwell.operators.scaling import ensure_checkpoint_dir
 
@@ -39,7 +39,6 @@ COMMON_WORDS, LONGEST_COMMON_WORD = 2**18, 64
 
 _LOG_ODDS_UNIT = 1 / 16
 _GATES = 8
-_BATCH_BYTES = 64 * 1024**2
 _TEXTS_AT_ONCE, _EVENTS_AT_ONCE = 24, 8192
 # (context, depth in the word): the bytes of an event that belong to the context.
 _CONTEXT_MASKS = np.array(
@@ -194,7 +193,6 @@ def fit_context_model(documents: DataFrame, slot_bits: Sequence[int] = SLOT_BITS
     `slot_bits`, each at least 11, size the four tables. Without any text, every bit gets probability 1/2.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    limit_batch_bytes(documents.sparkSession, _BATCH_BYTES)
 
     def count_words(batches):
         for batch in batches:
@@ -206,14 +204,15 @@ def fit_context_model(documents: DataFrame, slot_bits: Sequence[int] = SLOT_BITS
     def add_counts(table: np.ndarray, texts: pa.Array) -> None:
         count_contexts(table, texts, slot_bits)
 
-    word_counts = (
-        documents.select("text")
-        .mapInArrow(count_words, "word string, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .checkpoint()
-    )
-    log_odds = count_over_corpus(documents, sum(16 << bits for bits in slot_bits), add_counts, log_odds_of)
+    with large_batches(documents.sparkSession):
+        word_counts = (
+            documents.select("text")
+            .mapInArrow(count_words, "word string, count long")
+            .groupBy("word")
+            .agg(F.sum("count").alias("count"))
+            .checkpoint()
+        )
+        log_odds = count_over_corpus(documents, sum(16 << bits for bits in slot_bits), add_counts, log_odds_of)
     return ContextModel(log_odds, slot_bits, word_counts)
 
 
@@ -237,7 +236,6 @@ def score_documents(documents: DataFrame, model: ContextModel) -> DataFrame:
     score depends on no other row, so repeated rows and rows without id are scored like any other.
     Other columns are ignored.
     """
-    limit_batch_bytes(documents.sparkSession, _BATCH_BYTES)
     log_odds, slot_bits, word_counts = model.log_odds, model.slot_bits, model.word_counts
     train_tokens, distinct_tokens, end_count = word_counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)),
@@ -266,11 +264,12 @@ def score_documents(documents: DataFrame, model: ContextModel) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure_slice(part) for part in text_slices(texts)])
 
-    measured = (
-        documents.select("doc_id", measure("text").alias("measures"))
-        .select("doc_id", "measures.*", F.monotonically_increasing_id().alias("row"))
-        .checkpoint()
-    )
+    with large_batches(documents.sparkSession):
+        measured = (
+            documents.select("doc_id", measure("text").alias("measures"))
+            .select("doc_id", "measures.*", F.monotonically_increasing_id().alias("row"))
+            .checkpoint()
+        )
     rare_totals = (
         measured.select("row", F.explode("rare_words").alias("word"))
         .join(word_counts.hint("merge"), "word")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siftwell.llm import context_mixing
+from siftwell.llm import arrays, context_mixing
 from siftwell.llm.arrays import split_words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents_of, fold_of, prose, words_of
@@ -90,6 +90,23 @@ def test_awkward_rows_when_most_words_are_looked_up_by_a_join(spark, monkeypatch
     assert all(-math.inf < score < 0 for *_, score, _ in found)
 
 
+@pytest.mark.parametrize(
+    "before, within, after",
+    [
+        (None, arrays.LARGE_BATCH, arrays.SMALL_BATCH),
+        (arrays.SMALL_BATCH, arrays.LARGE_BATCH, arrays.SMALL_BATCH),
+        ("5000000", "5000000", "5000000"),
+    ],
+)
+def test_large_batches_do_not_reach_later_operators_or_override_the_caller(spark, settings, before, within, after):
+    with settings({arrays.BATCH_SETTING: before or arrays.SMALL_BATCH}):
+        if before is None:
+            spark.conf.unset(arrays.BATCH_SETTING)
+        with arrays.large_batches(spark):
+            assert spark.conf.get(arrays.BATCH_SETTING) == within
+        assert spark.conf.get(arrays.BATCH_SETTING) == after
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     empty, documents = documents_of(spark, []), documents_of(spark, [{"doc_id": 1, "text": "a  b"}])
     model = context_mixing.fit_context_model(empty, SLOT_BITS)
