@@ -11,7 +11,7 @@ The counts cover the whole training corpus. An exact add-one unigram score is co
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,12 @@ COMMON_WORDS, LONGEST_COMMON_WORD = 2**18, 64
 
 _LOG_ODDS_UNIT = 1 / 16
 _GATES = 8
-_TEXTS_AT_ONCE, _EVENTS_AT_ONCE = 24, 8192
+_ONE_HOT = np.eye(_GATES, dtype=np.float32)
+# (input, bit) and back: adds up the contexts' log-odds of each bit, and hands a bit's error to each context.
+_ADD_CONTEXTS = np.tile(np.eye(8, dtype=np.float32) * _LOG_ODDS_UNIT, (len(START_WEIGHTS), 1))
+_TO_CONTEXTS = _ADD_CONTEXTS.T.copy()
+# So much is worked on at a time that its arrays stay in a core's cache. No score depends on it.
+_BYTES_AT_ONCE, _EVENTS_AT_ONCE = 3072, 8192
 # (context, depth in the word): the bytes of an event that belong to the context.
 _CONTEXT_MASKS = np.array(
     [[(256**order - 1) << 8] * HISTORY_BYTES for order in CONTEXT_ORDERS]
@@ -131,59 +136,68 @@ def _start_weights() -> np.ndarray:
     return np.repeat(weights / weights.sum(axis=1, keepdims=True), 8, axis=1).astype(np.float32)
 
 
-def _mix_texts(
-    predictions: np.ndarray, gate_of: np.ndarray, stream: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """The cost in bits of some texts, longest first, which advance together block by block.
+def _mix_block(
+    predictions: np.ndarray, gates: np.ndarray, weights: np.ndarray, slopes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For one block of each of a few texts: its cost in nats, and the steps that improve mixer and map.
 
-    `stream` names each byte's row of the predictions. These are the log-odds of the bits that really
-    came. The mixer is linear and the map symmetric, so this equals predicting a 1 and then looking.
-    Both learn by AdaGrad, and every gate has weights of its own for each of a byte's eight bits.
+    `predictions`, shaped (text, byte, input), are the log-odds of the bits that really came. The mixer
+    is linear and the map symmetric, so this equals predicting a 1 and then looking.
     """
-    add_contexts = np.tile(np.eye(8, dtype=np.float32) * _LOG_ODDS_UNIT, (len(START_WEIGHTS), 1))
-    one_hot = np.eye(_GATES, dtype=np.float32)
-    weights = np.tile(_start_weights(), (len(starts), 1, 1))
-    slopes = np.tile(np.eye(len(MAP_KNOTS), dtype=np.float32)[-1], (len(starts), 1, 1))
+    n_texts, inputs = len(predictions), predictions.astype(np.float32)
+    terms = weights.reshape(-1, inputs.shape[2]).take(np.arange(n_texts)[:, None] * _GATES + gates, axis=0)
+    terms *= inputs
+    mixed = (terms @ _ADD_CONTEXTS).reshape(n_texts, -1)
+
+    ramps = np.empty((len(MAP_KNOTS), *mixed.shape), np.float32)
+    for ramp, knot in zip(ramps, MAP_KNOTS):
+        mixed.clip(-knot, knot, out=ramp)
+    ramps = ramps.swapaxes(0, 1)
+    odds_against = np.exp(-slopes @ ramps)
+    surprise = 1 + odds_against
+    errors = np.divide(odds_against, surprise, out=odds_against)
+    nats = np.log(surprise, out=surprise).sum(axis=(1, 2))
+
+    inputs *= np.matmul(errors.reshape(n_texts, -1, 8), _TO_CONTEXTS, out=terms)
+    return nats, _ONE_HOT.take(gates, axis=0).mT @ inputs, errors @ ramps.mT
+
+
+def total_bits(events: np.ndarray, lengths: np.ndarray, log_odds: np.ndarray, slot_bits: Sequence[int]) -> np.ndarray:
+    """The cost in bits of each text of `byte_events`.
+
+    The texts advance together, block by block and longest first, so those still running are always the
+    first rows. Mixer and map learn by AdaGrad, and every gate has weights of its own for each bit of a byte.
+    """
+    distinct = pa.array(events).dictionary_encode()
+    stream = distinct.indices.to_numpy()
+    predictions, gate_of = predictions_of(distinct.dictionary.to_numpy(), log_odds, slot_bits)
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+
+    weights = np.tile(_start_weights(), (len(order), 1, 1))
+    slopes = np.tile(np.eye(len(MAP_KNOTS), dtype=np.float32)[-1], (len(order), 1, 1))
     weight_squares, slope_squares = np.full_like(weights, 10), np.full_like(slopes, 10)
-    nats, position = np.zeros(len(starts)), 0
+    bits, position = np.zeros(len(order)), 0
     while running := np.count_nonzero(lengths > position):
         # Early bytes teach the most, so blocks start small and grow.
         steps = np.arange(position, position + min(max(position // 8, 128), 1024))
         position = steps[-1] + 1
         beyond = steps >= lengths[:running, None]
-        rows = stream.take(starts[:running, None] + steps, mode="clip")
-        inputs, gates = predictions.take(rows, axis=0).astype(np.float32), gate_of.take(rows)
+        rows = stream.take(starts[:running, None] + steps, mode="clip").astype(np.intp)
+        inputs, gates = predictions.take(rows, axis=0), gate_of.take(rows)
         # With inputs of 0, a bit beyond a text's end teaches nothing and costs exactly one bit.
         inputs[beyond] = 0
 
-        terms = weights.reshape(-1, inputs.shape[2]).take(np.arange(running)[:, None] * _GATES + gates, axis=0)
-        terms *= inputs
-        mixed = (terms @ add_contexts).reshape(running, -1)
-        ramps = np.empty((running, len(MAP_KNOTS), mixed.shape[1]), np.float32)
-        for number, knot in enumerate(MAP_KNOTS):
-            mixed.clip(-knot, knot, out=ramps[:, number])
-        surprise = 1 + np.exp(-slopes[:running] @ ramps)
-        nats[:running] += np.log(surprise).sum(axis=(1, 2)) - 8 * np.log(2) * beyond.sum(axis=1)
-
-        errors = 1 - 1 / surprise
-        inputs *= np.matmul(errors.reshape(running, -1, 8), add_contexts.T.copy(), out=terms)
-        weight_steps, slope_steps = one_hot.take(gates, axis=0).mT @ inputs, errors @ ramps.mT
+        cuts = [*range(0, running, max(_BYTES_AT_ONCE // len(steps), 1)), running]
+        groups = [slice(first, stop) for first, stop in pairwise(cuts)]
+        results = [_mix_block(inputs[own], gates[own], weights[own], slopes[own]) for own in groups]
+        nats, weight_steps, slope_steps = map(np.concatenate, zip(*results))
+
+        bits[order[:running]] += nats / np.log(2) - 8 * beyond.sum(axis=1)
         weight_squares[:running] += weight_steps**2
         weights[:running] += MIXER_RATE * weight_steps / np.sqrt(weight_squares[:running])
         slope_squares[:running] += slope_steps**2
         slopes[:running] += MAP_RATE * slope_steps / np.sqrt(slope_squares[:running])
-    return nats / np.log(2)
-
-
-def total_bits(events: np.ndarray, lengths: np.ndarray, log_odds: np.ndarray, slot_bits: Sequence[int]) -> np.ndarray:
-    """The cost in bits of each text of `byte_events`."""
-    distinct = pa.array(events).dictionary_encode()
-    predictions, gates = predictions_of(distinct.dictionary.to_numpy(), log_odds, slot_bits)
-    starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
-    bits = np.zeros(len(lengths))
-    for first in range(0, len(lengths), _TEXTS_AT_ONCE):
-        texts = longest_first[first : first + _TEXTS_AT_ONCE]
-        bits[texts] = _mix_texts(predictions, gates, distinct.indices.to_numpy(), starts[texts], lengths[texts])
     return bits
 
 

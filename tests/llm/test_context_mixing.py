@@ -65,6 +65,38 @@ def test_fluent_text_is_cheaper_and_no_text_affects_another(log_odds):
     assert together[0] > 2 * together[2] and together[2] == pytest.approx(bits_of(log_odds, fluent)[0], rel=1e-5)
 
 
+def bits_byte_by_byte(log_odds, text):
+    """The mixer and the map in double precision, for one text and one byte at a time."""
+    events, _ = context_mixing.byte_events(*split_words(pa.array([text])))
+    predictions, gates = context_mixing.predictions_of(events, log_odds, SLOT_BITS)
+    weights, slopes = context_mixing._start_weights().reshape(8, 4, 8).astype(float), np.array([0.0, 0.0, 1.0])
+    weight_squares, slope_squares, bits, start = 10.0, 10.0, 0.0, 0
+    while start < len(events):
+        stop = start + min(max(start // 8, 128), 1024)
+        weight_steps, slope_steps = np.zeros_like(weights), np.zeros_like(slopes)
+        for inputs, gate in zip(predictions[start:stop].reshape(-1, 4, 8) / 16, gates[start:stop]):
+            mixed = (weights[gate] * inputs).sum(axis=0)
+            ramps = np.array([mixed.clip(-knot, knot) for knot in context_mixing.MAP_KNOTS])
+            probabilities = 1 / (1 + np.exp(-slopes @ ramps))
+            bits -= np.log2(probabilities).sum()
+            weight_steps[gate] += inputs * (1 - probabilities)
+            slope_steps += ramps @ (1 - probabilities)
+        weight_squares, slope_squares = weight_squares + weight_steps**2, slope_squares + slope_steps**2
+        weights += context_mixing.MIXER_RATE * weight_steps / np.sqrt(weight_squares)
+        slopes += context_mixing.MAP_RATE * slope_steps / np.sqrt(slope_squares)
+        start = stop
+    return bits
+
+
+@pytest.mark.parametrize("bytes_at_once", [1, 700, 10**6])
+def test_texts_in_groups_cost_what_they_do_byte_by_byte(log_odds, monkeypatch, bytes_at_once):
+    monkeypatch.setattr(context_mixing, "_BYTES_AT_ONCE", bytes_at_once)
+    chance = random.Random(102)
+    texts = [prose(chance, words, "ka lo mi tus") for words in (30, 0, 1, 1500, 200, 30, 70)] + ["x" * 127, "x" * 128]
+    expected = [bits_byte_by_byte(log_odds, text) for text in texts]
+    assert bits_of(log_odds, *texts) == pytest.approx(expected, rel=1e-4)
+
+
 @pytest.mark.parametrize("resting, learning", [("MIXER_RATE", "MAP_RATE"), ("MAP_RATE", "MIXER_RATE")])
 def test_mixer_and_map_each_adapt_to_an_unfamiliar_text(log_odds, monkeypatch, resting, learning):
     text = prose(random.Random(101), 1000, "ka lo ner tus av od")
