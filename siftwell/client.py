@@ -5,6 +5,7 @@ Every call builds a one-row batch for the same joins that the batch jobs use.
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from siftwell.operators.calls import tenant_name, with_scope_and_page
 from siftwell.operators.documents import documents
 from siftwell.operators.matching import matching_documents, term_clauses
 from siftwell.operators.ranking import with_new_docids
-from siftwell.operators.scaling import checkpoint_for_join
+from siftwell.operators.scaling import broadcast_if_small, checkpoint_for_join, measured_checkpoint
 from siftwell.plans.geography import objects_in_circles
 from siftwell.plans.json_uploads import own_field
 from siftwell.plans.listings import sort_keys
@@ -163,9 +164,9 @@ class Searcher:
     def __init__(self, source: SearchIndex | DataFrame, app: str | None = None, default_tenant: str = DEFAULT_TENANT):
         self.tenant = tenant_name(app, default_tenant)
         is_index = isinstance(source, SearchIndex)
-        tables = (source.objects(), source.postings(), source.points()) if is_index else (source, None, None)
-        is_own = F.col("tenant") == F.lit(self.tenant)
-        self.objects, self.postings, self.points = (None if rows is None else rows.where(is_own) for rows in tables)
+        self.objects = (source.objects() if is_index else source).where(F.col("tenant") == F.lit(self.tenant))
+        # The copy stays at the present release, like the objects.
+        self.index = copy(source) if is_index and source.has_postings else None
 
     def find_by_id(self, object_id: str | None) -> Hits:
         """The object with an id, of any type."""
@@ -173,11 +174,14 @@ class Searcher:
 
     def find_by_ids(self, ids: Sequence[str | None] | None) -> Hits:
         """The objects with any of the non-blank ids."""
-        return Hits(self.objects.where(F.col("id").isin(list(ids or [])) & is_filled("id")), self.objects)
+        if self.index is None:
+            return Hits(self.objects.where(F.col("id").isin(list(ids or [])) & is_filled("id")), self.objects)
+        keys = self._search(None, value_list=list(ids or [])).select("tenant", F.explode("value_list").alias("id"))
+        return Hits(self.index.objects_by_key(keys.where(is_filled("id"))), self.objects)
 
     def find_query(self, object_type: str | None, query: str | None) -> Hits:
         """A query string in the syntax of `plans.query_strings`. One that cannot be read finds everything."""
-        return self._hits(query_documents(self.objects, self._search(object_type, query_text=query), self.postings))
+        return self._hits(query_documents(self.objects, self._search(object_type, query_text=query), self.index))
 
     def find_nested(self, object_type: str | None, field: str | None, query: str | None) -> Hits:
         """The query `field:query`, which like every search also looks at nested children."""
@@ -212,15 +216,15 @@ class Searcher:
     ) -> Hits:
         """The objects whose field, by default the name, holds most of the best words of a sample text."""
         search = self._search(object_type, field=field, query_text=text, exclude_id=exclude_id)
-        clauses = similar_clauses(self.objects, search, self.postings)
-        return self._hits(matching_documents(self.objects, clauses, postings=self.postings))
+        clauses = similar_clauses(self.objects, search, self.index)
+        return self._hits(matching_documents(self.objects, clauses, index=self.index))
 
     def find_nearby(
         self, object_type: str | None, lat: float, lng: float, radius_km: int, query: str | None = None
     ) -> Hits:
         """The addresses in a circle or, for another type, their parents whose own document matches a query string."""
         search = self._search(object_type, lat=float(lat), lng=float(lng), radius_km=radius_km)
-        near = self._hits(objects_in_circles(self.objects, search, self.points))
+        near = self._hits(objects_in_circles(self.objects, search, self.index))
         if object_type == "address" or _is_blank(query):
             return near
         matches = query_documents(near.objects, self._search(object_type, query_text=query))
@@ -233,10 +237,10 @@ class Searcher:
     def count(self, object_type: str | None = None, terms: Terms | None = None) -> int:
         """The number of documents, children included, of a type and, if given, with all the terms."""
         if terms is None:
-            everything = query_documents(self.objects, self._search(object_type, query_text="*"), self.postings)
+            everything = query_documents(self.objects, self._search(object_type, query_text="*"), self.index)
             return everything.distinct().count()
         clauses = term_clauses(self._search(object_type, terms=_term_entries(terms)))
-        return matching_documents(self.objects, clauses, postings=self.postings).distinct().count()
+        return matching_documents(self.objects, clauses, index=self.index).distinct().count()
 
     def _search(self, object_type: str | None, **arguments) -> DataFrame:
         """The call as a batch of one. Unlike a Python list, an Arrow table needs no worker process to be read."""
@@ -247,11 +251,12 @@ class Searcher:
 
     def _find(self, to_clauses: Callable[[DataFrame], DataFrame], object_type: str | None, **arguments) -> Hits:
         clauses = to_clauses(self._search(object_type, **arguments))
-        return self._hits(matching_documents(self.objects, clauses, postings=self.postings))
+        return self._hits(matching_documents(self.objects, clauses, index=self.index))
 
     def _hits(self, matches: DataFrame) -> Hits:
-        docids = checkpoint_for_join(matches.select("docid"))
-        return Hits(self.objects.join(docids, "docid", "left_semi"), self.objects)
+        found, size = measured_checkpoint(matches.select("docid", "id", F.lit(self.tenant or "").alias("tenant")))
+        objects = self.index.objects_by_key(found) if self.index else self.objects
+        return Hits(objects.join(broadcast_if_small(found, size), "docid", "left_semi"), self.objects)
 
 
 class Writer:

@@ -1,6 +1,4 @@
-"""Column expressions on text: trimming, words, wildcard patterns, spelling distance and phrases."""
-
-from itertools import combinations
+"""Column expressions on text: trimming, words, wildcard patterns and phrases."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +6,6 @@ from pyspark.sql import functions as F
 # What trimming strips: the space and all control characters below it.
 BLANKS = "".join(map(chr, range(0x21)))
 
-MAX_EDITS = 2
-_EDIT_KEY_LENGTH = 3
 _LONGEST_JVM_PATTERN = 256
 
 # A word is a run of letters, digits and underscores that is not underscores alone. Some punctuation
@@ -73,6 +69,12 @@ def wildcard_prefix(pattern: Column) -> Column:
     return F.regexp_extract(pattern, r"\A[^*?\\]*", 0)
 
 
+def prefix_or_wildcard(pattern: Column) -> tuple[Column, Column]:
+    """A pattern as a `prefix` if it is no more than that, and otherwise as a `wildcard`; the other is null."""
+    is_prefix = pattern.rlike(r"\A[^*?\\]*+\*++\z")
+    return F.when(is_prefix, wildcard_prefix(pattern)).alias("prefix"), F.when(~is_prefix, pattern).alias("wildcard")
+
+
 def wildcard_infix(pattern: Column) -> Column:
     """The longest plain stretch of the pattern, which every fitting token contains."""
     stretches = F.split(pattern, r"(?s)\\.?|[*?]")
@@ -80,48 +82,6 @@ def wildcard_infix(pattern: Column) -> Column:
     return F.array_max(by_length)["text"]
 
 
-def may_be_close(left: Column, right: Column) -> Column:
-    """A cheap test that every pair of words within `MAX_EDITS` passes. A swap costs two plain edits."""
-    similar_length = F.abs(F.length(left) - F.length(right)) <= MAX_EDITS
-    return similar_length & (F.levenshtein(left, right, 2 * MAX_EDITS) >= 0)
-
-
-def edit_keys(word: Column) -> Column:
-    """At most ten join keys, of which any two words within `MAX_EDITS` share one.
-
-    Two such words become equal when up to two characters are deleted from each. The first three
-    characters of that common rest therefore stand, in order, among the first five of both.
-    """
-    span = _EDIT_KEY_LENGTH + MAX_EDITS
-    padded = F.rpad(word, span, " ")
-    letters = [F.substring(padded, place + 1, 1) for place in range(span)]
-    return F.array_distinct(F.array(*(F.concat(*kept) for kept in combinations(letters, _EDIT_KEY_LENGTH))))
-
-
-def edit_distance(left: Column, right: Column) -> Column:
-    """The fewest successive edits between two words, or null if it takes more than `MAX_EDITS`.
-
-    An edit inserts, deletes or replaces a character, or swaps two neighbours. Spark's Levenshtein
-    distance knows no swaps, so those are spelt out.
-    """
-
-    def swaps(word: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1)))
-        return F.transform(places, lambda place: F.overlay(word, F.reverse(word.substr(place, F.lit(2))), place))
-
-    plain = F.levenshtein(left, right)
-    left_swaps, right_swaps = swaps(left), swaps(right)
-    swap_then_edit = F.exists(left_swaps, lambda word: F.levenshtein(word, right) == 1)
-    edit_then_swap = F.exists(right_swaps, lambda word: F.levenshtein(left, word) == 1)
-    two_swaps = F.arrays_overlap(left_swaps, right_swaps)
-    return (
-        F.when(plain <= 1, plain)
-        .when(~F.arrays_overlap(edit_keys(left), edit_keys(right)), None)
-        .when(F.array_contains(left_swaps, right), 1)
-        .when((plain == 2) | swap_then_edit | edit_then_swap | two_swaps, 2)
-    )
-
-
 def phrase_slop(text_words: Column, phrase: Column, max_slop: Column) -> Column:
     """The least slop with which the text holds the phrase, or null if that exceeds `max_slop`.
 

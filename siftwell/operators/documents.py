@@ -10,8 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.fields import field_text
+from siftwell.functions.segmentation import WordRule
+from siftwell.functions.space import cell_of, position
 from siftwell.functions.text import is_filled, trimmed, words
-from siftwell.schema import ALL_FIELDS, CHILD_FIELDS, INTEGER_FIELDS, KEYWORD_NAMES, NUMBER, OWN_DOCUMENT, TEXT
+from siftwell.schema import (
+    ALL_FIELDS,
+    CHILD_FIELDS,
+    INTEGER_FIELDS,
+    KEY,
+    KEYWORD_FIELDS,
+    KEYWORD_NAMES,
+    NUMBER,
+    OWN_DOCUMENT,
+    TEXT,
+    TEXT_FIELDS,
+)
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -53,7 +66,7 @@ def field_values(objects: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _listed_field(field: str, value: Column) -> Column:
+def listed_field(field: str, value: Column) -> Column:
     """The value of a typed column as an entry of a free-form object's `fields`."""
     kind = "long" if field in INTEGER_FIELDS else {"tags": "array", "stored": "boolean"}.get(field, "string")
     return F.struct(
@@ -69,7 +82,7 @@ def all_free_form(objects: DataFrame) -> DataFrame:
     """Fill in `fields` and `children` for the objects that have only typed columns, so that all are read alike."""
 
     def listed(values: dict[str, Column]) -> Column:
-        entries = (F.when(value.isNotNull(), _listed_field(field, value)) for field, value in values.items())
+        entries = (F.when(value.isNotNull(), listed_field(field, value)) for field, value in values.items())
         return F.array_compact(F.array(*entries))
 
     def as_child(child: Column) -> Column:
@@ -84,7 +97,7 @@ def all_free_form(objects: DataFrame) -> DataFrame:
 def _free_form_values(objects: DataFrame) -> DataFrame:
     def child_fields(child: Column) -> Column:
         own = F.filter(child["fields"], lambda entry: ~entry["field"].isin("id", "type", "nstdparentid"))
-        return F.concat(own, F.array(_listed_field("type", F.col("type")), _listed_field("nstdparentid", F.col("id"))))
+        return F.concat(own, F.array(listed_field("type", F.col("type")), listed_field("nstdparentid", F.col("id"))))
 
     def one_entry(name: Column) -> Column:
         spellings = F.filter("listed", lambda entry: entry["field"] == name)
@@ -108,10 +121,10 @@ def _free_form_values(objects: DataFrame) -> DataFrame:
     )
 
 
-def value_tokens() -> Column:
+def value_tokens(word_rule: WordRule = words) -> Column:
     """The tokens of a row of `field_values`, in order and with repeats."""
     whole_values = F.coalesce("elements", F.array("value"))
-    return F.when(F.col("field").isin(*KEYWORD_NAMES), whole_values).otherwise(words("value"))
+    return F.when(F.col("field").isin(*KEYWORD_NAMES), whole_values).otherwise(word_rule("value"))
 
 
 def tokens(objects: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -150,6 +163,27 @@ def postings(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def postings_of(objects: DataFrame, word_rule: WordRule) -> DataFrame:
+    """Postings of all fields. They carry what filters and orders a hit, so a search need not read the objects.
+
+    A search for everything asks for any id. So a free-form object that does not list its id among its fields
+    still has a posting there, with a null term that no test accepts.
+    """
+    keep = ["tenant", "docid", "id", "type", "timestamp", "child_pos", "field"]
+    if "fields" in objects.columns:
+        lists = field_values(objects, ALL_FIELDS)
+        no_id = {"child_pos": F.lit(OWN_DOCUMENT), "field": F.lit("id"), "value": F.lit(None).cast("string")}
+        single_values = objects.where(~F.array_contains("fields.field", "id")).withColumns(no_id)
+    else:
+        lists = field_values(objects, [*TEXT_FIELDS, "tags"])
+        single_values = field_values(objects, [field for field in KEYWORD_FIELDS if field != "tags"])
+    of_single_values = single_values.select(
+        *keep, F.col("value").alias("term"), F.lit(1).alias("frequency"), F.array(F.lit(0)).alias("positions")
+    )
+    of_lists = postings(lists, value_tokens(word_rule), keep)
+    return of_lists.unionByName(of_single_values).withColumn("leading", F.col("positions")[0] == 0)
+
+
 def word_counts(texts: DataFrame, scope: list[str], sign: Column | int = 1) -> DataFrame:
     """Per scope and `term` of the texts in `value`: `doc_freq`, `total_freq` and `leading`.
 
@@ -192,3 +226,10 @@ def with_coordinates(objects: DataFrame) -> DataFrame:
             "defaulted": is_pair & (F.col("lat").isNull() | F.col("lng").isNull()),
         }
     )
+
+
+def points_of(objects: DataFrame, cell_km: float) -> DataFrame:
+    """The objects' points, each with its `cell` in a grid of that width."""
+    points = with_coordinates(objects).where(F.col("status") == "point")
+    cell = cell_of(position("lat", "lng"), cell_km).alias("cell")
+    return points.select(*KEY, "docid", "type", "parentid", "lat", "lng", cell)

@@ -3,14 +3,14 @@
 A clause is a row that has the `SEARCH_COLUMNS` of its search, and those of the following that it needs:
 
     field, field_class  where it looks: in one field, or in all "text" or all "keyword" fields
-    equals, prefix, at_least, below, infix, regex, expression, resembles (within so many edits)
-                        tests that one token must all pass; without any, every token does
+    equals, prefix      the token that it asks for, or how that starts. Or else one of the tests of
+                        `operators.dictionary`. Without any of these, every token will do
     clause_no, needed   its number, and how many clauses a document must meet; by default one
     forbidden           true if a document that meets it does not match
 
-A token is looked up by its text or its first characters. Patterns and fuzzy words are first resolved
-against the distinct terms of their field, so they are tested once per term, however often it occurs.
-Only a range is compared with every token of its tenant's field.
+Patterns and fuzzy words are first replaced by the terms that pass them. A token is then looked up by its
+text, by its first characters, and by its bucket among the bounds of all ranges. If the clauses are too many to
+broadcast, prefixes and ranges are replaced by their terms as well, and the join is on whole tokens alone.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,33 +20,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siftwell.functions.expressions import Expression
 from siftwell.functions.fields import newest_first
-from siftwell.functions.text import edit_distance, edit_keys, is_filled, is_plain, may_be_close, trimmed, words
+from siftwell.functions.text import is_filled, is_plain, trimmed, words
 from siftwell.operators import documents
+from siftwell.operators.dictionary import FIELD, PATTERN_TESTS, bucket_number, passing_terms, terms_in_ranges
 from siftwell.operators.ranking import first_rows
 from siftwell.operators.scaling import (
     broadcast_if_small,
     checkpoint_for_join,
     ensure_checkpoint_dir,
     fits_broadcast,
+    measured_checkpoint,
     total_bytes,
 )
 from siftwell.schema import ALL_FIELDS, KEYWORD_FIELDS, KEYWORD_NAMES, TEXT_FIELDS
+from siftwell.sources.index import SearchIndex
 
 SEARCH_COLUMNS = ["search_id", "tenant", "scope_type", "skip", "depth"]
 PAGE_COLUMNS = ["search_id", "id", "hit_rank", "total"]
 
-_CHEAP_TESTS = ("prefix", "at_least", "below")
-_COSTLY_TESTS = ("infix", "regex", "expression", "resembles")
-CLAUSE_TESTS = ("field", "field_class", "equals", *_CHEAP_TESTS, *_COSTLY_TESTS, "edits")
+_ORDER_TESTS = ("prefix", "at_least", "below")
+CLAUSE_TESTS = ("field", "field_class", "equals", *_ORDER_TESTS, *PATTERN_TESTS, "edits")
 _DEFAULTS = {"clause_no": 0, "needed": 1, "forbidden": False}
 
-# A clause is joined on its anchor: the whole token if it asks for one, else the start of its prefix.
-# Every length in use costs each token a lookup, so there are only a few. A fuzzy word has its edit keys.
-_WHOLE_TOKEN, _EDIT_KEY = -1, -2
-_ANCHOR_LENGTHS = (8, 2, 0)
-_ANCHOR_KEY = ["tenant", "field", "anchor_length", "anchor"]
+# A clause is joined on its anchor: the whole token, the buckets of its range, or the start of its prefix.
+# Every length in use costs each token a lookup, so there are only a few.
+_WHOLE_TOKEN, _BUCKET = -1, -2
+_ANCHOR_LENGTHS = (8, 2, 1, 0)
+_ANCHOR_KEY = [*FIELD, "anchor_length", "anchor"]
 
 _BITS_IN_MASK = 64
 
@@ -87,192 +88,195 @@ def term_clauses(searches: DataFrame) -> DataFrame:
     ).drop("entry")
 
 
-def _with_named_fields(clauses: DataFrame, objects: DataFrame, postings: DataFrame | None) -> DataFrame:
+def _with_named_fields(clauses: DataFrame, objects: DataFrame, index: SearchIndex | None) -> DataFrame:
     """Repeat each clause on a class of fields for every field in it. Free-form objects are asked for theirs."""
     field_class = F.col("field_class")
     if "fields" not in objects.columns:
         members = F.when(field_class == "text", F.lit(list(TEXT_FIELDS))).otherwise(F.lit(list(KEYWORD_FIELDS)))
         return clauses.withColumn("field", F.explode(F.when(field_class.isNull(), F.array("field")).otherwise(members)))
+    if index is None:
+        in_use = documents.field_values(objects, ALL_FIELDS)
+    else:
+        in_use = index.postings(clauses.where(field_class.isNotNull()).select("tenant"))
     class_of_field = F.when(F.col("field").isin(*KEYWORD_NAMES), "keyword").otherwise("text")
-    in_use = (documents.field_values(objects, ALL_FIELDS) if postings is None else postings).select("tenant", "field")
-    members = in_use.distinct().select("tenant", class_of_field.alias("field_class"), F.col("field").alias("member"))
+    members = in_use.select("tenant", class_of_field.alias("field_class"), F.col("field").alias("member")).distinct()
     joined = clauses.join(checkpoint_for_join(members), ["tenant", "field_class"], "left")
     return joined.withColumn("field", F.coalesce("member", "field")).drop("member")
 
 
+def _is_pattern(clauses: DataFrame) -> Column:
+    return F.coalesce(F.lit(None), *(name for name in PATTERN_TESTS if name in clauses.columns)).isNotNull()
+
+
 def _anchored(clauses: DataFrame) -> tuple[DataFrame, dict]:
     """Give the clauses their join keys and checkpoint them. The same pass sums up, in a few values, what they use."""
-    prefix = F.coalesce("prefix", F.lit(""))
-    longest = F.coalesce(*(F.when(F.length(prefix) >= length, length) for length in _ANCHOR_LENGTHS))
-    anchor_length = F.when(F.col("equals").isNull(), longest).otherwise(_WHOLE_TOKEN)
-    anchored = clauses.dropna(subset=["tenant", "field"]).withColumns(
+    prefix, is_range = F.coalesce("prefix", F.lit("")), F.coalesce("at_least", "below").isNotNull()
+    anchor_length = F.coalesce(
+        F.when(F.col("equals").isNotNull() | _is_pattern(clauses), _WHOLE_TOKEN),
+        F.when(is_range, _BUCKET),
+        *(F.when(F.length(prefix) >= length, length) for length in _ANCHOR_LENGTHS),
+    )
+    anchored = clauses.dropna(subset=FIELD).withColumns(
         {"anchor_length": anchor_length, "anchor": F.coalesce("equals", F.left(prefix, anchor_length))}
     )
 
-    summary = Observation()
+    measured = Observation()
     observed = anchored.observe(
-        summary,
+        measured,
         total_bytes(anchored),
+        total_bytes(anchored, is_range).alias("range_size"),
+        (F.count("at_least") + F.count("below")).alias("bounds"),
         F.collect_set(F.when(F.col("field").isin(*ALL_FIELDS), F.col("field"))).alias("known_fields"),
         F.collect_set("anchor_length").alias("anchor_lengths"),
-        F.min("anchor").alias("lowest_anchor"),
-        F.max("anchor").alias("highest_anchor"),
         F.bool_or(F.col("forbidden") | (F.col("needed") > 1)).alias("needs_counting"),
         F.bool_and((F.col("needed") == 1) | (F.col("clause_no") < _BITS_IN_MASK)).alias("fits_mask"),
-        *(F.count(test).alias(test) for test in _CHEAP_TESTS + _COSTLY_TESTS if test in anchored.columns),
+        *(F.count(test).alias(test) for test in _ORDER_TESTS + PATTERN_TESTS if test in anchored.columns),
     )
     ensure_checkpoint_dir(clauses.sparkSession)
-    return observed.checkpoint(), summary.get
+    anchored, summary = observed.checkpoint(), measured.get
+    # A range is listed once for each bucket that it overlaps, and every bound opens a bucket.
+    return anchored, summary | {"size_in_buckets": summary["size"] + summary["bounds"] * summary["range_size"]}
 
 
-def _searched_tokens(
-    objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict, with_positions: bool = False
-) -> DataFrame:
-    """The tokens that the clauses could meet, each with the `lengths` of anchor by which to look it up."""
-    term, fields, lengths = F.col("term"), sorted(summary["known_fields"]), sorted(summary["anchor_lengths"])
-    if postings is None:
-        searched = documents.field_values(objects, fields)
-    else:
-        # Written postings are sorted by field and term, so these bounds skip most of their row groups.
-        searched = postings.where(term >= F.lit(summary["lowest_anchor"]))
-        if "fields" not in objects.columns:
-            searched = searched.where(F.col("field").isin(fields))
-        if lengths == [_WHOLE_TOKEN]:
-            searched = searched.where(term <= F.lit(summary["highest_anchor"]))
-
-    # Where that takes no shuffle, drop the values that no clause of their tenant and type asks about
-    # before they are split, and look tokens up only by the lengths of anchor that their field needs.
-    if fits_broadcast(clauses.sparkSession, summary["size"]):
-        asked = clauses.groupBy("tenant", "field").agg(
-            F.collect_set("anchor_length").alias("lengths"),
-            F.collect_set("scope_type").alias("types"),
-            F.bool_or(F.col("scope_type").isNull()).alias("any_type"),
-        )
-        searched = searched.join(F.broadcast(asked), ["tenant", "field"])
-        searched = searched.where(F.col("any_type") | F.array_contains("types", F.col("type")))
-    else:
-        searched = searched.withColumn("lengths", F.lit(lengths).cast("array<int>"))
-    if postings is not None:
-        return searched
-    if with_positions:
-        return documents.postings(searched, documents.value_tokens(), searched.columns)
-    return searched.withColumn("term", F.explode(F.array_distinct(documents.value_tokens())))
-
-
-def _passes_plain_tests(summary: dict) -> Column:
-    """Whether a `term` passes those tests in use that its anchor leaves open and Spark can compile, cheapest first."""
-    term, passes = F.col("term"), F.lit(True)
-    tests = {
-        "prefix": term.startswith(F.col("prefix")),
-        "at_least": term >= F.col("at_least"),
-        "below": term < F.col("below"),
-        "infix": term.contains(F.col("infix")),
-        "resembles": may_be_close(term, F.col("resembles")),
-        "regex": F.rlike(term, F.col("regex")),
-    }
-    for name, test in tests.items():
-        if summary.get(name):
-            passes &= F.col(name).isNull() | test
-    return passes
-
-
-def _with_patterns_resolved(
-    objects: DataFrame, postings: DataFrame | None, clauses: DataFrame, summary: dict
-) -> DataFrame:
-    """Replace each clause with a costly test by one clause for every term of its field that passes."""
-    costly = [name for name in _COSTLY_TESTS if name in clauses.columns]
-    tests = [name for name in (*_CHEAP_TESTS, *costly, "edits") if name in clauses.columns]
-    is_costly, term = F.coalesce(*costly).isNotNull(), F.col("term")
-    digest = F.unhex(F.md5(F.to_json(F.struct("tenant", "field", *tests))))
-    unresolved = clauses.where(is_costly).withColumn("pattern", digest)
-
-    def as_edit_anchors(word: Column) -> Column:
-        return F.transform(edit_keys(word), lambda key: F.struct(F.lit(_EDIT_KEY), key)).cast(anchor_list)
-
-    anchor_list = "array<struct<anchor_length:int,anchor:string>>"
-    lengths = sorted(set(summary["anchor_lengths"]) - {_WHOLE_TOKEN})
-    beginnings = (F.struct(F.lit(length), F.left(term, F.lit(length))) for length in lengths)
-    term_anchors = F.array(*beginnings).cast(anchor_list)
-    own_anchors = F.array(F.struct("anchor_length", "anchor"))
-    if summary.get("resembles"):
-        term_anchors = F.concat(term_anchors, as_edit_anchors(term))
-        own_anchors = F.when(F.col("resembles").isNull(), own_anchors).otherwise(as_edit_anchors(F.col("resembles")))
-    patterns = unresolved.select("pattern", "tenant", "field", *tests, F.inline(own_anchors)).distinct()
-
-    passing = (
-        _searched_tokens(objects, postings, unresolved, summary)
-        .select("tenant", "field", "term")
-        .distinct()
-        .select("*", F.inline(term_anchors))
-        .join(broadcast_if_small(patterns, summary["size"] * (10 if summary.get("resembles") else 1)), _ANCHOR_KEY)
-        .where(_passes_plain_tests(summary))
-    )
-    if summary.get("resembles"):
-        # The exact distance cannot be compiled. Exploding it keeps it out of the join that every term passes.
-        is_close = F.col("resembles").isNull() | (edit_distance(term, F.col("resembles")) <= F.col("edits"))
-        passing = passing.select("pattern", "term", *tests).distinct()
-        passing = passing.withColumn("is_close", F.explode(F.array(is_close))).where(F.col("is_close"))
-    if summary.get("expression"):
-
-        @F.arrow_udf("boolean")
-        def fits(expressions: pa.Array, terms: pa.Array) -> pa.Array:
-            compiled = {text: Expression(text) for text in expressions.drop_null().unique().to_pylist()}
-            pairs = zip(expressions.to_pylist(), terms.to_pylist())
-            return pa.array([text is None or compiled[text].matches(token) for text, token in pairs])
-
-        passing = passing.where(fits("expression", "term"))
-
-    resolved = passing.select("pattern", term.alias("equals")).join(
-        broadcast_if_small(unresolved.drop("equals", *tests), summary["size"]), "pattern"
+def _of_asked_fields(rows: DataFrame, clauses: DataFrame, summary: dict) -> DataFrame:
+    """Add to values or postings the `lengths` of anchor by which to look them up.
+
+    Where that takes no shuffle, rows that no clause of their tenant and type asks about are dropped,
+    and a field only gets the lengths that it needs.
+    """
+    if not fits_broadcast(rows.sparkSession, summary["size"]):
+        return rows.withColumn("lengths", F.lit(sorted(summary["anchor_lengths"])).cast("array<int>"))
+    asked = clauses.groupBy(FIELD).agg(
+        F.collect_set("anchor_length").alias("lengths"),
+        F.collect_set("scope_type").alias("types"),
+        F.bool_or(F.col("scope_type").isNull()).alias("any_type"),
     )
-    return clauses.where(~is_costly).unionByName(resolved, allowMissingColumns=True).drop("pattern", "edits", *costly)
+    return rows.join(F.broadcast(asked), FIELD).where(F.col("any_type") | F.array_contains("types", F.col("type")))
+
+
+def _asked_postings(index: SearchIndex, clauses: DataFrame, summary: dict) -> DataFrame:
+    """The written postings that the clauses could meet. Their files are sorted by field, so others are skipped."""
+    postings = index.postings(clauses.select(*FIELD, F.col("equals").alias("term")))
+    return postings if index.is_free_form else postings.where(F.col("field").isin(sorted(summary["known_fields"])))
+
+
+def _replaced_by_terms(clauses: DataFrame, summary: dict, tokens: DataFrame, patterns: bool) -> DataFrame:
+    """Replace each pattern, or else each prefix and range, by one clause for every term of its field that passes."""
+    given = [name for name in (*_ORDER_TESTS, *PATTERN_TESTS, "edits") if name in clauses.columns]
+    marked = clauses.withColumn("sought", F.unhex(F.md5(F.to_json(F.struct(*FIELD, *given)))))
+    test = F.col("sought").alias("test")
+    if patterns:
+        in_use = [name for name in PATTERN_TESTS if summary.get(name)] + ["edits"] * bool(summary.get("resembles"))
+        found = passing_terms(tokens, marked.select(test, *FIELD, *in_use))
+    else:
+        # The terms that start with a prefix lie below that prefix followed by a byte which UTF-8 never uses.
+        past_prefix = F.concat(F.col("prefix").cast("binary"), F.lit(b"\xff"))
+        bounds = F.coalesce("at_least", "prefix"), F.coalesce(F.col("below").cast("binary"), past_prefix)
+        fields, size = measured_checkpoint(clauses.select(FIELD).distinct())
+        if fits_broadcast(clauses.sparkSession, size):
+            tokens = tokens.join(F.broadcast(fields), FIELD, "left_semi")
+        found = terms_in_ranges(tokens, marked.select(test, *FIELD, *bounds).toDF("test", *FIELD, "at_least", "below"))
+    askers = broadcast_if_small(marked.drop("equals", *given), summary["size"])
+    return found.select("test", "term").toDF("sought", "equals").join(askers, "sought").drop("sought")
+
+
+def _in_buckets(clauses: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Repeat each range for the buckets that it overlaps. Their borders, the bounds of all ranges, are returned too."""
+    bounds = clauses.select("at_least", "below").dropna("all").toArrow()
+    borders = sorted({bound for column in bounds for bound in column.drop_null().to_pylist()})
+    first = bucket_number(F.col("at_least"), borders)
+    last = F.when(F.col("below").isNull(), len(borders)).otherwise(bucket_number(F.col("below"), borders, True))
+    buckets = F.when(first <= last, F.sequence(first, last).cast("array<string>"))
+    anchors = F.when(F.col("anchor_length") == _BUCKET, buckets).otherwise(F.array("anchor"))
+    return clauses.withColumn("anchor", F.explode(anchors)), borders
 
 
 def _matches_and_summary(
-    objects: DataFrame, clauses: DataFrame, postings: DataFrame | None, with_positions: bool = False
+    objects: DataFrame, clauses: DataFrame, index: SearchIndex | None, carried: Sequence[str], with_positions: bool
 ) -> tuple[DataFrame, dict]:
+    spark, term = objects.sparkSession, F.col("term")
     unset = F.lit(None).cast("string")
-    absent = {name: unset for name in ("field", "field_class", "equals", "prefix") if name not in clauses.columns}
+    absent = {name: unset for name in ("field", "equals", *_ORDER_TESTS) if name not in clauses.columns}
     absent |= {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in clauses.columns}
-    named = _with_named_fields(clauses.withColumns(absent).fillna(_DEFAULTS), objects, postings)
-    clauses, summary = _anchored(named.drop("field_class"))
-    if any(summary.get(name) for name in _COSTLY_TESTS):
-        clauses, summary = _anchored(_with_patterns_resolved(objects, postings, clauses, summary))
-
-    term = F.col("term")
-    anchor = F.when(F.col("anchor_length") == _WHOLE_TOKEN, term).otherwise(F.left(term, "anchor_length"))
-    in_scope = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
+    clauses = clauses.withColumns(absent).fillna(_DEFAULTS)
+    if "field_class" in clauses.columns:
+        clauses = _with_named_fields(clauses, objects, index).drop("field_class")
+    clauses, summary = _anchored(clauses)
+
+    def has_patterns() -> bool:
+        return any(summary.get(name) for name in PATTERN_TESTS)
+
+    def has_too_many_ranges() -> bool:
+        whole_tokens = set(summary["anchor_lengths"]) <= {_WHOLE_TOKEN}
+        return not whole_tokens and not fits_broadcast(spark, summary["size_in_buckets"])
+
+    kept = list(dict.fromkeys([*FIELD, "type", "docid", *carried, "child_pos", "lengths"]))
+    if index is None:
+        values = _of_asked_fields(documents.field_values(objects, sorted(summary["known_fields"])), clauses, summary)
+        terms = documents.value_tokens() if with_positions else F.array_distinct(documents.value_tokens())
+        if has_patterns() or has_too_many_ranges():
+            # The texts are split once, both for their dictionary and for the join.
+            values, terms = values.select(*kept, terms.alias("terms")).checkpoint(), F.col("terms")
+
+    while (patterns := has_patterns()) or has_too_many_ranges():
+        is_open = _is_pattern(clauses) if patterns else F.col("equals").isNull()
+        unresolved = clauses.where(is_open)
+        tokens = _asked_postings(index, unresolved, summary) if index else values.withColumn("term", F.explode(terms))
+        resolved = _replaced_by_terms(unresolved, summary, tokens, patterns)
+        others = clauses.where(~is_open).drop(*PATTERN_TESTS, "edits")
+        clauses, summary = _anchored(others.unionByName(resolved, allowMissingColumns=True))
+
+    if index is not None:
+        tokens = _of_asked_fields(_asked_postings(index, clauses, summary), clauses, summary)
+    elif with_positions:
+        tokens = documents.postings(values, terms, kept)
+    else:
+        tokens = values.select(*kept, F.explode(terms).alias("term"))
+
+    length = F.col("anchor_length")
+    anchor = F.when(length == _WHOLE_TOKEN, term).when(length == 0, "")
+    if summary["bounds"]:
+        clauses, borders = _in_buckets(clauses)
+        anchor = anchor.when(length == _BUCKET, bucket_number(term, borders).cast("string"))
+    passes = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
+    tests = {"prefix": term.startswith, "at_least": term.__ge__, "below": term.__lt__}
+    for name in filter(summary.get, tests):
+        passes &= F.col(name).isNull() | tests[name](F.col(name))
+    # Exploding a list of one computes a column once. Spark would copy a plain one into later filters.
     matches = (
-        _searched_tokens(objects, postings, clauses, summary, with_positions)
-        .withColumn("anchor_length", F.explode("lengths"))
-        .withColumn("anchor", anchor)
-        .join(broadcast_if_small(clauses.drop("equals"), summary["size"]), _ANCHOR_KEY)
-        .where(in_scope & _passes_plain_tests(summary))
+        tokens.withColumn("anchor_length", F.explode(_lengths_in_use(summary)))
+        .withColumn("anchor", F.explode(F.array(anchor.otherwise(F.left(term, length)))))
+        .join(broadcast_if_small(clauses.drop("equals"), summary["size_in_buckets"]), _ANCHOR_KEY)
+        .where(passes)
     )
     return matches, summary
 
 
+def _lengths_in_use(summary: dict) -> Column:
+    return F.lit([_WHOLE_TOKEN]) if summary["anchor_lengths"] == [_WHOLE_TOKEN] else F.col("lengths")
+
+
 def clause_matches(
-    objects: DataFrame, clauses: DataFrame, postings: DataFrame | None = None, with_positions: bool = False
+    objects: DataFrame, clauses: DataFrame, index: SearchIndex | None = None, with_positions: bool = False
 ) -> DataFrame:
     """One row per token and clause that it meets, with the columns of both and, if asked for, its `positions`."""
-    return _matches_and_summary(objects, clauses, postings, with_positions)[0]
+    return _matches_and_summary(objects, clauses, index, ("id", "timestamp"), with_positions)[0]
 
 
 def matching_documents(
     objects: DataFrame,
     clauses: DataFrame,
     carried: Sequence[str] = ("id", "timestamp"),
-    postings: DataFrame | None = None,
+    index: SearchIndex | None = None,
 ) -> DataFrame:
     """The documents that match each search. One may be listed repeatedly, but a hit's rows share a partition.
 
     Returns `search_id`, `skip`, `depth`, `docid`, the `carried` columns of the object and `child_pos`.
-    If the objects' written `postings` are given, these are searched and the objects are not read.
+    If an `index` with the objects' postings is given, these are searched and the objects are not read.
     """
-    matches, summary = _matches_and_summary(objects, clauses, postings)
+    matches, summary = _matches_and_summary(objects, clauses, index, carried, with_positions=False)
     document = ["search_id", "skip", "depth", "docid", *carried, "child_pos"]
-    if postings is not None or not fits_broadcast(objects.sparkSession, summary["size"]):
+    if index is not None or not fits_broadcast(objects.sparkSession, summary["size"]):
         # Several tokens can meet one clause. A bit per clause counts it once without a further shuffle.
         clause_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("clause_no"))
         met = F.bit_count(F.bit_or(clause_bit)) if summary["fits_mask"] else F.count_distinct("clause_no")

@@ -1,7 +1,10 @@
 """Choices that depend on the cluster or on the size of the data: shared folders, parallelism, broadcasts."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 BROADCAST_LIMIT_SETTING = "spark.siftwell.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 _BYTES_PER_VALUE = 16
+_CHANGING_SETTINGS = threading.RLock()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -53,8 +57,8 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key)
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """The aggregate `size`: how much memory the rows would take.
+def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
+    """The aggregate `size`: how much memory the rows, or those that meet a condition, would take.
 
     Spark's own estimate goes by file sizes, and is far too low once texts or lists are exploded.
     """
@@ -64,7 +68,7 @@ def total_bytes(rows: DataFrame) -> Column:
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0)).alias("size")
+    return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0)).alias("size")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -83,9 +87,48 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows.hint("merge")
 
 
-def checkpoint_for_join(rows: DataFrame) -> DataFrame:
-    """`broadcast_if_small` for rows that are costly to compute: one pass both keeps and measures them."""
+def measured_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Keep the rows in the shared folder and count their bytes, in one pass."""
     ensure_checkpoint_dir(rows.sparkSession)
     measured = Observation()
     kept = rows.observe(measured, total_bytes(rows)).checkpoint()
-    return broadcast_if_small(kept, measured.get["size"])
+    return kept, measured.get["size"]
+
+
+def checkpoint_for_join(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for rows that are costly to compute."""
+    return broadcast_if_small(*measured_checkpoint(rows))
+
+
+def join_spreading_keys(
+    rows: DataFrame, others: DataFrame, others_size: int | None, key: list[str], spread_by: str
+) -> DataFrame:
+    """An inner join in which the `rows` of one key do not all go to one task.
+
+    The `others` are broadcast if their size is known and allows it. Otherwise the rows are salted by
+    `spread_by`, and read twice, so that the others are only copied to the salts that occur with their key.
+    """
+    spark = rows.sparkSession
+    if others_size is not None and fits_broadcast(spark, others_size):
+        return rows.join(F.broadcast(others), key)
+    tasks, salted_key = task_count(spark), [*key, "salt"]
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    copies = salted.select(salted_key).distinct().join(others.hint("merge"), key)
+    return salted.repartition(tasks, *salted_key).join(copies.hint("merge"), salted_key).drop("salt")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for what is planned within the block, and then put them back."""
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name, None) for name in values}
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,10 +1,11 @@
 """Jobs on free-form JSON uploads: their fields, the schema that these imply, loading and searching them.
 
 Copies of an upload count once. A field sorts as 'number' or as 'text', and within a tenant its first
-writer settles which.
+writer settles which. An index stores these kinds, and later loads are held to them.
 """
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,18 +13,29 @@ from pyspark.sql import functions as F
 from siftwell.functions.fields import list_key
 from siftwell.functions.text import is_filled
 from siftwell.operators.calls import tenant_of
+from siftwell.operators.documents import all_free_form
 from siftwell.operators.scaling import (
     broadcast_if_small,
     checkpoint_for_join,
     ensure_checkpoint_dir,
+    measured_checkpoint,
     new_work_folder,
 )
 from siftwell.plans.search_calls import answer_calls
-from siftwell.schema import DEFAULT_TENANT, JSON_UPLOADS, KEY, KEYWORD_NAMES, SAVED_SEARCHES, SORTED_SEARCHES
-from siftwell.sources.index import SearchIndex, latest_release
+from siftwell.schema import (
+    DEFAULT_TENANT,
+    FREE_FORM_CONTENT,
+    JSON_UPLOADS,
+    KEY,
+    KEYWORD_NAMES,
+    SAVED_SEARCHES,
+    SORTED_SEARCHES,
+)
+from siftwell.sources.index import COMPACT_EVERY, SearchIndex, latest_release
 from siftwell.sources.uploads import parse_uploads
 
 QUARANTINE = "upload_id bigint, tenant string, body string, reason string"
+FIELD_KINDS = "tenant string, field string, settled_kind string, settled_by bigint"
 
 _NUMBER_KINDS = ("long", "double")
 
@@ -81,34 +93,47 @@ def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _kind_conflicts(parsed: DataFrame) -> DataFrame:
-    """The fields in which a sound upload contradicts the settled sort kind. `parsed` is read twice."""
+def _sort_kinds(rows: DataFrame) -> DataFrame:
+    """For rows with `upload_id`, key and `fields`: each `field` that sorts, and its `found_kind`."""
     found_kind = F.when(F.col("kind").isin(*_NUMBER_KINDS), "number").otherwise("text")
-    kinds = (
-        parsed.where(F.col("flaw").isNull())
-        .select("upload_id", *KEY, F.inline("fields"))
+    return (
+        rows.select("upload_id", *KEY, F.inline("fields"))
         .where((F.col("kind") != "array") | is_filled(F.array_join("elements", "")))
         .select("upload_id", "field", *KEY, found_kind.alias("found_kind"))
     )
 
-    # Only the fields that were seen with both kinds are joined back to the uploads.
+
+def _settled(kinds: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The `FIELD_KINDS` of the fields in use, checkpointed. Those settled `earlier` stay, and the others are `is_new`.
+
+    A field is `contested` if some row gives it the other kind.
+    """
     is_number, first_number, first_text = F.col("found_kind") == "number", F.col("first_number"), F.col("first_text")
-    contested = (
-        kinds.groupBy("tenant", "field")
-        .agg(
-            F.min(F.when(is_number, F.col("upload_id"))).alias("first_number"),
-            F.min(F.when(~is_number, F.col("upload_id"))).alias("first_text"),
-        )
-        .where(first_number.isNotNull() & first_text.isNotNull())
+    fields = kinds.groupBy("tenant", "field").agg(
+        F.min(F.when(is_number, F.col("upload_id"))).alias("first_number"),
+        F.min(F.when(~is_number, F.col("upload_id"))).alias("first_text"),
+    )
+    earlier = kinds.sparkSession.read.schema(FIELD_KINDS).parquet() if earlier is None else earlier
+    first = F.least(first_number, first_text)
+    kind = F.coalesce("settled_kind", F.when(first_number == first, "number").otherwise("text"))
+    return (
+        fields.join(earlier, ["tenant", "field"], "left")
         .select(
             "tenant",
             "field",
-            F.when(first_number <= first_text, "number").otherwise("text").alias("settled_kind"),
-            F.least(first_number, first_text).alias("settled_by"),
+            kind.alias("settled_kind"),
+            F.when(F.isnull("settled_kind"), first).otherwise(F.col("settled_by")).alias("settled_by"),
+            F.isnull("settled_kind").alias("is_new"),
+            F.when(kind == "number", first_text).otherwise(first_number).isNotNull().alias("contested"),
         )
+        .checkpoint()
     )
+
+
+def _conflicts(kinds: DataFrame, settled: DataFrame) -> DataFrame:
+    """The fields in which an upload contradicts the settled kind. Only contested fields are joined back for this."""
     return (
-        kinds.join(checkpoint_for_join(contested), ["tenant", "field"])
+        kinds.join(broadcast_if_small(settled.where(F.col("contested"))), ["tenant", "field"])
         .where(F.col("found_kind") != F.col("settled_kind"))
         .select(*kinds.columns, "settled_kind", "settled_by")
         .distinct()
@@ -121,29 +146,29 @@ def field_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
 
     parsed = parse_uploads(uploads, parts=["id", "fields"]).drop("body").checkpoint()
-    return _kind_conflicts(parsed)
+    kinds = _sort_kinds(parsed.where(F.col("flaw").isNull()))
+    return _conflicts(kinds, _settled(kinds))
 
 
-def load_upload_files(
-    spark: SparkSession,
-    files_path: str,
-    index_path: str,
-    default_tenant: str = DEFAULT_TENANT,
-    with_postings: bool = False,
-) -> DataFrame:
-    """Make the uploads in some JSON-lines files the whole content of an index, and return the `status` of each.
+class _Load(NamedTuple):
+    """What some files hold. Each upload's status is 'indexed', 'superseded', 'conflict' or its flaw."""
 
-    That is 'indexed', 'superseded', 'conflict' or the upload's flaw. A bad upload goes to the
-    quarantine while the others are loaded, as does a damaged line. The index is a `SearchIndex` like any
-    other, in which the upload_id is the docid.
-    """
+    statuses: DataFrame
+    objects: DataFrame
+    rejected: DataFrame
+    new_kinds: DataFrame
+
+
+def _read_load(spark: SparkSession, files_path: str, default_tenant: str, earlier_kinds: DataFrame | None) -> _Load:
     ensure_checkpoint_dir(spark)
     reader = spark.read.schema("upload_id bigint, app string, body string, damaged_line string")
     lines = reader.json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
     readable = F.col("damaged_line").isNull() & F.col("upload_id").isNotNull()
     parsed = parse_uploads(lines.where(readable), default_tenant).checkpoint()
 
-    conflicting = _kind_conflicts(parsed).select("upload_id", F.lit("conflict").alias("conflict")).distinct()
+    kinds = _sort_kinds(parsed.where(F.col("flaw").isNull()))
+    settled = _settled(kinds, earlier_kinds)
+    conflicting = _conflicts(kinds, settled).select("upload_id", F.lit("conflict").alias("conflict")).distinct()
     checked = (
         parsed.select("upload_id", *KEY, "flaw")
         .join(conflicting, "upload_id", "left")
@@ -158,7 +183,6 @@ def load_upload_files(
     )
 
     losers = broadcast_if_small(statuses.where(F.col("status") != "indexed").select("upload_id", "status"))
-    indexed = as_searchable(parsed.join(losers, "upload_id", "left_anti"))
     # Spark only notices damage in the columns that it reads, so this reads all of them too.
     damaged = lines.where(~readable).select(
         "upload_id",
@@ -172,11 +196,125 @@ def load_upload_files(
         .select("upload_id", "tenant", "body", F.col("status").alias("reason"))
         .unionByName(damaged, allowMissingColumns=True)
     )
+    new_kinds = settled.where(F.col("is_new")).drop("is_new", "contested")
+    return _Load(statuses, as_searchable(parsed.join(losers, "upload_id", "left_anti")), rejected, new_kinds)
+
+
+def _write_part(rows: DataFrame, index_path: str, table: str) -> str:
+    folder = f"{table}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{index_path}/{folder}")
+    return folder
+
+
+def load_upload_files(
+    spark: SparkSession,
+    files_path: str,
+    index_path: str,
+    default_tenant: str = DEFAULT_TENANT,
+    with_postings: bool = False,
+) -> DataFrame:
+    """Make the uploads in some JSON-lines files the whole content of an index, and return the `status` of each.
+
+    That is 'indexed', 'superseded', 'conflict' or the upload's flaw. A bad upload goes to the
+    quarantine while the others are loaded, as does a damaged line. The index is a `SearchIndex` like any
+    other, in which the upload_id is the docid.
+    """
+    load = _read_load(spark, files_path, default_tenant, earlier_kinds=None)
+    SearchIndex(spark, index_path).write(
+        load.objects,
+        with_postings=with_postings,
+        quarantine=[_write_part(load.rejected, index_path, "quarantine")],
+        kinds=[_write_part(load.new_kinds, index_path, "kinds")],
+    )
+    return load.statuses
+
+
+def read_field_kinds(index: SearchIndex) -> DataFrame:
+    """The `FIELD_KINDS` that an index has settled. Before its first load of files, its objects settle them."""
+    if "kinds" in index.release:
+        return index.spark.read.schema(FIELD_KINDS).parquet(*(f"{index.path}/{part}" for part in index.release["kinds"]))
+    ensure_checkpoint_dir(index.spark)
+    no_content = index.spark.read.schema(FREE_FORM_CONTENT).parquet()
+    objects = all_free_form(index.objects().unionByName(no_content, allowMissingColumns=True))
+    settled = _settled(_sort_kinds(objects.withColumnRenamed("docid", "upload_id")))
+    return settled.select("tenant", "field", "settled_kind", F.lit(None).cast("bigint").alias("settled_by"))
+
+
+def add_upload_files(
+    spark: SparkSession, files_path: str, index_path: str, default_tenant: str = DEFAULT_TENANT
+) -> DataFrame:
+    """Add the uploads in some JSON-lines files to an index, under the field kinds that it has settled.
+
+    Returns the `status` of each upload: its flaw or 'conflict', with which it goes to the quarantine and removes
+    nothing; 'superseded' by a higher upload_id of this or an earlier load; 'unchanged' if the index has taken
+    this very upload before; or else 'replacing' or 'added'.
+
+    Of the index, a load reads the kinds and the shards of its own keys. It writes only what it changes, and
+    publishes objects, kinds and quarantine together, so loading the same files again changes nothing. A new
+    index gets postings.
+    """
+    index = SearchIndex(spark, index_path)
+    earlier_kinds, set_aside = read_field_kinds(index), read_quarantine(spark, index_path)
+    load = _read_load(spark, files_path, default_tenant, earlier_kinds)
+    first_upload, upload_id = load.statuses.agg(F.min("upload_id")).first()[0], F.col("upload_id")
+
+    accepted = load.statuses.where(F.col("status") == "indexed").select(*KEY, upload_id.alias("seq"))
+    acting, size = measured_checkpoint(index.not_overtaken(accepted, first_upload))
+    held = index.objects_by_key(accepted).groupBy(KEY).agg(F.max("seq").alias("held_seq"), F.lit(True).alias("held"))
+    outcome = (
+        F.when(F.col("acts"), F.when(F.col("held"), "replacing").otherwise("added"))
+        .when(F.col("held_seq") == F.col("seq"), "unchanged")
+        .otherwise("superseded")
+    )
+    outcomes = (
+        accepted.join(held, KEY, "left")
+        .join(acting.select("seq", F.lit(True).alias("acts")), "seq", "left")
+        .select(F.col("seq").alias("upload_id"), outcome.alias("outcome"))
+    )
+
+    def entries(quarantine: DataFrame) -> DataFrame:
+        return quarantine.withColumn("entry", F.md5(F.to_json(F.struct(*set_aside.columns))))
+
+    may_recur = (F.col("reason") == "damaged_line") | (upload_id >= F.lit(first_upload))
+    rejected = entries(load.rejected).join(entries(set_aside.where(may_recur)), "entry", "left_anti").drop("entry")
+    notes = {}
+    for table, earlier, new in [("kinds", earlier_kinds, load.new_kinds), ("quarantine", set_aside, rejected.checkpoint())]:
+        parts = index.release.get(table)
+        if parts is None or len(parts) >= COMPACT_EVERY:
+            notes[table] = [_write_part(earlier.unionByName(new), index.path, table)]
+        elif not new.isEmpty():
+            notes[table] = [*parts, _write_part(new, index.path, table)]
+
+    written = load.objects.join(broadcast_if_small(acting, size), "seq", "left_semi")
+    if index.release["number"] == 0:
+        index.write(written, with_postings=True, **notes)
+    elif size:
+        index.apply(written.withColumn("op", F.lit("index")), **notes)
+    elif notes:
+        index.publish(**notes)
+    return load.statuses.join(outcomes, "upload_id", "left").select(
+        upload_id, *KEY, F.coalesce("outcome", "status").alias("status")
+    )
+
+
+def append_json_files(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, second_load_from: str = "2026-01-08"
+) -> DataFrame:
+    """Export the recorded uploads as two sets of files by their arrival, and add each with `add_upload_files`.
+
+    Returns every upload's `load_no`, key and `status`, and as `in_index` whether the index holds it in the end.
+    """
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+    files_path, index_path = new_work_folder(spark, "uploads"), index_path or new_work_folder(spark, "index")
+
+    is_early, loads = F.col("arrived_at") < F.lit(second_load_from).cast("timestamp_ntz"), []
+    for number, belongs in enumerate([is_early, ~is_early], 1):
+        uploads.where(belongs).write.json(f"{files_path}/{number}")
+        statuses = add_upload_files(spark, f"{files_path}/{number}", index_path)
+        loads.append(statuses.select("upload_id", F.lit(number).alias("load_no"), *KEY, "status"))
 
-    quarantine = f"quarantine/{uuid.uuid4().hex}"
-    rejected.write.parquet(f"{index_path}/{quarantine}")
-    SearchIndex(spark, index_path).write(indexed, with_postings=with_postings, quarantine=[quarantine])
-    return statuses
+    held = SearchIndex(spark, index_path).objects().select(F.col("seq").alias("upload_id"), F.lit(True).alias("in_index"))
+    return loads[0].union(loads[1]).join(held, "upload_id", "left").fillna({"in_index": False})
 
 
 def ingest_json_files(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
@@ -202,7 +340,7 @@ def ingest_and_search_uploads(spark: SparkSession, data_dir: str, index_path: st
     load_upload_files(spark, files_path, index_path, with_postings=True)
 
     index = SearchIndex(spark, index_path)
-    answers = answer_calls(calls, index.objects(), index.postings(), index.points())
+    answers = answer_calls(calls, index.objects(), index)
     return answers.withColumn("next_key", F.try_element_at("docids", F.lit(-1))).drop("docids")
 
 

@@ -41,6 +41,15 @@ from siftwell.sources.index import SearchIndex
 log = logging.getLogger(__name__)
 
 
+def describe_index(index: SearchIndex) -> DataFrame:
+    """For each tenant of an index with postings: its `objects`, `children`, distinct `terms`, `postings` and `points`."""
+    sizes = index.objects().groupBy("tenant").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
+    dictionary = index.postings().dropna(subset=["term"]).groupBy("tenant", "field", "term").count()
+    terms = dictionary.groupBy("tenant").agg(F.count("*").alias("terms"), F.sum("count").alias("postings"))
+    points = index.points().groupBy("tenant").agg(F.count("*").alias("points"))
+    return sizes.join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
+
+
 def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Index every live app anew from the store, with postings and points, and describe what was written.
 
@@ -55,13 +64,7 @@ def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = N
     rebuilt = store.join(live, "tenant", "left_semi")
     others = index.objects().join(live, "tenant", "left_anti")
     index.write(others.unionByName(rebuilt, allowMissingColumns=True), changed=live_apps, with_postings=True)
-
-    sizes = index.objects().groupBy("tenant").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
-    dictionary = index.postings().groupBy("tenant", "field", "term").count()
-    terms = dictionary.groupBy("tenant").agg(F.count("*").alias("terms"), F.sum("count").alias("postings"))
-    points = index.points().groupBy("tenant").agg(F.count("*").alias("points"))
-    described = live_apps.join(sizes, "tenant", "left").join(terms, "tenant", "left").join(points, "tenant", "left")
-    return described.fillna(0)
+    return live_apps.join(describe_index(index), "tenant", "left").fillna(0)
 
 
 def rebuild_tenant(index: SearchIndex, store: DataFrame, app: str) -> int:

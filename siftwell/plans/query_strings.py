@@ -20,12 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from siftwell.functions.expressions import Expression, UnsupportedExpression
-from siftwell.functions.text import is_filled, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests, words
+from siftwell.functions.text import is_filled, prefix_or_wildcard, trimmed, words
 from siftwell.operators.calls import with_scope_and_page
 from siftwell.operators.conditions import GROUPS, objects_meeting
 from siftwell.operators.matching import PAGE_COLUMNS, SEARCH_COLUMNS, rank_hits
 from siftwell.operators.scaling import ensure_checkpoint_dir, spread
 from siftwell.schema import INDEXED_OBJECTS, KEYWORD_NAMES, SAVED_SEARCHES
+from siftwell.sources.index import SearchIndex
 
 # The reader travels with each task, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -172,7 +173,7 @@ def read_query(query: str | None) -> dict:
     """A row of `QUERY_SCHEMA`.
 
     A text with broken syntax has a `problem` and matches everything. One with a regular expression
-    that cannot be supported has a `problem` too, but matches nothing.
+    that has no meaning, such as `a{2,1}`, has a `problem` too, but matches nothing.
     """
     try:
         return _read("*:*" if query == "*" else query or "")
@@ -216,8 +217,11 @@ def read_queries(searches: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def leaf_clauses(queries: DataFrame) -> DataFrame:
-    """The clauses of every leaf, with its `node`, its `distance` and, if it has several words, its `phrase`."""
+def leaf_clauses(queries: DataFrame, index: SearchIndex | None = None) -> DataFrame:
+    """The clauses of every leaf, with its `node`, its `distance` and, if it has several words, its `phrase`.
+
+    Texts are split by the word rule of the `index`, if there is one.
+    """
     kind, text, in_text = F.col("kind"), F.col("text"), F.col("in_text")
 
     # Every document has an id or a parent's id. A leaf without a field searches both classes of fields.
@@ -230,13 +234,11 @@ def leaf_clauses(queries: DataFrame) -> DataFrame:
     )
 
     has_terms = kind.isin("words", "phrase")
-    terms = F.when(in_text, words(text)).otherwise(F.array(text))
+    terms = F.when(in_text, (index.words if index else words)(text)).otherwise(F.array(text))
     each_term = leaves.withColumn("equals", F.explode_outer(F.when(has_terms, F.array_distinct(terms))))
 
     typed, low, high = (F.when(in_text, F.lower(name)).otherwise(F.col(name)) for name in ("text", "low", "high"))
-    plain_start = F.when(~typed.contains("|"), F.regexp_extract(typed, r"\A(?:[\p{L}\p{N}](?![*+?{]))*+", 0))
-    more_than_prefix = (kind == "wildcard") & ~typed.rlike(r"\A[^*?\\]*\*+\z")
-    as_regex, as_expression = wildcard_tests(typed)
+    lowest = F.when(F.col("with_low"), low).otherwise(F.concat(low, F.lit("\0")))
     return each_term.where(~has_terms | F.col("equals").isNotNull()).select(
         *SEARCH_COLUMNS,
         "node",
@@ -245,22 +247,20 @@ def leaf_clauses(queries: DataFrame) -> DataFrame:
         "field",
         "field_class",
         "equals",
-        F.when(kind == "wildcard", wildcard_prefix(typed)).when(kind == "regex", plain_start).alias("prefix"),
-        F.when(more_than_prefix, wildcard_infix(typed)).alias("infix"),
-        F.when(more_than_prefix, as_regex).alias("regex"),
-        F.when(kind == "regex", typed).when(more_than_prefix, as_expression).alias("expression"),
+        *prefix_or_wildcard(F.when(kind == "wildcard", typed)),
+        F.when(kind == "regex", typed).alias("expression"),
         F.when(kind == "fuzzy", typed).alias("resembles"),
         F.when(kind == "fuzzy", F.col("distance")).alias("edits"),
-        F.when(F.col("with_low"), low).otherwise(F.concat(low, F.lit("\0"))).alias("at_least"),
+        F.coalesce(lowest, F.when(kind == "range", "")).alias("at_least"),
         F.when(F.col("with_high"), F.concat(high, F.lit("\0"))).otherwise(high).alias("below"),
     )
 
 
-def query_documents(objects: DataFrame, searches: DataFrame, postings: DataFrame | None = None) -> DataFrame:
+def query_documents(objects: DataFrame, searches: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """Like `matching_documents`, for searches whose `query_text` is a query string."""
     queries = read_queries(searches)
     conditions = queries.select("search_id", "skip", "depth", "groups")
-    hits = objects_meeting(objects, leaf_clauses(queries), conditions, postings)
+    hits = objects_meeting(objects, leaf_clauses(queries, index), conditions, index)
     return hits.withColumn("child_pos", F.explode("documents")).drop("documents")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from siftwell import sql
 from siftwell.functions.fields import SORT_FIELDS, child_count, newest_first, sort_value
-from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests
+from siftwell.functions.segmentation import unicode_words
+from siftwell.functions.text import is_filled, is_plain, prefix_or_wildcard, trimmed
 from siftwell.operators.calls import tenant_of, with_scope_and_page
 from siftwell.operators.matching import (
     PAGE_COLUMNS,
@@ -22,8 +23,7 @@ from siftwell.operators.matching import (
     rank_hits,
     term_clauses,
 )
-from siftwell.operators.scaling import checkpoint_for_join, spread
-from siftwell.plans.index_contents import unicode_words
+from siftwell.operators.scaling import fits_broadcast, join_spreading_keys, measured_checkpoint, spread
 from siftwell.schema import (
     ID_LOOKUPS,
     INDEXED_OBJECTS,
@@ -237,18 +237,9 @@ def find_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wildcard_clauses(searches: DataFrame) -> DataFrame:
-    """The text of each search as a pattern. Its plain parts rule out most tokens before the regex runs."""
+    """The text of each search as a pattern, exactly as given. A blank one finds nothing."""
     pattern = F.col("query_text")
-    is_prefix, is_infix = pattern.rlike(r"\A[^*?\\]*+\*++\z"), pattern.rlike(r"\A\*++[^*?\\]++\*++\z")
-    as_regex, as_expression = wildcard_tests(pattern)
-    return searches.where(is_filled(pattern)).select(
-        *SEARCH_COLUMNS,
-        "field",
-        wildcard_prefix(pattern).alias("prefix"),
-        F.when(~is_prefix, wildcard_infix(pattern)).alias("infix"),
-        F.when(~is_prefix & ~is_infix, as_regex).alias("regex"),
-        F.when(~is_prefix & ~is_infix, as_expression).alias("expression"),
-    )
+    return searches.where(is_filled(pattern)).select(*SEARCH_COLUMNS, "field", *prefix_or_wildcard(pattern))
 
 
 def find_by_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,6 +294,7 @@ def search_multiscript_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A hit has its `docid` in place of an id. A phrase is looked up by its first two tokens, which is far
     more selective than one ideograph, and is then checked in place, so no positions are shuffled.
+    Calls that are too many to broadcast meet only the keys of the texts, and then go to their candidates.
     """
     texts = spark.read.schema(MULTISCRIPT_TEXTS).parquet(f"{data_dir}/multiscript_texts.parquet")
     calls = spark.read.schema(MULTISCRIPT_SEARCHES).parquet(f"{data_dir}/multiscript_searches.parquet")
@@ -317,15 +309,22 @@ def search_multiscript_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("key", F.explode(F.when(is_phrase, F.slice(pairs, 1, 1)).otherwise(F.array_distinct("tokens"))))
         .select("search_id", "tenant", "skip", "depth", "key", F.when(is_phrase, spaced).alias("phrase"))
     )
+    lookups, size = measured_checkpoint(lookups)
     # Exploding a list of one computes a column once. Spark would copy a plain one into later filters.
-    matches = (
+    split = (
         spread(texts, "docid")
         .withColumn("tokens", F.explode(F.array(unicode_words("text"))))
-        .withColumn("spaced", spaced)
-        .withColumn("keys", F.array_union("tokens", pairs))
-        .withColumn("key", F.explode_outer("keys"))
-        .join(checkpoint_for_join(lookups), ["tenant", "key"])
-        .where(F.col("phrase").isNull() | F.col("spaced").contains(F.col("phrase")))
+        .select("tenant", "docid", "timestamp", spaced.alias("spaced"), F.array_union("tokens", pairs).alias("keys"))
+    )
+    if fits_broadcast(spark, size):
+        candidates = split.withColumn("key", F.explode_outer("keys")).join(F.broadcast(lookups), ["tenant", "key"])
+    else:
+        split = split.checkpoint()
+        keys = split.select("tenant", "docid", F.explode("keys").alias("key"))
+        met = join_spreading_keys(keys, lookups, size, ["tenant", "key"], spread_by="docid")
+        candidates = met.join(split.hint("merge"), "docid")
+    matches = (
+        candidates.where(F.col("phrase").isNull() | F.col("spaced").contains(F.col("phrase")))
         .select("search_id", "skip", "depth", "docid", "timestamp")
         .distinct()
     )

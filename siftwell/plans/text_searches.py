@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from siftwell import sql
 from siftwell.functions.fields import child_count, has_any
-from siftwell.functions.text import MAX_EDITS, edit_distance, may_be_close, phrase_slop, wildcard_regex, words
+from siftwell.functions.spelling import MAX_EDITS, edit_distance, may_be_close
+from siftwell.functions.text import phrase_slop, wildcard_regex, words
 from siftwell.operators.documents import documents, field_values, tokens, value_tokens
 from siftwell.operators.ranking import leading_rows
 from siftwell.operators.scaling import spread, task_count

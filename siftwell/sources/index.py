@@ -1,8 +1,9 @@
 """The written search index: plain Parquet, one folder per tenant, switched by a small release file.
 
-    objects/version=V/tenant=T    the objects, each with its children
+    objects/version=V/tenant=T    the objects, each with its children, in the shards of `sources.layout`
     postings/version=V/tenant=T   optional, as is points/: what a search needs, ready made
     changes/version=V             replacements and removals, which readers lay over the objects
+    changed_postings/version=V    the postings of those replacements, and likewise changed_points/
     _releases/N.json              which of these folders are current
 
 Nothing is overwritten or deleted. A job writes a new version and then publishes the next release, so
@@ -13,25 +14,24 @@ An index that has been given a free-form object has the `FREE_FORM_COLUMNS` from
 
 import json
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwell.operators.documents import all_free_form, field_values, postings, value_tokens, with_coordinates
+from siftwell.functions.segmentation import WORD_RULES, WordRule
+from siftwell.operators.documents import all_free_form, points_of, postings_of
 from siftwell.operators.ranking import with_new_docids
-from siftwell.operators.scaling import broadcast_if_small, task_count, total_bytes
-from siftwell.schema import (
-    ALL_FIELDS,
-    FREE_FORM_COLUMNS,
-    FREE_FORM_CONTENT,
-    INDEXED_OBJECTS,
-    KEY,
-    KEYWORD_FIELDS,
-    OBJECT_COLUMNS,
-    TEXT_FIELDS,
+from siftwell.operators.scaling import (
+    broadcast_if_small,
+    fits_broadcast,
+    measured_checkpoint,
+    session_settings,
+    task_count,
+    total_bytes,
 )
+from siftwell.schema import FREE_FORM_COLUMNS, FREE_FORM_CONTENT, INDEXED_OBJECTS, KEY, OBJECT_COLUMNS
+from siftwell.sources import layout
 
 # `seq` is that of the change that wrote the object, if one did.
 COLUMNS = ["docid", "tenant", *OBJECT_COLUMNS, "seq"]
@@ -51,7 +51,7 @@ _SCHEMAS = {
         "tenant string, docid bigint, id string, type string, timestamp bigint, child_pos int, field string, "
         "term string, frequency int, positions array<int>, `leading` boolean"
     ),
-    "points": "tenant string, id string, type string, parentid string, lat double, lng double",
+    "points": "tenant string, docid bigint, id string, type string, parentid string, lat double, lng double, cell long",
 }
 
 
@@ -88,30 +88,14 @@ def publish_release(spark: SparkSession, root: str, previous: dict, **changed) -
     return release
 
 
-def _postings_of(objects: DataFrame) -> DataFrame:
-    """Postings of all fields. They carry what filters and orders a hit, so a search need not read the objects."""
-    keep = ["tenant", "docid", "id", "type", "timestamp", "child_pos", "field"]
-    is_leading = F.col("positions")[0] == 0
-    if "fields" in objects.columns:
-        return postings(field_values(objects, ALL_FIELDS), value_tokens(), keep).withColumn("leading", is_leading)
-    of_lists = postings(field_values(objects, [*TEXT_FIELDS, "tags"]), value_tokens(), keep)
-    of_single_tokens = field_values(objects, [field for field in KEYWORD_FIELDS if field != "tags"]).select(
-        *keep, F.col("value").alias("term"), F.lit(1).alias("frequency"), F.array(F.lit(0)).alias("positions")
-    )
-    return of_lists.unionByName(of_single_tokens).withColumn("leading", is_leading)
-
-
-def _points_of(objects: DataFrame) -> DataFrame:
-    return with_coordinates(objects).where(F.col("status") == "point").select(*KEY, "type", "parentid", "lat", "lng")
-
-
 class SearchIndex:
     """The index in one folder. Only one writer may work on it at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, start: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, start: str | None = None, word_rule: str | None = None):
         """Open the index. A new one begins with the objects of the Parquet table `start`, or else empty.
 
-        That table is read in place until the first `write`, and is never changed.
+        That table is read in place until the first `write`, and is never changed. A new index may be
+        given one of the `WORD_RULES`. It keeps that rule, and its texts and all queries are split by it.
         """
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -127,8 +111,20 @@ class SearchIndex:
             "free_form": False,
             # The highest seq in the tenant folders.
             "top_seq": None,
+            "word_rule": word_rule or "simple",
+            # The layout: the shards of each divided tenant, and the objects and buckets of the last full write.
+            "shards": {},
+            "size": 0,
+            "buckets": None,
+            # Those versions of the changes that have postings and points.
+            "changed_postings": [],
         }
-        self.release = unwritten | latest_release(spark, self.path)
+        published = latest_release(spark, self.path)
+        if published.get("base") and "shards" not in published:
+            raise ValueError(f"The index in {path} has the layout of siftwell 0.2. Export it there and restore it.")
+        self.release = unwritten | published
+        if word_rule not in (None, self.release["word_rule"]) or self.release["word_rule"] not in WORD_RULES:
+            raise ValueError(f"An index keeps its first word rule, which is one of {list(WORD_RULES)}.")
         if start and self.release["number"] == 0:
             self.release = publish_release(spark, self.path, self.release)
 
@@ -137,17 +133,58 @@ class SearchIndex:
         """Whether the objects lie in tenant folders of this index."""
         return self.release["base"] is not None
 
+    @property
+    def has_postings(self) -> bool:
+        """Whether the index keeps postings and points."""
+        return self.release["with_postings"]
+
+    @property
+    def is_free_form(self) -> bool:
+        """Whether its objects list their `fields`."""
+        return self.release["free_form"]
+
+    @property
+    def words(self) -> WordRule:
+        """How it splits a text."""
+        return WORD_RULES[self.release["word_rule"]]
+
     def objects(self) -> DataFrame:
         """The current objects: `docid`, `tenant`, the object columns and `seq`."""
-        return self._with_changes(self._as_objects(self._folded_objects()), lambda objects: objects)
+        return self._with_changes("objects", self._as_objects(self._folded_objects()))
 
-    def postings(self) -> DataFrame | None:
-        """The current postings of all fields, or None if the index keeps none."""
-        return self._with_changes(self._current("postings"), _postings_of) if self.release["with_postings"] else None
+    def objects_by_key(self, keys: DataFrame) -> DataFrame:
+        """The current objects with the `tenant` and `id` of some row. The objects of a written index are not shuffled.
 
-    def points(self) -> DataFrame | None:
-        """The current geo points, or None if the index keeps no postings and points."""
-        return self._with_changes(self._current("points"), _points_of) if self.release["with_postings"] else None
+        Keys that can be broadcast read only their own shards. More are shuffled to the buckets of the objects,
+        which an index with postings has.
+        """
+        keys, size = measured_checkpoint(keys.select(KEY).dropna().distinct())
+        sought, shards, buckets = broadcast_if_small(keys, size), self.release["shards"], self.release["buckets"]
+        if buckets and not fits_broadcast(self.spark, size):
+            columns = self._read_versions("objects", []).withColumn("folder", F.lit(0).cast("bigint"))
+            # Without this setting, Spark only uses buckets that were made from all columns of a join.
+            with (
+                session_settings(self.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}),
+                layout.bucketed_objects(columns, buckets, f"{self.path}/objects") as stored,
+            ):
+                current = self._only_current(stored.fillna({"tenant": ""}), "objects", keys)
+                placed = layout.with_folders(keys, shards).hint("shuffle_hash")
+                found = self._as_objects(current.join(placed, ["folder", *KEY], "left_semi")).checkpoint()
+        else:
+            stored = self._current("objects", keys) if self.is_written else self._folded_objects()
+            found = self._as_objects(stored.join(sought, KEY, "left_semi"))
+        return self._with_changes("objects", found, sought)
+
+    def postings(self, asked: DataFrame | None = None) -> DataFrame | None:
+        """The current postings of all fields, or None if the index keeps none.
+
+        Given the `tenant`, `field` and `term` that are `asked`, it leaves out most others. A null term is any term.
+        """
+        return self._with_changes("postings", self._current("postings", asked)) if self.has_postings else None
+
+    def points(self, asked: DataFrame | None = None) -> DataFrame | None:
+        """The current geo points, like `postings`. They are `asked` for by `tenant` and `cell`."""
+        return self._with_changes("points", self._current("points", asked)) if self.has_postings else None
 
     def changes(self) -> DataFrame:
         """The changes so far. Those that were folded into the objects have at least their key and `seq`."""
@@ -185,36 +222,46 @@ class SearchIndex:
                 objects = objects.where(F.col("tenant").isin(names))
                 current = {"tenants": self.release["tenants"] | dict.fromkeys(names, version)}
 
-        # Ranges of keys give a task few tenants to write, and share a large tenant among many tasks. Each
-        # task numbers its sorted rows in its own lane, so one that runs again hands out the same docids.
+        shards, buckets = layout.shard_counts(objects, 0 if "base" in current else self.release["size"]), None
+        if "base" not in current:
+            shards |= {tenant: count for tenant, count in self.release["shards"].items() if tenant not in names}
+            buckets = self.release["buckets"]
+        elif with_postings:
+            buckets = min(task_count(self.spark), layout.MAX_BUCKETS)
+
+        # Each task numbers its sorted rows in its own lane, so one that runs again hands out the same docids.
         tasks, top_docid = task_count(self.spark), self.top_docid()
         columns = [
             F.col(field.name) if field.name in objects.columns else F.lit(None).cast(field.dataType).alias(field.name)
             for field in StructType.fromDDL(_SCHEMAS["objects"])
             if free_form or field.name in COLUMNS
         ]
-        in_order = objects.select(columns).repartitionByRange(tasks, *KEY).sortWithinPartitions(KEY)
+        in_order = layout.in_folders(objects.select(columns), shards)
         row_in_task = F.monotonically_increasing_id() % 2**33
         new_docid = top_docid + 1 + row_in_task * tasks + F.spark_partition_id()
         numbered = in_order.withColumn("docid", F.coalesce("docid", new_docid))
-        numbered.write.partitionBy("tenant").parquet(f"{self.path}/objects/version={version}")
+        layout.write_objects(numbered, buckets, f"{self.path}/objects/version={version}")
 
         written = self._read_versions("objects", [version])
         if with_postings:
-            self._write_postings_and_points(all_free_form(written) if free_form else written.select(COLUMNS), version)
-        top_docid, top_seq = written.agg(
-            F.greatest(F.max("docid"), F.lit(top_docid)), F.greatest(F.max("seq"), F.lit(self.release["top_seq"]))
-        ).first()
+            self._write_postings_and_points(written, free_form, shards, version)
+        top_seq = F.greatest(F.max("seq"), F.lit(self.release["top_seq"]))
+        size, top_docid, top_seq = written.agg(F.count("*"), F.greatest(F.max("docid"), F.lit(top_docid)), top_seq).first()
         current |= {"with_postings": with_postings, "free_form": free_form, "top_docid": top_docid, "top_seq": top_seq}
-        self.release = publish_release(self.spark, self.path, self.release, **current, **notes)
+        current |= {"size": size, "buckets": buckets, "changed_postings": []} if "base" in current else {}
+        self.publish(**current, shards=shards, **notes)
 
-    def apply(self, changes: DataFrame) -> None:
+    def publish(self, **entries) -> None:
+        """Publish the next release, with some entries changed. Jobs keep their own notes there too."""
+        self.release = publish_release(self.spark, self.path, self.release, **entries)
+
+    def apply(self, changes: DataFrame, **notes) -> None:
         """Publish a batch of changes, given as for `add_changes` but without docids.
 
         On a written index this writes only the changed objects and the keys of the removed ones. An index
         that is not written yet is then laid out in tenant folders, once.
         """
-        self.add_changes(with_new_docids(changes, self.top_docid(), KEY))
+        self.add_changes(with_new_docids(changes, self.top_docid(), KEY), **notes)
         if not self.is_written:
             self.write(self.objects())
         elif len(self.release["changes"]) >= COMPACT_EVERY:
@@ -229,18 +276,19 @@ class SearchIndex:
         version = self._next_version()
         folder = f"{self.path}/changes/version={version}"
         given = [name for name in COLUMNS if name in changes.columns]
-        free_form = FREE_FORM_COLUMNS if "fields" in changes.columns else []
-        changes.select(*given, *free_form, "op", F.lit(version).alias("logged_in")).write.parquet(folder)
+        free_form_columns = FREE_FORM_COLUMNS if "fields" in changes.columns else []
+        changes.select(*given, *free_form_columns, "op", F.lit(version).alias("logged_in")).write.parquet(folder)
         written = self.spark.read.schema(_SCHEMAS["changes"]).parquet(folder)
         highest, key_bytes = written.agg(F.max("docid"), total_bytes(written.select(KEY))).first()
-        self.release = publish_release(
-            self.spark,
-            self.path,
-            self.release,
+        free_form = self.is_free_form or bool(free_form_columns)
+        if self.has_postings:
+            self._write_postings_and_points(written.where(F.col("op") == "index"), free_form, {}, version, "changed_")
+        self.publish(
             changes=[*self.release["changes"], version],
+            changed_postings=[*self.release["changed_postings"], version] if self.has_postings else [],
             changed_bytes=self.release["changed_bytes"] + key_bytes,
             top_docid=max(self.top_docid(), highest or 0),
-            free_form=self.release["free_form"] or bool(free_form),
+            free_form=free_form,
             **notes,
         )
 
@@ -268,42 +316,41 @@ class SearchIndex:
             return
         pending = self.pending_changes()
         merged = self.changes().groupBy(KEY).agg(F.max("seq").alias("seq")).dropna(subset=["seq"])
-        if pending.count() >= least_share * self._folded_objects().count():
-            self._fold(pending)
-        else:
+        stay_pending = pending.count() < least_share * self._folded_objects().count()
+        if stay_pending:
             merged = pending.unionByName(merged, allowMissingColumns=True)
-        version = self._next_version()
+        else:
+            self._fold(pending)
+        version, tables = self._next_version(), ("postings", "points") if stay_pending and self.has_postings else ()
         merged.sortWithinPartitions("seq").write.parquet(f"{self.path}/changes/version={version}")
-        self.release = publish_release(self.spark, self.path, self.release, changes=[version])
+        for table in tables:
+            layout.write_shards(self._of_changes(table), table, {}, f"{self.path}/changed_{table}/version={version}")
+        self.publish(changes=[version], changed_postings=[version] if tables else [])
 
     def pending_changes(self) -> DataFrame:
         """Each object's newest change, if that was logged after its tenant's folder was written."""
-        by_version = {}
-        for tenant, version in self.release["tenants"].items():
-            by_version.setdefault(version, []).append(tenant)
-        own_versions = (F.when(F.col("tenant").isin(names), version) for version, names in by_version.items())
-        logged = self.changes().where(F.col("logged_in") > F.coalesce(*own_versions, F.lit(self.release["base"] or "")))
+        folded_in = layout.by_tenant(self.release["tenants"], self.release["base"] or "")
+        logged = self.changes().where(F.col("logged_in") > folded_in)
         recency = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("logged_in")))
         return logged.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
     def _fold(self, pending: DataFrame) -> None:
-        """Rewrite the tenants that have pending changes.
-
-        Their other objects, postings and points already lie by tenant, and are copied without being
-        shuffled or split into words again.
-        """
+        """Rewrite the tenants that have pending changes, in as many shards as they now need. No text is split again."""
         names = self._few_tenants(pending) if self.is_written else None
         if names is None:
             self.write(self.objects())
             return
-        version = self._next_version()
-        tables = {"objects": self.objects(), "postings": self.postings(), "points": self.points()}
-        for (table, rows), order in zip(tables.items(), (["id"], ["field", "term"], ["lat"])):
+        version, is_own = self._next_version(), F.col("tenant").isin(names)
+        objects = self.objects().where(is_own)
+        shards = {tenant: count for tenant, count in self.release["shards"].items() if tenant not in names}
+        shards |= layout.shard_counts(objects, self.release["size"])
+
+        in_order = layout.in_folders(objects, shards)
+        layout.write_objects(in_order, self.release["buckets"], f"{self.path}/objects/version={version}")
+        for table, rows in {"postings": self.postings(), "points": self.points()}.items():
             if rows is not None:
-                own = rows.where(F.col("tenant").isin(names)).sortWithinPartitions("tenant", *order)
-                own.write.partitionBy("tenant").parquet(f"{self.path}/{table}/version={version}")
-        tenants = self.release["tenants"] | dict.fromkeys(names, version)
-        self.release = publish_release(self.spark, self.path, self.release, tenants=tenants, changed_bytes=0)
+                layout.write_shards(rows.where(is_own), table, shards, f"{self.path}/{table}/version={version}")
+        self.publish(tenants=self.release["tenants"] | dict.fromkeys(names, version), shards=shards, changed_bytes=0)
 
     def _few_tenants(self, rows: DataFrame) -> list[str] | None:
         """The rows' tenants, or None if the release could not name them all."""
@@ -314,31 +361,39 @@ class SearchIndex:
         """Versions sort in the order of their releases. The random part keeps a rerun clear of a failed attempt."""
         return f"{self.release['number'] + 1:012d}-{uuid.uuid4().hex[:12]}"
 
-    def _write_postings_and_points(self, written: DataFrame, version: str) -> None:
-        """The objects already lie by tenant, so what derives from them is written without a shuffle."""
-        points = _points_of(written).sortWithinPartitions("tenant", "lat")
-        points.write.partitionBy("tenant").parquet(f"{self.path}/points/version={version}")
+    def _write_postings_and_points(
+        self, written: DataFrame, free_form: bool, shards: dict, version: str, prefix: str = ""
+    ) -> None:
+        objects = all_free_form(written) if free_form else written.select(COLUMNS)
+        points = points_of(objects, layout.CELL_KM)
+        layout.write_shards(points, "points", shards, f"{self.path}/{prefix}points/version={version}")
 
         # Spark would pack the largest files of a small index into one task.
         cores = self.spark.sparkContext.defaultParallelism
-        if written.rdd.getNumPartitions() <= 2 * cores:
-            written = written.repartitionByRange(cores, *KEY)
-        in_order = _postings_of(written).sortWithinPartitions("tenant", "field", "term")
-        in_order.write.partitionBy("tenant").parquet(f"{self.path}/postings/version={version}")
-
-    def _read_versions(self, table: str, versions: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{_SCHEMAS[table]}, version string").option("basePath", f"{self.path}/{table}")
-        rows = reader.parquet(*(f"{self.path}/{table}/version={version}" for version in versions))
+        if written.select("docid").rdd.getNumPartitions() <= 2 * cores:
+            objects = objects.repartition(cores, "docid")
+        postings = postings_of(objects, self.words)
+        layout.write_shards(postings, "postings", shards, f"{self.path}/{prefix}postings/version={version}")
+
+    def _read_versions(self, table: str, versions: list[str], prefix: str = "") -> DataFrame:
+        folder = f"{self.path}/{prefix}{table}"
+        reader = self.spark.read.schema(f"{_SCHEMAS[table]}, slot int, version string, shard int")
+        reader = reader.option("basePath", folder) if versions else reader
         # Spark reads the folder of the empty tenant name back as null.
-        return rows.fillna({"tenant": ""})
+        return reader.parquet(*(f"{folder}/version={version}" for version in versions)).fillna({"tenant": ""})
+
+    def _current(self, table: str, asked: DataFrame | None = None) -> DataFrame:
+        versions = sorted({self.release["base"], *self.release["tenants"].values()})
+        return self._only_current(self._read_versions(table, versions), table, asked)
 
-    def _current(self, table: str) -> DataFrame:
-        """One scan of all versions in use, in which the replaced tenant folders are pruned."""
+    def _only_current(self, scan: DataFrame, table: str, asked: DataFrame | None) -> DataFrame:
+        """Prune from a scan of several versions the replaced tenant folders, and the shards that are not asked for."""
         base, own = self.release["base"], self.release["tenants"]
         folder = F.concat_ws("/", "version", "tenant")
         in_own_version = folder.isin([f"{version}/{tenant}" for tenant, version in own.items()])
         in_base = (F.col("version") == base) & ~F.col("tenant").isin(list(own))
-        return self._read_versions(table, sorted({base, *own.values()})).where(in_own_version | in_base).drop("version")
+        is_asked = F.lit(True) if asked is None else layout.may_answer(asked, table, self.release["shards"])
+        return scan.where((in_own_version | in_base) & is_asked).drop("version", "shard", "slot")
 
     def _folded_objects(self) -> DataFrame:
         if self.is_written:
@@ -352,11 +407,20 @@ class SearchIndex:
             return all_free_form(rows.select(*COLUMNS, *FREE_FORM_COLUMNS))
         return rows.select(COLUMNS)
 
-    def _with_changes(self, folded: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows of objects with pending changes by what `derive` makes of their newest version."""
+    def _of_changes(self, table: str) -> DataFrame:
+        """The rows that the pending changes add to a table."""
+        written = self.pending_changes().where(F.col("op") == "index")
+        if table == "objects":
+            return self._as_objects(written)
+        logged = self._read_versions(table, self.release["changed_postings"], "changed_").drop("version", "shard", "slot")
+        docids = broadcast_if_small(written.select("docid"), self.release["changed_bytes"])
+        return logged.join(docids, "docid", "left_semi")
+
+    def _with_changes(self, table: str, folded: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of objects with pending changes by those of their newest version."""
         if not self.release["changed_bytes"]:
             return folded
-        pending = self.pending_changes()
-        written = self._as_objects(pending.where(F.col("op") == "index"))
-        keys = broadcast_if_small(pending.select(KEY), self.release["changed_bytes"])
-        return derive(written).unionByName(folded.join(keys, KEY, "left_anti"))
+        added = self._of_changes(table)
+        added = added if only_keys is None else added.join(only_keys, KEY, "left_semi")
+        changed = broadcast_if_small(self.pending_changes().select(KEY), self.release["changed_bytes"])
+        return added.unionByName(folded.join(changed, KEY, "left_anti")).select(folded.columns)

@@ -39,7 +39,7 @@ INVALID = [
     "/a)/",
     "/[a/",
 ]
-UNSUPPORTED_REGEXES = ["/(?i)a/", "/a{2,1}/", "/[]a]/", "velora /((a{0,99}){0,99}){0,99}/"]
+UNSUPPORTED_REGEXES = ["/(?i)a/", "/a{2,1}/", "/[]a]/"]
 
 
 def phrase(words, slop, fields=(b.TEXT,)):
@@ -138,6 +138,13 @@ def test_hostile_patterns_and_deep_queries_finish_beside_a_normal_search(spark,
         "(" * 1200 + "Ann" + ")" * 1200: "ann",
         "+(" * 1200 + "Ann" + " -x)" * 1200: "ann",
         "name:Ann": "ann",
+        "Ann OR name:/(a{1,101}){1,100}/": "ann run",
+        "name:/(a{1,99}){1,100}/": "",
+        "name:/((a{0,99}){0,99}){0,99}/": "run",
+        "name:/(.*a){2000}/": "run",
+        "name:/" + "(" * 60 + "a" + "*b?)" * 60 + "/": "pairs run",
+        "name:ba" + "ab" * 4998 + "a~2": "pairs",
+        "name:b" + "a" * 9998 + "b~1": "",
     }
     objects = [{"docid": n, "tenant": "lumovek", "id": key, "name": names[key]} for n, key in enumerate(names)]
     found = find_by_query_string(spark, make_tables(indexed_objects=objects, saved_searches=as_calls(queries)).path)
@@ -159,7 +166,10 @@ def test_expressions_match_like_a_backtracking_matcher():
 
     tokens = ["".join(letters) for size in range(5) for letters in itertools.product("ab.", repeat=size)]
     for ours, usual in (expression(2) for _ in range(300)):
-        assert list(filter(Expression(ours).matches, tokens)) == list(filter(regex.compile(usual).fullmatch, tokens))
+        matching = list(filter(regex.compile(usual).fullmatch, tokens))
+        assert list(filter(Expression(ours).matches, tokens)) == matching
+        outlines = list(map(b.wildcard, Expression(ours).outlines))
+        assert all(any(fits(token) for fits in outlines) for token in matching)
 
 
 def test_full_syntax_agrees_with_plain_words_and_field_clauses(spark, sample):

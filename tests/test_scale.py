@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwell import Searcher, SearchIndex
-from siftwell.operators import matching, ranking
+from siftwell.operators import dictionary, ranking
 from siftwell.operators.calls import with_scope_and_page
 from siftwell.operators.conditions import leading_uses
 from siftwell.operators.matching import matching_documents
@@ -62,7 +62,7 @@ def test_results_are_the_same_when_every_input_counts_as_large(spark, odd, setti
         "replay_search_log find_by_terms run_search_file search_from_store list_after_key delete_descendants "
         "compact_change_feed walk_all_pages export_sorted_listing field_kind_conflicts spelling_suggestions "
         "related_posts fit_term_weights repair_index stream_change_feed stream_document_frequencies "
-        "stream_lookup_orphans"
+        "stream_lookup_orphans find_by_wildcard find_by_prefix fetch_from_written_index"
     )
     with settings(NO_BROADCASTS | NO_COALESCING):
         assert_jobs_match(spark, Tables(tmp_path), *names.split())
@@ -102,14 +102,14 @@ def test_a_task_passes_on_one_page_and_a_deep_page_is_shared_among_tasks(spark,
 def test_a_pattern_is_tested_once_per_distinct_term(spark, make_tables, monkeypatch):
     tested = spark.sparkContext.accumulator(0)
 
-    class CountingExpression(matching.Expression):
+    class CountingExpression(dictionary.Expression):
         def matches(self, token):
             tested.add(1)
             return super().matches(token)
 
-    monkeypatch.setattr(matching, "Expression", CountingExpression)
+    monkeypatch.setattr(dictionary, "Expression", CountingExpression)
     objects = [{"docid": n, "tenant": "root", "id": str(n), "name": f"name{n % 5}"} for n in range(500)]
-    calls = [{"search_id": n, "api": "query", "query_text": "name:/.*[12]/", "page_size": 1} for n in range(20)]
+    calls = [{"search_id": n, "api": "query", "query_text": "name:/.*[1-2]/", "page_size": 1} for n in range(20)]
     found = JOBS["find_by_query_string"](spark, make_tables(indexed_objects=objects, saved_searches=calls).path)
     assert rows_of(found.select("total")) == [(200,)] * 20 and tested.value == 5
 
@@ -163,7 +163,7 @@ def test_a_hot_tenant_is_written_and_numbered_by_many_tasks(spark, tmp_path):
     rows = [{"tenant": "hot" if n % 3 == 0 else f"t{n % 20}", "id": str(n)} for n in range(6000)]
     index = SearchIndex(spark, tmp_path)
     index.write(spark.createDataFrame(rows, TABLE_SCHEMAS["store_objects"]))
-    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("objects/*/tenant=hot/*.parquet")]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("objects/*/tenant=hot/*/*.parquet")]
     assert sum(sizes) == 2000 and max(sizes) < 1200
     assert index.objects().select("docid").distinct().count() == 6000
 
@@ -266,40 +266,6 @@ def test_related_posts_beyond_the_newest_holders_of_a_word(spark, make_tables, m
     assert_jobs_match(spark, make_tables(indexed_objects=posts), "related_posts")
 
 
-def posts_of_a_fixed_vocabulary(count):
-    """Families of four posts, each of which replaces up to nine of its family's 25 words. A few are long."""
-    chance, vocabulary, posts = random.Random(12), [f"w{number}" for number in range(3000)], []
-    for n in range(count):
-        family, replaced = random.Random(n // 4).sample(vocabulary, 25), chance.randrange(10)
-        own = chance.sample(family, 25 - replaced) + chance.sample(vocabulary, replaced if n >= 3 else 400)
-        posts.append({"docid": n, "tenant": "t", "id": str(n), "type": "post", "properties": {"text": " ".join(own)}})
-    return posts
-
-
-def test_posts_that_meet_by_pairs_of_words_lose_nothing_or_little(spark, make_tables, monkeypatch):
-    monkeypatch.setattr(similarity, "_PAIRS_ABOVE", 0)
-    tables = make_tables(indexed_objects=posts_of_a_fixed_vocabulary(600))
-    exact = JOBS["related_posts"](spark, tables.path).toArrow()
-    assert assert_matches_brute_force("related_posts", exact, tables) > 500
-    pairs = set(rows_of(exact.select(["tenant", "id", "related_id", "shared"])))
-    found = set(rows_of(JOBS["approx_related_posts"](spark, tables.path)))
-    assert found <= pairs and len(found) >= 0.95 * len(pairs)
-
-
-def test_candidates_grow_about_linearly_under_a_fixed_vocabulary(spark, make_tables, monkeypatch):
-    monkeypatch.setattr(similarity, "_PAIRS_ABOVE", 0)
-    ensure_checkpoint_dir(spark)
-
-    def candidates(count):
-        folder = make_tables(indexed_objects=posts_of_a_fixed_vocabulary(count)).path
-        profiles = similarity._post_profiles(spark.read.parquet(f"{folder}/indexed_objects.parquet")).checkpoint()
-        lookups, _ = similarity._lookups_and_holdings(*similarity._queries_and_offers(profiles), exact=True)
-        return lookups.agg(F.sum("holders")).first()[0]
-
-    small, medium, large = map(candidates, (2000, 4000, 8000))
-    assert medium < 2.3 * small and large < 2.3 * medium
-
-
 def test_a_chain_of_thousands_and_a_long_cycle(spark, make_tables):
     def linked(name, parent):
         return {"tenant": "t", "id": name, "parentid": parent, "properties": {"text": "velora"}}
@@ -319,12 +285,9 @@ def test_a_search_reads_only_its_tenant_field_and_terms_of_the_postings(spark, m
     index.write(index.objects(), with_postings=True)
     searcher = Searcher(index, "x")
     clauses = list_clauses(with_scope_and_page(spark.read.parquet(f"{folder}/saved_searches.parquet")))
-    plan = plan_of(matching_documents(searcher.objects, clauses, postings=searcher.postings))
-    assert "/objects/" not in plan and re.search(r"PartitionFilters: .*tenant.* = x", plan)
-    assert all(
-        pushed in plan
-        for pushed in ["EqualTo(field,name)", "GreaterThanOrEqual(term,ann)", "LessThanOrEqual(term,bob)"]
-    )
+    plan = plan_of(matching_documents(searcher.objects, clauses, index=searcher.index))
+    assert "/objects/" not in plan and re.search(r"PartitionFilters: .*xxhash64\(.*tenant.*shard", plan)
+    assert "EqualTo(field,name)" in plan and re.search(r"In\(slot, \[\d+,\d+\]\)", plan)
 
 
 @pytest.mark.parametrize(

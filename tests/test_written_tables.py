@@ -37,7 +37,7 @@ def test_each_tenant_is_read_from_its_latest_folder_whatever_its_name(spark, tmp
         SearchIndex(spark, tmp_path).write(objects, changed=tenants)
     current = SearchIndex(spark, tmp_path).objects()
     assert_same_rows(rows_of(current.select("docid", "tenant")), [(0, "007"), (1, ""), (3, "a/b%")])
-    assert len({Path(file).parents[1] for file in current.inputFiles()}) == 3
+    assert len({Path(file).parents[2] for file in current.inputFiles()}) == 3
 
 
 def test_a_rerun_completes_a_stopped_rebuild_and_nothing_earlier_survives(spark, odd, tmp_path):
@@ -63,7 +63,7 @@ def test_rebuilding_one_tenant_writes_only_its_folder(spark, odd, tmp_path, capl
     assert_matches_brute_force("rebuild_one_tenant", result, odd)
     after = files_in(tmp_path)
     assert before.items() <= after.items()
-    assert {path.parent.name for path in after.keys() - before.keys()} == {"tenant=lumovek"}
+    assert {path.parents[1].name for path in after.keys() - before.keys()} == {"tenant=lumovek"}
     assert f"Indexed {sum(tenant == 'lumovek' for tenant, _ in odd.store)} objects" in caplog.text
     with pytest.raises(ValueError):
         maintenance.rebuild_one_tenant(spark, odd.path, app=" ")
