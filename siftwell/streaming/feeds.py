@@ -7,7 +7,7 @@ copies anyway, and every job ignores the rows that it has seen. No row is droppe
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 from math import ceil
 
@@ -22,7 +22,13 @@ from siftwell.operators.calls import last_changes, tenant_of, valid_changes, wit
 from siftwell.operators.documents import word_counts
 from siftwell.operators.matching import matching_documents, plain_clauses, term_clauses
 from siftwell.operators.ranking import with_new_docids
-from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, new_work_folder, spread
+from siftwell.operators.scaling import (
+    checkpoint_for_join,
+    ensure_checkpoint_dir,
+    new_work_folder,
+    session_settings,
+    spread,
+)
 from siftwell.plans.json_uploads import as_searchable, read_quarantine
 from siftwell.schema import (
     ID_LOOKUPS,
@@ -36,14 +42,11 @@ from siftwell.schema import (
 )
 from siftwell.sources.index import COMPACT_EVERY, FOLD_FROM_SHARE, SearchIndex, latest_release, publish_release
 from siftwell.sources.uploads import parse_uploads
+from siftwell.streaming.swaps import STATE_STORE_SETTINGS, state_swaps
 
 # The default trigger stops when the backlog is done. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_DONE = {"availableNow": True}
 
-# Earlier states lie in buckets by key, of about this many objects, and a batch reads only those that it names.
-OBJECTS_PER_BUCKET = 50_000
-_MAX_BUCKETS = 2**16
-
 _TYPE_COUNTS = "tenant string, type string, objects bigint, documents bigint"
 _FREQUENCIES = "tenant string, term string, doc_freq bigint, total_freq bigint"
 _ALERTS = "search_id bigint, seq bigint, tenant string, id string"
@@ -98,62 +101,32 @@ def stream_change_feed(spark: SparkSession, data_dir: str, index_path: str | Non
     return index.objects().select(*KEY, "seq", "type", "name", "updated", TEXT, child_count().alias("children"))
 
 
-def _bucket_of(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int").alias("bucket")
-
+def _write_start(start: DataFrame, path: str) -> str:
+    """Keep the starting `state` of every key, from which the first batch fills the state store."""
+    folder = f"start/{uuid.uuid4().hex}"
+    start.write.parquet(f"{path}/{folder}")
+    return folder
 
-def _record_start(start: DataFrame, path: str) -> dict:
-    """Write the starting `state` of every key in buckets, and return the entries that a release needs for them."""
-    buckets, part = min(start.count() // OBJECTS_PER_BUCKET + 1, _MAX_BUCKETS), uuid.uuid4().hex
-    states = start.select(*KEY, F.col("state").alias("after"), _bucket_of(buckets))
-    states.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/states/part={part}")
-    return {"buckets": buckets, "start": part, "swaps": []}
 
+def _follow_swaps(
+    changes: DataFrame, state: Column, path: str, trigger: Mapping, update: Callable[[DataFrame, dict], dict]
+) -> StreamingQuery:
+    """Start passing the `state_swaps` of each batch to `update`, which writes and returns the next release's entries."""
+    spark = changes.sparkSession
+    states = valid_changes(changes).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
+    start = spark.readStream.schema(states.drop("seq").schema).parquet(f"{path}/{latest_release(spark, path)['start']}")
 
-def _record_swaps(changes: DataFrame, path: str, release: dict) -> tuple[DataFrame, list[str]]:
-    """Find and write what a batch of changes really alters.
+    def publish(swaps: DataFrame, number: int) -> None:
+        release, folder = latest_release(spark, path), f"{path}/swaps/{uuid.uuid4().hex}"
+        # Reading a batch is what advances the state store, so that happens exactly once, even for a repeated one.
+        swaps.write.parquet(folder)
+        if release.get("batch") != number:
+            entries = update(spark.read.schema(swaps.schema).parquet(folder), release)
+            publish_release(spark, path, release, **entries, batch=number)
 
-    A change has a `seq` and a `state`, which is null if it removes the object. Returns one swap per
-    object whose newest change is in the batch, with its state `before` and `after`, and the parts that
-    now hold all swaps. Of the earlier states, only the buckets that the batch names are read.
-    """
-    spark, state_type = changes.sparkSession, changes.schema["state"].dataType.simpleString()
-    reader = spark.read.option("basePath", f"{path}/states").schema(
-        f"tenant string, id string, seq bigint, before {state_type}, after {state_type}, part string, bucket int"
-    )
-    parts, bucket = release["swaps"], _bucket_of(release["buckets"])
-    if len(parts) >= COMPACT_EVERY:
-        earlier, parts = reader.parquet(*(f"{path}/states/part={part}" for part in parts)), [uuid.uuid4().hex]
-        merged = earlier.groupBy(*KEY, "bucket").agg(F.max("seq").alias("seq"), F.max_by("after", "seq").alias("after"))
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/states/part={parts[0]}")
-
-    named_buckets = changes.agg(F.collect_set(bucket)).first()[0]
-    known = (
-        reader.parquet(*(f"{path}/states/part={part}" for part in [release["start"], *parts]))
-        .where(F.col("bucket").isin(named_buckets))
-        .select(*KEY, "seq", F.col("after").alias("state"))
-    )
-    keys = checkpoint_for_join(changes.select(KEY).distinct())
-    touched = known.join(keys, KEY, "left_semi").withColumn("is_new", F.lit(False))
-    recency = F.row_number().over(Window.partitionBy(*KEY, "is_new").orderBy(F.desc_nulls_last("seq")))
-    is_new = F.col("is_new")
-    swaps = (
-        touched.unionByName(changes.withColumn("is_new", F.lit(True)))
-        .withColumn("recency", recency)
-        .where(F.col("recency") == 1)
-        .groupBy(KEY)
-        .agg(
-            F.max(F.when(is_new, F.col("seq"))).alias("seq"),
-            F.max(F.when(~is_new, F.col("seq"))).alias("seq_before"),
-            F.first(F.when(~is_new, F.col("state")), ignorenulls=True).alias("before"),
-            F.first(F.when(is_new, F.col("state")), ignorenulls=True).alias("after"),
-        )
-        .where(F.col("seq_before").isNull() | (F.col("seq_before") < F.col("seq")))
-        .drop("seq_before")
-    )
-    part = uuid.uuid4().hex
-    swaps.select("*", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/states/part={part}")
-    return reader.parquet(f"{path}/states/part={part}"), [*parts, part]
+    writer = state_swaps(start, states).writeStream.foreachBatch(publish)
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_STORE_SETTINGS.items()}):
+        return writer.option("checkpointLocation", f"{path}/_stream").trigger(**trigger).start()
 
 
 def follow_type_counts(
@@ -172,13 +145,9 @@ def follow_type_counts(
             .agg(F.count("*").alias("objects"), F.sum("state.size").alias("documents"))
         )
         at_start.write.parquet(f"{output_path}/counts/{part}")
-        publish_release(spark, output_path, release, **_record_start(start, output_path), counts=part)
-
-    def update(batch: DataFrame, _: int) -> None:
-        release = latest_release(spark, output_path)
-        states = valid_changes(batch).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
-        swaps, swap_parts = _record_swaps(states, output_path, release)
+        publish_release(spark, output_path, release, start=_write_start(start, output_path), counts=part)
 
+    def update(swaps: DataFrame, _: dict) -> dict:
         out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
         counts = (
             swaps.select("tenant", out_and_in.alias("objects", "state"))
@@ -191,10 +160,9 @@ def follow_type_counts(
         )
         part = uuid.uuid4().hex
         counts.write.parquet(f"{output_path}/counts/{part}")
-        publish_release(spark, output_path, release, swaps=swap_parts, counts=part)
+        return {"counts": part}
 
-    writer = changes.writeStream.foreachBatch(update).option("checkpointLocation", f"{output_path}/_stream")
-    return writer.trigger(**trigger).start()
+    return _follow_swaps(changes, state, output_path, trigger, update)
 
 
 def read_type_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -229,31 +197,20 @@ def follow_word_frequencies(
         folder = f"frequencies/{uuid.uuid4().hex}"
         at_start = word_counts(spread(start, "id").select("tenant", F.explode("state").alias("value")), ["tenant"])
         at_start.drop("leading").write.parquet(f"{output_path}/{folder}")
-        publish_release(spark, output_path, release, **_record_start(start, output_path), frequencies=[folder])
-
-    def update(batch: DataFrame, _: int) -> None:
-        release = latest_release(spark, output_path)
-        states = valid_changes(batch).select(*KEY, "seq", F.when(F.col("op") == "index", texts).alias("state"))
-        swaps, swap_parts = _record_swaps(states, output_path, release)
+        publish_release(spark, output_path, release, start=_write_start(start, output_path), frequencies=[folder])
 
-        signed_texts = (
-            swaps.where(~F.col("before").eqNullSafe(F.col("after")))
-            .select("tenant", F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("sign", "state"))
-            .withColumn("value", F.explode("state"))
-        )
+    def update(swaps: DataFrame, release: dict) -> dict:
+        out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
+        signed_texts = swaps.select("tenant", out_and_in.alias("sign", "state")).withColumn("value", F.explode("state"))
         differences = word_counts(signed_texts, ["tenant"], F.col("sign")).drop("leading")
-        folders = [*release["frequencies"], f"frequencies/{uuid.uuid4().hex}"]
         altered = differences.where((F.col("doc_freq") != 0) | (F.col("total_freq") != 0))
-        altered.write.parquet(f"{output_path}/{folders[-1]}")
-        release = publish_release(spark, output_path, release, swaps=swap_parts, frequencies=folders)
+        earlier, folder = release["frequencies"], f"frequencies/{uuid.uuid4().hex}"
+        if len(earlier) >= COMPACT_EVERY:
+            altered, earlier = altered.unionByName(read_word_frequencies(spark, output_path)), []
+        altered.write.parquet(f"{output_path}/{folder}")
+        return {"frequencies": [*earlier, folder]}
 
-        if len(folders) >= COMPACT_EVERY:
-            folder = f"frequencies/{uuid.uuid4().hex}"
-            read_word_frequencies(spark, output_path).write.parquet(f"{output_path}/{folder}")
-            publish_release(spark, output_path, release, frequencies=[folder])
-
-    writer = changes.writeStream.foreachBatch(update).option("checkpointLocation", f"{output_path}/_stream")
-    return writer.trigger(**trigger).start()
+    return _follow_swaps(changes, texts, output_path, trigger, update)
 
 
 def read_word_frequencies(spark: SparkSession, output_path: str) -> DataFrame:

@@ -14,7 +14,6 @@ from siftwell.plans.maintenance import delete_objects, upsert_objects
 from siftwell.schema import TABLE_SCHEMAS, TEXT
 from siftwell.sources import index as index_module
 from siftwell.streaming import feeds
-from tests.brute_force import basics as b
 from tests.brute_force import writes
 from tests.compare import assert_matches_brute_force, assert_same_rows, rows_of, side_by_side
 from tests.odd_tables import write_table
@@ -164,21 +163,22 @@ def test_a_replayed_table_keeps_its_order_of_arrival(spark, odd, tmp_path):
     assert all(max(earlier) < min(later) for earlier, later in pairwise(batches))
 
 
-def test_a_small_batch_reads_only_its_own_buckets_of_the_earlier_states(spark, make_tables, tmp_path, monkeypatch):
-    """The files of all other buckets are damaged on purpose, so reading one would fail the batch."""
-    monkeypatch.setattr(feeds, "OBJECTS_PER_BUCKET", 10)
-    objects = [{"docid": n, "tenant": "root", "id": str(n), "type": "old"} for n in range(200)]
+def test_a_batch_of_scattered_keys_touches_only_their_own_entries_of_the_state(spark, make_tables, tmp_path):
+    """The files of the starting states are damaged on purpose, so reading one again would fail the batch."""
+    objects = [{"docid": n, "tenant": "root", "id": str(n), "type": "old"} for n in range(2000)]
     start = spark.read.parquet(f"{make_tables(indexed_objects=objects).path}/indexed_objects.parquet")
-    feed = backwards_feed(spark, tmp_path / "feed", "object_changes", [{"seq": 1, "op": "unindex", "id": "7"}])
+    feed = backwards_feed(spark, tmp_path / "feed", "object_changes", [{"seq": 1, "op": "unindex", "id": "0"}])
     feeds.follow_type_counts(feed, start, f"{tmp_path}/counts").awaitTermination()
 
-    files = b.grouped(tmp_path.glob("counts/states/*/bucket=*/*.parquet"), lambda file: file.parent.name)
-    untouched = [own[0] for own in files.values() if len(own) == 1]
-    assert len(untouched) == len(files) - 1 >= 19
-    for file in untouched:
+    for file in tmp_path.glob("counts/start/*/*.parquet"):
         file.write_bytes(b"damaged")
+    scattered = [{"seq": 2 + n, "op": "index", "id": str(n % 20 * 100), "type": f"new {n // 20}"} for n in range(400)]
     (tmp_path / "feed" / "later").mkdir()
-    write_table(tmp_path / "feed" / "later", "object_changes", [{"seq": 2, "op": "index", "id": "7", "type": "new"}])
-    feeds.follow_type_counts(feed, start, f"{tmp_path}/counts").awaitTermination()
+    write_table(tmp_path / "feed" / "later", "object_changes", scattered)
+    query = feeds.follow_type_counts(feed, start, f"{tmp_path}/counts")
+    query.awaitTermination()
+
+    [store] = query.lastProgress.stateOperators
+    assert (store.numRowsTotal, store.numRowsUpdated) == (2000, 20) and store.customMetrics["rocksdbGetCount"] <= 3 * 20
     counts = feeds.read_type_counts(spark, f"{tmp_path}/counts")
-    assert_same_rows(rows_of(counts.select("type", "objects")), [("old", 199), ("new", 1)])
+    assert_same_rows(rows_of(counts.select("type", "objects")), [("old", 1980), ("new 19", 20)])
