@@ -11,7 +11,7 @@ import pyarrow as pa
 
 import siftwell.plans
 from siftwell.streaming import feeds
-from tests.brute_force import calls, contents, searches, writes
+from tests.brute_force import calls, contents, lookups, searches, writes
 
 
 def _functions(modules):
@@ -31,7 +31,7 @@ STATEMENTS = {
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 }
-BRUTE_FORCE = {name: plain for name, plain in _functions([calls, contents, searches, writes]).items() if name in JOBS}
+BRUTE_FORCE = {name: plain for name, plain in _functions([calls, contents, lookups, searches, writes]).items() if name in JOBS}
 
 
 def side_by_side(function, arguments):

@@ -233,7 +233,7 @@ class OddRows(random.Random):
         return json.dumps(obj | dict(self.sample(list(extra.items()), 2)) | twice)
 
     def call_tables(self, objects):
-        """The logged calls, and uploads of whole objects with the calls to them. These have a tenant of their own."""
+        """The logged calls, a misspelt text, and uploads of whole objects with their own tenant and calls."""
         docids, upload_ids = range(997, 2900, 3), range(10_000, 10_400)
         return {
             "search_calls": [
@@ -248,6 +248,9 @@ class OddRows(random.Random):
                 {"upload_id": n, "app": "whole", "arrived_at": START, "body": self.free_form(obj)}
                 for n, obj in zip(upload_ids, objects)
             ],
+            "indexed_objects": [
+                {"docid": 999, "tenant": "root", "id": "typos", "properties": {"text": "veloar tmarinna kösshell bürndi"}}
+            ],
             "multiscript_texts": [],
             "multiscript_searches": [],
         }
