@@ -6,13 +6,16 @@
 4. A distributed quickselect finds the last key that is drawn, so only the winners are sorted and ranked.
 
 Weights and scores are whole thousandths of a nat, so their sums do not depend on the order of adding.
-Everything runs in Spark's own functions, and no text is shuffled.
+The texts are read twice, in Arrow batches, and never shuffled.
 """
 
-from collections.abc import Sequence
-from itertools import count
+import string
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,44 +23,37 @@ from siftwell.functions.constants import constant
 from siftwell.operators.ranking import rank_all
 from siftwell.operators.scaling import ensure_checkpoint_dir
 
-# A word is a run of ASCII digits, ASCII lower-case letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 MAX_BUCKETS = 2**20
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_PIVOTS_PER_PASS = 63
-
-
-def _words(text: Column) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()))
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
-
+# A word is a run of ASCII digits and letters and of characters beyond ASCII. This table turns every other byte
+# into a space, and A to Z into lower case.
+_IN_WORDS = (string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100))
+_WORD_BYTES = bytes(byte if byte in _IN_WORDS else ord(" ") for byte in range(256)).lower()
 
-def _features(words: Column, longest_run: int) -> Column:
-    """All runs of up to so many words, each joined by spaces."""
+_PIVOTS_PER_PASS = 63
 
-    def runs(length: int) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, place: F.array_join(F.slice(words, place + 1, length), " "))
 
-    return F.concat(words, *map(runs, range(2, longest_run + 1))) if longest_run > 1 else words
+def _feature_buckets(text: bytes | None, buckets: int, longest_run: int) -> tuple[int, np.ndarray]:
+    """The number of words, and the bucket of each run of up to so many of them, joined by spaces."""
+    words = (text or b"").translate(_WORD_BYTES).split()
+    runs = (map(b" ".join, zip(*(words[skip:] for skip in range(size)))) for size in range(2, longest_run + 1))
+    return len(words), np.fromiter(map(zlib.crc32, chain(words, *runs)), np.int64) % buckets
 
 
 def _bucket_counts(texts: DataFrame, buckets: int, longest_run: int) -> np.ndarray:
     """How many features of all texts fall into each bucket. A task shuffles at most one row per bucket."""
-    counted = (
-        texts.select(_words(F.col("text")).alias("words"))
-        # The outer explode keeps Spark from splitting each text a second time, to see whether it has words.
-        .select(F.explode_outer(_features(F.col("words"), longest_run)).alias("feature"))
-        .groupBy(F.coalesce(F.crc32("feature") % buckets, F.lit(buckets)).alias("bucket"))
-        .count()
-        .toArrow()
-    )
-    counts = np.zeros(buckets + 1, np.int64)
-    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    return counts[:buckets]
+
+    def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(buckets, np.int64)
+        for text in chain.from_iterable(batch["text"] for batch in batches):
+            np.add.at(own, _feature_buckets(text.as_py(), buckets, longest_run)[1], 1)
+        yield pa.record_batch({"bucket": np.flatnonzero(own), "features": own[own > 0]})
+
+    parts = texts.select(F.col("text").cast("binary")).mapInArrow(count_features, "bucket long, features long")
+    counted = parts.groupBy("bucket").agg(F.sum("features").alias("features")).toArrow()
+    counts = np.zeros(buckets, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["features"].to_numpy()
+    return counts
 
 
 def bucket_gains(documents: DataFrame, target: DataFrame, buckets: int, longest_run: int) -> np.ndarray:
@@ -121,24 +117,22 @@ def resample_towards(
     Other columns are ignored, and no documents give no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    gains = constant(bucket_gains(documents, target, buckets, longest_run).tolist(), "array<bigint>")
+    gains = bucket_gains(documents, target, buckets, longest_run)
 
-    def add_gain(total: Column, feature: Column) -> Column:
-        return total + gains[(F.crc32(feature) % buckets).cast("int")]
+    @F.arrow_udf("n_words long, n_features long, weight long")
+    def weigh(texts: pa.Array) -> pa.Array:
+        hashed = (_feature_buckets(text.as_py(), buckets, longest_run) for text in texts)
+        rows = np.array([(n_words, len(own), gains[own].sum()) for n_words, own in hashed], np.int64).reshape(-1, 3)
+        return pa.StructArray.from_arrays(list(rows.T), ["n_words", "n_features", "weight"])
 
-    doc_id, features = F.col("doc_id"), F.col("features")
+    doc_id = F.col("doc_id")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), doc_id.cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
     competing = Observation()
     scored = (
-        documents.select(doc_id.cast("long"), _words(F.col("text")).alias("words"))
-        .select(doc_id, F.size("words").alias("n_words"), _features(F.col("words"), longest_run).alias("features"))
-        .select(
-            doc_id,
-            F.size(features).cast("long").alias("n_features"),
-            F.aggregate(features, F.lit(0).cast("long"), add_gain).alias("weight"),
-            (doc_id.isNotNull() & (F.col("n_words") >= min_words)).alias("competes"),
-        )
+        documents.select(doc_id.cast("long"), weigh(F.col("text").cast("binary")).alias("weighed"))
+        .select(doc_id, "weighed.*")
+        .withColumn("competes", doc_id.isNotNull() & (F.col("n_words") >= min_words))
         .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
         .withColumn("row", F.monotonically_increasing_id())
         .observe(competing, F.count_if("competes").alias("documents"))
