@@ -13,6 +13,7 @@ import base64
 import hashlib
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
@@ -30,6 +31,21 @@ from siftwell.llm.arrays import flat_bytes, limit_batch_bytes, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The code points of the letters, and then of the digits, that Unicode added after version 16. To tiktoken they are
+# neither, whatever the `regex` package takes them for.
+_LATER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_LATER_RANGES = ["-".join(chr(int(end, 16)) for end in listed.split("-")) for listed in _LATER_CHARACTERS.split()]
+_IS_LATER = re.compile(f"[{''.join(_LATER_RANGES)}]")
+_MAY_BE_LATER = re.compile(f"[{''.join(own for own in _LATER_RANGES if ord(own[0]) < 2**16)}\U00010000-\U0010ffff]")
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 # A boundary this close to the end of a chunk may move when more text follows.
 _UNSETTLED_CHARS = 3
 _MIN_OVERLAP_CHARS = 16
@@ -47,6 +63,14 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of `SPLIT_PATTERN`, with the letters and digits of Unicode 16."""
+    if text.isascii() or not _MAY_BE_LATER.search(text):
+        return _PIECE.findall(text)
+    ends = accumulate(map(len, _PIECE.findall(_IS_LATER.sub("#", text))), initial=0)
+    return [text[start:end] for start, end in pairwise(ends)]
+
+
 def merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the neighbouring parts that form the lowest-ranked token, leftmost first, until none form a token.
 
@@ -149,9 +173,8 @@ def _stitched_segments(texts: DataFrame, chunk_chars: int, overlap_chars: int) -
 
     @F.arrow_udf("array<int>")
     def piece_boundaries(batch: pa.Array, starts: pa.Array) -> pa.Array:
-        split = regex.compile(SPLIT_PATTERN).findall
         boundaries = [
-            np.fromiter(accumulate(map(len, split(chunk.as_py())[:-1]), initial=start.as_py()), np.int32)
+            np.fromiter(accumulate(map(len, split_pieces(chunk.as_py())[:-1]), initial=start.as_py()), np.int32)
             for chunk, start in zip(batch, starts)
         ]
         return pa.array(boundaries, pa.list_(pa.int32()))
@@ -201,8 +224,7 @@ def encode_texts(
 
     A null or empty text has no ids. A text of any length is encoded in full, and the sizes of chunk and
     overlap never change its ids. Bytes that are not UTF-8 read as U+FFFD. Repeated rows and rows without
-    id are encoded like any other, and other columns are ignored. Letters and digits are those of the
-    Unicode version that the `regex` package knows.
+    id are encoded like any other, and other columns are ignored. An empty table gives no rows.
     """
     if not _MIN_OVERLAP_CHARS <= overlap_chars <= chunk_chars:
         raise ValueError(f"The overlap must lie between {_MIN_OVERLAP_CHARS} characters and the size of a chunk.")
@@ -211,10 +233,10 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, split = PieceEncoder(ranks, merges), regex.compile(SPLIT_PATTERN).findall
+        encoder = PieceEncoder(ranks, merges)
         for batch in batches:
             parts = text_slices(batch, 384 * 1024)
-            yield pa.concat_arrays([encoder.encode([split(text) for text in part.to_pylist()]) for part in parts])
+            yield pa.concat_arrays([encoder.encode(list(map(split_pieces, part.to_pylist()))) for part in parts])
 
     def pieces_of(text: str, boundaries: np.ndarray) -> list[str]:
         return [text[start:end] for start, end in pairwise([*(boundaries - boundaries[0]).tolist(), len(text)])]

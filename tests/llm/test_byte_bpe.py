@@ -62,3 +62,12 @@ def test_empty_tables_and_bad_arguments(spark, ranks, tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="every byte"):
         byte_bpe.read_ranks(tmp_path / "ranks")
+
+
+@pytest.mark.parametrize("members, neighbour", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"[^\s\p{L}\p{N}]", "!")])
+def test_every_code_point_is_of_the_class_that_tiktoken_gives_it(members, neighbour):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([value]): value for value in range(256)}
+    only_members = tiktoken.Encoding("class", pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
+    joining = (character for character in everything if len(byte_bpe.split_pieces(neighbour + character)) == 1)
+    assert "".join(joining) == bytes(only_members.encode_ordinary(everything)).decode()
