@@ -29,31 +29,15 @@ from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import limit_batch_bytes
 from siftwell.llm.graphs import checkpoint_and_measure, join_hot_keys
+from siftwell.llm.names import GIVEN_NAMES, NAME_GROUP, NAME_HINT, name_uses, stem_of
 from siftwell.operators.scaling import broadcast_if_small, checkpoint_for_join, ensure_checkpoint_dir
 
 KEY_SETTING = "spark.siftwell.surrogateSecret"
 _TRIAL_KEY = "siftwell-trial-key"
-# A format that still collides after so many draws is too crowded, and its surrogates grow longer.
-_DRAWS_IN_FORMAT = 12
-
-# Common given names by script and gender. Names that are also everyday words are left out.
-GIVEN_NAMES = {
-    ("LATIN", "female"): "Alice Amanda Anna Barbara Camille Carmen Claudia Elizabeth Emily Emma Fatima Hannah Isabel "
-    "Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nancy "
-    "Nathalie Olivia Patricia Petra Priya Sabine Sandra Sarah Sofia Sophie Susan",
-    ("LATIN", "male"): "Ahmed Alexander Andrew Antonio Carlos Charles Christopher Daniel David François George Hans "
-    "Jacques James Javier Jean John José Joseph Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel Mohammed "
-    "Nicolas Pablo Paul Peter Philippe Pierre Rahul Richard Robert Stefan Thomas William",
-    ("CYRILLIC", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("CYRILLIC", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("GREEK", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
-    ("GREEK", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-TITLES = {
-    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία",
-    "male": "Mr Sir Herr Monsieur Señor Sr Господин Κύριος",
-    "unknown": "Dr Prof Доктор",
-}
+# An IP address that still collides after so many draws may change the widths of its parts. A kind whose whole
+# format is all but used up gets longer surrogates in the end, since they must stay distinct.
+_DRAWS_IN_WIDTHS, _DRAWS_IN_FORMAT = 12, 64
+
 # What invented names are made of: consonants, vowels, and the last letters of a woman's and a man's name.
 NAME_SOUNDS = {
     "LATIN": ("bdfgklmnprstvz", "aeiou", {"female": "na", "male": "nd"}),
@@ -63,12 +47,9 @@ NAME_SOUNDS = {
 # Endings by which a surname shows gender.
 SURNAME_ENDINGS = "ová ska ski ова ева ина ская ов ев ин ский ου ος ης ας".split()
 
-_NAME_GROUP = {name.lower(): group for group, names in GIVEN_NAMES.items() for name in names.split()}
-_TITLE_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
-_GIVEN, _TITLE = "|".join(" ".join(GIVEN_NAMES.values()).split()), "|".join(_TITLE_GENDER)
-_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?\b"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+_AFTER_OTHER_NUMBER = r"(?i)(?<=\b(?:order|invoice|reference|serial|ticket|tracking)(?: id| no| number)?[ .:#]{1,3})"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk[-_]|Bearer )"
 
 # Each kind has a cheap test for a whole column, and a pattern whose match (from \K) is replaced.
@@ -87,16 +68,11 @@ DETECTORS = [
     ("ipv4", r"\d\.\d+\.\d", rf"(?a)(?<!\d\.?){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     ("ipv6", r"(?i):[\da-f]{0,4}:", r"(?ai)(?<![\w:])[\da-f]{4}(?::[\da-f]{0,4}){1,6}:[\da-f]{1,4}(?![\w:])"),
     ("phone", r"\d{4}", r"(?a)(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}(?!\d)"),
+    ("phone", r"\d \d{4}", r"(?a)(?<!\d ?)(?:\([2-9]\d\d\)|[2-9]\d\d) \d{3} \d{4}(?! ?\d)"),
     ("phone", r"\+\d", r"(?a)(?<![\d+])\+(?:\d{1,3}[ .-]|[17]|\d\d)\K\(?\d(?:\)?[ .-]?\d){6,12}(?!\d)"),
-    (
-        "person",
-        rf"(?:{_TITLE}|{_GIVEN})\.? [^a-z]",
-        rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}(?:(?P<given>{_NAME}) )?|(?:(?P<given>{_GIVEN}) ){{1,3}})"
-        rf"(?:\p{{Lu}}\. )?(?P<surname>{_NAME})",
-    ),
 ]
 _NUMBERS = ("phone", "card", "ssn", "iban")
-_NAMES = ("given_name", "female_name", "male_name", "surname")
+_NAMES = ("given_name", "female_name", "male_name", "unknown_name", "surname")
 
 
 class Mention(NamedTuple):
@@ -117,12 +93,14 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(sign, 36)) for sign in f'{account}{country}00')) % 97:02d}"
 
 
-def _canonical(kind: str, written: str) -> str | None:
+def _canonical(kind: str, text: str, start: int, end: int) -> str | None:
     """The value that all spellings of an entity share, or None if it fails its kind's check."""
+    written = text[start:end]
     if kind in _NUMBERS:
         value = "".join(filter(str.isalnum, written))
         # A mistyped card number gives most of a real one away, so the usual 16 digits need no valid check digit.
-        if kind == "card" and len(value) != 16 and (value[0] not in "23456" or luhn_digit(value[:-1]) != value[-1]):
+        may_be_mistyped = len(value) == 16 and not regex.match(_AFTER_OTHER_NUMBER, text, pos=start)
+        if kind == "card" and not may_be_mistyped and (value[0] not in "23456" or luhn_digit(value[:-1]) != value[-1]):
             return None
         return None if kind == "iban" and iban_digits(value[:2], value[4:]) != value[2:4] else value
     if kind == "ipv6":
@@ -133,32 +111,18 @@ def _canonical(kind: str, written: str) -> str | None:
     return written if kind == "secret" else written.lower()
 
 
-def _name_mentions(text: str, pattern: str) -> Iterator[Mention]:
-    """Every use of a name that the text introduces with a title or as a full name, also where it stands alone."""
-    kinds = {}
-    for match in regex.finditer(pattern, text):
-        if match["surname"] in (*match.captures("given"), *_TITLE_GENDER):
-            continue
-        genders = sorted({_TITLE_GENDER[title] for title in match.captures("title")} - {"unknown"})
-        for name in match.captures("given"):
-            kinds.setdefault(name.lower(), f"{genders[0]}_name" if genders else "surname")
-        kinds.setdefault(match["surname"].lower(), "surname")
-    for word in regex.finditer(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?", text) if kinds else ():
-        if (value := word[0].lower()) in kinds:
-            yield Mention(*word.span(), "given_name" if value in _NAME_GROUP else kinds[value], value)
-
-
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """(row, text, mentions in order) for the texts that have any. Most texts never become Python strings."""
-    hints = {hint for _, hint, _ in DETECTORS}
+    hints = {NAME_HINT, *(hint for _, hint, _ in DETECTORS)}
     hinted = {hint: np.asarray(pc.match_substring_regex(texts, hint).fill_null(False)) for hint in hints}
     for row in np.flatnonzero(np.any(list(hinted.values()), axis=0)):
         text, candidates = texts[row].as_py(), []
         for kind, hint, pattern in DETECTORS:
-            if hinted[hint][row] and kind == "person":
-                candidates += _name_mentions(text, pattern)
-            elif hinted[hint][row]:
-                candidates += [Mention(*m.span(), kind, _canonical(kind, m[0])) for m in regex.finditer(pattern, text)]
+            if hinted[hint][row]:
+                spans = (match.span() for match in regex.finditer(pattern, text))
+                candidates += [Mention(*span, kind, _canonical(kind, text, *span)) for span in spans]
+        if hinted[NAME_HINT][row]:
+            candidates += [Mention(*use) for use in name_uses(text)]
         claimed, mentions = np.zeros(len(text), bool), []
         for mention in candidates:
             if mention.value and not claimed[mention.start : mention.end].any():
@@ -196,8 +160,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
 
     if kind == "given_name":
         # The next name in a keyed ring of its gender and script: never itself, and never another's surrogate.
-        ring = GIVEN_NAMES[_NAME_GROUP[value]].lower().split()
-        keyed(*_NAME_GROUP[value]).shuffle(ring)
+        ring = GIVEN_NAMES[NAME_GROUP[value]].lower().split()
+        keyed(*NAME_GROUP[value]).shuffle(ring)
         return ring[ring.index(value) - 1]
 
     random, growth = keyed(kind, value, attempt), max(attempt - _DRAWS_IN_FORMAT + 1, 0)
@@ -205,7 +169,7 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind in _NAMES and _script(value[0]) in NAME_SOUNDS:
         consonants, vowels, endings = NAME_SOUNDS[_script(value[0])]
         stem = "".join(random.choice(consonants) + random.choice(vowels) for _ in range(3 + attempt // 3))
-        if kind != "surname":
+        if kind in ("female_name", "male_name"):
             return stem + endings[kind.removesuffix("_name")]
         return stem + random.choice(consonants) + next(filter(value.endswith, SURNAME_ENDINGS), "")
     if kind == "email":
@@ -221,9 +185,10 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         return value[:2] + iban_digits(value[:2], account) + account
     if kind == "ipv4":
         ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-        return ".".join(str(random.choice(ranges[len(octet)])) for octet in value.split(".")) + extra
+        octets = (ranges[len(octet)] if attempt < _DRAWS_IN_WIDTHS else range(1, 255) for octet in value.split("."))
+        return ".".join(str(random.choice(choices)) for choices in octets) + extra
     if kind == "ipv6":
-        widths = [len(group) for group in value.split(":")]
+        widths = [len(group) if attempt < _DRAWS_IN_WIDTHS or not group else 4 for group in value.split(":")]
         groups = (f"{random.randrange(16 ** (width - 1), 16**width):x}" if width else "" for width in widths)
         return ":".join(groups) + extra
     if kind in _NUMBERS:
@@ -231,8 +196,10 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     return _lookalike(value, random) + extra
 
 
-def _in_format_of(written: str, kind: str, surrogate: str) -> str:
-    """A canonical surrogate with the separators and the case of one mention."""
+def _in_format_of(written: str, kind: str, value: str, surrogate: str) -> str:
+    """A canonical surrogate with the separators, the capitals and the ending of one mention."""
+    if kind in _NAMES and written.lower() != value:
+        surrogate = stem_of(surrogate) + written[len(stem_of(value)) :].lower()
     if kind in _NUMBERS:
         signs = iter(surrogate)
         return "".join(next(signs) if sign.isalnum() else sign for sign in written) + "".join(signs)
@@ -245,11 +212,11 @@ def _in_format_of(written: str, kind: str, surrogate: str) -> str:
     return "".join(new.upper() if written[place : place + 1].isupper() else new for place, new in enumerate(surrogate))
 
 
-def _rewrite(text: str, mentions: list[Mention], key: bytes, attempts: Mapping[tuple[str, str], int]) -> dict:
+def _rewrite(text: str, mentions: list[Mention], key: bytes, redrawn: Mapping[tuple[str, str], tuple[str, int]]) -> dict:
     parts, entities, read_to, length = [], [], 0, 0
     for start, end, kind, value in mentions:
-        drawn = draw_surrogate(key, kind, value, attempts.get((kind, value), 0))
-        surrogate = _in_format_of(text[start:end], kind, drawn)
+        kind, attempt = redrawn.get((kind, value), (kind, 0))
+        surrogate = _in_format_of(text[start:end], kind, value, draw_surrogate(key, kind, value, attempt))
         parts += [text[read_to:start], surrogate]
         length += start - read_to + len(surrogate)
         entities.append({"kind": kind, "start": length - len(surrogate), "end": length})
@@ -275,7 +242,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     # Values that are taken have no kind here, so they come first and win.
     rivals = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")
     for attempt in count():
-        drawn = pending.select("kind", "value", F.lit(attempt).alias("attempt"))
+        drawn = pending.select(*entities.columns, F.lit(attempt).alias("attempt"))
         drawn, in_the_way = drawn.withColumn("surrogate", draw("kind", "value", "attempt")), taken
         if attempt:
             # Few entities draw again, so only the taken values that they hit are shuffled.
@@ -283,7 +250,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             in_the_way = taken.join(broadcast_if_small(drawn.select("surrogate")), "surrogate", "left_semi")
         judged = (
             drawn.unionByName(in_the_way, allowMissingColumns=True)
-            .withColumn("won", (F.row_number().over(rivals) == 1) & ~F.col("surrogate").isin(*_NAME_GROUP))
+            .withColumn("won", (F.row_number().over(rivals) == 1) & ~F.col("surrogate").isin(*NAME_GROUP))
             .dropna(subset=["kind"])
             .checkpoint()
         )
@@ -298,8 +265,8 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> Dat
     """The documents with surrogates in `text`, and `entities`: the `kind`, `start` and `end` of each one.
 
     It finds e-mail and IP addresses; phone, card, account and social security numbers; passwords and
-    access keys; and names that come with a title or begin with one of `GIVEN_NAMES`. Surrogates keep
-    separators, case, script, gender and valid check digits.
+    access keys; and the people that a text introduces (see `names`). Surrogates keep separators, case,
+    script and valid check digits, and in Latin, Cyrillic and Greek a gender that a title or the list tells.
 
     The key defaults to the session setting `KEY_SETTING`. Without one a public trial key is used, under
     which anyone can test guesses. The values found pass through `spark.checkpoint.dir`, so guard that
@@ -307,7 +274,7 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> Dat
 
     A text that is null, empty or clean stays as it is, with no entities. Texts of any length are read
     in full. Every row is kept, also a repeated one or one without id, and so is every other column,
-    except that one named `entities` is replaced.
+    except that one named `entities` is replaced. An empty table gives no rows.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -327,8 +294,8 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> Dat
     def rewrite(texts: pa.Array, redrawn: pa.Array) -> pa.Array:
         results = [{"text": None, "entities": []}] * len(texts)
         for row, text, mentions in find_mentions(texts):
-            attempts = {(entry["kind"], entry["value"]): entry["attempt"] for entry in redrawn[row].as_py() or []}
-            results[row] = _rewrite(text, mentions, key, attempts)
+            own = {(e["kind"], e["value"]): (e["settled_kind"], e["attempt"]) for e in redrawn[row].as_py() or []}
+            results[row] = _rewrite(text, mentions, key, own)
         entity = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return pa.array(results, pa.struct({"text": pa.string(), "entities": pa.list_(entity)}))
 
@@ -336,13 +303,27 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None) -> Dat
     text = F.make_valid_utf8("document.text")
     found = rows.select("row_key", F.inline_outer(entities_of(text))).dropna(subset=["kind"]).checkpoint()
 
-    surrogates = assign_surrogates(found.select("kind", "value").distinct(), key)
-    entity = F.struct("kind", "value").alias("entity")
-    redrawn, size = checkpoint_and_measure(surrogates.where(F.col("attempt") > 0).select(entity, "attempt"))
+    # A given name of unknown gender takes the one that a title gives it anywhere in the corpus.
+    kind, entity = F.col("kind"), F.struct("kind", "value").alias("entity")
+    titled = F.array_min(F.array_intersect("kinds", F.lit(["female_name", "male_name"])))
+    entities = (
+        found.groupBy("value")
+        .agg(F.collect_set(kind).alias("kinds"))
+        .withColumn("kind", F.explode("kinds"))
+        .groupBy("value", F.coalesce(F.when(kind == "unknown_name", titled), kind).alias("kind"))
+        .agg(F.collect_list(kind).alias("found_as"))
+    )
+    redrawn, size = checkpoint_and_measure(
+        assign_surrogates(entities, key)
+        .select(kind.alias("settled_kind"), "value", "attempt", F.explode("found_as").alias("found_as"))
+        .withColumnRenamed("found_as", "kind")
+        .where((F.col("attempt") > 0) | (kind != F.col("settled_kind")))
+        .select(entity, "settled_kind", "attempt")
+    )
     redrawn_by_row = checkpoint_for_join(
         join_hot_keys(found.select("row_key", entity), redrawn, size, "entity", spread_by="row_key", how="inner")
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("entity.kind", "entity.value", "attempt")).alias("redrawn"))
+        .agg(F.collect_set(F.struct("entity.kind", "entity.value", "settled_kind", "attempt")).alias("redrawn"))
     )
 
     rewritten = rows.join(redrawn_by_row, "row_key", "left").select("document", rewrite(text, "redrawn").alias("new"))

@@ -106,7 +106,8 @@ def test_a_crowded_format_gives_no_collisions(spark, settings):
         texts = [text.split() for text, _ in replaced(spark, [f"{address} {addresses[0]}" for address in addresses])]
     own, shared = map(set, zip(*texts))
     assert len(own) == len(addresses) and own.isdisjoint(addresses) and shared == {texts[0][0]}
-    assert len(surrogates.draw_surrogate(KEY, "ssn", "219099999", attempt=20)) > 9
+    assert ipaddress.ip_address(surrogates.draw_surrogate(KEY, "ipv4", "216.201.202.129", attempt=20))
+    assert [len(surrogates.draw_surrogate(KEY, "ssn", "219099999", attempt)) for attempt in (20, 64)] == [9, 10]
 
 
 def test_nothing_personal_is_left_in_the_sample_and_nothing_else_changes(spark, sample):
@@ -125,3 +126,29 @@ def test_awkward_rows_and_empty_tables_pass_through(spark):
     assert result.columns == documents.columns
     assert_same_rows(rows_of(result.drop("entities")), rows_of(documents.drop("entities")))
     assert surrogates.replace_personal_data(documents.limit(0), KEY).collect() == []
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Dunstan Okoro met Ingrith Mehlhorn, and Okoro left.", "Dunstan Okoro Ingrith Mehlhorn Okoro"),
+        ("Signed: JOHN QUILL", "JOHN QUILL"),
+        ("Mr. Ludolf van Stavenhoven plays.", "Ludolf Stavenhoven"),
+        ("你好，王小伟先生。我认识王小伟。", "王小伟 王小伟"),
+        ("قال السيد سمير حداد.", "سمير حداد"),
+        ("Иван Петров ушёл. Ивана Петрова нет.", "Иван Петров Ивана Петрова"),
+        ("Mr. White left the White House, said White.", "White White"),
+        ("The Supreme Court said so, and Acme Rubber Company replied. Then Quill said no.", ""),
+        ("Order number 4111111111111112, or call 555 123 4567.", "555 123 4567"),
+    ],
+)
+def test_whole_names_are_found_and_things_that_look_alike_are_not(text, expected):
+    mentions = [mention for *_, own in surrogates.find_mentions(pa.array([text])) for mention in own]
+    assert " ".join(text[mention.start : mention.end] for mention in mentions) == expected
+
+
+def test_titles_settle_gender_across_the_corpus_and_declined_names_follow(spark):
+    texts = ["Mrs Zelda Stave", "Dr. Zelda Stave", "Mrs Jean Quill", "Иван Петров, у Петрова", "王小伟先生"]
+    titled, doctor, jean, russian, han = ([name for _, name in own] for _, own in replaced(spark, texts))
+    assert titled == doctor and titled[0].endswith("na") and jean[0].endswith("na")
+    assert russian[2] == russian[1] + "а" and regex.fullmatch(r"\p{Han}{3}", han[0]) and han != ["王小伟"]
