@@ -13,23 +13,24 @@ no task holds a whole source.
 
 import heapq
 import random
-from bisect import bisect_right
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir, task_count
+from siftwell.operators.scaling import broadcast_if_small, checkpoint_for_join, ensure_checkpoint_dir, task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The plan has a row for each source, as the caller's weights do. More sources than this are refused.
 MAX_SOURCES = 200_000
-# Blocks shrink until the smallest target spans this many, so that rounding misses no target by much.
+# A target spans at least this many blocks, so that rounding misses none by much. Sources that are too small for
+# the usual block are apportioned among themselves, in blocks that are `_BLOCK_RATIO` times smaller, and so on.
 MIN_BLOCKS_PER_SOURCE = 500
+_BLOCK_RATIO = 16
 
 
 @dataclass
@@ -38,7 +39,7 @@ class MixPlan:
 
     sizes: np.ndarray
     targets: np.ndarray
-    block_tokens: int
+    block_tokens: np.ndarray
     quotas: np.ndarray  # (source, shard): blocks
     first_blocks: np.ndarray
 
@@ -90,28 +91,39 @@ def plan_mix(
     tokens = np.array(list(sizes.values()), np.int64)
     votes = np.array([weights.get(source, 0) for source in sizes], float)
     targets = capped_targets(tokens, votes, budget_share * tokens.sum(), max_epochs)
-    smallest = targets[targets > 0].min(initial=max_block_tokens * MIN_BLOCKS_PER_SOURCE)
-    block_tokens = max(int(smallest // MIN_BLOCKS_PER_SOURCE), 1)
-
-    limits = max_epochs * tokens // block_tokens
-    house = min(round(targets.sum() / block_tokens), int(limits[targets > 0].sum()))
-    seats = [np.zeros(len(sizes), np.int64)]
-    for shard in range(shards):
-        seats.append(sainte_lague(targets, house * (shard + 1) // shards, seats[-1], limits))
+
+    usual = targets.sum() / max(np.count_nonzero(targets), 1) / _BLOCK_RATIO / MIN_BLOCKS_PER_SOURCE
+    block_tokens = np.full(len(sizes), int(np.clip(usual, 1, max_block_tokens)))
+    while (coarse := (block_tokens > 1) & (0 < targets) & (targets < MIN_BLOCKS_PER_SOURCE * block_tokens)).any():
+        block_tokens[coarse] = np.maximum(block_tokens[coarse] // _BLOCK_RATIO, 1)
+
+    seats, limits = np.zeros((shards + 1, len(sizes)), np.int64), max_epochs * tokens // block_tokens
+    for size in np.unique(block_tokens):
+        own = (block_tokens == size) & (targets > 0)
+        house = min(round(targets[own].sum() / size), int(limits[own].sum()))
+        for filled in range(1, shards + 1):
+            seats[filled, own] = sainte_lague(targets[own], house * filled // shards, seats[filled - 1, own], limits[own])
     first_tokens = [int(random.Random(repr((seed, name))).random() * size) for name, size in sizes.items()]
     first_blocks = np.array(first_tokens, np.int64) // block_tokens
     return MixPlan(tokens, targets, block_tokens, np.diff(seats, axis=0).T, first_blocks)
 
 
-def _selected_spans(begin: int, size: int, ring_size: int, shard_ends: np.ndarray) -> Iterator[dict]:
+def _selected_spans(begin: Column, size: Column, ring_size: Column, shard_ends: Column) -> Column:
     """The selected words of a document that begins `begin` tokens after its source's first block."""
-    for lap, lap_begin in enumerate(range(begin, shard_ends[-1], max(ring_size, 1))):
-        position, stop = max(lap_begin, 0), min(lap_begin + size, shard_ends[-1])
-        while position < stop:
-            shard = bisect_right(shard_ends, position)
-            end = min(stop, shard_ends[shard])
-            yield {"shard": shard, "lap": lap, "first_word": position - lap_begin, "n_words": end - position}
-            position = end
+
+    def spans_in(lap: Column) -> Column:
+        lap_begin = begin + lap * ring_size
+
+        def span(shard_end: Column, shard: Column) -> Column:
+            first = F.greatest(lap_begin, F.get(shard_ends, shard - 1), F.lit(0))
+            stop = F.least(lap_begin + size, shard_end)
+            words = (first - lap_begin).alias("first_word"), (stop - first).alias("n_words")
+            return F.struct(shard.alias("shard"), lap.alias("lap"), *words)
+
+        return F.filter(F.transform(shard_ends, span), lambda found: found["n_words"] > 0)
+
+    last_lap = F.call_function("div", F.element_at(shard_ends, -1) - begin, F.greatest(ring_size, F.lit(1)))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(last_lap.cast("int"), F.lit(0))), spans_in))
 
 
 def _collect_sources(rows: DataFrame) -> list:
@@ -142,7 +154,8 @@ def mix_sources(
     A null text has size 0 and is never taken, a null source is a source of its own, and a source
     without a weight gives nothing. A text of any length may span many blocks. Every row counts, also
     a repeated one or one without id. Equal quotients go to the earlier source by code point. The
-    result depends on the seed but not on partitioning, and other columns never clash with it.
+    result depends on the seed but not on partitioning, and other columns never clash with it. An empty
+    table gives no rows.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -160,7 +173,7 @@ def mix_sources(
 
     sizes = dict(_collect_sources(stretches.groupBy("source").agg(F.sum("size"))))
     plan = plan_mix(sizes, weights, budget_share, max_epochs, shards, max_block_tokens, seed)
-    shard_ends = plan.quotas.cumsum(axis=1) * plan.block_tokens
+    shard_ends = plan.quotas.cumsum(axis=1) * plan.block_tokens[:, None]
     sources = spark.createDataFrame(
         pa.table(
             {
@@ -169,6 +182,7 @@ def mix_sources(
                 "source_size": plan.sizes,
                 "target": plan.targets,
                 "first_token": plan.first_blocks * plan.block_tokens,
+                "shard_ends": pa.array(list(shard_ends), pa.list_(pa.int64())),
             }
         )
     )
@@ -188,11 +202,9 @@ def mix_sources(
         .withColumn("begin", F.col("stretch_begin") + F.sum("size").over(by_turn) - F.col("size"))
     )
 
-    @F.udf("array<struct<shard:int,lap:int,first_word:long,n_words:long>>", useArrow=True)
-    def spans(source_no: int, begin: int, size: int, source_size: int) -> list[dict]:
-        return list(_selected_spans(begin, size, source_size, shard_ends[source_no]))
-
-    selected = placed.withColumn("spans", spans("source_no", "begin", "size", "source_size"))
+    spans = _selected_spans(*map(F.col, ("begin", "size", "source_size", "shard_ends")))
+    ends = broadcast_if_small(sources.select("source_no", "shard_ends"), 2 * shard_ends.nbytes)
+    selected = placed.join(ends, "source_no").withColumn("spans", spans)
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.n_words)
     return selected.select("document", "size", "source_size", "target", taken.alias("taken"), "spans")
 
