@@ -16,6 +16,7 @@ MAX_EDITS = 2
 # A term is cut into so many segments, of which a misspelling leaves all but `MAX_EDITS` intact.
 _SEGMENTS = 4
 _EDITED_SEGMENTS = list(combinations(range(_SEGMENTS), MAX_EDITS))
+SEGMENT_KEYS = len(_EDITED_SEGMENTS)
 
 # How many characters of each word an edit uses up: a replacement, a deletion, an insertion and a swap.
 _EDIT_SHAPES = [(1, 1), (1, 0), (0, 1), (2, 2)]
@@ -79,21 +80,16 @@ def edit_distance(left: Column, right: Column) -> Column:
     return F.transform(F.array(F.aggregate(strides, F.lit(0), widen_start, after_start)), _distance_of_cores)[0]
 
 
-def _border(size: Column, segment: Column | int) -> Column:
-    return (size / _SEGMENTS * segment).cast("int")
+def _border(size: Column, segment: Column) -> Column:
+    return F.call_function("div", size.cast("bigint") * segment, F.lit(_SEGMENTS)).cast("int")
 
 
-def segment_keys(term: Column) -> Column:
-    """Six join keys of an indexed term: its length, and what is left of it without each pair of its segments."""
-    size = F.length(term)
-    borders = [_border(size, segment) for segment in range(_SEGMENTS + 1)]
-    segments = [term.substr(start + 1, stop - start) for start, stop in zip(borders, borders[1:])]
-
-    def key(edited: tuple[int, int]) -> Column:
-        intact = (text for segment, text in enumerate(segments) if segment not in edited)
-        return F.concat_ws("/", size, *map(F.lit, edited), F.concat(*intact))
-
-    return F.array(*map(key, _EDITED_SEGMENTS))
+def segment_key(term: Column, number: Column) -> Column:
+    """One of the `SEGMENT_KEYS` of an indexed term: a hash of its length and of all but two of its segments."""
+    size, (first, second) = F.length(term), (F.lit(list(own))[number] for own in zip(*_EDITED_SEGMENTS))
+    gap_start = _border(size, first + 1)
+    before, after = term.substr(F.lit(1), _border(size, first)), term.substr(_border(size, second + 1) + 1, size)
+    return F.xxhash64(size, first, second, before, term.substr(gap_start + 1, _border(size, second) - gap_start), after)
 
 
 def _ways_to_misspell(edits: int) -> list[dict]:
@@ -116,7 +112,7 @@ def _ways_to_misspell(edits: int) -> list[dict]:
 
 
 def misspelling_keys(word: Column, edits: Column) -> Column:
-    """Join keys, of which every term within so many `edits` of the word has one among its `segment_keys`."""
+    """Join keys, of which every term within so many `edits` of the word has one as a `segment_key`."""
 
     def intact(start: Column, size: Column, late: Column) -> Column:
         return F.concat(word.substr(start + 1, size - 1), word.substr(start + size + late, F.least(size, F.lit(1))))
@@ -127,7 +123,7 @@ def misspelling_keys(word: Column, edits: Column) -> Column:
         gap_start = _border(size, first + 1)
         between = intact(gap_start + way["shift"], _border(size, second) - gap_start, way["late"][1])
         after = F.right(word, size - _border(size, second + 1))
-        return F.concat_ws("/", size, first, second, F.concat(before, between, after))
+        return F.xxhash64(size, first, second, before, between, after)
 
     shape = "array<array<struct<edited:array<int>,longer:int,shift:int,late:array<int>>>>"
     ways = constant([_ways_to_misspell(number) for number in range(MAX_EDITS + 1)], shape)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.constants import constant
 from siftwell.functions.expressions import Expression
-from siftwell.functions.spelling import edit_distance, may_be_close, misspelling_keys, segment_keys
+from siftwell.functions.spelling import SEGMENT_KEYS, edit_distance, may_be_close, misspelling_keys, segment_key
 from siftwell.functions.text import wildcard_infix, wildcard_prefix, wildcard_tests
 from siftwell.operators.ranking import sorted_slices
 from siftwell.operators.scaling import (
@@ -43,20 +43,23 @@ _START, _END = "\x02", "\x03"
 # A kind of key is the length of an n-gram, or this.
 _SEGMENTS = 0
 _KEY_BYTES = 32
+_PIECE_LENGTH = 64
 
 
-def term_grams(term: Column, length: int) -> Column:
-    """The distinct n-grams of one length under which a term is found. None of them holds a wildcard sign."""
-    at_each_character = F.lit(f"(?s)(?=([^*?]{{{length}}})|).")
-    grams = F.regexp_extract_all(F.concat(F.lit(_START), term, F.lit(_END)), at_each_character, 1)
-    return F.array_remove(F.array_distinct(grams), "")
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit(_START), text, F.lit(_END))
 
 
 def pattern_grams(pattern: Column) -> Column:
-    """The longest n-grams that every term holds which fits a wildcard pattern. There is at least one."""
-    unescaped = F.regexp_replace(pattern, r"(?s)\\(.)", "$1")
-    by_length = (term_grams(unescaped, length) for length in range(LONGEST_GRAM, 0, -1))
-    return F.coalesce(*(F.nullif(grams, F.array().cast("array<string>")) for grams in by_length))
+    """The longest n-grams that every term holds which fits a wildcard pattern. There is at least one.
+
+    An escaped wildcard sign is taken for a gap too, which only loses a few n-grams.
+    """
+    plain, grams = _marked(F.regexp_replace(pattern, r"(?s)\\(.)", "$1")), F.when(F.lit(False), None)
+    for length in range(LONGEST_GRAM, 0, -1):
+        gram = f"[^*?]{{{length}}}"
+        grams = grams.when(plain.rlike(gram), F.regexp_extract_all(plain, F.lit(f"(?s)(?=({gram}))."), 1))
+    return F.array_distinct(grams)
 
 
 def _outlines(expression: Column | str) -> Column:
@@ -70,22 +73,19 @@ def _outlines(expression: Column | str) -> Column:
 
 def _lookups(tests: DataFrame) -> DataFrame:
     """One row per way to pass a test, with the `keys` of one `kind` that a term must all have for it."""
-    fuzzy, ways = F.lit(False), []
-    if "wildcard" in tests.columns:
-        ways.append(F.when(F.col("wildcard").isNotNull(), F.array("wildcard")))
-    if "expression" in tests.columns:
-        ways.append(_outlines("expression"))
+    outlines = [F.when(F.isnotnull("wildcard"), F.array("wildcard"))] if "wildcard" in tests.columns else []
+    outlines += [_outlines("expression")] if "expression" in tests.columns else []
+    lookups, keys, kind = tests.distinct(), [], F.lit(_SEGMENTS)
+    if outlines:
+        lookups = lookups.withColumn("grams", F.explode_outer(F.coalesce(*outlines)))
+        lookups = lookups.withColumn("grams", pattern_grams(F.col("grams")))
+        keys.append(F.transform("grams", lambda gram: F.xxhash64(gram)))
+        kind = F.coalesce(F.length(F.col("grams")[0]), kind)
     if "resembles" in tests.columns:
-        fuzzy = F.col("resembles").isNotNull()
-        ways.append(F.when(fuzzy, misspelling_keys(F.col("resembles"), F.col("edits"))))
-    lookups = (
-        tests.distinct()
-        .withColumn("way", F.explode(F.coalesce(*ways)))
-        .withColumn("keys", F.when(fuzzy, F.array("way")).otherwise(pattern_grams(F.col("way"))))
-        .withColumn("kind", F.when(fuzzy, _SEGMENTS).otherwise(F.length(F.col("keys")[0])))
-        .withColumn("keys", F.transform("keys", lambda key: F.xxhash64(*FIELD, key)))
-        .drop("way")
-    )
+        lookups = lookups.withColumn("key", F.explode_outer(misspelling_keys(F.col("resembles"), F.col("edits"))))
+        keys.append(F.array("key"))
+    in_field = F.transform(F.coalesce(*keys), lambda key: F.xxhash64(*FIELD, key))
+    lookups = lookups.select(*tests.columns, kind.alias("kind"), in_field.alias("keys"))
     if "wildcard" not in tests.columns:
         return lookups
     pattern = F.col("wildcard")
@@ -97,23 +97,33 @@ def _lookups(tests: DataFrame) -> DataFrame:
 
 def _keyed_terms(tokens: DataFrame, lookups: DataFrame, summary: dict) -> DataFrame:
     """The index of the dictionary: a row for each distinct term and `key` of the kinds that its field needs."""
-    spark, term = tokens.sparkSession, F.col("term")
-    terms = tokens.select(*FIELD, term)
+    spark, term, kind, place = tokens.sparkSession, F.col("term"), F.col("kind"), F.col("place")
+    terms = tokens.select(*FIELD, term).where(term.isNotNull())
     if fits_broadcast(spark, summary["field_bytes"]):
-        kinds = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("kind"))).alias("kinds")
+        kinds = F.bit_or(F.call_function("shiftleft", F.lit(1), kind)).alias("kinds")
         terms = terms.join(F.broadcast(lookups.groupBy(FIELD).agg(kinds)), FIELD)
     else:
         terms = terms.withColumn("kinds", F.lit(-1))
 
-    def keys_of(kind: int) -> Column:
-        keys = segment_keys(term) if kind == _SEGMENTS else term_grams(term, kind)
-        return F.when((F.col("kinds").bitwiseAND(1 << kind) != 0) & term.isNotNull(), keys).otherwise(F.array())
-
-    keyed = terms.distinct().select(*FIELD, term, F.explode(F.concat(*map(keys_of, summary["kinds"]))).alias("key"))
-    keyed = keyed.withColumn("key", F.xxhash64(*FIELD, "key"))
+    # Finding a character takes a walk from the start of its text, so a long term is read in overlapping pieces.
+    overlapping = F.lit(f"(?s)(?=(.{{1,{_PIECE_LENGTH + LONGEST_GRAM - 1}}})).{{1,{_PIECE_LENGTH}}}")
+    is_whole = (kind == _SEGMENTS) | (F.octet_length(term) < _PIECE_LENGTH)
+    pieces = F.when(is_whole, F.array(_marked(term))).otherwise(F.regexp_extract_all(_marked(term), overlapping, 1))
+    places = F.when(kind == _SEGMENTS, SEGMENT_KEYS).otherwise(F.length("piece") - kind + 1)
+    key = F.xxhash64(F.col("piece").substr(place + 1, kind))
+    if _SEGMENTS in summary["kinds"]:
+        key = F.when(kind == _SEGMENTS, segment_key(term, place)).otherwise(key)
+    keyed = (
+        terms.distinct()
+        .withColumn("kind", F.explode(F.lit(summary["kinds"])))
+        .where(F.getbit("kinds", kind) == 1)
+        .withColumn("piece", F.explode(pieces))
+        .select("*", F.posexplode(F.array_repeat(F.lit(0), places)).alias("place", "filler"))
+        .select(*FIELD, term, F.xxhash64(*FIELD, key).alias("key"))
+    )
     if fits_broadcast(spark, _KEY_BYTES * summary["keys"]):
-        return keyed.join(F.broadcast(lookups.select(F.explode("keys").alias("key"))), "key", "left_semi")
-    return keyed
+        keyed = keyed.join(F.broadcast(lookups.select(F.explode("keys").alias("key"))), "key", "left_semi")
+    return keyed.distinct().checkpoint()
 
 
 def _candidates_and_summary(tokens: DataFrame, tests: DataFrame) -> tuple[DataFrame, dict]:

@@ -49,6 +49,9 @@ _WHOLE_TOKEN, _BUCKET = -1, -2
 _ANCHOR_LENGTHS = (8, 2, 1, 0)
 _ANCHOR_KEY = [*FIELD, "anchor_length", "anchor"]
 
+# Beyond the first few, only some bounds become borders. A token meets in vain at most the ranges that end in its bucket.
+_FEWEST_BORDERS, _BOUNDS_PER_BUCKET = 127, 16
+
 _BITS_IN_MASK = 64
 
 
@@ -134,8 +137,9 @@ def _anchored(clauses: DataFrame) -> tuple[DataFrame, dict]:
     )
     ensure_checkpoint_dir(clauses.sparkSession)
     anchored, summary = observed.checkpoint(), measured.get
-    # A range is listed once for each bucket that it overlaps, and every bound opens a bucket.
-    return anchored, summary | {"size_in_buckets": summary["size"] + summary["bounds"] * summary["range_size"]}
+    # A range is listed once more for each border that it crosses.
+    borders = max(min(summary["bounds"], _FEWEST_BORDERS), summary["bounds"] // _BOUNDS_PER_BUCKET)
+    return anchored, summary | {"borders": borders, "size_in_buckets": summary["size"] + borders * summary["range_size"]}
 
 
 def _of_asked_fields(rows: DataFrame, clauses: DataFrame, summary: dict) -> DataFrame:
@@ -180,10 +184,11 @@ def _replaced_by_terms(clauses: DataFrame, summary: dict, tokens: DataFrame, pat
     return found.select("test", "term").toDF("sought", "equals").join(askers, "sought").drop("sought")
 
 
-def _in_buckets(clauses: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Repeat each range for the buckets that it overlaps. Their borders, the bounds of all ranges, are returned too."""
-    bounds = clauses.select("at_least", "below").dropna("all").toArrow()
-    borders = sorted({bound for column in bounds for bound in column.drop_null().to_pylist()})
+def _in_buckets(clauses: DataFrame, count: int) -> tuple[DataFrame, list[str]]:
+    """Repeat each range for the buckets that it overlaps. Their borders, `count` of all bounds, are returned too."""
+    ranges = clauses.select("at_least", "below").dropna("all").collect()
+    bounds = sorted(bound for both in ranges for bound in both if bound is not None)
+    borders = sorted({bounds[number * len(bounds) // count] for number in range(count)})
     first = bucket_number(F.col("at_least"), borders)
     last = F.when(F.col("below").isNull(), len(borders)).otherwise(bucket_number(F.col("below"), borders, True))
     buckets = F.when(first <= last, F.sequence(first, last).cast("array<string>"))
@@ -236,7 +241,7 @@ def _matches_and_summary(
     length = F.col("anchor_length")
     anchor = F.when(length == _WHOLE_TOKEN, term).when(length == 0, "")
     if summary["bounds"]:
-        clauses, borders = _in_buckets(clauses)
+        clauses, borders = _in_buckets(clauses, summary["borders"])
         anchor = anchor.when(length == _BUCKET, bucket_number(term, borders).cast("string"))
     passes = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
     tests = {"prefix": term.startswith, "at_least": term.__ge__, "below": term.__lt__}
