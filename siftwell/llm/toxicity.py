@@ -4,11 +4,13 @@ A word enters the network as two vectors: its own, and the sum of those of its c
 carries over to forms that training never saw. A text is read in overlapping windows and is as toxic as
 its worst window, so an insult counts the same at the end of a book as in a single line.
 
-The network is fitted in NumPy on a bounded sample. Scoring is one pass over the corpus without a shuffle.
+The network is fitted in NumPy on a bounded sample, by a task that sends the driver only the weights. Scoring
+is one pass over the corpus without a shuffle.
 """
 
+import io
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,7 @@ _COMMON_WORDS, _TELLING_KEYS = 256, 4096
 _WINDOWS_AT_ONCE = 512
 _TOXIC_PER_STEP, _CLEAN_PER_STEP = 12, 24
 _PUNCTUATION = string.punctuation + "«»„“”‘’¿¡…"
+_NO_EXAMPLES = pa.schema({"text": pa.string(), "label": pa.bool_()}).empty_table()
 
 
 @dataclass
@@ -266,8 +269,21 @@ def fit_toxicity_model(
     scores every text 0; if all are, 1.
     """
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("label"))
-    sample = labelled_sample(documents, labels, max_documents, max_bytes).toArrow().sort_by("turn")
-    return train_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
+
+    def packed_model(batches: Iterable[pa.RecordBatch]) -> bytes:
+        examples = pa.concat_tables([_NO_EXAMPLES, *(pa.table(batch).cast(_NO_EXAMPLES.schema) for batch in batches)])
+        model = train_network(examples["text"].combine_chunks(), examples["label"].to_numpy(), steps, seed)
+        np.savez(arrays := io.BytesIO(), word_keys=model.word_keys, gram_keys=model.gram_keys, **model.weights)
+        return arrays.getvalue()
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [packed_model(batches)]})
+
+    sample = labelled_sample(documents, labels, max_documents, max_bytes).coalesce(1).sortWithinPartitions("turn")
+    # Spark runs no task for a sample that it knows to be empty.
+    fitted = sample.select("text", "label").mapInArrow(fit, "model binary").collect()
+    weights = dict(np.load(io.BytesIO(fitted[0].model if fitted else packed_model([]))))
+    return ToxicityModel(weights.pop("word_keys"), weights.pop("gram_keys"), weights)
 
 
 def score_texts(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
