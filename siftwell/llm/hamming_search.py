@@ -104,7 +104,7 @@ def nearest_codes(
     Returns `query_id`, `rank` from 1, `id` and `distance`. Ties go to the smaller id, and a query that
     is itself among the codes finds itself. A query is compared with all codes of its own length, and
     gets fewer rows if there are fewer than k. Rows with a null id or a null or empty code take no
-    part, a repeated row counts once, and other columns are ignored.
+    part, a repeated row counts once, and other columns are ignored. If either table is empty, so is the result.
     """
     spark = codes.sparkSession
     usable = F.col("id").isNotNull() & (F.octet_length("code") > 0)

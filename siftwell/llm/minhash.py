@@ -205,7 +205,7 @@ def near_duplicate_classes(
     A text that is null or has no words links with nothing, nor does a row without id; both are kept.
     Texts of any length count in full. Rows that share an id count as one document with the links of
     all. Columns other than `doc_id` and `text` are ignored. `tile_shingles` sets the size of the blocks
-    into which a crowded bucket is cut, and never changes the result.
+    into which a crowded bucket is cut, and never changes the result. An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     limit_batch_bytes(documents.sparkSession)

@@ -102,7 +102,8 @@ def plan_mix(
         own = (block_tokens == size) & (targets > 0)
         house = min(round(targets[own].sum() / size), int(limits[own].sum()))
         for filled in range(1, shards + 1):
-            seats[filled, own] = sainte_lague(targets[own], house * filled // shards, seats[filled - 1, own], limits[own])
+            so_far = seats[filled - 1, own]
+            seats[filled, own] = sainte_lague(targets[own], house * filled // shards, so_far, limits[own])
     first_tokens = [int(random.Random(repr((seed, name))).random() * size) for name, size in sizes.items()]
     first_blocks = np.array(first_tokens, np.int64) // block_tokens
     return MixPlan(tokens, targets, block_tokens, np.diff(seats, axis=0).T, first_blocks)

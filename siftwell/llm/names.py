@@ -103,7 +103,8 @@ def name_uses(text: str) -> Iterator[tuple[int, int, str, str]]:
     if not (kinds := _introduced(text)):
         return
     russian = filter(regex.compile(r"\p{Cyrillic}").match, kinds)
-    bases = {stem_of(name) + ending: name for name in russian for ending in CASE_ENDINGS} | {name: name for name in kinds}
+    bases = {stem_of(name) + ending: name for name in russian for ending in CASE_ENDINGS}
+    bases |= {name: name for name in kinds}
     caseless = sorted((name for name in kinds if name == name.upper()), key=len, reverse=True)
     unspaced = (name if regex.match(r"\p{Han}", name) else rf"\b{name}\b" for name in caseless)
     for word in regex.finditer("|".join([rf"\b{_CAPITALISED}(?= (\w+)|)", *unspaced]), text):

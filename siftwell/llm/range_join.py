@@ -91,9 +91,10 @@ def cosine_classes(
     smallest id reachable by links) and `kept` (it has that id).
 
     A row links with nothing, and is kept, if its id, label or vector is null, or if the vector is empty,
-    zero, or holds a null or non-finite number. A repeated row is a copy like any other, and rows that
-    share an id share a component. Other columns are ignored. `max_pivots` and `block_rows`, the size of
-    the blocks into which a crowded cell is cut, never change the result.
+    zero, or holds a null or non-finite number. A repeated row is a copy like any other. Different vectors
+    under one id may end in different components. Other columns are ignored, and an empty table gives no
+    rows. `max_pivots` and `block_rows`, the size of the blocks into which a crowded cell is cut, never
+    change the result.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
     usable = (

@@ -212,7 +212,7 @@ def _in_format_of(written: str, kind: str, value: str, surrogate: str) -> str:
     return "".join(new.upper() if written[place : place + 1].isupper() else new for place, new in enumerate(surrogate))
 
 
-def _rewrite(text: str, mentions: list[Mention], key: bytes, redrawn: Mapping[tuple[str, str], tuple[str, int]]) -> dict:
+def _rewrite(text: str, mentions: list[Mention], key: bytes, redrawn: Mapping[tuple, tuple[str, int]]) -> dict:
     parts, entities, read_to, length = [], [], 0, 0
     for start, end, kind, value in mentions:
         kind, attempt = redrawn.get((kind, value), (kind, 0))

@@ -47,7 +47,9 @@ def test_the_job_matches_the_plain_version(spark, sample):
     assert sum(row[4] is not None for row in found) > 50
 
 
-@pytest.mark.parametrize("options", [{"percent": 100, "min_words": 0}, {"percent": 37, "longest_run": 3, "buckets": 97}])
+@pytest.mark.parametrize(
+    "options", [{"percent": 100, "min_words": 0}, {"percent": 37, "longest_run": 3, "buckets": 97}]
+)
 def test_awkward_rows(spark, options):
     chance = random.Random(1)
     rows = [{"doc_id": n, "text": f"İÉ Don't_STOP {prose(chance, n % 40)}"} for n in range(120)] + awkward_rows()
@@ -72,7 +74,8 @@ def test_empty_tables(spark):
 
 def test_quickselect_equals_sorting_with_ties_and_any_number_of_pivots(spark):
     chance = random.Random(2)
-    keys = [(chance.randrange(-20, 20), chance.choice([-(2**63), 0, 1, 2**63 - 1])) for _ in range(900)] + [(3, 3)] * 450
+    keys = [(chance.randrange(-20, 20), chance.choice([-(2**63), 0, 1, 2**63 - 1])) for _ in range(900)]
+    keys += [(3, 3)] * 450
     rows = spark.createDataFrame(keys, "a long, b long").cache()
 
     def selected(case):
