@@ -7,8 +7,9 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
+from siftwell.functions.segmentation import WORD_RULES
 from siftwell.operators.calls import tenant_name
-from siftwell.plans.json_uploads import load_upload_files
+from siftwell.plans.json_uploads import add_upload_files, load_upload_files
 from siftwell.plans.maintenance import export_index, rebuild_index, rebuild_tenant, restore_index
 from siftwell.plans.search_calls import answer_search_file
 from siftwell.schema import DEFAULT_TENANT, OBJECT_CHANGES, STORE_OBJECTS
@@ -36,6 +37,7 @@ _COMMANDS = {
     "rebuild": ("Index the store's objects anew, for all live apps or for one.", "source index"),
     "search": ("Answer JSON-lines files of search calls.", "index files output"),
     "ingest": ("Make JSON-lines files of free-form uploads the content of an index.", "index files"),
+    "append": ("Add such files to an index, under the field kinds that it has settled.", "index files"),
     "follow": ("Apply Parquet files of index and unindex calls as they arrive, resuming after a stop.", "index files"),
     "compact": ("Fold the changes that lie over the index into its tenant folders.", "index"),
     "export": ("Write the indexed objects as JSON lines, one folder per tenant.", "index output"),
@@ -75,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
             commands[name].add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
 
     commands["rebuild"].add_argument("--app", type=_tenant, help="rebuild only this app")
-    for name in ("search", "ingest"):
+    for name in ("rebuild", "restore"):
+        commands[name].add_argument("--word-rule", choices=WORD_RULES, help="how a new index splits texts and queries")
+    for name in ("search", "ingest", "append"):
         commands[name].add_argument("--default-tenant", type=_tenant, default=DEFAULT_TENANT, help="if no app is named")
     commands["follow"].add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
     commands["follow"].add_argument("--files-per-batch", type=int, default=1000)
@@ -93,10 +97,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     match options.command:
         case "rebuild" if options.app is None:
-            rebuild_index(spark, options.source, options.index).orderBy("tenant").show(1000, truncate=False)
+            described = rebuild_index(spark, options.source, options.index, options.word_rule)
+            described.orderBy("tenant").show(1000, truncate=False)
         case "rebuild":
             store = spark.read.schema(STORE_OBJECTS).parquet(f"{options.source}/store_objects.parquet")
-            rebuild_tenant(SearchIndex(spark, options.index), store, options.app)
+            rebuild_tenant(SearchIndex(spark, options.index, word_rule=options.word_rule), store, options.app)
         case "search":
             answers = answer_search_file(spark, options.index, options.files, options.output, options.default_tenant)
             print(f"Answered {answers.count()} calls.")
@@ -105,6 +110,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 spark, options.files, options.index, options.default_tenant, with_postings=True
             )
             statuses.groupBy("status").count().show()
+        case "append":
+            statuses = add_upload_files(spark, options.files, options.index, options.default_tenant)
+            statuses.groupBy("status").count().show()
         case "follow":
             reader = spark.readStream.schema(OBJECT_CHANGES).option("maxFilesPerTrigger", options.files_per_batch)
             trigger = {"processingTime": options.interval} if options.interval else UNTIL_DONE
@@ -114,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "export":
             export_index(SearchIndex(spark, options.index), options.output)
         case "restore":
-            restore_index(SearchIndex(spark, options.index), options.files)
+            restore_index(SearchIndex(spark, options.index, word_rule=options.word_rule), options.files)
         case "job":
             destination = {"index_path": options.index} if options.index else {}
             options.job(spark, options.source, **destination).write.parquet(options.output)

@@ -99,15 +99,15 @@ def _ways_to_misspell(edits: int) -> list[dict]:
     border counts as an edit of the later segment, and leaves the character before that one place `late`.
     """
     ways = []
-    for (first, second), longer, shift, first_late, second_late in product(
+    for (first, second), longer, shift, *late in product(
         _EDITED_SEGMENTS, range(-edits, edits + 1), (-1, 0, 1), (0, 1), (0, 1)
     ):
         is_apart = second > first + 1
-        is_possible = abs(longer - shift) <= 1 if is_apart else shift == second_late == 0
+        is_possible = abs(longer - shift) <= 1 if is_apart else shift == late[1] == 0
         # A single edit leaves one half of the term intact.
         is_needed = edits == MAX_EDITS or (first, second) in [(0, 1), (2, 3)]
-        if is_possible and is_needed and (first or not first_late):
-            ways.append({"edited": [first, second], "longer": longer, "shift": shift, "late": [first_late, second_late]})
+        if is_possible and is_needed and (first or not late[0]):
+            ways.append({"edited": [first, second], "longer": longer, "shift": shift, "late": late})
     return ways
 
 

@@ -49,7 +49,7 @@ _WHOLE_TOKEN, _BUCKET = -1, -2
 _ANCHOR_LENGTHS = (8, 2, 1, 0)
 _ANCHOR_KEY = [*FIELD, "anchor_length", "anchor"]
 
-# Beyond the first few, only some bounds become borders. A token meets in vain at most the ranges that end in its bucket.
+# Of many bounds only some become borders. A token meets in vain at most the ranges that end in its bucket.
 _FEWEST_BORDERS, _BOUNDS_PER_BUCKET = 127, 16
 
 _BITS_IN_MASK = 64
@@ -139,7 +139,8 @@ def _anchored(clauses: DataFrame) -> tuple[DataFrame, dict]:
     anchored, summary = observed.checkpoint(), measured.get
     # A range is listed once more for each border that it crosses.
     borders = max(min(summary["bounds"], _FEWEST_BORDERS), summary["bounds"] // _BOUNDS_PER_BUCKET)
-    return anchored, summary | {"borders": borders, "size_in_buckets": summary["size"] + borders * summary["range_size"]}
+    size_in_buckets = summary["size"] + borders * summary["range_size"]
+    return anchored, summary | {"borders": borders, "size_in_buckets": size_in_buckets}
 
 
 def _of_asked_fields(rows: DataFrame, clauses: DataFrame, summary: dict) -> DataFrame:
@@ -196,10 +197,32 @@ def _in_buckets(clauses: DataFrame, count: int) -> tuple[DataFrame, list[str]]:
     return clauses.withColumn("anchor", F.explode(anchors)), borders
 
 
+def _joined(tokens: DataFrame, clauses: DataFrame, summary: dict) -> DataFrame:
+    """Look each token up by its anchors, and keep the clauses whose type and remaining tests it passes."""
+    term, length = F.col("term"), F.col("anchor_length")
+    anchor = F.when(length == _WHOLE_TOKEN, term).when(length == 0, "")
+    if summary["bounds"]:
+        clauses, borders = _in_buckets(clauses, summary["borders"])
+        anchor = anchor.when(length == _BUCKET, bucket_number(term, borders).cast("string"))
+    if summary["anchor_lengths"] == [_WHOLE_TOKEN]:
+        tokens = tokens.withColumns({"anchor_length": F.lit(_WHOLE_TOKEN), "anchor": term})
+    else:
+        # Exploding a list of one computes a column once. Spark would copy a plain one into later filters.
+        tokens = tokens.withColumn("anchor_length", F.explode("lengths"))
+        tokens = tokens.withColumn("anchor", F.explode(F.array(anchor.otherwise(F.left(term, length)))))
+
+    passes = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
+    tests = term.startswith(F.col("prefix")), term >= F.col("at_least"), term < F.col("below")
+    for name, test in zip(_ORDER_TESTS, tests):
+        if summary[name]:
+            passes &= F.col(name).isNull() | test
+    clauses = broadcast_if_small(clauses.drop("equals"), summary["size_in_buckets"])
+    return tokens.join(clauses, _ANCHOR_KEY).where(passes)
+
+
 def _matches_and_summary(
     objects: DataFrame, clauses: DataFrame, index: SearchIndex | None, carried: Sequence[str], with_positions: bool
 ) -> tuple[DataFrame, dict]:
-    spark, term = objects.sparkSession, F.col("term")
     unset = F.lit(None).cast("string")
     absent = {name: unset for name in ("field", "equals", *_ORDER_TESTS) if name not in clauses.columns}
     absent |= {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in clauses.columns}
@@ -213,7 +236,7 @@ def _matches_and_summary(
 
     def has_too_many_ranges() -> bool:
         whole_tokens = set(summary["anchor_lengths"]) <= {_WHOLE_TOKEN}
-        return not whole_tokens and not fits_broadcast(spark, summary["size_in_buckets"])
+        return not whole_tokens and not fits_broadcast(objects.sparkSession, summary["size_in_buckets"])
 
     kept = list(dict.fromkeys([*FIELD, "type", "docid", *carried, "child_pos", "lengths"]))
     if index is None:
@@ -237,28 +260,7 @@ def _matches_and_summary(
         tokens = documents.postings(values, terms, kept)
     else:
         tokens = values.select(*kept, F.explode(terms).alias("term"))
-
-    length = F.col("anchor_length")
-    anchor = F.when(length == _WHOLE_TOKEN, term).when(length == 0, "")
-    if summary["bounds"]:
-        clauses, borders = _in_buckets(clauses, summary["borders"])
-        anchor = anchor.when(length == _BUCKET, bucket_number(term, borders).cast("string"))
-    passes = F.col("scope_type").isNull() | (F.col("scope_type") == F.col("type"))
-    tests = {"prefix": term.startswith, "at_least": term.__ge__, "below": term.__lt__}
-    for name in filter(summary.get, tests):
-        passes &= F.col(name).isNull() | tests[name](F.col(name))
-    # Exploding a list of one computes a column once. Spark would copy a plain one into later filters.
-    matches = (
-        tokens.withColumn("anchor_length", F.explode(_lengths_in_use(summary)))
-        .withColumn("anchor", F.explode(F.array(anchor.otherwise(F.left(term, length)))))
-        .join(broadcast_if_small(clauses.drop("equals"), summary["size_in_buckets"]), _ANCHOR_KEY)
-        .where(passes)
-    )
-    return matches, summary
-
-
-def _lengths_in_use(summary: dict) -> Column:
-    return F.lit([_WHOLE_TOKEN]) if summary["anchor_lengths"] == [_WHOLE_TOKEN] else F.col("lengths")
+    return _joined(tokens, clauses, summary), summary
 
 
 def clause_matches(

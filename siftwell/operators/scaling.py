@@ -62,12 +62,14 @@ def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
 
     Spark's own estimate goes by file sizes, and is far too low once texts or lists are exploded.
     """
-    size = F.lit(_BYTES_PER_VALUE * len(rows.schema)).cast("bigint")
+    parts = [f"{_BYTES_PER_VALUE * len(rows.schema)}L"]
     for field in rows.schema:
+        name = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            parts.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+            parts.append(f"coalesce(octet_length(to_json({name})), 0)")
+    size = F.expr(" + ".join(parts))
     return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0)).alias("size")
 
 

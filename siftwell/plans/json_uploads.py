@@ -232,7 +232,8 @@ def load_upload_files(
 def read_field_kinds(index: SearchIndex) -> DataFrame:
     """The `FIELD_KINDS` that an index has settled. Before its first load of files, its objects settle them."""
     if "kinds" in index.release:
-        return index.spark.read.schema(FIELD_KINDS).parquet(*(f"{index.path}/{part}" for part in index.release["kinds"]))
+        folders = [f"{index.path}/{part}" for part in index.release["kinds"]]
+        return index.spark.read.schema(FIELD_KINDS).parquet(*folders)
     ensure_checkpoint_dir(index.spark)
     no_content = index.spark.read.schema(FREE_FORM_CONTENT).parquet()
     objects = all_free_form(index.objects().unionByName(no_content, allowMissingColumns=True))
@@ -277,8 +278,8 @@ def add_upload_files(
 
     may_recur = (F.col("reason") == "damaged_line") | (upload_id >= F.lit(first_upload))
     rejected = entries(load.rejected).join(entries(set_aside.where(may_recur)), "entry", "left_anti").drop("entry")
-    notes = {}
-    for table, earlier, new in [("kinds", earlier_kinds, load.new_kinds), ("quarantine", set_aside, rejected.checkpoint())]:
+    notes, additions = {}, {"kinds": (earlier_kinds, load.new_kinds), "quarantine": (set_aside, rejected.checkpoint())}
+    for table, (earlier, new) in additions.items():
         parts = index.release.get(table)
         if parts is None or len(parts) >= COMPACT_EVERY:
             notes[table] = [_write_part(earlier.unionByName(new), index.path, table)]
@@ -313,7 +314,8 @@ def append_json_files(
         statuses = add_upload_files(spark, f"{files_path}/{number}", index_path)
         loads.append(statuses.select("upload_id", F.lit(number).alias("load_no"), *KEY, "status"))
 
-    held = SearchIndex(spark, index_path).objects().select(F.col("seq").alias("upload_id"), F.lit(True).alias("in_index"))
+    objects = SearchIndex(spark, index_path).objects()
+    held = objects.select(F.col("seq").alias("upload_id"), F.lit(True).alias("in_index"))
     return loads[0].union(loads[1]).join(held, "upload_id", "left").fillna({"in_index": False})
 
 

@@ -42,7 +42,7 @@ log = logging.getLogger(__name__)
 
 
 def describe_index(index: SearchIndex) -> DataFrame:
-    """For each tenant of an index with postings: its `objects`, `children`, distinct `terms`, `postings` and `points`."""
+    """Per tenant of an index with postings: its `objects`, `children`, distinct `terms`, `postings` and `points`."""
     sizes = index.objects().groupBy("tenant").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
     dictionary = index.postings().dropna(subset=["term"]).groupBy("tenant", "field", "term").count()
     terms = dictionary.groupBy("tenant").agg(F.count("*").alias("terms"), F.sum("count").alias("postings"))
@@ -50,14 +50,16 @@ def describe_index(index: SearchIndex) -> DataFrame:
     return sizes.join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
 
 
-def rebuild_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+def rebuild_index(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, word_rule: str | None = None
+) -> DataFrame:
     """Index every live app anew from the store, with postings and points, and describe what was written.
 
     Returns per app its `objects`, `children`, distinct `terms`, `postings` and `points`.
     """
     apps = spark.read.schema(APPS).parquet(f"{data_dir}/apps.parquet")
     store = spark.read.schema(STORE_OBJECTS).parquet(f"{data_dir}/store_objects.parquet")
-    index = SearchIndex(spark, index_path or new_work_folder(spark, "index"))
+    index = SearchIndex(spark, index_path or new_work_folder(spark, "index"), word_rule=word_rule)
 
     live_apps = apps.where(F.col("deleted_at").isNull()).select("tenant")
     live = broadcast_if_small(live_apps)

@@ -246,7 +246,8 @@ class SearchIndex:
         if with_postings:
             self._write_postings_and_points(written, free_form, shards, version)
         top_seq = F.greatest(F.max("seq"), F.lit(self.release["top_seq"]))
-        size, top_docid, top_seq = written.agg(F.count("*"), F.greatest(F.max("docid"), F.lit(top_docid)), top_seq).first()
+        top_docid = F.greatest(F.max("docid"), F.lit(top_docid))
+        size, top_docid, top_seq = written.agg(F.count("*"), top_docid, top_seq).first()
         current |= {"with_postings": with_postings, "free_form": free_form, "top_docid": top_docid, "top_seq": top_seq}
         current |= {"size": size, "buckets": buckets, "changed_postings": []} if "base" in current else {}
         self.publish(**current, shards=shards, **notes)
@@ -412,9 +413,9 @@ class SearchIndex:
         written = self.pending_changes().where(F.col("op") == "index")
         if table == "objects":
             return self._as_objects(written)
-        logged = self._read_versions(table, self.release["changed_postings"], "changed_").drop("version", "shard", "slot")
+        logged = self._read_versions(table, self.release["changed_postings"], "changed_")
         docids = broadcast_if_small(written.select("docid"), self.release["changed_bytes"])
-        return logged.join(docids, "docid", "left_semi")
+        return logged.join(docids, "docid", "left_semi").drop("version", "shard", "slot")
 
     def _with_changes(self, table: str, folded: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
         """Replace the rows of objects with pending changes by those of their newest version."""

@@ -119,8 +119,8 @@ def bucketed_objects(like: DataFrame, buckets: int, path: str) -> Iterator[DataF
     location = _absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({like.schema.toNullable().toDDL()}) USING parquet "
-            f"PARTITIONED BY (version, tenant, shard) CLUSTERED BY (folder) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({like.schema.toNullable().toDDL()}) USING parquet LOCATION '{location}' "
+            f"PARTITIONED BY (version, tenant, shard) CLUSTERED BY (folder) INTO {buckets} BUCKETS"
         )
         spark.catalog.recoverPartitions(name)
         yield spark.table(name)

@@ -111,7 +111,7 @@ def _write_start(start: DataFrame, path: str) -> str:
 def _follow_swaps(
     changes: DataFrame, state: Column, path: str, trigger: Mapping, update: Callable[[DataFrame, dict], dict]
 ) -> StreamingQuery:
-    """Start passing the `state_swaps` of each batch to `update`, which writes and returns the next release's entries."""
+    """Start passing the `state_swaps` of each batch to `update`, which returns the next release's entries."""
     spark = changes.sparkSession
     states = valid_changes(changes).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
     start = spark.readStream.schema(states.drop("seq").schema).parquet(f"{path}/{latest_release(spark, path)['start']}")

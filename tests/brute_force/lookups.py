@@ -35,7 +35,8 @@ def fitting_entries(t, uses, test_of):
 
 def expand_wildcards(t):
     asking = [call for call in t.search_calls if call["api"] == "wildcard" and not b.blank(call["query_text"])]
-    return fitting_entries(t, [(c["search_id"], b.tenant(c["app"]), c["field"], c["query_text"]) for c in asking], b.wildcard)
+    uses = [(call["search_id"], b.tenant(call["app"]), call["field"], call["query_text"]) for call in asking]
+    return fitting_entries(t, uses, b.wildcard)
 
 
 def expand_expressions(t):
@@ -56,7 +57,8 @@ def range_term_counts(t):
             if entry["number_value"] is not None and regex.search(r"[<>]=?$", b.trim(entry["term_key"])):
                 field, test = regex.sub(r"[<>=\s]+$", "", entry["term_key"]), searches.entry_test(entry)
                 inside = [term for term in entries(t).get((b.tenant(call["app"]), field), ()) if test({field: [term]})]
-                yield call["search_id"], number, field, len(inside), min(inside, default=None), max(inside, default=None)
+                ends = min(inside, default=None), max(inside, default=None)
+                yield call["search_id"], number, field, len(inside), *ends
 
 
 def correct_rare_words(t):
@@ -126,7 +128,8 @@ def words_in_any_script(text):
 
 def search_unicode_index(t):
     texts = [
-        {**row, "type": None, "documents": {-1: {b.TEXT: words_in_any_script(row["text"])}}} for row in t.multiscript_texts
+        {**row, "type": None, "documents": {-1: {b.TEXT: words_in_any_script(row["text"])}}}
+        for row in t.multiscript_texts
     ]
     objects = [{name: value for name, value in o.items() if name != "documents"} for o in t.indexed_objects]
     asked = [("calls", call) for call in t.search_calls if call["api"] == "query"]

@@ -31,7 +31,8 @@ STATEMENTS = {
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 }
-BRUTE_FORCE = {name: plain for name, plain in _functions([calls, contents, lookups, searches, writes]).items() if name in JOBS}
+_PLAIN = _functions([calls, contents, lookups, searches, writes])
+BRUTE_FORCE = {name: plain for name, plain in _PLAIN.items() if name in JOBS}
 
 
 def side_by_side(function, arguments):

@@ -235,6 +235,7 @@ class OddRows(random.Random):
     def call_tables(self, objects):
         """The logged calls, a misspelt text, and uploads of whole objects with their own tenant and calls."""
         docids, upload_ids = range(997, 2900, 3), range(10_000, 10_400)
+        misspelt = "veloar tmarinna kösshell bürndi"
         return {
             "search_calls": [
                 {"search_id": n, "called_at": START + timedelta(hours=n % 170), **self.sorted_search(api, docids)}
@@ -248,9 +249,7 @@ class OddRows(random.Random):
                 {"upload_id": n, "app": "whole", "arrived_at": START, "body": self.free_form(obj)}
                 for n, obj in zip(upload_ids, objects)
             ],
-            "indexed_objects": [
-                {"docid": 999, "tenant": "root", "id": "typos", "properties": {"text": "veloar tmarinna kösshell bürndi"}}
-            ],
+            "indexed_objects": [{"docid": 999, "tenant": "root", "id": "typos", "properties": {"text": misspelt}}],
             "multiscript_texts": [],
             "multiscript_searches": [],
         }

@@ -58,6 +58,13 @@ def test_ingest_delete_export_restore_and_search(spark, tmp_path):
         assert rows_of(spark.read.parquet(f"{folder}/out/answers")) == [(1, "query", 2, ["a", "b"], 1)]
 
 
+def test_append_keeps_what_an_earlier_load_wrote(spark, tmp_path):
+    for number, command in enumerate(["ingest", "append"]):
+        (tmp_path / command).write_text(json.dumps({"upload_id": number, "body": json.dumps({"id": command})}))
+        run(command, "--files", tmp_path / command, "--index", tmp_path / "index")
+    assert_same_rows(rows_of(SearchIndex(spark, tmp_path / "index").objects().select("id")), [("ingest",), ("append",)])
+
+
 def test_any_job_can_be_run_by_name(spark, make_tables, tmp_path):
     source = make_tables(indexed_objects=[{"docid": 1, "tenant": "t", "id": "a", "type": "post"}]).path
     run("job", "listings.count_by_type", "--source", source, "--output", tmp_path / "counts")

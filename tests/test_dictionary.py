@@ -54,10 +54,11 @@ def vocabulary():
 @pytest.mark.parametrize("changed", [{}, NO_BROADCASTS], ids=["broadcast", "salted"])
 def test_patterns_and_fuzzy_words_find_what_trying_every_term_finds(spark, settings, changed):
     chance = random.Random(2)
-    terms = ["".join(chance.choices("aab🙂*?\\\x02\x03\n", k=chance.randrange(7))) for _ in range(400)] + [None, "a" * 900]
+    terms = ["".join(chance.choices("aab🙂*?\\\x02\x03\n", k=chance.randrange(7))) for _ in range(400)]
+    terms += [None, "a" * 900]
     tests = [{"wildcard": "".join(chance.choices("aab🙂**?\\\x03", k=chance.randrange(7)))} for _ in range(150)]
     tests += [{"wildcard": "a*" * 200}, {"wildcard": "?" * 900}]
-    expressions = ["", ".*", "(a|b🙂)+.?", "[ab]{2}(a|.*b)", "(aab)?[^a]", "a[*?\\\\].*", "(a|b)(a|b)(a|b)(a|b)(a|b)", "a{900}"]
+    expressions = ["", ".*", "(a|b🙂)+.?", "[ab]{2}(a|.*b)", "(aab)?[^a]", "a[*?\\\\].*", "(a|b)" * 5, "a{900}"]
     tests += [{"expression": text} for text in expressions]
     tests += [{"resembles": word, "edits": number % 3} for number, word in enumerate(["", "", "", *terms[:60]])]
     tokens = tokens_of(spark, terms).union(tokens_of(spark, ["ab", "zzz"], tenant="other"))
@@ -68,8 +69,8 @@ def test_patterns_and_fuzzy_words_find_what_trying_every_term_finds(spark, setti
 
 def test_a_pattern_meets_only_the_holders_of_its_rarest_gram(spark, vocabulary):
     terms = [f"{word}.common" for word in vocabulary]
-    tests = [{"wildcard": "*abc*"}, {"wildcard": "*abc*.common"}, {"wildcard": "??ab*"}, {"expression": ".*(abc|de[fg]).+"}]
-    tests += [{"wildcard": "*abc*xyz*"}, {"wildcard": "ab*?"}]
+    tests = [{"wildcard": "*abc*"}, {"wildcard": "*abc*.common"}, {"wildcard": "??ab*"}]
+    tests += [{"expression": ".*(abc|de[fg]).+"}, {"wildcard": "*abc*xyz*"}, {"wildcard": "ab*?"}]
     met = b.grouped(rows_of(candidate_terms(tokens_of(spark, terms), numbered(spark, tests))), lambda row: row[0])
     for number, grams in enumerate(["abc", "abc", "ab", "abc|def|deg", "xyz", "^ab"]):
         assert {row[-1] for row in met[number]} == {term for term in terms if regex.search(grams, term)}
