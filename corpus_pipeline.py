@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. Its result
 is written as Parquet and read again by the next stage, so a lost executor costs one stage at most.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given. Every stage reads a text of any length in
+full, gives no rows for an empty table, and accepts further columns of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates. Every row stays, and only changed texts get a new `n_chars`."""
+    """Replace personal data and secrets by surrogates. Only changed texts get a new `n_chars`.
+
+    Every row stays, also a repeated one or one without id, and a null or empty text stays as it is.
+    """
     masked = replace_personal_data(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     n_chars = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     document = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -57,7 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `token_ids` and `n_tokens` of every row, with digests of the ids and of the text they decode to.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens, and a repeated row or one without id is encoded like any other.
     """
     return encode_and_decode(docs, read_ranks())
 
