@@ -1,7 +1,7 @@
 """Arrow text columns as NumPy arrays, for the models that run inside tasks."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from siftwell.operators.scaling import session_settings
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SMALL_BATCH, LARGE_BATCH = str(2 * 1024**2), str(64 * 1024**2)
 _ROW_OVERHEAD_BYTES = 256
@@ -24,6 +26,11 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, SMALL_BATCH)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """`limit_batch_bytes` for the Spark jobs that run within the block, and for no later ones."""
+    return session_settings(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, SMALL_BATCH)})
+
+
 @contextmanager
 def large_batches(spark: SparkSession) -> Iterator[None]:
     """Lift `limit_batch_bytes` for the Spark jobs that run within the block, and for no later ones."""

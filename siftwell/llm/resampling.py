@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.constants import constant
+from siftwell.llm.arrays import small_batches
 from siftwell.operators.ranking import rank_all
 from siftwell.operators.scaling import ensure_checkpoint_dir
 
@@ -50,7 +51,8 @@ def _bucket_counts(texts: DataFrame, buckets: int, longest_run: int) -> np.ndarr
         yield pa.record_batch({"bucket": np.flatnonzero(own), "features": own[own > 0]})
 
     parts = texts.select(F.col("text").cast("binary")).mapInArrow(count_features, "bucket long, features long")
-    counted = parts.groupBy("bucket").agg(F.sum("features").alias("features")).toArrow()
+    with small_batches(texts.sparkSession):
+        counted = parts.groupBy("bucket").agg(F.sum("features").alias("features")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[counted["bucket"].to_numpy()] = counted["features"].to_numpy()
     return counts
@@ -136,9 +138,9 @@ def resample_towards(
         .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
         .withColumn("row", F.monotonically_increasing_id())
         .observe(competing, F.count_if("competes").alias("documents"))
-        .checkpoint()
-        .withColumns({"demerit": -F.col("score"), "rank": F.lit(None).cast("long")})
     )
+    with small_batches(documents.sparkSession):
+        scored = scored.checkpoint().withColumns({"demerit": -F.col("score"), "rank": F.lit(None).cast("long")})
 
     result = ["doc_id", "n_features", "weight", "score", "rank"]
     if (k := percent * competing.get["documents"] // 100) == 0:
