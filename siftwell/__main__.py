@@ -14,7 +14,6 @@ from siftwell.plans.maintenance import export_index, rebuild_index, rebuild_tena
 from siftwell.plans.search_calls import answer_search_file
 from siftwell.schema import DEFAULT_TENANT, OBJECT_CHANGES, STORE_OBJECTS
 from siftwell.sources.index import SearchIndex
-from siftwell.sources.layout import MAX_PUSHED_SLOTS
 from siftwell.streaming.feeds import UNTIL_DONE, follow_changes
 
 SETTINGS = {
@@ -24,8 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark release checkpoints that no DataFrame uses any more, which matters for long streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Parquet skips pages by each value of a list up to this length, and beyond it only by their range.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_SLOTS),
     # A stream runs the same plans in every batch, and they need more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes building a plan several times slower.

@@ -11,6 +11,7 @@ A clause is a row that has the `SEARCH_COLUMNS` of its search, and those of the
 Patterns and fuzzy words are first replaced by the terms that pass them. A token is then looked up by its
 text, by its first characters, and by its bucket among the bounds of all ranges. If the clauses are too many to
 broadcast, prefixes and ranges are replaced by their terms as well, and the join is on whole tokens alone.
+A batch with only a few wildcard patterns per field tries them in the join, which needs no shuffle at all.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siftwell.functions.fields import newest_first
-from siftwell.functions.text import is_filled, is_plain, trimmed, words
+from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests, words
 from siftwell.operators import documents
 from siftwell.operators.dictionary import FIELD, PATTERN_TESTS, bucket_number, passing_terms, terms_in_ranges
 from siftwell.operators.ranking import first_rows
@@ -52,6 +53,9 @@ _ANCHOR_KEY = [*FIELD, "anchor_length", "anchor"]
 # Of many bounds only some become borders. A token meets in vain at most the ranges that end in its bucket.
 _FEWEST_BORDERS, _BOUNDS_PER_BUCKET = 127, 16
 
+# So many wildcard patterns on one field of a tenant cost a token less than its entry in a dictionary.
+_FEW_WILDCARDS = 16
+
 _BITS_IN_MASK = 64
 
 
@@ -165,6 +169,17 @@ def _asked_postings(index: SearchIndex, clauses: DataFrame, summary: dict) -> Da
     return postings if index.is_free_form else postings.where(F.col("field").isin(sorted(summary["known_fields"])))
 
 
+def _has_only_a_few_wildcards(clauses: DataFrame, summary: dict) -> bool:
+    """Whether trying the patterns on every token costs less than making a dictionary would."""
+    in_use = [name for name in PATTERN_TESTS if summary.get(name)]
+    if in_use != ["wildcard"] or not fits_broadcast(clauses.sparkSession, 8 * summary["size_in_buckets"]):
+        return False
+    as_regex, _ = wildcard_tests(F.col("wildcard"))
+    is_cheap = (F.count("*") <= _FEW_WILDCARDS) & (F.count(as_regex) == F.count("*"))
+    by_field = clauses.dropna(subset=["wildcard"]).groupBy(FIELD).agg(is_cheap.alias("is_cheap"))
+    return by_field.where(~F.col("is_cheap")).isEmpty()
+
+
 def _replaced_by_terms(clauses: DataFrame, summary: dict, tokens: DataFrame, patterns: bool) -> DataFrame:
     """Replace each pattern, or else each prefix and range, by one clause for every term of its field that passes."""
     given = [name for name in (*_ORDER_TESTS, *PATTERN_TESTS, "edits") if name in clauses.columns]
@@ -216,6 +231,8 @@ def _joined(tokens: DataFrame, clauses: DataFrame, summary: dict) -> DataFrame:
     for name, test in zip(_ORDER_TESTS, tests):
         if summary[name]:
             passes &= F.col(name).isNull() | test
+    if "regex" in clauses.columns:
+        passes &= F.isnull("regex") | (term.contains(F.col("infix")) & F.rlike(term, F.col("regex")))
     clauses = broadcast_if_small(clauses.drop("equals"), summary["size_in_buckets"])
     return tokens.join(clauses, _ANCHOR_KEY).where(passes)
 
@@ -230,6 +247,11 @@ def _matches_and_summary(
     if "field_class" in clauses.columns:
         clauses = _with_named_fields(clauses, objects, index).drop("field_class")
     clauses, summary = _anchored(clauses)
+    if _has_only_a_few_wildcards(clauses, summary):
+        pattern = F.col("wildcard")
+        tests = {"infix": wildcard_infix(pattern), "regex": wildcard_tests(pattern)[0]}
+        clauses = clauses.withColumns({"prefix": F.coalesce("prefix", wildcard_prefix(pattern)), **tests})
+        clauses, summary = _anchored(clauses.drop("wildcard"))
 
     def has_patterns() -> bool:
         return any(summary.get(name) for name in PATTERN_TESTS)

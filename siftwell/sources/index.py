@@ -14,6 +14,7 @@ An index that has been given a free-form object has the `FREE_FORM_COLUMNS` from
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,7 +151,7 @@ class SearchIndex:
 
     def objects(self) -> DataFrame:
         """The current objects: `docid`, `tenant`, the object columns and `seq`."""
-        return self._with_changes("objects", self._as_objects(self._folded_objects()))
+        return self._with_changes(self._as_objects(self._folded_objects()), lambda: self._of_changes("objects"))
 
     def objects_by_key(self, keys: DataFrame) -> DataFrame:
         """The current objects with the `tenant` and `id` of some row. The objects of a written index are not shuffled.
@@ -173,18 +174,18 @@ class SearchIndex:
         else:
             stored = self._current("objects", keys) if self.is_written else self._folded_objects()
             found = self._as_objects(stored.join(sought, KEY, "left_semi"))
-        return self._with_changes("objects", found, sought)
+        return self._with_changes(found, lambda: self._of_changes("objects").join(sought, KEY, "left_semi"))
 
     def postings(self, asked: DataFrame | None = None) -> DataFrame | None:
         """The current postings of all fields, or None if the index keeps none.
 
         Given the `tenant`, `field` and `term` that are `asked`, it leaves out most others. A null term is any term.
         """
-        return self._with_changes("postings", self._current("postings", asked)) if self.has_postings else None
+        return self._derived("postings", asked)
 
     def points(self, asked: DataFrame | None = None) -> DataFrame | None:
         """The current geo points, like `postings`. They are `asked` for by `tenant` and `cell`."""
-        return self._with_changes("points", self._current("points", asked)) if self.has_postings else None
+        return self._derived("points", asked)
 
     def changes(self) -> DataFrame:
         """The changes so far. Those that were folded into the objects have at least their key and `seq`."""
@@ -408,20 +409,24 @@ class SearchIndex:
             return all_free_form(rows.select(*COLUMNS, *FREE_FORM_COLUMNS))
         return rows.select(COLUMNS)
 
-    def _of_changes(self, table: str) -> DataFrame:
+    def _of_changes(self, table: str, asked: DataFrame | None = None) -> DataFrame:
         """The rows that the pending changes add to a table."""
         written = self.pending_changes().where(F.col("op") == "index")
         if table == "objects":
             return self._as_objects(written)
         logged = self._read_versions(table, self.release["changed_postings"], "changed_")
+        logged = logged if asked is None else logged.where(layout.may_answer(asked, table, {}))
         docids = broadcast_if_small(written.select("docid"), self.release["changed_bytes"])
         return logged.join(docids, "docid", "left_semi").drop("version", "shard", "slot")
 
-    def _with_changes(self, table: str, folded: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
-        """Replace the rows of objects with pending changes by those of their newest version."""
+    def _derived(self, table: str, asked: DataFrame | None) -> DataFrame | None:
+        if not self.has_postings:
+            return None
+        return self._with_changes(self._current(table, asked), lambda: self._of_changes(table, asked))
+
+    def _with_changes(self, folded: DataFrame, added: Callable[[], DataFrame]) -> DataFrame:
+        """Replace the rows of objects with pending changes by those `added` for their newest version."""
         if not self.release["changed_bytes"]:
             return folded
-        added = self._of_changes(table)
-        added = added if only_keys is None else added.join(only_keys, KEY, "left_semi")
         changed = broadcast_if_small(self.pending_changes().select(KEY), self.release["changed_bytes"])
-        return added.unionByName(folded.join(changed, KEY, "left_anti")).select(folded.columns)
+        return added().unionByName(folded.join(changed, KEY, "left_anti")).select(folded.columns)

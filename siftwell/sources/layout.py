@@ -6,6 +6,7 @@ hash their keys alike, so Spark prunes all other folders and Parquet skips all o
 follows the size of the tenant, so a small one keeps a single file.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -40,7 +41,9 @@ _SHARDS_PER_TASK = 4
 
 # A batch that names more folders than this reads all of them, and one with more slots all their pages.
 _MAX_NAMED_FOLDERS = 100_000
-MAX_PUSHED_SLOTS = 200
+_MAX_PUSHED_SLOTS = 200
+# By default Spark lets Parquet skip pages by each value of a list this long, and by the mere range of a longer one.
+_SLOTS_PER_LIST = 10
 
 
 def shard_counts(objects: DataFrame, index_size: int) -> dict[str, int]:
@@ -50,12 +53,14 @@ def shard_counts(objects: DataFrame, index_size: int) -> dict[str, int]:
     and is at least that which lets the tenant's share of all tasks write it. The `objects` may be only part
     of an index of `index_size`.
     """
-    sizes, size = objects.groupBy("tenant").count(), F.col("count")
-    share = size / F.greatest(sizes.agg(F.sum("count")).scalar(), F.lit(index_size))
-    for_tasks = F.least(share * _SHARDS_PER_TASK * task_count(objects.sparkSession), size / _SMALLEST_SHARD)
-    wanted = F.greatest(F.sqrt(size / _OBJECTS_PER_SQUARE), for_tasks)
-    counts = sizes.select("tenant", F.pow(2, F.floor(F.log2(wanted))).cast("int").alias("shards"))
-    return dict(counts.where(F.col("shards") > 1).orderBy(F.desc("shards")).limit(MAX_DIVIDED_TENANTS).collect())
+    sizes = dict(objects.groupBy("tenant").count().orderBy(F.desc("count")).limit(MAX_DIVIDED_TENANTS).collect())
+    even_shard = max(sum(sizes.values()), index_size) / (_SHARDS_PER_TASK * task_count(objects.sparkSession))
+    counts = {}
+    for tenant, size in sizes.items():
+        wanted = int(max(math.sqrt(size / _OBJECTS_PER_SQUARE), size / max(even_shard, _SMALLEST_SHARD)))
+        if wanted > 1:
+            counts[tenant] = 2 ** (wanted.bit_length() - 1)
+    return counts
 
 
 def by_tenant(values: Mapping[str, object], default: object) -> Column:
@@ -145,11 +150,13 @@ def may_answer(asked: DataFrame, table: str, counts: Mapping[str, int]) -> Colum
         named = placed.select(F.xxhash64("tenant", shard).alias("folder"), slot.alias("slot"))
     named = named.withColumn("whole", F.isnull("slot"))
 
-    found, in_pages = named.distinct().limit(MAX_PUSHED_SLOTS + 1).collect(), F.lit(True)
-    if len(found) > MAX_PUSHED_SLOTS:
+    found, in_pages = named.distinct().limit(_MAX_PUSHED_SLOTS + 1).collect(), F.lit(True)
+    if len(found) > _MAX_PUSHED_SLOTS:
         found = named.drop("slot").distinct().limit(_MAX_NAMED_FOLDERS + 1).collect()
     elif not any(row.whole for row in found):
-        in_pages = F.col("slot").isin(sorted({row.slot for row in found}))
+        slots, in_pages = sorted({row.slot for row in found}), F.lit(False)
+        for first in range(0, len(slots), _SLOTS_PER_LIST):
+            in_pages |= F.col("slot").isin(slots[first : first + _SLOTS_PER_LIST])
     if len(found) > _MAX_NAMED_FOLDERS:
         return F.lit(True)
     in_tenants = is_among("xxhash64(tenant)", (row.folder for row in found if row.whole))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwell import Searcher, SearchIndex
-from siftwell.operators import dictionary, ranking
+from siftwell.operators import dictionary, matching, ranking
 from siftwell.operators.calls import with_scope_and_page
 from siftwell.operators.conditions import leading_uses
 from siftwell.operators.matching import matching_documents
@@ -114,6 +114,29 @@ def test_a_pattern_is_tested_once_per_distinct_term(spark, make_tables, monkeypa
     assert rows_of(found.select("total")) == [(200,)] * 20 and tested.value == 5
 
 
+@pytest.mark.parametrize("changed", [{}, NO_BROADCASTS], ids=["among their bounds", "among the sorted terms"])
+def test_hundreds_of_different_ranges_are_met_in_buckets(spark, make_tables, settings, changed):
+    chance = random.Random(13)
+    objects = [{"docid": n, "tenant": "root", "id": str(n), "votes": chance.randrange(-50, 900)} for n in range(400)]
+    calls = []
+    for n in range(300):
+        low, signs = chance.randrange(-50, 900), chance.choice([(">=", "<"), (">", "<="), (">",), ("<",)])
+        terms = [{"term_key": f"votes {sign}", "number_value": low + 9 * place} for place, sign in enumerate(signs)]
+        calls.append({"search_id": n, "api": "count", "terms": terms})
+    with settings(changed):
+        assert_jobs_match(spark, make_tables(indexed_objects=objects, saved_searches=calls), "count_by_terms")
+
+
+def test_wildcards_are_tried_in_the_scan_while_few_and_else_go_through_the_dictionary(spark, odd, monkeypatch):
+    resolved, passing_terms = [], matching.passing_terms
+    monkeypatch.setattr(matching, "passing_terms", lambda *sides: resolved.append(sides) or passing_terms(*sides))
+    assert_jobs_match(spark, odd, "find_by_wildcard")
+    assert not resolved
+    monkeypatch.setattr(matching, "_FEW_WILDCARDS", 1)
+    assert_jobs_match(spark, odd, "find_by_wildcard")
+    assert len(resolved) == 1
+
+
 def test_a_narrow_part_leads_a_search_with_broad_parts():
     query = read_query('+type:post +(creatorid:7 "rare na") -tags:old')
     sizes = [(0, None, 10**6), (1, None, 3), (2, ["rare", "na"], 2), (2, ["rare", "na"], 10**5)]
