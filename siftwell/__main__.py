@@ -13,6 +13,7 @@ from siftwell.plans.json_uploads import add_upload_files, load_upload_files
 from siftwell.plans.maintenance import export_index, rebuild_index, rebuild_tenant, restore_index
 from siftwell.plans.search_calls import answer_search_file
 from siftwell.schema import DEFAULT_TENANT, OBJECT_CHANGES, STORE_OBJECTS
+from siftwell.sources.dictionary import WrittenDictionary
 from siftwell.sources.index import SearchIndex
 from siftwell.streaming.feeds import UNTIL_DONE, follow_changes
 
@@ -37,6 +38,7 @@ _COMMANDS = {
     "append": ("Add such files to an index, under the field kinds that it has settled.", "index files"),
     "follow": ("Apply Parquet files of index and unindex calls as they arrive, resuming after a stop.", "index files"),
     "compact": ("Fold the changes that lie over the index into its tenant folders.", "index"),
+    "dictionary": ("Write the term dictionary that speeds up patterns, or add the new terms to it.", "index"),
     "export": ("Write the indexed objects as JSON lines, one folder per tenant.", "index output"),
     "restore": ("Create an index from an export, keeping its docids.", "files index"),
     "job": ("Run any job, such as tagging.recount_tags, and write its result as Parquet.", "source output"),
@@ -80,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--default-tenant", type=_tenant, default=DEFAULT_TENANT, help="if no app is named")
     commands["follow"].add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
     commands["follow"].add_argument("--files-per-batch", type=int, default=1000)
+    commands["dictionary"].add_argument("--anew", action="store_true", help="also drop the terms that are gone")
     commands["job"].add_argument("job", type=_job, help="module.function")
     commands["job"].add_argument("--index", help="folder of the index, for a job that changes one")
     return parser
@@ -116,6 +119,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             follow_changes(reader.parquet(options.files), SearchIndex(spark, options.index), trigger).awaitTermination()
         case "compact":
             SearchIndex(spark, options.index).compact()
+        case "dictionary":
+            WrittenDictionary(SearchIndex(spark, options.index)).update(options.anew)
         case "export":
             export_index(SearchIndex(spark, options.index), options.output)
         case "restore":

@@ -8,9 +8,13 @@
 
 Only these candidates are tested, each once. Tests are broadcast if their measured size allows. Otherwise
 the joins are salted, so that a common n-gram or a much-asked bucket is shared among tasks.
+
+Patterns and fuzzy words also take `KeyedTerms` in place of tokens, and then read only their candidates.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -45,6 +49,24 @@ _SEGMENTS = 0
 _KEY_BYTES = 32
 _PIECE_LENGTH = 64
 
+# A shorter n-gram is held by so many terms that reading them all costs little more.
+_WRITTEN_KINDS = (_SEGMENTS, LONGEST_GRAM)
+
+
+class KeyedTerms(Protocol):
+    """Terms of which most have their `term_keys` written down, as in `sources.dictionary`."""
+
+    def holder_counts(self, keys: DataFrame) -> DataFrame: ...
+
+    def holders(self, keys: DataFrame) -> DataFrame: ...
+
+    def keyed_terms(self, asked: DataFrame) -> DataFrame: ...
+
+    def unkeyed_terms(self, asked: DataFrame) -> DataFrame: ...
+
+
+Terms = DataFrame | KeyedTerms
+
 
 def _marked(text: Column) -> Column:
     return F.concat(F.lit(_START), text, F.lit(_END))
@@ -95,39 +117,70 @@ def _lookups(tests: DataFrame) -> DataFrame:
     return lookups.withColumns({**parts, "expression": expression}).drop("wildcard")
 
 
-def _keyed_terms(tokens: DataFrame, lookups: DataFrame, summary: dict) -> DataFrame:
-    """The index of the dictionary: a row for each distinct term and `key` of the kinds that its field needs."""
-    spark, term, kind, place = tokens.sparkSession, F.col("term"), F.col("kind"), F.col("place")
-    terms = tokens.select(*FIELD, term).where(term.isNotNull())
-    if fits_broadcast(spark, summary["field_bytes"]):
-        kinds = F.bit_or(F.call_function("shiftleft", F.lit(1), kind)).alias("kinds")
-        terms = terms.join(F.broadcast(lookups.groupBy(FIELD).agg(kinds)), FIELD)
-    else:
-        terms = terms.withColumn("kinds", F.lit(-1))
-
+def term_keys(terms: DataFrame, kinds: Sequence[int] = _WRITTEN_KINDS) -> DataFrame:
+    """Each term with every `key` of some kinds. If the terms have a column `kinds`, its bits narrow their own."""
+    term, kind, place = F.col("term"), F.col("kind"), F.col("place")
     # Finding a character takes a walk from the start of its text, so a long term is read in overlapping pieces.
     overlapping = F.lit(f"(?s)(?=(.{{1,{_PIECE_LENGTH + LONGEST_GRAM - 1}}})).{{1,{_PIECE_LENGTH}}}")
     is_whole = (kind == _SEGMENTS) | (F.octet_length(term) < _PIECE_LENGTH)
     pieces = F.when(is_whole, F.array(_marked(term))).otherwise(F.regexp_extract_all(_marked(term), overlapping, 1))
     places = F.when(kind == _SEGMENTS, SEGMENT_KEYS).otherwise(F.length("piece") - kind + 1)
     key = F.xxhash64(F.col("piece").substr(place + 1, kind))
-    if _SEGMENTS in summary["kinds"]:
+    if _SEGMENTS in kinds:
         key = F.when(kind == _SEGMENTS, segment_key(term, place)).otherwise(key)
-    keyed = (
-        terms.distinct()
-        .withColumn("kind", F.explode(F.lit(summary["kinds"])))
-        .where(F.getbit("kinds", kind) == 1)
+    return (
+        terms.withColumn("kind", F.explode(F.lit(list(kinds))))
+        .where(F.getbit("kinds", kind) == 1 if "kinds" in terms.columns else F.lit(True))
         .withColumn("piece", F.explode(pieces))
         .select("*", F.posexplode(F.array_repeat(F.lit(0), places)).alias("place", "filler"))
         .select(*FIELD, term, F.xxhash64(*FIELD, key).alias("key"))
     )
+
+
+def _written_keys(lookups: DataFrame) -> DataFrame:
+    return lookups.where(F.col("kind").isin(*_WRITTEN_KINDS)).select("tenant", F.explode("keys").alias("key"))
+
+
+def _terms_to_key(tokens: Terms, lookups: DataFrame, kinds: list[int]) -> DataFrame:
+    """The terms whose keys are not written down, with a bit in `lacking` for each such kind of key."""
+    if isinstance(tokens, DataFrame):
+        return tokens.select(*FIELD, "term", F.lit(-1).alias("lacking")).dropna(subset=["term"])
+    terms = tokens.unkeyed_terms(lookups).withColumn("lacking", F.lit(-1))
+    if unwritten := sorted(set(kinds) - set(_WRITTEN_KINDS)):
+        keyed = tokens.keyed_terms(lookups.where(F.col("kind").isin(unwritten)))
+        terms = terms.unionByName(keyed.withColumn("lacking", F.lit(sum(1 << kind for kind in unwritten))))
+    return terms
+
+
+def _keyed_terms(tokens: Terms, lookups: DataFrame, summary: dict) -> DataFrame:
+    """The index of the dictionary: a row for each distinct term and `key` of the kinds that its field needs."""
+    spark, terms = lookups.sparkSession, _terms_to_key(tokens, lookups, summary["kinds"])
+    if fits_broadcast(spark, summary["field_bytes"]):
+        kinds = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("kind"))).alias("kinds")
+        terms = terms.join(F.broadcast(lookups.groupBy(FIELD).agg(kinds)), FIELD)
+    else:
+        terms = terms.withColumn("kinds", F.lit(-1))
+
+    due = terms.select(*FIELD, "term", F.col("kinds").bitwiseAND(F.col("lacking")).alias("kinds"))
+    keyed = term_keys(due.where(F.col("kinds") != 0).distinct(), summary["kinds"])
+    if not isinstance(tokens, DataFrame):
+        keyed = keyed.unionByName(tokens.holders(_written_keys(lookups)))
     if fits_broadcast(spark, _KEY_BYTES * summary["keys"]):
         keyed = keyed.join(F.broadcast(lookups.select(F.explode("keys").alias("key"))), "key", "left_semi")
     return keyed.distinct().checkpoint()
 
 
-def _candidates_and_summary(tokens: DataFrame, tests: DataFrame) -> tuple[DataFrame, dict]:
-    ensure_checkpoint_dir(tokens.sparkSession)
+def _with_rarest_key(lookups: DataFrame, counts: DataFrame, summary: dict) -> DataFrame:
+    """Reduce the `keys` of each lookup to the one with the lowest `count`. Only their own keys may have a count."""
+    holders = broadcast_if_small(counts, _KEY_BYTES * summary["keys"])
+    # The fraction settles ties, so that every reader of the plan picks the same key.
+    rarest = F.min_by("key", F.coalesce("count", F.lit(0)) + F.col("key") / 2.0**65).alias("key")
+    chosen = lookups.withColumn("key", F.explode("keys")).join(holders, "key", "left").groupBy(lookups.columns)
+    return chosen.agg(rarest).withColumn("keys", F.array("key")).drop("key")
+
+
+def _candidates_and_summary(tokens: Terms, tests: DataFrame) -> tuple[DataFrame, dict]:
+    ensure_checkpoint_dir(tests.sparkSession)
     lookups, measured = _lookups(tests), Observation()
     lookups = lookups.observe(
         measured,
@@ -139,24 +192,28 @@ def _candidates_and_summary(tokens: DataFrame, tests: DataFrame) -> tuple[DataFr
         *(F.count(name).alias(name) for name in ("infix", "expression", "resembles") if name in lookups.columns),
     ).checkpoint()
     summary = measured.get | {"kinds": sorted(measured.get["kinds"]) or [LONGEST_GRAM]}
+
+    is_written = not isinstance(tokens, DataFrame)
+    if summary["has_choice"] and is_written:
+        # Written counts allow the choice before any holder is read, so a common n-gram costs one row.
+        asked = _written_keys(lookups)
+        own_keys = broadcast_if_small(asked.select("key").distinct(), _KEY_BYTES * summary["keys"])
+        counts = tokens.holder_counts(asked).join(own_keys, "key", "left_semi").groupBy("key")
+        lookups = _with_rarest_key(lookups, counts.agg(F.sum("count").alias("count")), summary).checkpoint()
     keyed = _keyed_terms(tokens, lookups, summary)
+    if summary["has_choice"] and not is_written:
+        lookups = _with_rarest_key(lookups, keyed.groupBy("key").count(), summary)
 
-    leads = lookups.withColumn("key", F.explode("keys"))
-    if summary["has_choice"]:
-        holders = broadcast_if_small(keyed.groupBy("key").count(), _KEY_BYTES * summary["keys"])
-        # The fraction settles ties, so that every reader of the plan picks the same key.
-        rarest = F.min_by("key", F.coalesce("count", F.lit(0)) + F.col("key") / 2.0**65).alias("key")
-        leads = leads.join(holders, "key", "left").groupBy(lookups.columns).agg(rarest)
-    leads = leads.drop("keys", "kind")
+    leads = lookups.withColumn("key", F.explode("keys")).drop("keys", "kind")
     return join_spreading_keys(keyed, leads, summary["size"], [*FIELD, "key"], spread_by="term").drop("key"), summary
 
 
-def candidate_terms(tokens: DataFrame, tests: DataFrame) -> DataFrame:
+def candidate_terms(tokens: Terms, tests: DataFrame) -> DataFrame:
     """The pairs of `test` and `term` that the index brings together for patterns and fuzzy words, untested."""
     return _candidates_and_summary(tokens, tests)[0].select("test", *FIELD, "term")
 
 
-def passing_terms(tokens: DataFrame, tests: DataFrame) -> DataFrame:
+def passing_terms(tokens: Terms, tests: DataFrame) -> DataFrame:
     """Each `test`, a pattern or a fuzzy word, with every `term` of its `tenant` and `field` that passes it.
 
     For a fuzzy word, `distance` is the number of edits.

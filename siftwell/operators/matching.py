@@ -12,6 +12,7 @@ Patterns and fuzzy words are first replaced by the terms that pass them. A token
 text, by its first characters, and by its bucket among the bounds of all ranges. If the clauses are too many to
 broadcast, prefixes and ranges are replaced by their terms as well, and the join is on whole tokens alone.
 A batch with only a few wildcard patterns per field tries them in the join, which needs no shuffle at all.
+If an index has a written dictionary, that resolves patterns and prefixes, and only their terms' postings are read.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -24,7 +25,15 @@ from pyspark.sql import functions as F
 from siftwell.functions.fields import newest_first
 from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests, words
 from siftwell.operators import documents
-from siftwell.operators.dictionary import FIELD, PATTERN_TESTS, bucket_number, passing_terms, terms_in_ranges
+from siftwell.operators.dictionary import (
+    FIELD,
+    LONGEST_GRAM,
+    PATTERN_TESTS,
+    Terms,
+    bucket_number,
+    passing_terms,
+    terms_in_ranges,
+)
 from siftwell.operators.ranking import first_rows
 from siftwell.operators.scaling import (
     broadcast_if_small,
@@ -35,6 +44,7 @@ from siftwell.operators.scaling import (
     total_bytes,
 )
 from siftwell.schema import ALL_FIELDS, KEYWORD_FIELDS, KEYWORD_NAMES, TEXT_FIELDS
+from siftwell.sources.dictionary import WrittenDictionary
 from siftwell.sources.index import SearchIndex
 
 SEARCH_COLUMNS = ["search_id", "tenant", "scope_type", "skip", "depth"]
@@ -180,7 +190,15 @@ def _has_only_a_few_wildcards(clauses: DataFrame, summary: dict) -> bool:
     return by_field.where(~F.col("is_cheap")).isEmpty()
 
 
-def _replaced_by_terms(clauses: DataFrame, summary: dict, tokens: DataFrame, patterns: bool) -> DataFrame:
+def _prefixes_as_patterns(clauses: DataFrame) -> DataFrame:
+    """Restate as a wildcard pattern each prefix that, with the start of its term, makes a written n-gram."""
+    is_long = F.length("prefix") >= LONGEST_GRAM - 1
+    pattern = F.when(is_long, F.concat(F.regexp_replace("prefix", r"[*?\\]", r"\\$0"), F.lit("*")))
+    wildcard = pattern.otherwise(F.col("wildcard")) if "wildcard" in clauses.columns else pattern
+    return clauses.withColumns({"wildcard": wildcard, "prefix": F.when(~is_long, F.col("prefix"))})
+
+
+def _replaced_by_terms(clauses: DataFrame, summary: dict, tokens: Terms, patterns: bool) -> DataFrame:
     """Replace each pattern, or else each prefix and range, by one clause for every term of its field that passes."""
     given = [name for name in (*_ORDER_TESTS, *PATTERN_TESTS, "edits") if name in clauses.columns]
     marked = clauses.withColumn("sought", F.unhex(F.md5(F.to_json(F.struct(*FIELD, *given)))))
@@ -246,8 +264,9 @@ def _matches_and_summary(
     clauses = clauses.withColumns(absent).fillna(_DEFAULTS)
     if "field_class" in clauses.columns:
         clauses = _with_named_fields(clauses, objects, index).drop("field_class")
-    clauses, summary = _anchored(clauses)
-    if _has_only_a_few_wildcards(clauses, summary):
+    has_dictionary = index is not None and WrittenDictionary(index).exists
+    clauses, summary = _anchored(_prefixes_as_patterns(clauses) if has_dictionary else clauses)
+    if not has_dictionary and _has_only_a_few_wildcards(clauses, summary):
         pattern = F.col("wildcard")
         tests = {"infix": wildcard_infix(pattern), "regex": wildcard_tests(pattern)[0]}
         clauses = clauses.withColumns({"prefix": F.coalesce("prefix", wildcard_prefix(pattern)), **tests})
@@ -271,7 +290,12 @@ def _matches_and_summary(
     while (patterns := has_patterns()) or has_too_many_ranges():
         is_open = _is_pattern(clauses) if patterns else F.col("equals").isNull()
         unresolved = clauses.where(is_open)
-        tokens = _asked_postings(index, unresolved, summary) if index else values.withColumn("term", F.explode(terms))
+        if has_dictionary:
+            tokens = WrittenDictionary(index) if patterns else WrittenDictionary(index).terms(unresolved)
+        elif index is not None:
+            tokens = _asked_postings(index, unresolved, summary)
+        else:
+            tokens = values.withColumn("term", F.explode(terms))
         resolved = _replaced_by_terms(unresolved, summary, tokens, patterns)
         others = clauses.where(~is_open).drop(*PATTERN_TESTS, "edits")
         clauses, summary = _anchored(others.unionByName(resolved, allowMissingColumns=True))

@@ -183,6 +183,15 @@ class SearchIndex:
         """
         return self._derived("postings", asked)
 
+    def postings_since(self, release: int, tenants: DataFrame | None = None) -> DataFrame | None:
+        """The postings in the folders that were published after a release, replaced ones included, or None."""
+        folded, found = {self.release["base"], *self.release["tenants"].values()}, None
+        for prefix, versions in {"": folded, "changed_": self.release["changed_postings"]}.items():
+            if later := sorted(version for version in versions if int(version.partition("-")[0]) > release):
+                rows = self._read_versions("postings", later, prefix)
+                found = rows if found is None else found.unionByName(rows)
+        return found if found is None or tenants is None else found.where(layout.may_answer(tenants, "postings", {}))
+
     def points(self, asked: DataFrame | None = None) -> DataFrame | None:
         """The current geo points, like `postings`. They are `asked` for by `tenant` and `cell`."""
         return self._derived("points", asked)

@@ -19,7 +19,9 @@ from siftwell.operators.scaling import task_count
 
 # The key by which each table is divided, and the order within its files.
 SHARD_KEYS = {"objects": ["id"], "postings": ["field", "term"], "points": ["cell"]}
+SHARD_KEYS |= {"terms": ["field", "term"], "long_terms": ["field", "term"], "holders": ["key"], "counts": ["key"]}
 ORDERS = {"objects": ["slot", "id"], "postings": ["field", "slot", "docid"], "points": ["slot"]}
+ORDERS |= {"terms": ["field", "slot"], "long_terms": ["field", "slot"], "holders": ["slot", "term"], "counts": ["slot"]}
 _SLOT_BITS = 31
 
 # A lookup decodes one page of each column, so pages are far smaller than by default.
@@ -90,7 +92,7 @@ def in_folders(objects: DataFrame, counts: Mapping[str, int]) -> DataFrame:
 
 
 def write_shards(rows: DataFrame, table: str, counts: Mapping[str, int], path: str) -> None:
-    """Write postings or points. Adaptive execution shares the shard of a very common key among several tasks."""
+    """Write any table but the objects. Adaptive execution shares the shard of a very common key among tasks."""
     gathered = with_shards(rows, table, counts).hint("rebalance", "tenant", "shard")
     in_order = gathered.sortWithinPartitions("tenant", "shard", *ORDERS[table])
     in_order.write.partitionBy("tenant", "shard").options(**_SMALL_PAGES).parquet(path)

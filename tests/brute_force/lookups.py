@@ -143,3 +143,23 @@ def search_unicode_index(t):
             hits = b.newest_first(o for o in state.scope(call) if searches.is_hit(o, test))
             rows.append((origin, call["search_id"], len(hits), [o["docid"] for _, o in b.page(call, hits)]))
     return rows
+
+
+def find_patterns_after_changes(t):
+    by_tenant = b.grouped(t.changed_index.values(), lambda obj: obj["tenant"])
+    for call in t.search_calls:
+        if call["api"] in ("prefix", "wildcard") and not b.blank(text := call["query_text"]):
+            fits = b.wildcard(text) if call["api"] == "wildcard" else regex.compile(regex.escape(text)).match
+            for obj in (obj for obj in by_tenant[b.tenant(call["app"])] if b.in_scope(call, obj)):
+                tokens = {token for doc in b.documents(obj).values() for token in doc.get(call["field"], [])}
+                if terms := sorted(filter(fits, tokens)):
+                    yield call["search_id"], obj["id"], terms
+
+
+def tag_spellings(t):
+    asking = [call for call in t.search_calls if call["api"] == "tagged" and b.tenant(call["app"])]
+    uses = Counter((b.tenant(call["app"]), tag) for call in asking for tag in set(call["value_list"] or []))
+    for (tenant, tag), count in uses.items():
+        for term, documents in entries(t).get((tenant, "tags"), {}).items():
+            if not b.blank(tag) and b.close(tag, term) and b.edits(tag, term) <= min(len(tag) // 4, 2):
+                yield tenant, tag, count, term, b.edits(tag, term), documents
