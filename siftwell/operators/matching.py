@@ -12,7 +12,7 @@ Patterns and fuzzy words are first replaced by the terms that pass them. A token
 text, by its first characters, and by its bucket among the bounds of all ranges. If the clauses are too many to
 broadcast, prefixes and ranges are replaced by their terms as well, and the join is on whole tokens alone.
 A batch with only a few wildcard patterns per field tries them in the join, which needs no shuffle at all.
-If an index has a written dictionary, that resolves patterns and prefixes, and only their terms' postings are read.
+A written dictionary resolves patterns, prefixes and narrow ranges, so that only their terms' postings are read.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -218,6 +218,18 @@ def _replaced_by_terms(clauses: DataFrame, summary: dict, tokens: Terms, pattern
     return found.select("test", "term").toDF("sought", "equals").join(askers, "sought").drop("sought")
 
 
+def _is_open(clauses: DataFrame, patterns: bool) -> Column:
+    return _is_pattern(clauses) if patterns else F.col("equals").isNull()
+
+
+def _resolved(clauses: DataFrame, summary: dict, tokens: Terms, patterns: bool) -> tuple[DataFrame, dict]:
+    """All clauses and their summary, once the patterns, or else the prefixes and ranges, are replaced by terms."""
+    is_open = _is_open(clauses, patterns)
+    replaced = _replaced_by_terms(clauses.where(is_open), summary, tokens, patterns)
+    others = clauses.where(~is_open).drop(*PATTERN_TESTS, "edits")
+    return _anchored(others.unionByName(replaced, allowMissingColumns=True))
+
+
 def _in_buckets(clauses: DataFrame, count: int) -> tuple[DataFrame, list[str]]:
     """Repeat each range for the buckets that it overlaps. Their borders, `count` of all bounds, are returned too."""
     ranges = clauses.select("at_least", "below").dropna("all").collect()
@@ -264,9 +276,9 @@ def _matches_and_summary(
     clauses = clauses.withColumns(absent).fillna(_DEFAULTS)
     if "field_class" in clauses.columns:
         clauses = _with_named_fields(clauses, objects, index).drop("field_class")
-    has_dictionary = index is not None and WrittenDictionary(index).exists
-    clauses, summary = _anchored(_prefixes_as_patterns(clauses) if has_dictionary else clauses)
-    if not has_dictionary and _has_only_a_few_wildcards(clauses, summary):
+    dictionary = WrittenDictionary(index) if index and WrittenDictionary(index).exists else None
+    clauses, summary = _anchored(_prefixes_as_patterns(clauses) if dictionary else clauses)
+    if not dictionary and _has_only_a_few_wildcards(clauses, summary):
         pattern = F.col("wildcard")
         tests = {"infix": wildcard_infix(pattern), "regex": wildcard_tests(pattern)[0]}
         clauses = clauses.withColumns({"prefix": F.coalesce("prefix", wildcard_prefix(pattern)), **tests})
@@ -288,17 +300,18 @@ def _matches_and_summary(
             values, terms = values.select(*kept, terms.alias("terms")).checkpoint(), F.col("terms")
 
     while (patterns := has_patterns()) or has_too_many_ranges():
-        is_open = _is_pattern(clauses) if patterns else F.col("equals").isNull()
-        unresolved = clauses.where(is_open)
-        if has_dictionary:
-            tokens = WrittenDictionary(index) if patterns else WrittenDictionary(index).terms(unresolved)
+        unresolved = clauses.where(_is_open(clauses, patterns))
+        if dictionary:
+            tokens = dictionary if patterns else dictionary.terms(unresolved)
         elif index is not None:
             tokens = _asked_postings(index, unresolved, summary)
         else:
             tokens = values.withColumn("term", F.explode(terms))
-        resolved = _replaced_by_terms(unresolved, summary, tokens, patterns)
-        others = clauses.where(~is_open).drop(*PATTERN_TESTS, "edits")
-        clauses, summary = _anchored(others.unionByName(resolved, allowMissingColumns=True))
+        clauses, summary = _resolved(clauses, summary, tokens, patterns)
+    if dictionary and set(summary["anchor_lengths"]) - {_WHOLE_TOKEN} == {_BUCKET}:
+        narrow = dictionary.few_terms_between(clauses.where(_is_open(clauses, patterns=False)))
+        if narrow is not None:
+            clauses, summary = _resolved(clauses, summary, narrow, patterns=False)
 
     if index is not None:
         tokens = _of_asked_fields(_asked_postings(index, clauses, summary), clauses, summary)

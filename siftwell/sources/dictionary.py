@@ -1,6 +1,6 @@
 """The written term dictionary of an index, by which a pattern costs what it finds and not what its field holds.
 
-    dictionary/terms/part=P/tenant=T       each distinct `field` and `term`, in the shards of `sources.layout`
+    dictionary/terms/part=P/tenant=T       each distinct `field` and `term`, sorted, in the shards of `sources.layout`
     dictionary/holders/part=P/tenant=T     those terms once more under every `key`: their trigrams and segments
     dictionary/counts/part=P/tenant=T      how many terms have each key, so that only the rarest is read
     dictionary/long_terms/part=P/tenant=T  terms too long to repeat for every key, which each batch keys itself
@@ -22,6 +22,9 @@ from siftwell.sources.index import COMPACT_EVERY, SearchIndex
 
 LONGEST_KEYED_BYTES = 64
 
+# More ranges or terms than this leave too few pages of the postings to skip.
+_FEW_RANGES, _FEW_TERMS = 32, 200
+
 _ENTRY = [*FIELD, "term"]
 _COLUMNS = {
     "terms": "field string, term string",
@@ -98,6 +101,21 @@ class WrittenDictionary:
         """All terms of those tenants."""
         return self.keyed_terms(asked).unionByName(self.unkeyed_terms(asked))
 
+    def few_terms_between(self, ranges: DataFrame) -> DataFrame | None:
+        """The terms of some narrow ranges, for which Parquet skips all other pages. None if they are many or wide.
+
+        A range has `tenant`, `field`, and the bounds `at_least` and `below`, of which a null one is open.
+        """
+        listed = ranges.select(*FIELD, "at_least", "below").distinct().limit(_FEW_RANGES + 1).collect()
+        if len(listed) > _FEW_RANGES:
+            return None
+        term, inside = F.col("term"), F.lit(False)
+        for tenant, field, at_least, below in listed:
+            own = (F.col("tenant") == tenant) & (F.col("field") == field) & (term >= (at_least or ""))
+            inside |= own if below is None else own & (term < below)
+        found = self.terms(ranges).where(inside).limit(_FEW_TERMS + 1).checkpoint()
+        return found if found.count() <= _FEW_TERMS else None
+
     def _folder(self, table: str, part: str) -> str:
         return f"{self.index.path}/dictionary/{table}/part={part}"
 

@@ -21,7 +21,7 @@ from siftwell.operators.scaling import task_count
 SHARD_KEYS = {"objects": ["id"], "postings": ["field", "term"], "points": ["cell"]}
 SHARD_KEYS |= {"terms": ["field", "term"], "long_terms": ["field", "term"], "holders": ["key"], "counts": ["key"]}
 ORDERS = {"objects": ["slot", "id"], "postings": ["field", "slot", "docid"], "points": ["slot"]}
-ORDERS |= {"terms": ["field", "slot"], "long_terms": ["field", "slot"], "holders": ["slot", "term"], "counts": ["slot"]}
+ORDERS |= {"terms": ["field", "term"], "long_terms": ["field", "term"], "holders": ["slot", "term"], "counts": ["slot"]}
 _SLOT_BITS = 31
 
 # A lookup decodes one page of each column, so pages are far smaller than by default.

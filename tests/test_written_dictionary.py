@@ -81,28 +81,54 @@ def test_searches_follow_every_kind_of_write_whether_or_not_the_dictionary_does(
     assert listed_names(SearchIndex(spark, index.path)) == ["re*d", "red cap", "red hat"]
 
 
-def test_a_leading_wildcard_reads_a_small_share_of_dictionary_and_postings(spark, tmp_path, monkeypatch):
-    """All names end alike, so the pattern also has trigrams that every term holds."""
+@pytest.fixture(scope="module")
+def large_index(spark, tmp_path_factory):
+    """All names end alike, so a pattern can also have trigrams that every one of them holds."""
     name = F.concat(F.substring(F.md5(F.col("id").cast("string")), 1, 8), F.lit(".common"))
     objects = spark.range(70_000).select(F.lit("t").alias("tenant"), F.col("id").cast("string"), name.alias("name"))
-    index, scans = index_of(objects, tmp_path), {}
+    return index_of(objects, tmp_path_factory.mktemp("large"))
+
+
+@pytest.fixture
+def reads(large_index, monkeypatch):
+    """The first rows that each way of reading has returned during the test."""
+    found = {}
 
     def record(owner, method):
         original = getattr(owner, method)
-        monkeypatch.setattr(owner, method, lambda *given: scans.setdefault(method, original(*given)))
+        monkeypatch.setattr(owner, method, lambda *given: found.setdefault(method, original(*given)))
 
     record(WrittenDictionary, "holders")
     record(WrittenDictionary, "keyed_terms")
     record(SearchIndex, "postings")
-    assert names_of(Searcher(index, "t").find_wildcard(None, "name", "*ca4238.common")) == ["c4ca4238.common"]
-    assert scans.keys() == {"holders", "postings"}
-
-    scans["holders"].collect()
-    holders, postings = (scans[name]._jdf.queryExecution().executedPlan().collectLeaves().head() for name in scans)
-    all_holders = spark.read.parquet(f"{index.path}/dictionary/holders").count()
-    posting_bytes = sum(path.stat().st_size for path in files_in(f"{index.path}/postings"))
-    assert holders.metrics().apply("numOutputRows").value() < 0.002 * all_holders
-    assert postings.selectedPartitions().totalFileSize() < 0.1 * posting_bytes
+    return found
+
+
+def scan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+
+
+def share_of_postings(index, rows):
+    on_disk = sum(path.stat().st_size for path in files_in(f"{index.path}/postings"))
+    return scan_of(rows).selectedPartitions().totalFileSize() / on_disk
+
+
+def test_a_leading_wildcard_reads_a_small_share_of_dictionary_and_postings(spark, large_index, reads):
+    assert names_of(Searcher(large_index, "t").find_wildcard(None, "name", "*ca4238.common")) == ["c4ca4238.common"]
+    assert reads.keys() == {"holders", "postings"}
+
+    reads["holders"].collect()
+    all_holders = spark.read.parquet(f"{large_index.path}/dictionary/holders").count()
+    assert scan_of(reads["holders"]).metrics().apply("numOutputRows").value() < 0.002 * all_holders
+    assert share_of_postings(large_index, reads["postings"]) < 0.1
+
+
+@pytest.mark.parametrize("low, high, is_narrow", [(12345, 12347, True), (2, 3, False)])
+def test_only_a_wide_range_reads_all_postings_of_its_tenant(large_index, reads, low, high, is_narrow):
+    expected = [(str(number),) for number in range(70_000) if str(low) < str(number) <= str(high)]
+    hits = Searcher(large_index, "t").find_query(None, f"id:{{{low} TO {high}]")
+    assert_same_rows(rows_of(hits.objects.select("id")), expected)
+    assert (share_of_postings(large_index, reads["postings"]) < 0.2) == is_narrow
 
 
 def test_an_empty_index_has_an_empty_dictionary_and_one_without_postings_none(spark, tmp_path):
