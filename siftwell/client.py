@@ -22,7 +22,7 @@ from siftwell.operators.matching import matching_documents, term_clauses
 from siftwell.operators.ranking import with_new_docids
 from siftwell.operators.scaling import broadcast_if_small, checkpoint_for_join, measured_checkpoint
 from siftwell.plans.geography import objects_in_circles
-from siftwell.plans.json_uploads import own_field
+from siftwell.plans.json_uploads import check_field_kinds, own_field
 from siftwell.plans.listings import sort_keys
 from siftwell.plans.maintenance import purged_by_rules
 from siftwell.plans.query_strings import query_documents, read_query
@@ -269,11 +269,14 @@ class Writer:
         self.index = index
         self.tenant = tenant_name(app, default_tenant)
 
-    def put(self, objects: Iterable[Mapping | None]) -> None:
+    def put(self, objects: Iterable[Mapping | None]) -> list[str]:
         """Add objects, or replace those with the same id. Objects without an id are skipped.
 
         An object that does not fit the declared columns is stored as JSON too, and all its fields can be
         searched. Raises ValueError if its id is no string or its `nstd` no list.
+
+        Once a load of uploads has settled the index's field kinds, an object that contradicts one is rejected
+        and replaces nothing, while the others are written. Returns the ids of the rejected objects.
         """
         declared, by_id = StructType.fromDDL(STORE_OBJECTS), {}
         for obj in objects:
@@ -287,7 +290,13 @@ class Writer:
                 by_id[obj["id"]] = row | {"tenant": self.tenant}
         free_form = any("source" in row for row in by_id.values())
         schema = f"{STORE_OBJECTS}, {FREE_FORM_CONTENT}" if free_form else STORE_OBJECTS
-        self._change("index", self.index.spark.createDataFrame(list(by_id.values()), schema))
+        numbered = [row | {"docid": number} for number, row in enumerate(by_id.values())]
+        rows, rejected, notes = self.index.spark.createDataFrame(numbered, f"{schema}, docid bigint"), [], {}
+        if self.tenant and "kinds" in self.index.release:
+            conflicts, notes = check_field_kinds(rows, self.index)
+            rejected = sorted(row.id for row in conflicts.collect())
+        self._change("index", rows.where(~F.col("id").isin(rejected)), **notes)
+        return rejected
 
     def remove(self, ids: Iterable[str]) -> None:
         """Remove objects together with their nested children."""
@@ -300,8 +309,9 @@ class Writer:
         own_objects = self.index.objects().where(F.col("tenant") == F.lit(self.tenant))
         self._change("unindex", purged_by_rules(own_objects, rule))
 
-    def _change(self, op: str, objects: DataFrame) -> None:
+    def _change(self, op: str, objects: DataFrame, **notes) -> None:
         if self.tenant:
-            self.index.add_changes(with_new_docids(objects.withColumn("op", F.lit(op)), self.index.top_docid(), KEY))
+            changes = with_new_docids(objects.withColumn("op", F.lit(op)), self.index.top_docid(), KEY)
+            self.index.add_changes(changes, **notes)
         if len(self.index.release["changes"]) >= COMPACT_EVERY:
             self.index.compact(FOLD_FROM_SHARE)

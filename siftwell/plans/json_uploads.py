@@ -153,10 +153,15 @@ class _Load(NamedTuple):
     new_kinds: DataFrame
 
 
-def _read_load(spark: SparkSession, files_path: str, default_tenant: str, earlier_kinds: DataFrame | None) -> _Load:
-    ensure_checkpoint_dir(spark)
+def _read_lines(spark: SparkSession, files_path: str) -> DataFrame:
     reader = spark.read.schema("upload_id bigint, app string, body string, damaged_line string")
-    lines = reader.json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
+    return reader.json(files_path, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_line")
+
+
+def _load_of(lines: DataFrame, default_tenant: str, earlier_kinds: DataFrame | None) -> _Load:
+    ensure_checkpoint_dir(lines.sparkSession)
+    if "damaged_line" not in lines.columns:
+        lines = lines.select("upload_id", "app", "body", F.lit(None).cast("string").alias("damaged_line"))
     readable = F.col("damaged_line").isNull() & F.col("upload_id").isNotNull()
     parsed = parse_uploads(lines.where(readable), default_tenant).checkpoint()
 
@@ -200,6 +205,14 @@ def _write_part(rows: DataFrame, index_path: str, table: str) -> str:
     return folder
 
 
+def _added_part(index: SearchIndex, table: str, earlier: DataFrame, new: DataFrame) -> dict:
+    """Write new rows of the kinds or the quarantine, and return the notes that publish them. Many parts are merged."""
+    parts = index.release.get(table)
+    if parts is None or len(parts) >= COMPACT_EVERY:
+        return {table: [_write_part(earlier.unionByName(new), index.path, table)]}
+    return {} if new.isEmpty() else {table: [*parts, _write_part(new, index.path, table)]}
+
+
 def load_upload_files(
     spark: SparkSession,
     files_path: str,
@@ -213,7 +226,7 @@ def load_upload_files(
     quarantine while the others are loaded, as does a damaged line. The index is a `SearchIndex` like any
     other, in which the upload_id is the docid.
     """
-    load = _read_load(spark, files_path, default_tenant, earlier_kinds=None)
+    load = _load_of(_read_lines(spark, files_path), default_tenant, earlier_kinds=None)
     SearchIndex(spark, index_path).write(
         load.objects,
         with_postings=with_postings,
@@ -228,29 +241,54 @@ def read_field_kinds(index: SearchIndex) -> DataFrame:
     if "kinds" in index.release:
         folders = [f"{index.path}/{part}" for part in index.release["kinds"]]
         return index.spark.read.schema(FIELD_KINDS).parquet(*folders)
-    ensure_checkpoint_dir(index.spark)
-    no_content = index.spark.read.schema(FREE_FORM_CONTENT).parquet()
-    objects = all_free_form(index.objects().unionByName(no_content, allowMissingColumns=True))
-    settled = _settled(_sort_kinds(objects.withColumnRenamed("docid", "upload_id")))
+    return _without_settler(_settled(_kinds_of_objects(index.objects())))
+
+
+def _kinds_of_objects(objects: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(objects.sparkSession)
+    no_content = objects.sparkSession.read.schema(FREE_FORM_CONTENT).parquet()
+    listed = all_free_form(objects.unionByName(no_content, allowMissingColumns=True))
+    return _sort_kinds(listed.withColumnRenamed("docid", "upload_id"))
+
+
+def _without_settler(settled: DataFrame) -> DataFrame:
     return settled.select("tenant", "field", "settled_kind", F.lit(None).cast("bigint").alias("settled_by"))
 
 
+def check_field_kinds(objects: DataFrame, index: SearchIndex) -> tuple[DataFrame, dict]:
+    """Hold objects that are no uploads to the kinds of an index. A new field is settled by its lowest `docid`.
+
+    Returns the keys of the objects that contradict a kind, and the notes by which the write of the others
+    publishes the new kinds.
+    """
+    earlier, kinds = read_field_kinds(index), _kinds_of_objects(objects)
+    settled = _settled(kinds, earlier)
+    notes = _added_part(index, "kinds", earlier, _without_settler(settled.where(F.col("is_new"))))
+    return _conflicts(kinds, settled).select(KEY).distinct(), notes
+
+
 def add_upload_files(
     spark: SparkSession, files_path: str, index_path: str, default_tenant: str = DEFAULT_TENANT
 ) -> DataFrame:
-    """Add the uploads in some JSON-lines files to an index, under the field kinds that it has settled.
+    """`add_uploads` for some JSON-lines files. A damaged line goes to the quarantine."""
+    return add_uploads(_read_lines(spark, files_path), index_path, default_tenant)
+
+
+def add_uploads(uploads: DataFrame, index_path: str, default_tenant: str = DEFAULT_TENANT) -> DataFrame:
+    """Add uploads (`upload_id`, `app`, `body`) to an index, under the field kinds that it has settled.
 
     Returns the `status` of each upload: its flaw or 'conflict', with which it goes to the quarantine and removes
     nothing; 'superseded' by a higher upload_id of this or an earlier load; 'unchanged' if the index has taken
     this very upload before; or else 'replacing' or 'added'.
 
     Of the index, a load reads the kinds and the shards of its own keys. It writes only what it changes, and
-    publishes objects, kinds and quarantine together, so loading the same files again changes nothing. A new
+    publishes objects, kinds and quarantine together, so adding the same uploads again changes nothing. A new
     index gets postings.
     """
+    spark = uploads.sparkSession
     index = SearchIndex(spark, index_path)
     earlier_kinds, set_aside = read_field_kinds(index), read_quarantine(spark, index_path)
-    load = _read_load(spark, files_path, default_tenant, earlier_kinds)
+    load = _load_of(uploads, default_tenant, earlier_kinds)
     first_upload, upload_id = load.statuses.agg(F.min("upload_id")).first()[0], F.col("upload_id")
 
     accepted = load.statuses.where(F.col("status") == "indexed").select(*KEY, upload_id.alias("seq"))
@@ -272,13 +310,8 @@ def add_upload_files(
 
     may_recur = (F.col("reason") == "damaged_line") | (upload_id >= F.lit(first_upload))
     rejected = entries(load.rejected).join(entries(set_aside.where(may_recur)), "entry", "left_anti").drop("entry")
-    notes, additions = {}, {"kinds": (earlier_kinds, load.new_kinds), "quarantine": (set_aside, rejected.checkpoint())}
-    for table, (earlier, new) in additions.items():
-        parts = index.release.get(table)
-        if parts is None or len(parts) >= COMPACT_EVERY:
-            notes[table] = [_write_part(earlier.unionByName(new), index.path, table)]
-        elif not new.isEmpty():
-            notes[table] = [*parts, _write_part(new, index.path, table)]
+    notes = _added_part(index, "kinds", earlier_kinds, load.new_kinds)
+    notes |= _added_part(index, "quarantine", set_aside, rejected.checkpoint())
 
     written = load.objects.join(broadcast_if_small(acting, size), "seq", "left_semi")
     if index.release["number"] == 0:

@@ -29,7 +29,7 @@ from siftwell.operators.scaling import (
     session_settings,
     spread,
 )
-from siftwell.plans.json_uploads import as_searchable, read_quarantine
+from siftwell.plans.json_uploads import add_uploads, as_searchable, read_quarantine
 from siftwell.schema import (
     ID_LOOKUPS,
     INDEXED_OBJECTS,
@@ -322,6 +322,41 @@ def stream_json_uploads(spark: SparkSession, data_dir: str, index_path: str | No
     )
 
 
+def follow_checked_uploads(uploads: DataFrame, index_path: str, trigger: Mapping = UNTIL_DONE) -> StreamingQuery:
+    """Like `follow_uploads`, but an upload that contradicts a settled field kind is set aside too.
+
+    Each batch is one `add_uploads`, so a field is settled by its lowest upload_id in the first batch that has
+    it, and a batch that is repeated after a stop changes nothing.
+    """
+
+    def add(batch: DataFrame, _: int) -> None:
+        add_uploads(batch, index_path)
+
+    writer = uploads.writeStream.foreachBatch(add).option("checkpointLocation", f"{index_path}/_checked_stream")
+    return writer.trigger(**trigger).start()
+
+
+def stream_checked_uploads(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, resumed_at: str = "2026-01-08"
+) -> DataFrame:
+    """Stream the uploads that arrived before some time with `follow_checked_uploads`, then resume with the rest.
+
+    Returns `upload_id`, `tenant` and `status` of each upload that the index holds in the end, as 'indexed', and of
+    each in its quarantine, with the reason.
+    """
+    uploads = spark.read.schema(JSON_UPLOADS).parquet(f"{data_dir}/json_uploads.parquet")
+    index_path = index_path or new_work_folder(spark, "index")
+
+    is_early, inbox = F.col("arrived_at") < F.lit(resumed_at).cast("timestamp_ntz"), f"{index_path}/inbox"
+    for has_arrived in (is_early, ~is_early):
+        uploads.where(has_arrived).write.mode("append").parquet(inbox)
+        follow_checked_uploads(spark.readStream.schema(JSON_UPLOADS).parquet(inbox), index_path).awaitTermination()
+
+    held = SearchIndex(spark, index_path).objects().select("seq", "tenant", F.lit("indexed"))
+    set_aside = read_quarantine(spark, index_path).select("upload_id", "tenant", F.col("reason").alias("status"))
+    return set_aside.union(held)
+
+
 def follow_lookups(
     lookups: DataFrame, orphans: DataFrame, output_path: str, trigger: Mapping = UNTIL_DONE
 ) -> StreamingQuery:

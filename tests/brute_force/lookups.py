@@ -163,3 +163,9 @@ def tag_spellings(t):
         for term, documents in entries(t).get((tenant, "tags"), {}).items():
             if not b.blank(tag) and b.close(tag, term) and b.edits(tag, term) <= min(len(tag) // 4, 2):
                 yield tenant, tag, count, term, b.edits(tag, term), documents
+
+
+def stream_checked_uploads(t):
+    for upload_id, _, tenant, _, status, in_index in append_json_files(t):
+        if in_index or status not in ("added", "replacing", "superseded", "unchanged"):
+            yield upload_id, tenant, "indexed" if in_index else status
