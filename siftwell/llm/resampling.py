@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.constants import constant
 from siftwell.llm.arrays import small_batches
 from siftwell.operators.ranking import rank_all
-from siftwell.operators.scaling import ensure_checkpoint_dir
+from siftwell.operators.scaling import checkpoint_for_join, ensure_checkpoint_dir
 
 MAX_BUCKETS = 2**20
 
@@ -151,8 +151,60 @@ def resample_towards(
     return winners.select(result).unionByName(scored.where(~is_drawn).select(result))
 
 
+def drawn_documents(documents: DataFrame, target: DataFrame, **options) -> DataFrame:
+    """The documents that `resample_towards` draws, with all their columns. Rows that share an id go together."""
+    winners = resample_towards(documents, target, **options).dropna(subset=["rank"]).select("doc_id").distinct()
+    return documents.join(checkpoint_for_join(winners), "doc_id", "left_semi")
+
+
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by how much its words resemble those of the benchmark, and draw a tenth of them."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return resample_towards(documents, benchmark)
+
+
+# The result of the job as DuckDB SQL, which the tests compare it with. DuckDB has no CRC-32, so that is spelt out.
+IMPORTANCE_SAMPLE_SQL = rf"""
+WITH features AS MATERIALIZED (
+    SELECT doc_id, in_corpus, unnest(regexp_extract_all(
+        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM (SELECT doc_id, true AS in_corpus, text FROM documents UNION ALL SELECT NULL, false, text FROM benchmark)
+),
+crc_table AS (
+    SELECT list(list_reduce(range(8), lambda crc, _: xor(crc >> 1, (crc & 1) * 3988292384), n) ORDER BY n) AS steps
+    FROM range(256) AS bytes(n)
+),
+hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        [('0x' || digits)::BIGINT FOR digits IN regexp_extract_all(hex(word), '..')],
+        lambda crc, byte: xor(crc >> 8, steps[(xor(crc, byte) & 255) + 1]), 4294967295
+    )) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM features), crc_table
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM (
+        SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t
+        FROM features JOIN hashed USING (word) GROUP BY bucket
+    )
+),
+weights AS (
+    SELECT doc_id, count(*) AS words, sum(gain) AS total
+    FROM features JOIN hashed USING (word) JOIN gains USING (bucket) WHERE in_corpus GROUP BY doc_id
+),
+scored AS (
+    SELECT doc_id, coalesce(words, 0) AS n_features, coalesce(total, 0)::BIGINT AS weight, weight + floor(
+        -1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 4294967296))
+    )::BIGINT AS score
+    FROM documents LEFT JOIN weights USING (doc_id)
+),
+placed AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS "rank" FROM scored WHERE n_features >= 20
+    QUALIFY "rank" <= 10 * count(*) OVER () // 100
+)
+FROM scored LEFT JOIN placed USING (doc_id)
+"""

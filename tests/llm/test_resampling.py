@@ -7,9 +7,16 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 
-from siftwell.llm.resampling import importance_sample, kth_smallest, resample_towards
+from siftwell.llm.resampling import (
+    IMPORTANCE_SAMPLE_SQL,
+    drawn_documents,
+    importance_sample,
+    kth_smallest,
+    resample_towards,
+)
 from tests.compare import assert_same_rows, rows_of, side_by_side
 from tests.llm.corpus import LOWER_ASCII, awkward_rows, documents_of, prose
 
@@ -41,10 +48,21 @@ def drawn_plainly(documents, target, percent=10, min_words=20, buckets=10_000, l
     return list(map(tuple, results))
 
 
-def test_the_job_matches_the_plain_version(spark, sample):
+def test_the_job_matches_the_plain_version_and_its_sql_statement(spark, sample):
     found = rows_of(importance_sample(spark, sample.path))
     assert_same_rows(found, drawn_plainly(sample.documents, sample.benchmark))
     assert sum(row[4] is not None for row in found) > 50
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{sample.path}/{table}.parquet'")
+        assert_same_rows(found, database.sql(IMPORTANCE_SAMPLE_SQL).fetchall())
+
+
+def test_drawn_documents_keep_all_their_columns(spark):
+    rows = [(n, ("wanted " if n % 10 == 3 else "other ") * 20, "own") for n in range(50)] + [(None, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, rank string")
+    found = drawn_documents(documents, documents_of(spark, [{"text": "wanted " * 50_000}]))
+    assert_same_rows(rows_of(found), rows[3::10])
 
 
 @pytest.mark.parametrize(
