@@ -84,14 +84,25 @@ def _border(size: Column, segment: Column) -> Column:
     return F.call_function("div", size.cast("bigint") * segment, F.lit(_SEGMENTS)).cast("int")
 
 
+def _edited_segments(number: Column) -> list[Column]:
+    return [F.lit(list(own))[number] for own in zip(*_EDITED_SEGMENTS)]
+
+
 def segment_key(term: Column, number: Column) -> Column:
     """One of the `SEGMENT_KEYS` of an indexed term: a hash of its length and of all but two of its segments."""
-    size, (first, second) = F.length(term), (F.lit(list(own))[number] for own in zip(*_EDITED_SEGMENTS))
+    size, (first, second) = F.length(term), _edited_segments(number)
     gap_start = _border(size, first + 1)
     before, after = term.substr(F.lit(1), _border(size, first)), term.substr(_border(size, second + 1) + 1, size)
     return F.xxhash64(size, first, second, before, term.substr(gap_start + 1, _border(size, second) - gap_start), after)
 
 
+def segment_rest(term: Column, number: Column) -> Column:
+    """The characters of a term that its `segment_key` leaves out."""
+    size = F.length(term)
+    spans = ((_border(size, segment), _border(size, segment + 1)) for segment in _edited_segments(number))
+    return F.concat(*(term.substr(start + 1, stop - start) for start, stop in spans))
+
+
 def _ways_to_misspell(edits: int) -> list[dict]:
     """All that so many edits can do to the intact segments of a term.
 
@@ -111,20 +122,46 @@ def _ways_to_misspell(edits: int) -> list[dict]:
     return ways
 
 
-def misspelling_keys(word: Column, edits: Column) -> Column:
-    """Join keys, of which every term within so many `edits` of the word has one as a `segment_key`."""
+def ways_to_misspell(edits: Column) -> Column:
+    """The ways in which a word can arise from a term by so many edits."""
+    shape = "array<array<struct<edited:array<int>,longer:int,shift:int,late:array<int>>>>"
+    return constant([_ways_to_misspell(number) for number in range(MAX_EDITS + 1)], shape)[edits]
+
+
+def _intact_spans(word: Column, way: Column) -> list[tuple[Column, Column, Column]]:
+    """Start and size of the word's parts before, between and after the edited segments, and whether they end late."""
+    size, first, second = F.length(word) - way["longer"], way["edited"][0], way["edited"][1]
+    gap_start, end_start = _border(size, first + 1), _border(size, second + 1)
+    return [
+        (F.lit(0), _border(size, first), way["late"][0]),
+        (gap_start + way["shift"], _border(size, second) - gap_start, way["late"][1]),
+        (end_start + way["longer"], size - end_start, F.lit(0)),
+    ]
+
+
+def misspelling_key(word: Column, way: Column) -> Column:
+    """The `segment_key` of the terms from which the word can arise in one of the `ways_to_misspell`."""
 
     def intact(start: Column, size: Column, late: Column) -> Column:
         return F.concat(word.substr(start + 1, size - 1), word.substr(start + size + late, F.least(size, F.lit(1))))
 
-    def key(way: Column) -> Column:
-        size, first, second = F.length(word) - way["longer"], way["edited"][0], way["edited"][1]
-        before = intact(F.lit(0), _border(size, first), way["late"][0])
-        gap_start = _border(size, first + 1)
-        between = intact(gap_start + way["shift"], _border(size, second) - gap_start, way["late"][1])
-        after = F.right(word, size - _border(size, second + 1))
-        return F.xxhash64(size, first, second, before, between, after)
+    before, between, (_, end_size, _) = _intact_spans(word, way)
+    parts = intact(*before), intact(*between), F.right(word, end_size)
+    return F.xxhash64(F.length(word) - way["longer"], way["edited"][0], way["edited"][1], *parts)
 
-    shape = "array<array<struct<edited:array<int>,longer:int,shift:int,late:array<int>>>>"
-    ways = constant([_ways_to_misspell(number) for number in range(MAX_EDITS + 1)], shape)
-    return F.array_distinct(F.transform(ways[edits], key))
+
+def misspelling_rest(word: Column, way: Column) -> Column:
+    """The characters that a `misspelling_key` leaves out. The same edits make them of the term's `segment_rest`."""
+
+    def is_left_out(_: Column, place: Column) -> Column:
+        is_intact = F.lit(False)
+        for start, size, late in _intact_spans(word, way):
+            is_intact |= place.between(start, start + size - 2) | ((size > 0) & (place == start + size - 1 + late))
+        return ~is_intact
+
+    return F.array_join(F.filter(F.split(word, ""), is_left_out), "")
+
+
+def misspelling_keys(word: Column, edits: Column) -> Column:
+    """Join keys, of which every term within so many `edits` of the word has one as a `segment_key`."""
+    return F.array_distinct(F.transform(ways_to_misspell(edits), lambda way: misspelling_key(word, way)))

@@ -6,8 +6,9 @@
     resembles, edits      a fuzzy word. It meets the terms of which it holds half of the segments.
     at_least, below       a range. It meets the buckets of the sorted terms that it overlaps.
 
-Only these candidates are tested, each once. Tests are broadcast if their measured size allows. Otherwise
-the joins are salted, so that a common n-gram or a much-asked bucket is shared among tasks.
+Where many tests would still meet many terms, `operators.crowds` narrows their keys. Only the candidates that
+are left are tested, each once. Tests are broadcast if their measured size allows. Otherwise the joins are
+salted, so that a common n-gram or a much-asked bucket is shared among tasks.
 
 Patterns and fuzzy words also take `KeyedTerms` in place of tokens, and then read only their candidates.
 """
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.constants import constant
 from siftwell.functions.expressions import Expression
-from siftwell.functions.spelling import SEGMENT_KEYS, edit_distance, may_be_close, misspelling_keys, segment_key
+from siftwell.functions.spelling import edit_distance, may_be_close, misspelling_keys
 from siftwell.functions.text import wildcard_infix, wildcard_prefix, wildcard_tests
+from siftwell.operators.crowds import split_crowds
 from siftwell.operators.ranking import sorted_slices
 from siftwell.operators.scaling import (
     broadcast_if_small,
@@ -33,24 +35,17 @@ from siftwell.operators.scaling import (
     task_count,
     total_bytes,
 )
+from siftwell.operators.term_keys import FIELD, LONGEST_GRAM, SEGMENTS, WRITTEN_KINDS, pattern_grams, term_keys
 
-FIELD = ["tenant", "field"]
 PATTERN_TESTS = ("wildcard", "expression", "resembles")
 
-LONGEST_GRAM = 3
 TERMS_PER_BUCKET = 64
 _BUCKETS_PER_STRETCH = 4096
 
-# These stand around a term, so that its n-grams tell how it starts and ends. A term may hold them too.
-_START, _END = "\x02", "\x03"
-
-# A kind of key is the length of an n-gram, or this.
-_SEGMENTS = 0
 _KEY_BYTES = 32
-_PIECE_LENGTH = 64
 
-# A shorter n-gram is held by so many terms that reading them all costs little more.
-_WRITTEN_KINDS = (_SEGMENTS, LONGEST_GRAM)
+# So few tests cost less to try on all holders of their keys than looking for crowds does.
+_FEW_TESTS = 64
 
 
 class KeyedTerms(Protocol):
@@ -68,22 +63,6 @@ class KeyedTerms(Protocol):
 Terms = DataFrame | KeyedTerms
 
 
-def _marked(text: Column) -> Column:
-    return F.concat(F.lit(_START), text, F.lit(_END))
-
-
-def pattern_grams(pattern: Column) -> Column:
-    """The longest n-grams that every term holds which fits a wildcard pattern. There is at least one.
-
-    An escaped wildcard sign is taken for a gap too, which only loses a few n-grams.
-    """
-    plain, grams = _marked(F.regexp_replace(pattern, r"(?s)\\(.)", "$1")), F.when(F.lit(False), None)
-    for length in range(LONGEST_GRAM, 0, -1):
-        gram = f"[^*?]{{{length}}}"
-        grams = grams.when(plain.rlike(gram), F.regexp_extract_all(plain, F.lit(f"(?s)(?=({gram}))."), 1))
-    return F.array_distinct(grams)
-
-
 def _outlines(expression: Column | str) -> Column:
     @F.arrow_udf("array<string>")
     def outlines(texts: pa.Array) -> pa.Array:
@@ -97,7 +76,10 @@ def _lookups(tests: DataFrame) -> DataFrame:
     """One row per way to pass a test, with the `keys` of one `kind` that a term must all have for it."""
     outlines = [F.when(F.isnotnull("wildcard"), F.array("wildcard"))] if "wildcard" in tests.columns else []
     outlines += [_outlines("expression")] if "expression" in tests.columns else []
-    lookups, keys, kind = tests.distinct(), [], F.lit(_SEGMENTS)
+    if "resembles" in tests.columns:
+        # A fuzzy word is a few bytes but has many keys, so Spark would leave thousands of them to one task.
+        tests = tests.repartition(task_count(tests.sparkSession), "test")
+    lookups, keys, kind = tests.distinct(), [], F.lit(SEGMENTS)
     if outlines:
         lookups = lookups.withColumn("grams", F.explode_outer(F.coalesce(*outlines)))
         lookups = lookups.withColumn("grams", pattern_grams(F.col("grams")))
@@ -117,28 +99,8 @@ def _lookups(tests: DataFrame) -> DataFrame:
     return lookups.withColumns({**parts, "expression": expression}).drop("wildcard")
 
 
-def term_keys(terms: DataFrame, kinds: Sequence[int] = _WRITTEN_KINDS) -> DataFrame:
-    """Each term with every `key` of some kinds. If the terms have a column `kinds`, its bits narrow their own."""
-    term, kind, place = F.col("term"), F.col("kind"), F.col("place")
-    # Finding a character takes a walk from the start of its text, so a long term is read in overlapping pieces.
-    overlapping = F.lit(f"(?s)(?=(.{{1,{_PIECE_LENGTH + LONGEST_GRAM - 1}}})).{{1,{_PIECE_LENGTH}}}")
-    is_whole = (kind == _SEGMENTS) | (F.octet_length(term) < _PIECE_LENGTH)
-    pieces = F.when(is_whole, F.array(_marked(term))).otherwise(F.regexp_extract_all(_marked(term), overlapping, 1))
-    places = F.when(kind == _SEGMENTS, SEGMENT_KEYS).otherwise(F.length("piece") - kind + 1)
-    key = F.xxhash64(F.col("piece").substr(place + 1, kind))
-    if _SEGMENTS in kinds:
-        key = F.when(kind == _SEGMENTS, segment_key(term, place)).otherwise(key)
-    return (
-        terms.withColumn("kind", F.explode(F.lit(list(kinds))))
-        .where(F.getbit("kinds", kind) == 1 if "kinds" in terms.columns else F.lit(True))
-        .withColumn("piece", F.explode(pieces))
-        .select("*", F.posexplode(F.array_repeat(F.lit(0), places)).alias("place", "filler"))
-        .select(*FIELD, term, F.xxhash64(*FIELD, key).alias("key"))
-    )
-
-
 def _written_keys(lookups: DataFrame) -> DataFrame:
-    return lookups.where(F.col("kind").isin(*_WRITTEN_KINDS)).select("tenant", F.explode("keys").alias("key"))
+    return lookups.where(F.col("kind").isin(*WRITTEN_KINDS)).select("tenant", F.explode("keys").alias("key"))
 
 
 def _terms_to_key(tokens: Terms, lookups: DataFrame, kinds: list[int]) -> DataFrame:
@@ -146,7 +108,7 @@ def _terms_to_key(tokens: Terms, lookups: DataFrame, kinds: list[int]) -> DataFr
     if isinstance(tokens, DataFrame):
         return tokens.select(*FIELD, "term", F.lit(-1).alias("lacking")).dropna(subset=["term"])
     terms = tokens.unkeyed_terms(lookups).withColumn("lacking", F.lit(-1))
-    if unwritten := sorted(set(kinds) - set(_WRITTEN_KINDS)):
+    if unwritten := sorted(set(kinds) - set(WRITTEN_KINDS)):
         keyed = tokens.keyed_terms(lookups.where(F.col("kind").isin(unwritten)))
         terms = terms.unionByName(keyed.withColumn("lacking", F.lit(sum(1 << kind for kind in unwritten))))
     return terms
@@ -189,11 +151,12 @@ def _candidates_and_summary(tokens: Terms, tests: DataFrame) -> tuple[DataFrame,
         F.coalesce(F.sum(F.size("keys")), F.lit(0)).alias("keys"),
         F.bool_or(F.size("keys") > 1).alias("has_choice"),
         F.collect_set("kind").alias("kinds"),
+        F.approx_count_distinct(F.xxhash64("test")).alias("tests"),
         *(F.count(name).alias(name) for name in ("infix", "expression", "resembles") if name in lookups.columns),
     ).checkpoint()
     summary = measured.get | {"kinds": sorted(measured.get["kinds"]) or [LONGEST_GRAM]}
 
-    is_written = not isinstance(tokens, DataFrame)
+    lookups, is_written = lookups.withColumn("spare", F.col("keys")), not isinstance(tokens, DataFrame)
     if summary["has_choice"] and is_written:
         # Written counts allow the choice before any holder is read, so a common n-gram costs one row.
         asked = _written_keys(lookups)
@@ -204,8 +167,13 @@ def _candidates_and_summary(tokens: Terms, tests: DataFrame) -> tuple[DataFrame,
     if summary["has_choice"] and not is_written:
         lookups = _with_rarest_key(lookups, keyed.groupBy("key").count(), summary)
 
-    leads = lookups.withColumn("key", F.explode("keys")).drop("keys", "kind")
-    return join_spreading_keys(keyed, leads, summary["size"], [*FIELD, "key"], spread_by="term").drop("key"), summary
+    key, size = F.col("keys")[0], summary["size"]
+    leads = lookups.withColumns({"key": key, "spare": F.array_remove("spare", key)}).drop("keys")
+    if summary["tests"] > _FEW_TESTS:
+        keyed, leads, added_bytes = split_crowds(keyed, leads.checkpoint())
+        size += added_bytes
+    pairs = join_spreading_keys(keyed, leads.drop("kind", "spare"), size, [*FIELD, "key"], spread_by="term")
+    return pairs.drop("key"), summary
 
 
 def candidate_terms(tokens: Terms, tests: DataFrame) -> DataFrame:

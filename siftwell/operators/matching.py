@@ -25,15 +25,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.fields import newest_first
 from siftwell.functions.text import is_filled, is_plain, trimmed, wildcard_infix, wildcard_prefix, wildcard_tests, words
 from siftwell.operators import documents
-from siftwell.operators.dictionary import (
-    FIELD,
-    LONGEST_GRAM,
-    PATTERN_TESTS,
-    Terms,
-    bucket_number,
-    passing_terms,
-    terms_in_ranges,
-)
+from siftwell.operators.dictionary import PATTERN_TESTS, Terms, bucket_number, passing_terms, terms_in_ranges
 from siftwell.operators.ranking import first_rows
 from siftwell.operators.scaling import (
     broadcast_if_small,
@@ -43,6 +35,7 @@ from siftwell.operators.scaling import (
     measured_checkpoint,
     total_bytes,
 )
+from siftwell.operators.term_keys import FIELD, LONGEST_GRAM
 from siftwell.schema import ALL_FIELDS, KEYWORD_FIELDS, KEYWORD_NAMES, TEXT_FIELDS
 from siftwell.sources.dictionary import WrittenDictionary
 from siftwell.sources.index import SearchIndex

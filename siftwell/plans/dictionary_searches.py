@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from siftwell import sql
 from siftwell.functions.text import is_filled
 from siftwell.operators.calls import last_changes, with_scope_and_page
-from siftwell.operators.dictionary import FIELD, passing_terms
+from siftwell.operators.dictionary import passing_terms
 from siftwell.operators.matching import clause_matches
 from siftwell.operators.scaling import broadcast_if_small, measured_checkpoint
+from siftwell.operators.term_keys import FIELD
 from siftwell.plans.saved_searches import prefix_clauses, wildcard_clauses
 from siftwell.plans.written_index import index_of_table
 from siftwell.schema import OBJECT_CHANGES, SEARCH_CALLS

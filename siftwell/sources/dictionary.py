@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.dictionary import FIELD, term_keys
 from siftwell.operators.scaling import ensure_checkpoint_dir, task_count
+from siftwell.operators.term_keys import FIELD, term_keys
 from siftwell.sources import layout
 from siftwell.sources.index import COMPACT_EVERY, SearchIndex
 
