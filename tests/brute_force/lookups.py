@@ -70,6 +70,14 @@ def correct_rare_words(t):
                 yield tenant, word, best[2], best[0], -best[1]
 
 
+def lookalike_keywords(t):
+    for (tenant, field), held in (item for item in entries(t).items() if item[0][1] in ("email", "name", "tags")):
+        for term in held:
+            others = ((b.edits(term, other), other) for other in held if other != term and b.close(term, other))
+            if close := sorted(pair for pair in others if pair[0] <= 2):
+                yield tenant, field, term, len(close), sum(held[other] for _, other in close), *close[0][::-1]
+
+
 def append_json_files(t):
     settled, index, rows = {}, {}, []
     for load_no in (1, 2):
