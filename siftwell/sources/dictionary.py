@@ -1,9 +1,10 @@
 """The written term dictionary of an index, by which a pattern costs what it finds and not what its field holds.
 
-    dictionary/terms/part=P/tenant=T       each distinct `field` and `term`, sorted, in the shards of `sources.layout`
-    dictionary/holders/part=P/tenant=T     those terms once more under every `key`: their trigrams and segments
-    dictionary/counts/part=P/tenant=T      how many terms have each key, so that only the rarest is read
-    dictionary/long_terms/part=P/tenant=T  terms too long to repeat for every key, which each batch keys itself
+    dictionary/terms/part=P/tenant=T         each distinct `field` and `term`, sorted, in the shards of `sources.layout`
+    dictionary/holders/part=P/tenant=T       those terms once more under every `key`: their trigrams and segments
+    dictionary/long_terms/part=P/tenant=T    terms too long to repeat for every key, such as URLs, by their `digest`
+    dictionary/long_holders/part=P/tenant=T  that digest under every key of its term
+    dictionary/counts/part=P/tenant=T        how many terms have each key, so that only the rarest is read
 
 The dictionary only proposes terms, and the postings decide. So it may keep a term that no object has any more.
 It may also lag behind: the terms of later writes are taken from their postings, and results never depend on
@@ -15,12 +16,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.scaling import ensure_checkpoint_dir, task_count
+from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, measured_checkpoint, task_count
 from siftwell.operators.term_keys import FIELD, term_keys
 from siftwell.sources import layout
 from siftwell.sources.index import COMPACT_EVERY, SearchIndex
 
-LONGEST_KEYED_BYTES = 64
+LONGEST_REPEATED_BYTES = 64
+_FORMAT = 2
 
 # More ranges or terms than this leave too few pages of the postings to skip.
 _FEW_RANGES, _FEW_TERMS = 32, 200
@@ -28,12 +30,18 @@ _FEW_RANGES, _FEW_TERMS = 32, 200
 _ENTRY = [*FIELD, "term"]
 _COLUMNS = {
     "terms": "field string, term string",
-    "long_terms": "field string, term string",
     "holders": "field string, term string, key bigint",
+    "long_terms": "field string, term string, digest bigint",
+    "long_holders": "digest bigint, key bigint",
     "counts": "key bigint, count bigint",
 }
 
 
+def _with_digest(terms: DataFrame) -> DataFrame:
+    """Two terms with one digest would only be candidates for each other's keys."""
+    return terms.withColumn("digest", F.xxhash64("field", "term"))
+
+
 class WrittenDictionary:
     """The dictionary of an index with postings. Once `update` has written it, all searches of the index use it."""
 
@@ -42,8 +50,8 @@ class WrittenDictionary:
 
     @property
     def exists(self) -> bool:
-        """Whether the index has one."""
-        return "dictionary" in self.index.release
+        """Whether the index has one. One in an earlier format is ignored, and replaced by the next update."""
+        return self.index.release.get("dictionary", {}).get("format") == _FORMAT
 
     @property
     def _notes(self) -> dict:
@@ -73,11 +81,10 @@ class WrittenDictionary:
             return
         else:
             seen = later.select(_ENTRY).distinct().checkpoint()
-            known = self._read("terms", seen).unionByName(self._read("long_terms", seen))
-            new = kept(seen.join(known, _ENTRY, "left_anti"))
+            new = kept(seen.join(self._written_terms(_with_digest(seen)), _ENTRY, "left_anti"))
             added = [] if new.isEmpty() else [self._write(new, {})]
             notes = self._notes | {"additions": self._notes["additions"] + added}
-        index.publish(dictionary=notes | {"up_to": index.release["number"]})
+        index.publish(dictionary=notes | {"up_to": index.release["number"], "format": _FORMAT})
 
     def holder_counts(self, keys: DataFrame) -> DataFrame:
         """`key` and `count` for the `tenant` and `key` of some rows, and for few others. A key's counts add up."""
@@ -85,17 +92,24 @@ class WrittenDictionary:
 
     def holders(self, keys: DataFrame) -> DataFrame:
         """The `field` and `term` under the `tenant` and `key` of some rows, and under few others."""
-        return self._read("holders", keys)
+        short = self._read("holders", keys)
+        named = self._read("long_holders", keys).join(broadcast_if_small(keys.select("key")), "key", "left_semi")
+        named, size = measured_checkpoint(named)
+        if not size:
+            return short
+        long = self._read("long_terms", named).join(broadcast_if_small(named, size), ["tenant", "digest"])
+        return short.unionByName(long.drop("digest"))
 
     def keyed_terms(self, asked: DataFrame) -> DataFrame:
         """The terms that `holders` covers, of the `tenant` of some rows."""
-        return self._read("terms", asked.select("tenant"))
+        return self._written_terms(asked.select("tenant"))
 
     def unkeyed_terms(self, asked: DataFrame) -> DataFrame:
-        """Those tenants' other terms, which may repeat: the long ones, and those written since the last update."""
-        tenants = asked.select("tenant")
-        long_terms, later = self._read("long_terms", tenants), self.index.postings_since(self._notes["up_to"], tenants)
-        return long_terms if later is None else long_terms.unionByName(later.select(_ENTRY))
+        """Those tenants' other terms, which may repeat: the ones written since the last update."""
+        later = self.index.postings_since(self._notes["up_to"], asked.select("tenant"))
+        if later is None:
+            return asked.limit(0).select(*(F.lit(None).cast("string").alias(name) for name in _ENTRY))
+        return later.select(_ENTRY)
 
     def terms(self, asked: DataFrame) -> DataFrame:
         """All terms of those tenants."""
@@ -116,16 +130,21 @@ class WrittenDictionary:
         found = self.terms(ranges).where(inside).limit(_FEW_TERMS + 1).checkpoint()
         return found if found.count() <= _FEW_TERMS else None
 
+    def _written_terms(self, asked: DataFrame) -> DataFrame:
+        return self._read("terms", asked).unionByName(self._read("long_terms", asked).drop("digest"))
+
     def _folder(self, table: str, part: str) -> str:
         return f"{self.index.path}/dictionary/{table}/part={part}"
 
     def _write(self, terms: DataFrame, shards: dict[str, int]) -> str:
-        part, is_long = uuid.uuid4().hex, F.octet_length("term") > LONGEST_KEYED_BYTES
-        short_terms = terms.where(~is_long)
-        tables = {"terms": short_terms, "long_terms": terms.where(is_long), "holders": term_keys(short_terms)}
+        part, is_long = uuid.uuid4().hex, F.octet_length("term") > LONGEST_REPEATED_BYTES
+        short, long = terms.where(~is_long), _with_digest(terms.where(is_long))
+        long_holders = term_keys(long, carried=["digest"]).select("tenant", "digest", "key").distinct()
+        tables = {"terms": short, "holders": term_keys(short), "long_terms": long, "long_holders": long_holders}
         for table, rows in tables.items():
             layout.write_shards(rows, table, shards, self._folder(table, part))
-        counts = self._scan("holders", [part]).groupBy("tenant", "key").count()
+        own_keys = (self._scan(table, [part]).select("tenant", "key") for table in ("holders", "long_holders"))
+        counts = DataFrame.union(*own_keys).groupBy("tenant", "key").count()
         layout.write_shards(counts, "counts", shards, self._folder("counts", part))
         return part
 

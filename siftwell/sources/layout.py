@@ -18,10 +18,11 @@ from siftwell.functions.constants import is_among
 from siftwell.operators.scaling import task_count
 
 # The key by which each table is divided, and the order within its files.
-SHARD_KEYS = {"objects": ["id"], "postings": ["field", "term"], "points": ["cell"]}
-SHARD_KEYS |= {"terms": ["field", "term"], "long_terms": ["field", "term"], "holders": ["key"], "counts": ["key"]}
-ORDERS = {"objects": ["slot", "id"], "postings": ["field", "slot", "docid"], "points": ["slot"]}
-ORDERS |= {"terms": ["field", "term"], "long_terms": ["field", "term"], "holders": ["slot", "term"], "counts": ["slot"]}
+SHARD_KEYS = {"objects": ["id"], "postings": ["field", "term"], "points": ["cell"], "terms": ["field", "term"]}
+SHARD_KEYS |= {"holders": ["key"], "long_terms": ["digest"], "long_holders": ["key"], "counts": ["key"]}
+ORDERS = {"objects": ["slot", "id"], "postings": ["field", "slot", "docid"], "points": ["slot"], "counts": ["slot"]}
+ORDERS |= {"terms": ["field", "term"], "holders": ["slot", "term"]}
+ORDERS |= {"long_terms": ["field", "slot"], "long_holders": ["slot"]}
 _SLOT_BITS = 31
 
 # A lookup decodes one page of each column, so pages are far smaller than by default.

@@ -123,6 +123,17 @@ def test_a_leading_wildcard_reads_a_small_share_of_dictionary_and_postings(spark
     assert share_of_postings(large_index, reads["postings"]) < 0.1
 
 
+def test_a_pattern_on_long_terms_reads_only_those_that_hold_its_rarest_gram(spark, tmp_path, monkeypatch):
+    address = F.concat(F.lit("https://example.org/articles/archive/"), F.md5(F.col("id").cast("string")))
+    objects = spark.range(20_000).select(F.lit("t").alias("tenant"), F.col("id").cast("string"), address.alias("name"))
+    index, scans, read = index_of(objects, tmp_path), {}, WrittenDictionary._read
+    monkeypatch.setattr(WrittenDictionary, "_read", lambda *given: scans.setdefault(given[1], read(*given)))
+
+    found = names_of(Searcher(index, "t").find_wildcard(None, "name", "*archive/c4ca4238*"))
+    assert found == ["https://example.org/articles/archive/c4ca4238a0b923820dcc509a6f75849b"]
+    assert "terms" not in scans and 0 < scans["long_terms"].count() < 200
+
+
 @pytest.mark.parametrize("low, high, is_narrow", [(12345, 12347, True), (2, 3, False)])
 def test_only_a_wide_range_reads_all_postings_of_its_tenant(large_index, reads, low, high, is_narrow):
     expected = [(str(number),) for number in range(70_000) if str(low) < str(number) <= str(high)]
