@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from siftwell.functions import spelling
 from siftwell.operators import crowds, dictionary
 from siftwell.operators.dictionary import candidate_terms, passing_terms
+from siftwell.sources.dictionary import WrittenDictionary
 from tests.brute_force import basics as b
 from tests.compare import assert_same_rows, rows_of
 from tests.test_dictionary import expected_pairs, numbered, tokens_of
 from tests.test_scale import NO_BROADCASTS
+from tests.test_written_dictionary import index_of, named_objects
 
 
 def one_edit_away(word, letter):
@@ -59,6 +61,18 @@ def test_splitting_even_tiny_crowds_finds_what_trying_every_term_finds(spark, se
     assert_same_rows(found, expected_pairs(tests, terms))
 
 
+def test_crowds_of_a_written_dictionary_are_split_without_losing_a_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowds, "_FEW_PAIRS", 200)
+    monkeypatch.setattr(crowds, "_PAIRS_PER_KEY", 0)
+    chance = random.Random(6)
+    terms = ["".join(chance.choices("abc", k=7)) + ending for ending in ("@ab.example", "/path" * 13) * 100]
+    tests = [{"resembles": term[1:], "edits": 2} for term in terms[:50]]
+    tests += [{"wildcard": f"*{term[:3]}*{term[3:9]}*"} for term in terms]
+    written = WrittenDictionary(index_of(named_objects(spark, terms), tmp_path))
+    found = passing_terms(written, numbered(spark, tests).withColumn("field", F.lit("name")))
+    assert_same_rows(rows_of(found.select("test", "term")), expected_pairs(tests, terms))
+
+
 def candidates_per_test(spark, terms, tests):
     return candidate_terms(tokens_of(spark, terms), numbered(spark, tests)).count() / len(tests)
 
@@ -81,3 +95,9 @@ def test_patterns_on_numbers_meet_few_terms_though_every_gram_is_common(spark, m
     narrowed = candidates_per_test(spark, terms, tests)
     monkeypatch.setattr(dictionary, "_FEW_TESTS", 10 * len(tests))
     assert narrowed < candidates_per_test(spark, terms, tests) / 8
+
+
+def test_a_crowd_of_words_that_two_edits_replace_wholly_is_left_as_it_is(spark):
+    terms = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=2)]
+    tests = numbered(spark, [{"resembles": f"{term}z", "edits": 2} for term in terms])
+    assert candidate_terms(tokens_of(spark, terms), tests).distinct().count() == len(terms) ** 2
