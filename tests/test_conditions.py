@@ -15,6 +15,7 @@ OBJECTS, CREATORS = 600, 100
 BATCH_JOBS = [
     "answer_search_calls",
     "replay_search_log",
+    "search_written_postings",
 ]
 
 
