@@ -42,7 +42,7 @@ from siftwell.schema import (
 )
 from siftwell.sources.index import COMPACT_EVERY, FOLD_FROM_SHARE, SearchIndex, latest_release, publish_release
 from siftwell.sources.uploads import parse_uploads
-from siftwell.streaming.swaps import STATE_STORE_SETTINGS, state_swaps
+from siftwell.streaming.swaps import STATE_STORE_SETTINGS, group_count, state_swaps
 
 # The default trigger stops when the backlog is done. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_DONE = {"availableNow": True}
@@ -101,11 +101,15 @@ def stream_change_feed(spark: SparkSession, data_dir: str, index_path: str | Non
     return index.objects().select(*KEY, "seq", "type", "name", "updated", TEXT, child_count().alias("children"))
 
 
-def _write_start(start: DataFrame, path: str) -> str:
-    """Keep the starting `state` of every key, from which the first batch fills the state store."""
+def _write_start(start: DataFrame, path: str) -> dict:
+    """Keep the starting `state` of every key, from which the first batch fills the state store.
+
+    Returns the entries of the first release that say where it is, and in how many `groups` the store holds it.
+    """
     folder = f"start/{uuid.uuid4().hex}"
     start.write.parquet(f"{path}/{folder}")
-    return folder
+    written = start.sparkSession.read.schema(start.schema).parquet(f"{path}/{folder}")
+    return {"start": folder, "groups": group_count(written.count())}
 
 
 def _follow_swaps(
@@ -114,7 +118,10 @@ def _follow_swaps(
     """Start passing the `state_swaps` of each batch to `update`, which returns the next release's entries."""
     spark = changes.sparkSession
     states = valid_changes(changes).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
-    start = spark.readStream.schema(states.drop("seq").schema).parquet(f"{path}/{latest_release(spark, path)['start']}")
+    notes = latest_release(spark, path)
+    if "groups" not in notes:
+        raise ValueError(f"The stream in {path} keeps its state in an earlier format. Start it in a new folder.")
+    start = spark.readStream.schema(states.drop("seq").schema).parquet(f"{path}/{notes['start']}")
 
     def publish(swaps: DataFrame, number: int) -> None:
         release, folder = latest_release(spark, path), f"{path}/swaps/{uuid.uuid4().hex}"
@@ -124,7 +131,7 @@ def _follow_swaps(
             entries = update(spark.read.schema(swaps.schema).parquet(folder), release)
             publish_release(spark, path, release, **entries, batch=number)
 
-    writer = state_swaps(start, states).writeStream.foreachBatch(publish)
+    writer = state_swaps(start, states, notes["groups"]).writeStream.foreachBatch(publish)
     with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_STORE_SETTINGS.items()}):
         return writer.option("checkpointLocation", f"{path}/_stream").trigger(**trigger).start()
 
@@ -145,7 +152,7 @@ def follow_type_counts(
             .agg(F.count("*").alias("objects"), F.sum("state.size").alias("documents"))
         )
         at_start.write.parquet(f"{output_path}/counts/{part}")
-        publish_release(spark, output_path, release, start=_write_start(start, output_path), counts=part)
+        publish_release(spark, output_path, release, **_write_start(start, output_path), counts=part)
 
     def update(swaps: DataFrame, _: dict) -> dict:
         out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
@@ -197,7 +204,7 @@ def follow_word_frequencies(
         folder = f"frequencies/{uuid.uuid4().hex}"
         at_start = word_counts(spread(start, "id").select("tenant", F.explode("state").alias("value")), ["tenant"])
         at_start.drop("leading").write.parquet(f"{output_path}/{folder}")
-        publish_release(spark, output_path, release, start=_write_start(start, output_path), frequencies=[folder])
+        publish_release(spark, output_path, release, **_write_start(start, output_path), frequencies=[folder])
 
     def update(swaps: DataFrame, release: dict) -> dict:
         out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
