@@ -17,6 +17,7 @@ BATCH_JOBS = [
     "replay_search_log",
     "search_written_postings",
     "search_unicode_index",
+    "run_search_file",
 ]
 
 
