@@ -4,7 +4,7 @@
     dictionary/holders/part=P/tenant=T       those terms once more under every `key`: their trigrams and segments
     dictionary/long_terms/part=P/tenant=T    terms too long to repeat for every key, such as URLs, by their `digest`
     dictionary/long_holders/part=P/tenant=T  that digest under every key of its term
-    dictionary/counts/part=P/tenant=T        how many terms have each key, so that only the rarest is read
+    dictionary/counts/part=P/tenant=T        how many terms have each trigram, so that only the rarest is read
 
 The dictionary only proposes terms, and the postings decide. So it may keep a term that no object has any more.
 It may also lag behind: the terms of later writes are taken from their postings, and results never depend on
@@ -12,12 +12,13 @@ when it was last updated.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, measured_checkpoint, task_count
-from siftwell.operators.term_keys import FIELD, term_keys
+from siftwell.operators.term_keys import FIELD, LONGEST_GRAM, WRITTEN_KINDS, term_keys
 from siftwell.sources import layout
 from siftwell.sources.index import COMPACT_EVERY, SearchIndex
 
@@ -42,6 +43,12 @@ def _with_digest(terms: DataFrame) -> DataFrame:
     return terms.withColumn("digest", F.xxhash64("field", "term"))
 
 
+def _long_keys(terms: DataFrame, kinds: Sequence[int] = WRITTEN_KINDS) -> DataFrame:
+    """Each `digest` with its distinct keys. Terms are dealt out by digest, so dropping repeats shuffles no key."""
+    dealt = terms.repartition(task_count(terms.sparkSession), "digest")
+    return term_keys(dealt, kinds, carried=["digest"]).select("tenant", "digest", "key").distinct()
+
+
 class WrittenDictionary:
     """The dictionary of an index with postings. Once `update` has written it, all searches of the index use it."""
 
@@ -87,7 +94,7 @@ class WrittenDictionary:
         index.publish(dictionary=notes | {"up_to": index.release["number"], "format": _FORMAT})
 
     def holder_counts(self, keys: DataFrame) -> DataFrame:
-        """`key` and `count` for the `tenant` and `key` of some rows, and for few others. A key's counts add up."""
+        """`key` and `count` for the `tenant` and trigram `key` of some rows, and few others. A key's counts add up."""
         return self._read("counts", keys).drop("tenant")
 
     def holders(self, keys: DataFrame) -> DataFrame:
@@ -139,12 +146,12 @@ class WrittenDictionary:
     def _write(self, terms: DataFrame, shards: dict[str, int]) -> str:
         part, is_long = uuid.uuid4().hex, F.octet_length("term") > LONGEST_REPEATED_BYTES
         short, long = terms.where(~is_long), _with_digest(terms.where(is_long))
-        long_holders = term_keys(long, carried=["digest"]).select("tenant", "digest", "key").distinct()
-        tables = {"terms": short, "holders": term_keys(short), "long_terms": long, "long_holders": long_holders}
+        tables = {"terms": short, "holders": term_keys(short), "long_terms": long, "long_holders": _long_keys(long)}
         for table, rows in tables.items():
             layout.write_shards(rows, table, shards, self._folder(table, part))
-        own_keys = (self._scan(table, [part]).select("tenant", "key") for table in ("holders", "long_holders"))
-        counts = DataFrame.union(*own_keys).groupBy("tenant", "key").count()
+        # A fuzzy word reads all its keys, so only trigrams need counts. Segments would add six rows for every term.
+        grams = term_keys(short, [LONGEST_GRAM]), _long_keys(long, [LONGEST_GRAM])
+        counts = DataFrame.union(*(own.select("tenant", "key") for own in grams)).groupBy("tenant", "key").count()
         layout.write_shards(counts, "counts", shards, self._folder("counts", part))
         return part
 

@@ -147,3 +147,12 @@ def test_an_empty_index_has_an_empty_dictionary_and_one_without_postings_none(sp
     assert Searcher(index, "t").find_wildcard(None, "name", "*abc*").total() == 0
     with pytest.raises(ValueError, match="no postings"):
         WrittenDictionary(SearchIndex(spark, tmp_path / "plain")).update()
+
+
+def test_counts_grow_with_the_trigrams_and_not_with_the_terms(spark, tmp_path):
+    names = [f"{number:012b}" for number in range(2000)] + ["01" * 40]
+    dictionary = WrittenDictionary(index_of(named_objects(spark, names), tmp_path))
+    counts = spark.read.parquet(f"{tmp_path}/dictionary/counts")
+    terms = dictionary.terms(dictionary.index.objects()).select("field", "term").collect()
+    grams = {(field, f"\x02{term}\x03"[at : at + 3]) for field, term in terms for at in range(len(term))}
+    assert counts.count() == len(grams)
