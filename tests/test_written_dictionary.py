@@ -156,3 +156,14 @@ def test_counts_grow_with_the_trigrams_and_not_with_the_terms(spark, tmp_path):
     terms = dictionary.terms(dictionary.index.objects()).select("field", "term").collect()
     grams = {(field, f"\x02{term}\x03"[at : at + 3]) for field, term in terms for at in range(len(term))}
     assert counts.count() == len(grams)
+
+
+def test_an_addition_counts_only_the_trigrams_of_its_new_terms(spark, tmp_path):
+    index = index_of(named_objects(spark, ["red hat"]), tmp_path)
+    Writer(index, "t").put([{"id": "0", "name": "aaaaaaaa"}])
+    WrittenDictionary(index).update()
+    (part,) = index.release["dictionary"]["additions"]
+    terms = spark.read.parquet(f"{tmp_path}/dictionary/terms/part={part}").select("field", "term").collect()
+    grams = {(field, f"\x02{term}\x03"[at : at + 3]) for field, term in terms for at in range(len(term))}
+    assert ("name", "aaa") in grams
+    assert spark.read.parquet(f"{tmp_path}/dictionary/counts/part={part}").count() == len(grams)
