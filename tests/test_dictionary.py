@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwell.operators import dictionary
 from siftwell.operators.dictionary import candidate_terms, passing_terms, range_candidates, terms_in_ranges
+from siftwell.operators.scaling import BROADCAST_LIMIT_SETTING
 from tests.brute_force import basics as b
 from tests.compare import assert_same_rows, rows_of
 from tests.test_scale import NO_BROADCASTS, NO_COALESCING
@@ -112,3 +113,16 @@ def test_no_terms_or_no_tests(spark):
     tests, tokens = numbered(spark, [{"wildcard": "*", "at_least": None, "below": None}]), tokens_of(spark, ["a"])
     for find in (passing_terms, terms_in_ranges):
         assert find(tokens.limit(0), tests).count() == find(tokens, tests.limit(0)).count() == 0
+
+
+def test_tests_too_many_to_broadcast_still_key_only_the_terms_that_they_ask_for(spark, settings, monkeypatch):
+    kept, keyed_terms = [], dictionary._keyed_terms
+    monkeypatch.setattr(dictionary, "_keyed_terms", lambda *given: kept.append(keyed_terms(*given)) or kept[-1])
+    term, field = F.md5(F.col("id").cast("string")), F.when(F.col("id") < 1000, "asked").otherwise("other")
+    terms = spark.range(3000).select(F.lit("t").alias("tenant"), field.alias("field"), term.alias("term"))
+    tests = terms.where(F.col("id") < 20).withColumns({"test": F.col("term"), "edits": F.lit(2)})
+    with settings({BROADCAST_LIMIT_SETTING: "30000"}):
+        found = rows_of(passing_terms(terms, tests.withColumnRenamed("term", "resembles")).select("test", "term"))
+
+    assert len(found) == 20 and all(test == term for test, term in found)
+    assert {field for field, in rows_of(kept[0].select("field"))} == {"asked"} and kept[0].count() < 1500

@@ -2,6 +2,10 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from siftwell import SearchIndex
 from siftwell.functions.text import words
 from siftwell.operators.documents import postings_of
 from siftwell.sources import layout
@@ -18,3 +22,40 @@ def test_postings_are_shuffled_without_the_columns_that_follow_from_others(spark
     assert_same_rows(rows_of(gathered.select(placed.columns)), rows_of(placed))
     [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(gathered))
     assert "positions" in shuffled and not re.search("slot|frequency|leading", shuffled)
+
+
+def many_tenants(spark):
+    """Made-up objects, of which half belong to one tenant and the others to many."""
+    number, tenants = F.col("id"), 2 * spark.sparkContext.defaultParallelism
+    tenant = F.when(number % 2 == 0, "large").otherwise(F.repeat(F.lit("t"), (number / 2 % tenants).cast("int")))
+    text = F.struct(F.concat(F.lit("a b a w"), number).alias("text"), number.alias("number"))
+    return spark.range(400).select(tenant.alias("tenant"), number.cast("string").alias("id"), text.alias("properties"))
+
+
+@pytest.fixture
+def shuffled_tenants(monkeypatch):
+    """For each table, the tenants whose rows the test has shuffled to their shards."""
+    found, in_shards = {}, layout.in_shards
+
+    def recorded(rows, table, counts):
+        found[table] = {tenant for tenant, in rows_of(rows.select("tenant").distinct())}
+        return in_shards(rows, table, counts)
+
+    monkeypatch.setattr(layout, "in_shards", recorded)
+    return found
+
+
+def test_postings_are_made_in_the_task_that_writes_them(spark, tmp_path, shuffled_tenants):
+    index = SearchIndex(spark, tmp_path)
+    index.write(many_tenants(spark), with_postings=True)
+
+    assert shuffled_tenants["postings"] == {"large"}
+    expected = postings_of(index.objects(), words)
+    assert_same_rows(rows_of(index.postings().select(expected.columns)), rows_of(expected))
+
+
+def test_a_tenant_has_a_bounded_number_of_batches_and_a_task_of_rows():
+    batch = layout._ROWS_PER_BATCH
+    tasks = layout._tasks_of_batches({"huge": 33 * batch, "large": 2.5 * batch, "small": 9, "tiny": 1}, cores=4)
+    assert {tenant: len(set(own)) for tenant, own in tasks.items()} == {"large": 3, "small": 1, "tiny": 1}
+    assert not set(tasks["large"]) & {*tasks["small"], *tasks["tiny"]}
