@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from siftwell.operators import dictionary
 from siftwell.operators.dictionary import candidate_terms, passing_terms, range_candidates, terms_in_ranges
 from siftwell.operators.scaling import BROADCAST_LIMIT_SETTING
+from siftwell.plans.term_lookups import lookalike_keywords
 from tests.brute_force import basics as b
 from tests.compare import assert_same_rows, rows_of
 from tests.test_scale import NO_BROADCASTS, NO_COALESCING
@@ -126,3 +127,15 @@ def test_tests_too_many_to_broadcast_still_key_only_the_terms_that_they_ask_for(
 
     assert len(found) == 20 and all(test == term for test, term in found)
     assert {field for field, in rows_of(kept[0].select("field"))} == {"asked"} and kept[0].count() < 1500
+
+
+def test_a_fuzzy_self_join_keeps_few_keys_per_word(spark, make_tables, monkeypatch):
+    kept, lookups = [], dictionary._lookups
+    monkeypatch.setattr(dictionary, "_lookups", lambda *given: kept.append(lookups(*given)) or kept[-1])
+    # The names are made up.
+    names = ["Tamahin Rediron", "Tamahni Redirn", "Bopan Sinuran", "Kelvari Jadebi"]
+    objects = [{"docid": n, "tenant": "root", "id": str(n), "name": name} for n, name in enumerate(names)]
+    found = lookalike_keywords(spark, make_tables(indexed_objects=objects).path).select("term", "closest", "edits")
+
+    assert_same_rows(rows_of(found), [(names[0], names[1], 2), (names[1], names[0], 2)])
+    assert kept[0].count() < 10 * len(names)
