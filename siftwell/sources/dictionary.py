@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.functions.spelling import SEGMENT_KEYS
 from siftwell.operators.scaling import broadcast_if_small, ensure_checkpoint_dir, measured_checkpoint, task_count
 from siftwell.operators.term_keys import FIELD, LONGEST_GRAM, WRITTEN_KINDS, term_keys
 from siftwell.sources import layout
@@ -146,9 +147,10 @@ class WrittenDictionary:
     def _write(self, terms: DataFrame, shards: dict[str, int]) -> str:
         part, is_long = uuid.uuid4().hex, F.octet_length("term") > LONGEST_REPEATED_BYTES
         short, long = terms.where(~is_long), _with_digest(terms.where(is_long))
-        tables = {"terms": short, "holders": term_keys(short), "long_terms": long, "long_holders": _long_keys(long)}
-        for table, rows in tables.items():
+        for table, rows in {"terms": short, "long_terms": long, "long_holders": _long_keys(long)}.items():
             layout.write_shards(rows, table, shards, self._folder(table, part))
+        keys = F.sum(F.length("term") + SEGMENT_KEYS)
+        layout.write_derived(short, "term", keys, term_keys, "holders", shards, self._folder("holders", part))
         # A fuzzy word reads all its keys, so only trigrams need counts. Segments would add six rows for every term.
         grams = term_keys(short, [LONGEST_GRAM]), _long_keys(long, [LONGEST_GRAM])
         counts = DataFrame.union(*(own.select("tenant", "key") for own in grams)).groupBy("tenant", "key").count()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from siftwell import SearchIndex
 from siftwell.functions.text import words
 from siftwell.operators.documents import postings_of
+from siftwell.operators.term_keys import term_keys
 from siftwell.sources import layout
+from siftwell.sources.dictionary import WrittenDictionary
 from tests.compare import assert_same_rows, rows_of
 from tests.test_scale import plan_of
 
@@ -59,3 +61,15 @@ def test_a_tenant_has_a_bounded_number_of_batches_and_a_task_of_rows():
     tasks = layout._tasks_of_batches({"huge": 33 * batch, "large": 2.5 * batch, "small": 9, "tiny": 1}, cores=4)
     assert {tenant: len(set(own)) for tenant, own in tasks.items()} == {"large": 3, "small": 1, "tiny": 1}
     assert not set(tasks["large"]) & {*tasks["small"], *tasks["tiny"]}
+
+
+def test_the_keys_of_terms_are_made_in_the_task_that_writes_them(spark, tmp_path, shuffled_tenants):
+    index = SearchIndex(spark, tmp_path)
+    index.write(many_tenants(spark), with_postings=True)
+    dictionary = WrittenDictionary(index)
+    dictionary.update()
+
+    assert shuffled_tenants["holders"] == {"large"}
+    expected = term_keys(index.postings().select("tenant", "field", "term").distinct())
+    written = dictionary.holders(expected.select("tenant", "key"))
+    assert_same_rows(rows_of(written.select(expected.columns)), rows_of(expected))
