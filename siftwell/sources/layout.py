@@ -32,6 +32,8 @@ _SLOT_BITS = 31
 
 # A lookup decodes one page of each column, so pages are far smaller than by default.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# The files are sorted, and the second version of the format stores a value by how it differs from the one before.
+_FILE_OPTIONS = _SMALL_PAGES | {"compression": "zstd", "parquet.writer.version": "v2"}
 
 # The width of the grid cells of the points.
 CELL_KM = 64.0
@@ -114,7 +116,7 @@ def in_shards(rows: DataFrame, table: str, counts: Mapping[str, int]) -> DataFra
 
 def _write_in_order(placed: DataFrame, table: str, path: str) -> None:
     in_order = placed.sortWithinPartitions("tenant", "shard", *ORDERS[table])
-    in_order.write.partitionBy("tenant", "shard").options(**_SMALL_PAGES).parquet(path)
+    in_order.write.partitionBy("tenant", "shard").options(**_FILE_OPTIONS).parquet(path)
 
 
 def write_shards(rows: DataFrame, table: str, counts: Mapping[str, int], path: str) -> None:
@@ -191,7 +193,7 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
 
 def write_objects(objects: DataFrame, buckets: int | None, path: str) -> None:
     """Write objects that lie `in_folders`. With `buckets`, each folder is one file of one bucket."""
-    writer = objects.write.partitionBy("tenant", "shard").options(**_SMALL_PAGES)
+    writer = objects.write.partitionBy("tenant", "shard").options(**_FILE_OPTIONS)
     if buckets is None:
         writer.parquet(path)
         return

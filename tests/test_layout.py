@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,13 @@ def test_the_keys_of_terms_are_made_in_the_task_that_writes_them(spark, tmp_path
     expected = term_keys(index.postings().select("tenant", "field", "term").distinct())
     written = dictionary.holders(expected.select("tenant", "key"))
     assert_same_rows(rows_of(written.select(expected.columns)), rows_of(expected))
+
+
+def test_sorted_postings_take_few_bytes(spark, tmp_path):
+    index = SearchIndex(spark, tmp_path)
+    objects = spark.range(4000).select(F.lit("t"), "id", F.col("id").cast("string")).toDF("tenant", "docid", "id")
+    index.write(objects, with_postings=True)
+
+    files = [pq.read_metadata(path) for path in tmp_path.glob("postings/**/*.parquet")]
+    chunks = [file.row_group(0).column(file.schema.names.index(name)) for file in files for name in ("docid", "slot")]
+    assert sum(chunk.total_compressed_size for chunk in chunks) < 6 * index.postings().count()
