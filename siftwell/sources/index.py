@@ -28,6 +28,7 @@ from siftwell.operators.scaling import (
     fits_broadcast,
     measured_checkpoint,
     session_settings,
+    sifted,
     task_count,
     total_bytes,
 )
@@ -439,5 +440,11 @@ class SearchIndex:
         """Replace the rows of objects with pending changes by those `added` for their newest version."""
         if not self.release["changed_bytes"]:
             return folded
-        changed = broadcast_if_small(self.pending_changes().select(KEY), self.release["changed_bytes"])
-        return added().unionByName(folded.join(changed, KEY, "left_anti")).select(folded.columns)
+        changed, size = self.pending_changes().select(KEY), self.release["changed_bytes"]
+        if fits_broadcast(self.spark, size):
+            kept = folded.join(F.broadcast(changed), KEY, "left_anti")
+        else:
+            # Most rows belong to no changed object, and a sieve tells so without shuffling them.
+            in_doubt = sifted(folded, changed, KEY).join(changed.hint("merge"), KEY, "left_anti")
+            kept = sifted(folded, changed, KEY, inverted=True).unionByName(in_doubt)
+        return added().unionByName(kept).select(folded.columns)

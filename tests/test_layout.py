@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from siftwell import SearchIndex
 from siftwell.functions.text import words
 from siftwell.operators.documents import postings_of
+from siftwell.operators.scaling import BROADCAST_LIMIT_SETTING
 from siftwell.operators.term_keys import term_keys
 from siftwell.sources import layout
 from siftwell.sources.dictionary import WrittenDictionary
@@ -84,3 +85,21 @@ def test_sorted_postings_take_few_bytes(spark, tmp_path):
     files = [pq.read_metadata(path) for path in tmp_path.glob("postings/**/*.parquet")]
     chunks = [file.row_group(0).column(file.schema.names.index(name)) for file in files for name in ("docid", "slot")]
     assert sum(chunk.total_compressed_size for chunk in chunks) < 6 * index.postings().count()
+
+
+def test_changes_too_many_to_broadcast_do_not_shuffle_the_rows_that_stay(spark, tmp_path, settings):
+    def keys(numbers):
+        return numbers.select(F.lit("t").alias("tenant"), F.col("id").cast("string"))
+
+    index = SearchIndex(spark, tmp_path)
+    index.write(keys(spark.range(5000)))
+    index.apply(keys(spark.range(0, 5000, 10)).withColumn("op", F.lit("unindex")))
+    with settings({BROADCAST_LIMIT_SETTING: "15000", "spark.sql.adaptive.enabled": "false"}):
+        left = index.objects().select("id")
+        assert sorted(int(row.id) for row in left.collect()) == [n for n in range(5000) if n % 10]
+
+    def shuffled_rows(step):
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(step.children().apply(n)) for n in range(step.children().size()))
+
+    assert shuffled_rows(left._jdf.queryExecution().executedPlan()) < 4000
