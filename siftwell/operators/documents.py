@@ -4,15 +4,19 @@ An object is one document, and each non-null element of its `nstd` list is anoth
 has its own name, text and number, its parent's type, and its parent's id as `nstdparentid`.
 """
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.fields import field_text
 from siftwell.functions.segmentation import WordRule
 from siftwell.functions.space import cell_of, position
-from siftwell.functions.text import is_filled, trimmed, words
+from siftwell.functions.text import ASCII_WORD, is_filled, trimmed, words
 from siftwell.schema import (
     ALL_FIELDS,
     CHILD_FIELDS,
@@ -28,6 +32,11 @@ from siftwell.schema import (
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
+# So many bytes of text have about two million words.
+_COUNTED_AT_ONCE = 16 * 1024**2
+# No word starts or ends with one of these. Without them, most stretches between white space are plain words.
+_OUTER_MARKS = ".,:;!?()'\""
+
 
 def documents(objects: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """One row per document: the columns of its object, `child_pos`, and its own values as `doc`.
@@ -187,22 +196,60 @@ def postings_of(objects: DataFrame, word_rule: WordRule) -> DataFrame:
 def word_counts(texts: DataFrame, scope: list[str], sign: Column | int = 1) -> DataFrame:
     """Per scope and `term` of the texts in `value`: `doc_freq`, `total_freq` and `leading`.
 
-    `leading` counts the texts that start with the word, so it sums to the number of texts. Each text
-    lists its distinct words and then all its words, which gives both frequencies in one aggregation
-    that shuffles only the vocabulary. A text with `sign` -1 counts negatively.
+    `leading` counts the texts that start with the word, so it sums to the number of texts. A text with `sign` -1
+    counts negatively. Each task counts a bounded amount of text at a time in Arrow, and hands on only its
+    vocabulary, so that Spark never makes a row of each occurrence. No word spans white space, so the word rule
+    is applied once to each distinct stretch between it. A text beyond ASCII arrives as its words.
     """
-    listed = (
-        texts.select(*scope, F.lit(sign).alias("sign"), words("value").alias("words"))
-        .withColumn("unique", F.array_distinct("words"))
-        .withColumn("unique_count", F.size("unique"))
-        .select("*", F.posexplode(F.concat("unique", "words")).alias("place", "term"))
-    )
-    among_unique = F.col("place") < F.col("unique_count")
-    return listed.groupBy(*scope, "term").agg(
-        F.sum(F.when(among_unique, F.col("sign")).otherwise(0)).alias("doc_freq"),
-        F.sum(F.when(~among_unique, F.col("sign")).otherwise(0)).alias("total_freq"),
-        F.sum(F.when(F.col("place") == 0, F.col("sign")).otherwise(0)).alias("leading"),
-    )
+    figures, most_bytes, word = ["doc_freq", "total_freq", "leading"], _COUNTED_AT_ONCE, re.compile(ASCII_WORD)
+
+    def occurrences(values: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """All words in order, and the number of the text of each."""
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(values))
+        stretches = lists.flatten().dictionary_encode()
+        bare = pc.ascii_trim(stretches.dictionary, _OUTER_MARKS).to_pylist()
+        found = [[own] if own.isalpha() or not own.isascii() else word.findall(own) for own in bare]
+        found = pa.array(found, pa.list_(values.type))
+        terms = found.flatten().dictionary_encode()
+        codes = pa.ListArray.from_arrays(found.offsets, terms.indices).take(stretches.indices)
+        text = lists.value_parent_indices().take(codes.value_parent_indices())
+        return text.to_numpy(), pa.DictionaryArray.from_arrays(codes.flatten(), terms.dictionary)
+
+    def counts_of(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        columns = {name: pa.concat_arrays([batch[name] for batch in batches]) for name in batches[0].schema.names}
+        text, terms = occurrences(columns["value"])
+        if not len(terms):
+            return []
+        codes, width, starts = terms.indices.to_numpy(), len(terms.dictionary), np.diff(text, prepend=-1) > 0
+        first_codes = np.zeros(len(columns["value"]), np.int32)
+        first_codes[text[starts]] = codes[starts]
+        pairs, repeats = np.unique(text * width + codes, return_counts=True)
+        text, codes = np.divmod(pairs, width)
+        keys = {name: columns[name].dictionary_encode().take(text) for name in scope}
+        keys["term"] = pa.DictionaryArray.from_arrays(codes.astype(np.int32), terms.dictionary)
+        signs = columns["sign"].to_numpy()[text]
+        per_text = pa.table(keys | dict(zip(figures, [signs, signs * repeats, signs * (codes == first_codes[text])])))
+        sums = per_text.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in figures])
+        plain = {name: sums[name].cast(values.type.value_type) for name, values in keys.items()}
+        return pa.table(plain | {name: sums[f"{name}_sum"] for name in figures}).to_batches()
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= most_bytes:
+                yield from counts_of(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from counts_of(waiting)
+
+    # Only ASCII and bytes that are no UTF-8 count as one character each.
+    is_ascii = (F.octet_length("value") == F.length("value")) & F.is_valid_utf8("value")
+    value = F.when(is_ascii, F.col("value")).otherwise(F.array_join(words("value"), " "))
+    listed = texts.select(*scope, F.lit(sign).cast("bigint").alias("sign"), F.coalesce(value, F.lit("")).alias("value"))
+    schema = f"{listed.select(scope).schema.toNullable().toDDL()}, term string, {' bigint, '.join(figures)} bigint"
+    return listed.mapInArrow(count, schema).groupBy(*scope, "term").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def with_coordinates(objects: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ from siftwell.schema import (
 )
 from siftwell.sources.index import COMPACT_EVERY, FOLD_FROM_SHARE, SearchIndex, latest_release, publish_release
 from siftwell.sources.uploads import parse_uploads
-from siftwell.streaming.swaps import STATE_STORE_SETTINGS, group_count, state_swaps
+from siftwell.streaming.swaps import STATE_FORMAT, STATE_STORE_SETTINGS, group_count, state_swaps
 
 # The default trigger stops when the backlog is done. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_DONE = {"availableNow": True}
@@ -104,12 +104,12 @@ def stream_change_feed(spark: SparkSession, data_dir: str, index_path: str | Non
 def _write_start(start: DataFrame, path: str) -> dict:
     """Keep the starting `state` of every key, from which the first batch fills the state store.
 
-    Returns the entries of the first release that say where it is, and in how many `groups` the store holds it.
+    Returns the entries of the first release that say where it is, and in which `groups` and format the store holds it.
     """
     folder = f"start/{uuid.uuid4().hex}"
     start.write.parquet(f"{path}/{folder}")
     written = start.sparkSession.read.schema(start.schema).parquet(f"{path}/{folder}")
-    return {"start": folder, "groups": group_count(written.count())}
+    return {"start": folder, "groups": group_count(written.count()), "state_format": STATE_FORMAT}
 
 
 def _follow_swaps(
@@ -119,7 +119,7 @@ def _follow_swaps(
     spark = changes.sparkSession
     states = valid_changes(changes).select(*KEY, "seq", F.when(F.col("op") == "index", state).alias("state"))
     notes = latest_release(spark, path)
-    if "groups" not in notes:
+    if notes.get("state_format") != STATE_FORMAT:
         raise ValueError(f"The stream in {path} keeps its state in an earlier format. Start it in a new folder.")
     start = spark.readStream.schema(states.drop("seq").schema).parquet(f"{path}/{notes['start']}")
 
@@ -196,15 +196,18 @@ def follow_word_frequencies(
     The vocabulary is large, so a batch writes only its own differences, and readers add them up.
     """
     spark = objects.sparkSession
-    texts = F.array_compact(F.array_prepend(F.coalesce(f"nstd.{TEXT}", F.array()), F.col(TEXT)))
+    # An object without texts counts as much as a removed one, so it needs no state.
+    with_children = F.array_compact(F.array_prepend(f"nstd.{TEXT}", F.col(TEXT)))
+    texts = F.when(F.array_size("nstd") > 0, with_children).when(F.col(TEXT).isNotNull(), F.array(TEXT))
     start = objects.select(*KEY, texts.alias("state"))
 
     release = latest_release(spark, output_path)
     if release["number"] == 0:
-        folder = f"frequencies/{uuid.uuid4().hex}"
-        at_start = word_counts(spread(start, "id").select("tenant", F.explode("state").alias("value")), ["tenant"])
+        entries, folder = _write_start(start, output_path), f"frequencies/{uuid.uuid4().hex}"
+        written = spread(spark.read.schema(start.schema).parquet(f"{output_path}/{entries['start']}"), "id")
+        at_start = word_counts(written.select("tenant", F.explode("state").alias("value")), ["tenant"])
         at_start.drop("leading").write.parquet(f"{output_path}/{folder}")
-        publish_release(spark, output_path, release, **_write_start(start, output_path), frequencies=[folder])
+        publish_release(spark, output_path, release, **entries, frequencies=[folder])
 
     def update(swaps: DataFrame, release: dict) -> dict:
         out_and_in = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after"))
