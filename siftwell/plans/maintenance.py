Count all batches of maintain_written_index in one pass

Symptom: maintain_written_index read and shuffled all postings again after every batch, however small the batch was.
Evidence: At ten times sf0.1, the three counting passes read 37.3 of the job's 43.3 million rows and shuffled 139 of its 392 MB.
Fix: Each batch notes the release it left, and describe_index counts all releases that share their folders in one scan of the written files. A batch that is folded in still needs its own pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2762 -> 2613 s, shuffle 3.72 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.25 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 18244 -> 13833 s, shuffle 34.49 -> 23.32 GB, spill 1.01 -> 0.39 GB, read 46.41 -> 26.60 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 3252 -> 2384 s, shuffle 3.72 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.25 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,8 +7,10 @@ what a batch changes. Both give out docids and publish at once, so a stopped job
 """
 
 import logging
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import sql
@@ -41,13 +43,42 @@ from siftwell.sources.index import SearchIndex
 log = logging.getLogger(__name__)
 
 
-def describe_index(index: SearchIndex) -> DataFrame:
-    """Per tenant of an index with postings: its `objects`, `children`, distinct `terms`, `postings` and `points`."""
-    sizes = index.objects().groupBy("tenant").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
-    dictionary = index.postings().dropna(subset=["term"]).groupBy("tenant", "field", "term").count()
-    terms = dictionary.groupBy("tenant").agg(F.count("*").alias("terms"), F.sum("count").alias("postings"))
-    points = index.points().groupBy("tenant").agg(F.count("*").alias("points"))
-    return sizes.join(terms, "tenant", "left").join(points, "tenant", "left").fillna(0)
+def _describe_together(releases: list[SearchIndex]) -> DataFrame:
+    """Count releases that have the same foundation, in one pass over each table."""
+    history, numbers = releases[-1].history, sorted({own.release["number"] for own in releases})
+    group, release = ["tenant", "release"], F.col("release")
+
+    def is_in(number: Column | int) -> Column:
+        return (F.isnull("since") | (F.col("since") <= number)) & (F.isnull("until") | (F.col("until") > number))
+
+    def by_release(table: str) -> GroupedData:
+        return history(table).withColumn("release", F.explode(F.lit(numbers))).where(is_in(release)).groupBy(group)
+
+    sizes = by_release("objects").agg(F.count("*").alias("objects"), F.sum(child_count()).alias("children"))
+    points = by_release("points").agg(F.count("*").alias("points"))
+    # A term is shuffled once, with a count for each release.
+    terms = (
+        history("postings")
+        .dropna(subset=["term"])
+        .groupBy("tenant", "field", "term")
+        .agg(F.array(*(F.count_if(is_in(number)) for number in numbers)).alias("counts"))
+        .select("tenant", F.explode(F.map_from_arrays(F.lit(numbers), "counts")).alias("release", "count"))
+        .groupBy(group)
+        .agg(F.count_if(F.col("count") > 0).alias("terms"), F.sum("count").alias("postings"))
+    )
+    return sizes.join(terms, group, "left").join(points, group, "left").fillna(0)
+
+
+def describe_index(index: SearchIndex | list[SearchIndex]) -> DataFrame:
+    """Per tenant of an index with postings: its `objects`, `children`, distinct `terms`, `postings` and `points`.
+
+    Given an index `as_of` several releases, oldest first, it describes each under its number as `release`.
+    Releases between which changes were only added read their files once for all.
+    """
+    if isinstance(index, SearchIndex):
+        return _describe_together([index]).drop("release")
+    alike = groupby(index, key=lambda own: own.foundation)
+    return reduce(DataFrame.unionByName, (_describe_together(list(releases)) for _, releases in alike))
 
 
 def rebuild_index(

@@ -12,6 +12,7 @@ readers see a write wholly or not at all, and a job that stopped early is simply
 An index that has been given a free-form object has the `FREE_FORM_COLUMNS` from then on.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable
@@ -60,9 +61,9 @@ _SCHEMAS = {
 }
 
 
-def latest_release(spark: SparkSession, root: str) -> dict:
-    """The last release that was published under a folder, or an empty one with the `number` 0."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_releases/*.json")
+def latest_release(spark: SparkSession, root: str, named: str = "*") -> dict:
+    """The last release so `named` that was published under a folder, or an empty one with the `number` 0."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_releases/{named}.json")
     file_system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
     in_order = file_system.globStatus(pattern)
     if not in_order:
@@ -153,6 +154,19 @@ class SearchIndex:
         """How it splits a text."""
         return WORD_RULES[self.release["word_rule"]]
 
+    @property
+    def foundation(self) -> tuple:
+        """The folders that changes are laid over. They stay the same until the index is written or compacted."""
+        return self.release["base"], self.release["tenants"], self.release["changes"][:1]
+
+    def as_of(self, number: int) -> "SearchIndex":
+        """The index as one of its releases shows it, for reading."""
+        earlier = copy.copy(self)
+        earlier.release = latest_release(self.spark, self.path, f"{number:012d}")
+        if earlier.release["number"] != number:
+            raise FileNotFoundError(f"There is no release {number} in {self.path}")
+        return earlier
+
     def objects(self) -> DataFrame:
         """The current objects: `docid`, `tenant`, the object columns and `seq`."""
         return self._with_changes(self._as_objects(self._folded_objects()), lambda: self._of_changes("objects"))
@@ -200,6 +214,32 @@ class SearchIndex:
         """The current geo points, like `postings`. They are `asked` for by `tenant` and `cell`."""
         return self._derived("points", asked)
 
+    def history(self, table: str) -> DataFrame:
+        """The objects, postings or points of all releases so far that have this `foundation`, each row once.
+
+        A row is current from the release `since` until just before the release `until`. Null leaves that end open.
+        """
+        folded = self._current(table).withColumn("since", F.lit(None).cast("bigint"))
+        if not (size := self.release["changed_bytes"]):
+            return folded.withColumn("until", F.col("since"))
+        folded_in = layout.by_tenant(self.release["tenants"], self.release["base"])
+        published_in = F.substring_index("logged_in", "-", 1).cast("bigint")
+        logged = self.changes().where(F.col("logged_in") > folded_in).withColumn("since", published_in)
+
+        ends = logged.groupBy(KEY).agg(F.min("since").alias("until"))
+        if fits_broadcast(self.spark, size):
+            folded = folded.join(F.broadcast(ends), KEY, "left")
+        else:
+            in_doubt = sifted(folded, ends, KEY).join(ends.hint("merge"), KEY, "left")
+            folded = sifted(folded, ends, KEY, inverted=True).unionByName(in_doubt, allowMissingColumns=True)
+
+        next_change = F.lead("since").over(Window.partitionBy(KEY).orderBy("since"))
+        added = logged.withColumn("until", next_change).where(F.col("op") == "index")
+        if table != "objects":
+            spans = broadcast_if_small(added.select("docid", "since", "until"), size)
+            added = self._read_versions(table, self.release["changed_postings"], "changed_").join(spans, "docid")
+        return folded.unionByName(added.select(folded.columns))
+
     def changes(self) -> DataFrame:
         """The changes so far. Those that were folded into the objects have at least their key and `seq`."""
         folders = [f"{self.path}/changes/version={version}" for version in self.release["changes"]]
