@@ -442,11 +442,11 @@ class SearchIndex:
 
     def _only_current(self, scan: DataFrame, table: str, asked: DataFrame | None) -> DataFrame:
         """Prune from a scan of several versions the replaced tenant folders, and the shards that are not asked for."""
-        base, own = self.release["base"], self.release["tenants"]
+        base, own, shards = self.release["base"], self.release["tenants"], self.release["shards"]
         folder = F.concat_ws("/", "version", "tenant")
         in_own_version = folder.isin([f"{version}/{tenant}" for tenant, version in own.items()])
         in_base = (F.col("version") == base) & ~F.col("tenant").isin(list(own))
-        is_asked = F.lit(True) if asked is None else layout.may_answer(asked, table, self.release["shards"])
+        is_asked = F.lit(True) if asked is None else layout.may_answer(asked, table, shards, self.is_free_form)
         return scan.where((in_own_version | in_base) & is_asked).drop("version", "shard", "slot")
 
     def _folded_objects(self) -> DataFrame:
@@ -467,7 +467,7 @@ class SearchIndex:
         if table == "objects":
             return self._as_objects(written)
         logged = self._read_versions(table, self.release["changed_postings"], "changed_")
-        logged = logged if asked is None else logged.where(layout.may_answer(asked, table, {}))
+        logged = logged if asked is None else logged.where(layout.may_answer(asked, table, {}, self.is_free_form))
         docids = broadcast_if_small(written.select("docid"), self.release["changed_bytes"])
         return logged.join(docids, "docid", "left_semi").drop("version", "shard", "slot")
 

@@ -12,7 +12,7 @@ batches of one tenant, and each batch adds its own files to the shards. A shard
 import heapq
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 
@@ -55,6 +55,8 @@ _ROWS_PER_BATCH, _MOST_BATCHES = 4 * ROWS_PER_TASK, 32
 # A batch that names more folders than this reads all of them, and one with more slots all their pages.
 _MAX_NAMED_FOLDERS = 100_000
 _MAX_PUSHED_SLOTS = 200
+# Likewise, one that names more fields reads the postings of all.
+_MAX_PUSHED_FIELDS = 200
 # By default Spark lets Parquet skip pages by each value of a list this long, and by the mere range of a longer one.
 _SLOTS_PER_LIST = 10
 
@@ -222,27 +224,41 @@ def _absolute(spark: SparkSession, path: str) -> str:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
 
 
-def may_answer(asked: DataFrame, table: str, counts: Mapping[str, int]) -> Column:
+def _is_listed(column: str, values: Iterable) -> Column:
+    """Whether a column has one of the values, in a form by which Parquet skips pages."""
+    values, is_listed = sorted(values), F.lit(False)
+    for first in range(0, len(values), _SLOTS_PER_LIST):
+        is_listed |= F.col(column).isin(values[first : first + _SLOTS_PER_LIST])
+    return is_listed
+
+
+def may_answer(asked: DataFrame, table: str, counts: Mapping[str, int], by_field: bool = False) -> Column:
     """A filter for the table's scan that keeps all rows with one of the `asked` keys, and few others.
 
-    A row of `asked` whose key is null or missing asks for its whole tenant.
+    A row of `asked` whose key is null or missing asks for its whole tenant. Postings are sorted by field, so with
+    `by_field` even such rows, and keys too many to name, skip the pages of all fields that are not asked.
     """
     last_key = SHARD_KEYS[table][-1]
-    named = asked.select(F.xxhash64("tenant").alias("folder"), F.lit(None).alias("slot"))
+    field = ["field"] if by_field and table == "postings" and "field" in asked.columns else []
+    named = asked.select(F.xxhash64("tenant").alias("folder"), F.lit(None).alias("slot"), *field)
     if last_key in asked.columns:
         shard, slot = (F.when(F.col(last_key).isNotNull(), F.col(name)) for name in ("shard", "slot"))
         placed = with_shards(asked, table, counts)
-        named = placed.select(F.xxhash64("tenant", shard).alias("folder"), slot.alias("slot"))
+        named = placed.select(F.xxhash64("tenant", shard).alias("folder"), slot.alias("slot"), *field)
     named = named.withColumn("whole", F.isnull("slot"))
 
     found, in_pages = named.distinct().limit(_MAX_PUSHED_SLOTS + 1).collect(), F.lit(True)
-    if len(found) > _MAX_PUSHED_SLOTS:
-        found = named.drop("slot").distinct().limit(_MAX_NAMED_FOLDERS + 1).collect()
-    elif not any(row.whole for row in found):
-        slots, in_pages = sorted({row.slot for row in found}), F.lit(False)
-        for first in range(0, len(slots), _SLOTS_PER_LIST):
-            in_pages |= F.col("slot").isin(slots[first : first + _SLOTS_PER_LIST])
+    are_few = len(found) <= _MAX_PUSHED_SLOTS
+    if are_few and not any(row.whole for row in found):
+        in_pages = _is_listed("slot", {row.slot for row in found})
+    elif field:
+        listed = found if are_few else asked.select(field).distinct().limit(_MAX_PUSHED_FIELDS + 1).collect()
+        fields = {row.field for row in listed}
+        if None not in fields and len(fields) <= _MAX_PUSHED_FIELDS:
+            in_pages = _is_listed("field", fields)
+    if not are_few:
+        found = named.select("folder", "whole").distinct().limit(_MAX_NAMED_FOLDERS + 1).collect()
     if len(found) > _MAX_NAMED_FOLDERS:
-        return F.lit(True)
+        return in_pages
     in_tenants = is_among("xxhash64(tenant)", (row.folder for row in found if row.whole))
     return in_pages & (in_tenants | is_among("xxhash64(tenant, shard)", (row.folder for row in found if not row.whole)))
